@@ -1,0 +1,73 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadcrest.functions.columns import identifier
+from loadcrest.runtime.shared import checkpoint
+
+# A key counts as hot from this many rows. Only the hottest keys are salted; any other one holds less than
+# 1 / _SALTED_KEYS of the rows and is joined as it is.
+HOT_KEY_ROWS = 10_000
+_SALTED_KEYS = 20_000
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** " kmgtp".index(unit)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table of numbers and strings against the session's broadcast threshold."""
+    limit = _broadcast_limit(table.sparkSession)
+    texts = [f"nvl(octet_length({identifier(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{8 + 8 * len(table.columns)}L", *texts])
+    return limit > 0 and table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= limit
+
+
+def _join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = " AND ".join(f"{identifier(left)} <=> {identifier(right)}" for left, right in renamed.items())
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_rows: int) -> DataFrame:
+    """Deal each hot key's rows out in proportion to their number, and copy its table row to every share."""
+    most_shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hottest = rows.groupBy(*keys).count().where(F.col("count") > hot_rows).orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    shares = F.expr(f"int(least(ceil(count / {hot_rows}), {most_shares})) AS _shares")
+    hot = F.broadcast(checkpoint(hottest.select(*keys, shares)))
+    # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
+    salt = F.coalesce(F.pmod(F.hash(*map(identifier, rows.columns)), F.col("_shares")), F.lit(0))
+    salted = _join_on(rows, hot, keys, "left").withColumn("_salt", salt).drop("_shares")
+    copied = _join_on(table, hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_shares, 1) - 1))"))
+    return _join_on(salted, copied.drop("_shares"), [*keys, "_salt"], how)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Join many rows to a flat ``table`` that has at most one row per key. Null keys match each other.
+
+    The table is computed and measured first. If it is within the session's broadcast threshold, ``rows``
+    are not shuffled at all. Otherwise they are counted by key in a pass of their own and joined with their
+    hot keys salted. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    """
+    table = checkpoint(table)
+    if _fits_broadcast(table):
+        return _join_on(rows, F.broadcast(table), keys, how)
+    return _salted_join(rows, table, keys, how, hot_rows)
+
+
+def undefined_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``child`` that ``parent`` lacks. A null key is always among them."""
+    return child.select(*keys).distinct().join(parent.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def foreign_key_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``child`` whose key is null or not in ``parent``. Only keys are shuffled, while orphans are few."""
+    return lookup(child, undefined_keys(child, parent, keys), keys, "left_semi")
