@@ -45,7 +45,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     salt = F.coalesce(F.pmod(F.hash(*map(identifier, rows.columns)), F.col("_shares")), F.lit(0))
     salted = _join_on(rows, hot, keys, "left").withColumn("_salt", salt).drop("_shares")
     copied = _join_on(table, hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_shares, 1) - 1))"))
-    return _join_on(salted, copied.drop("_shares"), [*keys, "_salt"], how)
+    return _join_on(salted, copied.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(

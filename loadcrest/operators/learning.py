@@ -37,7 +37,9 @@ def reinforcement_groups(results: DataFrame, groups: int = 8, seed: int = 1) ->
     maxima = envelope(identified(results), ["elem_id"], LONGITUDINAL)
     profiles = checkpoint(maxima.select("elem_id", *each("greatest({0}, 0D)", LONGITUDINAL)))
     points = profiles.withColumn("features", _features([f"least({name}, {_LARGEST_FEATURE})" for name in LONGITUDINAL]))
-    if profiles.isEmpty():
+    # MLlib fails when asked for more groups than there are different points.
+    groups = points.select("features").distinct().limit(groups).count()
+    if groups < 2:
         assigned = points.withColumn("prediction", F.lit(0))
     else:
         assigned = KMeans(k=groups, seed=seed, maxIter=10, tol=0.01).fit(points).transform(points)
@@ -60,10 +62,11 @@ def suggest_element_types(results: DataFrame, element_rows: DataFrame, seed: int
     elements = checkpoint(means.join(known, "elem_id", "left").select("elem_id", "known_type", values))
     elements = elements.withColumns({"role": _role("known_type"), "features": array_to_vector("values")})
     train = elements.where("role = 'train'").withColumn("label", F.expr(f"double(known_type = {SHELL})"))
-    if train.isEmpty():
-        predicted = elements.withColumn("prediction", F.lit(0.0))
-    else:
+    varied, shell_share = train.selectExpr("min(values) < max(values)", "nvl(avg(label), 0)").first()
+    if varied and 0 < shell_share < 1:
         predicted = DecisionTreeClassifier(maxDepth=4, seed=seed).fit(train).transform(elements)
+    else:
+        predicted = elements.withColumn("prediction", F.lit(float(shell_share > 0.5)))
     return predicted.selectExpr("elem_id", "known_type", "role", f"if(prediction = 1, {SHELL}L, {BAR}L) AS predicted_type")
 
 

@@ -1,5 +1,6 @@
 """Access to the file systems that Spark itself reads and writes."""
 
+import re
 import uuid
 from urllib.parse import quote
 
@@ -20,6 +21,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(located).toString()
 
 
+def as_pattern(path: str) -> str:
+    """Escape ``path`` for Spark's readers, which take every path as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file or folder."""
     filesystem, located = _locate(spark, path)

@@ -26,15 +26,16 @@ _LISTING = pa.schema(
 _LONGEST_NAME_BYTES = 255
 
 
-def _legal(name: str) -> str:
+def _legal(name: str, kind: str) -> str:
     if name in ("", ".", "..") or re.search("[/\0]", name) or len(name.encode()) > _LONGEST_NAME_BYTES:
-        return re.sub("[/.\0]", "_", name)[:50] + "~" + hashlib.sha256(name.encode()).hexdigest()[:16]
+        return re.sub("[/.\0]", "_", name)[:50] + f"~{kind}-" + hashlib.sha256(name.encode()).hexdigest()[:16]
     return name
 
 
 def relative_path(folder: str, file_name: str) -> str:
     """Where a file goes. Names that no file system takes, or that would leave the output, get a stand-in."""
-    return "/".join(map(_legal, [*(folder.split("/") if folder else ()), file_name]))
+    folders = [_legal(name, "folder") for name in folder.split("/")] if folder else []
+    return "/".join([*folders, _legal(file_name, "file")])
 
 
 class OutputFolder:

@@ -169,7 +169,7 @@ class Store:
         return entry | {"schema": staged.schema.jsonValue(), "keys": list(change.keys), "parts": [*parts, part]}
 
     def _scan(self, schema: StructType, folders: Sequence[str | None]) -> DataFrame:
-        if existing := [f"{self.root}/{folder}" for folder in folders if folder]:
+        if existing := [paths.as_pattern(f"{self.root}/{folder}") for folder in folders if folder]:
             return self.spark.read.schema(schema).parquet(*existing)
         return self.spark.createDataFrame([], schema).limit(0)
 

@@ -35,7 +35,7 @@ def table_path(dataset: str, name: str) -> str:
 def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
     """Read a table, with its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(dataset, name))
+    return reader.parquet(paths.as_pattern(table_path(dataset, name)))
 
 
 def read_results(spark: SparkSession, dataset: str) -> DataFrame:

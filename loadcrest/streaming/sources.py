@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadcrest.runtime.paths import as_pattern
 from loadcrest.sinks.store import Store, files
 from loadcrest.sources.tables import SCHEMAS, read_table, table_path
 
@@ -11,7 +12,7 @@ from loadcrest.sources.tables import SCHEMAS, read_table, table_path
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in ``folder``, with the declared schema of the table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(as_pattern(folder))
 
 
 def replay_table(spark: SparkSession, dataset: str, name: str, store: Store, batches: int) -> DataFrame:
@@ -30,5 +31,5 @@ def replay_table(spark: SparkSession, dataset: str, name: str, store: Store, bat
         pieces = f"{name}_pieces"
         store.publish(pieces, **{pieces: files(cut)})
         folder = store.folder(pieces)
-        parts = spark.read.schema(table.schema).parquet(folder).inputFiles()
+        parts = spark.read.schema(table.schema).parquet(as_pattern(folder)).inputFiles()
     return watch_table(spark, folder, name, math.ceil(len(parts) / batches))
