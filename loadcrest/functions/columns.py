@@ -33,6 +33,11 @@ def stacked(columns: Iterable[str], label: str, **values: str) -> Column:
     return F.expr(f"inline(array({', '.join(rows)}))")
 
 
+def bitmask(conditions: Iterable[str]) -> Column:
+    """Up to 31 SQL conditions packed into one integer, in which bit n is set if condition n is true."""
+    return F.expr(" | ".join(f"if({condition}, {1 << bit}, 0)" for bit, condition in enumerate(conditions)))
+
+
 def positions(names_column: str, wanted: Iterable[str]) -> Column:
     """Where each wanted name first stands in an array of names, counted from 0; -1 where it is absent."""
     found = (f"int(array_position({names_column}, {literal(name)})) - 1" for name in wanted)

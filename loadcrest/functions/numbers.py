@@ -7,7 +7,8 @@ function first matches a decimal: optional sign, ASCII digits with at most one p
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+_UNSIGNED = r"(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+_DECIMAL = f"[+-]?{_UNSIGNED}"
 _SHORT_INTEGER = r"\A-?\d{1,18}\z"
 # Wide enough for any 64-bit integer, which a double would blur from 2**53 upward.
 _EXACT = "decimal(38,18)"
@@ -30,18 +31,21 @@ def whole_number(text: Column) -> Column:
 
 
 def _leading_decimal(text: Column) -> Column:
-    return F.nullif(F.regexp_extract(text, rf"\A\s*+({_DECIMAL})", 1), F.lit(""))
+    """The decimal that text starts with, else ''."""
+    return F.regexp_extract(text, rf"\A\s*+({_DECIMAL})", 1)
 
 
 def lenient_number(text: Column) -> Column:
     """The decimal that text starts with, else 0: '48,5' gives 48, and 'n/a' and null give 0."""
-    return F.coalesce(_leading_decimal(text).cast("double"), F.lit(0.0))
+    # A zero put before the digits makes every text castable, and failed casts are slow. Adding 0 clears a bare '-'.
+    padded = F.regexp_replace(text, rf"(?s)\A\s*+(?<sign>[+-]?)(?<digits>{_UNSIGNED})?.*+", "${sign}0${digits}")
+    return F.coalesce(padded.cast("double") + 0, F.lit(0.0))
 
 
 def truncated_number(text: Column) -> Column:
     """The decimal that text starts with, cut toward zero; null without one or beyond 64 bits."""
     decimal = _leading_decimal(text)
-    size = F.abs(decimal.cast("double"))
+    size = F.abs(decimal.try_cast("double"))
     return (
         F.when(text.rlike(_SHORT_INTEGER), text.cast("bigint"))
         .when(size < 1, 0)

@@ -28,6 +28,7 @@ METRIC_HEADERS = (
 METRICS = tuple(header.lower() for header in METRIC_HEADERS)
 LONGITUDINAL = METRICS[:8]
 AREAS = METRICS[:12]
+AREA_HEADERS = METRIC_HEADERS[:12]
 AREA_PREFIX = "As"
 
 # The two shear directions that act together at each end of a shell.

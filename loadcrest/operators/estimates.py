@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from loadcrest.functions.columns import each, stacked
 from loadcrest.layouts import AREAS, METRICS
 from loadcrest.operators.elements import identified
-from loadcrest.operators.maxima import envelope, with_readings, without_copies
+from loadcrest.operators.joins import split_by_heat
+from loadcrest.operators.maxima import ROW_IDENTITY, envelope, with_readings
 
 
 def metric_quantiles(results: DataFrame, accuracy: int = 2000) -> DataFrame:
@@ -21,15 +22,21 @@ def metric_quantiles(results: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 
 def percentile_envelope(results: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Per element and area column, the 95th percentile beside the maximum, which exposes singular peaks."""
-    rows = without_copies(with_readings(identified(results), AREAS), "elem_id", *AREAS)
-    wide = rows.groupBy("elem_id").agg(
+    """Per element and area column, the 95th percentile beside the maximum, which exposes singular peaks.
+
+    An ordinary element's rows meet in one task, which drops copies and sketches them after a single shuffle.
+    A hot element's rows stay spread out, and only their sketches are merged.
+    """
+    rows = with_readings(identified(results), AREAS).select(*ROW_IDENTITY, "elem_id", *AREAS)
+    ordinary, hot = split_by_heat(rows, ["elem_id"])
+    figures = [
         *each("count({0})", AREAS, "{0}_count"),
         *each("max({0})", AREAS, "{0}_max"),
         *each(f"percentile_approx({{0}}, 0.95, {accuracy})", AREAS, "{0}_p95"),
-    )
+    ]
+    few, many = (part.distinct().groupBy("elem_id").agg(*figures) for part in (ordinary.repartition("elem_id"), hot))
     long = stacked(AREAS, "reinforcement_type", value_count="{0}_count", max_value="{0}_max", p95="{0}_p95")
-    return wide.select("elem_id", long).where("value_count > 0")
+    return few.union(many).select("elem_id", long).where("value_count > 0")
 
 
 def distinct_counts(results: DataFrame, precision: int = 15) -> DataFrame:

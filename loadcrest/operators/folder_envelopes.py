@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcrest.errors import ElementMismatchError
-from loadcrest.functions.columns import positions
+from loadcrest.functions.columns import bitmask, positions
 from loadcrest.functions.numbers import leading_integer
 from loadcrest.layouts import (
     ELEMENT_FIELDS,
@@ -81,10 +81,11 @@ def folder_verdicts(summaries: DataFrame) -> DataFrame:
         f"{first}.elem_id AS first_elem_id",
         f"{first}.mismatch.file_name AS first_file",
     ]
+    aggregates = [F.expr(fact) for fact in facts]
     if "results" in summaries.columns:
-        found = " + ".join(f"nvl2(results.{name}, {1 << bit}, 0)" for bit, name in enumerate(METRICS))
-        facts.append(f"bit_or(if(definition IS NULL, 0, {found})) AS metrics_found")
-    return summaries.groupBy("folder").agg(*map(F.expr, facts))
+        found = bitmask(f"results.{name} IS NOT NULL" for name in METRICS)
+        aggregates.append(F.bit_or(F.when(F.col("definition").isNull(), 0).otherwise(found)).alias("metrics_found"))
+    return summaries.groupBy("folder").agg(*aggregates)
 
 
 def require_agreement(verdicts: DataFrame) -> None:

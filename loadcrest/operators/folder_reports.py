@@ -4,13 +4,16 @@ Every column whose name starts with 'As' is a reinforcement column, so the colum
 Cells are read leniently: null is 0, and text is the number it starts with.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import positions
 from loadcrest.functions.numbers import lenient_number, truncated_number
-from loadcrest.layouts import AREA_PREFIX, REPORT_COLUMNS, REPORT_KEYS
+from loadcrest.layouts import AREA_HEADERS, AREA_PREFIX, REPORT_COLUMNS, REPORT_KEYS
 from loadcrest.operators.database_rows import columns_where, keyed_rows, require_columns
+from loadcrest.operators.maxima import peak_rows
 from loadcrest.operators.skips import skip
 from loadcrest.sources.semicolon import file_lines, repeats_a_name, route_files, with_header
 from loadcrest.sources.sqlite import block_rows, scan_databases
@@ -29,18 +32,36 @@ def _measured_tables(tables: DataFrame) -> DataFrame:
     return keyed.withColumn("skipped", F.expr("coalesce(skipped, if(array_size(measured) = 0, 'no_measures', NULL))"))
 
 
-def _governing(rows: DataFrame) -> DataFrame:
-    """The greatest reading per folder, element and column, ties going to the lowest ``origin``. Skips come along."""
-    reading = F.coalesce(F.expr("numbers[place]"), lenient_number(F.expr("texts[place]")))
-    cells = rows.where("elem_id IS NOT NULL OR skip IS NOT NULL").selectExpr(
-        "folder", "elem_id", "skip", "origin", "numbers", "texts", "inline_outer(if(skip IS NULL, measured, NULL))"
+def _with_bundles(tables: DataFrame) -> DataFrame:
+    """Add ``bundles``: the measured columns as structs of a ``name`` and the ``places`` of up to twelve cells.
+
+    The standard area columns share one unnamed bundle and every other column has its own, so that rows stay
+    wide through the aggregation as far as the layout is known.
+    """
+    others = (
+        f"transform(filter(measured, column -> column.name NOT IN {AREA_HEADERS}),"
+        " column -> named_struct('name', column.name, 'places', array(column.place)))"
     )
-    won = cells.groupBy("elem_id", "name", "folder", "skip").agg(
-        F.min(F.struct((-reading).alias("negated"), "origin")).alias("peak")
+    standard = F.struct(F.lit(None).cast("string").alias("name"), positions("columns", AREA_HEADERS).alias("places"))
+    return tables.withColumn("bundles", F.concat(F.array(standard), F.expr(others)))
+
+
+def _governing(rows: DataFrame, reading: Callable[[Column], Column]) -> DataFrame:
+    """The greatest ``reading(place)`` per folder, element and column, ties going to the lowest ``origin``."""
+    # A skip is given a single empty cell, so that it comes out of the aggregation as a row of its own.
+    chosen = """CASE
+        WHEN skip IS NOT NULL THEN array(named_struct('name', '', 'places', array(0)))
+        WHEN elem_id IS NOT NULL THEN bundles
+    END"""
+    keys = ["elem_id", "folder", "name", "skip"]
+    wide = (
+        rows.selectExpr("*", f"inline({chosen})")
+        .withColumn("readings", F.transform("places", lambda place: F.when(place >= 0, reading(place))))
+        .selectExpr(*keys, "origin", *(f"get(readings, {slot}) AS {name}" for slot, name in enumerate(AREA_HEADERS)))
     )
-    return won.selectExpr(
-        "folder", "skip", "elem_id AS element_id", "name AS reinforcement_type", "-peak.negated AS max_value", "peak.origin.*"
-    ).select("folder", *REPORT_COLUMNS, "skip")
+    won = peak_rows(wide, keys, AREA_HEADERS, ["origin"], "slot")
+    named = won.selectExpr("*", "elem_id AS element_id", "nvl(name, slot) AS reinforcement_type", "origin.*")
+    return named.select("folder", *REPORT_COLUMNS, "skip")
 
 
 def report_entries(analysis: DataFrame) -> DataFrame:
@@ -50,12 +71,15 @@ def report_entries(analysis: DataFrame) -> DataFrame:
 
 def analyze_databases(files: DataFrame) -> DataFrame:
     """Report on all tables with elemId and setN. Ties go to the first file name, then table, then row."""
-    rows = keyed_rows(_measured_tables(scan_databases(files)), "measured", "key_places")
+    rows = keyed_rows(_with_bundles(_measured_tables(scan_databases(files))), "bundles", "key_places")
     origin = (
         "struct(file_name AS source_db, table_ord, row_ord, table_name AS source_table,"
         " nvl(get(integers, key_places[1]), 0) AS source_set_n)"
     )
-    return _governing(rows.withColumn("origin", F.expr(origin)))
+    return _governing(
+        rows.withColumn("origin", F.expr(origin)),
+        lambda place: F.coalesce(F.get("numbers", place), lenient_number(F.get("texts", place))),
+    )
 
 
 def analyze_csv_files(files: DataFrame) -> DataFrame:
@@ -66,9 +90,9 @@ def analyze_csv_files(files: DataFrame) -> DataFrame:
         .when(repeats_a_name(F.col("header")), "repeated_header")
     )
     tables = with_header(route_files(files)).withColumns({"columns": F.col("header"), "skipped": unusable})
-    usable = _measured_tables(tables).withColumn("content", F.expr("if(skipped IS NULL, content, NULL)"))
+    usable = _with_bundles(_measured_tables(tables)).withColumn("content", F.expr("if(skipped IS NULL, content, NULL)"))
     lines = (
-        file_lines(usable, "folder", "file_name", "db_name", "table_name", "skipped", "measured", "key_places")
+        file_lines(usable, "folder", "file_name", "db_name", "table_name", "skipped", "bundles", "key_places")
         .withColumn("texts", F.expr("if(reason IS NULL, split(record, ';'), NULL)"))
         .withColumns(
             {
@@ -83,7 +107,7 @@ def analyze_csv_files(files: DataFrame) -> DataFrame:
         " nvl(set_n, 0) AS source_set_n) AS origin"
     )
     left_out = skip(reason, "nullif(line_no, 1)", "if(line_no = 1, NULL, line_text)")
-    return _governing(lines.select("*", left_out, F.expr(origin), F.expr("CAST(NULL AS array<double>) AS numbers")))
+    return _governing(lines.select("*", left_out, F.expr(origin)), lambda place: lenient_number(F.get("texts", place)))
 
 
 def text_readings(files: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Which load sets and databases shape the envelope, and which of them later solver runs could do without."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcrest.functions.columns import each, stacked
+from loadcrest.functions.columns import bitmask, each, stacked
 from loadcrest.layouts import AREAS
 from loadcrest.operators.joins import lookup
 from loadcrest.operators.maxima import ROW_IDENTITY, envelope, has_keys, peak_rows, with_readings
@@ -13,10 +14,7 @@ from loadcrest.runtime.shared import checkpoint
 # Candidates are marked in the bits of one signed 64-bit number.
 MOST_CANDIDATES = 63
 MOST_PATTERNS = 1 << 18
-
-
-def _bits(conditions: list[str]) -> str:
-    return " + ".join(f"if({condition}, {1 << place}, 0)" for place, condition in enumerate(conditions))
+_PICK = pa.schema({"pick_no": "int64", "set_n": "int64", "newly_covered": "int64", "covered_share": "double"})
 
 
 def rank_load_sets(results: DataFrame) -> DataFrame:
@@ -38,33 +36,14 @@ def rank_load_sets(results: DataFrame) -> DataFrame:
     )
 
 
-def top_load_cases(results: DataFrame, places: int = 3) -> DataFrame:
-    """Each element's most demanding load sets per area column, with their ``margin`` below the first."""
-    readings = with_readings(results.where(has_keys()), AREAS)
-    per_set = peak_rows(readings, ["elem_id", "set_n"], AREAS, ["source_db"], "reinforcement_type")
-    ranking = Window.partitionBy("elem_id", "reinforcement_type").orderBy(F.desc("max_value"), "set_n")
-    # Spark applies the limit on the rank before the shuffle too, so a long step history is cut down in place.
-    top = per_set.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-    return top.select(
-        "elem_id",
-        "reinforcement_type",
-        F.col("place").cast("bigint"),
-        "set_n",
-        F.col("max_value").alias("set_value"),
-        "source_db",
-        (F.first("max_value").over(ranking) - F.col("max_value")).alias("margin"),
-    )
-
-
 def database_contribution(results: DataFrame) -> DataFrame:
     """Per database: the maxima that it alone reaches, those it shares, and the largest drop without it."""
     per_database = checkpoint(envelope(results, ["elem_id", "source_db"], AREAS))
     tops = per_database.groupBy("elem_id").agg(*each("max({0})", AREAS, "{0}_top"))
     compared = lookup(per_database, tops.where("elem_id IS NOT NULL"), ["elem_id"], "left")
-    compared = compared.withColumn("reached", F.expr(_bits([f"{name} = {name}_top" for name in AREAS])))
     reach = compared.groupBy("source_db").agg(
-        F.expr(f"sum(bit_count({_bits([f'{name} <= {name}_top' for name in AREAS])})) AS targets"),
-        F.expr("sum(bit_count(reached)) AS maxima"),
+        F.sum(F.bit_count(bitmask(f"{name} <= {name}_top" for name in AREAS))).alias("targets"),
+        F.sum(F.bit_count(bitmask(f"{name} = {name}_top" for name in AREAS))).alias("maxima"),
     )
     rivalry = compared.groupBy("elem_id").agg(
         *(F.expr(f"count_if({name} = {name}_top) AS {name}_holders") for name in AREAS),
@@ -91,7 +70,7 @@ def _coverage(results: DataFrame) -> DataFrame:
     """One row per target (element and ``area`` number with a positive maximum) and load set that reaches it."""
     rows = results.where(has_keys()).select("elem_id", "set_n", *AREAS)
     tops = envelope(rows, ["elem_id"], AREAS).withColumnsRenamed({name: f"{name}_top" for name in AREAS})
-    reached = F.expr(_bits([f"{name} = {name}_top AND {name} > 0" for name in AREAS]))
+    reached = bitmask(f"{name} = {name}_top AND {name} > 0" for name in AREAS)
     hits = lookup(rows, tops, ["elem_id"]).select("elem_id", "set_n", reached.alias("reached")).where("reached != 0")
     per_set = checkpoint(hits.groupBy("elem_id", "set_n").agg(F.bit_or("reached").alias("reached")))
     spread = per_set.withColumn("area", F.expr(f"explode(sequence(0, {len(AREAS) - 1}))"))
@@ -155,10 +134,9 @@ def covering_load_sets(
     while batch := _next_picks(uncovered, picks - len(chosen), min(candidates, MOST_CANDIDATES), most_patterns):
         for set_n, gain in batch:
             covered += gain
-            chosen.append((len(chosen) + 1, set_n, gain, covered / total))
+            chosen.append(dict(zip(_PICK.names, (len(chosen) + 1, set_n, gain, covered / total))))
         if len(chosen) == picks or covered == total:
             break
         settled = uncovered.where(F.col("set_n").isin([set_n for set_n, _ in batch])).select(*target).distinct()
         uncovered = checkpoint(lookup(uncovered, settled, target, "left_anti"))
-    schema = "pick_no bigint, set_n bigint, newly_covered bigint, covered_share double"
-    return results.sparkSession.createDataFrame(chosen, schema)
+    return results.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, _PICK))

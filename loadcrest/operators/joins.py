@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import identifier
+from loadcrest.runtime.session import shuffle_partitions
 from loadcrest.runtime.shared import checkpoint
 
-# A key counts as hot from this many rows. Only the hottest keys are salted; any other one holds less than
-# 1 / _SALTED_KEYS of the rows and is joined as it is.
+# A key counts as hot from this many rows. Only the hottest keys are treated apart; any other one holds less
+# than 1 / _MOST_HOT_KEYS of the rows and takes the ordinary path, so no row is ever left out.
 HOT_KEY_ROWS = 10_000
-_SALTED_KEYS = 20_000
+_MOST_HOT_KEYS = 20_000
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -35,12 +36,22 @@ def _join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -
     return rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
+    """The hottest keys, few enough to broadcast, each with the number of ``_shares`` to deal its rows into."""
+    hot = rows.groupBy(*keys).count().where(F.col("count") > hot_rows)
+    shares = F.expr(f"int(least(ceil(count / {hot_rows}), {16 * shuffle_partitions(rows.sparkSession)})) AS _shares")
+    return F.broadcast(checkpoint(hot.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).select(*keys, shares)))
+
+
+def split_by_heat(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, which are safe to gather by key, and the rows of hot keys, which are not."""
+    hot = _hot_keys(rows, keys, hot_rows)
+    return _join_on(rows, hot, keys, "left_anti"), _join_on(rows, hot, keys, "left_semi")
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_rows: int) -> DataFrame:
     """Deal each hot key's rows out in proportion to their number, and copy its table row to every share."""
-    most_shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hottest = rows.groupBy(*keys).count().where(F.col("count") > hot_rows).orderBy(F.desc("count")).limit(_SALTED_KEYS)
-    shares = F.expr(f"int(least(ceil(count / {hot_rows}), {most_shares})) AS _shares")
-    hot = F.broadcast(checkpoint(hottest.select(*keys, shares)))
+    hot = _hot_keys(rows, keys, hot_rows)
     # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
     salt = F.coalesce(F.pmod(F.hash(*map(identifier, rows.columns)), F.col("_shares")), F.lit(0))
     salted = _join_on(rows, hot, keys, "left").withColumn("_salt", salt).drop("_shares")

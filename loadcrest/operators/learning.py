@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import each
-from loadcrest.layouts import AREAS, BAR, LONGITUDINAL, METRICS, SHELL
+from loadcrest.layouts import BAR, LONGITUDINAL, METRICS, SHELL
 from loadcrest.operators.elements import agreed_types, identified
 from loadcrest.operators.maxima import ROW_IDENTITY, envelope, with_readings, without_copies
 from loadcrest.runtime.shared import checkpoint
@@ -73,15 +73,17 @@ def suggest_element_types(results: DataFrame, element_rows: DataFrame, seed: int
 def estimate_crack_widths(results: DataFrame) -> DataFrame:
     """Predict ``crack1i`` from the required steel, for every row with valid top and bottom steel at end i.
 
-    Crack width grows ever more slowly with steel, so the model is linear in the logarithms of the areas, plus
-    the squares and the product of the two that act at this end. It is solved exactly in one pass.
+    Crack width grows ever more slowly with steel, so the model is a quadratic in the logarithms of those two
+    areas. Least squares solves it exactly, without iterating.
     """
-    valid = with_readings(identified(results), [*AREAS, "crack1i"]).where("as1ti >= 0 AND as1bi >= 0")
-    logs = {name: f"log1p(least(greatest({name}, 0D), {_LARGEST_FEATURE}))" for name in AREAS}
-    top, bottom = logs["as1ti"], logs["as1bi"]
-    features = _features([*logs.values(), f"{top} * {top}", f"{top} * {bottom}", f"{bottom} * {bottom}"])
-    rows = checkpoint(without_copies(valid, "elem_id", "crack1i", *AREAS))
-    rows = rows.withColumns({"role": _role("crack1i"), "features": features})
+    used = ["as1ti", "as1bi", "crack1i"]
+    valid = with_readings(identified(results), used).where("as1ti >= 0 AND as1bi >= 0")
+    top, bottom = (F.expr(f"log1p(least({name}, {_LARGEST_FEATURE}))") for name in used[:2])
+    rows = (
+        checkpoint(without_copies(valid, "elem_id", *used))
+        .withColumns({"role": _role("crack1i"), "top": top, "bottom": bottom})
+        .withColumn("features", _features(["top", "bottom", "top * top", "top * bottom", "bottom * bottom"]))
+    )
     train = rows.where(f"role = 'train' AND abs(crack1i) < {_LARGEST_FEATURE}")
     if train.isEmpty():
         predicted = rows.withColumn("prediction", F.lit(0.0))

@@ -11,6 +11,9 @@ from loadcrest.layouts import AREAS, REPORT_COLUMNS, REPORT_KEYS
 from loadcrest.operators.joins import lookup
 from loadcrest.operators.maxima import ROW_ORIGIN, NullRule, has_keys, peak_rows, peaks, with_readings, without_copies
 
+# The columns of a result row that a report looks at.
+REPORT_INPUT = ("elem_id", *ROW_ORIGIN, *AREAS)
+
 
 def source_report(results: DataFrame, measures: Sequence[str] = AREAS, nulls: NullRule = "zero") -> DataFrame:
     """The report over landed rows that name an element and a load set.
@@ -72,7 +75,7 @@ def withdrawal_changes(stored: DataFrame, results: DataFrame, withdrawn: Column)
     """
     lost = stored.where(withdrawn).selectExpr(*REPORT_KEYS, "max_value AS previous_value")
     affected = lost.selectExpr("element_id AS elem_id").distinct()
-    remaining = results.where(~withdrawn).select("elem_id", *AREAS, *ROW_ORIGIN)
+    remaining = results.where(~withdrawn).select(*REPORT_INPUT)
     successors = source_report(lookup(remaining, affected, ["elem_id"], "left_semi"))
     return lost.join(successors, list(REPORT_KEYS), "left").selectExpr(
         *REPORT_COLUMNS, "previous_value", "if(max_value IS NULL, 'deleted', 'replaced') AS outcome"

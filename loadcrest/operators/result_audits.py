@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcrest.functions.columns import each, stacked
+from loadcrest.functions.columns import bitmask, each, stacked
 from loadcrest.layouts import AREAS, METRICS, SHELL
 from loadcrest.operators.elements import first_definitions, identified
 from loadcrest.operators.joins import foreign_key_orphans, lookup, undefined_keys
-from loadcrest.operators.maxima import ROW_IDENTITY, has_keys, with_readings, without_copies
+from loadcrest.operators.maxima import ROW_IDENTITY, has_keys, with_readings
 from loadcrest.runtime.shared import checkpoint
 
 
@@ -60,24 +60,27 @@ def type_mismatches(results: DataFrame, element_rows: DataFrame) -> DataFrame:
 
 def metric_presence(results: DataFrame, element_rows: DataFrame) -> DataFrame:
     """Per database and metric: how many values and defined elements it has, and whether any database has one."""
-    # One bit per metric stands in for the 26 values during the shuffles.
-    bits = " + ".join(f"if(isnan({name}) OR {name} IS NULL, 0, {1 << place})" for place, name in enumerate(METRICS))
-    rows = results.selectExpr(*ROW_IDENTITY, "elem_id", f"{bits} AS filled")
-    defined = lookup(rows, undefined_keys(results, element_rows, ["elem_id"]), ["elem_id"], "left_anti")
-    per_element = without_copies(defined, "elem_id", "filled").groupBy("source_db", "elem_id").agg(
-        *(F.expr(f"sum(bit_get(filled, {place})) AS {name}") for place, name in enumerate(METRICS))
+    # One bit per metric stands in for the 26 values. Rows and elements are counted per pattern of bits, and only
+    # those few counts are spread over the metrics.
+    filled = bitmask(f"nanvl({name}, NULL) IS NOT NULL" for name in METRICS).alias("filled")
+    undefined = undefined_keys(results, element_rows, ["elem_id"])
+    rows = lookup(results.select(*ROW_IDENTITY, "elem_id", filled), undefined, ["elem_id"], "left_anti")
+    patterns = checkpoint(rows.distinct().groupBy("source_db", "elem_id", "filled").count())
+    elements = patterns.groupBy("source_db", "elem_id").agg(F.bit_or("filled").alias("filled"))
+    tallies = patterns.selectExpr("source_db", "filled", "count AS rows", "0L AS elements").union(
+        elements.selectExpr("source_db", "filled", "0L", "1L")
     )
-    per_database = per_element.groupBy("source_db").agg(
-        *each("sum({0})", METRICS), *each("count_if({0} > 0)", METRICS, "{0}_elements")
-    )
-    long = checkpoint(per_database).select(
-        "source_db", stacked(METRICS, "metric", value_count="{0}", element_count="{0}_elements")
-    )
-    # At most one row per metric, so safe to broadcast.
-    overall = long.groupBy("metric").agg(F.expr("max(value_count) > 0 AS in_envelope"))
-    numbered = overall.withColumn("metric_no", F.expr(f"array_position(array{METRICS}, metric)"))
-    return long.join(F.broadcast(numbered), "metric").select(
-        "source_db", "metric", "metric_no", "value_count", "element_count", "in_envelope"
+    (anywhere,) = patterns.selectExpr("nvl(bit_or(filled), 0)").first()
+    return (
+        tallies.groupBy("source_db", "filled")
+        .agg(*each("sum({0})", ["rows", "elements"]))
+        .selectExpr("*", f"posexplode(array{METRICS}) AS (bit, metric)")
+        .groupBy("source_db", "metric", F.expr("bit + 1L AS metric_no"))
+        .agg(
+            F.expr("sum(rows * bit_get(filled, bit)) AS value_count"),
+            F.expr("sum(elements * bit_get(filled, bit)) AS element_count"),
+            F.expr(f"max(bit_get({anywhere}, bit)) = 1 AS in_envelope"),
+        )
     )
 
 

@@ -20,7 +20,7 @@ from loadcrest.sinks.named_files import write_text_files
 from loadcrest.sinks.sqlite import column_definitions, write_databases
 from loadcrest.sinks.store import Store, append, files, replace, upsert
 from loadcrest.sources.sqlite import ignored_because
-from loadcrest.sources.tables import read_database_files
+from loadcrest.sources.tables import open_database_files, read_database_files
 
 
 def _write_envelopes(accepted: DataFrame, verdicts: DataFrame, envelopes: dict[str, DataFrame], all_metrics: bool, root: str) -> DataFrame:
@@ -170,13 +170,14 @@ def analyze_sources_resumable(
     """
     store = Store(spark, output)
     file_key = ["folder", "file_name"]
-    pending = read_database_files(spark, source).where(ignored_because(F.col("file_name")).isNull())
+    databases = open_database_files(spark, source)
+    pending = databases.listing.where(ignored_because(F.col("file_name")).isNull())
     if "done_files" in store.names():
         pending = pending.join(store.read("done_files"), file_key, "left_anti")
     months = pending.selectExpr("date_format(date(modified_at), 'yyyy-MM') AS month").distinct()
 
     def analyze(run_files: DataFrame, month: str) -> DataFrame:
-        return folder_reports.analyze_databases(run_files).withColumn("run_month", F.lit(month))
+        return folder_reports.analyze_databases(databases.load(run_files)).withColumn("run_month", F.lit(month))
 
     for (month,) in sorted(months.where(F.col("month") <= last_month).collect()):
         begins = f"TIMESTAMP_NTZ '{month}-01'"

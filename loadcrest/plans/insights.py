@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcrest.operators import estimates, governing, learning
+from loadcrest.operators import estimates, governing, learning, load_cases
 from loadcrest.sources.tables import read_elements, read_results
 
 
@@ -18,7 +18,7 @@ def database_contribution(spark: SparkSession, source: str) -> DataFrame:
 
 def top_three_load_cases(spark: SparkSession, source: str) -> DataFrame:
     """List each element's three most demanding load sets per column, to show whether a maximum stands alone."""
-    return governing.top_load_cases(read_results(spark, source), places=3)
+    return load_cases.top_load_cases(read_results(spark, source), places=3)
 
 
 def covering_load_sets(spark: SparkSession, source: str, *, picks: int = 20) -> DataFrame:

@@ -28,7 +28,7 @@ def envelope_source_report(spark: SparkSession, source: str, output: str | None
     report, keyless = concurrently(
         spark,
         lambda: checkpoint(reports.source_report(results, nulls=nulls).orderBy(*REPORT_KEYS)),
-        lambda: store.stage("keyless_rows", results.where(~has_keys())),
+        lambda: store.stage("keyless_rows", results.where(~has_keys()).select(*reports.REPORT_INPUT)),
     )
     titled = report.toDF(*(field.header for field in REPORT_FIELDS))
     text = titled.write.options(sep=";", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -6,6 +6,8 @@ a pipeline running, use ``loadcrest.streaming`` directly.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadcrest.layouts import AREAS, METRICS, SHEAR
+from loadcrest.operators.reports import REPORT_INPUT
 from loadcrest.sinks.store import Store
 from loadcrest.sources.tables import read_elements
 from loadcrest.streaming import files, results
@@ -18,7 +20,7 @@ BATCHES = 3
 def stream_envelope_wide(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
     """Keep the wide ``envelope`` current while result rows stream in from running solvers."""
     store = Store(spark, output)
-    rows = replay_table(spark, source, "result_rows", store, batches)
+    rows = replay_table(spark, source, "result_rows", store, batches, ["elem_id", *METRICS])
     wait_for(results.track_envelope(rows, read_elements(spark, source), store))
     return store.read("envelope")
 
@@ -26,14 +28,15 @@ def stream_envelope_wide(spark: SparkSession, source: str, output: str | None =
 def stream_source_report(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
     """Keep the source ``report`` current over a stream of result rows, setting ``keyless_rows`` aside."""
     store = Store(spark, output)
-    wait_for(results.track_source_report(replay_table(spark, source, "result_rows", store, batches), store))
+    rows = replay_table(spark, source, "result_rows", store, batches, REPORT_INPUT)
+    wait_for(results.track_source_report(rows, store))
     return store.read("report")
 
 
 def stream_shell_sums(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
     """Keep ``shell_sums``, each shell's summed shear envelope, current over a stream of result rows."""
     store = Store(spark, output)
-    rows = replay_table(spark, source, "result_rows", store, batches)
+    rows = replay_table(spark, source, "result_rows", store, batches, ["elem_id", *SHEAR])
     wait_for(results.track_shell_sums(rows, read_elements(spark, source), store))
     return store.read("shell_sums")
 
@@ -48,8 +51,9 @@ def stream_element_verification(spark: SparkSession, source: str, output: str |
 def stream_results_await_elements(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
     """Keep an ``envelope`` while definitions stream in too, holding early results and withdrawing conflicts."""
     store = Store(spark, output)
-    streams = [replay_table(spark, source, name, store, batches) for name in ("result_rows", "element_rows")]
-    wait_for(results.track_results_and_elements(*streams, store))
+    rows = replay_table(spark, source, "result_rows", store, batches, ["elem_id", *AREAS])
+    definitions = replay_table(spark, source, "element_rows", store, batches)
+    wait_for(results.track_results_and_elements(rows, definitions, store))
     return store.read("envelope")
 
 

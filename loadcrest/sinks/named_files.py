@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loadcrest.runtime import paths
+from loadcrest.runtime.session import shuffle_partitions
 
 LISTING_DDL = "folder string, file_name string, path string, notes array<string>"
 _LISTING = pa.schema(
@@ -73,7 +74,8 @@ class OutputFolder:
 
 def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
     """Bring each file's rows to one task, sorted. The sort spills, so a file need not fit in memory."""
-    return rows.repartition("folder", "file_name").sortWithinPartitions("folder", "file_name", *order)
+    gathered = rows.repartition(shuffle_partitions(rows.sparkSession), "folder", "file_name")
+    return gathered.sortWithinPartitions("folder", "file_name", *order)
 
 
 def _write_text(root: str, encoding: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

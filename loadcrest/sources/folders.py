@@ -4,9 +4,10 @@ Spark's own file sources hide every name that starts with '_' or '.', and solver
 So tasks list the folders, one level at a time, and other tasks fetch the files.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import timezone
 from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loadcrest.functions.names import subfolder
 from loadcrest.runtime import paths
+from loadcrest.runtime.session import shuffle_partitions
 from loadcrest.runtime.shared import checkpoint
 
 _ENTRY = pa.schema(
@@ -25,6 +27,17 @@ _ENTRY_DDL = "folder string, file_name string, modified_at timestamp_ntz, is_fol
 _BATCH_BYTES = 32 << 20
 
 
+class FileSource(NamedTuple):
+    """Files that can be chosen by folder, file_name and modified_at before their content is fetched."""
+
+    listing: DataFrame
+    load: Callable[[DataFrame], DataFrame]
+
+    def load_all(self) -> DataFrame:
+        """Every file with its content."""
+        return self.load(self.listing)
+
+
 def _describe(folder: str, entries: list[arrow_fs.FileInfo]) -> pa.RecordBatch:
     kept = [entry for entry in entries if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)]
     times = [entry.mtime and entry.mtime.astimezone(timezone.utc).replace(tzinfo=None) for entry in kept]
@@ -70,8 +83,7 @@ def fetch_files(listing: DataFrame, root: str) -> DataFrame:
     """
     spark = listing.sparkSession
     schema = listing.drop("path").withColumn("content", F.lit(None).cast("binary")).schema
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = listing.repartition(tasks, "folder", "file_name")
+    dealt = listing.repartition(shuffle_partitions(spark), "folder", "file_name")
     return dealt.mapInArrow(partial(_fetch, paths.qualify(spark, root)), schema)
 
 
@@ -89,11 +101,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         folders = deeper.repartition(spark.sparkContext.defaultParallelism, "folder")
 
 
-def read_folder(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
-    """A folder tree, or a single file, as folder, file_name, modified_at and binary content.
-
-    Files whose name does not end with ``suffix`` are listed with null content and never opened.
-    """
+def open_folder(spark: SparkSession, path: str, suffix: str = "") -> FileSource:
+    """List a folder tree or a single file. Files that do not end with ``suffix`` will load with null content."""
     if not paths.exists(spark, path):
         raise FileNotFoundError(f"No such file or folder: {path}")
     root = paths.qualify(spark, path)
@@ -106,4 +115,4 @@ def read_folder(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
         listing = list_files(spark, root)
     name = F.col("file_name")
     wanted = F.when(name.endswith(suffix), subfolder(F.col("folder"), name))
-    return fetch_files(listing.withColumn("path", wanted), root)
+    return FileSource(listing, lambda chosen: fetch_files(chosen.withColumn("path", wanted), root))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadcrest.functions.text import decode_text, detect_encoding
 from loadcrest.layouts import BEAM_FIELDS, ELEMENT_FIELDS, ENVELOPE_FIELDS, Field
 from loadcrest.runtime import paths
-from loadcrest.sources.folders import read_folder
+from loadcrest.sources.folders import FileSource, open_folder
 
 _SPARK_TYPES = {"INT": "bigint", "REAL": "double", "TEXT": "string"}
 _FILE = "folder string, file_name string, modified_at timestamp_ntz"
@@ -53,29 +53,35 @@ def read_beam_links(spark: SparkSession, dataset: str) -> DataFrame:
     return read_table(spark, dataset, "beam_links")
 
 
-def _read_files(spark: SparkSession, source: str, name: str, suffix: str) -> DataFrame:
-    """One row per file, from the dataset's file table if ``source`` has one, else from the files in it."""
+def _open_files(spark: SparkSession, source: str, name: str, suffix: str) -> FileSource:
+    """The dataset's file table if ``source`` has one, else the real files in it."""
     if not paths.exists(spark, table_path(source, name)):
-        return read_folder(spark, source, suffix)
+        return open_folder(spark, source, suffix)
     files = read_table(spark, source, name)
     # Opening files costs far more than their packed size suggests, so a short table is dealt out to all cores.
     cores = spark.sparkContext.defaultParallelism
-    return files.repartition(cores, "folder", "file_name") if 2 * files.rdd.getNumPartitions() <= cores else files
+    short = 2 * files.rdd.getNumPartitions() <= cores
+    return FileSource(files, lambda chosen: chosen.repartition(cores, "folder", "file_name") if short else chosen)
+
+
+def open_database_files(spark: SparkSession, source: str) -> FileSource:
+    """Solver databases, for jobs that load only some of them."""
+    return _open_files(spark, source, "db_files", ".db")
 
 
 def read_database_files(spark: SparkSession, source: str) -> DataFrame:
     """Solver databases: folder, file_name, modified_at and binary content."""
-    return _read_files(spark, source, "db_files", ".db")
+    return open_database_files(spark, source).load_all()
 
 
 def read_script_files(spark: SparkSession, source: str) -> DataFrame:
     """Solver input scripts: folder, file_name, modified_at and binary content."""
-    return _read_files(spark, source, "text_files", "")
+    return _open_files(spark, source, "text_files", "").load_all()
 
 
 def read_csv_files(spark: SparkSession, source: str) -> DataFrame:
     """Semicolon files: folder, file_name, modified_at and content as text, null if it cannot be decoded."""
-    files = _read_files(spark, source, "csv_files", ".csv")
+    files = _open_files(spark, source, "csv_files", ".csv").load_all()
     if dict(files.dtypes)["content"] == "string":
         return files
     content = F.col("content")

@@ -4,6 +4,9 @@ Running maxima live in Spark's state store, one entry per element, and each batc
 touched. Rows are combined before the shuffle, and static tables are joined after it, so a hot element is one row.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,15 +22,23 @@ from loadcrest.sinks.store import Change, Store, append, upsert
 from loadcrest.streaming.runner import start
 
 
+def _distinct_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def drop_repeats(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once. Spark's own operator would send all repeats of a hot row to one task."""
+    return stream.mapInArrow(_distinct_in_each, stream.schema).dropDuplicates()
+
+
 def track_envelope(results: DataFrame, element_rows: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
     """Keep the table ``envelope`` current for the elements of a static table, conflicting or not."""
     types = checkpoint(first_definitions(element_rows, "elem_type").select("elem_id", "elem_type"))
 
     def changes(maxima: DataFrame) -> dict[str, Change]:
-        # A left join, since Spark may cut an inner join short when one side is empty and never update its state.
-        typed = maxima.join(types.withColumn("defined", F.lit(True)), "elem_id", "left")
-        kept = typed.where(F.coalesce("defined", F.col("elem_id").isNull()) & any_metric())
-        return {"envelope": upsert(in_standard_layout(kept), ["elem_id"])}
+        defined = checkpoint(maxima).where(any_metric()).join(types, "elem_id")
+        return {"envelope": upsert(in_standard_layout(defined), ["elem_id"])}
 
     return [start(envelope(identified(results), ["elem_id"], METRICS), store, "envelope", changes, every)]
 
@@ -54,10 +65,10 @@ def track_source_report(results: DataFrame, store: Store, every: str | None = No
 def track_element_verification(element_rows: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
     """Keep the table ``elements`` current, and add each element to ``alerts`` when its rows first disagree."""
     # Each variant and each database of an element is its own state entry, so no entry grows.
-    facts = identified(element_rows).withColumn("variant", F.to_json(definition())).selectExpr(
+    facts = identified(element_rows).withColumn("variant", F.unhex(F.sha2(F.to_json(definition()), 256))).selectExpr(
         "elem_id", "stack(2, variant, NULL, NULL, source_db) AS (variant, source_db)"
     )
-    verdicts = facts.dropDuplicates().groupBy("elem_id").agg(
+    verdicts = drop_repeats(facts).groupBy("elem_id").agg(
         F.count("variant").alias("variant_count"),
         F.count("source_db").alias("database_count"),
         F.expr("if(count(variant) = 1, 'verified', 'conflict') AS status"),

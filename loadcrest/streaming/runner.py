@@ -1,18 +1,43 @@
 """Starting a stream whose batches are published to a store exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadcrest.sinks.store import Change, Store
 
+# State never expires here, so it must not have to fit in the executors' memory.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just while a starting query takes its copy of them."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in missing:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
 
 def start(
     stream: DataFrame, store: Store, name: str, changes: Callable[[DataFrame], dict[str, Change]], every: str | None
 ) -> StreamingQuery:
-    """Publish ``changes(batch)`` for each batch of new or updated rows. ``changes`` must evaluate the batch once.
+    """Publish ``changes(batch)`` for each batch of new or updated rows.
 
+    Evaluating a batch is what updates Spark's state, so ``changes`` must do that once and in full: it should
+    write or checkpoint the batch before it joins or reuses it.
     ``every`` is a trigger interval such as '1 minute'; None works through what has arrived and then stops.
     """
 
@@ -25,7 +50,8 @@ def start(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/progress/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.foreachBatch(publish).trigger(**trigger).start()
+    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+        return writer.foreachBatch(publish).trigger(**trigger).start()
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

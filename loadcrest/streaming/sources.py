@@ -1,6 +1,7 @@
 """Streams over folders of Parquet files, live or replayed from a finished table."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,8 @@ from loadcrest.runtime.paths import as_pattern
 from loadcrest.sinks.store import Store, files
 from loadcrest.sources.tables import SCHEMAS, read_table, table_path
 
+_MOST_ROWS_PER_PIECE = 200_000
+
 
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in ``folder``, with the declared schema of the table ``name``."""
@@ -15,21 +18,24 @@ def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(as_pattern(folder))
 
 
-def replay_table(spark: SparkSession, dataset: str, name: str, store: Store, batches: int) -> DataFrame:
-    """Stream a dataset's table in about ``batches`` batches, for a backfill.
+def replay_table(
+    spark: SparkSession, dataset: str, name: str, store: Store, batches: int, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """Stream ``columns`` of a dataset's table in about ``batches`` batches, for a backfill.
 
-    A table of several files is read where it lies. A stream takes files whole, so a table that is one file is
-    first cut into pieces, in its own order, which the store keeps so that a restart finds the same ones.
+    A table that is a folder of files is read where it lies. A stream takes files whole, so a table that is a
+    single file is first cut into pieces, which the store keeps so that a restart finds the same ones.
     """
-    table = read_table(spark, dataset, name)
+    table = read_table(spark, dataset, name).select(*columns)
     folder, parts = table_path(dataset, name), table.inputFiles()
     if len(parts) == 1 and parts[0].endswith(f"/{name}.parquet"):
 
         def cut(target: str) -> None:
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(target)
+            piece_rows = min(math.ceil(table.count() / batches), _MOST_ROWS_PER_PIECE)
+            table.write.option("maxRecordsPerFile", piece_rows).parquet(target)
 
         pieces = f"{name}_pieces"
         store.publish(pieces, **{pieces: files(cut)})
         folder = store.folder(pieces)
         parts = spark.read.schema(table.schema).parquet(as_pattern(folder)).inputFiles()
-    return watch_table(spark, folder, name, math.ceil(len(parts) / batches))
+    return watch_table(spark, folder, name, math.ceil(len(parts) / batches)).select(*columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadcrest.cli import all_jobs
 from loadcrest.sinks.named_files import write_text_files
 from loadcrest.sinks.sqlite import write_databases
-from loadcrest.sources.folders import fetch_files, read_folder
+from loadcrest.sources.folders import fetch_files, open_folder
 from loadcrest.sources.sqlite import block_rows, scan_databases
 from loadcrest.sources.tables import read_csv_files
 from tests.support import assert_rows, make_database, make_folder, open_database, read_rows, settings
@@ -25,14 +25,14 @@ def scan(spark, content, **options):
 
 def test_a_folder_tree_is_read_whole_with_names_that_spark_would_hide(spark, tmp_path):
     root = make_folder(tmp_path / "run [1] %20", {"_a.db": b"1", ".b.db": b"", "x.txt": b"2", "older/корпус Б/c.db": b"3"})
-    found = read_folder(spark, root, ".db").select("folder", "file_name", "content")
+    found = open_folder(spark, root, ".db").load_all().select("folder", "file_name", "content")
     assert_rows(found, [("", "_a.db", b"1"), ("", ".b.db", b""), ("", "x.txt", None), ("older/корпус Б", "c.db", b"3")])
 
 
 def test_a_single_file_and_an_empty_folder_can_be_read(spark, tmp_path):
-    assert read_folder(spark, str(tmp_path)).isEmpty()
+    assert open_folder(spark, str(tmp_path)).load_all().isEmpty()
     make_folder(tmp_path, {"a.db": b"1", "b.db": b"2"})
-    assert_rows(read_folder(spark, f"{tmp_path}/a.db").drop("modified_at"), [("", "a.db", b"1")])
+    assert_rows(open_folder(spark, f"{tmp_path}/a.db").load_all().drop("modified_at"), [("", "a.db", b"1")])
 
 
 def test_real_semicolon_files_may_be_windows_1251(spark, tmp_path):

@@ -20,9 +20,8 @@ MODELS = {
 }
 
 
-def check_job(spark, dataset: str, job: str) -> int:
-    """Compare a job with what it should return, and give the number of rows."""
-    result = JOBS[job](spark, dataset)
+def check_result(result, dataset: str, job: str) -> int:
+    """Compare a job's result with what it should be, and give the number of rows."""
     if job in STATEMENTS:
         columns, expected = sql_result(dataset, STATEMENTS[job])
         assert result.columns == columns
@@ -34,7 +33,7 @@ def check_job(spark, dataset: str, job: str) -> int:
 
 @pytest.mark.parametrize("job", [*STATEMENTS, *MODELS])
 def test_job_returns_what_it_should(spark, dataset, job):
-    assert check_job(spark, dataset, job) > 0
+    assert check_result(JOBS[job](spark, dataset), dataset, job) > 0
 
 
 def test_only_estimates_models_and_the_hand_over_are_tested_elsewhere():

@@ -12,7 +12,7 @@ from loadcrest.plans import envelopes, reports
 from loadcrest.sources.tables import read_beam_links, read_results
 from tests.models import structures
 from tests.support import assert_rows, settings
-from tests.test_job_results import check_job
+from tests.test_job_results import JOBS, check_result
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -50,7 +50,7 @@ def test_a_table_over_the_threshold_is_joined_with_hot_keys_spread(spark, skewed
 )
 def test_jobs_give_the_same_when_no_table_fits_a_broadcast(spark, awkward_data, job):
     with settings(spark, NO_BROADCAST):
-        check_job(spark, awkward_data, job)
+        check_result(JOBS[job](spark, awkward_data), awkward_data, job)
 
 
 def test_meshes_larger_than_a_slice(spark, awkward_data):
