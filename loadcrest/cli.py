@@ -20,7 +20,8 @@ from loadcrest.sinks.store import Store, replace
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``loadcrest.plans`` that take (spark, source), by name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "loadcrest.plans."))
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules
@@ -31,15 +32,21 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _publishes(job: Callable[..., DataFrame]) -> bool:
+    return "output" in inspect.signature(job).parameters
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadcrest", description="Envelope, trace, export and import solver results.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         described = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=described.splitlines()[0], description=described)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, keep_result=not _publishes(job))
         command.add_argument("source", help="a dataset of Parquet tables or, for jobs on files, a real folder")
         command.add_argument("--output", help="the folder to publish to (default: a new one in spark.checkpoint.dir)")
+        if _publishes(job):
+            command.add_argument("--keep-result", action="store_true", help="also publish the returned rows")
         for option, default in (job.__kwdefaults__ or {}).items():
             flag = "--" + option.replace("_", "-")
             if isinstance(default, bool):
@@ -52,20 +59,20 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job, publish what it returns as the table ``result``, and say where everything went."""
+    """Run one job, show the first rows of its result, and say where its outputs went."""
     options = vars(_parser().parse_args(arguments))
-    job, source = options.pop("job"), options.pop("source")
+    job, source, keep_result = options.pop("job"), options.pop("source"), options.pop("keep_result")
     spark = build_session()
     try:
         store = Store(spark, options.pop("output"))
-        if "output" in inspect.signature(job).parameters:
-            options["output"] = store.root
-        store.publish(result=replace(job(spark, source, **options)))
+        result = job(spark, source, store.root, **options) if _publishes(job) else job(spark, source, **options)
+        if keep_result:
+            store.publish(result=replace(result))
+            result = store.read("result")
     except (LoadcrestError, FileNotFoundError, ValueError) as error:
         print(f"loadcrest: {error}", file=sys.stderr)
         return 1
-    store.read("result").show(10, truncate=40)
-    print(f"Published to {store.root}")
+    result.show(10, truncate=40)
     for name in store.names():
-        print(f"  {name}: {store.folder(name) or f'{store.read(name).count()} rows'}")
+        print(f"{name}: {store.folder(name) or 'no rows'}")
     return 0

@@ -90,6 +90,9 @@ REPORT_FIELDS = (
 REPORT_COLUMNS = tuple(field.name for field in REPORT_FIELDS)
 REPORT_KEYS = REPORT_COLUMNS[:2]
 
+# What identifies a file in a table of files.
+FILE_KEY = ("folder", "file_name")
+
 # Names of the files and folders that are handed over. Databases among them are never read as sources.
 ENVELOPE_FILE = "Envelope.db"
 SUMMED_ENVELOPE_FILE = "Envelope_Summed.db"

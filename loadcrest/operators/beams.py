@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import stacked
 from loadcrest.operators.contraction import SLICE_ROWS, connected_components, order_chains
-from loadcrest.operators.joins import lookup
 from loadcrest.operators.maxima import envelope
+from loadcrest.operators.skew import lookup
 from loadcrest.runtime.shared import checkpoint
 
 
@@ -47,19 +47,26 @@ def frames(beam_links: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     return lookup(placed, sizes, ["component"]).select("elem_id", "frame_id", "frame_links", "frame_nodes", "free_ends")
 
 
+def _with_passages(links: DataFrame) -> DataFrame:
+    """Add ``head`` and ``tail``: node i and node j if exactly one other link continues there, else null."""
+    # The lowest and highest of two link ends are both of them, so a joint of many links is never gathered.
+    end = F.struct("elem_id", "elem_end")
+    nodes = _link_ends(links).groupBy("node").agg(
+        F.count("*").alias("degree"), F.array(F.min(end), F.max(end)).alias("ends")
+    )
+    passages = nodes.where("degree = 2").select("node", F.inline("ends")).groupBy("elem_id").agg(
+        F.expr("max(if(elem_end = 'i', node, NULL)) AS head"), F.expr("max(if(elem_end = 'j', node, NULL)) AS tail")
+    )
+    return links.join(passages, "elem_id", "left")
+
+
 def member_links(beam_links: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per link, its member and its place on a walk along it. Members continue through nodes of two links.
 
     A member is named by its lowest element. It is walked from the end link with the lower id; a ring, from
     node i of its lowest element. ``forward`` tells whether the walk enters the link at node i.
     """
-    links = valid_links(beam_links)
-    end = F.struct("elem_id", "elem_end")
-    nodes = _link_ends(links).groupBy("node").agg(F.count("*").alias("degree"), F.array(F.min(end), F.max(end)).alias("ends"))
-    passages = nodes.where("degree = 2").select("node", F.inline("ends")).groupBy("elem_id").agg(
-        F.expr("max(if(elem_end = 'i', node, NULL)) AS head"), F.expr("max(if(elem_end = 'j', node, NULL)) AS tail")
-    )
-    links = checkpoint(links.join(passages, "elem_id", "left"))
+    links = checkpoint(_with_passages(valid_links(beam_links)))
     chains = order_chains(links.selectExpr("elem_id AS link", "head", "tail"), slice_rows)
     walks = chains.withColumn("backward", F.expr("NOT is_ring AND tail_link < head_link")).selectExpr(
         "link AS elem_id",

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from loadcrest.sources.sqlite import block_rows, scan_databases
 
-_ROW = ("folder", "file_name", "table_name", "elem_id", "other_key")
+_TABLE = ("folder", "file_name", "table_name")
+_ELEMENT = (*_TABLE, "elem_id")
+# A row without an integer id is told apart by its place in the table.
+_ROW = (*_ELEMENT, "keyless_place")
 
 
 def _cell_maps(files: DataFrame, name: str) -> DataFrame:
-    """Each row's key, and a map from column name to its cell's exact text and whether that is a number."""
-    rows = block_rows(scan_databases(files, with_outputs=True, real_format=repr), *_ROW[:3], "columns")
+    """Each row's key, and a map from column name to its cell's exact text and, if it has one, its number."""
+    rows = block_rows(scan_databases(files, with_outputs=True, real_format=repr), *_TABLE, "columns")
     cells = "zip_with(texts, numbers, (text, number) -> named_struct('text', text, 'number', number))"
     elem_id = "get(integers, int(array_position(columns, 'elemId')) - 1)"
     return rows.where("row_ord IS NOT NULL").selectExpr(
-        *_ROW[:3],
+        *_TABLE,
         f"{elem_id} AS elem_id",
-        f"if({elem_id} IS NULL, row_ord, NULL) AS other_key",
+        f"if({elem_id} IS NULL, row_ord, NULL) AS keyless_place",
         f"map_from_arrays(columns, {cells}) AS {name}",
     )
 
@@ -28,18 +31,19 @@ def changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:
     'row_lost', 'row_added', 'null_became_empty', 'digits_lost' (equal to 14 digits) or 'value_changed'.
     """
     old, new = _cell_maps(before, "old_cells").alias("before"), _cell_maps(after, "new_cells").alias("after")
-    paired = old.join(new, F.expr(" AND ".join(f"before.{key} <=> after.{key}" for key in _ROW)), "full")
-    both = "map_zip_with(nvl(old_cells, map()), nvl(new_cells, map()), (_, old, new) -> named_struct('old', old, 'new', new))"
-    cells = paired.selectExpr(
-        *(f"nvl(before.{key}, after.{key}) AS {key}" for key in _ROW[:4]),
+    rows = old.join(new, F.expr(" AND ".join(f"before.{key} <=> after.{key}" for key in _ROW)), "full")
+    paired = "map_zip_with(nvl(old_cells, map()), nvl(new_cells, map()), (_, a, b) -> named_struct('old', a, 'new', b))"
+    same = "nvl(cell.old.number = cell.new.number, cell.old.text <=> cell.new.text)"
+    cells = rows.selectExpr(
+        *(f"nvl(before.{key}, after.{key}) AS {key}" for key in _ELEMENT),
         "CASE WHEN new_cells IS NULL THEN 'row_lost' WHEN old_cells IS NULL THEN 'row_added' END AS row_change",
-        f"map_filter({both}, (_, cell) -> NOT nvl(cell.old.number = cell.new.number, cell.old.text <=> cell.new.text))"
-        " AS differing",
-    ).selectExpr(*_ROW[:4], "row_change", "explode(differing) AS (column_name, cell)")
+        f"map_filter({paired}, (_, cell) -> NOT {same}) AS differing",
+    ).selectExpr(*_ELEMENT, "row_change", "explode(differing) AS (column_name, cell)")
     change = """CASE
         WHEN row_change IS NOT NULL THEN row_change
         WHEN cell.old.text IS NULL AND cell.new.text = '' THEN 'null_became_empty'
         WHEN abs(cell.old.number - cell.new.number) < 1e-14 * abs(cell.old.number) THEN 'digits_lost'
         ELSE 'value_changed'
     END AS change"""
-    return cells.selectExpr(*_ROW[:4], "column_name", change, "cell.old.text AS old_value", "cell.new.text AS new_value")
+    values = ["cell.old.text AS old_value", "cell.new.text AS new_value"]
+    return cells.selectExpr(*_ELEMENT, "column_name", change, *values)

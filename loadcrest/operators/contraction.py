@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcrest.operators.joins import lookup
+from loadcrest.operators.skew import lookup
 from loadcrest.runtime.shared import checkpoint
 
 SLICE_ROWS = 2_000_000

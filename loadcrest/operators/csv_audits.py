@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest.functions.numbers import field_type, whole_number
-from loadcrest.layouts import ELEMENTS_TABLE, STANDARD_TABLES
+from loadcrest.layouts import ELEMENTS_TABLE, FILE_KEY, STANDARD_TABLES
 from loadcrest.operators.imports import inferred_files, key_field
-from loadcrest.operators.joins import lookup
+from loadcrest.operators.skew import lookup
 from loadcrest.sources.semicolon import file_lines, route_files, with_header
 
-_FILE = ("folder", "file_name")
 _DATABASE = ("folder", "db_name")
 
 
 def import_plan(files: DataFrame) -> DataFrame:
     """Per file: its status, its database and table, and how many files go into that database."""
-    routed = route_files(files).select(*_FILE, "status", "db_name", "table_name")
+    routed = route_files(files).select(*FILE_KEY, "status", "db_name", "table_name")
     groups = routed.where("db_name IS NOT NULL").groupBy(*_DATABASE).agg(F.count("*").alias("group_files"))
     return lookup(routed, groups, _DATABASE, "left")
 
@@ -25,34 +24,33 @@ def type_inference_audit(files: DataFrame) -> DataFrame:
     # The header line stands in with empty fields, so that columns without data are listed too.
     fields = "CASE WHEN reason IS NULL THEN split(record, ';') WHEN line_no = 1 THEN array_repeat('', size(header)) END"
     cells = (
-        file_lines(inferred_files(files), *_FILE, "header", "declared_types")
+        file_lines(inferred_files(files), *FILE_KEY, "header", "declared_types")
         .selectExpr("*", f"posexplode({fields}) AS (place, field)")
         .withColumn("type", F.when(F.col("field") != "", field_type(F.col("field"))))
     )
     column = ["place + 1L AS column_no", "header[place] AS column_name", "declared_types[place] AS declared_type"]
     counts = {kind: f"{kind.lower()}_fields" for kind in ("INTEGER", "REAL", "TEXT")}
-    counted = cells.groupBy(*_FILE, *map(F.expr, column)).agg(
+    counted = cells.groupBy(*FILE_KEY, *map(F.expr, column)).agg(
         *(F.expr(f"count_if(type = '{kind}') AS {name}") for kind, name in counts.items())
     )
     widest = " ".join(f"WHEN {name} > 0 THEN '{kind}'" for kind, name in reversed(counts.items()))
     return counted.selectExpr(
-        *_FILE, "column_no", "column_name", "declared_type", f"CASE {widest} END AS needed_type", *counts.values()
+        *FILE_KEY, "column_no", "column_name", "declared_type", f"CASE {widest} END AS needed_type", *counts.values()
     )
 
 
 def header_position_audit(files: DataFrame) -> DataFrame:
     """Each place where a standard table's header departs from the layout, and where the expected name went."""
-    layouts = " ".join(
-        f"WHEN '{table}' THEN array{tuple(field.header for field in layout)}" for table, layout in STANDARD_TABLES.items()
-    )
+    headers = {table: tuple(field.header for field in layout) for table, layout in STANDARD_TABLES.items()}
+    layouts = " ".join(f"WHEN '{table}' THEN array{names}" for table, names in headers.items())
     fixed = with_header(route_files(files).where("status = 'fixed'")).selectExpr(
-        *_FILE, "header", f"CASE table_name {layouts} END AS layout"
+        *FILE_KEY, "header", f"CASE table_name {layouts} END AS layout"
     )
     return (
-        fixed.selectExpr(*_FILE, "header", "posexplode(arrays_zip(layout, header)) AS (place, pair)")
+        fixed.selectExpr(*FILE_KEY, "header", "posexplode(arrays_zip(layout, header)) AS (place, pair)")
         .where("NOT pair.layout <=> pair.header")
         .selectExpr(
-            *_FILE,
+            *FILE_KEY,
             "place + 1L AS column_no",
             "pair.layout AS expected_name",
             "pair.header AS found_name",

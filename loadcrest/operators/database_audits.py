@@ -4,28 +4,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcrest.functions.names import export_name, safe_file_name, safe_header
-from loadcrest.layouts import AREA_PREFIX, ELEMENTS_TABLE
-from loadcrest.operators.joins import lookup
+from loadcrest.layouts import AREA_PREFIX, ELEMENTS_TABLE, FILE_KEY
+from loadcrest.operators.skew import lookup
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sources.sqlite import scan_databases
 
-_FILE = ("folder", "file_name")
-
 
 def classify_files(files: DataFrame) -> DataFrame:
     """Per file: 'other', 'own_output', 'unreadable' (with its ``error``) or 'source', and its size and tables."""
     sized = files.withColumn("size_bytes", F.length("content").cast("bigint"))
-    status = "CASE nvl(skipped, 'unreadable_table') WHEN 'unreadable_table' THEN 'source'" \
-        " WHEN 'unreadable_file' THEN 'unreadable' ELSE skipped END AS status"
+    status = """CASE
+        WHEN skipped IN ('other', 'own_output') THEN skipped
+        WHEN skipped = 'unreadable_file' THEN 'unreadable'
+        ELSE 'source'
+    END AS status"""
     classified = checkpoint(
         scan_databases(sized, with_rows=False, carry=["size_bytes"])
-        .groupBy(*_FILE, F.expr(status), "size_bytes", F.expr("if(table_name IS NULL, error, NULL) AS error"))
+        .groupBy(*FILE_KEY, F.expr(status), "size_bytes", F.expr("if(table_name IS NULL, error, NULL) AS error"))
         .agg(F.count("table_name").alias("tables"))
     )
     sources = classified.groupBy("folder").agg(F.expr("count_if(status = 'source') AS folder_sources"))
-    return lookup(classified, sources, ["folder"]).selectExpr(
-        *_FILE, "status", "size_bytes", "if(status = 'source', tables, NULL) AS table_count", "folder_sources", "error"
-    )
+    table_count = "if(status = 'source', tables, NULL) AS table_count"
+    counted = lookup(classified, sources, ["folder"])
+    return counted.selectExpr(*FILE_KEY, "status", "size_bytes", table_count, "folder_sources", "error")
 
 
 def _tables(files: DataFrame, with_outputs: bool) -> DataFrame:
@@ -42,7 +43,7 @@ def table_catalog(files: DataFrame) -> DataFrame:
     builder = unreadable.when(~has_element, "no_key").when(F.col("table_name") == ELEMENTS_TABLE, "elements")
     analyzer = unreadable.when(~(has_element & has_set), "no_key").when(F.col("as_columns") == 0, "no_measures")
     return tables.select(
-        *_FILE,
+        *FILE_KEY,
         "table_name",
         "table_ord",
         F.expr("bigint(array_size(columns)) AS column_count"),
@@ -108,7 +109,7 @@ def export_names(files: DataFrame) -> DataFrame:
     """The file names and header that each table would be exported under, and whether a name is taken twice."""
     table = F.col("table_name")
     named = _tables(files, with_outputs=True).where("skipped IS NULL").select(
-        *_FILE,
+        *FILE_KEY,
         table,
         export_name(F.col("file_name"), table).alias("raw_name"),
         safe_file_name(table).alias("safe_name"),

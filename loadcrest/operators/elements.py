@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from loadcrest.errors import ElementMismatchError
 from loadcrest.functions.columns import stacked
 from loadcrest.layouts import PROPERTIES, PROPERTY_FIELDS, SHELL
-from loadcrest.operators.joins import lookup
 from loadcrest.operators.maxima import first_rows
+from loadcrest.operators.skew import lookup
 from loadcrest.runtime.shared import checkpoint
 
 # Element rows that agree in these columns are copies; an element's first row is the lowest by them.
@@ -34,10 +34,15 @@ def verify_elements(element_rows: DataFrame) -> DataFrame:
 
     For an element in conflict, ``source_db`` and ``differing_db`` hold two rows that differ.
     """
-    described = identified(element_rows).select("elem_id", F.struct(definition().alias("is"), "source_db").alias("row"))
-    extremes = described.groupBy("elem_id").agg(F.min("row").alias("low"), F.max("row").alias("high"))
+    # All definitions are equal exactly if the lowest equals the highest, and those two combine map-side.
+    stated = identified(element_rows).withColumn("stated", F.struct(definition().alias("properties"), "source_db"))
+    extremes = stated.groupBy("elem_id").agg(F.min("stated").alias("low"), F.max("stated").alias("high"))
     return extremes.selectExpr(
-        "elem_id", "low.is.*", "low.is <=> high.is AS verified", "low.source_db", "high.source_db AS differing_db"
+        "elem_id",
+        "low.properties.*",
+        "low.properties <=> high.properties AS verified",
+        "low.source_db",
+        "high.source_db AS differing_db",
     )
 
 
@@ -51,7 +56,8 @@ def require_verified(verdicts: DataFrame) -> None:
 
 def first_definitions(element_rows: DataFrame, *properties: str) -> DataFrame:
     """Each element's ``properties`` as its first row gives them, with that row's source_db and row_ord."""
-    return first_rows(identified(element_rows).select("elem_id", *properties, *ELEMENT_ORDER), ["elem_id"], ELEMENT_ORDER)
+    rows = identified(element_rows).select("elem_id", *properties, *ELEMENT_ORDER)
+    return first_rows(rows, ["elem_id"], ELEMENT_ORDER)
 
 
 def agreed_types(element_rows: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Quantiles and distinct counts from mergeable sketches, whose size does not grow with the rows behind them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import each, stacked
 from loadcrest.layouts import AREAS, METRICS
 from loadcrest.operators.elements import identified
-from loadcrest.operators.joins import split_by_heat
 from loadcrest.operators.maxima import ROW_IDENTITY, envelope, with_readings
+from loadcrest.operators.skew import hot_keys, split_off
 
 
 def metric_quantiles(results: DataFrame, accuracy: int = 2000) -> DataFrame:
@@ -28,15 +30,17 @@ def percentile_envelope(results: DataFrame, accuracy: int = 1000) -> DataFrame:
     A hot element's rows stay spread out, and only their sketches are merged.
     """
     rows = with_readings(identified(results), AREAS).select(*ROW_IDENTITY, "elem_id", *AREAS)
-    ordinary, hot = split_by_heat(rows, ["elem_id"])
+    hot = hot_keys(rows.groupBy("elem_id").count(), ["elem_id"])
+    ordinary, *spread_out = [rows] if hot is None else split_off(rows, hot, ["elem_id"])
     figures = [
         *each("count({0})", AREAS, "{0}_count"),
         *each("max({0})", AREAS, "{0}_max"),
         *each(f"percentile_approx({{0}}, 0.95, {accuracy})", AREAS, "{0}_p95"),
     ]
-    few, many = (part.distinct().groupBy("elem_id").agg(*figures) for part in (ordinary.repartition("elem_id"), hot))
+    parts = [ordinary.repartition("elem_id"), *spread_out]
+    wide = reduce(DataFrame.union, (part.distinct().groupBy("elem_id").agg(*figures) for part in parts))
     long = stacked(AREAS, "reinforcement_type", value_count="{0}_count", max_value="{0}_max", p95="{0}_p95")
-    return few.union(many).select("elem_id", long).where("value_count > 0")
+    return wide.select("elem_id", long).where("value_count > 0")
 
 
 def distinct_counts(results: DataFrame, precision: int = 15) -> DataFrame:
@@ -58,5 +62,5 @@ def distinct_counts(results: DataFrame, precision: int = 15) -> DataFrame:
         F.col("rows").alias("row_count"),
         *each("hll_sketch_estimate({0})", counted),
     )
-    overall = monthly.agg(F.lit("all"), F.expr("nvl(sum(rows), 0)"), *each("hll_sketch_estimate(hll_union_agg({0}))", counted))
-    return per_month.union(overall)
+    merged = each("hll_sketch_estimate(hll_union_agg({0}))", counted)
+    return per_month.union(monthly.agg(F.lit("all"), F.expr("nvl(sum(rows), 0)"), *merged))

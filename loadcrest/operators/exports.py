@@ -14,14 +14,16 @@ from loadcrest.functions.delimited import plain_record, quoted_record
 from loadcrest.functions.names import export_name, safe_file_name, subfolder
 from loadcrest.functions.text import fits_cp1251
 from loadcrest.layouts import EXPORT_FOLDER
-from loadcrest.operators.joins import lookup
+from loadcrest.operators.skew import lookup
 from loadcrest.sources.sqlite import fifteen_digits, scan_databases
 
 _TABLE = ("folder", "file_name", "table_ord")
 
 
 def _record_blocks(
-    files: DataFrame, real_format: Callable[[float], str], record: Callable[[Column], Column], inside: Column, name: Column
+    files: DataFrame, real_format: Callable[[float], str], record: Callable[
+        [Column], Column
+    ], inside: Column, name: Column
 ) -> DataFrame:
     opens_table = F.col("first_row") == 1
     header = F.when(opens_table, F.array("columns")).otherwise(F.array())
@@ -32,7 +34,7 @@ def _record_blocks(
         subfolder(F.col("folder"), inside).alias("target"),
         name.alias("csv_name"),
         F.when(opens_table, 0).otherwise(F.col("first_row")).alias("first_record"),
-        F.transform(F.concat(header, F.col("rows.texts")), lambda fields: record(fields)).alias("records"),
+        F.transform(F.concat(header, F.col("rows.texts")), record).alias("records"),
         F.expr("coalesce(skipped, if(table_name IS NULL, 'no_tables', NULL)) AS problem"),
         "error",
     )
@@ -80,8 +82,8 @@ def numbered_records(blocks: DataFrame, *keep: str) -> DataFrame:
 
 def file_pieces(blocks: DataFrame, line_end: str) -> DataFrame:
     """The blocks as pieces of text files, to be written in the order of ``first_record``."""
-    text = F.concat(F.array_join("records", line_end), F.lit(line_end))
-    return blocks.select(F.expr("target AS folder"), F.expr("csv_name AS file_name"), "first_record", text.alias("text"))
+    text = F.concat(F.array_join("records", line_end), F.lit(line_end)).alias("text")
+    return blocks.select(F.expr("target AS folder"), F.expr("csv_name AS file_name"), "first_record", text)
 
 
 def exported_from(folder: Column) -> Column:

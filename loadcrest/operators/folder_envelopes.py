@@ -22,7 +22,7 @@ from loadcrest.layouts import (
 )
 from loadcrest.operators.database_rows import keyed_rows, standard_rows
 from loadcrest.operators.envelopes import any_metric, in_standard_layout, with_shear_sums, with_summed_shear
-from loadcrest.operators.joins import lookup
+from loadcrest.operators.skew import lookup
 from loadcrest.operators.typed_fields import with_typed_fields
 from loadcrest.sources.sqlite import fifteen_digits, scan_databases
 
@@ -97,20 +97,21 @@ def require_agreement(verdicts: DataFrame) -> None:
 
 
 def accepted_elements(summaries: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The summaries of defined elements in folders that passed, with ``fields``: their 16 standard texts."""
+    """The defined elements of the folders that passed, with their 16 standard texts as ``fields``."""
     passed = lookup(summaries.where("definition IS NOT NULL"), verdicts, ["folder"]).where("status = 'ok'")
-    places = positions("names", (field.header for field in ELEMENT_FIELDS))
     fields = ", ".join(f"get(texts, places[{index}])" for index in range(len(ELEMENT_FIELDS)))
     return (
         passed.selectExpr("*", "definition.name AS names", "definition.text AS texts")
-        .withColumn("places", places)
+        .withColumn("places", positions("names", (field.header for field in ELEMENT_FIELDS)))
         .withColumn("fields", F.expr(f"array({fields})"))
+        .drop("definition", "names", "texts", "places", "skip", "mismatch", *VERDICT_COLUMNS[1:])
     )
 
 
 def elements_table(accepted: DataFrame) -> DataFrame:
     """The verified elements in the fixed, typed layout. Absent columns and unconvertible texts give null."""
-    return with_typed_fields(accepted.select("folder", "fields"), ELEMENT_FIELDS).select("folder", "elem_id", *PROPERTIES)
+    typed = with_typed_fields(accepted.select("folder", "fields"), ELEMENT_FIELDS)
+    return typed.select("folder", "elem_id", *PROPERTIES)
 
 
 def envelope_table(accepted: DataFrame, summed: bool = False) -> DataFrame:
@@ -119,11 +120,13 @@ def envelope_table(accepted: DataFrame, summed: bool = False) -> DataFrame:
     Only an elemType whose text is exactly '2' makes a shell. A metric with no value anywhere in the folder
     stays null, even where summing would fill it.
     """
-    solved = accepted.where("results IS NOT NULL").selectExpr(
-        "folder", "elem_id", "metrics_found", "results.*", "map_from_entries(definition)['elemType'] AS type_text"
+    type_text = F.col("fields")[1 + PROPERTIES.index("elem_type")]
+    is_shell = type_text == str(SHELL)
+    maxima = (
+        accepted.where("results IS NOT NULL")
+        .select("*", "results.*", leading_integer(type_text).alias("elem_type"))
+        .where(F.col("has_value") | is_shell)
     )
-    is_shell = F.col("type_text") == str(SHELL)
-    maxima = solved.where(F.col("has_value") | is_shell).withColumn("elem_type", leading_integer(F.col("type_text")))
     if summed:
         found = {name: F.expr(f"if(bit_get(metrics_found, {METRICS.index(name)}) = 1, {name}, NULL)") for name in SHEAR}
         maxima = with_summed_shear(maxima, is_shell).withColumns(found)

@@ -113,7 +113,7 @@ def analyze_csv_files(files: DataFrame) -> DataFrame:
 def text_readings(files: DataFrame) -> DataFrame:
     """Per folder, each text found in a reinforcement column, and the number that a report makes of it."""
     rows = block_rows(_measured_tables(scan_databases(files)), "folder", "file_name", "measured")
-    cells = rows.select("folder", "file_name", "texts", F.inline("measured")).withColumn("cell_text", F.expr("texts[place]"))
+    cells = rows.selectExpr("*", "inline(measured)").selectExpr("folder", "file_name", "texts[place] AS cell_text")
     return cells.where("cell_text IS NOT NULL").groupBy("folder", "cell_text").agg(
         lenient_number(F.col("cell_text")).alias("read_as"),
         F.count("*").alias("cell_count"),

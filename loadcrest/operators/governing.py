@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import bitmask, each, stacked
 from loadcrest.layouts import AREAS
-from loadcrest.operators.joins import lookup
 from loadcrest.operators.maxima import ROW_IDENTITY, envelope, has_keys, peak_rows, with_readings
+from loadcrest.operators.skew import lookup
 from loadcrest.runtime.shared import checkpoint
 
 # Candidates are marked in the bits of one signed 64-bit number.
 MOST_CANDIDATES = 63
-MOST_PATTERNS = 1 << 18
+MOST_PATTERNS = 1 << 17
 _PICK = pa.schema({"pick_no": "int64", "set_n": "int64", "newly_covered": "int64", "covered_share": "double"})
 
 

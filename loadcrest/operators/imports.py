@@ -13,12 +13,21 @@ from loadcrest.functions.columns import positions
 from loadcrest.functions.delimited import clean_record
 from loadcrest.functions.names import ascii_lower
 from loadcrest.functions.numbers import comparison_key, strict_number, whole_number
-from loadcrest.layouts import BEAM_FIELDS, BEAM_FILE, ELEMENTS_TABLE, ENVELOPE_FIELDS, ENVELOPE_TABLE, STANDARD_TABLES, Field
+from loadcrest.functions.text import line_count
+from loadcrest.layouts import (
+    BEAM_FIELDS,
+    BEAM_FILE,
+    ELEMENTS_TABLE,
+    ENVELOPE_FIELDS,
+    ENVELOPE_TABLE,
+    FILE_KEY,
+    STANDARD_TABLES,
+    Field,
+)
 from loadcrest.operators.typed_fields import with_typed_fields
 from loadcrest.sources.semicolon import file_lines, repeats_a_name, route_files, with_declared_types, with_header
 
-_FILE = ("folder", "file_name")
-_TABLE = (*_FILE, "db_name", "table_name")
+_TABLE = (*FILE_KEY, "db_name", "table_name")
 
 
 def key_field() -> Column:
@@ -30,7 +39,7 @@ def key_field() -> Column:
 
 def _mark_repeats(lines: DataFrame) -> DataFrame:
     """Give the reason 'duplicate_key' to each line whose non-null ``key`` an earlier line of its file has."""
-    same_key = Window.partitionBy("key", F.expr("if(key IS NULL, line_no, 0)"), *_FILE).orderBy("line_no")
+    same_key = Window.partitionBy("key", F.expr("if(key IS NULL, line_no, 0)"), *FILE_KEY).orderBy("line_no")
     repeated = F.row_number().over(same_key) > 1
     return lines.withColumn("reason", F.when(repeated, "duplicate_key").otherwise(F.col("reason")))
 
@@ -45,7 +54,21 @@ def rejected_lines(files: DataFrame) -> DataFrame:
     lines = file_lines(with_header(route_files(files).where("db_name IS NOT NULL")), *_TABLE)
     in_doubt = F.col("table_name").isin(*STANDARD_TABLES) | F.col("reason").isNotNull()
     marked = _mark_repeats(_with_table_key(lines.where("line_no > 1").where(in_doubt)))
-    return marked.where("reason IS NOT NULL").select(*_FILE, "line_no", "reason", "line_text")
+    return marked.where("reason IS NOT NULL").select(*FILE_KEY, "line_no", "reason", "line_text")
+
+
+def _described_tables(files: DataFrame, keep_empty_last: bool) -> DataFrame:
+    """Add to each file the ``columns`` that it suggests, its ``line_count``, and why it is ``skipped``, if it is."""
+    header, status = F.col("header"), F.col("status")
+    unusable = F.when(F.array_size(header) == 0, "empty_header").when(repeats_a_name(header), "repeated_header")
+    described = with_declared_types(with_header(route_files(files), keep_empty_last), keep_empty_last).withColumns(
+        {
+            "skipped": F.when(status == "inferred", unusable).when(status != "fixed", status),
+            "columns": F.arrays_zip(header.alias("name"), F.col("declared_types").alias("type")),
+            "line_count": line_count(F.col("content")),
+        }
+    )
+    return described.withColumn("content", F.expr("if(skipped IS NULL, content, NULL)"))
 
 
 def database_lines(files: DataFrame, keep_empty_last: bool = False) -> DataFrame:
@@ -54,31 +77,22 @@ def database_lines(files: DataFrame, keep_empty_last: bool = False) -> DataFrame
     Stored lines have a null reason, their ``row_no`` and their ``record_text``, cut to the table's width. Line 1
     has the reason 'header' and the table's ``columns``, or else the reason why the whole file is skipped.
     """
-    table, header = F.col("table_name"), F.col("header")
-    unusable = (
-        F.when(~F.col("status").isin("fixed", "inferred"), F.col("status"))
-        .when(F.col("status") == "fixed", None)
-        .when(F.array_size(header) == 0, "empty_header")
-        .when(repeats_a_name(header), "repeated_header")
-    )
-    described = with_declared_types(with_header(route_files(files), keep_empty_last), keep_empty_last).withColumns(
-        {"skipped": unusable, "columns": F.arrays_zip(header.alias("name"), F.col("declared_types").alias("type"))}
-    )
-    usable = described.withColumn("content", F.expr("if(skipped IS NULL, content, NULL)"))
     # Whole files are shuffled, before they are cut up, and both windows below then find their lines in place.
-    lines = file_lines(usable.repartition(*_FILE), *_TABLE, "skipped", "columns", keep_empty_last=keep_empty_last)
-    width = F.coalesce(*(F.when(table == name, len(layout)) for name, layout in STANDARD_TABLES.items()))
-    slim = _with_table_key(lines).withColumn("width", width).selectExpr(
+    tables = _described_tables(files, keep_empty_last).repartition(*FILE_KEY)
+    lines = file_lines(tables, *_TABLE, "skipped", "columns", "line_count", keep_empty_last=keep_empty_last)
+    widths = " ".join(f"WHEN '{table}' THEN {len(layout)}" for table, layout in STANDARD_TABLES.items())
+    stored_fields = f"coalesce(substring_index(record, ';', CASE table_name {widths} END), record)"
+    slim = _with_table_key(lines).selectExpr(
         *_TABLE,
         "line_no",
+        "line_count",
         "key",
         "nvl(skipped, reason) AS reason",
         "if(line_no = 1, columns, NULL) AS columns",
-        "CASE WHEN reason IS NOT NULL THEN line_text WHEN width IS NULL THEN record"
-        " ELSE substring_index(record, ';', width) END AS record_text",
+        f"if(reason IS NULL, {stored_fields}, line_text) AS record_text",
     )
-    stored_so_far = "count_if(reason IS NULL) OVER (PARTITION BY file_name, folder ORDER BY line_no ROWS UNBOUNDED PRECEDING)"
-    return _mark_repeats(slim).drop("key").withColumn("row_no", F.expr(stored_so_far))
+    so_far = Window.partitionBy(*FILE_KEY).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _mark_repeats(slim).drop("key").withColumn("row_no", F.expr("count_if(reason IS NULL)").over(so_far))
 
 
 def _load_by_position(lines: DataFrame, layout: Sequence[Field], invalid: str) -> DataFrame:
@@ -102,9 +116,10 @@ def standard_table_lines(files: DataFrame, table: str) -> DataFrame:
 def beam_lines(files: DataFrame) -> DataFrame:
     """Lines of connectivity files as elem_id, node_i and node_j. All three must be whole numbers."""
     header = F.lit([field.header for field in BEAM_FIELDS])
-    lines = file_lines(files.where(F.col("file_name") == BEAM_FILE).withColumn("header", header), *_FILE)
-    numbers = lines.withColumn("key", F.when(F.col("reason").isNull(), F.transform(F.split("record", ";"), whole_number)))
-    keyed = numbers.withColumn("key", F.expr("if(key[1] IS NULL OR key[2] IS NULL, NULL, key[0])"))
+    lines = file_lines(files.where(F.col("file_name") == BEAM_FILE).withColumn("header", header), *FILE_KEY)
+    ids = F.when(F.col("reason").isNull(), F.transform(F.split("record", ";"), whole_number))
+    key = F.expr("if(ids[1] IS NULL OR ids[2] IS NULL, NULL, ids[0])")
+    keyed = lines.withColumn("ids", ids).withColumn("key", key).drop("ids")
     return _load_by_position(keyed, BEAM_FIELDS, "not_whole_numbers")
 
 
@@ -114,7 +129,7 @@ def repaired_result_lines(files: DataFrame) -> DataFrame:
     That is: a byte-order mark, padding, the case of names, decimal commas and an empty last field.
     """
     chosen = route_files(files).where(F.col("table_name") != ELEMENTS_TABLE)
-    unmarked = chosen.withColumn("content", F.expr("if(startswith(content, '﻿'), substring(content, 2), content)"))
+    unmarked = chosen.withColumn("content", F.expr("if(startswith(content, '\ufeff'), substring(content, 2), content)"))
     plain_names = F.transform("header", lambda name: ascii_lower(F.btrim(name, F.lit(" \t\n\v\f\r"))))
     placed = (
         with_header(unmarked, keep_empty_last=True)
@@ -123,10 +138,10 @@ def repaired_result_lines(files: DataFrame) -> DataFrame:
     )
     by_name = ", ".join(f"get(written, places[{index}])" for index in range(len(ENVELOPE_FIELDS)))
     lines = (
-        file_lines(placed, *_FILE, "places", keep_empty_last=True)
+        file_lines(placed, *FILE_KEY, "places", keep_empty_last=True)
         .where("line_no > 1")
         .withColumn("written", F.expr("if(reason IS NULL, split(replace(record, ',', '.'), ';'), NULL)"))
-        .selectExpr(*_FILE, "line_no", "line_text", "reason", f"array({by_name}) AS fields")
+        .selectExpr(*FILE_KEY, "line_no", "line_text", "reason", f"array({by_name}) AS fields")
     )
     typed = with_typed_fields(lines, ENVELOPE_FIELDS).drop("fields")
     return typed.withColumn("reason", F.expr("coalesce(reason, if(elem_id IS NULL, 'bad_key', NULL))"))
@@ -141,12 +156,12 @@ def inferred_cells(files: DataFrame) -> DataFrame:
     """One row per field of the inferred tables: a number where column type and field allow it, else its text."""
     usable = inferred_files(files).withColumn("content", F.when(~repeats_a_name(F.col("header")), F.col("content")))
     cells = (
-        file_lines(usable, *_FILE, "header", "declared_types")
+        file_lines(usable, *FILE_KEY, "header", "declared_types")
         .selectExpr("*", "posexplode(if(reason IS NULL, split(record, ';'), NULL)) AS (place, field)")
         .withColumn("number_value", F.when(F.expr("declared_types[place] != 'TEXT'"), strict_number(F.col("field"))))
     )
     return cells.selectExpr(
-        *_FILE,
+        *FILE_KEY,
         "line_no",
         "place + 1L AS column_no",
         "header[place] AS column_name",

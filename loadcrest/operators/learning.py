@@ -67,7 +67,8 @@ def suggest_element_types(results: DataFrame, element_rows: DataFrame, seed: int
         predicted = DecisionTreeClassifier(maxDepth=4, seed=seed).fit(train).transform(elements)
     else:
         predicted = elements.withColumn("prediction", F.lit(float(shell_share > 0.5)))
-    return predicted.selectExpr("elem_id", "known_type", "role", f"if(prediction = 1, {SHELL}L, {BAR}L) AS predicted_type")
+    predicted_type = f"if(prediction = 1, {SHELL}L, {BAR}L) AS predicted_type"
+    return predicted.selectExpr("elem_id", "known_type", "role", predicted_type)
 
 
 def estimate_crack_widths(results: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from loadcrest.errors import MissingColumnError
 from loadcrest.functions.columns import identifier
 from loadcrest.layouts import AREAS, REPORT_COLUMNS, REPORT_KEYS
-from loadcrest.operators.joins import lookup
 from loadcrest.operators.maxima import ROW_ORIGIN, NullRule, has_keys, peak_rows, peaks, with_readings, without_copies
+from loadcrest.operators.skew import lookup
 
 # The columns of a result row that a report looks at.
 REPORT_INPUT = ("elem_id", *ROW_ORIGIN, *AREAS)

@@ -1,16 +1,28 @@
 """Checks on landed results, for everything that would make an envelope wrong without making it fail."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import bitmask, each, stacked
 from loadcrest.layouts import AREAS, METRICS, SHELL
 from loadcrest.operators.elements import first_definitions, identified
-from loadcrest.operators.joins import foreign_key_orphans, lookup, undefined_keys
 from loadcrest.operators.maxima import ROW_IDENTITY, has_keys, with_readings
+from loadcrest.operators.skew import lookup
 from loadcrest.runtime.shared import checkpoint
 
 
+def _undefined_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``child`` that ``parent`` lacks. A null key is always among them."""
+    return child.select(*keys).distinct().join(parent.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def foreign_key_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``child`` whose key is null or not in ``parent``. While such keys are few, no row is shuffled."""
+    return lookup(child, _undefined_keys(child, parent, keys), keys, "left_semi")
+
+
 def orphans(results: DataFrame, element_rows: DataFrame) -> DataFrame:
     """Result rows that refer to no defined element, with the ``reason`` 'null_id' or 'unknown_element'."""
     rows = results.select("source_db", "source_table", "table_ord", "row_ord", "elem_id", "set_n")
@@ -63,7 +75,7 @@ def metric_presence(results: DataFrame, element_rows: DataFrame) -> DataFrame:
     # One bit per metric stands in for the 26 values. Rows and elements are counted per pattern of bits, and only
     # those few counts are spread over the metrics.
     filled = bitmask(f"nanvl({name}, NULL) IS NOT NULL" for name in METRICS).alias("filled")
-    undefined = undefined_keys(results, element_rows, ["elem_id"])
+    undefined = _undefined_keys(results, element_rows, ["elem_id"])
     rows = lookup(results.select(*ROW_IDENTITY, "elem_id", filled), undefined, ["elem_id"], "left_anti")
     patterns = checkpoint(rows.distinct().groupBy("source_db", "elem_id", "filled").count())
     elements = patterns.groupBy("source_db", "elem_id").agg(F.bit_or("filled").alias("filled"))
@@ -103,6 +115,7 @@ def repeated_keys(results: DataFrame) -> DataFrame:
 
 
 def _lowest_set(word: str, bits: str) -> str:
+    """SQL for the lowest load set in a bitmap, null if it is empty. ``x & -x`` keeps only the lowest bit of x."""
     return f"if({bits} = 0, NULL, shiftleft({word}, 5) + bit_count((({bits}) & -({bits})) - 1))"
 
 
@@ -147,5 +160,5 @@ def null_rule_differences(results: DataFrame) -> DataFrame:
     both = with_readings(identified(results), AREAS).groupBy("elem_id").agg(
         *each("max({0})", AREAS), *each("max(if(set_n IS NULL, NULL, nvl({0}, 0D)))", AREAS, "{0}_reported")
     )
-    long = both.select("elem_id", stacked(AREAS, "reinforcement_type", envelope_value="{0}", report_value="{0}_reported"))
-    return long.where("NOT envelope_value <=> report_value")
+    per_area = stacked(AREAS, "reinforcement_type", envelope_value="{0}", report_value="{0}_reported")
+    return both.select("elem_id", per_area).where("NOT envelope_value <=> report_value")

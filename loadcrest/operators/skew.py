@@ -1,8 +1,9 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +11,16 @@ from loadcrest.functions.columns import identifier
 from loadcrest.runtime.session import shuffle_partitions
 from loadcrest.runtime.shared import checkpoint
 
-# A key counts as hot from this many rows. Only the hottest keys are treated apart; any other one holds less
+# A key counts as hot above this many rows. Only the hottest keys are treated apart; any other one holds less
 # than 1 / _MOST_HOT_KEYS of the rows and takes the ordinary path, so no row is ever left out.
-HOT_KEY_ROWS = 10_000
+HOT_KEY_ROWS = 25_000
 _MOST_HOT_KEYS = 20_000
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** " kmgtp".index(unit)
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
@@ -36,27 +37,34 @@ def _join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -
     return rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
-    """The hottest keys, few enough to broadcast, each with the number of ``_shares`` to deal its rows into."""
-    hot = rows.groupBy(*keys).count().where(F.col("count") > hot_rows)
-    shares = F.expr(f"int(least(ceil(count / {hot_rows}), {16 * shuffle_partitions(rows.sparkSession)})) AS _shares")
-    return F.broadcast(checkpoint(hot.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).select(*keys, shares)))
+def hot_keys(sizes: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
+    """From each key's row ``count``, the hottest keys with their counts, few enough to broadcast; None without any."""
+    hot = sizes.select(*keys, "count").where(f"count > {hot_rows}")
+    hottest = hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    if not hottest:
+        return None
+    listed = pa.Table.from_pylist([row.asDict() for row in hottest])
+    return F.broadcast(sizes.sparkSession.createDataFrame(listed, hot.schema))
 
 
-def split_by_heat(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, which are safe to gather by key, and the rows of hot keys, which are not."""
-    hot = _hot_keys(rows, keys, hot_rows)
+def split_off(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, which are safe to gather by key, and the rows of the ``hot_keys``."""
     return _join_on(rows, hot, keys, "left_anti"), _join_on(rows, hot, keys, "left_semi")
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_rows: int) -> DataFrame:
     """Deal each hot key's rows out in proportion to their number, and copy its table row to every share."""
-    hot = _hot_keys(rows, keys, hot_rows)
+    hot = hot_keys(rows.groupBy(*keys).count(), keys, hot_rows)
+    if hot is None:
+        return _join_on(rows, table, keys, how)
+    most_shares = 16 * shuffle_partitions(rows.sparkSession)
+    hot = hot.select(*keys, F.expr(f"int(least(ceil(4 * count / {hot_rows}), {most_shares})) AS _shares"))
     # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
     salt = F.coalesce(F.pmod(F.hash(*map(identifier, rows.columns)), F.col("_shares")), F.lit(0))
+    every_salt = F.expr("explode(sequence(0, nvl(_shares, 1) - 1))")
     salted = _join_on(rows, hot, keys, "left").withColumn("_salt", salt).drop("_shares")
-    copied = _join_on(table, hot, keys, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_shares, 1) - 1))"))
-    return _join_on(salted, copied.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
+    copied = _join_on(table, hot, keys, "left").withColumn("_salt", every_salt).drop("_shares")
+    return _join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -72,13 +80,3 @@ def lookup(
     if _fits_broadcast(table):
         return _join_on(rows, F.broadcast(table), keys, how)
     return _salted_join(rows, table, keys, how, hot_rows)
-
-
-def undefined_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of ``child`` that ``parent`` lacks. A null key is always among them."""
-    return child.select(*keys).distinct().join(parent.select(*keys).distinct(), list(keys), "left_anti")
-
-
-def foreign_key_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``child`` whose key is null or not in ``parent``. Only keys are shuffled, while orphans are few."""
-    return lookup(child, undefined_keys(child, parent, keys), keys, "left_semi")

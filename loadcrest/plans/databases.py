@@ -3,73 +3,43 @@
 ``source`` is a dataset with a db_files table, or a real folder; each folder in it is a run of its own.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcrest import layouts
 from loadcrest.errors import UnreadableSourceError
-from loadcrest.functions.delimited import quoted_record
+from loadcrest.layouts import ENVELOPE_FILE, FILE_KEY, METRICS, SUMMED_ENVELOPE_FILE
 from loadcrest.operators import database_audits, database_rows, folder_envelopes, folder_reports
-from loadcrest.operators.envelopes import ENVELOPE_COLUMNS
 from loadcrest.operators.reports import greater_entries
 from loadcrest.operators.skips import skipped_items
 from loadcrest.runtime.shared import checkpoint
-from loadcrest.sinks.named_files import write_text_files
-from loadcrest.sinks.sqlite import column_definitions, write_databases
+from loadcrest.sinks.solver_files import write_envelope_databases, write_report_databases, write_report_files
 from loadcrest.sinks.store import Store, append, files, replace, upsert
 from loadcrest.sources.sqlite import ignored_because
 from loadcrest.sources.tables import open_database_files, read_database_files
 
 
-def _write_envelopes(accepted: DataFrame, verdicts: DataFrame, envelopes: dict[str, DataFrame], all_metrics: bool, root: str) -> DataFrame:
-    """For each folder that passed, write one database per entry of ``envelopes``, with both standard tables."""
-    in_each_file = F.explode(F.lit(list(envelopes))).alias("file_name")
-    keys = len(layouts.RESULT_KEY_FIELDS)
-    columns = {name: column_definitions(layout) for name, layout in layouts.STANDARD_TABLES.items()}
-    if not all_metrics:
-        columns[layouts.ENVELOPE_TABLE] = F.transform(
-            columns[layouts.ENVELOPE_TABLE],
-            lambda column, n: F.when((n < keys) | (F.bit_get("metrics_found", n - keys) == 1), column),
-        )
-    definitions = [
-        F.struct(F.lit(name).alias("table_name"), columns[name].alias("columns"), F.lit(sql).alias("constraints"))
-        for name, sql in layouts.STANDARD_CONSTRAINTS.items()
-    ]
-    tables = verdicts.where("status = 'ok'").select("*", in_each_file).select("*", F.inline(F.array(*definitions)))
-
-    # Properties go in as text, so that one which is no number ('32,5') is kept rather than lost.
-    cells = (f"fields[{n}]" if f.type == "TEXT" else f"nullif(fields[{n}], '')" for n, f in enumerate(layouts.ELEMENT_FIELDS))
-    element_rows = accepted.selectExpr(
-        "folder", f"'{layouts.ELEMENTS_TABLE}' AS table_name", "elem_id AS position", f"array({', '.join(cells)}) AS cells"
-    ).select("*", in_each_file)
-    envelope_rows = [
-        envelope.selectExpr(
-            "folder",
-            f"'{file_name}' AS file_name",
-            f"'{layouts.ENVELOPE_TABLE}' AS table_name",
-            "elem_id AS position",
-            f"struct({', '.join(ENVELOPE_COLUMNS)}) AS cells",
-        )
-        for file_name, envelope in envelopes.items()
-    ]
-    return write_databases(tables, [element_rows, reduce(DataFrame.union, envelope_rows)], root)
-
-
-def _build(spark: SparkSession, source: str, output: str | None, variants: dict[str, bool], strict: bool, all_metrics: bool) -> dict[str, DataFrame]:
-    summaries = checkpoint(folder_envelopes.element_summaries(read_database_files(spark, source)))
+def _build_envelopes(
+    database_files: DataFrame, store: Store, summed: bool, strict: bool, all_metrics: bool
+) -> DataFrame:
+    summaries = checkpoint(folder_envelopes.element_summaries(database_files))
     verdicts = checkpoint(folder_envelopes.folder_verdicts(summaries))
     if strict:
         folder_envelopes.require_agreement(verdicts)
-    accepted = folder_envelopes.accepted_elements(summaries, verdicts)
-    envelopes = {name: folder_envelopes.envelope_table(accepted, summed) for name, summed in variants.items()}
-    Store(spark, output).publish(
-        databases=files(partial(_write_envelopes, accepted, verdicts, envelopes, all_metrics)),
+    elements = checkpoint(folder_envelopes.accepted_elements(summaries, verdicts))
+    envelopes = {ENVELOPE_FILE: folder_envelopes.envelope_table(elements)}
+    if summed:
+        envelopes[SUMMED_ENVELOPE_FILE] = folder_envelopes.envelope_table(elements, summed=True)
+    passed = verdicts.where("status = 'ok'")
+    if all_metrics:
+        passed = passed.withColumn("metrics_found", F.lit((1 << len(METRICS)) - 1))
+    store.publish(
+        databases=files(partial(write_envelope_databases, passed, elements, envelopes)),
         verdicts=replace(verdicts.select(*folder_envelopes.VERDICT_COLUMNS)),
         skipped=replace(skipped_items(summaries)),
     )
-    return envelopes
+    return envelopes[SUMMED_ENVELOPE_FILE if summed else ENVELOPE_FILE]
 
 
 def build_envelope_database(
@@ -81,7 +51,8 @@ def build_envelope_database(
     Metrics without a value in a folder are left out of its database unless ``all_metrics`` is set.
     Publishes ``databases``, ``verdicts`` (with the first mismatch) and ``skipped``, and returns the envelope.
     """
-    return _build(spark, source, output, {layouts.ENVELOPE_FILE: False}, strict, all_metrics)[layouts.ENVELOPE_FILE]
+    database_files, store = read_database_files(spark, source), Store(spark, output)
+    return _build_envelopes(database_files, store, summed=False, strict=strict, all_metrics=all_metrics)
 
 
 def build_summed_envelope_database(
@@ -91,8 +62,8 @@ def build_summed_envelope_database(
 
     Works and publishes like ``build_envelope_database``, and returns the summed envelope.
     """
-    variants = {layouts.ENVELOPE_FILE: False, layouts.SUMMED_ENVELOPE_FILE: True}
-    return _build(spark, source, output, variants, strict, all_metrics)[layouts.SUMMED_ENVELOPE_FILE]
+    database_files, store = read_database_files(spark, source), Store(spark, output)
+    return _build_envelopes(database_files, store, summed=True, strict=strict, all_metrics=all_metrics)
 
 
 def build_verified_elements(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -113,38 +84,14 @@ def verify_folder_elements(spark: SparkSession, source: str, *, strict: bool = F
 
     Returns each folder's verdict and first mismatch. ``strict`` raises an error naming element and file.
     """
-    verdicts = folder_envelopes.folder_verdicts(folder_envelopes.definition_summaries(read_database_files(spark, source)))
+    summaries = folder_envelopes.definition_summaries(read_database_files(spark, source))
+    verdicts = folder_envelopes.folder_verdicts(summaries)
     if strict:
         verdicts = checkpoint(verdicts)
         folder_envelopes.require_agreement(verdicts)
     return verdicts
 
 
-def write_report_files(report: DataFrame, root: str) -> DataFrame:
-    """Write each folder's source report as one semicolon file, sorted by element and type."""
-    named = F.lit(layouts.REPORT_CSV_FILE).alias("file_name")
-    header = ";".join(field.header for field in layouts.REPORT_FIELDS)
-    headers = report.select("folder").distinct().select("folder", named, F.lit(header + "\n").alias("text"))
-    fields = F.expr(f"array({', '.join(f'string({name})' for name in layouts.REPORT_COLUMNS)})")
-    lines = report.withColumn("fields", fields).select(
-        "folder", named, *layouts.REPORT_KEYS, F.concat(quoted_record(F.col("fields")), F.lit("\n")).alias("text")
-    )
-    return write_text_files(lines.unionByName(headers, allowMissingColumns=True), root, order=layouts.REPORT_KEYS)
-
-
-def _write_report_databases(report: DataFrame, root: str) -> DataFrame:
-    table = ["folder", f"'{layouts.REPORT_DATABASE_FILE}' AS file_name", f"'{layouts.REPORT_TABLE}' AS table_name"]
-    tables = report.selectExpr(*table).distinct().withColumns(
-        {"columns": column_definitions(layouts.REPORT_FIELDS), "constraints": F.lit("")}
-    )
-    rows = report.selectExpr(
-        *table,
-        f"struct({', '.join(layouts.REPORT_KEYS)}) AS position",
-        f"struct({', '.join(layouts.REPORT_COLUMNS)}) AS cells",
-    )
-    return write_databases(tables, [rows], root)
-
-
 def analyze_envelope_sources(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Report each element's maximum per reinforcement column, and the file, table and load set it came from.
 
@@ -154,7 +101,7 @@ def analyze_envelope_sources(spark: SparkSession, source: str, output: str | Non
     report = folder_reports.report_entries(analysis)
     Store(spark, output).publish(
         reports=files(partial(write_report_files, report)),
-        databases=files(partial(_write_report_databases, report)),
+        databases=files(partial(write_report_databases, report)),
         skipped=replace(skipped_items(analysis)),
     )
     return report
@@ -168,43 +115,44 @@ def analyze_sources_resumable(
     Each run upserts its strictly greater maxima into ``report`` and records its files in ``done_files`` in the
     same step, so a stopped job resumes with the files that are left. Files after ``last_month`` wait.
     """
-    store = Store(spark, output)
-    file_key = ["folder", "file_name"]
-    databases = open_database_files(spark, source)
+    store, databases = Store(spark, output), open_database_files(spark, source)
     pending = databases.listing.where(ignored_because(F.col("file_name")).isNull())
-    if "done_files" in store.names():
-        pending = pending.join(store.read("done_files"), file_key, "left_anti")
+    if "done_files" in store:
+        pending = pending.join(store.read("done_files"), list(FILE_KEY), "left_anti")
     months = pending.selectExpr("date_format(date(modified_at), 'yyyy-MM') AS month").distinct()
 
     def analyze(run_files: DataFrame, month: str) -> DataFrame:
         return folder_reports.analyze_databases(databases.load(run_files)).withColumn("run_month", F.lit(month))
 
+    # Only the list of calendar months leaves the cluster.
     for (month,) in sorted(months.where(F.col("month") <= last_month).collect()):
         begins = f"TIMESTAMP_NTZ '{month}-01'"
         run_files = pending.where(f"modified_at >= {begins} AND modified_at < {begins} + INTERVAL 1 MONTH")
         analysis = checkpoint(analyze(run_files, month))
         entries = folder_reports.report_entries(analysis)
-        if "report" in store.names():
+        if "report" in store:
             entries = greater_entries(store.read("report"), entries, folder_reports.FOLDER_REPORT_KEYS)
         store.publish(
             report=upsert(entries, folder_reports.FOLDER_REPORT_KEYS),
-            done_files=append(run_files.select(*file_key)),
+            done_files=append(run_files.select(*FILE_KEY)),
             skipped=append(skipped_items(analysis)),
         )
-    if "report" not in store.names():
-        return folder_reports.report_entries(analyze(pending.limit(0), ""))
+    if "report" not in store:
+        return folder_reports.report_entries(analyze(pending.where("false"), ""))
     return store.read("report")
 
 
-def discover_source_files(spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False) -> DataFrame:
+def discover_source_files(
+    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Sort files into sources, earlier outputs, unreadable files and others before any job reads them.
 
     Publishes the unreadable ones with their errors as ``rejects``; ``strict`` then raises if there is one.
     """
     classified = database_audits.classify_files(read_database_files(spark, source))
-    rejects = classified.where("status = 'unreadable'").select("folder", "file_name", "error")
+    rejects = classified.where("status = 'unreadable'").select(*FILE_KEY, "error")
     Store(spark, output).publish(rejects=replace(rejects))
-    if strict and (bad := rejects.orderBy("folder", "file_name").first()):
+    if strict and (bad := rejects.orderBy(*FILE_KEY).first()):
         raise UnreadableSourceError(f"Cannot read {bad.file_name!r} in folder {bad.folder!r}: {bad.error}.")
     return classified.drop("error")
 
@@ -215,17 +163,16 @@ def land_database_rows(spark: SparkSession, source: str, output: str | None = No
     Upserts ``landed``, which it returns: a database that is landed again replaces all its earlier rows, and the
     others stay. Publishes this run's skipped files and tables as ``rejects``.
     """
-    store = Store(spark, output)
-    database_files = read_database_files(spark, source)
+    store, databases = Store(spark, output), open_database_files(spark, source)
     landed, rejects = store.stage_split(
-        database_rows.landed_rows(database_files).select("*", "skip.reason", "skip.detail"),
+        database_rows.landed_rows(databases.load_all()).select("*", "skip.reason", "skip.detail"),
         landed=(F.col("row_ord").isNotNull(), database_rows.LANDED_COLUMNS),
         rejects=(F.col("reason").isNotNull(), ["folder", "source_db", "source_table", "reason", "detail"]),
     )
     # A file that cannot be read this time keeps the rows it gave before.
     database = ["folder", "source_db"]
     unreadable = store.read(rejects).where("reason = 'unreadable_file'")
-    renewed = database_files.selectExpr("folder", "file_name AS source_db").join(unreadable, database, "left_anti")
+    renewed = databases.listing.select(*FILE_KEY).toDF(*database).join(unreadable, database, "left_anti")
     store.publish(landed=upsert(landed, database, renewed), rejects=replace(rejects))
     return store.read("landed")
 

@@ -20,7 +20,9 @@ def element_property_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return elements.property_conflicts(read_elements(spark, source))
 
 
-def merge_element_registry(spark: SparkSession, source: str, output: str | None = None, *, cutoff: str = CUTOFF) -> DataFrame:
+def merge_element_registry(
+    spark: SparkSession, source: str, output: str | None = None, *, cutoff: str = CUTOFF
+) -> DataFrame:
     """Merge the definitions written from ``cutoff`` on into ``registry``: insert new elements, refuse changes.
 
     Older rows found the registry if there is none yet. Publishes the batch's ``refused`` rows, and returns every
@@ -28,7 +30,7 @@ def merge_element_registry(spark: SparkSession, source: str, output: str | None
     """
     store = Store(spark, output)
     element_rows = read_elements(spark, source)
-    if "registry" not in store.names():
+    if "registry" not in store:
         founding = elements.registry_entries(element_rows.where(written_before(cutoff)))
         store.publish(registry=replace(founding.withColumn("batch", F.lit(""))))
     batch, stored = element_rows.where(~written_before(cutoff)), store.read("registry")

@@ -40,7 +40,9 @@ def envelope_wide(spark: SparkSession, source: str, output: str | None = None, *
     return store.read("envelope")
 
 
-def envelope_shell_summed(spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False) -> DataFrame:
+def envelope_shell_summed(
+    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Build the wide envelope with each shell's two shear directions summed per row before the maximum.
 
     Publishes ``envelope``, which it returns, ``elements`` and ``conflicts``; ``strict`` as in ``envelope_wide``.

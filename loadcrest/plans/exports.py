@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcrest.operators import database_audits, exports
-from loadcrest.runtime.shared import checkpoint
+from loadcrest.runtime.shared import as_parquet, checkpoint
 from loadcrest.sinks.named_files import write_text_files
 from loadcrest.sinks.store import Store, files, replace
 from loadcrest.sources.tables import read_database_files
@@ -14,7 +14,7 @@ from loadcrest.sources.tables import read_database_files
 
 def publish_export(blocks: DataFrame, store: Store, encoding: str = "utf-8", line_end: str = "\n") -> DataFrame:
     """Publish record blocks as the files in ``csv`` and the table ``skipped``; return the blocks that were written."""
-    blocks = store.read(store.stage("records", blocks))
+    blocks = as_parquet(blocks)
     refused = checkpoint(exports.refused_tables(blocks))
     exported = exports.exported_blocks(blocks, refused)
     pieces = exports.file_pieces(exported, line_end)
@@ -24,7 +24,9 @@ def publish_export(blocks: DataFrame, store: Store, encoding: str = "utf-8", lin
     return exported
 
 
-def export_databases_to_csv(spark: SparkSession, source: str, output: str | None = None, *, null_text: str = "") -> DataFrame:
+def export_databases_to_csv(
+    spark: SparkSession, source: str, output: str | None = None, *, null_text: str = ""
+) -> DataFrame:
     """Export every table to an unquoted UTF-8 file csv_extracted/DB_TABLE.csv, for viewing and editing.
 
     Null cells are written as ``null_text``. Publishes ``csv`` and ``skipped``, and returns the written records.

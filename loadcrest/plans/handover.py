@@ -63,6 +63,7 @@ def build_export_import_cycle(
         publish_export(exports.plain_export(originals), exported)
     if edited or not imported.names():
         csv_files = read_csv_files(spark, edited) if edited else _written_text(exported, "csv")
-        publish_import(csv_files.withColumn("folder", exports.exported_from(F.col("folder"))), imported, keep_empty_last)
+        by_origin = csv_files.withColumn("folder", exports.exported_from(F.col("folder")))
+        publish_import(by_origin, imported, keep_empty_last)
     store.publish(changes=replace(changed_cells(originals, _written_files(imported, "databases"))))
     return store.read("changes")

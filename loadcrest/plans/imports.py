@@ -13,36 +13,25 @@ from loadcrest import layouts
 from loadcrest.operators import csv_audits, folder_reports, imports
 from loadcrest.operators.envelopes import ENVELOPE_COLUMNS
 from loadcrest.operators.skips import skipped_items
-from loadcrest.plans.databases import write_report_files
 from loadcrest.runtime.shared import checkpoint
-from loadcrest.sinks.sqlite import column_definitions, write_databases
+from loadcrest.sinks.solver_files import write_imported_databases, write_report_files
 from loadcrest.sinks.store import Store, files, replace
 from loadcrest.sources.tables import read_csv_files
 
 
-def _write_imported(headers: DataFrame, rows: DataFrame, root: str) -> DataFrame:
-    table = ["folder", "db_name || '.db' AS file_name", "table_name"]
-    name = F.col("table_name")
-    fixed = (F.when(name == known, column_definitions(layout)) for known, layout in layouts.STANDARD_TABLES.items())
-    constraints = (F.when(name == known, sql) for known, sql in layouts.STANDARD_CONSTRAINTS.items())
-    tables = headers.selectExpr(*table, "columns").withColumns(
-        {"columns": F.coalesce(*fixed, "columns"), "constraints": F.coalesce(*constraints)}
-    )
-    return write_databases(tables, [rows.selectExpr(*table, "row_no AS position", "split(record_text, ';') AS cells")], root)
-
-
 def publish_import(csv_files: DataFrame, store: Store, keep_empty_last: bool = False) -> None:
-    """Publish files as the ``databases`` they describe, with the tables ``rows`` and ``dropped``."""
+    """Publish files as the ``databases`` they describe, with their ``tables`` and ``rows`` and what was ``dropped``."""
     table = ["folder", "db_name", "table_name"]
     reason = F.col("reason")
-    rows, headers, dropped = store.stage_split(
+    rows, tables, dropped = store.stage_split(
         imports.database_lines(csv_files, keep_empty_last),
         rows=(reason.isNull(), [*table, "row_no", "line_no", "record_text"]),
-        headers=(reason == "header", [*table, "columns"]),
+        tables=(reason == "header", [*table, "columns", "line_count"]),
         dropped=(reason != "header", ["folder", "file_name", "line_no", "reason", "record_text"]),
     )
     store.publish(
-        databases=files(partial(_write_imported, store.read(headers), store.read(rows))),
+        databases=files(partial(write_imported_databases, store.read(tables), store.read(rows))),
+        tables=replace(tables),
         rows=replace(rows),
         dropped=replace(dropped),
     )

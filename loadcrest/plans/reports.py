@@ -1,15 +1,17 @@
 """Jobs that make and maintain the source report of one large model from its landed result_rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcrest.layouts import REPORT_COLUMNS, REPORT_FIELDS, REPORT_KEYS
+from loadcrest.layouts import REPORT_COLUMNS, REPORT_KEYS
 from loadcrest.operators import reports
 from loadcrest.operators.maxima import NullRule, has_keys, written_before
 from loadcrest.runtime.session import concurrently
 from loadcrest.runtime.shared import checkpoint
+from loadcrest.sinks.solver_files import write_model_report
 from loadcrest.sinks.store import Store, append, files, replace, upsert
 from loadcrest.sources.tables import read_results, read_table
 
@@ -17,7 +19,9 @@ from loadcrest.sources.tables import read_results, read_table
 CUTOFF = "2024-03-01"
 
 
-def envelope_source_report(spark: SparkSession, source: str, output: str | None = None, *, nulls: NullRule = "zero") -> DataFrame:
+def envelope_source_report(
+    spark: SparkSession, source: str, output: str | None = None, *, nulls: NullRule = "zero"
+) -> DataFrame:
     """Report each element's maximum per area column, with the database, table and load set behind it.
 
     Missing values read as 0, or are passed over if ``nulls`` is 'ignore'. Publishes ``report``, which it returns,
@@ -30,9 +34,8 @@ def envelope_source_report(spark: SparkSession, source: str, output: str | None
         lambda: checkpoint(reports.source_report(results, nulls=nulls).orderBy(*REPORT_KEYS)),
         lambda: store.stage("keyless_rows", results.where(~has_keys()).select(*reports.REPORT_INPUT)),
     )
-    titled = report.toDF(*(field.header for field in REPORT_FIELDS))
-    text = titled.write.options(sep=";", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    store.publish(report=replace(report), report_csv=files(text.csv), keyless_rows=replace(keyless))
+    as_text = files(partial(write_model_report, report))
+    store.publish(report=replace(report), report_csv=as_text, keyless_rows=replace(keyless))
     return store.read("report")
 
 
@@ -55,14 +58,16 @@ def envelope_report_custom_columns(
     return report.withColumns({name: F.col(name).cast("bigint") for name in narrow})
 
 
-def merge_report_upsert(spark: SparkSession, source: str, output: str | None = None, *, cutoff: str = CUTOFF) -> DataFrame:
+def merge_report_upsert(
+    spark: SparkSession, source: str, output: str | None = None, *, cutoff: str = CUTOFF
+) -> DataFrame:
     """Merge the results written from ``cutoff`` on into the stored ``report``, where they are strictly greater.
 
     Older rows are read only if there is no stored report yet. Returns every entry with its outcome.
     """
     store = Store(spark, output)
     results = read_results(spark, source)
-    if "report" not in store.names():
+    if "report" not in store:
         store.publish(report=replace(reports.source_report(results.where(written_before(cutoff)))))
     batch = reports.source_report(results.where(~written_before(cutoff)))
     merged = checkpoint(reports.merge_reports(store.read("report"), batch))
@@ -80,18 +85,21 @@ def append_report_runs(
     store = Store(spark, output)
     results = read_results(spark, source)
     for run_no, rows in enumerate([*(results.where(written_before(cutoff)) for cutoff in cutoffs), results], 1):
-        store.publish("run", run_no, history=append(reports.source_report(rows).selectExpr(f"{run_no}L AS run_no", "*")))
+        report = reports.source_report(rows).selectExpr(f"{run_no}L AS run_no", "*")
+        store.publish("run", run_no, history=append(report))
     return store.read("history")
 
 
-def withdraw_source_databases(spark: SparkSession, source: str, output: str | None = None, *, suffix: str = "_draft.db") -> DataFrame:
+def withdraw_source_databases(
+    spark: SparkSession, source: str, output: str | None = None, *, suffix: str = "_draft.db"
+) -> DataFrame:
     """Withdraw the databases whose name ends with ``suffix`` from the stored ``report``, making it first if absent.
 
     New maxima are sought only where a withdrawn database held one. Returns every entry with its outcome.
     """
     store = Store(spark, output)
     results = read_results(spark, source)
-    if "report" not in store.names():
+    if "report" not in store:
         store.publish(report=replace(reports.source_report(results)))
     stored, withdrawn = store.read("report"), F.col("source_db").endswith(suffix)
     changes = checkpoint(reports.withdrawal_changes(stored, results, withdrawn))

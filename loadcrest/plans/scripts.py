@@ -50,7 +50,8 @@ def patch_status_counts(
     store = Store(spark, output)
     first = patch_text_files(spark, source, store.root, marker=marker, insert=insert).select("folder", "status")
     rewritten = fetch_files(store.read("patched"), store.folder("patched"))
-    second = patch_files(rewritten, marker, insert).select("folder", "status").union(first.where("status != 'successful'"))
+    unchanged = first.where("status != 'successful'")
+    second = patch_files(rewritten, marker, insert).select("folder", "status").union(unchanged)
     runs = first.selectExpr("*", "1L AS run_no").union(second.selectExpr("*", "2L"))
     return status_counts(runs, "folder", "run_no")
 
@@ -65,4 +66,5 @@ def decode_text_files(spark: SparkSession, source: str, output: str | None = Non
         decoded=files(partial(write_text_files, _as_files(decoded, "file_text"))),
         failed=replace(decoded.where("encoding = 'failed'").select("folder", "file_name")),
     )
-    return decoded.select("folder", "file_name", "encoding", line_count(F.col("file_text")).alias("line_count"), "file_text")
+    lines = line_count(F.col("file_text")).alias("line_count")
+    return decoded.select("folder", "file_name", "encoding", lines, "file_text")

@@ -8,7 +8,8 @@ WITH compared AS (
     WHERE elem_id IS NOT NULL
 ), judged AS (
     SELECT elem_id, in_batch,
-        (elem_type, c_grade, sl_grade, st_grade, cs_type, b1, h1, a1, a2, t1, t2, reinf_step1, reinf_step2, a3, a4) AS variant,
+        (elem_type, c_grade, sl_grade, st_grade, cs_type, b1, h1, a1, a2, t1, t2, reinf_step1, reinf_step2, a3, a4)
+            AS variant,
         variant IS DISTINCT FROM first_value(variant) OVER (
             PARTITION BY elem_id ORDER BY in_batch, source_db, row_ord) AS differs
     FROM compared
@@ -19,8 +20,8 @@ WITH compared AS (
     FROM judged
     GROUP BY elem_id
 )
-SELECT elem_id, elem_type, c_grade, sl_grade, st_grade, cs_type, b1, h1, a1, a2, t1, t2, reinf_step1, reinf_step2, a3, a4,
-    source_db, refused_rows, outcome
+SELECT elem_id, elem_type, c_grade, sl_grade, st_grade, cs_type, b1, h1, a1, a2, t1, t2, reinf_step1, reinf_step2,
+    a3, a4, source_db, refused_rows, outcome
 FROM element_rows JOIN outcomes USING (elem_id)
 QUALIFY row_number() OVER (
     PARTITION BY elem_id ORDER BY written_at >= TIMESTAMP '2024-03-01', source_db, row_ord) = 1

@@ -17,7 +17,9 @@ from loadcrest.streaming.sources import replay_table
 BATCHES = 3
 
 
-def stream_envelope_wide(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
+def stream_envelope_wide(
+    spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
     """Keep the wide ``envelope`` current while result rows stream in from running solvers."""
     store = Store(spark, output)
     rows = replay_table(spark, source, "result_rows", store, batches, ["elem_id", *METRICS])
@@ -25,7 +27,9 @@ def stream_envelope_wide(spark: SparkSession, source: str, output: str | None =
     return store.read("envelope")
 
 
-def stream_source_report(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
+def stream_source_report(
+    spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
     """Keep the source ``report`` current over a stream of result rows, setting ``keyless_rows`` aside."""
     store = Store(spark, output)
     rows = replay_table(spark, source, "result_rows", store, batches, REPORT_INPUT)
@@ -33,7 +37,9 @@ def stream_source_report(spark: SparkSession, source: str, output: str | None =
     return store.read("report")
 
 
-def stream_shell_sums(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
+def stream_shell_sums(
+    spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
     """Keep ``shell_sums``, each shell's summed shear envelope, current over a stream of result rows."""
     store = Store(spark, output)
     rows = replay_table(spark, source, "result_rows", store, batches, ["elem_id", *SHEAR])
@@ -41,14 +47,18 @@ def stream_shell_sums(spark: SparkSession, source: str, output: str | None = Non
     return store.read("shell_sums")
 
 
-def stream_element_verification(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
+def stream_element_verification(
+    spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
     """Verify ``elements`` as their definitions arrive, with one row in ``alerts`` for each that comes to conflict."""
     store = Store(spark, output)
     wait_for(results.track_element_verification(replay_table(spark, source, "element_rows", store, batches), store))
     return store.read("elements")
 
 
-def stream_results_await_elements(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
+def stream_results_await_elements(
+    spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
     """Keep an ``envelope`` while definitions stream in too, holding early results and withdrawing conflicts."""
     store = Store(spark, output)
     rows = replay_table(spark, source, "result_rows", store, batches, ["elem_id", *AREAS])
@@ -57,22 +67,28 @@ def stream_results_await_elements(spark: SparkSession, source: str, output: str
     return store.read("envelope")
 
 
-def stream_daily_intake(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
+def stream_daily_intake(
+    spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
     """Append streamed result rows exactly once to ``landed``, and count rows, databases and elements per day."""
     store = Store(spark, output)
     wait_for(results.land_results(replay_table(spark, source, "result_rows", store, batches), store))
     return results.daily_intake(store.read("landed"))
 
 
-def stream_database_drop_folder(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
+def stream_database_drop_folder(
+    spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
     """Fold database files into a running ``envelope`` per folder as they arrive, listing what is ``skipped``."""
     store = Store(spark, output)
     wait_for(files.track_database_files(replay_table(spark, source, "db_files", store, batches), store))
     return store.read("envelope")
 
 
-def stream_csv_import(spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES) -> DataFrame:
-    """Import semicolon files as they arrive into ``staging`` or ``quarantine``, with running ``totals`` per database."""
+def stream_csv_import(
+    spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
+    """Sort the lines of arriving semicolon files into ``staging`` and ``quarantine``, with ``totals`` per database."""
     store = Store(spark, output)
     wait_for(files.track_csv_files(replay_table(spark, source, "csv_files", store, batches), store))
     return store.read("totals")

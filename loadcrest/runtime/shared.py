@@ -8,6 +8,7 @@ import weakref
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcrest.errors import SharedFolderError
+from loadcrest.runtime.paths import as_pattern
 
 _CHOOSING = threading.Lock()
 _CHECKPOINTED = weakref.WeakSet()
@@ -40,3 +41,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         rows = rows.checkpoint()
         _CHECKPOINTED.add(rows)
     return rows
+
+
+def as_parquet(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for large rows of which later steps often need only a few columns."""
+    path = new_shared_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(path))

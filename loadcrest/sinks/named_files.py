@@ -1,29 +1,35 @@
 """Writing files whose names come from the data, which Spark's own writers cannot do.
 
-A task writes each file under a draft name beside the output folder and then moves it into place, so a task
-that is lost, repeated or run speculatively never leaves half a file in the output. The writers return the
-listing of written files and, like any DataFrame, do their work when that listing is evaluated.
+A file takes one writer. So that one huge file does not hold a job up, its rows are sorted and packed into
+blocks by all tasks, and its writer only appends those blocks.
+
+Each file is written under a draft name beside the output folder and then moved into place, so a task that is
+lost, repeated or run speculatively never leaves half a file in the output. The writers return the listing of
+written files and, like any DataFrame, do the writing when that listing is evaluated.
 """
 
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from loadcrest.layouts import FILE_KEY
+from loadcrest.operators.skew import HOT_KEY_ROWS, hot_keys, split_off
 from loadcrest.runtime import paths
 from loadcrest.runtime.session import shuffle_partitions
 
 LISTING_DDL = "folder string, file_name string, path string, notes array<string>"
-_LISTING = pa.schema(
-    [("folder", pa.string()), ("file_name", pa.string()), ("path", pa.string()), ("notes", pa.list_(pa.string()))]
-)
+_LISTING = pa.schema({"folder": "string", "file_name": "string", "path": "string", "notes": pa.list_(pa.string())})
 _LONGEST_NAME_BYTES = 255
 
 
@@ -33,7 +39,7 @@ def _legal(name: str, kind: str) -> str:
     return name
 
 
-def relative_path(folder: str, file_name: str) -> str:
+def _relative_path(folder: str, file_name: str) -> str:
     """Where a file goes. Names that no file system takes, or that would leave the output, get a stand-in."""
     folders = [_legal(name, "folder") for name in folder.split("/")] if folder else []
     return "/".join([*folders, _legal(file_name, "file")])
@@ -45,18 +51,18 @@ class OutputFolder:
     def __init__(self, root: str):
         self.filesystem, self._top = paths.open_in_task(root)
         self._draft = f"{self._top}.{uuid.uuid4().hex}.partial"
-        self._made = None
+        self._last_parent = None
         self._written = []
 
     @contextmanager
     def new_file(self, folder: str, file_name: str, notes: Sequence[str] = ()) -> Iterator[str]:
         """Give a draft path to write to, and put the file in its place once it is complete."""
-        path = relative_path(folder, file_name)
+        path = _relative_path(folder, file_name)
         target = f"{self._top}/{path}"
         parent = target.rpartition("/")[0]
-        if parent != self._made:
+        if parent != self._last_parent:
             self.filesystem.create_dir(parent)
-            self._made = parent
+            self._last_parent = parent
         yield self._draft
         self.filesystem.move(self._draft, target)
         self._written.append({"folder": folder, "file_name": file_name, "path": path, "notes": notes})
@@ -72,15 +78,42 @@ class OutputFolder:
         return pa.RecordBatch.from_pylist(self._written, schema=_LISTING)
 
 
+def _pack_runs(
+    keys: Sequence[str], payload: str, pack: Callable[[pa.Array], str | bytes], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        changes = np.any([pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys], axis=0)
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+            block = pa.array([pack(batch[payload][start:end])])
+            yield batch.slice(start, 1).set_column(batch.schema.get_field_index(payload), payload, block)
+
+
+def in_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    payload: str,
+    pack: Callable[[pa.Array], str | bytes],
+    packed_type: str,
+) -> DataFrame:
+    """Sort rows across all tasks, and reduce consecutive rows of one key to blocks of one Arrow batch at most.
+
+    A block is its first row with the ``payload`` column replaced by ``pack`` of all its rows' payloads.
+    """
+    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    schema = rows.withColumn(payload, F.lit(None).cast(packed_type)).schema
+    return ranges.sortWithinPartitions(*keys, *order).mapInArrow(partial(_pack_runs, keys, payload, pack), schema)
+
+
 def in_file_order(rows: DataFrame, *order: str) -> DataFrame:
     """Bring each file's rows to one task, sorted. The sort spills, so a file need not fit in memory."""
-    gathered = rows.repartition(shuffle_partitions(rows.sparkSession), "folder", "file_name")
-    return gathered.sortWithinPartitions("folder", "file_name", *order)
+    gathered = rows.repartition(shuffle_partitions(rows.sparkSession), *FILE_KEY)
+    return gathered.sortWithinPartitions(*FILE_KEY, *order)
 
 
 def _write_text(root: str, encoding: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     output = OutputFolder(root)
-    pieces = (row for batch in batches for row in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)))
+    pieces = (row for batch in batches for row in zip(*map(np.asarray, batch.columns)))
     for (folder, file_name), own in groupby(pieces, itemgetter(0, 1)):
         with output.new_file(folder, file_name) as draft:
             output.fill(draft, (text.encode(encoding) for _, _, text in own))
@@ -90,9 +123,18 @@ def _write_text(root: str, encoding: str, batches: Iterator[pa.RecordBatch]) ->
 def write_text_files(pieces: DataFrame, root: str, encoding: str = "utf-8", order: Sequence[str] = ()) -> DataFrame:
     """Write ``text`` to ``root/folder/file_name``, and return the listing.
 
-    Without ``order`` each row is a whole file and nothing is shuffled. With it, a file is the concatenation
-    of its rows, sorted by those columns.
+    Without ``order`` each row is a whole file and nothing is shuffled. With it, rows are large pieces of files,
+    which are joined in the order of those columns.
     """
     arranged = in_file_order(pieces, *order) if order else pieces
     write = partial(_write_text, paths.qualify(pieces.sparkSession, root), encoding)
-    return arranged.select("folder", "file_name", "text").mapInArrow(write, LISTING_DDL)
+    return arranged.select(*FILE_KEY, "text").mapInArrow(write, LISTING_DDL)
+
+
+def write_sorted_lines(lines: DataFrame, root: str, order: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Like ``write_text_files``, for UTF-8 files that come as one row per line, however many lines they have."""
+    long_files = hot_keys(lines.groupBy(*FILE_KEY).count(), FILE_KEY, hot_rows)
+    if long_files is not None:
+        short, long = split_off(lines, long_files, FILE_KEY)
+        lines = short.union(in_blocks(long, FILE_KEY, order, "text", lambda text: "".join(np.asarray(text)), "string"))
+    return write_text_files(lines, root, order=order)

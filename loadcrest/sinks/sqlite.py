@@ -1,15 +1,17 @@
 """Writing many SQLite databases at once.
 
-A database file takes one writer, so each is filled by one task, which streams its sorted rows in Arrow
-batches. On a mounted file system the database grows on disk. Object stores cannot be written in place, so
-there it is built in the task's memory and then uploaded.
+Each database is filled by one task, which streams its sorted rows. A long table reaches that task as small
+ready-made databases, built by all tasks, which SQLite copies in without a row passing through Python again.
+On a mounted file system the database grows on disk. Object stores cannot be written in place, so there it is
+built in the task's memory and then uploaded.
 """
 
 import sqlite3
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from functools import partial
-from itertools import count, groupby, pairwise
+from itertools import chain, count, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import literal
-from loadcrest.layouts import Field
+from loadcrest.layouts import FILE_KEY, Field
+from loadcrest.operators.skew import HOT_KEY_ROWS, hot_keys, split_off
 from loadcrest.runtime import paths
-from loadcrest.sinks.named_files import LISTING_DDL, OutputFolder, in_file_order
+from loadcrest.sinks.named_files import LISTING_DDL, OutputFolder, in_blocks, in_file_order
 from loadcrest.sources.sqlite import quote_name
 
+_TABLE_KEY = (*FILE_KEY, "table_name")
+
 
 def column_definitions(fields: Iterable[Field]) -> Column:
     """A fixed layout in the form that ``write_databases`` takes as ``columns``."""
@@ -30,34 +35,44 @@ def column_definitions(fields: Iterable[Field]) -> Column:
     return F.expr(f"array({', '.join(definitions)})")
 
 
-def _python_values(values: pa.Array) -> list:
+def _to_python(values: pa.Array) -> list:
+    """Convert column by column, which is far quicker than cell by cell. Structs become tuples."""
+    if pa.types.is_struct(values.type):
+        return list(zip(*map(_to_python, values.flatten())))
+    if pa.types.is_list(values.type):
+        flat, offsets = _to_python(values.flatten()), np.asarray(values.offsets)
+        return [flat[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
     if pa.types.is_integer(values.type) and values.null_count:
         return values.to_pylist()
     # A null double comes out as NaN, which SQLite stores as null again.
-    return values.to_numpy(zero_copy_only=False).tolist()
+    return np.asarray(values).tolist()
+
+
+def _one_row(width: int) -> str:
+    """A row of parameters, whose columns SQLite calls column1, column2 and so on."""
+    return f"VALUES ({', '.join('?' * width)})"
 
 
-def _cell_columns(run: pa.RecordBatch, width: int) -> list[list]:
-    cells = next(run[name] for name in run.schema.names if name.startswith("cells_") and run[name][0].is_valid)
-    if pa.types.is_struct(cells.type):
-        columns = [_python_values(child) for child in cells.flatten()]
-    else:
-        flat, given = _python_values(cells.flatten()), len(cells[0])
-        columns = [flat[place::given] for place in range(given)]
-    return columns + [[None] * len(run)] * (width - len(columns))
+def _pack(cells: pa.Array) -> bytes:
+    """A database with the one untyped table ``cells``."""
+    rows = _to_python(cells)
+    width = len(rows[0])
+    with closing(sqlite3.connect(":memory:")) as piece:
+        piece.execute(f"CREATE TABLE cells ({', '.join(f'column{n + 1}' for n in range(width))})")
+        piece.executemany(f"INSERT INTO cells {_one_row(width)}", rows)
+        piece.commit()
+        return piece.serialize()
 
 
-def _create_table(connection: sqlite3.Connection, header: pa.RecordBatch, notes: list[str]) -> str | None:
-    """Create the table that a header row describes and return its name, or None if SQLite refuses it."""
-    wanted, constraints = header["table_name"][0].as_py(), header["constraints"][0].as_py()
-    taken = "SELECT 1 FROM sqlite_schema WHERE name = ? COLLATE NOCASE"
+def _create_table(connection: sqlite3.Connection, wanted: str, definition: str, notes: list[str]) -> str | None:
+    """Create a table and return the name it got, or None if SQLite refuses its definition."""
+    taken = "SELECT 1 FROM main.sqlite_schema WHERE name = ? COLLATE NOCASE"
     candidates = (wanted if n == 1 else f"{wanted} ({n})" for n in count(1))
     name = next(name for name in candidates if not connection.execute(taken, [name]).fetchone())
     if name != wanted:
         notes.append(f"table {wanted!r} is stored as {name!r}, since SQLite ignores case in names")
-    clauses = [f"{quote_name(c['name'])} {c['type']}" for c in header["columns"][0].as_py() if c]
     try:
-        connection.execute(f"CREATE TABLE {quote_name(name)} ({', '.join(filter(None, [*clauses, constraints]))})")
+        connection.execute(f"CREATE TABLE main.{quote_name(name)} ({definition})")
     except sqlite3.Error as error:
         if getattr(error, "sqlite_errorcode", sqlite3.SQLITE_ERROR) != sqlite3.SQLITE_ERROR:
             raise
@@ -66,61 +81,86 @@ def _create_table(connection: sqlite3.Connection, header: pa.RecordBatch, notes:
     return name
 
 
-def _fill(connection: sqlite3.Connection, runs: Iterable[pa.RecordBatch], notes: list[str]) -> None:
-    # The draft is thrown away on failure, so it needs no journal.
-    connection.executescript("PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF; BEGIN")
-    table, wanted = None, []
-    for run in runs:
-        if run["columns"][0].is_valid:
-            table = _create_table(connection, run, notes)
-            wanted = run["columns"][0].values.is_valid().to_pylist()
-            run = run.slice(1)
-        if table is not None and len(run):
-            columns = [values for values, keep in zip(_cell_columns(run, len(wanted)), wanted) if keep]
-            marks = ", ".join("?" * len(columns))
-            added = connection.executemany(f"INSERT OR IGNORE INTO {quote_name(table)} VALUES ({marks})", zip(*columns))
-            if added.rowcount < len(run):
-                notes.append(f"table {table!r} refused {len(run) - added.rowcount} rows with a repeated key")
+def _insert(connection: sqlite3.Connection, table: str, kept: Sequence[bool], contents: Iterator) -> None:
+    """Add a table's contents, which are either all rows or all packed pieces. Missing last cells are null."""
+
+    def copying(source: str, width: int) -> str:
+        cells = (f"column{n}" if n <= width else "NULL" for n, keep in enumerate(kept, 1) if keep)
+        return f"INSERT OR IGNORE INTO main.{quote_name(table)} SELECT {', '.join(cells)} FROM {source}"
+
+    first = next(contents, None)
+    if isinstance(first, bytes):
+        for piece in chain([first], contents):
+            connection.commit()
+            connection.deserialize(piece, name="piece")
+            width = len(connection.execute("PRAGMA piece.table_info(cells)").fetchall())
+            connection.execute(copying("piece.cells", width))
+    elif first is not None:
+        connection.executemany(copying(f"({_one_row(len(first))})", len(first)), chain([first], contents))
+
+
+def _fill(connection: sqlite3.Connection, rows: Iterator[tuple], notes: list[str]) -> None:
+    # A draft that fails is never used, so it needs no journal.
+    connection.executescript("PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF; ATTACH ':memory:' AS piece; BEGIN")
+    for wanted, own in groupby(rows, itemgetter(2)):
+        contents = map(itemgetter(3), own)
+        definition, kept = next(contents)
+        if (table := _create_table(connection, wanted, definition, notes)) is not None:
+            _insert(connection, table, kept, contents)
     connection.commit()
 
 
-def _table_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches before every header row, so that each piece belongs to one table."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each row as (folder, file_name, table_name, cells), from the one cells column that it fills."""
     for batch in batches:
-        headers = np.flatnonzero(batch["columns"].is_valid().to_numpy(zero_copy_only=False)).tolist()
-        for start, end in pairwise(sorted({0, *headers, len(batch)})):
-            yield batch.slice(start, end - start)
+        layouts = np.asarray(batch["layout"]).tolist()
+        cells = {layout: iter(_to_python(batch[f"cells_{layout}"].drop_null())) for layout in set(layouts)}
+        yield from zip(*(np.asarray(batch[key]) for key in _TABLE_KEY), map(next, map(cells.get, layouts)))
 
 
 def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     output = OutputFolder(root)
     mounted = isinstance(output.filesystem, arrow_fs.LocalFileSystem)
-    by_database = groupby(_table_runs(batches), lambda run: (run["folder"][0].as_py(), run["file_name"][0].as_py()))
-    for (folder, file_name), runs in by_database:
+    for (folder, file_name), rows in groupby(_rows(batches), itemgetter(0, 1)):
         notes = []
         with (
             output.new_file(folder, file_name, notes) as draft,
             closing(sqlite3.connect(draft if mounted else ":memory:")) as connection,
         ):
-            _fill(connection, runs, notes)
+            _fill(connection, rows, notes)
             if not mounted:
                 output.fill(draft, [connection.serialize()])
     yield output.listing()
 
 
-def write_databases(tables: DataFrame, rows: Sequence[DataFrame], root: str) -> DataFrame:
+def _definitions(tables: DataFrame) -> DataFrame:
+    """Each table's first row, which sorts before all others: its SQL definition, and which cells to keep."""
+    columns = """transform(columns, column -> '"' || replace(column.name, '"', '""') || '" ' || column.type)"""
+    definition = f"concat_ws(', ', {columns}, nullif(constraints, ''))"
+    return tables.selectExpr(*_TABLE_KEY, f"struct({definition}, transform(columns, c -> c IS NOT NULL)) AS cells")
+
+
+def write_databases(
+    tables: DataFrame, rows: Sequence[DataFrame], root: str, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Write one database per ``folder`` and ``file_name`` below ``root``, and return the listing.
 
-    :param tables: one row per table: folder, file_name, table_name, ``constraints`` (SQL text or null) and
-        ``columns``, an array of (name, type) in which a null entry leaves that cell of every row out.
+    :param tables: one row per table: folder, file_name, table_name, ``count`` (about how many rows it has),
+        ``constraints`` (SQL text or null) and ``columns``, an array of (name, type) in which a null entry leaves
+        that cell of every row out.
     :param rows: the rows of those tables, in as many DataFrames as there are layouts: folder, file_name,
         table_name, a non-null ``position`` to sort by, and ``cells``. Cells are a struct of typed values, or
         an array of texts, which SQLite converts to the column's type where they fit and else keeps as text.
+    :param hot_rows: the length above which a table is packed by all tasks.
     """
-    table = ["folder", "file_name", "table_name"]
-    everything = tables.select(*table, "columns", "constraints")
-    for layout, frame in enumerate(rows):
-        cells = frame.selectExpr(*table, "position", f"cells AS cells_{layout}")
-        everything = everything.unionByName(cells, allowMissingColumns=True)
-    write = partial(_write, paths.qualify(tables.sparkSession, root))
-    return in_file_order(everything, "table_name", "position").drop("position").mapInArrow(write, LISTING_DDL)
+    layouts = [frame.select(*_TABLE_KEY, "position", "cells") for frame in rows]
+    long_tables = hot_keys(tables, _TABLE_KEY, hot_rows)
+    if long_tables is not None:
+        short, long = zip(*(split_off(frame, long_tables, _TABLE_KEY) for frame in layouts))
+        layouts = [*short, *(in_blocks(frame, _TABLE_KEY, ["position"], "cells", _pack, "binary") for frame in long)]
+    everything = _definitions(tables).selectExpr(*_TABLE_KEY, "0 AS layout", "cells AS cells_0")
+    for layout, frame in enumerate(layouts, 1):
+        numbered = frame.selectExpr(*_TABLE_KEY, "position", f"{layout} AS layout", f"cells AS cells_{layout}")
+        everything = everything.unionByName(numbered, allowMissingColumns=True)
+    in_order = in_file_order(everything, "table_name", "position").drop("position")
+    return in_order.mapInArrow(partial(_write, paths.qualify(tables.sparkSession, root)), LISTING_DDL)

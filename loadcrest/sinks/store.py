@@ -80,6 +80,9 @@ class Store:
         self._version = 0
         self._manifest = {"steps": {}, "tables": {}}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._current()["tables"]
+
     def names(self) -> list[str]:
         """The published tables and folders."""
         return list(self._current()["tables"])
@@ -89,15 +92,16 @@ class Store:
         return self._current()["steps"].get(step, -1) >= number
 
     def folder(self, name: str) -> str | None:
-        """Where the current version of a folder of files lies; None for an ordinary table."""
-        path = self._current()["tables"][name].get("folder")
+        """Where a folder of files lies now or, for a table, the Parquet files of its latest change, if any."""
+        entry = self._entry(name)
+        path = entry.get("folder") or entry["parts"][-1]["rows"]
         return path and f"{self.root}/{path}"
 
     def read(self, table: str | Staged) -> DataFrame:
         """A table as it stands now, or staged rows. Later publishing does not change the returned rows."""
         if isinstance(table, Staged):
             return self._scan(table.schema, [table.path])
-        entry = self._current()["tables"][table]
+        entry = self._entry(table)
         schema, keys, parts = StructType.fromJson(entry["schema"]), entry["keys"], entry["parts"]
         if not keys or len(parts) == 1:
             return self._scan(schema, [part["rows"] for part in parts])
@@ -144,9 +148,10 @@ class Store:
                 "steps": current["steps"] | ({step: number} if step else {}),
                 "tables": current["tables"] | dict(zip(changes, entries)),
             }
-            if not paths.create_small_file(self.spark, self._manifest_path(self._version + 1), json.dumps(manifest)):
+            version = self._version + 1
+            if not paths.create_small_file(self.spark, self._manifest_path(version), json.dumps(manifest)):
                 raise ConcurrentWriteError(f"Another job is publishing to {self.root}.")
-            self._version, self._manifest = self._version + 1, manifest
+            self._version, self._manifest = version, manifest
 
     def _write(self, name: str, change: Change) -> dict:
         """Write one change and return the table's new manifest entry."""
@@ -171,7 +176,7 @@ class Store:
     def _scan(self, schema: StructType, folders: Sequence[str | None]) -> DataFrame:
         if existing := [paths.as_pattern(f"{self.root}/{folder}") for folder in folders if folder]:
             return self.spark.read.schema(schema).parquet(*existing)
-        return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.createDataFrame([], schema).where("false")
 
     def _scan_numbered(self, schema: StructType, numbered_folders) -> DataFrame:
         scans = (self._scan(schema, [folder]).withColumn("_part", F.lit(n)) for n, folder in numbered_folders)
@@ -184,6 +189,12 @@ class Store:
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
 
+    def _entry(self, name: str) -> dict:
+        tables = self._current()["tables"]
+        if name not in tables:
+            raise FileNotFoundError(f"Nothing has been published as {name!r} in {self.root}.")
+        return tables[name]
+
     def _current(self) -> dict:
         """The newest manifest. They are numbered without gaps, so doubling strides find it in a few probes."""
         with self._lock:

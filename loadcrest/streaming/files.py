@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadcrest.functions.columns import each
-from loadcrest.layouts import METRICS
+from loadcrest.layouts import FILE_KEY, METRICS
 from loadcrest.operators.database_rows import file_envelopes
 from loadcrest.operators.skips import skipped_items
 from loadcrest.runtime.shared import checkpoint
@@ -15,8 +15,6 @@ from loadcrest.sinks.store import Change, Store, append, upsert
 from loadcrest.sources.semicolon import file_lines, route_files, with_header
 from loadcrest.streaming.runner import start
 
-_FILE = ("folder", "file_name")
-
 
 def _fold_in(store: Store, table: str, batch: DataFrame, keys: Sequence[str], merged: Sequence[Column]) -> Change:
     """Aggregate a batch together with the stored rows of the same keys, as an upsert."""
@@ -38,7 +36,7 @@ def track_database_files(files: DataFrame, store: Store, every: str | None = Non
             "skipped": append(skipped_items(found)),
         }
 
-    return [start(files.dropDuplicates(_FILE), store, "envelope", changes, every)]
+    return [start(files.dropDuplicates(FILE_KEY), store, "envelope", changes, every)]
 
 
 def track_csv_files(files: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
@@ -60,5 +58,5 @@ def track_csv_files(files: DataFrame, store: Store, every: str | None = None) ->
             "totals": _fold_in(store, "totals", totals, keys, each("sum({0})", counts)),
         }
 
-    named = route_files(files).where("db_name IS NOT NULL").select(*_FILE, "db_name", "table_name", "content")
-    return [start(named.dropDuplicates(_FILE), store, "totals", changes, every)]
+    named = route_files(files).where("db_name IS NOT NULL").select(*FILE_KEY, "db_name", "table_name", "content")
+    return [start(named.dropDuplicates(FILE_KEY), store, "totals", changes, every)]

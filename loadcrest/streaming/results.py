@@ -32,7 +32,9 @@ def drop_repeats(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(_distinct_in_each, stream.schema).dropDuplicates()
 
 
-def track_envelope(results: DataFrame, element_rows: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
+def track_envelope(
+    results: DataFrame, element_rows: DataFrame, store: Store, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep the table ``envelope`` current for the elements of a static table, conflicting or not."""
     types = checkpoint(first_definitions(element_rows, "elem_type").select("elem_id", "elem_type"))
 
@@ -43,7 +45,9 @@ def track_envelope(results: DataFrame, element_rows: DataFrame, store: Store, ev
     return [start(envelope(identified(results), ["elem_id"], METRICS), store, "envelope", changes, every)]
 
 
-def track_shell_sums(results: DataFrame, element_rows: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
+def track_shell_sums(
+    results: DataFrame, element_rows: DataFrame, store: Store, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep the table ``shell_sums`` current: each shell's greatest shear sum at both ends."""
     shells = checkpoint(shell_ids(element_rows))
 
@@ -77,7 +81,7 @@ def track_element_verification(element_rows: DataFrame, store: Store, every: str
     def changes(batch: DataFrame) -> dict[str, Change]:
         staged = store.stage("elements", batch)
         conflicts = store.read(staged).where("status = 'conflict'").select("elem_id")
-        if "alerts" in store.names():
+        if "alerts" in store:
             conflicts = conflicts.join(store.read("alerts"), "elem_id", "left_anti")
         return {"elements": upsert(staged, ["elem_id"]), "alerts": append(conflicts)}
 

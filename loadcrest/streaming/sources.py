@@ -15,7 +15,9 @@ _MOST_ROWS_PER_PIECE = 200_000
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in ``folder``, with the declared schema of the table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(as_pattern(folder))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(as_pattern(folder))
 
 
 def replay_table(

@@ -17,9 +17,9 @@ LARGEST = 2**63 - 1
 DATABASES = ["a.db", "B.db", "a b.db", "b_draft.db", "c_DRAFT.db", "ветер.db", "_x.db", "ｚ.db", "\U0001d7d8.db"]
 FOLDERS = ["", "site", "site/older", "корпус Б", "a=b%20[1]", "quiet", "tense"]
 NUMBER_TEXTS = [
-    "7", "07", "7.0", " 7 ", "7.", "0.7e1", "+7", "8", "9", "-3", "0", "-0", "2.5", "2.50", ".5", "1,5", "1e", "1e3", "-",
-    ".", "", " ", "NaN", "Infinity", "1d", "0x10", "n/a", "٧", "7\r", "\t8\v", "8 ", "1e-30", "1e30", "-0.4",
-    str(LARGEST), str(LARGEST + 1), f"{LARGEST - 1}.0", str(-LARGEST - 1), '"7"', "12 cm",
+    "7", "07", "7.0", " 7 ", "7.", "0.7e1", "+7", "8", "9", "-3", "0", "-0", "2.5", "2.50", ".5", "1,5", "1e", "1e3",
+    "-", ".", "", " ", "NaN", "Infinity", "1d", "0x10", "n/a", "٧", "7\r", "\t8\v", "8 ", "1e-30", "1e30",
+    "-0.4", str(LARGEST), str(LARGEST + 1), f"{LARGEST - 1}.0", str(-LARGEST - 1), '"7"', "12 cm",
 ]
 
 
@@ -50,7 +50,9 @@ def result_rows(dice: random.Random) -> list[dict]:
                     | {"row_ord": row_ord, "written_at": _moment(dice)}
                 )
     rows.append(rows[0] | {"source_db": "keyless.db", "elem_id": None})
-    rows.append(rows[0] | {"source_db": "only_draft.db", "elem_id": 500, "set_n": 1, "written_at": datetime(2024, 3, 9)})
+    rows.append(
+        rows[0] | {"source_db": "only_draft.db", "elem_id": 500, "set_n": 1, "written_at": datetime(2024, 3, 9)}
+    )
     rows.append(rows[0] | {"source_db": "setless.db", "elem_id": 501, "set_n": None, "as1ti": 4.0})
     return _with_copies(dice, rows)
 
@@ -92,13 +94,17 @@ def beam_links(dice: random.Random, chain: int = 60) -> list[dict]:
 
 
 def _elements_table(dice: random.Random, folder: str) -> list:
-    header = [field.header for field in ELEMENT_FIELDS if (field.header, folder) not in [("a3", "site"), ("CGrade", "")]]
+    header = [
+        field.header for field in ELEMENT_FIELDS if (field.header, folder) not in [("a3", "site"), ("CGrade", "")]
+    ]
     header += ["Storey", "As1Ti"] if folder == "site/older" or folder == "tense" and dice.random() < 0.3 else []
     dice.shuffle(header)
     rows = []
     for elem_id in dice.choices([None, "4", 5.0, LARGEST, *range(14)], k=dice.randint(0, 14)):
         fixed = random.Random(f"{folder} {elem_id}")
-        cells = {name: fixed.choice([300, 300.0, 0.1 + 0.2, 1e20, "32,5", " 7 ", "C30", None]) for name in sorted(header)}
+        cells = {
+            name: fixed.choice([300, 300.0, 0.1 + 0.2, 1e20, "32,5", " 7 ", "C30", None]) for name in sorted(header)
+        }
         cells |= {"elemId": elem_id, "elemType": fixed.choice([1, 2, 2, "2", 2.0, "2 shell", " 2", None, 2.5, "x"])}
         if folder == "tense" and dice.random() < 0.2:
             cells["b1"] = dice.choice([300, 300.0, "300"])
@@ -112,10 +118,14 @@ def _result_table(dice: random.Random, folder: str) -> list:
     header = [name.lower() if name == "As1Bj" and dice.random() < 0.3 else name for name in header]
     header += dice.choice([["elemId", "setN"]] * 6 + [["elemId"], ["ElemID", "setN"], []])
     dice.shuffle(header)
-    cells = [None, None, -1, -2.5, 0, 3, 3.0, 4.25, 1e-5, 1e15, 1e16, 1e23, 1 / 3, 2**53 + 1, b"\0\1", "", "48,5", " 7e1x"]
+    cells = [
+        None, None, -1, -2.5, 0, 3, 3.0, 4.25, 1e-5, 1e15, 1e16, 1e23, 1 / 3, 2**53 + 1, b"\0\1", "", "48,5", " 7e1x"
+    ]
     cells += dice.choice([[], [], ["a;b", 'say "no"', "two\nlines", "cr\r", "нет"], ["Ø12 ✓"]])
     keys = {"elemId": [None, "3", 3.0, LARGEST, *range(18)], "setN": [None, "2", 2.0, 1, 2, 3]}
-    return [header, *([dice.choice(keys.get(name, cells)) for name in header] for _ in range(dice.choice([0, 1, 4, 9])))]
+    return [
+        header, *([dice.choice(keys.get(name, cells)) for name in header] for _ in range(dice.choice([0, 1, 4, 9])))
+    ]
 
 
 def database_files(dice: random.Random) -> list[dict]:
@@ -143,10 +153,11 @@ def database_files(dice: random.Random) -> list[dict]:
 def _csv_text(dice: random.Random, header: list[str]) -> str | None:
     header = dice.choice(
         [header] * 9
-        + [header[:1], header[:2], [*header, "Note", "As9"], header[::-1], [*header, header[0].upper()], [*header, ""], []]
+        + [header[:1], header[:2], [*header, "Note", "As9"], header[::-1]]
+        + [[*header, header[0].upper()], [*header, ""], []]
         + [[f" {name.upper()}\t" for name in header], [*header, "Я", "я"]]
     )
-    lines = [dice.choice([""] * 7 + ["﻿"]) + ";".join(header)]
+    lines = [dice.choice([""] * 7 + ["\ufeff"]) + ";".join(header)]
     for _ in range(dice.choice([0, 1, 14, 25])):
         width = max(0, len(header) + dice.choice([0] * 9 + [-1, 1]))
         fields = dice.choices(dice.choice([NUMBER_TEXTS, NUMBER_TEXTS[:12]]), k=width)
@@ -167,14 +178,16 @@ def csv_files(dice: random.Random) -> list[dict]:
     rows = []
     for folder in FOLDERS:
         for name, layout in [("beam.csv", ["Elem", "node_i", "node_j"]), *dice.sample(sorted(named.items()), 24)]:
-            rows.append({"folder": folder, "file_name": name, "content": _csv_text(dice, layout), "modified_at": _moment(dice)})
+            rows.append(
+                {"folder": folder, "file_name": name, "content": _csv_text(dice, layout), "modified_at": _moment(dice)}
+            )
     return rows
 
 
 def text_files(dice: random.Random) -> list[dict]:
     marker = "### INSERT_AFTER_THIS_LINE ###"
     pieces = [marker, marker, marker.lower(), marker[3:], "! проверено", "BAR 1", "узел №4", "\f", "\0", "\r", "\r\n"]
-    wide = ["﻿", " ", "\U0001d7d8"]
+    wide = ["\ufeff", "\u2028", "\U0001d7d8"]
     broken = [b"\x98", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90\x80\x80", b"\xd0", bytes(range(0x99, 0x100))]
     rows = []
     for number in range(260):
@@ -182,7 +195,9 @@ def text_files(dice: random.Random) -> list[dict]:
         options = [text.encode(), (dice.choice(wide) + text + dice.choice(wide)).encode(), text.encode("cp1251")] * 3
         content = dice.choice([*options, text.encode("utf-16"), text.encode() + dice.choice(broken), None])
         name = dice.choice(["run", "_run", ".run", "схема ", "a:b*"]) + str(number) + dice.choice(["", ".mac", ".gz"])
-        rows.append({"folder": dice.choice(FOLDERS), "file_name": name, "content": content, "modified_at": _moment(dice)})
+        rows.append(
+            {"folder": dice.choice(FOLDERS), "file_name": name, "content": content, "modified_at": _moment(dice)}
+        )
     return rows
 
 

@@ -43,7 +43,9 @@ def _open(file: dict) -> list[Table] | None:
                 rows = [{c: None if isinstance(v, bytes) else v for c, v in zip(columns, row)} for row in cursor]
             except sqlite3.DatabaseError:
                 columns = rows = None
-            found.append(Table(file["folder"], file["file_name"], f"{file['modified_at']:%Y-%m}", name, place, columns, rows))
+            found.append(
+                Table(file["folder"], file["file_name"], f"{file['modified_at']:%Y-%m}", name, place, columns, rows)
+            )
         return found
 
 
@@ -95,7 +97,9 @@ def verify_folder_elements(dataset):
     definitions = _rows_by_element(dataset, True)
     for folder in {file["folder"] for file in _files(dataset)}:
         own = {element: rows for (where, element), rows in definitions.items() if where == folder}
-        wrong = sorted((file, n, element) for element, rows in own.items() for file, n, cells in rows if cells != rows[0][2])
+        wrong = sorted(
+            (file, n, element) for element, rows in own.items() for file, n, cells in rows if cells != rows[0][2]
+        )
         file, _, element = wrong[0] if wrong else (None, None, None)
         yield folder, "mismatch" if wrong else "ok", len(own), len({row[2] for row in wrong}), element, file
 
@@ -196,7 +200,8 @@ def list_database_tables(dataset):
         facts = None, None, None, "unreadable", "unreadable"
         if table.rows is not None:
             areas = sum(name.startswith("As") for name in table.columns)
-            builder = "no_key" if "elemId" not in table.columns else "elements" if table.name == "Elements" else "results"
+            keyed_role = "elements" if table.name == "Elements" else "results"
+            builder = keyed_role if "elemId" in table.columns else "no_key"
             analyzer = "no_key" if {"elemId", "setN"} - set(table.columns) else "results" if areas else "no_measures"
             facts = len(table.columns), len(table.rows), areas, builder, analyzer
         yield table.folder, table.file, table.name, table.place, *facts

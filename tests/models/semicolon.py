@@ -108,7 +108,7 @@ def imported_foreign_key_orphans(dataset):
 
 def import_results_repaired(dataset):
     for file in _named(dataset):
-        lines = scalars.lines_of((file.content or "").removeprefix("﻿")) if file.table != ELEMENTS_TABLE else []
+        lines = scalars.lines_of((file.content or "").removeprefix("\ufeff")) if file.table != ELEMENTS_TABLE else []
         header, *data = [[field.strip(scalars.SPACE) for field in line.split(";")] for line in lines] or [[]]
         for number, fields in enumerate(data, 2):
             by_name = {folded(name): field.replace(",", ".") for name, field in reversed(list(zip(header, fields)))}
@@ -134,7 +134,9 @@ def analyze_csv_results(dataset):
         for row in (dict(zip(file.header, fields)) for fields in file.kept.values() if usable):
             element, load_set = scalars.truncated(row["elemId"]), scalars.truncated(row["setN"]) or 0
             for name in (name for name in row if name.startswith("As") and element is not None):
-                offers[file.folder, element, name].append((scalars.lenient(row[name]), f"{file.db}.db", file.table, load_set))
+                offers[file.folder, element, name].append(
+                    (scalars.lenient(row[name]), f"{file.db}.db", file.table, load_set)
+                )
     return [(*key, *max(own, key=lambda offer: offer[0])) for key, own in offers.items()]
 
 

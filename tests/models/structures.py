@@ -51,7 +51,9 @@ def beam_member_envelope(dataset):
     (links, touching), values = _mesh(dataset), values_by_element(dataset)
     for member, nodes in _groups(links, touching, lambda there: len(there) == 2):
         maxima = (
-            max((value for link in member for end in "ij" for value in values.get((link, stem + end), ())), default=None)
+            max(
+                (value for link in member for end in "ij" for value in values.get((link, stem + end), ())), default=None
+            )
             for stem in ("as1t", "as1b", "asw1")
         )
         yield min(member), len(member), all(len(touching[node]) == 2 for node in nodes), *maxima

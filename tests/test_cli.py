@@ -7,7 +7,8 @@ from tests.support import assert_rows, make_folder, published_files
 
 def test_a_job_runs_with_its_options_and_says_where_it_wrote(spark, tmp_path, capsys):
     source, output = make_folder(tmp_path / "in", {"a.mac": b"MARK\n"}), str(tmp_path / "out")
-    assert main(["patch_text_files", source, "--output", output, "--marker", "MARK", "--insert", "new\n"]) == 0
+    options = ["--output", output, "--marker", "MARK", "--insert", "new\n", "--keep-result"]
+    assert main(["patch_text_files", source, *options]) == 0
     store = Store(spark, output)
     assert published_files(store, "patched") == {"a.mac": b"MARK\nnew\n"}
     assert_rows(store.read("result").select("status"), [("successful",)])

@@ -105,7 +105,9 @@ def test_every_solved_element_gets_a_role_and_a_type(spark, awkward_data):
 def test_crack_widths_beat_the_mean_on_held_out_elements(spark, sample_data):
     rows = insights.learn_missing_crack_width(spark, sample_data).toPandas()
     mean, held_out = rows[rows.role == "train"].crack1i.mean(), rows[rows.role == "test"]
-    error, baseline = (math.sqrt(((held_out.crack1i - guess) ** 2).mean()) for guess in (held_out.predicted_crack1i, mean))
+    error, baseline = (
+        math.sqrt(((held_out.crack1i - guess) ** 2).mean()) for guess in (held_out.predicted_crack1i, mean)
+    )
     assert len(held_out) >= 100 and error <= baseline / 2
 
 

@@ -4,18 +4,21 @@ import sqlite3
 from contextlib import closing
 
 import pytest
+from pyarrow import fs as arrow_fs
 from pyspark.sql import functions as F
 
 from loadcrest.cli import all_jobs
-from loadcrest.sinks.named_files import write_text_files
+from loadcrest.runtime import paths
+from loadcrest.sinks.named_files import write_sorted_lines, write_text_files
 from loadcrest.sinks.sqlite import write_databases
 from loadcrest.sources.folders import fetch_files, open_folder
 from loadcrest.sources.sqlite import block_rows, scan_databases
 from loadcrest.sources.tables import read_csv_files
 from tests.support import assert_rows, make_database, make_folder, open_database, read_rows, settings
 
-TABLES = "folder string, file_name string, table_name string, columns array<struct<name string, type string>>, constraints string"
-TEXT_ROWS = "folder string, file_name string, table_name string, position bigint, cells array<string>"
+TABLE = "folder string, file_name string, table_name string"
+TABLES = f"{TABLE}, columns array<struct<name string, type string>>, constraints string, count bigint"
+TEXT_ROWS = f"{TABLE}, position bigint, cells array<string>"
 
 
 def scan(spark, content, **options):
@@ -24,7 +27,9 @@ def scan(spark, content, **options):
 
 
 def test_a_folder_tree_is_read_whole_with_names_that_spark_would_hide(spark, tmp_path):
-    root = make_folder(tmp_path / "run [1] %20", {"_a.db": b"1", ".b.db": b"", "x.txt": b"2", "older/корпус Б/c.db": b"3"})
+    root = make_folder(
+        tmp_path / "run [1] %20", {"_a.db": b"1", ".b.db": b"", "x.txt": b"2", "older/корпус Б/c.db": b"3"}
+    )
     found = open_folder(spark, root, ".db").load_all().select("folder", "file_name", "content")
     assert_rows(found, [("", "_a.db", b"1"), ("", ".b.db", b""), ("", "x.txt", None), ("older/корпус Б", "c.db", b"3")])
 
@@ -57,7 +62,9 @@ def test_a_real_folder_gives_what_its_table_gives_and_a_missing_one_fails(spark,
     make_folder(tmp_path, {k: v.encode() if isinstance(v, str) else v for k, v in contents.items() if v is not None})
     run = all_jobs()[job]
     unfetched = {tuple(name.rsplit("/", 1)) for name, content in contents.items() if content is None}
-    assert_rows(run(spark, str(tmp_path)), [row for row in run(spark, small_data).collect() if row[:2] not in unfetched])
+    assert_rows(
+        run(spark, str(tmp_path)), [row for row in run(spark, small_data).collect() if row[:2] not in unfetched]
+    )
     with pytest.raises(FileNotFoundError):
         run(spark, f"{tmp_path}/missing")
 
@@ -82,7 +89,9 @@ def test_damage_late_in_a_table_withholds_all_its_rows(spark):
     whole = make_database({"Good": [["n"], [1]], "Long": [["n"], *([n] for n in range(3000))]})
     # The last page is overwritten on purpose.
     blocks = scan(spark, whole[:-1024] + b"\xff" * 1024, block_cells=10)
-    assert_rows(blocks.selectExpr("table_name", "size(rows)", "skipped"), [("Good", 1, None), ("Long", 0, "unreadable_table")])
+    assert_rows(
+        blocks.selectExpr("table_name", "size(rows)", "skipped"), [("Good", 1, None), ("Long", 0, "unreadable_table")]
+    )
 
 
 def test_a_file_cut_inside_its_last_page_is_unreadable(spark):
@@ -96,7 +105,16 @@ def test_write_ahead_files_and_legacy_text_are_readable(spark, tmp_path):
 
 
 def test_hostile_names_stay_inside_the_output_and_apart(spark, tmp_path):
-    names = [("..", "a"), ("/etc", "a"), ("a/../..", "a"), ("", "../a"), ("", ".."), ("", "x" * 300), ("", "x" * 301), ("", "a.gz")]
+    names = [
+        ("..", "a"),
+        ("/etc", "a"),
+        ("a/../..", "a"),
+        ("", "../a"),
+        ("", ".."),
+        ("", "x" * 300),
+        ("", "x" * 301),
+        ("", "a.gz"),
+    ]
     rows = [(*name, str(number)) for number, name in enumerate(names)]
     root = tmp_path / "deep" / "out"
     listing = write_text_files(spark.createDataFrame(rows, "folder string, file_name string, text string"), str(root))
@@ -105,21 +123,38 @@ def test_hostile_names_stay_inside_the_output_and_apart(spark, tmp_path):
     assert len(written) == len(names) and all(root in path.parents for path in written)
 
 
-def test_large_files_are_streamed_in_order(spark, tmp_path):
-    numbers = spark.range(5000).repartition(5).selectExpr("'' AS folder", "'big' AS file_name", "-id AS position")
-    tables = spark.createDataFrame([("", "big", "T", [("n", "INT"), None, ("x", "REAL")], None)], TABLES)
-    cells = "struct(if(position = -7, NULL, position + 9007199254740993), 'left out', nullif(position, -9) / 3) AS cells"
+@pytest.mark.parametrize("hot_rows", [10_000, 100], ids=["row by row", "packed by all tasks"])
+def test_long_files_come_out_whole_and_in_order(spark, tmp_path, hot_rows):
+    numbers = spark.range(5000).repartition(5).selectExpr(
+        "'' AS folder", "string(id % 2) AS file_name", "-id AS position"
+    )
+    lines = numbers.withColumn("text", F.expr("position || ' '"))
+    columns = [("n", "INT"), None, ("x", "REAL"), ("unfilled", "TEXT")]
+    tables = spark.createDataFrame([("", file, "cells", columns, None, 2500) for file in "01"], TABLES)
+    cells = "struct(nullif(position, -8) + 9007199254740993, 'left out', nullif(position, -6) / 3) AS cells"
+    rows = numbers.selectExpr("*", "'cells' AS table_name", cells)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
-        write_text_files(numbers.withColumn("text", F.expr("position || ' '")), f"{tmp_path}/t", order=["position"]).collect()
-        write_databases(tables, [numbers.selectExpr("*", "'T' AS table_name", cells)], f"{tmp_path}/d").collect()
-    assert (tmp_path / "t/big").read_text().split() == [str(n) for n in range(-4999, 1)]
-    expected = [(None if n == -7 else n + 2**53 + 1, None if n == -9 else n / 3) for n in range(-4999, 1)]
-    assert open_database((tmp_path / "d/big").read_bytes()) == {"T": [[("n", "INT"), ("x", "REAL")], *expected]}
+        assert write_sorted_lines(lines, f"{tmp_path}/text", ["position"], hot_rows).count() == 2
+        assert write_databases(tables, [rows], f"{tmp_path}/db", hot_rows).count() == 2
+    for file, wanted in enumerate([range(-4998, 1, 2), range(-4999, 1, 2)]):
+        assert (tmp_path / f"text/{file}").read_text().split() == [str(n) for n in wanted]
+        expected = [(None if n == -8 else n + 2**53 + 1, None if n == -6 else n / 3, None) for n in wanted]
+        assert open_database((tmp_path / f"db/{file}").read_bytes()) == {"cells": [[*filter(None, columns)], *expected]}
+
+
+def test_databases_can_be_uploaded_where_files_cannot_be_written_in_place(spark, tmp_path, monkeypatch):
+    bucket = arrow_fs.SubTreeFileSystem(str(tmp_path), arrow_fs.LocalFileSystem())
+    monkeypatch.setattr(paths, "open_in_task", lambda _: (bucket, "out"))
+    tables = spark.createDataFrame([("", "a.db", "T", [("n", "INT")], None, 1)], TABLES)
+    write_databases(tables, [spark.createDataFrame([("", "a.db", "T", 1, ["07"])], TEXT_ROWS)], "out").collect()
+    assert open_database((tmp_path / "out/a.db").read_bytes()) == {"T": [[("n", "INT")], (7,)]}
 
 
 def test_tables_that_sqlite_cannot_hold_as_named_are_noted(spark, tmp_path):
     columns = {"Beams": "a", "beams": "a", "Broken": "a\0b", "Empty": "a"}
-    tables = spark.createDataFrame([("", "a.db", name, [(column, "TEXT")], None) for name, column in columns.items()], TABLES)
+    tables = spark.createDataFrame(
+        [("", "a.db", name, [(column, "TEXT")], None, 1) for name, column in columns.items()], TABLES
+    )
     rows = spark.createDataFrame([("", "a.db", name, 1, [name]) for name in columns if name != "Empty"], TEXT_ROWS)
     (listed,) = write_databases(tables, [rows], f"{tmp_path}/out").collect()
     stored = {name: table[1:] for name, table in open_database((tmp_path / "out/a.db").read_bytes()).items()}

@@ -29,7 +29,9 @@ def test_the_wide_envelope_sets_conflicts_and_orphans_aside(spark, tmp_path):
 def test_one_database_envelope_can_be_replaced_without_the_others(spark, tmp_path):
     def merge(name: str, *rows):
         results = [dict(zip(("source_db", "elem_id", "as1ti"), row)) for row in rows]
-        merged = envelopes.merge_partial_envelopes(spark, make_dataset(tmp_path / name, result_rows=results), tmp_path / "out")
+        merged = envelopes.merge_partial_envelopes(
+            spark, make_dataset(tmp_path / name, result_rows=results), tmp_path / "out"
+        )
         return merged.select("elem_id", "database_count", "as1ti")
 
     assert_rows(merge("all", ("a.db", 1, 9.0), ("a.db", 2, 1.0), ("b.db", 1, 5.0)), [(1, 2, 9.0), (2, 1, 1.0)])
@@ -39,7 +41,11 @@ def test_one_database_envelope_can_be_replaced_without_the_others(spark, tmp_pat
 def test_the_report_is_also_written_as_sorted_text(spark, small_data, tmp_path):
     report = sorted(reports.envelope_source_report(spark, small_data, tmp_path).collect())
     store = Store(spark, tmp_path)
-    parts = [text.decode().splitlines() for name, text in sorted(published_files(store, "report_csv").items()) if name.endswith(".csv")]
+    parts = [
+        text.decode().splitlines()
+        for name, text in sorted(published_files(store, "report_csv").items())
+        if name.endswith(".csv")
+    ]
     assert {part[0] for part in parts} == {"Element_ID;Reinforcement_Type;Max_Value;Source_DB;Source_Table;Source_SetN"}
     assert [line for part in parts for line in part[1:]] == [";".join(map(str, row)) for row in report]
     keyless = [row for row in read_rows(small_data, "result_rows") if None in (row["elem_id"], row["set_n"])]
@@ -48,8 +54,12 @@ def test_the_report_is_also_written_as_sorted_text(spark, small_data, tmp_path):
 
 @pytest.mark.parametrize(("nulls", "expected"), [("zero", (0.0, "b", 2)), ("ignore", (-1.0, "a", 1))])
 def test_a_report_takes_any_column_names_and_either_null_rule(spark, nulls, expected):
-    rows = spark.createDataFrame([("E1", 1, "a", -1.0), ("E1", 2, "b", None)], ["bar id", "set.n", "run", "Usage, `pct`"])
-    assert_rows(custom_report(rows, "bar id", "set.n", "run", ["Usage, `pct`"], nulls), [("E1", "Usage, `pct`", *expected)])
+    rows = spark.createDataFrame(
+        [("E1", 1, "a", -1.0), ("E1", 2, "b", None)], ["bar id", "set.n", "run", "Usage, `pct`"]
+    )
+    assert_rows(
+        custom_report(rows, "bar id", "set.n", "run", ["Usage, `pct`"], nulls), [("E1", "Usage, `pct`", *expected)]
+    )
 
 
 def test_missing_columns_are_named(spark, small_data):
@@ -68,14 +78,18 @@ def test_merging_a_batch_again_needs_no_old_rows_and_changes_nothing(spark, awkw
 
 def test_retried_runs_are_not_appended_twice(spark, awkward_data, tmp_path):
     reports.append_report_runs(spark, awkward_data, tmp_path)
-    assert_rows(reports.append_report_runs(spark, awkward_data, tmp_path), sql_result(awkward_data, "append_report_runs")[1])
+    assert_rows(
+        reports.append_report_runs(spark, awkward_data, tmp_path), sql_result(awkward_data, "append_report_runs")[1]
+    )
 
 
 def test_a_withdrawal_is_applied_to_the_stored_report_once(spark, awkward_data, tmp_path):
     entries = reports.withdraw_source_databases(spark, awkward_data, tmp_path).collect()
     assert {row.outcome for row in entries} == {"kept", "replaced", "deleted"}
     remaining = [row[:6] for row in entries if row.outcome != "deleted"]
-    assert_rows(reports.withdraw_source_databases(spark, awkward_data, tmp_path), [(*row, row[2], "kept") for row in remaining])
+    assert_rows(
+        reports.withdraw_source_databases(spark, awkward_data, tmp_path), [(*row, row[2], "kept") for row in remaining]
+    )
     assert_rows(Store(spark, tmp_path).read("report"), remaining)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcrest.operators import beams, contraction, governing
-from loadcrest.operators.joins import lookup
+from loadcrest.operators.skew import lookup
 from loadcrest.plans import envelopes, reports
 from loadcrest.sources.tables import read_beam_links, read_results
 from tests.models import structures

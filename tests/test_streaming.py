@@ -52,7 +52,9 @@ def test_interrupted_streams_end_like_their_sql(spark, monkeypatch, awkward_data
 
 
 def test_the_streamed_report_sets_keyless_rows_aside(spark, monkeypatch, awkward_data, tmp_path):
-    final, store = run_with_interruptions(spark, monkeypatch, awkward_data, tmp_path, streams.stream_source_report, BOTH[:1])
+    final, store = run_with_interruptions(
+        spark, monkeypatch, awkward_data, tmp_path, streams.stream_source_report, BOTH[:1]
+    )
     assert_rows(final, sql_result(awkward_data, "envelope_source_report")[1])
     keyless = [row for row in read_rows(tmp_path / "in", "result_rows") if None in (row["elem_id"], row["set_n"])]
     assert store.read("keyless_rows").count() == len(keyless)
@@ -75,7 +77,9 @@ def test_databases_are_folded_in_once(spark, monkeypatch, awkward_data, tmp_path
 
 
 def test_lines_are_staged_or_quarantined_once(spark, monkeypatch, awkward_data, tmp_path):
-    final, store = run_with_interruptions(spark, monkeypatch, awkward_data, tmp_path, streams.stream_csv_import, ["csv_files"])
+    final, store = run_with_interruptions(
+        spark, monkeypatch, awkward_data, tmp_path, streams.stream_csv_import, ["csv_files"]
+    )
     _, expected = sql_result(awkward_data, "stream_csv_import")
     assert_rows(final, expected)
     assert store.read("staging").count() == sum(row[3] for row in expected)

@@ -79,7 +79,9 @@ def test_patching_writes_new_files_once_and_leaves_its_input_alone(spark, tmp_pa
     originals = {"a.mac": "x\r\nМЕТКА\r\ny".encode("cp1251"), "sub/_b": "МЕТКА".encode(), "c": b"x", "d": b"\x98"}
     source, store = make_folder(tmp_path / "in", originals), Store(spark, tmp_path / "out")
     scripts.patch_text_files(spark, source, store.root, marker="МЕТКА", insert="новая\n")
-    assert published_files(store, "patched") == {"a.mac": "x\nМЕТКА\nновая\ny".encode(), "sub/_b": "МЕТКАновая\n".encode()}
+    assert published_files(store, "patched") == {
+        "a.mac": "x\nМЕТКА\nновая\ny".encode(), "sub/_b": "МЕТКАновая\n".encode()
+    }
     assert_rows(store.read("totals"), [(4, 2, 0, 1, 1)])
     assert all((tmp_path / "in" / name).read_bytes() == content for name, content in originals.items())
     again = scripts.patch_text_files(spark, store.folder("patched"), marker="МЕТКА", insert="новая\n")
