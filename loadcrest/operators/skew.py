@@ -11,9 +11,11 @@ from loadcrest.functions.columns import identifier
 from loadcrest.runtime.session import shuffle_partitions
 from loadcrest.runtime.shared import checkpoint
 
-# A key counts as hot above this many rows. Only the hottest keys are treated apart; any other one holds less
-# than 1 / _MOST_HOT_KEYS of the rows and takes the ordinary path, so no row is ever left out.
-HOT_KEY_ROWS = 25_000
+# The session setting for the number of rows above which a key counts as hot. It never changes a result.
+HOT_KEY_SETTING = "spark.loadcrest.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = "25000"
+# Only the hottest keys are treated apart. Any other one holds less than 1 / _MOST_HOT_KEYS of the rows and takes
+# the ordinary path, so no row is ever left out.
 _MOST_HOT_KEYS = 20_000
 
 
@@ -37,14 +39,20 @@ def _join_on(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -
     return rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
 
 
-def hot_keys(sizes: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
-    """From each key's row ``count``, the hottest keys with their counts, few enough to broadcast; None without any."""
-    hot = sizes.select(*keys, "count").where(f"count > {hot_rows}")
-    hottest = hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """From each key's row ``count``, the hottest keys, few enough to broadcast; None if no key is hot.
+
+    ``_shares`` says into how many parts a key's rows are best dealt.
+    """
+    spark = sizes.sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_SETTING, _DEFAULT_HOT_KEY_ROWS))
+    shares = F.expr(f"int(least(ceil(4 * count / {hot_rows}), {16 * shuffle_partitions(spark)})) AS _shares")
+    hot = sizes.where(f"count > {hot_rows}").orderBy(F.desc("count")).select(*keys, shares)
+    hottest = hot.take(_MOST_HOT_KEYS)
     if not hottest:
         return None
     listed = pa.Table.from_pylist([row.asDict() for row in hottest])
-    return F.broadcast(sizes.sparkSession.createDataFrame(listed, hot.schema))
+    return F.broadcast(spark.createDataFrame(listed, hot.schema))
 
 
 def split_off(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -52,13 +60,11 @@ def split_off(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> tuple[Dat
     return _join_on(rows, hot, keys, "left_anti"), _join_on(rows, hot, keys, "left_semi")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_rows: int) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Deal each hot key's rows out in proportion to their number, and copy its table row to every share."""
-    hot = hot_keys(rows.groupBy(*keys).count(), keys, hot_rows)
+    hot = hot_keys(rows.groupBy(*keys).count(), keys)
     if hot is None:
         return _join_on(rows, table, keys, how)
-    most_shares = 16 * shuffle_partitions(rows.sparkSession)
-    hot = hot.select(*keys, F.expr(f"int(least(ceil(4 * count / {hot_rows}), {most_shares})) AS _shares"))
     # The salt depends on the row's values alone, so a repeated task sends every row where it went before.
     salt = F.coalesce(F.pmod(F.hash(*map(identifier, rows.columns)), F.col("_shares")), F.lit(0))
     every_salt = F.expr("explode(sequence(0, nvl(_shares, 1) - 1))")
@@ -67,9 +73,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return _join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a flat ``table`` that has at most one row per key. Null keys match each other.
 
     The table is computed and measured first. If it is within the session's broadcast threshold, ``rows``
@@ -79,4 +83,4 @@ def lookup(
     table = checkpoint(table)
     if _fits_broadcast(table):
         return _join_on(rows, F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how, hot_rows)
+    return _salted_join(rows, table, keys, how)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest.layouts import FILE_KEY
-from loadcrest.operators.skew import HOT_KEY_ROWS, hot_keys, split_off
+from loadcrest.operators.skew import hot_keys, split_off
 from loadcrest.runtime import paths
 from loadcrest.runtime.session import shuffle_partitions
 
@@ -131,9 +131,9 @@ def write_text_files(pieces: DataFrame, root: str, encoding: str = "utf-8", orde
     return arranged.select(*FILE_KEY, "text").mapInArrow(write, LISTING_DDL)
 
 
-def write_sorted_lines(lines: DataFrame, root: str, order: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def write_sorted_lines(lines: DataFrame, root: str, order: Sequence[str]) -> DataFrame:
     """Like ``write_text_files``, for UTF-8 files that come as one row per line, however many lines they have."""
-    long_files = hot_keys(lines.groupBy(*FILE_KEY).count(), FILE_KEY, hot_rows)
+    long_files = hot_keys(lines.groupBy(*FILE_KEY).count(), FILE_KEY)
     if long_files is not None:
         short, long = split_off(lines, long_files, FILE_KEY)
         lines = short.union(in_blocks(long, FILE_KEY, order, "text", lambda text: "".join(np.asarray(text)), "string"))

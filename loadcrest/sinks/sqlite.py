@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import literal
 from loadcrest.layouts import FILE_KEY, Field
-from loadcrest.operators.skew import HOT_KEY_ROWS, hot_keys, split_off
+from loadcrest.operators.skew import hot_keys, split_off
 from loadcrest.runtime import paths
 from loadcrest.sinks.named_files import LISTING_DDL, OutputFolder, in_blocks, in_file_order
 from loadcrest.sources.sqlite import quote_name
@@ -140,9 +140,7 @@ def _definitions(tables: DataFrame) -> DataFrame:
     return tables.selectExpr(*_TABLE_KEY, f"struct({definition}, transform(columns, c -> c IS NOT NULL)) AS cells")
 
 
-def write_databases(
-    tables: DataFrame, rows: Sequence[DataFrame], root: str, hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def write_databases(tables: DataFrame, rows: Sequence[DataFrame], root: str) -> DataFrame:
     """Write one database per ``folder`` and ``file_name`` below ``root``, and return the listing.
 
     :param tables: one row per table: folder, file_name, table_name, ``count`` (about how many rows it has),
@@ -151,10 +149,9 @@ def write_databases(
     :param rows: the rows of those tables, in as many DataFrames as there are layouts: folder, file_name,
         table_name, a non-null ``position`` to sort by, and ``cells``. Cells are a struct of typed values, or
         an array of texts, which SQLite converts to the column's type where they fit and else keeps as text.
-    :param hot_rows: the length above which a table is packed by all tasks.
     """
     layouts = [frame.select(*_TABLE_KEY, "position", "cells") for frame in rows]
-    long_tables = hot_keys(tables, _TABLE_KEY, hot_rows)
+    long_tables = hot_keys(tables, _TABLE_KEY)
     if long_tables is not None:
         short, long = zip(*(split_off(frame, long_tables, _TABLE_KEY) for frame in layouts))
         layouts = [*short, *(in_blocks(frame, _TABLE_KEY, ["position"], "cells", _pack, "binary") for frame in long)]

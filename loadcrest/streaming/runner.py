@@ -1,5 +1,6 @@
 """Starting a stream whose batches are published to a store exactly once."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -16,6 +17,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
@@ -50,7 +52,7 @@ def start(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/progress/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    with _STARTING, _defaults(stream.sparkSession, _STATE_ON_DISK):
         return writer.foreachBatch(publish).trigger(**trigger).start()
 
 

@@ -8,6 +8,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import functions as F
 
 from loadcrest.cli import all_jobs
+from loadcrest.operators.skew import HOT_KEY_SETTING
 from loadcrest.runtime import paths
 from loadcrest.sinks.named_files import write_sorted_lines, write_text_files
 from loadcrest.sinks.sqlite import write_databases
@@ -123,7 +124,7 @@ def test_hostile_names_stay_inside_the_output_and_apart(spark, tmp_path):
     assert len(written) == len(names) and all(root in path.parents for path in written)
 
 
-@pytest.mark.parametrize("hot_rows", [10_000, 100], ids=["row by row", "packed by all tasks"])
+@pytest.mark.parametrize("hot_rows", ["10000", "100"], ids=["row by row", "packed by all tasks"])
 def test_long_files_come_out_whole_and_in_order(spark, tmp_path, hot_rows):
     numbers = spark.range(5000).repartition(5).selectExpr(
         "'' AS folder", "string(id % 2) AS file_name", "-id AS position"
@@ -133,9 +134,9 @@ def test_long_files_come_out_whole_and_in_order(spark, tmp_path, hot_rows):
     tables = spark.createDataFrame([("", file, "cells", columns, None, 2500) for file in "01"], TABLES)
     cells = "struct(nullif(position, -8) + 9007199254740993, 'left out', nullif(position, -6) / 3) AS cells"
     rows = numbers.selectExpr("*", "'cells' AS table_name", cells)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
-        assert write_sorted_lines(lines, f"{tmp_path}/text", ["position"], hot_rows).count() == 2
-        assert write_databases(tables, [rows], f"{tmp_path}/db", hot_rows).count() == 2
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300", HOT_KEY_SETTING: hot_rows}):
+        assert write_sorted_lines(lines, f"{tmp_path}/text", ["position"]).count() == 2
+        assert write_databases(tables, [rows], f"{tmp_path}/db").count() == 2
     for file, wanted in enumerate([range(-4998, 1, 2), range(-4999, 1, 2)]):
         assert (tmp_path / f"text/{file}").read_text().split() == [str(n) for n in wanted]
         expected = [(None if n == -8 else n + 2**53 + 1, None if n == -6 else n / 3, None) for n in wanted]

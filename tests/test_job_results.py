@@ -1,39 +1,21 @@
-"""Every job with an exact result, against its SQL statement or a brute-force model."""
-
-from pathlib import Path
+"""Every job with an exact result, on sample data and on awkward data."""
 
 import pytest
 
-from loadcrest import plans
-from loadcrest.cli import all_jobs
-from tests.models import databases, scripts, semicolon, structures
-from tests.support import assert_rows, sql_result
-
-JOBS = all_jobs()
-STATEMENTS = {path.stem: path.stem for path in sorted(Path(plans.__file__).with_name("sql").glob("*.sql"))}
-STATEMENTS["stream_source_report"] = "envelope_source_report"
-MODELS = {
-    name: model
-    for module in (databases, semicolon, scripts, structures)
-    for name, model in vars(module).items()
-    if name in JOBS
-}
-
-
-def check_result(result, dataset: str, job: str) -> int:
-    """Compare a job's result with what it should be, and give the number of rows."""
-    if job in STATEMENTS:
-        columns, expected = sql_result(dataset, STATEMENTS[job])
-        assert result.columns == columns
-    else:
-        expected = list(MODELS[job](dataset))
-    assert_rows(result, expected, blurred=("mean_demand",))
-    return len(expected)
+from tests.expectations import JOBS, MODELS, STATEMENTS, running_checks
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    cases = [(request.getfixturevalue(case["dataset"]), case["job"]) for case in selected]
+    with running_checks(spark, cases) as running:
+        yield running
 
 
 @pytest.mark.parametrize("job", [*STATEMENTS, *MODELS])
-def test_job_returns_what_it_should(spark, dataset, job):
-    assert check_result(JOBS[job](spark, dataset), dataset, job) > 0
+def test_job_returns_what_it_should(checks, dataset, job):
+    assert checks[dataset, job].result() > 0
 
 
 def test_only_estimates_models_and_the_hand_over_are_tested_elsewhere():

@@ -7,14 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcrest.operators import beams, contraction, governing
-from loadcrest.operators.skew import lookup
-from loadcrest.plans import envelopes, reports
+from loadcrest.operators.skew import HOT_KEY_SETTING, lookup
+from loadcrest.plans import envelopes, insights, reports
 from loadcrest.sources.tables import read_beam_links, read_results
+from tests.expectations import check_result, running_checks
 from tests.models import structures
 from tests.support import assert_rows, settings
-from tests.test_job_results import JOBS, check_result
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_SETTING: "3",
+}
 
 
 @pytest.fixture
@@ -29,28 +33,30 @@ def test_salted_and_broadcast_lookups_agree_with_a_plain_join(spark, skewed, how
     rows, table = skewed
     expected = rows.join(table.toDF("other", "label"), F.expr("key <=> other"), how).drop("other").collect()
     assert_rows(lookup(rows, table, ["key"], how), expected)
-    with settings(spark, NO_BROADCAST):
-        assert_rows(lookup(rows, table, ["key"], how, hot_rows=100), expected)
+    with settings(spark, AS_IF_LARGE):
+        assert_rows(lookup(rows, table, ["key"], how), expected)
 
 
 def test_a_table_over_the_threshold_is_joined_with_hot_keys_spread(spark, skewed):
-    with settings(spark, NO_BROADCAST | {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
-        sizes = lookup(*skewed, ["key"], "left", hot_rows=100).groupBy(F.spark_partition_id()).count().collect()
+    with settings(spark, AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
+        sizes = lookup(*skewed, ["key"], "left").groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 8 and max(size for _, size in sizes) < 2000
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        "build_summed_envelope_database", "discover_source_files", "export_quoted_cp1251_csv", "group_csv_files",
-        "withdraw_source_databases", "merge_element_registry", "element_property_conflicts", "orphan_results",
-        "element_type_mismatches", "metric_presence", "repeated_result_keys", "load_set_gaps",
-        "database_contribution", "covering_load_sets", "beam_frames",
-    ],
-)
-def test_jobs_give_the_same_when_no_table_fits_a_broadcast(spark, awkward_data, job):
-    with settings(spark, NO_BROADCAST):
-        check_result(JOBS[job](spark, awkward_data), awkward_data, job)
+def test_jobs_give_the_same_when_no_table_fits_a_broadcast_and_many_keys_are_hot(spark, awkward_data):
+    jobs = [
+        "build_summed_envelope_database", "analyze_envelope_sources", "discover_source_files",
+        "export_quoted_cp1251_csv", "group_csv_files", "withdraw_source_databases", "merge_element_registry",
+        "element_property_conflicts", "orphan_results", "element_type_mismatches", "metric_presence",
+        "repeated_result_keys", "load_set_gaps", "database_contribution", "covering_load_sets", "beam_frames",
+    ]
+    with settings(spark, AS_IF_LARGE), running_checks(spark, ((awkward_data, job) for job in jobs)) as running:
+        assert all(check.result() > 0 for check in running.values())
+
+
+def test_rankings_carry_an_element_across_batches(spark, awkward_data):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        check_result(insights.top_three_load_cases(spark, awkward_data), awkward_data, "top_three_load_cases")
 
 
 def test_meshes_larger_than_a_slice(spark, awkward_data):

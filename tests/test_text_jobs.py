@@ -3,10 +3,11 @@
 import pytest
 
 from loadcrest.layouts import ELEMENT_FIELDS
+from loadcrest.operators.skew import HOT_KEY_SETTING
 from loadcrest.plans import imports, scripts
 from loadcrest.sinks.store import Store
 from tests.models import scripts as model
-from tests.support import assert_rows, make_folder, open_database, published_files
+from tests.support import assert_rows, make_folder, open_database, published_files, settings
 
 EDITED = {
     "issue_Elements.csv": b"id;type;grade\n7;2;C30\n07;1;C35\n8;2 shell;\n9;x;C40\r\nabc;1;C20\n",
@@ -37,10 +38,16 @@ def test_databases_get_typed_tables_and_a_rerun_adds_nothing(spark, tmp_path):
     assert_rows(store.read("dropped").select("file_name", "line_no", "reason"), dropped)
 
 
-def test_every_returned_row_is_in_a_database(spark, awkward_data, tmp_path):
+def test_every_returned_row_is_in_a_database_whether_or_not_tables_are_packed(spark, awkward_data, tmp_path):
+    def written() -> dict:
+        return {name: open_database(db) for name, db in published_files(Store(spark, tmp_path), "databases").items()}
+
     rows = imports.import_csv_to_databases(spark, awkward_data, tmp_path)
-    written = map(open_database, published_files(Store(spark, tmp_path), "databases").values())
-    assert sum(len(table) - 1 for database in written for table in database.values()) == rows.count()
+    row_by_row = written()
+    assert sum(len(table) - 1 for database in row_by_row.values() for table in database.values()) == rows.count()
+    with settings(spark, {HOT_KEY_SETTING: "5"}):
+        imports.import_csv_to_databases(spark, awkward_data, tmp_path)
+    assert written() == row_by_row
 
 
 def test_lines_with_an_empty_last_field_can_be_rescued(spark, tmp_path):
