@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loadcrest.operators.skew import lookup
 from loadcrest.runtime.shared import checkpoint
 
-SLICE_ROWS = 2_000_000
+SLICE_ROWS = 1_000_000
 
 
 def _contract(

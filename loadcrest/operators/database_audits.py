@@ -12,14 +12,13 @@ from loadcrest.sources.sqlite import scan_databases
 
 def classify_files(files: DataFrame) -> DataFrame:
     """Per file: 'other', 'own_output', 'unreadable' (with its ``error``) or 'source', and its size and tables."""
-    sized = files.withColumn("size_bytes", F.length("content").cast("bigint"))
     status = """CASE
         WHEN skipped IN ('other', 'own_output') THEN skipped
         WHEN skipped = 'unreadable_file' THEN 'unreadable'
         ELSE 'source'
     END AS status"""
     classified = checkpoint(
-        scan_databases(sized, with_rows=False, carry=["size_bytes"])
+        scan_databases(files, with_rows=False)
         .groupBy(*FILE_KEY, F.expr(status), "size_bytes", F.expr("if(table_name IS NULL, error, NULL) AS error"))
         .agg(F.count("table_name").alias("tables"))
     )

@@ -2,13 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import bitmask, each, stacked
 from loadcrest.layouts import AREAS
 from loadcrest.operators.maxima import ROW_IDENTITY, envelope, has_keys, peak_rows, with_readings
-from loadcrest.operators.skew import lookup
+from loadcrest.operators.skew import lookup, rank_within
 from loadcrest.runtime.shared import checkpoint
 
 # Candidates are marked in the bits of one signed 64-bit number.
@@ -24,16 +24,9 @@ def rank_load_sets(results: DataFrame) -> DataFrame:
     per_set = won.where("max_value > 0").groupBy("reinforcement_type", "set_n").agg(
         F.count("*").alias("element_count"), F.max("max_value").alias("max_value")
     )
-    ranking = Window.partitionBy("reinforcement_type").orderBy(F.desc("element_count"), "set_n")
-    governed = F.sum("element_count").over(ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return per_set.select(
-        "reinforcement_type",
-        "set_n",
-        "element_count",
-        (F.col("element_count") / governed).alias("share"),
-        "max_value",
-        F.row_number().over(ranking).cast("bigint").alias("place"),
-    )
+    ranked = rank_within(per_set, "reinforcement_type", [F.desc("element_count"), "set_n"], "element_count")
+    share = "element_count / total AS share"
+    return ranked.selectExpr("reinforcement_type", "set_n", "element_count", share, "max_value", "place")
 
 
 def database_contribution(results: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
-"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
+"""Joins, groupings and rankings that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import identifier
-from loadcrest.runtime.session import shuffle_partitions
+from loadcrest.runtime.session import byte_setting, shuffle_partitions
 from loadcrest.runtime.shared import checkpoint
 
 # The session setting for the number of rows above which a key counts as hot. It never changes a result.
@@ -19,15 +18,9 @@ _DEFAULT_HOT_KEY_ROWS = "25000"
 _MOST_HOT_KEYS = 20_000
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
 def _fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of numbers and strings against the session's broadcast threshold."""
-    limit = _broadcast_limit(table.sparkSession)
+    limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     texts = [f"nvl(octet_length({identifier(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{8 + 8 * len(table.columns)}L", *texts])
     return limit > 0 and table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= limit
@@ -84,3 +77,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if _fits_broadcast(table):
         return _join_on(rows, F.broadcast(table), keys, how)
     return _salted_join(rows, table, keys, how)
+
+
+def rank_within(rows: DataFrame, group: str, order: Sequence[str | Column], summed: str) -> DataFrame:
+    """Add each row's ``place`` from 1 by a unique ``order``, and its group's ``total`` of the column ``summed``.
+
+    For a handful of groups, each of which a window would gather in one task. The rows are sorted across all
+    tasks instead, and each task's own numbering is shifted by the rows that come before it.
+    """
+    numbering = {"_task": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    numbered = checkpoint(rows.orderBy(group, *order).withColumns(numbering))
+    # At most one row per group and task, so safe to broadcast.
+    parts = numbered.groupBy(group, "_task").agg(
+        F.count("*").alias("size"), F.min("_number").alias("first"), F.sum(summed).alias("sum")
+    )
+    whole_group = Window.partitionBy(group)
+    shift = F.sum("size").over(whole_group.orderBy("_task")) - F.expr("size + first - 1")
+    shifts = parts.select(group, "_task", shift.alias("_shift"), F.sum("sum").over(whole_group).alias("total"))
+    placed = numbered.join(F.broadcast(shifts), [group, "_task"])
+    return placed.select(*rows.columns, F.expr("_number + _shift AS place"), "total")

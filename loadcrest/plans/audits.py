@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcrest.operators import result_audits
+from loadcrest.operators import gaps, result_audits
 from loadcrest.sinks.store import Store, replace
 from loadcrest.sources.tables import read_elements, read_results
 
@@ -36,7 +36,7 @@ def repeated_result_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def load_set_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Find elements that lack load sets which their table has for others, so that their envelope may be too low."""
-    return result_audits.load_set_gaps(read_results(spark, source))
+    return gaps.load_set_gaps(read_results(spark, source))
 
 
 def null_rule_differences(spark: SparkSession, source: str) -> DataFrame:

@@ -14,12 +14,12 @@ from loadcrest.sources.folders import fetch_files
 from loadcrest.sources.tables import read_csv_files, read_database_files
 
 
-def _written_files(store: Store, name: str) -> DataFrame:
-    return fetch_files(store.read(name).select("folder", "file_name", "path"), store.folder(name))
+def _written_databases(store: Store) -> DataFrame:
+    return fetch_files(store.read("databases"), store.folder("databases"), leave_large=True)
 
 
-def _written_text(store: Store, name: str) -> DataFrame:
-    return _written_files(store, name).withColumn("content", F.col("content").cast("string"))
+def _written_csv(store: Store) -> DataFrame:
+    return fetch_files(store.read("csv"), store.folder("csv")).withColumn("content", F.col("content").cast("string"))
 
 
 def export_import_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -30,7 +30,7 @@ def export_import_round_trip(spark: SparkSession, source: str, output: str | Non
     """
     store = Store(spark, output)
     exported = publish_export(exports.plain_export(read_database_files(spark, source), per_database=True), store)
-    stored = imports.database_lines(_written_text(store, "csv")).where("reason IS NULL")
+    stored = imports.database_lines(_written_csv(store)).where("reason IS NULL")
     back = stored.groupBy(F.expr("folder AS target"), F.expr("file_name AS csv_name")).count()
     back_table = table_part(F.col("csv_name"))
     return exported.where("first_record = 0").join(back, ["target", "csv_name"], "left").select(
@@ -58,12 +58,12 @@ def build_export_import_cycle(
     built, exported, imported = (Store(spark, f"{store.root}/{stage}") for stage in ("build", "export", "import"))
     if not built.names():
         build_summed_envelope_database(spark, source, built.root)
-    originals = _written_files(built, "databases")
+    originals = _written_databases(built)
     if not exported.names():
         publish_export(exports.plain_export(originals), exported)
     if edited or not imported.names():
-        csv_files = read_csv_files(spark, edited) if edited else _written_text(exported, "csv")
+        csv_files = read_csv_files(spark, edited) if edited else _written_csv(exported)
         by_origin = csv_files.withColumn("folder", exports.exported_from(F.col("folder")))
         publish_import(by_origin, imported, keep_empty_last)
-    store.publish(changes=replace(changed_cells(originals, _written_files(imported, "databases"))))
+    store.publish(changes=replace(changed_cells(originals, _written_databases(imported))))
     return store.read("changes")

@@ -1,5 +1,6 @@
 """A Spark session with settings that suit these jobs, and a way to run actions side by side."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -24,9 +25,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A size setting of the session, such as '10MB' or '-1', in bytes."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, for work that costs too much per byte to be coalesced."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to use where Spark cannot adapt their number: the session's setting, else one per core."""
+    context = spark.sparkContext
+    # A cluster may not have all its executors yet, so there Spark's own default is the least.
+    unset = context.defaultParallelism if context.master.startswith("local") else max(context.defaultParallelism, 200)
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or unset)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

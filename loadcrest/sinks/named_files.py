@@ -28,8 +28,10 @@ from loadcrest.operators.skew import hot_keys, split_off
 from loadcrest.runtime import paths
 from loadcrest.runtime.session import shuffle_partitions
 
-LISTING_DDL = "folder string, file_name string, path string, notes array<string>"
-_LISTING = pa.schema({"folder": "string", "file_name": "string", "path": "string", "notes": pa.list_(pa.string())})
+LISTING_DDL = "folder string, file_name string, path string, size_bytes bigint, notes array<string>"
+_LISTING = pa.schema(
+    {"folder": "string", "file_name": "string", "path": "string", "size_bytes": "int64", "notes": pa.list_(pa.string())}
+)
 _LONGEST_NAME_BYTES = 255
 
 
@@ -64,8 +66,9 @@ class OutputFolder:
             self.filesystem.create_dir(parent)
             self._last_parent = parent
         yield self._draft
+        size = self.filesystem.get_file_info(self._draft).size
         self.filesystem.move(self._draft, target)
-        self._written.append({"folder": folder, "file_name": file_name, "path": path, "notes": notes})
+        self._written.append(dict(zip(_LISTING.names, (folder, file_name, path, size, notes))))
 
     def fill(self, draft: str, chunks: Iterable[bytes]) -> None:
         """Write bytes to a draft path."""

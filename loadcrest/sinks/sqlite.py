@@ -1,6 +1,6 @@
 """Writing many SQLite databases at once.
 
-Each database is filled by one task, which streams its sorted rows. A long table reaches that task as small
+Each database is filled by one task, which streams its sorted rows. A large one reaches that task as small
 ready-made databases, built by all tasks, which SQLite copies in without a row passing through Python again.
 On a mounted file system the database grows on disk. Object stores cannot be written in place, so there it is
 built in the task's memory and then uploaded.
@@ -24,7 +24,7 @@ from loadcrest.layouts import FILE_KEY, Field
 from loadcrest.operators.skew import hot_keys, split_off
 from loadcrest.runtime import paths
 from loadcrest.sinks.named_files import LISTING_DDL, OutputFolder, in_blocks, in_file_order
-from loadcrest.sources.sqlite import quote_name
+from loadcrest.sources.sqlite_blocks import quote_name
 
 _TABLE_KEY = (*FILE_KEY, "table_name")
 
@@ -151,10 +151,10 @@ def write_databases(tables: DataFrame, rows: Sequence[DataFrame], root: str) ->
         an array of texts, which SQLite converts to the column's type where they fit and else keeps as text.
     """
     layouts = [frame.select(*_TABLE_KEY, "position", "cells") for frame in rows]
-    long_tables = hot_keys(tables, _TABLE_KEY)
-    if long_tables is not None:
-        short, long = zip(*(split_off(frame, long_tables, _TABLE_KEY) for frame in layouts))
-        layouts = [*short, *(in_blocks(frame, _TABLE_KEY, ["position"], "cells", _pack, "binary") for frame in long)]
+    large_files = hot_keys(tables.groupBy(*FILE_KEY).agg(F.sum("count").alias("count")), FILE_KEY)
+    if large_files is not None:
+        small, large = zip(*(split_off(frame, large_files, FILE_KEY) for frame in layouts))
+        layouts = [*small, *(in_blocks(frame, _TABLE_KEY, ["position"], "cells", _pack, "binary") for frame in large)]
     everything = _definitions(tables).selectExpr(*_TABLE_KEY, "0 AS layout", "cells AS cells_0")
     for layout, frame in enumerate(layouts, 1):
         numbered = frame.selectExpr(*_TABLE_KEY, "position", f"{layout} AS layout", f"cells AS cells_{layout}")

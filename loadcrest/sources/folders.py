@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 
 from loadcrest.functions.names import subfolder
 from loadcrest.runtime import paths
-from loadcrest.runtime.session import shuffle_partitions
+from loadcrest.runtime.session import byte_setting, shuffle_partitions
 from loadcrest.runtime.shared import checkpoint
 
+_ENTRY_DDL = "folder string, file_name string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
 _ENTRY = pa.schema(
-    [("folder", pa.string()), ("file_name", pa.string()), ("modified_at", pa.timestamp("us")),
-     ("is_folder", pa.bool_())]
+    {
+        "folder": "string",
+        "file_name": "string",
+        "modified_at": "timestamp[us]",
+        "size_bytes": "int64",
+        "is_folder": "bool",
+    }
 )
-_ENTRY_DDL = "folder string, file_name string, modified_at timestamp_ntz, is_folder boolean"
 _BATCH_BYTES = 32 << 20
+_LARGEST_VALUE_BYTES = 2_000_000_000
 
 
 class FileSource(NamedTuple):
@@ -41,8 +47,8 @@ class FileSource(NamedTuple):
 def _describe(folder: str, entries: list[arrow_fs.FileInfo]) -> pa.RecordBatch:
     kept = [entry for entry in entries if entry.type in (arrow_fs.FileType.File, arrow_fs.FileType.Directory)]
     times = [entry.mtime and entry.mtime.astimezone(timezone.utc).replace(tzinfo=None) for entry in kept]
-    names = [entry.base_name for entry in kept]
-    return pa.record_batch([[folder] * len(kept), names, times, [not e.is_file for e in kept]], schema=_ENTRY)
+    names, sizes = [entry.base_name for entry in kept], [entry.size for entry in kept]
+    return pa.record_batch([[folder] * len(kept), names, times, sizes, [not e.is_file for e in kept]], schema=_ENTRY)
 
 
 def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,6 +66,8 @@ def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             return None
         try:
             with filesystem.open_input_file(f"{top}/{path}") as stream:
+                if stream.size() > _LARGEST_VALUE_BYTES:
+                    raise ValueError(f"{path} is over 2 GB, the most that Spark holds in one value.")
                 return stream.read()
         except (FileNotFoundError, PermissionError):
             return None
@@ -75,16 +83,28 @@ def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 contents, size = [], 0
 
 
-def fetch_files(listing: DataFrame, root: str) -> DataFrame:
-    """Replace a listing's ``path``, relative to ``root``, by the file's ``content``.
+def fetch_files(listing: DataFrame, root: str, leave_large: bool = False) -> DataFrame:
+    """Replace a listing's ``path``, relative to ``root``, and ``size_bytes`` by the file's ``content``.
 
     Content is null for a null path, and for a file that has vanished or may not be read. Any other failure
     fails the task, so that Spark tries again instead of losing the file.
+
+    With ``leave_large``, mounted files over ``spark.sql.files.maxPartitionBytes`` are not fetched. They get an
+    ``on_disk`` struct of location and size_bytes instead, for a reader that can split them among tasks.
     """
-    spark = listing.sparkSession
-    schema = listing.drop("path").withColumn("content", F.lit(None).cast("binary")).schema
-    dealt = listing.repartition(shuffle_partitions(spark), "folder", "file_name")
-    return dealt.mapInArrow(partial(_fetch, paths.qualify(spark, root)), schema)
+    spark, root = listing.sparkSession, paths.qualify(listing.sparkSession, root)
+    if leave_large and root.startswith("file:"):
+        is_large = F.expr(
+            f"path IS NOT NULL AND size_bytes > {byte_setting(spark, 'spark.sql.files.maxPartitionBytes')}"
+        )
+        if not listing.where(is_large).isEmpty():
+            location = F.concat(F.lit(f"{paths.open_in_task(root)[1]}/"), "path").alias("location")
+            large = listing.where(is_large).withColumn("on_disk", F.struct(location, "size_bytes"))
+            fetched = fetch_files(listing.where(~is_large), root)
+            return fetched.unionByName(large.drop("path", "size_bytes"), allowMissingColumns=True)
+    dealt = listing.drop("size_bytes").repartition(shuffle_partitions(spark), "folder", "file_name")
+    schema = dealt.drop("path").withColumn("content", F.lit(None).cast("binary")).schema
+    return dealt.mapInArrow(partial(_fetch, root), schema)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -101,8 +121,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         folders = deeper.repartition(spark.sparkContext.defaultParallelism, "folder")
 
 
-def open_folder(spark: SparkSession, path: str, suffix: str = "") -> FileSource:
-    """List a folder tree or a single file. Files that do not end with ``suffix`` will load with null content."""
+def open_folder(spark: SparkSession, path: str, suffix: str = "", leave_large: bool = False) -> FileSource:
+    """List a folder tree or a single file, to be loaded by ``fetch_files``. Only names with ``suffix`` are opened."""
     if not paths.exists(spark, path):
         raise FileNotFoundError(f"No such file or folder: {path}")
     root = paths.qualify(spark, path)
@@ -115,4 +135,4 @@ def open_folder(spark: SparkSession, path: str, suffix: str = "") -> FileSource:
         listing = list_files(spark, root)
     name = F.col("file_name")
     wanted = F.when(name.endswith(suffix), subfolder(F.col("folder"), name))
-    return FileSource(listing, lambda chosen: fetch_files(chosen.withColumn("path", wanted), root))
+    return FileSource(listing, lambda chosen: fetch_files(chosen.withColumn("path", wanted), root, leave_large))

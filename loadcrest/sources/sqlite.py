@@ -5,6 +5,7 @@ their columns and every cell has its own storage class, so rows arrive in *block
 that share one list of column names:
 
 =============  ===========================================================================================
+size_bytes     the length of the file
 table_name     null in the single block of a file that gave no table
 table_ord      the table's place in its file's catalog, from 1
 columns        the table's column names
@@ -17,29 +18,18 @@ error          SQLite's message for what is unreadable
 =============  ===========================================================================================
 """
 
-import sqlite3
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
+from collections.abc import Callable
 from functools import partial
-from itertools import chain
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from loadcrest.layouts import OUTPUT_DATABASES
+from loadcrest.layouts import FILE_KEY, OUTPUT_DATABASES
+from loadcrest.runtime.session import shuffle_partitions
+from loadcrest.runtime.shared import checkpoint
+from loadcrest.sources.sqlite_blocks import BLOCK_DDL, Request, decode_files, fetch_rows
 
 BLOCK_CELLS = 1 << 16
-_BATCH_CELLS = 1 << 17
-_BLOCK_DDL = (
-    "table_name string, table_ord bigint, columns array<string>, row_count bigint, first_row bigint, "
-    "rows array<struct<integers: array<bigint>, numbers: array<double>, texts: array<string>>>, error string"
-)
-_STORAGE_CLASSES = {type(None): 0, bytes: 0, int: 1, float: 2, str: 3}
 
 
 def fifteen_digits(value: float) -> str:
@@ -50,153 +40,19 @@ def fifteen_digits(value: float) -> str:
     return f"{digits}{'' if '.' in digits else '.0'}{mark}{exponent}"
 
 
-class _Request(NamedTuple):
-    table: str | None
-    with_rows: bool
-    real_format: Callable[[float], str] | None
-    formatted_table: str | None
-    block_cells: int
-
-
-class _Block(NamedTuple):
-    table_name: str | None = None
-    table_ord: int | None = None
-    columns: Sequence[str] | None = None
-    row_count: int | None = None
-    first_row: int = 1
-    rows: Sequence[tuple] = ()
-    error: str | None = None
-
-
-def quote_name(name: str) -> str:
-    """A table or column name as SQLite wants it in a statement."""
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _decode_cell(raw: bytes) -> str:
-    try:
-        return raw.decode()
-    except UnicodeDecodeError:
-        return raw.decode("cp1251", "replace")
-
-
-def _load(connection: sqlite3.Connection, content: bytes | None) -> list[str]:
-    """Attach a file's bytes to the connection and return its table names in catalog order."""
-    if content is None:
-        raise sqlite3.DatabaseError("file has no content")
-    if not content:
-        return []
-    # A file left in write-ahead mode cannot be opened from memory; its pages read the same without the flag.
-    if content[18:20] == b"\2\2":
-        content = content[:18] + b"\1\1" + content[20:]
-    connection.deserialize(content)
-    connection.text_factory = _decode_cell
-    # SQLite notices missing pages by itself, but would pad a partial last page with zeros.
-    pages, page_size = (connection.execute(f"PRAGMA {name}").fetchone()[0] for name in ("page_count", "page_size"))
-    if pages * page_size > len(content) or not pages:
-        raise sqlite3.DatabaseError("file is cut short")
-    return [name for (name,) in connection.execute("SELECT name FROM sqlite_schema WHERE type = 'table'")]
-
-
-def _table_blocks(connection: sqlite3.Connection, name: str, place: int, request: _Request) -> Iterator[_Block]:
-    in_stored_order = f"FROM {quote_name(name)} NOT INDEXED"
-    try:
-        cursor = connection.execute(f"SELECT * {in_stored_order}")
-        columns = [column[0] for column in cursor.description]
-        cursor.arraysize = max(1, request.block_cells // len(columns))
-        rows = cursor.fetchmany()
-        row_count = len(rows)
-        if row_count == cursor.arraysize:
-            # A damaged table must give no rows at all, so SQLite visits every cell before a block leaves.
-            visits = ", ".join(f"count({quote_name(column)})" for column in columns)
-            connection.execute(f"SELECT {visits} {in_stored_order}").fetchall()
-            (row_count,) = connection.execute(f"SELECT count(*) {in_stored_order}").fetchone()
-    except (sqlite3.DatabaseError, UnicodeDecodeError) as error:
-        yield _Block(name, place, error=str(error))
-        return
-    yield _Block(name, place, columns, row_count, 1, rows if request.with_rows else ())
-    if request.with_rows:
-        for first_row in range(1 + cursor.arraysize, row_count + 1, cursor.arraysize):
-            yield _Block(name, place, columns, row_count, first_row, cursor.fetchmany())
-
-
-def _file_blocks(content: bytes | None, request: _Request) -> Iterator[_Block]:
-    with closing(sqlite3.connect(":memory:")) as connection:
-        try:
-            names = _load(connection, content)
-        except (sqlite3.DatabaseError, UnicodeDecodeError) as error:
-            yield _Block(error=str(error))
-            return
-        wanted = [(name, place) for place, name in enumerate(names, 1) if request.table in (None, name)]
-        for name, place in wanted:
-            yield from _table_blocks(connection, name, place, request)
-        if not wanted:
-            yield _Block()
-
-
-def _nested(lengths: np.ndarray, values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
-
-
-def _rows_to_arrow(blocks: Sequence[_Block], request: _Request) -> pa.Array:
-    """Sort the cells of many blocks by storage class in one go."""
-    heights = np.array([len(block.rows) for block in blocks])
-    widths = np.array([len(block.columns or ()) for block in blocks])
-    flat = list(chain.from_iterable(chain.from_iterable(block.rows for block in blocks)))
-    classes = np.frombuffer(bytes(map(_STORAGE_CLASSES.__getitem__, map(type, flat))), np.uint8)
-    cells = np.fromiter(flat, object, len(flat))
-    integers, reals, texts = (
-        pa.array(cells, arrow_type, mask=classes != _STORAGE_CLASSES[python_type])
-        for python_type, arrow_type in ((int, pa.int64()), (float, pa.float64()), (str, pa.string()))
-    )
-    numbers = pc.coalesce(reals, integers.cast(pa.float64(), safe=False))
-    if request.real_format:
-        chosen = np.repeat([request.formatted_table in (None, b.table_name) for b in blocks], heights * widths)
-        distinct = pc.if_else(chosen, reals, None).dictionary_encode()
-        spelt = pa.array(map(request.real_format, distinct.dictionary.to_numpy().tolist()), pa.string())
-        digits = pc.if_else(chosen, integers, None).cast(pa.string())
-        texts = pc.coalesce(texts, digits, spelt.take(distinct.indices))
-    row_widths = np.repeat(widths, heights)
-    arrays = [_nested(row_widths, values) for values in (integers, numbers, texts)]
-    return _nested(heights, pa.StructArray.from_arrays(arrays, ["integers", "numbers", "texts"]))
-
-
-def _to_arrow(files: pa.RecordBatch, found: list[tuple[int, _Block]], request: _Request) -> pa.RecordBatch:
-    file_places, blocks = zip(*found)
-    name, place, columns, row_count, first_row, _, error = zip(*blocks)
-    described = [
-        pa.array(name, pa.string()),
-        pa.array(place, pa.int64()),
-        pa.array(columns, pa.list_(pa.string())),
-        pa.array(row_count, pa.int64()),
-        pa.array(first_row, pa.int64()),
-        _rows_to_arrow(blocks, request),
-        pa.array(error, pa.string()),
-    ]
-    carried = files.drop_columns("content").take(list(file_places))
-    return pa.record_batch(carried.columns + described, [*carried.schema.names, *_Block._fields])
-
-
-def _scan(request: _Request, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for files in batches:
-        found, cells = [], 0
-        for file_place, content in enumerate(files["content"]):
-            for block in _file_blocks(content.as_py(), request):
-                found.append((file_place, block))
-                cells += (len(block.rows) + 1) * len(block.columns or ())
-                if cells >= _BATCH_CELLS:
-                    yield _to_arrow(files, found, request)
-                    found, cells = [], 0
-        if found:
-            yield _to_arrow(files, found, request)
-
-
 def ignored_because(file_name: Column, with_outputs: bool = False) -> Column:
     """Why a file is not opened: 'other' unless it ends with .db, 'own_output' if an earlier run left it."""
     reason = F.when(~file_name.endswith(".db"), "other")
     return reason if with_outputs else reason.when(file_name.isin(*OUTPUT_DATABASES), "own_output")
 
 
+def _fetched_by_all_tasks(blocks: DataFrame, request: Request) -> DataFrame:
+    """Deal out the blocks that were only marked out, so that many tasks read one large file side by side."""
+    marked = blocks.where("first_rowid IS NOT NULL")
+    dealt = marked.repartition(shuffle_partitions(blocks.sparkSession), "location", "table_ord", "first_row")
+    return blocks.where("first_rowid IS NULL").union(dealt.mapInArrow(partial(fetch_rows, request), blocks.schema))
+
+
 def scan_databases(
     files: DataFrame,
     *,
@@ -205,27 +61,38 @@ def scan_databases(
     with_rows: bool = True,
     real_format: Callable[[float], str] | None = None,
     formatted_table: str | None = None,
-    carry: Sequence[str] = (),
     block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """Decode a batch or stream of files into blocks. Every file gives at least one, and none stops the scan.
 
-    :param files: folder, file_name and binary content.
+    :param files: folder, file_name and binary content; large files may instead be ``on_disk`` (see ``fetch_files``).
     :param with_outputs: also open databases that earlier runs wrote.
     :param table: read only the table of this name.
     :param with_rows: False checks and counts the rows without shipping them.
     :param real_format: if given, ``texts`` holds numeric cells too, reals being spelt by this function.
     :param formatted_table: spell numeric cells only in the table of this name.
-    :param carry: further columns of ``files`` to repeat on each block.
     :param block_cells: the most cells in one block.
     """
-    carried = ["folder", "file_name", *carry]
+    request = Request(table, with_rows, real_format, formatted_table, block_cells)
     ignored = ignored_because(F.col("file_name"), with_outputs)
-    opened = files.select(*carried, F.when(ignored.isNull(), F.col("content")).otherwise(b"").alias("content"))
-    schema = StructType(opened.schema.fields[:-1] + StructType.fromDDL(_BLOCK_DDL).fields)
-    request = _Request(table, with_rows, real_format, formatted_table, block_cells)
-    unreadable = F.expr("CASE WHEN error IS NOT NULL THEN nvl2(table_name, 'unreadable_table', 'unreadable_file') END")
-    return opened.mapInArrow(partial(_scan, request), schema).withColumn("skipped", F.coalesce(ignored, unreadable))
+
+    def decode(chosen: DataFrame, size: Column, location: Column) -> DataFrame:
+        opened = chosen.select(
+            *FILE_KEY,
+            size.cast("bigint").alias("size_bytes"),
+            F.when(ignored.isNull(), location.cast("string")).alias("location"),
+            F.when(ignored.isNull(), F.col("content")).otherwise(b"").alias("content"),
+        )
+        schema = f"folder string, file_name string, size_bytes bigint, location string, {BLOCK_DDL}"
+        return opened.mapInArrow(partial(decode_files, request), schema)
+
+    has_large_files = "on_disk" in files.columns
+    blocks = decode(files.where("on_disk IS NULL") if has_large_files else files, F.length("content"), F.lit(None))
+    if has_large_files:
+        large = decode(files.where("on_disk IS NOT NULL"), F.col("on_disk.size_bytes"), F.col("on_disk.location"))
+        blocks = blocks.union(_fetched_by_all_tasks(checkpoint(large), request))
+    unreadable = F.expr("if(error IS NULL, NULL, nvl2(table_name, 'unreadable_table', 'unreadable_file'))")
+    return blocks.drop("location", "first_rowid").withColumn("skipped", F.coalesce(ignored, unreadable))
 
 
 def block_rows(blocks: DataFrame, *keep: str) -> DataFrame:

@@ -53,10 +53,10 @@ def read_beam_links(spark: SparkSession, dataset: str) -> DataFrame:
     return read_table(spark, dataset, "beam_links")
 
 
-def _open_files(spark: SparkSession, source: str, name: str, suffix: str) -> FileSource:
+def _open_files(spark: SparkSession, source: str, name: str, suffix: str, leave_large: bool = False) -> FileSource:
     """The dataset's file table if ``source`` has one, else the real files in it."""
     if not paths.exists(spark, table_path(source, name)):
-        return open_folder(spark, source, suffix)
+        return open_folder(spark, source, suffix, leave_large)
     files = read_table(spark, source, name)
     # Opening files costs far more than their packed size suggests, so a short table is dealt out to all cores.
     cores = spark.sparkContext.defaultParallelism
@@ -66,7 +66,7 @@ def _open_files(spark: SparkSession, source: str, name: str, suffix: str) -> Fil
 
 def open_database_files(spark: SparkSession, source: str) -> FileSource:
     """Solver databases, for jobs that load only some of them."""
-    return _open_files(spark, source, "db_files", ".db")
+    return _open_files(spark, source, "db_files", ".db", leave_large=True)
 
 
 def read_database_files(spark: SparkSession, source: str) -> DataFrame:

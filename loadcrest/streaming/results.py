@@ -4,8 +4,10 @@ Running maxima live in Spark's state store, one entry per element, and each batc
 touched. Rows are combined before the shuffle, and static tables are joined after it, so a hot element is one row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +24,15 @@ from loadcrest.sinks.store import Change, Store, append, upsert
 from loadcrest.streaming.runner import start
 
 
-def _distinct_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_in_each_batch(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+        numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
+        yield batch.take(numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
 
 
-def drop_repeats(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once. Spark's own operator would send all repeats of a hot row to one task."""
-    return stream.mapInArrow(_distinct_in_each, stream.schema).dropDuplicates()
+def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a stream. Spark's own operator alone would send all repeats of a hot key to one task."""
+    return stream.mapInArrow(partial(_first_in_each_batch, list(keys)), stream.schema).dropDuplicates(keys)
 
 
 def track_envelope(
@@ -72,7 +75,7 @@ def track_element_verification(element_rows: DataFrame, store: Store, every: str
     facts = identified(element_rows).withColumn("variant", F.unhex(F.sha2(F.to_json(definition()), 256))).selectExpr(
         "elem_id", "stack(2, variant, NULL, NULL, source_db) AS (variant, source_db)"
     )
-    verdicts = drop_repeats(facts).groupBy("elem_id").agg(
+    verdicts = drop_repeats(facts, facts.columns).groupBy("elem_id").agg(
         F.count("variant").alias("variant_count"),
         F.count("source_db").alias("database_count"),
         F.expr("if(count(variant) = 1, 'verified', 'conflict') AS status"),
@@ -112,7 +115,8 @@ def track_results_and_elements(
 
 def land_results(results: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
     """Append each distinct result row once to the table ``landed``, however late its copies come."""
-    return [start(results.dropDuplicates(ROW_IDENTITY), store, "landed", lambda rows: {"landed": append(rows)}, every)]
+    new_rows = drop_repeats(results, ROW_IDENTITY)
+    return [start(new_rows, store, "landed", lambda rows: {"landed": append(rows)}, every)]
 
 
 def daily_intake(landed: DataFrame) -> DataFrame:

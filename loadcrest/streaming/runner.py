@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loadcrest.runtime.session import shuffle_partitions
 from loadcrest.sinks.store import Change, Store
 
 # State never expires here, so it must not have to fit in the executors' memory.
@@ -52,7 +53,8 @@ def start(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/progress/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING, _defaults(stream.sparkSession, _STATE_ON_DISK):
+    spark = stream.sparkSession
+    with _STARTING, _defaults(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
         return writer.foreachBatch(publish).trigger(**trigger).start()
 
 

@@ -14,7 +14,7 @@ from loadcrest.sinks.named_files import write_sorted_lines, write_text_files
 from loadcrest.sinks.sqlite import write_databases
 from loadcrest.sources.folders import fetch_files, open_folder
 from loadcrest.sources.sqlite import block_rows, scan_databases
-from loadcrest.sources.tables import read_csv_files
+from loadcrest.sources.tables import read_csv_files, read_database_files
 from tests.support import assert_rows, make_database, make_folder, open_database, read_rows, settings
 
 TABLE = "folder string, file_name string, table_name string"
@@ -95,6 +95,34 @@ def test_damage_late_in_a_table_withholds_all_its_rows(spark):
     )
 
 
+def test_large_databases_are_read_in_place_by_several_tasks(spark, tmp_path):
+    numbers = [["n", "half"], *([-n, n / 2] for n in range(900))]
+    script = """
+        DELETE FROM Sparse WHERE n % 3 = 0;
+        CREATE INDEX covering ON Sparse (n, half);
+        CREATE TABLE Keyed (n PRIMARY KEY, half) WITHOUT ROWID;
+        INSERT INTO Keyed SELECT * FROM Sparse;
+        CREATE TABLE Shadowed AS SELECT n AS _ROWID_ FROM Sparse
+    """
+    whole = make_database({"Sparse": numbers, "Short": numbers[:3], "Empty": numbers[:1]}, script)
+    # Two of the copies are damaged on purpose.
+    copies = {"a ?%.db": whole, "cut.db": whole[:-9], "torn.db": whole[:-1024] + b"\xff" * 1024, "Envelope.db": whole}
+    source = make_folder(tmp_path, copies | {"small.db": make_database({"T": numbers[:2]}), "notes.txt": whole})
+
+    def blocks():
+        return scan_databases(read_database_files(spark, source), real_format=repr, block_cells=50)
+
+    def as_json(found):
+        return found.select(F.to_json(F.struct("*")))
+
+    fetched = as_json(blocks()).collect()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4kb"}):
+        in_place = blocks()
+    assert_rows(as_json(in_place), fetched)
+    one_table = in_place.where("file_name = 'a ?%.db' AND table_name = 'Sparse'")
+    assert one_table.select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_a_file_cut_inside_its_last_page_is_unreadable(spark):
     assert_rows(scan(spark, make_database({"T": [["n"], [1]]})[:-1]).select("skipped"), [("unreadable_file",)])
 

@@ -49,6 +49,7 @@ def test_jobs_give_the_same_when_no_table_fits_a_broadcast_and_many_keys_are_hot
         "export_quoted_cp1251_csv", "group_csv_files", "withdraw_source_databases", "merge_element_registry",
         "element_property_conflicts", "orphan_results", "element_type_mismatches", "metric_presence",
         "repeated_result_keys", "load_set_gaps", "database_contribution", "covering_load_sets", "beam_frames",
+        "governing_load_sets",
     ]
     with settings(spark, AS_IF_LARGE), running_checks(spark, ((awkward_data, job) for job in jobs)) as running:
         assert all(check.result() > 0 for check in running.values())
