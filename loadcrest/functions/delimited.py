@@ -8,27 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _closed(line: Column, keep_empty_last: bool) -> Column:
-    """The line with a ';' after each of its fields."""
-    extended = F.concat(line, F.lit(";"))
-    return extended if keep_empty_last else F.when(line.endswith(";") | (line == ""), line).otherwise(extended)
-
-
 def field_count(line: Column, keep_empty_last: bool = False) -> Column:
     """How many fields a line has, found without splitting it."""
-    closed = _closed(line, keep_empty_last)
-    return F.octet_length(closed) - F.octet_length(F.replace(closed, F.lit(";")))
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(";")))
+    return separators + (1 if keep_empty_last else F.when(line.endswith(";") | (line == ""), 0).otherwise(1))
 
 
 def clean_record(line: Column, keep_empty_last: bool = False) -> Column:
     """A line's fields, each without its closing CR, joined by ';'."""
-    cleaned = F.replace(_closed(line, keep_empty_last), F.lit("\r;"), F.lit(";")).cast("binary")
-    return F.substring(cleaned, 1, F.length(cleaned) - 1).cast("string")
+    closing_cr = r"\r(?=;|\z)"
+    return F.regexp_replace(line, closing_cr if keep_empty_last else rf"{closing_cr}|;\z", "")
 
 
 def split_fields(line: Column, keep_empty_last: bool = False) -> Column:
     """A line's fields as an array."""
-    return F.slice(F.split(clean_record(line, keep_empty_last), ";"), 1, field_count(line, keep_empty_last))
+    fields = F.split(clean_record(line, keep_empty_last), ";")
+    return fields if keep_empty_last else F.when(line == "", F.array()).otherwise(fields)
 
 
 def plain_record(fields: Column, null_text: str = "") -> Column:

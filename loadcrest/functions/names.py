@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Characters that Windows forbids in file names.
 _FORBIDDEN_IN_FILE_NAMES = '\\/*?:"<>|'
+_DATABASE_AND_TABLE = r"(?s)\A(.*)_([^_]*)\.csv\z"
 
 
 def without_suffix(text: Column, suffix: str) -> Column:
@@ -31,12 +32,12 @@ def export_name(database_file: Column, table: Column) -> Column:
 
 def database_part(csv_file: Column) -> Column:
     """What precedes the last underscore of DB_TABLE.csv."""
-    return F.left(csv_file, F.length(csv_file) - F.length(F.substring_index(csv_file, "_", -1)) - 1)
+    return F.regexp_extract(csv_file, _DATABASE_AND_TABLE, 1)
 
 
 def table_part(csv_file: Column) -> Column:
     """What follows the last underscore of DB_TABLE.csv, without the ending."""
-    return without_suffix(F.substring_index(csv_file, "_", -1), ".csv")
+    return F.regexp_extract(csv_file, _DATABASE_AND_TABLE, 2)
 
 
 def safe_file_name(table: Column) -> Column:

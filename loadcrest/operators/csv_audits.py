@@ -24,7 +24,7 @@ def type_inference_audit(files: DataFrame) -> DataFrame:
     # The header line stands in with empty fields, so that columns without data are listed too.
     fields = "CASE WHEN reason IS NULL THEN split(record, ';') WHEN line_no = 1 THEN array_repeat('', size(header)) END"
     cells = (
-        file_lines(inferred_files(files), *FILE_KEY, "header", "declared_types")
+        file_lines(inferred_files(files), *FILE_KEY, "header", "declared_types", spread=True)
         .selectExpr("*", f"posexplode({fields}) AS (place, field)")
         .withColumn("type", F.when(F.col("field") != "", field_type(F.col("field"))))
     )

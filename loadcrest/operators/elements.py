@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadcrest.errors import ElementMismatchError
 from loadcrest.functions.columns import stacked
 from loadcrest.layouts import PROPERTIES, PROPERTY_FIELDS, SHELL
-from loadcrest.operators.maxima import first_rows
+from loadcrest.operators.maxima import first_rows, identified
 from loadcrest.operators.skew import lookup
 from loadcrest.runtime.shared import checkpoint
 
@@ -24,11 +24,6 @@ def definition() -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def identified(element_rows: DataFrame) -> DataFrame:
-    """The rows that name an element."""
-    return element_rows.where("elem_id IS NOT NULL")
-
-
 def verify_elements(element_rows: DataFrame) -> DataFrame:
     """One row per element: its properties, and whether it is ``verified``, that is, all its rows agree.
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import stacked
 from loadcrest.layouts import LONGITUDINAL, METRICS, SHEAR, SHEAR_PAIRS, SHEAR_SUMS, SHELL
-from loadcrest.operators.elements import first_definitions, identified, shell_ids
-from loadcrest.operators.maxima import ROW_ORIGIN, envelope, peaks, with_readings
+from loadcrest.operators.elements import first_definitions, shell_ids
+from loadcrest.operators.maxima import ROW_ORIGIN, envelope, identified, peaks, with_readings
 
 ENVELOPE_COLUMNS = ("set_n", "elem_id", "elem_type", *METRICS)
 

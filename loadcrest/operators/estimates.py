@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import each, stacked
 from loadcrest.layouts import AREAS, METRICS
-from loadcrest.operators.elements import identified
-from loadcrest.operators.maxima import ROW_IDENTITY, envelope, with_readings
+from loadcrest.operators.maxima import ROW_IDENTITY, envelope, identified, with_readings
 from loadcrest.operators.skew import hot_keys, split_off
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import positions
 from loadcrest.functions.numbers import lenient_number, truncated_number
-from loadcrest.layouts import AREA_HEADERS, AREA_PREFIX, REPORT_COLUMNS, REPORT_KEYS
+from loadcrest.layouts import AREA_HEADERS, AREA_PREFIX, FILE_KEY, REPORT_COLUMNS, REPORT_KEYS
 from loadcrest.operators.database_rows import columns_where, keyed_rows, require_columns
 from loadcrest.operators.maxima import peak_rows
 from loadcrest.operators.skips import skip
@@ -90,9 +90,9 @@ def analyze_csv_files(files: DataFrame) -> DataFrame:
         .when(repeats_a_name(F.col("header")), "repeated_header")
     )
     tables = with_header(route_files(files)).withColumns({"columns": F.col("header"), "skipped": unusable})
-    usable = _with_bundles(_measured_tables(tables)).withColumn("content", F.expr("if(skipped IS NULL, content, NULL)"))
+    usable = _with_bundles(_measured_tables(tables))
     lines = (
-        file_lines(usable, "folder", "file_name", "db_name", "table_name", "skipped", "bundles", "key_places")
+        file_lines(usable, *FILE_KEY, "db_name", "table_name", "skipped", "bundles", "key_places", spread=True)
         .withColumn("texts", F.expr("if(reason IS NULL, split(record, ';'), NULL)"))
         .withColumns(
             {

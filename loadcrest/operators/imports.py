@@ -4,6 +4,7 @@ Every function returns all data lines with a ``reason`` that is null for the lin
 is lost unseen. Keys are enforced within one file, so no group is larger than a value that Spark already holds.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,14 +62,13 @@ def _described_tables(files: DataFrame, keep_empty_last: bool) -> DataFrame:
     """Add to each file the ``columns`` that it suggests, its ``line_count``, and why it is ``skipped``, if it is."""
     header, status = F.col("header"), F.col("status")
     unusable = F.when(F.array_size(header) == 0, "empty_header").when(repeats_a_name(header), "repeated_header")
-    described = with_declared_types(with_header(route_files(files), keep_empty_last), keep_empty_last).withColumns(
+    return with_declared_types(with_header(route_files(files), keep_empty_last), keep_empty_last).withColumns(
         {
             "skipped": F.when(status == "inferred", unusable).when(status != "fixed", status),
             "columns": F.arrays_zip(header.alias("name"), F.col("declared_types").alias("type")),
             "line_count": line_count(F.col("content")),
         }
     )
-    return described.withColumn("content", F.expr("if(skipped IS NULL, content, NULL)"))
 
 
 def database_lines(files: DataFrame, keep_empty_last: bool = False) -> DataFrame:
@@ -129,16 +129,13 @@ def repaired_result_lines(files: DataFrame) -> DataFrame:
     That is: a byte-order mark, padding, the case of names, decimal commas and an empty last field.
     """
     chosen = route_files(files).where(F.col("table_name") != ELEMENTS_TABLE)
-    unmarked = chosen.withColumn("content", F.expr("if(startswith(content, '\ufeff'), substring(content, 2), content)"))
-    plain_names = F.transform("header", lambda name: ascii_lower(F.btrim(name, F.lit(" \t\n\v\f\r"))))
-    placed = (
-        with_header(unmarked, keep_empty_last=True)
-        .withColumn("header", plain_names)
-        .withColumn("places", positions("header", (field.header.lower() for field in ENVELOPE_FIELDS)))
-    )
+    # The mark is no part of a data line, so it only has to leave the header.
+    names = F.split(F.regexp_replace(ascii_lower(F.substring_index("content", "\n", 1)), r"\A\ufeff", ""), ";")
+    headed = chosen.withColumn("header", F.transform(names, lambda name: F.btrim(name, F.lit(string.whitespace))))
+    placed = headed.withColumn("places", positions("header", (field.header.lower() for field in ENVELOPE_FIELDS)))
     by_name = ", ".join(f"get(written, places[{index}])" for index in range(len(ENVELOPE_FIELDS)))
     lines = (
-        file_lines(placed, *FILE_KEY, "places", keep_empty_last=True)
+        file_lines(placed, *FILE_KEY, "places", keep_empty_last=True, spread=True)
         .where("line_no > 1")
         .withColumn("written", F.expr("if(reason IS NULL, split(replace(record, ',', '.'), ';'), NULL)"))
         .selectExpr(*FILE_KEY, "line_no", "line_text", "reason", f"array({by_name}) AS fields")
@@ -154,9 +151,9 @@ def inferred_files(files: DataFrame) -> DataFrame:
 
 def inferred_cells(files: DataFrame) -> DataFrame:
     """One row per field of the inferred tables: a number where column type and field allow it, else its text."""
-    usable = inferred_files(files).withColumn("content", F.when(~repeats_a_name(F.col("header")), F.col("content")))
+    tables = inferred_files(files).withColumn("skipped", F.when(repeats_a_name(F.col("header")), "repeated_header"))
     cells = (
-        file_lines(usable, *FILE_KEY, "header", "declared_types")
+        file_lines(tables, *FILE_KEY, "skipped", "header", "declared_types", spread=True)
         .selectExpr("*", "posexplode(if(reason IS NULL, split(record, ';'), NULL)) AS (place, field)")
         .withColumn("number_value", F.when(F.expr("declared_types[place] != 'TEXT'"), strict_number(F.col("field"))))
     )

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import each
 from loadcrest.layouts import BAR, LONGITUDINAL, METRICS, SHELL
-from loadcrest.operators.elements import agreed_types, identified
-from loadcrest.operators.maxima import ROW_IDENTITY, envelope, with_readings, without_copies
+from loadcrest.operators.elements import agreed_types
+from loadcrest.operators.maxima import ROW_IDENTITY, envelope, identified, with_readings, without_copies
 from loadcrest.runtime.shared import checkpoint
 
 # Features are held below this, so that one overflowed result cannot make a whole model infinite.

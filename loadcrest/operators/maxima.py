@@ -28,6 +28,11 @@ def with_readings(rows: DataFrame, measures: Sequence[str], nulls: NullRule = "i
     return rows.withColumns({name: F.expr(_READINGS[nulls].format(identifier(name))) for name in measures})
 
 
+def identified(rows: DataFrame) -> DataFrame:
+    """The rows that name an element."""
+    return rows.where("elem_id IS NOT NULL")
+
+
 def has_keys() -> Column:
     """Whether a result row names both its element and its load set."""
     return F.expr("elem_id IS NOT NULL AND set_n IS NOT NULL")

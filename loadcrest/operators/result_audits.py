@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import bitmask, each, stacked
 from loadcrest.layouts import AREAS, METRICS, SHELL
-from loadcrest.operators.elements import first_definitions, identified
-from loadcrest.operators.maxima import ROW_IDENTITY, has_keys, with_readings
+from loadcrest.operators.elements import first_definitions
+from loadcrest.operators.maxima import ROW_IDENTITY, has_keys, identified, with_readings
 from loadcrest.operators.skew import lookup
 from loadcrest.runtime.shared import checkpoint
 

@@ -1,17 +1,20 @@
-"""Jobs that send databases through semicolon files and back, to show what the format does to them."""
+"""Jobs that guard the hand-over of an envelope: what the file format, hand edits and newer results change in it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.functions.names import database_part, table_part
-from loadcrest.operators import exports, imports
+from loadcrest.layouts import ENVELOPE_FILE, ENVELOPE_TABLE
+from loadcrest.operators import exports, folder_envelopes, folder_reports, imports
 from loadcrest.operators.cell_changes import changed_cells
+from loadcrest.operators.issued_envelopes import changes_since_issue, shortfalls
 from loadcrest.plans.databases import build_summed_envelope_database
 from loadcrest.plans.exports import publish_export
 from loadcrest.plans.imports import publish_import
+from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.store import Store, replace
 from loadcrest.sources.folders import fetch_files
-from loadcrest.sources.tables import read_csv_files, read_database_files
+from loadcrest.sources.tables import open_database_files, read_csv_files, read_database_files
 
 
 def _written_databases(store: Store) -> DataFrame:
@@ -67,3 +70,20 @@ def build_export_import_cycle(
         publish_import(by_origin, imported, keep_empty_last)
     store.publish(changes=replace(changed_cells(originals, _written_databases(imported))))
     return store.read("changes")
+
+
+def envelope_changes_since_issue(spark: SparkSession, source: str) -> DataFrame:
+    """Compare the Envelope.db lying in each folder with what its results give now, before a rebuild replaces it."""
+    databases = open_database_files(spark, source)
+    summaries = checkpoint(folder_envelopes.element_summaries(databases.load_all()))
+    verdicts = checkpoint(folder_envelopes.folder_verdicts(summaries))
+    current = folder_envelopes.envelope_table(folder_envelopes.accepted_elements(summaries, verdicts))
+    issued_files = databases.load(databases.listing.where(F.col("file_name") == ENVELOPE_FILE))
+    return changes_since_issue(issued_files, current, verdicts)
+
+
+def edits_below_demand(spark: SparkSession, source: str) -> DataFrame:
+    """Find hand edits that leave an envelope with less steel than the result files of its folder require."""
+    csv_files = read_csv_files(spark, source)
+    edited = imports.standard_table_lines(csv_files, ENVELOPE_TABLE).where("reason IS NULL")
+    return shortfalls(edited, folder_reports.report_entries(folder_reports.analyze_csv_files(csv_files)))

@@ -1,4 +1,4 @@
-"""Semicolon-separated files as numbered lines. Nothing here shuffles."""
+"""Semicolon-separated files as numbered lines."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from loadcrest.functions.delimited import clean_record, field_count, split_fields
 from loadcrest.functions.names import ascii_lower, database_part, table_part, without_suffix
 from loadcrest.functions.numbers import field_type
-from loadcrest.layouts import STANDARD_TABLES
+from loadcrest.layouts import FILE_KEY, STANDARD_TABLES
+
+LARGE_FILE_BYTES = 2 << 20
+_LINES_PER_DEAL = 2048
 
 
 def route_files(files: DataFrame) -> DataFrame:
@@ -49,13 +52,28 @@ def repeats_a_name(header: Column) -> Column:
     return F.array_size(F.array_distinct(folded)) < F.array_size(header)
 
 
-def file_lines(files: DataFrame, *keep: str, keep_empty_last: bool = False) -> DataFrame:
+def file_lines(files: DataFrame, *keep: str, keep_empty_last: bool = False, spread: bool = False) -> DataFrame:
     """One row per line of files that have a ``header``: the ``keep`` columns and four more.
 
     ``line_no`` counts from 1, ``line_text`` is the line without its LF, and ``record`` its cleaned fields
     joined by ';'. ``reason`` is null for a data line with the header's field count, and otherwise 'header',
-    'blank', 'lost_last_field' or 'field_count'. Every file gives a 'header' row, even without content.
+    'blank', 'lost_last_field' or 'field_count'. Every file gives a 'header' row, and nothing more if it has no
+    content or a reason in a kept ``skipped`` column.
+
+    ``spread`` deals the lines of large files out to all tasks, for jobs that go on to convert every field. It
+    costs a second scan, which is far cheaper than shuffling the small files too.
     """
+    content = F.expr("if(skipped IS NULL, content, NULL)" if "skipped" in keep else "content")
+    body = F.coalesce(without_suffix(content, "\n"), F.lit(""))
+    sized = files.selectExpr(
+        *keep, "content", "array_size(header) AS width", f"octet_length(content) > {LARGE_FILE_BYTES} AS is_large"
+    )
+    lines = sized.select(
+        *keep, "width", "is_large", F.posexplode(F.split(body, "\n")).alias("line_offset", "line_text")
+    )
+    if spread:
+        dealt = lines.where("is_large").repartition(*FILE_KEY, F.expr(f"line_offset DIV {_LINES_PER_DEAL}"))
+        lines = lines.where("is_large IS NOT TRUE").union(dealt)
     text = F.col("line_text")
     shortfall = F.col("width") - field_count(text, keep_empty_last)
     lost_last_field = F.lit(not keep_empty_last) & text.endswith(";") & (shortfall == 1)
@@ -64,15 +82,5 @@ def file_lines(files: DataFrame, *keep: str, keep_empty_last: bool = False) -> D
         .when(text == "", "blank")
         .when(shortfall != 0, F.when(lost_last_field, "lost_last_field").otherwise("field_count"))
     )
-    body = F.coalesce(without_suffix(F.col("content"), "\n"), F.lit(""))
-    return (
-        files.select(*keep, "content", F.array_size("header").alias("width"))
-        .select(*keep, "width", F.posexplode(F.split(body, "\n")).alias("line_offset", "line_text"))
-        .select(
-            *keep,
-            F.expr("line_offset + 1L AS line_no"),
-            "line_text",
-            clean_record(text, keep_empty_last).alias("record"),
-            reason.alias("reason"),
-        )
-    )
+    record = clean_record(text, keep_empty_last).alias("record")
+    return lines.select(*keep, F.expr("line_offset + 1L AS line_no"), "line_text", record, reason.alias("reason"))

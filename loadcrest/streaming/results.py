@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadcrest.functions.columns import each
 from loadcrest.layouts import AREAS, METRICS, REPORT_KEYS, SHEAR_SUMS
-from loadcrest.operators.elements import definition, first_definitions, identified, shell_ids
+from loadcrest.operators.elements import definition, first_definitions, shell_ids
 from loadcrest.operators.envelopes import any_metric, in_standard_layout, with_shear_sums
-from loadcrest.operators.maxima import ROW_IDENTITY, envelope, has_keys
+from loadcrest.operators.maxima import ROW_IDENTITY, envelope, has_keys, identified
 from loadcrest.operators.reports import source_report
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.store import Change, Store, append, upsert

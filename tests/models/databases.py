@@ -136,6 +136,20 @@ def build_summed_envelope_database(dataset):
     return _envelopes(dataset, summed=True)
 
 
+def envelope_changes_since_issue(dataset):
+    issued = defaultdict(list)
+    for table in tables(dataset, outputs=True):
+        for row in table.rows if (table.file, table.name) == ("Envelope.db", "Enveloped Reinforcement") else ():
+            if isinstance(row.get("elemId"), int):
+                issued[table.folder, row["elemId"]].append([_values(row)])
+    current = {(row[0], row[2]): row[4:] for row in build_envelope_database(dataset)}
+    folders = {row[0] for row in verify_folder_elements(dataset) if row[1] == "ok"} & {key[0] for key in issued}
+    for key in (key for key in issued.keys() | current.keys() if key[0] in folders):
+        for (name, old), new in zip(_maxima(issued[key]).items(), current.get(key, [None] * len(METRIC_HEADERS))):
+            if old != new:
+                yield *key, name.lower(), old, new, old is None or new is not None and new > old
+
+
 def stream_database_drop_folder(dataset):
     for key, rows in _rows_by_element(dataset, False).items():
         yield *key, len({file for file, *_ in rows}), *_maxima(rows).values()

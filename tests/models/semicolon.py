@@ -5,7 +5,7 @@ from functools import cache
 from itertools import zip_longest
 from typing import NamedTuple
 
-from loadcrest.layouts import ELEMENTS_TABLE, ENVELOPE_FIELDS, ENVELOPE_TABLE, STANDARD_TABLES
+from loadcrest.layouts import AREA_HEADERS, ELEMENTS_TABLE, ENVELOPE_FIELDS, ENVELOPE_TABLE, STANDARD_TABLES
 from tests.models import scalars
 from tests.models.scalars import at, fields_of, folded, whole
 from tests.support import read_rows
@@ -140,6 +140,14 @@ def analyze_csv_results(dataset):
     return [(*key, *max(own, key=lambda offer: offer[0])) for key, own in offers.items()]
 
 
+def edits_below_demand(dataset):
+    demands = {entry[:3]: entry[3:] for entry in analyze_csv_results(dataset)}
+    for folder, db, _, element, _, *values in import_envelope_csv(dataset):
+        for name, value in zip(AREA_HEADERS, values):
+            if (demand := demands.get((folder, element, name))) and (value or 0) < demand[0]:
+                yield folder, db, element, name, value, *demand
+
+
 def csv_header_position_audit(dataset):
     for file in _named(dataset):
         if file.table in STANDARD_TABLES and file.content:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from loadcrest.operators import beams, contraction, governing
 from loadcrest.operators.skew import HOT_KEY_SETTING, lookup
-from loadcrest.plans import envelopes, insights, reports
+from loadcrest.plans import envelopes, imports, insights, reports
+from loadcrest.sources.semicolon import LARGE_FILE_BYTES
 from loadcrest.sources.tables import read_beam_links, read_results
 from tests.expectations import check_result, running_checks
 from tests.models import structures
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, make_dataset, settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -60,6 +61,16 @@ def test_rankings_carry_an_element_across_batches(spark, awkward_data):
         check_result(insights.top_three_load_cases(spark, awkward_data), awkward_data, "top_three_load_cases")
 
 
+def test_the_lines_of_a_large_file_are_converted_by_several_tasks(spark, tmp_path):
+    large = "n;note\n" + "".join(f"{n};{'x' * 100}\n" for n in range(LARGE_FILE_BYTES // 100))
+    files = [{"file_name": "a_Large.csv", "content": large}, {"file_name": "a_Small.csv", "content": "n\n1"}]
+    source = make_dataset(tmp_path, csv_files=files)
+    with settings(spark, AS_IF_LARGE):
+        cells = imports.import_inferred_tables(spark, source)
+        check_result(cells, source, "import_inferred_tables")
+        assert cells.where("file_name = 'a_Large.csv'").select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_meshes_larger_than_a_slice(spark, awkward_data):
     links, results = read_beam_links(spark, awkward_data), read_results(spark, awkward_data)
     assert_rows(beams.frames(links, slice_rows=24), structures.beam_frames(awkward_data))
