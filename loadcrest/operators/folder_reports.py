@@ -48,7 +48,7 @@ def _with_bundles(tables: DataFrame) -> DataFrame:
 
 def _governing(rows: DataFrame, reading: Callable[[Column], Column]) -> DataFrame:
     """The greatest ``reading(place)`` per folder, element and column, ties going to the lowest ``origin``."""
-    # A skip is given a single empty cell, so that it comes out of the aggregation as a row of its own.
+    # A skip is given a single stand-in cell, so that it comes out of the aggregation as a row of its own.
     chosen = """CASE
         WHEN skip IS NOT NULL THEN array(named_struct('name', '', 'places', array(0)))
         WHEN elem_id IS NOT NULL THEN bundles

@@ -1,7 +1,7 @@
 """Edited semicolon files as database rows.
 
-Every function returns all data lines with a ``reason`` that is null for the lines that load, so that nothing
-is lost unseen. Keys are enforced within one file, so no group is larger than a value that Spark already holds.
+Lines that cannot load are marked with a ``reason`` rather than filtered out, so that jobs can quarantine them.
+Keys are enforced within one file, so no group is larger than a value that Spark already holds.
 """
 
 import string

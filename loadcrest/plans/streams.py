@@ -1,13 +1,14 @@
-"""Jobs that run a dataset's tables through the streaming pipelines and stop once they have caught up.
+"""Jobs that run a dataset's tables through the streaming queries and stop once they have caught up.
 
 Run again with the same ``output``, a job resumes from its saved progress and takes in only new files. To keep
-a pipeline running, use ``loadcrest.streaming`` directly.
+a query running, use ``loadcrest.streaming`` directly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcrest.layouts import AREAS, METRICS, SHEAR
 from loadcrest.operators.reports import REPORT_INPUT
+from loadcrest.runtime.session import concurrently
 from loadcrest.sinks.store import Store
 from loadcrest.sources.tables import read_elements
 from loadcrest.streaming import files, results
@@ -61,8 +62,11 @@ def stream_results_await_elements(
 ) -> DataFrame:
     """Keep an ``envelope`` while definitions stream in too, holding early results and withdrawing conflicts."""
     store = Store(spark, output)
-    rows = replay_table(spark, source, "result_rows", store, batches, ["elem_id", *AREAS])
-    definitions = replay_table(spark, source, "element_rows", store, batches)
+    rows, definitions = concurrently(
+        spark,
+        lambda: replay_table(spark, source, "result_rows", store, batches, ["elem_id", *AREAS]),
+        lambda: replay_table(spark, source, "element_rows", store, batches),
+    )
     wait_for(results.track_results_and_elements(rows, definitions, store))
     return store.read("envelope")
 

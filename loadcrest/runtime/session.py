@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job over wide tables compiles more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

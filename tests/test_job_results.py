@@ -2,7 +2,9 @@
 
 import pytest
 
+from loadcrest.sources.tables import SCHEMAS
 from tests.expectations import JOBS, MODELS, STATEMENTS, running_checks
+from tests.support import make_dataset
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +20,17 @@ def test_job_returns_what_it_should(checks, dataset, job):
     assert checks[dataset, job].result() > 0
 
 
+def test_jobs_that_look_at_their_data_before_planning_cope_with_empty_tables(spark, tmp_path):
+    empty = make_dataset(tmp_path, **{table: [] for table in SCHEMAS})
+    jobs = [
+        "build_envelope_database", "analyze_sources_resumable", "import_csv_to_databases", "metric_presence",
+        "load_set_gaps", "covering_load_sets", "beam_frames", "beam_member_diagram", "stream_envelope_wide",
+    ]
+    with running_checks(spark, ((empty, job) for job in jobs)) as running:
+        assert all(check.result() == 0 for check in running.values())
+    assert all(job(spark, empty).isEmpty() for name, job in JOBS.items() if name.startswith("learn_"))
+
+
 def test_only_estimates_models_and_the_hand_over_are_tested_elsewhere():
     others = JOBS.keys() - STATEMENTS.keys() - MODELS.keys()
     assert {job for job in others if not job.startswith(("approx_", "learn_"))} == {"build_export_import_cycle"}
