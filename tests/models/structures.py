@@ -69,7 +69,7 @@ def beam_member_diagram(dataset):
             top = {node: values.get((link, f"as1t{end}"), [None])[-1] for node, end in zip(links[link], "ij")}
             (leaving,) = top.keys() - {entry}
             yield link, lowest, place, entry, leaving, top[entry], top[leaving]
-            link, entry = min(touching[leaving] - {link}, default=None), leaving
+            link, entry = next((other for other in touching[leaving] if other != link), None), leaving
 
 
 def covering_load_sets(dataset, picks: int = 20):
