@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest.operators.skew import lookup
@@ -40,12 +40,17 @@ def _contract(
     return passes
 
 
+def _sliced(pieces: DataFrame, slices: int, *order: str | Column) -> DataFrame:
+    """Ranges of ``order``. A single slice needs no pass to sample their bounds."""
+    return pieces.repartitionByRange(slices, *order) if slices > 1 else pieces.repartition(1)
+
+
 def _per_slice(work: Callable[[pa.Table], dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if filled := [batch for batch in batches if len(batch)]:
         yield from pa.table(work(pa.Table.from_batches(filled))).to_batches(1 << 16)
 
 
-def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For items 0 to size - 1, the lowest item that the given pairs connect each one to."""
     root = np.arange(size)
     while len(left):
@@ -65,7 +70,7 @@ def _label_nodes(seed: int, edges: pa.Table) -> dict:
     priority = (priority ^ (priority >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
     _, first_seen, index = np.unique(priority, return_index=True, return_inverse=True)
     nodes = ends[first_seen]
-    root = _lowest_connected(len(nodes), index[: len(edges)], index[len(edges) :])
+    root = lowest_connected(len(nodes), index[: len(edges)], index[len(edges) :])
     return {"node": nodes, "visiting": first_seen >= len(edges), "label": nodes[root]}
 
 
@@ -78,7 +83,7 @@ def connected_components(edges: DataFrame, first: str, second: str, slice_rows:
 
     def merge(pieces: DataFrame, slices: int, seed: int) -> DataFrame:
         # Ranges also cut through the neighbours of one node, so a hub is shared by several slices.
-        sliced = pieces.repartitionByRange(slices, "node", "neighbour")
+        sliced = _sliced(pieces, slices, "node", "neighbour")
         labelled = sliced.mapInArrow(
             partial(_per_slice, partial(_label_nodes, seed)), "node bigint, visiting boolean, label bigint"
         )
@@ -128,7 +133,7 @@ def _join_segments(segments: pa.Table) -> dict:
     partner = np.full(len(end), -1)
     partner[left], partner[right] = right, left
 
-    root = _lowest_connected(len(ids), left // 2, right // 2)
+    root = lowest_connected(len(ids), left // 2, right // 2)
     is_ring = np.bincount(root[end[partner < 0] // 2], minlength=len(ids))[root] == 0
     ring_heads = 2 * np.unique(root[is_ring])
     partner[partner[ring_heads]] = -1
@@ -176,7 +181,7 @@ def order_chains(links: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
         # Each segment goes to one of its open nodes at random, where its neighbour may have gone too.
         prefers_head = f"tail IS NULL OR xxhash64(head, {seed}) < xxhash64(tail, {seed})"
         meeting_point = F.expr(f"coalesce(if({prefers_head}, head, NULL), tail, segment)")
-        sliced = segments.repartitionByRange(slices, meeting_point)
+        sliced = _sliced(segments, slices, meeting_point)
         return sliced.mapInArrow(partial(_per_slice, _join_segments), _JOINED_DDL)
 
     def unfinished(joined: DataFrame) -> DataFrame:
