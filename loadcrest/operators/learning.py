@@ -1,4 +1,10 @@
-"""Models that fill gaps in solver output or simplify it for construction, trained with Spark MLlib."""
+"""Models that fill gaps in solver output or simplify it for construction, trained with Spark MLlib.
+
+Every finite value counts as it is, however great. An infinite one, which a solver writes when it overflows, teaches
+nothing; each model says what it predicts for such rows.
+"""
+
+import sys
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
@@ -13,8 +19,7 @@ from loadcrest.operators.elements import agreed_types
 from loadcrest.operators.maxima import ROW_IDENTITY, envelope, identified, with_readings, without_copies
 from loadcrest.runtime.shared import checkpoint
 
-# Features are held below this, so that one overflowed result cannot make a whole model infinite.
-_LARGEST_FEATURE = "1e100"
+_LARGEST_FINITE = f"{sys.float_info.max}D"
 
 # How one direction compares with the other. Shells carry load both ways, bars mostly one way.
 _DIRECTION_SHARES = (
@@ -33,16 +38,27 @@ def _role(label: str) -> Column:
 
 
 def reinforcement_groups(results: DataFrame, groups: int = 8, seed: int = 1) -> DataFrame:
-    """Cluster elements by their longitudinal envelope, and give each group a layout that suffices for all of it."""
+    """Cluster elements by their longitudinal envelope, and give each group a layout that suffices for all of it.
+
+    Elements with an infinite value form the last group, so that no other element gets an infinite layout.
+    """
     maxima = envelope(identified(results), ["elem_id"], LONGITUDINAL)
     profiles = checkpoint(maxima.select("elem_id", *each("greatest({0}, 0D)", LONGITUDINAL)))
-    points = profiles.withColumn("features", _features([f"least({name}, {_LARGEST_FEATURE})" for name in LONGITUDINAL]))
+    peak = f"greatest({', '.join(LONGITUDINAL)})"
+    is_finite = f"{peak} <= {_LARGEST_FINITE}"
+    greatest, overflowed = profiles.selectExpr(f"max(if({is_finite}, {peak}, 0))", f"any(NOT {is_finite})").first()
+    # One unit for all columns changes no grouping, and keeps squared distances from overflowing.
+    unit = greatest or 1.0
+    points = profiles.where(is_finite).withColumn("features", _features([f"{name} / {unit}D" for name in LONGITUDINAL]))
     # MLlib fails when asked for more groups than there are different points.
-    groups = points.select("features").distinct().limit(groups).count()
-    if groups < 2:
+    learned = points.select("features").distinct().limit(groups - bool(overflowed)).count()
+    if learned < 2:
         assigned = points.withColumn("prediction", F.lit(0))
     else:
-        assigned = KMeans(k=groups, seed=seed, maxIter=10, tol=0.01).fit(points).transform(points)
+        assigned = KMeans(k=learned, seed=seed, maxIter=10, tol=0.01 / unit).fit(points).transform(points)
+    if overflowed:
+        apart = profiles.where(f"NOT {is_finite}").withColumn("prediction", F.lit(learned))
+        assigned = assigned.drop("features").unionByName(apart)
     members = assigned.withColumn("group_no", F.expr("prediction + 1L"))
     # One row per group, so safe to broadcast.
     layouts = members.groupBy("group_no").agg(F.count("*").alias("group_size"), *each("max({0})", LONGITUDINAL))
@@ -52,13 +68,17 @@ def reinforcement_groups(results: DataFrame, groups: int = 8, seed: int = 1) ->
 
 
 def suggest_element_types(results: DataFrame, element_rows: DataFrame, seed: int = 1) -> DataFrame:
-    """Predict for every solved element whether it is a bar or a shell, from its metrics alone."""
+    """Predict for every solved element whether it is a bar or a shell, from its metrics alone.
+
+    Negative failure codes and infinite values count as missing.
+    """
     means = identified(results).groupBy("elem_id").agg(
-        *each(f"avg(if({{0}} BETWEEN 0 AND {_LARGEST_FEATURE}, {{0}}, NULL))", METRICS)
+        *each(f"avg(if({{0}} BETWEEN 0 AND {_LARGEST_FINITE}, {{0}}, NULL))", METRICS)
     )
     known = agreed_types(element_rows).where(F.col("elem_type").isin(BAR, SHELL)).toDF("elem_id", "known_type")
     shares = [f"try_divide({second}, {first} + {second})" for second, first in _DIRECTION_SHARES]
-    values = F.expr(f"array({', '.join(f'nvl({value}, -1D)' for value in (*METRICS, *shares))}) AS values")
+    filled = (f"if({value} <= {_LARGEST_FINITE}, {value}, -1D)" for value in (*METRICS, *shares))
+    values = F.expr(f"array({', '.join(filled)}) AS values")
     elements = checkpoint(means.join(known, "elem_id", "left").select("elem_id", "known_type", values))
     elements = elements.withColumns({"role": _role("known_type"), "features": array_to_vector("values")})
     train = elements.where("role = 'train'").withColumn("label", F.expr(f"double(known_type = {SHELL})"))
@@ -75,21 +95,23 @@ def estimate_crack_widths(results: DataFrame) -> DataFrame:
     """Predict ``crack1i`` from the required steel, for every row with valid top and bottom steel at end i.
 
     Crack width grows ever more slowly with steel, so the model is a quadratic in the logarithms of those two
-    areas. Least squares solves it exactly, without iterating.
+    areas. Least squares solves it exactly, without iterating. A row with infinite steel is predicted as if it had the
+    greatest finite amount.
     """
     used = ["as1ti", "as1bi", "crack1i"]
     valid = with_readings(identified(results), used).where("as1ti >= 0 AND as1bi >= 0")
-    top, bottom = (F.expr(f"log1p(least({name}, {_LARGEST_FEATURE}))") for name in used[:2])
+    top, bottom = (F.expr(f"log1p(least({name}, {_LARGEST_FINITE}))") for name in used[:2])
     rows = (
         checkpoint(without_copies(valid, "elem_id", *used))
         .withColumns({"role": _role("crack1i"), "top": top, "bottom": bottom})
         .withColumn("features", _features(["top", "bottom", "top * top", "top * bottom", "bottom * bottom"]))
     )
-    train = rows.where(f"role = 'train' AND abs(crack1i) < {_LARGEST_FEATURE}")
-    if train.isEmpty():
-        predicted = rows.withColumn("prediction", F.lit(0.0))
+    train = rows.where(f"role = 'train' AND greatest(as1ti, as1bi, abs(crack1i)) <= {_LARGEST_FINITE}")
+    # Widths are learned as shares of the greatest, so that their squares cannot overflow.
+    if unit := train.selectExpr("max(abs(crack1i))").first()[0]:
+        model = LinearRegression(solver="normal", regParam=1e-6).fit(train.withColumn("label", F.col("crack1i") / unit))
+        predicted = model.transform(rows).withColumn("prediction", F.col("prediction") * unit)
     else:
-        predicted = LinearRegression(labelCol="crack1i", solver="normal", regParam=1e-6).fit(train).transform(rows)
-    return predicted.selectExpr(
-        *ROW_IDENTITY, "elem_id", "crack1i", "role", "greatest(prediction, 0D) AS predicted_crack1i"
-    )
+        predicted = rows.withColumn("prediction", F.lit(0.0))
+    width = f"least(greatest(prediction, 0D), {_LARGEST_FINITE}) AS predicted_crack1i"
+    return predicted.selectExpr(*ROW_IDENTITY, "elem_id", "crack1i", "role", width)

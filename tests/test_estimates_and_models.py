@@ -122,7 +122,13 @@ def test_every_valid_row_gets_a_role_and_a_crack_width(spark, awkward_data):
     assert_rows(predicted.where("predicted_crack1i BETWEEN 0 AND 1e300").drop("predicted_crack1i"), expected)
 
 
-@pytest.mark.parametrize("value", [0.0, 2.0, float("inf")])
+def test_huge_values_are_grouped_as_they_are_and_infinite_ones_apart(spark, tmp_path):
+    values = [1e200, 1e200, 5e200, 9e200, float("inf")]
+    source = make_dataset(tmp_path, result_rows=[{"elem_id": n, "as1ti": value} for n, value in enumerate(values)])
+    assert_rows(insights.learn_reinforcement_groups(spark, source).select("elem_id", "as1ti"), enumerate(values))
+
+
+@pytest.mark.parametrize("value", [0.0, 2.0, 1e200, float("inf")])
 def test_models_cope_with_a_single_kind_of_row(spark, tmp_path, value):
     source = make_dataset(
         tmp_path,
