@@ -26,6 +26,12 @@ def source_report(results: DataFrame, measures: Sequence[str] = AREAS, nulls: Nu
     return won.withColumnsRenamed({"elem_id": "element_id", "set_n": "source_set_n"}).select(*REPORT_COLUMNS)
 
 
+def input_fingerprint(scope: Column) -> Column:
+    """An aggregate that changes with the result rows in ``scope``, but not with their order."""
+    values = (part for name in REPORT_INPUT for part in (F.col(name), F.col(name).isNull()))
+    return F.concat_ws("/", F.count_if(scope), F.sum(F.when(scope, F.xxhash64(*values).cast("decimal(28)"))))
+
+
 def custom_report(
     rows: DataFrame, element: str, load_set: str, source: str, measures: Sequence[str], nulls: NullRule = "zero"
 ) -> DataFrame:

@@ -25,8 +25,8 @@ def merge_element_registry(
 ) -> DataFrame:
     """Merge the definitions written from ``cutoff`` on into ``registry``: insert new elements, refuse changes.
 
-    Older rows found the registry if there is none yet. Publishes the batch's ``refused`` rows, and returns every
-    entry with its outcome. Entries remember the batch that brought them, so merging it again gives the same.
+    Older rows found the registry if there is none yet. Adds the rows that it turns down to ``refused``, and returns
+    every entry with its outcome. Entries remember the batch that brought them, so merging it again gives the same.
     """
     store = Store(spark, output)
     element_rows = read_elements(spark, source)
@@ -37,5 +37,7 @@ def merge_element_registry(
     unknown = elements.registry_entries(batch).join(stored, "elem_id", "left_anti")
     inserted = store.stage("registry", unknown.withColumn("batch", F.lit(cutoff)))
     registry = stored.union(store.read(inserted))
-    store.publish(registry=append(inserted), refused=replace(elements.refused_rows(registry, batch)))
-    return elements.merge_outcomes(registry, F.col("batch") == cutoff, batch, store.read("refused"))
+    refused = store.stage("refused", elements.refused_rows(registry, batch))
+    unlisted = store.read(refused).subtract(store.read("refused")) if "refused" in store else refused
+    store.publish(registry=append(inserted), refused=append(unlisted))
+    return elements.merge_outcomes(registry, F.col("batch") == cutoff, batch, store.read(refused))

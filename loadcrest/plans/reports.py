@@ -1,9 +1,10 @@
 """Jobs that make and maintain the source report of one large model from its landed result_rows."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.layouts import REPORT_COLUMNS, REPORT_KEYS
@@ -58,15 +59,22 @@ def envelope_report_custom_columns(
     return report.withColumns({name: F.col(name).cast("bigint") for name in narrow})
 
 
+def _withdrawn_earlier(store: Store) -> Column:
+    """Whether a row's database has been withdrawn from this store. Each withdrawal adds one suffix to its list."""
+    suffixes = store.read("withdrawn").collect() if "withdrawn" in store else []
+    return reduce(or_, (F.col("source_db").endswith(suffix) for (suffix,) in suffixes), F.lit(False))
+
+
 def merge_report_upsert(
     spark: SparkSession, source: str, output: str | None = None, *, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Merge the results written from ``cutoff`` on into the stored ``report``, where they are strictly greater.
 
-    Older rows are read only if there is no stored report yet. Returns every entry with its outcome.
+    Older rows are read only if there is no stored report yet, and those of withdrawn databases never. Returns every
+    entry with its outcome.
     """
     store = Store(spark, output)
-    results = read_results(spark, source)
+    results = read_results(spark, source).where(~_withdrawn_earlier(store))
     if "report" not in store:
         store.publish(report=replace(reports.source_report(results.where(written_before(cutoff)))))
     batch = reports.source_report(results.where(~written_before(cutoff)))
@@ -80,13 +88,20 @@ def append_report_runs(
 ) -> DataFrame:
     """Append to ``history`` one report per cutoff, on the rows written before it, and then one on all rows.
 
-    Runs are numbered from 1, and one that is already in the table is not appended again. Returns the table.
+    Each run is numbered after the last stored one. A run that has the same rows as the latest one of its cutoff is a
+    retry, and is not appended again. Returns the table.
     """
     store = Store(spark, output)
     results = read_results(spark, source)
-    for run_no, rows in enumerate([*(results.where(written_before(cutoff)) for cutoff in cutoffs), results], 1):
-        report = reports.source_report(rows).selectExpr(f"{run_no}L AS run_no", "*")
-        store.publish("run", run_no, history=append(report))
+    scopes = {f"run before {cutoff}": written_before(cutoff) for cutoff in cutoffs} | {"run on all": F.lit(True)}
+    fingerprints = results.agg(*map(reports.input_fingerprint, scopes.values())).first()
+    for (name, scope), fingerprint in zip(scopes.items(), fingerprints):
+        runs = {step: run_no for step, run_no in store.steps().items() if step.startswith("run")}
+        latest = max((step for step in runs if step.startswith(f"{name}: ")), key=runs.get, default=None)
+        if latest != (step := f"{name}: {fingerprint}"):
+            run_no = max(runs.values(), default=0) + 1
+            report = reports.source_report(results.where(scope)).selectExpr(f"{run_no}L AS run_no", "*")
+            store.publish(step, run_no, history=append(report))
     return store.read("history")
 
 
@@ -95,15 +110,19 @@ def withdraw_source_databases(
 ) -> DataFrame:
     """Withdraw the databases whose name ends with ``suffix`` from the stored ``report``, making it first if absent.
 
-    New maxima are sought only where a withdrawn database held one. Returns every entry with its outcome.
+    New maxima are sought only where a withdrawn database held one. The suffix joins the list ``withdrawn``, so
+    that those databases stay out. Returns every entry with its outcome.
     """
     store = Store(spark, output)
     results = read_results(spark, source)
     if "report" not in store:
         store.publish(report=replace(reports.source_report(results)))
-    stored, withdrawn = store.read("report"), F.col("source_db").endswith(suffix)
+    stored, withdrawn = store.read("report"), F.col("source_db").endswith(suffix) | _withdrawn_earlier(store)
     changes = checkpoint(reports.withdrawal_changes(stored, results, withdrawn))
-    store.publish(report=upsert(changes.where("outcome = 'replaced'").select(*REPORT_COLUMNS), REPORT_KEYS, changes))
+    store.publish(
+        report=upsert(changes.where("outcome = 'replaced'").select(*REPORT_COLUMNS), REPORT_KEYS, changes),
+        withdrawn=upsert(spark.range(1, numPartitions=1).select(F.lit(suffix).alias("suffix")), ["suffix"]),
+    )
     return stored.where(~withdrawn).selectExpr("*", "max_value AS previous_value", "'kept' AS outcome").union(changes)
 
 

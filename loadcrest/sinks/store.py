@@ -89,7 +89,11 @@ class Store:
 
     def done(self, step: str, number: int = 0) -> bool:
         """Whether this step, or one of the same name with a higher number, has been published."""
-        return self._current()["steps"].get(step, -1) >= number
+        return self.steps().get(step, -1) >= number
+
+    def steps(self) -> dict[str, int]:
+        """The latest number of every published step."""
+        return dict(self._current()["steps"])
 
     def folder(self, name: str) -> str | None:
         """Where a folder of files lies now or, for a table, the Parquet files of its latest change, if any."""
@@ -167,11 +171,24 @@ class Store:
         retired = staged
         if parts and change.retired is not None:
             retired = self.stage(f"{name}.retired", change.retired.select(*change.keys))
-        if change.keys and len(parts) >= self._compact_after:
+        if not change.keys:
+            parts = self._appended(name, parts, staged)
+        elif len(parts) >= self._compact_after:
             untouched = self.read(name).join(self.read(retired).select(*change.keys), change.keys, "left_anti")
-            parts, staged = [], self.stage(name, self.read(staged).unionByName(untouched))
-        part = {"rows": staged.path, "retired": retired.path}
-        return entry | {"schema": staged.schema.jsonValue(), "keys": list(change.keys), "parts": [*parts, part]}
+            parts = [{"rows": self.stage(name, self.read(staged).unionByName(untouched).orderBy(*change.keys)).path}]
+        else:
+            parts = [*parts, {"rows": staged.path, "retired": retired.path}]
+        return entry | {"schema": staged.schema.jsonValue(), "keys": list(change.keys), "parts": parts}
+
+    def _appended(self, name: str, parts: list[dict], staged: Staged, level: int = 0) -> list[dict]:
+        """Add a part unless it is empty. Parts merge like the digits of a counter, so rows are seldom rewritten."""
+        if parts and self.read(staged).isEmpty():
+            return parts
+        peers = [part["rows"] for part in parts if part.get("level", 0) == level]
+        if not peers or len(peers) + 1 < self._compact_after:
+            return [*parts, {"rows": staged.path, "level": level}]
+        merged = self.stage(name, self._scan(staged.schema, [*peers, staged.path]))
+        return self._appended(name, parts[: -len(peers)], merged, level + 1)
 
     def _scan(self, schema: StructType, folders: Sequence[str | None]) -> DataFrame:
         if existing := [paths.as_pattern(f"{self.root}/{folder}") for folder in folders if folder]:

@@ -57,6 +57,18 @@ def test_upserts_and_deletions_with_and_without_compaction(spark, frame, tmp_pat
     assert earlier.count() == 4
 
 
+def test_appended_parts_stay_few_and_empty_ones_are_left_out(spark, tmp_path):
+    store, counts = Store(spark, tmp_path, compact_after=3), []
+    for number in range(10):
+        store.publish(table=append(spark.range(number, number + 1, numPartitions=1)))
+        counts.append(len({Path(file).parent for file in store.read("table").inputFiles()}))
+    assert counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    before = set(store.read("table").inputFiles())
+    store.publish(table=append(spark.range(0)))
+    assert set(store.read("table").inputFiles()) == before
+    assert_rows(store.read("table"), zip(range(10)))
+
+
 def test_one_pass_fills_several_tables(spark, frame, tmp_path):
     store, key = Store(spark, tmp_path), F.col("key")
     low, high, none = store.stage_split(
