@@ -4,7 +4,7 @@ A shell needs shear steel for both directions at once. Adding their separate max
 the two may come from different load sets, so the *summed* envelope takes the maximum of the row-wise sum.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ from loadcrest.operators.maxima import ROW_ORIGIN, envelope, identified, peaks,
 ENVELOPE_COLUMNS = ("set_n", "elem_id", "elem_type", *METRICS)
 
 
-def with_shear_sums(rows: DataFrame) -> DataFrame:
-    """Add ``shear_sum_i`` and ``shear_sum_j``: both shear directions of one row, null and NaN counting 0."""
-    terms = {end: [f"coalesce(nanvl({name}, NULL), 0D)" for name in pair] for end, pair in SHEAR_PAIRS.items()}
+def with_shear_sums(rows: DataFrame, pairs: Mapping[str, Sequence[str]] = SHEAR_PAIRS) -> DataFrame:
+    """Add ``shear_sum_i`` and so on for each pair: both shear directions of one row, null and NaN counting 0."""
+    terms = {end: [f"coalesce(nanvl({name}, NULL), 0D)" for name in pair] for end, pair in pairs.items()}
     return rows.withColumns({f"shear_sum_{end}": F.expr(" + ".join(pair)) for end, pair in terms.items()})
 
 
@@ -33,10 +33,12 @@ def in_standard_layout(maxima: DataFrame, *leading: str) -> DataFrame:
     return maxima.selectExpr(*leading, "1L AS set_n", *ENVELOPE_COLUMNS[1:])
 
 
-def with_summed_shear(maxima: DataFrame, is_shell: Column) -> DataFrame:
+def with_summed_shear(
+    maxima: DataFrame, is_shell: Column, pairs: Mapping[str, Sequence[str]] = SHEAR_PAIRS
+) -> DataFrame:
     """For shells, put the enveloped shear sum into direction 1 and zero into direction 2."""
     summed = {}
-    for end, (first, second) in SHEAR_PAIRS.items():
+    for end, (first, second) in pairs.items():
         summed[first] = F.when(is_shell, F.col(f"shear_sum_{end}")).otherwise(F.col(first))
         summed[second] = F.when(is_shell, 0.0).otherwise(F.col(second))
     return maxima.withColumns(summed)
@@ -54,13 +56,13 @@ def combine_envelopes(per_database: DataFrame) -> DataFrame:
     return combined.select("elem_id", "database_count", *METRICS, *SHEAR_SUMS)
 
 
-def model_envelope(results: DataFrame, elements: DataFrame, summed: bool = False) -> DataFrame:
-    """The envelope of ``elements`` (elem_id and elem_type, one row each) over all their results.
+def model_envelope(maxima: DataFrame, elements: DataFrame, summed: bool = False) -> DataFrame:
+    """The envelope of ``elements`` (elem_id and elem_type, one row each), from the ``partial_envelopes`` of results.
 
     An element appears if it has any value; a shell, whose shear sum is always known, if it has any result.
     """
     is_shell = F.col("elem_type") == SHELL
-    maxima = partial_envelopes(results).join(elements.select("elem_id", "elem_type"), "elem_id")
+    maxima = maxima.join(elements.select("elem_id", "elem_type"), "elem_id")
     maxima = maxima.where(any_metric() | is_shell)
     return in_standard_layout(with_summed_shear(maxima, is_shell) if summed else maxima)
 

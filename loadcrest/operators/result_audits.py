@@ -18,16 +18,25 @@ def _undefined_keys(child: DataFrame, parent: DataFrame, keys: Sequence[str]) ->
     return child.select(*keys).distinct().join(parent.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def foreign_key_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``child`` whose key is null or not in ``parent``. While such keys are few, no row is shuffled."""
-    return lookup(child, _undefined_keys(child, parent, keys), keys, "left_semi")
+def foreign_key_orphans(
+    child: DataFrame, parent: DataFrame, keys: Sequence[str], child_keys: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``child`` whose key is null or not in ``parent``. While such keys are few, no row is shuffled.
 
+    ``child_keys`` saves a scan where a smaller table is at hand that holds all keys of ``child``, null included.
+    """
+    return lookup(child, _undefined_keys(child if child_keys is None else child_keys, parent, keys), keys, "left_semi")
 
-def orphans(results: DataFrame, element_rows: DataFrame) -> DataFrame:
-    """Result rows that refer to no defined element, with the ``reason`` 'null_id' or 'unknown_element'."""
+
+def orphans(results: DataFrame, element_rows: DataFrame, solved: DataFrame | None = None) -> DataFrame:
+    """Result rows that refer to no defined element, with the ``reason`` 'null_id' or 'unknown_element'.
+
+    ``solved`` may list the elements that have results, as their envelope does.
+    """
     rows = results.select("source_db", "source_table", "table_ord", "row_ord", "elem_id", "set_n")
+    ids = None if solved is None else solved.select("elem_id").union(results.sparkSession.sql("SELECT NULL"))
     reason = F.expr("if(elem_id IS NULL, 'null_id', 'unknown_element')")
-    return foreign_key_orphans(rows, element_rows, ["elem_id"]).distinct().withColumn("reason", reason)
+    return foreign_key_orphans(rows, element_rows, ["elem_id"], ids).distinct().withColumn("reason", reason)
 
 
 def unsolved_elements(results: DataFrame, element_rows: DataFrame) -> DataFrame:

@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from loadcrest.layouts import PROPERTIES
 from loadcrest.operators import elements, envelopes, result_audits
 from loadcrest.runtime.session import concurrently
-from loadcrest.sinks.store import Change, Store, replace, upsert
+from loadcrest.runtime.shared import checkpoint
+from loadcrest.sinks.store import Staged, Store, replace, upsert
 from loadcrest.sources.tables import read_elements, read_results
 
 
-def _stage_envelope(results: DataFrame, verdicts: DataFrame, store: Store, summed: bool) -> dict[str, Change]:
-    verified, conflicts = store.stage_split(
+def _stage_elements(verdicts: DataFrame, store: Store) -> list[Staged]:
+    return store.stage_split(
         verdicts,
         elements=(F.col("verified"), ["elem_id", *PROPERTIES]),
         conflicts=(~F.col("verified"), elements.CONFLICT_COLUMNS),
     )
-    envelope = store.stage("envelope", envelopes.model_envelope(results, store.read(verified), summed))
-    return {"elements": replace(verified), "conflicts": replace(conflicts), "envelope": replace(envelope)}
 
 
 def envelope_wide(spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False) -> DataFrame:
@@ -31,12 +30,17 @@ def envelope_wide(spark: SparkSession, source: str, output: str | None = None, *
     verdicts = elements.verify_elements(element_rows)
     if strict:
         elements.require_verified(verdicts)
-    changes, orphans = concurrently(
+    (verified, conflicts), maxima = concurrently(
+        spark, lambda: _stage_elements(verdicts, store), lambda: checkpoint(envelopes.partial_envelopes(results))
+    )
+    envelope, orphans = concurrently(
         spark,
-        lambda: _stage_envelope(results, verdicts, store, summed=False),
-        lambda: store.stage("orphans", result_audits.orphans(results, element_rows)),
+        lambda: store.stage("envelope", envelopes.model_envelope(maxima, store.read(verified))),
+        lambda: store.stage("orphans", result_audits.orphans(results, element_rows, solved=maxima)),
+    )
+    store.publish(
+        elements=replace(verified), conflicts=replace(conflicts), envelope=replace(envelope), orphans=replace(orphans)
     )
-    store.publish(**changes, orphans=replace(orphans))
     return store.read("envelope")
 
 
@@ -51,7 +55,10 @@ def envelope_shell_summed(
     verdicts = elements.verify_elements(read_elements(spark, source))
     if strict:
         elements.require_verified(verdicts)
-    store.publish(**_stage_envelope(read_results(spark, source), verdicts, store, summed=True))
+    verified, conflicts = _stage_elements(verdicts, store)
+    maxima = envelopes.partial_envelopes(read_results(spark, source))
+    envelope = envelopes.model_envelope(maxima, store.read(verified), summed=True)
+    store.publish(elements=replace(verified), conflicts=replace(conflicts), envelope=replace(envelope))
     return store.read("envelope")
 
 
