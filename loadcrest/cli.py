@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from loadcrest import plans
 from loadcrest.errors import LoadcrestError
+from loadcrest.layouts import Conventions
 from loadcrest.runtime.session import build_session
 from loadcrest.sinks.store import Store, replace
 
@@ -36,6 +37,19 @@ def _publishes(job: Callable[..., DataFrame]) -> bool:
     return "output" in inspect.signature(job).parameters
 
 
+def _add_options(command: argparse.ArgumentParser, defaults: dict) -> None:
+    for option, default in defaults.items():
+        flag = "--" + option.replace("_", "-")
+        if isinstance(default, Conventions):
+            _add_options(command, default._asdict())
+        elif isinstance(default, bool):
+            command.add_argument(flag, action="store_true")
+        elif isinstance(default, tuple):
+            command.add_argument(flag, nargs="+", default=default, help="default: %(default)r")
+        else:
+            command.add_argument(flag, type=type(default), default=default, help="default: %(default)r")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadcrest", description="Envelope, trace, export and import solver results.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -47,14 +61,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="the folder to publish to (default: a new one in spark.checkpoint.dir)")
         if _publishes(job):
             command.add_argument("--keep-result", action="store_true", help="also publish the returned rows")
-        for option, default in (job.__kwdefaults__ or {}).items():
-            flag = "--" + option.replace("_", "-")
-            if isinstance(default, bool):
-                command.add_argument(flag, action="store_true")
-            elif isinstance(default, tuple):
-                command.add_argument(flag, nargs="+", default=default, help="default: %(default)r")
-            else:
-                command.add_argument(flag, type=type(default), default=default, help="default: %(default)r")
+        _add_options(command, job.__kwdefaults__ or {})
     return parser
 
 
@@ -62,6 +69,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, show the first rows of its result, and say where its outputs went."""
     options = vars(_parser().parse_args(arguments))
     job, source, keep_result = options.pop("job"), options.pop("source"), options.pop("keep_result")
+    if options.keys() >= set(Conventions._fields):
+        options["names"] = Conventions(*map(options.pop, Conventions._fields))
     spark = build_session()
     try:
         store = Store(spark, options.pop("output"))

@@ -58,11 +58,20 @@ def leading_integer(text: Column) -> Column:
     return F.regexp_extract(text, r"\A\s*+([+-]?\d++)", 1).try_cast("bigint")
 
 
+def key_number(text: Column) -> Column:
+    """The one spelling of the number that a database keeps for a key field; null if the field is no number.
+
+    That is an integer's digits if the field is whole or rounds to a whole double within 64 bits, else a real.
+    """
+    real = strict_number(text)
+    rounded = F.when((real >= -(2.0**63)) & (real < 2.0**63) & (real == F.rint(real)), real.try_cast("bigint"))
+    spelt = F.replace(real.cast("string"), F.lit("Infinity"), F.lit("1E999"))
+    return F.coalesce(F.coalesce(whole_number(text), rounded).cast("string"), spelt)
+
+
 def comparison_key(text: Column) -> Column:
     """A string that is equal for fields that a database would treat as one key: '07', '7.0' and ' 7'."""
-    return F.coalesce(
-        whole_number(text).cast("string"), strict_number(text).cast("string"), F.concat(F.lit("'"), text)
-    )
+    return F.coalesce(key_number(text), F.concat(F.lit("'"), text))
 
 
 def field_type(text: Column) -> Column:

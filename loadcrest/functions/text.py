@@ -10,10 +10,10 @@ _UNDEFINED_BYTE = b"\x98"
 _UPPER_HALF = bytes(range(0x80, 0x100)).replace(_UNDEFINED_BYTE, b"")
 
 
-def detect_encoding(content: Column) -> Column:
+def detect_encoding(content: Column, may_be_utf8: bool = True) -> Column:
     """'utf-8' for strictly valid UTF-8, else 'cp1251' if every byte is defined there, else 'failed'."""
     return (
-        F.when(F.is_valid_utf8(content.cast("string")), "utf-8")
+        F.when(F.lit(may_be_utf8) & F.is_valid_utf8(content.cast("string")), "utf-8")
         .when(~F.contains(content, F.lit(_UNDEFINED_BYTE)), "cp1251")
         .otherwise("failed")
     )
@@ -39,18 +39,19 @@ def unix_line_ends(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
-def _line_feeds(text: Column) -> Column:
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))).cast("bigint")
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character stands in the text."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))).cast("bigint")
 
 
 def line_count(text: Column) -> Column:
     """How many lines the text has; an unended last line counts."""
-    return _line_feeds(text) + ((text != "") & ~text.endswith("\n")).cast("bigint")
+    return occurrences(text, "\n") + ((text != "") & ~text.endswith("\n")).cast("bigint")
 
 
 def last_line_with(text: Column, marker: str) -> Column:
     """The number, from 1, of the last line that holds ``marker``, for text that does hold it."""
-    return _line_feeds(text) - _line_feeds(F.substring_index(text, marker, -1)) + 1
+    return occurrences(text, "\n") - occurrences(F.substring_index(text, marker, -1), "\n") + 1
 
 
 def insert_after_last(text: Column, marker: str, insert: str) -> Column:

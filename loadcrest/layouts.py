@@ -72,10 +72,6 @@ RESULT_KEY_FIELDS = (
 ENVELOPE_FIELDS = RESULT_KEY_FIELDS + tuple(Field(name, name.lower(), "REAL") for name in METRIC_HEADERS)
 
 STANDARD_TABLES = {ELEMENTS_TABLE: ELEMENT_FIELDS, ENVELOPE_TABLE: ENVELOPE_FIELDS}
-STANDARD_CONSTRAINTS = {
-    ELEMENTS_TABLE: "PRIMARY KEY (elemId)",
-    ENVELOPE_TABLE: "PRIMARY KEY (elemId), FOREIGN KEY (elemId) REFERENCES Elements (elemId)",
-}
 
 # The source report as it is handed over in files.
 REPORT_TABLE = "EnvelopedReinforcement"
@@ -106,3 +102,48 @@ BEAM_FIELDS = (
     Field("node_i", "node_i", "INT"),
     Field("node_j", "node_j", "INT"),
 )
+
+
+class Conventions(NamedTuple):
+    """The names that a solver uses in its databases and expects of what it is handed. The defaults are standard.
+
+    Reports cover the columns whose name starts with ``area_prefix``. Each of the ``shear_pairs`` joins two of the 26
+    metrics by '+'; in the summed envelope a shell has their sum in the first and zero in the second.
+    """
+
+    element_column: str = "elemId"
+    set_column: str = "setN"
+    type_column: str = "elemType"
+    elements_table: str = ELEMENTS_TABLE
+    envelope_table: str = ENVELOPE_TABLE
+    report_table: str = REPORT_TABLE
+    envelope_file: str = ENVELOPE_FILE
+    summed_envelope_file: str = SUMMED_ENVELOPE_FILE
+    report_database_file: str = REPORT_DATABASE_FILE
+    report_csv_file: str = REPORT_CSV_FILE
+    area_prefix: str = AREA_PREFIX
+    shear_pairs: tuple[str, ...] = ("Asw1i+Asw2i", "Asw1j+Asw2j")
+
+    @property
+    def output_databases(self) -> tuple[str, ...]:
+        """The databases that are never sources: those of these conventions and the standard ones."""
+        own = (self.envelope_file, self.summed_envelope_file, self.report_database_file)
+        if len(set(own)) < len(own) or not all(name.endswith(".db") for name in own):
+            raise ValueError(f"Output databases need different names that end with .db, unlike {own}.")
+        return tuple(dict.fromkeys(own + OUTPUT_DATABASES))
+
+    @property
+    def summed_metrics(self) -> dict[str, tuple[str, ...]]:
+        """The shear pairs by their landed names, each under the name of its first metric."""
+        pairs = [pair.split("+") for pair in self.shear_pairs]
+        if any(len(pair) != 2 or not set(pair) <= set(METRIC_HEADERS) for pair in pairs):
+            raise ValueError(f"A shear pair is two of the standard metrics joined by '+', unlike {self.shear_pairs}.")
+        return {first.lower(): (first.lower(), second.lower()) for first, second in pairs}
+
+    def spelt(self, layout: tuple[Field, ...]) -> tuple[Field, ...]:
+        """A standard layout with these names for its key columns."""
+        keys = {"elem_id": self.element_column, "set_n": self.set_column, "elem_type": self.type_column}
+        return tuple(field._replace(header=keys.get(field.name, field.header)) for field in layout)
+
+
+STANDARD_NAMES = Conventions()

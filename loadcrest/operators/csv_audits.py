@@ -8,13 +8,14 @@ from loadcrest.layouts import ELEMENTS_TABLE, FILE_KEY, STANDARD_TABLES
 from loadcrest.operators.imports import inferred_files, key_field
 from loadcrest.operators.skew import lookup
 from loadcrest.sources.semicolon import file_lines, route_files, with_header
+from loadcrest.sources.text_pieces import lines_before
 
 _DATABASE = ("folder", "db_name")
 
 
 def import_plan(files: DataFrame) -> DataFrame:
     """Per file: its status, its database and table, and how many files go into that database."""
-    routed = route_files(files).select(*FILE_KEY, "status", "db_name", "table_name")
+    routed = route_files(files).where(lines_before(files) == 0).select(*FILE_KEY, "status", "db_name", "table_name")
     groups = routed.where("db_name IS NOT NULL").groupBy(*_DATABASE).agg(F.count("*").alias("group_files"))
     return lookup(routed, groups, _DATABASE, "left")
 
@@ -43,7 +44,7 @@ def header_position_audit(files: DataFrame) -> DataFrame:
     """Each place where a standard table's header departs from the layout, and where the expected name went."""
     headers = {table: tuple(field.header for field in layout) for table, layout in STANDARD_TABLES.items()}
     layouts = " ".join(f"WHEN '{table}' THEN array{names}" for table, names in headers.items())
-    fixed = with_header(route_files(files).where("status = 'fixed'")).selectExpr(
+    fixed = with_header(route_files(files).where("status = 'fixed'").where(lines_before(files) == 0)).selectExpr(
         *FILE_KEY, "header", f"CASE table_name {layouts} END AS layout"
     )
     return (
@@ -69,6 +70,7 @@ def envelope_orphans(files: DataFrame) -> DataFrame:
     ids = keyed.groupBy(*_DATABASE, whole_number(F.col("key")).alias("elem_id")).agg(
         F.min("line_no").alias("line_no"), F.bool_or(defines).alias("defined")
     )
-    with_elements = standard.where(defines).select(*_DATABASE, F.lit(True).alias("has_elements_file"))
+    element_files = standard.where(defines & (lines_before(files) == 0))
+    with_elements = element_files.select(*_DATABASE, F.lit(True).alias("has_elements_file"))
     orphans = ids.where("NOT if(elem_id IS NULL, true, defined)").drop("defined")
     return orphans.join(with_elements, list(_DATABASE), "left").fillna(False, ["has_elements_file"])

@@ -18,7 +18,7 @@ def classify_files(files: DataFrame) -> DataFrame:
         ELSE 'source'
     END AS status"""
     classified = checkpoint(
-        scan_databases(files, with_rows=False)
+        scan_databases(files, depth="catalog")
         .groupBy(*FILE_KEY, F.expr(status), "size_bytes", F.expr("if(table_name IS NULL, error, NULL) AS error"))
         .agg(F.count("table_name").alias("tables"))
     )
@@ -29,7 +29,7 @@ def classify_files(files: DataFrame) -> DataFrame:
 
 
 def _tables(files: DataFrame, with_outputs: bool) -> DataFrame:
-    return scan_databases(files, with_outputs=with_outputs, with_rows=False).where("table_name IS NOT NULL")
+    return scan_databases(files, with_outputs=with_outputs, depth="counts").where("table_name IS NOT NULL")
 
 
 def table_catalog(files: DataFrame) -> DataFrame:

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import literal, positions
-from loadcrest.layouts import ELEMENTS_TABLE, ENVELOPE_FIELDS, METRIC_HEADERS, METRICS, RESULT_KEY_FIELDS
+from loadcrest.layouts import (
+    ELEMENTS_TABLE,
+    ENVELOPE_FIELDS,
+    METRIC_HEADERS,
+    METRICS,
+    RESULT_KEY_FIELDS,
+    STANDARD_NAMES,
+    Conventions,
+)
 from loadcrest.operators.maxima import envelope
 from loadcrest.operators.skips import skip
 from loadcrest.sources.sqlite import block_rows, scan_databases
@@ -28,26 +36,27 @@ def columns_where(condition: str) -> Column:
     return F.expr(f"array_compact({chosen})")
 
 
-def keyed_rows(blocks: DataFrame, *keep: str) -> DataFrame:
-    """The rows of tables with an elemId column: their origin, cell arrays, ``elem_id``, ``skip`` and ``keep``.
+def keyed_rows(blocks: DataFrame, *keep: str, names: Conventions = STANDARD_NAMES) -> DataFrame:
+    """The rows of tables with an element column: their origin, cell arrays, ``elem_id``, ``skip`` and ``keep``.
 
     ``elem_id`` is null, and the row marked as skipped, unless the cell is stored as an integer.
     """
-    keyed = require_columns(blocks, "elemId").withColumn("id_place", positions("columns", ["elemId"])[0])
+    element = names.element_column
+    keyed = require_columns(blocks, element).withColumn("id_place", positions("columns", [element])[0])
     rows = block_rows(keyed, *_ORIGIN, "skipped", "error", "id_place", *keep)
     reason = "coalesce(skipped, if(row_ord IS NOT NULL AND elem_id IS NULL, 'no_integer_id', NULL))"
     return rows.selectExpr("*", "get(integers, id_place) AS elem_id").select("*", skip(reason, "row_ord", "error"))
 
 
-def standard_rows(blocks: DataFrame, *keep: str) -> DataFrame:
+def standard_rows(blocks: DataFrame, *keep: str, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """``keyed_rows`` with set_n, elem_type and the 26 metrics, each null unless its cell is stored as a number."""
-    placed = blocks.withColumn("places", positions("columns", (field.header for field in ENVELOPE_FIELDS)))
+    placed = blocks.withColumn("places", positions("columns", (field.header for field in names.spelt(ENVELOPE_FIELDS))))
     typed = (
         f"get({'integers' if field.type == 'INT' else 'numbers'}, places[{index}]) AS {field.name}"
         for index, field in enumerate(ENVELOPE_FIELDS)
         if field.name != "elem_id"
     )
-    return keyed_rows(placed, "places", *keep).selectExpr("*", *typed)
+    return keyed_rows(placed, "places", *keep, names=names).selectExpr("*", *typed)
 
 
 def _result_rows(files: DataFrame) -> DataFrame:

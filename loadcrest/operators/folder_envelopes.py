@@ -4,22 +4,15 @@ One pass over the files reduces definitions and results together to a *summary*
 Elements table and both envelope variants are all read off those summaries, so no result row is ever joined.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcrest.errors import ElementMismatchError
-from loadcrest.functions.columns import bitmask, positions
+from loadcrest.functions.columns import bitmask, each, literal, positions
 from loadcrest.functions.numbers import leading_integer
-from loadcrest.layouts import (
-    ELEMENT_FIELDS,
-    ELEMENTS_TABLE,
-    METRICS,
-    PROPERTIES,
-    RESULT_KEY_FIELDS,
-    SHEAR,
-    SHEAR_SUMS,
-    SHELL,
-)
+from loadcrest.layouts import ELEMENT_FIELDS, METRICS, PROPERTIES, RESULT_KEY_FIELDS, SHELL, STANDARD_NAMES, Conventions
 from loadcrest.operators.database_rows import keyed_rows, standard_rows
 from loadcrest.operators.envelopes import any_metric, in_standard_layout, with_shear_sums, with_summed_shear
 from loadcrest.operators.skew import lookup
@@ -30,17 +23,23 @@ _SUMMARY_KEY = ("elem_id", "folder", "skip")
 VERDICT_COLUMNS = ("folder", "status", "element_count", "conflicting_elements", "first_elem_id", "first_file")
 
 
-def _summarize(rows: DataFrame, results: Column) -> DataFrame:
-    """Reduce rows to each element's first ``definition``, first ``mismatch`` and aggregated ``results``.
+def _summarize(rows: DataFrame, measures: Sequence[str], names: Conventions) -> DataFrame:
+    """Reduce rows to each element's first ``definition``, first ``mismatch`` and the maxima in ``results``.
 
     A definition is the row's (column, text) pairs sorted by column, null read as ''.
     """
-    defines = f"table_name = '{ELEMENTS_TABLE}' AND elem_id IS NOT NULL"
+    defines = f"table_name = {literal(names.elements_table)} AND elem_id IS NOT NULL"
     pairs = "zip_with(columns, texts, (name, text) -> named_struct('name', name, 'text', nvl(text, '')))"
-    variants = (
-        rows.withColumn("definition", F.expr(f"if({defines}, sort_array({pairs}), NULL)"))
-        .groupBy(*_SUMMARY_KEY, "definition")
-        .agg(F.expr(f"min(if({defines}, struct(file_name, row_ord), NULL)) AS place"), results.alias("results"))
+    origin = {"definition": f"if({defines}, sort_array({pairs}), NULL)", "file_name": f"if({defines}, file_name, NULL)"}
+    # With the file as a key, all aggregates are numbers, so Spark hashes the many result rows instead of sorting them.
+    reduced = (
+        rows.withColumns({name: F.expr(value) for name, value in origin.items()})
+        .groupBy(*_SUMMARY_KEY, *origin)
+        .agg(F.min("row_ord").alias("row_ord"), *each("max({0})", measures))
+    )
+    variants = reduced.groupBy(*_SUMMARY_KEY, "definition").agg(
+        F.expr("min(nvl2(definition, struct(file_name, row_ord), NULL)) AS place"),
+        F.first(F.struct(*measures)).alias("results"),
     )
     # Results have no place and sort first; of the definitions only the first two matter, however many exist.
     order = F.row_number().over(Window.partitionBy(*_SUMMARY_KEY).orderBy("place"))
@@ -52,20 +51,22 @@ def _summarize(rows: DataFrame, results: Column) -> DataFrame:
     )
 
 
-def definition_summaries(files: DataFrame) -> DataFrame:
+def definition_summaries(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Summaries from the Elements tables alone, for jobs that need no results."""
-    blocks = scan_databases(files, table=ELEMENTS_TABLE, real_format=fifteen_digits)
-    return _summarize(keyed_rows(blocks, "columns"), F.count("*")).drop("results")
+    outputs, table = names.output_databases, names.elements_table
+    blocks = scan_databases(files, outputs=outputs, table=table, real_format=fifteen_digits)
+    return _summarize(keyed_rows(blocks, "columns", names=names), [], names).drop("results")
 
 
-def element_summaries(files: DataFrame) -> DataFrame:
-    """Summaries whose ``results`` hold the 26 maxima, the two shear sums and ``has_value``."""
-    blocks = scan_databases(files, real_format=fifteen_digits, formatted_table=ELEMENTS_TABLE)
+def element_summaries(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
+    """Summaries whose ``results`` hold the 26 maxima, the shear sums and ``has_value``."""
+    outputs, table = names.output_databases, names.elements_table
+    blocks = scan_databases(files, outputs=outputs, real_format=fifteen_digits, formatted_table=table)
     key_cells = " + ".join(f"nvl2(get(numbers, places[{n}]), 1, 0)" for n in range(len(RESULT_KEY_FIELDS)))
     other_number = F.expr(f"array_size(array_compact(numbers)) > {key_cells}")
-    rows = with_shear_sums(standard_rows(blocks, "columns")).withColumn("has_value", any_metric() | other_number)
-    maxima = ", ".join(f"max({name}) AS {name}" for name in (*METRICS, *SHEAR_SUMS, "has_value"))
-    return _summarize(rows, F.expr(f"struct({maxima})"))
+    rows = with_shear_sums(standard_rows(blocks, "columns", names=names), names.summed_metrics)
+    measures = [*METRICS, *(f"shear_sum_{pair}" for pair in names.summed_metrics), "has_value"]
+    return _summarize(rows.withColumn("has_value", any_metric() | other_number), measures, names)
 
 
 def folder_verdicts(summaries: DataFrame) -> DataFrame:
@@ -96,13 +97,13 @@ def require_agreement(verdicts: DataFrame) -> None:
         )
 
 
-def accepted_elements(summaries: DataFrame, verdicts: DataFrame) -> DataFrame:
+def accepted_elements(summaries: DataFrame, verdicts: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """The defined elements of the folders that passed, with their 16 standard texts as ``fields``."""
     passed = lookup(summaries.where("definition IS NOT NULL"), verdicts, ["folder"]).where("status = 'ok'")
     fields = ", ".join(f"get(texts, places[{index}])" for index in range(len(ELEMENT_FIELDS)))
     return (
         passed.selectExpr("*", "definition.name AS names", "definition.text AS texts")
-        .withColumn("places", positions("names", (field.header for field in ELEMENT_FIELDS)))
+        .withColumn("places", positions("names", (field.header for field in names.spelt(ELEMENT_FIELDS))))
         .withColumn("fields", F.expr(f"array({fields})"))
         .drop("definition", "names", "texts", "places", "skip", "mismatch", *VERDICT_COLUMNS[1:])
     )
@@ -114,7 +115,7 @@ def elements_table(accepted: DataFrame) -> DataFrame:
     return typed.select("folder", "elem_id", *PROPERTIES)
 
 
-def envelope_table(accepted: DataFrame, summed: bool = False) -> DataFrame:
+def envelope_table(accepted: DataFrame, summed: bool = False, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """The envelope of every element with a value, and of every shell with a result.
 
     Only an elemType whose text is exactly '2' makes a shell. A metric with no value anywhere in the folder
@@ -128,6 +129,7 @@ def envelope_table(accepted: DataFrame, summed: bool = False) -> DataFrame:
         .where(F.col("has_value") | is_shell)
     )
     if summed:
-        found = {name: F.expr(f"if(bit_get(metrics_found, {METRICS.index(name)}) = 1, {name}, NULL)") for name in SHEAR}
-        maxima = with_summed_shear(maxima, is_shell).withColumns(found)
+        shear = [name for pair in names.summed_metrics.values() for name in pair]
+        found = {name: F.expr(f"if(bit_get(metrics_found, {METRICS.index(name)}) = 1, {name}, NULL)") for name in shear}
+        maxima = with_summed_shear(maxima, is_shell, names.summed_metrics).withColumns(found)
     return in_standard_layout(maxima, "folder")

@@ -9,9 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcrest.functions.columns import positions
+from loadcrest.functions.columns import literal, positions
 from loadcrest.functions.numbers import lenient_number, truncated_number
-from loadcrest.layouts import AREA_HEADERS, AREA_PREFIX, FILE_KEY, REPORT_COLUMNS, REPORT_KEYS
+from loadcrest.layouts import AREA_HEADERS, FILE_KEY, REPORT_COLUMNS, REPORT_KEYS, STANDARD_NAMES, Conventions
 from loadcrest.operators.database_rows import columns_where, keyed_rows, require_columns
 from loadcrest.operators.maxima import peak_rows
 from loadcrest.operators.skips import skip
@@ -21,17 +21,23 @@ from loadcrest.sources.sqlite import block_rows, scan_databases
 FOLDER_REPORT_KEYS = ("folder", *REPORT_KEYS)
 
 
-def _measured_tables(tables: DataFrame) -> DataFrame:
+def _measured_tables(tables: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Add ``measured`` and ``key_places`` to rows with ``columns``, and mark the tables that a report cannot use."""
-    keyed = require_columns(tables, "elemId", "setN").withColumns(
-        {
-            "measured": columns_where(f"startswith(name, '{AREA_PREFIX}')"),
-            "key_places": positions("columns", ["elemId", "setN"]),
-        }
-    )
+    keys = names.element_column, names.set_column
+    measured = columns_where(f"startswith(name, {literal(names.area_prefix)})")
+    keyed = require_columns(tables, *keys).withColumns({"measured": measured, "key_places": positions("columns", keys)})
     return keyed.withColumn("skipped", F.expr("coalesce(skipped, if(array_size(measured) = 0, 'no_measures', NULL))"))
 
 
+def _measured_blocks(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
+    """Scan only the keys and the reinforcement columns."""
+
+    def is_wanted(column: str) -> bool:
+        return column.startswith(names.area_prefix) or column in (names.element_column, names.set_column)
+
+    return _measured_tables(scan_databases(files, outputs=names.output_databases, is_wanted=is_wanted), names)
+
+
 def _with_bundles(tables: DataFrame) -> DataFrame:
     """Add ``bundles``: the measured columns as structs of a ``name`` and the ``places`` of up to twelve cells.
 
@@ -69,9 +75,15 @@ def report_entries(analysis: DataFrame) -> DataFrame:
     return analysis.where("skip IS NULL").drop("skip")
 
 
-def analyze_databases(files: DataFrame) -> DataFrame:
-    """Report on all tables with elemId and setN. Ties go to the first file name, then table, then row."""
-    rows = keyed_rows(_with_bundles(_measured_tables(scan_databases(files))), "bundles", "key_places")
+def analyze_databases(files: DataFrame, names: Conventions = STANDARD_NAMES, list_empty: bool = False) -> DataFrame:
+    """Report on all tables with elemId and setN. Ties go to the first file name, then table, then row.
+
+    With ``list_empty``, a database without tables is among the skips, as 'no_tables'.
+    """
+    blocks = _measured_blocks(files, names)
+    if list_empty:
+        blocks = blocks.withColumn("skipped", F.expr("coalesce(skipped, nvl2(table_name, NULL, 'no_tables'))"))
+    rows = keyed_rows(_with_bundles(blocks), "bundles", "key_places", names=names)
     origin = (
         "struct(file_name AS source_db, table_ord, row_ord, table_name AS source_table,"
         " nvl(get(integers, key_places[1]), 0) AS source_set_n)"
@@ -112,7 +124,7 @@ def analyze_csv_files(files: DataFrame) -> DataFrame:
 
 def text_readings(files: DataFrame) -> DataFrame:
     """Per folder, each text found in a reinforcement column, and the number that a report makes of it."""
-    rows = block_rows(_measured_tables(scan_databases(files)), "folder", "file_name", "measured")
+    rows = block_rows(_measured_blocks(files), "folder", "file_name", "measured")
     cells = rows.selectExpr("*", "inline(measured)").selectExpr("folder", "file_name", "texts[place] AS cell_text")
     return cells.where("cell_text IS NOT NULL").groupBy("folder", "cell_text").agg(
         lenient_number(F.col("cell_text")).alias("read_as"),

@@ -1,7 +1,7 @@
 """Edited semicolon files as database rows.
 
 Lines that cannot load are marked with a ``reason`` rather than filtered out, so that jobs can quarantine them.
-Keys are enforced within one file, so no group is larger than a value that Spark already holds.
+Keys are enforced within each piece of a file first, so a key that is repeated without end is one line per piece.
 """
 
 import string
@@ -25,10 +25,17 @@ from loadcrest.layouts import (
     STANDARD_TABLES,
     Field,
 )
+from loadcrest.operators.skew import lookup
 from loadcrest.operators.typed_fields import with_typed_fields
+from loadcrest.runtime.shared import checkpoint
 from loadcrest.sources.semicolon import file_lines, repeats_a_name, route_files, with_declared_types, with_header
+from loadcrest.sources.text_pieces import file_opening, has_pieces, lines_before
 
 _TABLE = (*FILE_KEY, "db_name", "table_name")
+_PIECE = (*FILE_KEY, "lines_before")
+_STORED_TABLE = ("folder", "db_name", "table_name")
+# The most columns that SQLite allows a table.
+_MOST_COLUMNS = 2000
 
 
 def key_field() -> Column:
@@ -38,11 +45,19 @@ def key_field() -> Column:
     return F.when(table == ELEMENTS_TABLE, F.substring_index(record, ";", 1)).when(table == ENVELOPE_TABLE, second)
 
 
-def _mark_repeats(lines: DataFrame) -> DataFrame:
-    """Give the reason 'duplicate_key' to each line whose non-null ``key`` an earlier line of its file has."""
-    same_key = Window.partitionBy("key", F.expr("if(key IS NULL, line_no, 0)"), *FILE_KEY).orderBy("line_no")
-    repeated = F.row_number().over(same_key) > 1
-    return lines.withColumn("reason", F.when(repeated, "duplicate_key").otherwise(F.col("reason")))
+def _mark_repeats(lines: DataFrame, *scopes: Sequence[str]) -> DataFrame:
+    """Give the reason 'duplicate_key' to each line whose non-null ``key`` an earlier one has, in ever wider scopes."""
+    competes = F.expr("key IS NOT NULL AND reason IS NULL")
+    for scope in scopes:
+        # The other lines are spread by their number, so that they do not gather under the null key.
+        rivals = Window.partitionBy("key", F.when(competes, 0).otherwise(F.col("line_no")), *scope)
+        repeated = competes & (F.row_number().over(rivals.orderBy("file_name", "line_no")) > 1)
+        lines = lines.withColumn("reason", F.when(repeated, "duplicate_key").otherwise(F.col("reason")))
+    return lines
+
+
+def _file_scopes(files: DataFrame) -> list[Sequence[str]]:
+    return [_PIECE, FILE_KEY] if has_pieces(files) else [FILE_KEY]
 
 
 def _with_table_key(lines: DataFrame) -> DataFrame:
@@ -54,14 +69,19 @@ def rejected_lines(files: DataFrame) -> DataFrame:
     """The data lines that an import drops: 'blank', 'lost_last_field', 'field_count' or 'duplicate_key'."""
     lines = file_lines(with_header(route_files(files).where("db_name IS NOT NULL")), *_TABLE)
     in_doubt = F.col("table_name").isin(*STANDARD_TABLES) | F.col("reason").isNotNull()
-    marked = _mark_repeats(_with_table_key(lines.where("line_no > 1").where(in_doubt)))
+    marked = _mark_repeats(_with_table_key(lines.where("line_no > 1").where(in_doubt)), *_file_scopes(files))
     return marked.where("reason IS NOT NULL").select(*FILE_KEY, "line_no", "reason", "line_text")
 
 
 def _described_tables(files: DataFrame, keep_empty_last: bool) -> DataFrame:
     """Add to each file the ``columns`` that it suggests, its ``line_count``, and why it is ``skipped``, if it is."""
     header, status = F.col("header"), F.col("status")
-    unusable = F.when(F.array_size(header) == 0, "empty_header").when(repeats_a_name(header), "repeated_header")
+    unusable = (
+        F.when(F.array_size(header) == 0, "empty_header")
+        .when(F.array_size(header) > _MOST_COLUMNS, "too_many_columns")
+        .when(F.concat_ws("", "table_name", header).contains("\0"), "nul_in_name")
+        .when(repeats_a_name(header), "repeated_header")
+    )
     return with_declared_types(with_header(route_files(files), keep_empty_last), keep_empty_last).withColumns(
         {
             "skipped": F.when(status == "inferred", unusable).when(status != "fixed", status),
@@ -71,19 +91,58 @@ def _described_tables(files: DataFrame, keep_empty_last: bool) -> DataFrame:
     )
 
 
-def database_lines(files: DataFrame, keep_empty_last: bool = False) -> DataFrame:
-    """Every line of every file, as the import into databases treats it.
+def _joining_namesakes(tables: DataFrame) -> DataFrame:
+    """SQLite ignores ASCII case in names, so a database's tables of one name go into the first, if equally wide."""
+    standard_widths = (F.when(F.col("table_name") == table, len(layout)) for table, layout in STANDARD_TABLES.items())
+    own = F.struct("table_name", F.coalesce(*standard_widths, F.array_size("header")).alias("width"))
+    namesakes = Window.partitionBy("folder", "db_name", ascii_lower(F.col("table_name")))
+    followers = (
+        tables.where(F.col("skipped").isNull() & (lines_before(tables) == 0))
+        .select(*FILE_KEY, own.alias("own"), F.min(own).over(namesakes).alias("first"))
+        .where("own != first")
+        .selectExpr(*FILE_KEY, "first.table_name AS joins", "own.width = first.width AS fits")
+    )
+    return lookup(tables, followers, FILE_KEY, "left").withColumns(
+        {
+            "table_name": F.coalesce("joins", "table_name"),
+            "skipped": F.expr("if(NOT fits, 'name_taken', skipped)"),
+            "columns": F.expr("if(joins IS NULL, columns, NULL)"),
+        }
+    )
+
+
+def _has_namesakes(files: DataFrame) -> bool:
+    named = route_files(files).where("db_name IS NOT NULL")
+    names = named.groupBy("folder", "db_name", ascii_lower(F.col("table_name")))
+    return not names.agg(F.expr("min(table_name) < max(table_name) AS differ")).where("differ").isEmpty()
+
+
+def _numbered_across_pieces(numbered: DataFrame) -> DataFrame:
+    """Shift each piece's ``row_no`` by the rows that earlier pieces and files gave its table."""
+    numbered = checkpoint(numbered)
+    pieces = numbered.groupBy(*_TABLE, "lines_before").agg(F.max("row_no").alias("rows"))
+    so_far = F.sum("rows").over(Window.partitionBy(*_STORED_TABLE).orderBy("file_name", "lines_before"))
+    shifted = lookup(numbered, pieces.select(*_PIECE, (so_far - F.col("rows")).alias("rows_before")), _PIECE)
+    return shifted.withColumn("row_no", F.expr("rows_before + row_no")).drop("rows_before")
 
-    Stored lines have a null reason, their ``row_no`` and their ``record_text``, cut to the table's width. Line 1
-    has the reason 'header' and the table's ``columns``, or else the reason why the whole file is skipped.
+
+def database_lines(files: DataFrame, keep_empty_last: bool = False, apart: bool = False) -> DataFrame:
+    """Every line of every file, as the import into databases treats it; with ``apart``, as if each came alone.
+
+    Stored lines have a null reason, their ``row_no`` and their ``record_text``, cut to the table's width. Line 1 has
+    the reason why the whole file is skipped, or else 'header' and, if the file starts a table, its ``columns``.
     """
-    # Whole files are shuffled, before they are cut up, and both windows below then find their lines in place.
-    tables = _described_tables(files, keep_empty_last).repartition(*FILE_KEY)
-    lines = file_lines(tables, *_TABLE, "skipped", "columns", "line_count", keep_empty_last=keep_empty_last)
+    tables = _described_tables(files, keep_empty_last)
+    if has_namesakes := not apart and _has_namesakes(files):
+        tables = _joining_namesakes(tables)
+    # Pieces are shuffled before they are cut up, and the windows over one piece then find their lines in place.
+    dealt = tables.repartition(*FILE_KEY, *([lines_before(files)] if has_pieces(files) else []))
+    lines = file_lines(dealt, *_TABLE, "skipped", "columns", "line_count", keep_empty_last=keep_empty_last)
     widths = " ".join(f"WHEN '{table}' THEN {len(layout)}" for table, layout in STANDARD_TABLES.items())
     stored_fields = f"coalesce(substring_index(record, ';', CASE table_name {widths} END), record)"
     slim = _with_table_key(lines).selectExpr(
         *_TABLE,
+        "lines_before",
         "line_no",
         "line_count",
         "key",
@@ -91,13 +150,17 @@ def database_lines(files: DataFrame, keep_empty_last: bool = False) -> DataFrame
         "if(line_no = 1, columns, NULL) AS columns",
         f"if(reason IS NULL, {stored_fields}, line_text) AS record_text",
     )
-    so_far = Window.partitionBy(*FILE_KEY).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _mark_repeats(slim).drop("key").withColumn("row_no", F.expr("count_if(reason IS NULL)").over(so_far))
+    row_no = F.expr("count_if(reason IS NULL)").over(
+        Window.partitionBy(*_PIECE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    if has_namesakes or has_pieces(files):
+        return _numbered_across_pieces(_mark_repeats(slim, _PIECE, _STORED_TABLE).withColumn("row_no", row_no))
+    return _mark_repeats(slim, _PIECE).withColumn("row_no", row_no)
 
 
-def _load_by_position(lines: DataFrame, layout: Sequence[Field], invalid: str) -> DataFrame:
+def _load_by_position(files: DataFrame, lines: DataFrame, layout: Sequence[Field], invalid: str) -> DataFrame:
     """Keep the first line of each ``key`` and only then convert, so that the shuffle carries just the text."""
-    marked = _mark_repeats(lines.where("line_no > 1").drop("record"))
+    marked = _mark_repeats(lines.where("line_no > 1").drop("record"), *_file_scopes(files))
     judged = marked.withColumn("reason", F.expr(f"coalesce(reason, if(key IS NULL, '{invalid}', NULL))")).drop("key")
     fields = F.when(F.col("reason").isNull(), F.split(clean_record(F.col("line_text")), ";"))
     return with_typed_fields(judged.withColumn("fields", fields), layout).drop("fields")
@@ -110,7 +173,8 @@ def standard_table_lines(files: DataFrame, table: str) -> DataFrame:
     """
     chosen = route_files(files.where(F.col("file_name").endswith(f"_{table}.csv")))
     lines = file_lines(with_header(chosen), *_TABLE).withColumn("key", F.when(F.col("reason").isNull(), key_field()))
-    return _load_by_position(lines.withColumn("key", whole_number(F.col("key"))), STANDARD_TABLES[table], "bad_key")
+    keyed = lines.withColumn("key", whole_number(F.col("key")))
+    return _load_by_position(files, keyed, STANDARD_TABLES[table], "bad_key")
 
 
 def beam_lines(files: DataFrame) -> DataFrame:
@@ -120,7 +184,7 @@ def beam_lines(files: DataFrame) -> DataFrame:
     ids = F.when(F.col("reason").isNull(), F.transform(F.split("record", ";"), whole_number))
     key = F.expr("if(ids[1] IS NULL OR ids[2] IS NULL, NULL, ids[0])")
     keyed = lines.withColumn("ids", ids).withColumn("key", key).drop("ids")
-    return _load_by_position(keyed, BEAM_FIELDS, "not_whole_numbers")
+    return _load_by_position(files, keyed, BEAM_FIELDS, "not_whole_numbers")
 
 
 def repaired_result_lines(files: DataFrame) -> DataFrame:
@@ -130,7 +194,8 @@ def repaired_result_lines(files: DataFrame) -> DataFrame:
     """
     chosen = route_files(files).where(F.col("table_name") != ELEMENTS_TABLE)
     # The mark is no part of a data line, so it only has to leave the header.
-    names = F.split(F.regexp_replace(ascii_lower(F.substring_index("content", "\n", 1)), r"\A\ufeff", ""), ";")
+    first_line = F.substring_index(file_opening(files), "\n", 1)
+    names = F.split(F.regexp_replace(ascii_lower(first_line), r"\A\ufeff", ""), ";")
     headed = chosen.withColumn("header", F.transform(names, lambda name: F.btrim(name, F.lit(string.whitespace))))
     placed = headed.withColumn("places", positions("header", (field.header.lower() for field in ENVELOPE_FIELDS)))
     by_name = ", ".join(f"get(written, places[{index}])" for index in range(len(ENVELOPE_FIELDS)))

@@ -1,44 +1,177 @@
-"""Whether an envelope that has already been issued or edited still covers the results."""
+"""Whether an envelope that has already been issued or edited still covers the results.
 
-from pyspark.sql import DataFrame
+Both checks start from what the results demand, and report what they cannot compare, so that no finding means safe.
+"""
 
-from loadcrest.functions.columns import stacked
-from loadcrest.layouts import AREA_HEADERS, ENVELOPE_TABLE, METRICS
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loadcrest.functions.columns import each, positions, stacked
+from loadcrest.functions.numbers import strict_number, whole_number
+from loadcrest.layouts import (
+    AREA_HEADERS,
+    AREAS,
+    ELEMENTS_TABLE,
+    ENVELOPE_FILE,
+    ENVELOPE_TABLE,
+    FILE_KEY,
+    METRICS,
+    SHEAR_PAIRS,
+    SHEAR_SUMS,
+    SHELL,
+    STANDARD_TABLES,
+    SUMMED_ENVELOPE_FILE,
+)
+from loadcrest.operators import folder_envelopes, imports
 from loadcrest.operators.database_rows import standard_rows
-from loadcrest.operators.maxima import envelope, identified
+from loadcrest.operators.envelopes import with_shear_sums
+from loadcrest.operators.maxima import identified, peaks
 from loadcrest.operators.skew import lookup
+from loadcrest.operators.skips import skipped_items
 from loadcrest.runtime.shared import checkpoint
+from loadcrest.sources.semicolon import file_lines, route_files, with_header
 from loadcrest.sources.sqlite import scan_databases
 
+# Exported reals have 15 digits, so a sum of two and the exported sum may differ by this share.
+_EXPORT_ROUNDING = 1e-13
+
 
-def changes_since_issue(issued_files: DataFrame, current: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The cells in which a folder's ``current`` envelope differs from the one in its issued database.
+def _together(*findings: DataFrame) -> DataFrame:
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), findings)
 
-    Only folders that pass verification and have issued rows are compared. ``is_raised`` marks the values that
-    are now higher, or were not issued at all.
+
+def changes_since_issue(issued_files: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Compare each issued envelope database, plain or summed, with the one that its folder's summaries give now.
+
+    A row of ``status`` 'changed' is a cell that differs; ``is_raised`` if it is now higher or was not issued at all,
+    as all cells of an empty issue. An element issued twice counts with its lower values. The other statuses say what
+    could not be compared: 'unreadable_issue', 'no_issue', 'mismatch' (with element and file) and 'unreadable_source'.
     """
-    keys = ["folder", "elem_id"]
+    keys = [*FILE_KEY, "elem_id"]
     rows = standard_rows(scan_databases(issued_files, with_outputs=True, table=ENVELOPE_TABLE))
-    issued = checkpoint(envelope(identified(rows), keys, METRICS))
-    comparable = issued.select("folder").distinct().join(verdicts.where("status = 'ok'"), "folder", "left_semi")
-    both = current.join(issued.withColumnsRenamed({name: f"{name}_issued" for name in METRICS}), keys, "full")
-    return (
-        lookup(both, comparable, ["folder"], "left_semi")
+    issued = checkpoint(rows.groupBy(*keys).agg(*each("min({0})", METRICS), F.count("error").alias("errors")))
+    issues = checkpoint(issued.groupBy(*FILE_KEY).agg(F.expr("sum(errors) = 0 AS is_readable")))
+    verdicts = checkpoint(folder_envelopes.folder_verdicts(summaries))
+    accepted = folder_envelopes.accepted_elements(summaries, verdicts)
+    plain, summed = (
+        folder_envelopes.envelope_table(accepted, name == SUMMED_ENVELOPE_FILE).withColumn("file_name", F.lit(name))
+        for name in (ENVELOPE_FILE, SUMMED_ENVELOPE_FILE)
+    )
+
+    comparable = issues.where("is_readable").join(verdicts.where("status = 'ok'"), "folder", "left_semi")
+    renamed = identified(issued).withColumnsRenamed({name: f"{name}_issued" for name in METRICS})
+    changed = (
+        lookup(plain.union(summed).join(renamed, keys, "full"), comparable, FILE_KEY, "left_semi")
         .select(*keys, stacked(METRICS, "metric", issued_value="{0}_issued", current_value="{0}"))
         .where("NOT issued_value <=> current_value")
-        .selectExpr("*", "nvl(current_value > issued_value, issued_value IS NULL) AS is_raised")
+        .selectExpr("*", "nvl(current_value > issued_value, issued_value IS NULL) AS is_raised", "'changed' AS status")
+    )
+    mismatches = verdicts.where("status = 'mismatch'")
+    unissued = verdicts.where("element_count > 0").join(issues, "folder", "left_anti")
+    unread = skipped_items(summaries).where("reason IN ('unreadable_file', 'unreadable_table')")
+    return _together(
+        changed,
+        issues.where("NOT is_readable").selectExpr(*FILE_KEY, "'unreadable_issue' AS status"),
+        unissued.selectExpr("folder", "'no_issue' AS status"),
+        mismatches.selectExpr("folder", "first_file AS file_name", "first_elem_id AS elem_id", "status"),
+        unread.selectExpr(*FILE_KEY, "'unreadable_source' AS status").distinct(),
+    )
+
+
+def _demands(result_files: DataFrame) -> DataFrame:
+    """Per folder and element, each area column and shear sum as its greatest ``value`` and that line's ``origin``.
+
+    As when an envelope is built, only fields that are wholly a number count. Empty last fields lose no line.
+    """
+    names = F.transform("header", lambda name: F.regexp_replace(name, r"\A\ufeff", ""))
+    headed = with_header(result_files, keep_empty_last=True).withColumn("header", names)
+    placed = headed.withColumn("places", positions("header", ["elemId", "setN", *AREA_HEADERS]))
+    lines = file_lines(placed, *FILE_KEY, "places", keep_empty_last=True, spread=True).where("reason IS NULL")
+    fields = lines.withColumn("written", F.split("record", ";")).selectExpr(
+        "folder", "file_name AS source_file", "line_no AS source_line", "transform(places, n -> get(written, n)) fields"
+    )
+    converted = fields.withColumns(
+        {
+            "keys": F.transform(F.slice("fields", 1, 2), whole_number),
+            "areas": F.transform(F.slice("fields", 3, len(AREAS)), strict_number),
+        }
+    )
+    areas = (f"areas[{place}] AS {name}" for place, name in enumerate(AREAS))
+    typed = converted.selectExpr("*", "keys[0] AS elem_id", "keys[1] AS source_set_n", *areas)
+    origin = ["source_file", "source_line", "source_set_n"]
+    return identified(peaks(with_shear_sums(typed), ["folder", "elem_id"], AREAS + SHEAR_SUMS, origin))
+
+
+def _defined_elements(element_files: DataFrame) -> DataFrame:
+    """Per folder, the elements that any Elements file lists, and whether one makes it a shell."""
+    lines = file_lines(with_header(element_files), "folder").where("line_no > 1")
+    fields = lines.select("folder", F.split("record", ";", 3).alias("fields"))
+    keyed = fields.groupBy("folder", whole_number(F.col("fields")[0]).alias("elem_id"))
+    return identified(keyed.agg(F.expr(f"bool_or(get(fields, 1) <=> '{SHELL}') AS is_shell")))
+
+
+def _edited_lines(envelope_files: DataFrame) -> DataFrame:
+    """Per envelope file and element, the ``line`` that an import would store, or else the first that it would lose."""
+    lines = imports.standard_table_lines(envelope_files, ENVELOPE_TABLE)
+    meant = F.coalesce("elem_id", whole_number(F.split_part("line_text", F.lit(";"), F.lit(2))))
+    line = F.struct(F.expr("reason IS NOT NULL AS is_lost"), "line_no", "elem_type", *AREAS)
+    return identified(lines.groupBy(*FILE_KEY, meant.alias("elem_id")).agg(F.min(line).alias("line")))
+
+
+def _short_cells() -> Column:
+    """For a row of demands and an edited ``line``, the area cells that give too little."""
+    required = {name: name for name in AREAS}
+    for end, (first, second) in SHEAR_PAIRS.items():
+        required |= {first: f"if(is_summed, shear_sum_{end}, {first})", second: f"if(is_summed, NULL, {second})"}
+    cells = (
+        f"named_struct('required', {required[name]}, 'type', '{header}', 'given', line.{name})"
+        for name, header in zip(AREAS, AREA_HEADERS)
     )
+    falls_short = f"greatest(cell.given, 0) < cell.required.value * (1 - {_EXPORT_ROUNDING})"
+    return F.expr(f"filter(array({', '.join(cells)}), cell -> {falls_short})")
 
 
-def shortfalls(edited: DataFrame, report: DataFrame) -> DataFrame:
-    """The area cells of edited envelopes that give less steel than their folder's source report demands.
+def shortfalls(files: DataFrame) -> DataFrame:
+    """Where edited envelope files, once imported, would give less steel than their folder's result files demand.
 
-    An empty or unreadable cell gives no steel. Each row names the result that it falls short of.
+    ``finding`` is 'too_low' for a cell, which gives no steel if it is empty or no number. It is 'line_absent' or
+    'line_lost' (the import would drop it) for a whole element, shown with its greatest demand. Shells in a file of
+    the summed envelope must cover the row-wise shear sum in direction 1. Elements that the folder's Elements files do
+    not list demand nothing, unless it has none. What cannot be compared is 'unreadable_file' or 'no_results'.
     """
-    spelt = edited.withColumnsRenamed({"elem_id": "element_id", **{name.lower(): name for name in AREA_HEADERS}})
-    cells = checkpoint(spelt.select("folder", "db_name", "element_id", *AREA_HEADERS)).unpivot(
-        ["folder", "db_name", "element_id"], list(AREA_HEADERS), "reinforcement_type", "edited_value"
+    named = route_files(files).where("db_name IS NOT NULL")
+    table, is_empty = F.col("table_name"), F.col("status").isin("unreadable", "empty")
+    listed = checkpoint(named.select(*FILE_KEY, "db_name", table, is_empty.alias("is_empty")).distinct())
+    envelopes = listed.where((table == ENVELOPE_TABLE) & ~F.col("is_empty")).select(*FILE_KEY, "db_name")
+    demands = checkpoint(_demands(named.where(~table.isin(*STANDARD_TABLES))))
+    defined = checkpoint(_defined_elements(named.where(table == ELEMENTS_TABLE)))
+
+    with_elements = defined.selectExpr("folder", "true AS has_elements").distinct()
+    needed = lookup(demands.join(defined, ["folder", "elem_id"], "left"), with_elements, ["folder"], "left")
+    summed_name = SUMMED_ENVELOPE_FILE.removesuffix(".db")
+    compared = (
+        needed.where("is_shell IS NOT NULL OR has_elements IS NULL")
+        .join(envelopes, "folder")
+        .join(_edited_lines(files), [*FILE_KEY, "elem_id"], "left")
+        .withColumn("is_summed", F.expr(f"db_name = '{summed_name}' AND nvl(is_shell, line.elem_type <=> {SHELL})"))
+        .withColumn("cells", _short_cells())
+    )
+    short = compared.selectExpr("*", "explode(if(NOT line.is_lost, cells, slice(sort_array(cells, false), 1, 1))) cell")
+    findings = short.selectExpr(
+        *FILE_KEY,
+        "CASE WHEN line IS NULL THEN 'line_absent' WHEN line.is_lost THEN 'line_lost' ELSE 'too_low' END AS finding",
+        "elem_id AS element_id",
+        "line.line_no",
+        "cell.type AS reinforcement_type",
+        "cell.given AS edited_value",
+        "cell.required.value AS required_value",
+        "cell.required.origin.*",
+    )
+    unsolved = lookup(envelopes, demands.select("folder").distinct(), ["folder"], "left_anti")
+    return _together(
+        findings,
+        listed.where("is_empty").selectExpr(*FILE_KEY, "'unreadable_file' AS finding"),
+        unsolved.selectExpr(*FILE_KEY, "'no_results' AS finding"),
     )
-    demands = report.withColumnRenamed("max_value", "required_value")
-    compared = lookup(cells, demands, ["folder", "element_id", "reinforcement_type"])
-    return compared.where("nvl(edited_value, 0) < required_value")

@@ -1,48 +1,109 @@
-"""Bulk decoding and patching of solver input scripts. Files are independent, so nothing here shuffles text."""
+"""Bulk decoding and patching of solver input scripts. Only the text of files that come in pieces is ever shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcrest.functions.text import decode_text, detect_encoding, insert_after_last, last_line_with, unix_line_ends
+from loadcrest.functions.text import decode_text, insert_after_last, last_line_with, occurrences, unix_line_ends
+from loadcrest.layouts import FILE_KEY
+from loadcrest.operators.skew import lookup
+from loadcrest.sources.folders import LARGEST_VALUE_BYTES
+from loadcrest.sources.text_pieces import file_encoding, has_pieces, lines_before
 
 STATUSES = ("successful", "skipped_duplicate", "skipped_no_target", "failed")
 
 
+def _place(files: DataFrame) -> list[str]:
+    return [*FILE_KEY, "piece"] if has_pieces(files) else list(FILE_KEY)
+
+
+def _joined(text: Column) -> Column:
+    """An aggregate: the texts of a file's pieces, in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("piece.lines_before", text.alias("text"))))
+    return F.array_join(in_order["text"], "")
+
+
 def decode_files(files: DataFrame) -> DataFrame:
-    """Per file, its ``encoding`` ('utf-8', 'cp1251' or 'failed') and its ``file_text`` with LF line ends."""
-    content = F.col("content")
-    text = unix_line_ends(decode_text(content, F.col("encoding")))
-    return files.withColumn("encoding", detect_encoding(content)).select(
-        "folder", "file_name", "encoding", text.alias("file_text")
+    """Per file or piece, the file's ``encoding`` ('utf-8', 'cp1251' or 'failed') and ``file_text`` with LF ends."""
+    text = unix_line_ends(decode_text(F.col("content"), F.col("encoding")))
+    judged = files.withColumn("encoding", file_encoding(files))
+    return judged.select(*_place(files), "encoding", text.alias("file_text"))
+
+
+def _across_pieces(searched: DataFrame, insert: str) -> DataFrame:
+    """Make ``has_insert`` and ``after_line`` hold for the whole file, and let only one piece take the insert."""
+    text, reach = F.col("file_text"), F.lit(len(insert))
+    # The insert may lie across a seam. It holds no CR, so it is never found across a middle that is left out.
+    edges = F.when(F.length(text) > 2 * reach, F.concat(F.left(text, reach), F.lit("\r"), F.right(text, reach)))
+    # Lone CRs end lines too, so they are counted afresh.
+    earlier = Window.partitionBy(*FILE_KEY).orderBy("piece.lines_before")
+    pieces = searched.where("piece IS NOT NULL").withColumns(
+        {"lines": occurrences(text, "\n"), "edges": edges.otherwise(text)}
+    )
+    placed = pieces.withColumn("after_line", F.sum("lines").over(earlier) - F.col("lines") + F.col("after_line"))
+    found = placed.groupBy(*FILE_KEY).agg(
+        (F.bool_or("has_insert") | _joined(F.col("edges")).contains(insert)).alias("file_has_insert"),
+        F.max("after_line").alias("last_marker"),
+        F.max_by("piece.lines_before", "after_line").alias("marked_piece"),
+    )
+    return lookup(searched, found, FILE_KEY, "left").withColumns(
+        {
+            "has_insert": F.coalesce("file_has_insert", "has_insert"),
+            "after_line": F.coalesce("last_marker", "after_line"),
+            "takes_insert": F.expr("piece.lines_before <=> marked_piece"),
+        }
     )
 
 
 def patch_files(files: DataFrame, marker: str, insert: str) -> DataFrame:
     """Put ``insert`` after the last line that holds ``marker``, unless the file already holds the insert.
 
-    Gives each file a ``status`` and, if that is 'successful', ``after_line`` and ``patched_text``.
+    Gives each file or piece the file's ``status`` and, if that is 'successful', ``after_line`` and ``patched_text``.
     """
     if not marker or "\n" in marker or "\r" in marker:
         raise ValueError("The marker must be a non-empty part of one line.")
     if not insert or "\r" in insert:
         raise ValueError("The insert must be non-empty and use LF line ends, or a rerun would not find it.")
     text = F.col("file_text")
+    after_line = F.when(text.contains(marker), last_line_with(text, marker))
+    searched = decode_files(files).withColumns(
+        {"has_insert": text.contains(insert), "after_line": after_line, "takes_insert": F.lit(True)}
+    )
+    if has_pieces(files):
+        searched = _across_pieces(searched, insert)
     status = (
         F.when(text.isNull(), "failed")
-        .when(text.contains(insert), "skipped_duplicate")
-        .when(~text.contains(marker), "skipped_no_target")
+        .when(F.col("has_insert"), "skipped_duplicate")
+        .when(F.col("after_line").isNull(), "skipped_no_target")
         .otherwise("successful")
     )
     succeeded = F.col("status") == "successful"
-    return decode_files(files).withColumn("status", status).select(
-        "folder",
-        "file_name",
+    patched = F.when(F.col("takes_insert"), insert_after_last(text, marker, insert)).otherwise(text)
+    return searched.withColumn("status", status).select(
+        *_place(files),
         "status",
-        F.when(succeeded, last_line_with(text, marker)).alias("after_line"),
-        F.when(succeeded, insert_after_last(text, marker, insert)).alias("patched_text"),
+        F.when(succeeded, F.col("after_line")).alias("after_line"),
+        F.when(succeeded, patched).alias("patched_text"),
     )
 
 
+def whole_files(rows: DataFrame, text: str, *summed: str) -> DataFrame:
+    """One row per file. The pieces' ``text`` is joined, or null if it would not fit in one Spark value."""
+    if not has_pieces(rows):
+        return rows
+    pieces, whole = rows.where("piece IS NOT NULL"), rows.where("piece IS NULL").drop("piece")
+    sizes = pieces.groupBy(*FILE_KEY).agg((F.sum(F.octet_length(text)) <= LARGEST_VALUE_BYTES).alias("fits"))
+    fits, facts = F.col("fits"), [name for name in whole.columns if name not in (text, *summed)]
+    joined = lookup(pieces, sizes, FILE_KEY).groupBy(*facts, fits).agg(
+        F.when(fits, _joined(F.when(fits, F.col(text)))).alias(text), *(F.sum(name).alias(name) for name in summed)
+    )
+    return whole.unionByName(joined.drop("fits"))
+
+
+def file_statuses(patched: DataFrame) -> DataFrame:
+    """The folder and status of each patched file, once."""
+    return patched.where(lines_before(patched) == 0).select("folder", "status")
+
+
 def status_counts(patched: DataFrame, *by: str) -> DataFrame:
     """The number of files in ``total`` and with each status."""
     counts = (F.expr(f"count_if(status = '{status}') AS {status}") for status in STATUSES)

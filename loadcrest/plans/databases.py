@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.errors import UnreadableSourceError
-from loadcrest.layouts import ENVELOPE_FILE, FILE_KEY, METRICS, SUMMED_ENVELOPE_FILE
+from loadcrest.layouts import FILE_KEY, METRICS, STANDARD_NAMES, Conventions
 from loadcrest.operators import database_audits, database_rows, folder_envelopes, folder_reports
 from loadcrest.operators.reports import greater_entries
 from loadcrest.operators.skips import skipped_items
@@ -20,30 +20,37 @@ from loadcrest.sources.sqlite import ignored_because
 from loadcrest.sources.tables import open_database_files, read_database_files
 
 
-def _build_envelopes(
-    database_files: DataFrame, store: Store, summed: bool, strict: bool, all_metrics: bool
+def publish_envelopes(
+    sources: DataFrame, store: Store, names: Conventions, summed: bool, strict: bool = False, all_metrics: bool = False
 ) -> DataFrame:
-    summaries = checkpoint(folder_envelopes.element_summaries(database_files))
+    """Publish the envelope ``databases`` of database files with ``verdicts`` and ``skipped``; return the last one."""
+    summaries = checkpoint(folder_envelopes.element_summaries(sources, names))
     verdicts = checkpoint(folder_envelopes.folder_verdicts(summaries))
     if strict:
         folder_envelopes.require_agreement(verdicts)
-    elements = checkpoint(folder_envelopes.accepted_elements(summaries, verdicts))
-    envelopes = {ENVELOPE_FILE: folder_envelopes.envelope_table(elements)}
+    elements = checkpoint(folder_envelopes.accepted_elements(summaries, verdicts, names))
+    envelopes = {names.envelope_file: folder_envelopes.envelope_table(elements)}
     if summed:
-        envelopes[SUMMED_ENVELOPE_FILE] = folder_envelopes.envelope_table(elements, summed=True)
+        envelopes[names.summed_envelope_file] = folder_envelopes.envelope_table(elements, summed=True, names=names)
     passed = verdicts.where("status = 'ok'")
     if all_metrics:
         passed = passed.withColumn("metrics_found", F.lit((1 << len(METRICS)) - 1))
     store.publish(
-        databases=files(partial(write_envelope_databases, passed, elements, envelopes)),
+        databases=files(partial(write_envelope_databases, passed, elements, envelopes, names=names)),
         verdicts=replace(verdicts.select(*folder_envelopes.VERDICT_COLUMNS)),
         skipped=replace(skipped_items(summaries)),
     )
-    return envelopes[SUMMED_ENVELOPE_FILE if summed else ENVELOPE_FILE]
+    return envelopes[names.summed_envelope_file if summed else names.envelope_file]
 
 
 def build_envelope_database(
-    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False, all_metrics: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    strict: bool = False,
+    all_metrics: bool = False,
+    names: Conventions = STANDARD_NAMES,
 ) -> DataFrame:
     """Build each folder's Envelope.db: its verified elements and every metric's maximum per element.
 
@@ -52,18 +59,24 @@ def build_envelope_database(
     Publishes ``databases``, ``verdicts`` (with the first mismatch) and ``skipped``, and returns the envelope.
     """
     database_files, store = read_database_files(spark, source), Store(spark, output)
-    return _build_envelopes(database_files, store, summed=False, strict=strict, all_metrics=all_metrics)
+    return publish_envelopes(database_files, store, names, summed=False, strict=strict, all_metrics=all_metrics)
 
 
 def build_summed_envelope_database(
-    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False, all_metrics: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    strict: bool = False,
+    all_metrics: bool = False,
+    names: Conventions = STANDARD_NAMES,
 ) -> DataFrame:
     """Build Envelope.db and, beside it, Envelope_Summed.db, in which shells carry the maximum of their shear sum.
 
     Works and publishes like ``build_envelope_database``, and returns the summed envelope.
     """
     database_files, store = read_database_files(spark, source), Store(spark, output)
-    return _build_envelopes(database_files, store, summed=True, strict=strict, all_metrics=all_metrics)
+    return publish_envelopes(database_files, store, names, summed=True, strict=strict, all_metrics=all_metrics)
 
 
 def build_verified_elements(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -79,12 +92,14 @@ def build_verified_elements(spark: SparkSession, source: str, output: str | None
     return store.read("elements")
 
 
-def verify_folder_elements(spark: SparkSession, source: str, *, strict: bool = False) -> DataFrame:
+def verify_folder_elements(
+    spark: SparkSession, source: str, *, strict: bool = False, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Check that all databases of a folder describe each element alike, comparing the cells' texts.
 
     Returns each folder's verdict and first mismatch. ``strict`` raises an error naming element and file.
     """
-    summaries = folder_envelopes.definition_summaries(read_database_files(spark, source))
+    summaries = folder_envelopes.definition_summaries(read_database_files(spark, source), names)
     verdicts = folder_envelopes.folder_verdicts(summaries)
     if strict:
         verdicts = checkpoint(verdicts)
@@ -92,16 +107,18 @@ def verify_folder_elements(spark: SparkSession, source: str, *, strict: bool = F
     return verdicts
 
 
-def analyze_envelope_sources(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def analyze_envelope_sources(
+    spark: SparkSession, source: str, output: str | None = None, *, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Report each element's maximum per reinforcement column, and the file, table and load set it came from.
 
     Publishes each folder's report as a file in ``reports`` and as a database in ``databases``, and ``skipped``.
     """
-    analysis = checkpoint(folder_reports.analyze_databases(read_database_files(spark, source)))
+    analysis = checkpoint(folder_reports.analyze_databases(read_database_files(spark, source), names))
     report = folder_reports.report_entries(analysis)
     Store(spark, output).publish(
-        reports=files(partial(write_report_files, report)),
-        databases=files(partial(write_report_databases, report)),
+        reports=files(partial(write_report_files, report, names=names)),
+        databases=files(partial(write_report_databases, report, names=names)),
         skipped=replace(skipped_items(analysis)),
     )
     return report
@@ -113,7 +130,8 @@ def analyze_sources_resumable(
     """Bring a stored source report up to date, in one run per month of the files' last change, oldest first.
 
     Each run upserts its strictly greater maxima into ``report`` and records its files in ``done_files`` in the
-    same step, so a stopped job resumes with the files that are left. Files after ``last_month`` wait.
+    same step, so a stopped job resumes with the files that are left. Files after ``last_month`` wait. A file that
+    is not wholly readable or has no tables may still be on its way, so it is listed in ``skipped`` and tried again.
     """
     store, databases = Store(spark, output), open_database_files(spark, source)
     pending = databases.listing.where(ignored_because(F.col("file_name")).isNull())
@@ -122,7 +140,8 @@ def analyze_sources_resumable(
     months = pending.selectExpr("date_format(date(modified_at), 'yyyy-MM') AS month").distinct()
 
     def analyze(run_files: DataFrame, month: str) -> DataFrame:
-        return folder_reports.analyze_databases(databases.load(run_files)).withColumn("run_month", F.lit(month))
+        analysis = folder_reports.analyze_databases(databases.load(run_files), list_empty=True)
+        return analysis.withColumn("run_month", F.lit(month))
 
     # Only the list of calendar months leaves the cluster.
     for (month,) in sorted(months.where(F.col("month") <= last_month).collect()):
@@ -132,10 +151,12 @@ def analyze_sources_resumable(
         entries = folder_reports.report_entries(analysis)
         if "report" in store:
             entries = greater_entries(store.read("report"), entries, folder_reports.FOLDER_REPORT_KEYS)
+        tried, skipped = run_files.select(*FILE_KEY), skipped_items(analysis)
+        unfinished = skipped.where("reason IN ('unreadable_file', 'unreadable_table', 'no_tables')")
         store.publish(
             report=upsert(entries, folder_reports.FOLDER_REPORT_KEYS),
-            done_files=append(run_files.select(*FILE_KEY)),
-            skipped=append(skipped_items(analysis)),
+            done_files=append(tried.join(unfinished, list(FILE_KEY), "left_anti")),
+            skipped=upsert(skipped, FILE_KEY, retired=tried),
         )
     if "report" not in store:
         return folder_reports.report_entries(analyze(pending.where("false"), ""))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.functions.names import database_part, table_part
-from loadcrest.layouts import ENVELOPE_FILE, ENVELOPE_TABLE
-from loadcrest.operators import exports, folder_envelopes, folder_reports, imports
+from loadcrest.layouts import ENVELOPE_FILE, SUMMED_ENVELOPE_FILE
+from loadcrest.operators import exports, folder_envelopes, imports
 from loadcrest.operators.cell_changes import changed_cells
 from loadcrest.operators.issued_envelopes import changes_since_issue, shortfalls
 from loadcrest.plans.databases import build_summed_envelope_database
@@ -13,27 +13,29 @@ from loadcrest.plans.exports import publish_export
 from loadcrest.plans.imports import publish_import
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.store import Store, replace
-from loadcrest.sources.folders import fetch_files
+from loadcrest.sources.database_files import fetch_databases
 from loadcrest.sources.tables import open_database_files, read_csv_files, read_database_files
+from loadcrest.sources.text_pieces import as_text, fetch_in_pieces
 
 
 def _written_databases(store: Store) -> DataFrame:
-    return fetch_files(store.read("databases"), store.folder("databases"), leave_large=True)
+    return fetch_databases(store.read("databases"), store.folder("databases"))
 
 
 def _written_csv(store: Store) -> DataFrame:
-    return fetch_files(store.read("csv"), store.folder("csv")).withColumn("content", F.col("content").cast("string"))
+    return as_text(fetch_in_pieces(store.read("csv"), store.folder("csv")))
 
 
 def export_import_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export every table, import the written files, and show whether its name and how many of its rows survive.
 
     A name with an underscore splits in the wrong place; rows are lost to empty last fields, to ';' and line breaks
-    inside text, and to repeated keys. Publishes the exported ``csv`` files and ``skipped``.
+    inside text, to repeated keys, and to column names that come back alike.
+    Publishes the exported ``csv`` files and ``skipped``.
     """
     store = Store(spark, output)
     exported = publish_export(exports.plain_export(read_database_files(spark, source), per_database=True), store)
-    stored = imports.database_lines(_written_csv(store)).where("reason IS NULL")
+    stored = imports.database_lines(_written_csv(store), apart=True).where("reason IS NULL")
     back = stored.groupBy(F.expr("folder AS target"), F.expr("file_name AS csv_name")).count()
     back_table = table_part(F.col("csv_name"))
     return exported.where("first_record = 0").join(back, ["target", "csv_name"], "left").select(
@@ -73,17 +75,21 @@ def build_export_import_cycle(
 
 
 def envelope_changes_since_issue(spark: SparkSession, source: str) -> DataFrame:
-    """Compare the Envelope.db lying in each folder with what its results give now, before a rebuild replaces it."""
-    databases = open_database_files(spark, source)
+    """Compare the envelope databases lying in each folder with what its results give now, before a rebuild.
+
+    ``source`` is a dataset with an issue_files table, or a real folder. Returns each changed cell, and a status row
+    for whatever cannot be compared; a folder without a row is unchanged.
+    """
+    databases = open_database_files(spark, source, "issue_files")
+    is_issue = F.col("file_name").isin(ENVELOPE_FILE, SUMMED_ENVELOPE_FILE)
     summaries = checkpoint(folder_envelopes.element_summaries(databases.load_all()))
-    verdicts = checkpoint(folder_envelopes.folder_verdicts(summaries))
-    current = folder_envelopes.envelope_table(folder_envelopes.accepted_elements(summaries, verdicts))
-    issued_files = databases.load(databases.listing.where(F.col("file_name") == ENVELOPE_FILE))
-    return changes_since_issue(issued_files, current, verdicts)
+    return changes_since_issue(databases.load(databases.listing.where(is_issue)), summaries)
 
 
 def edits_below_demand(spark: SparkSession, source: str) -> DataFrame:
-    """Find hand edits that leave an envelope with less steel than the result files of its folder require."""
-    csv_files = read_csv_files(spark, source)
-    edited = imports.standard_table_lines(csv_files, ENVELOPE_TABLE).where("reason IS NULL")
-    return shortfalls(edited, folder_reports.report_entries(folder_reports.analyze_csv_files(csv_files)))
+    """Find hand edits that leave an envelope with less steel than the result files of its folder require.
+
+    ``source`` is a dataset with an edit_files table, or a real folder. Returns each lowered cell, each absent or
+    lost line, and each file that cannot be compared; an envelope without a row is safe to import.
+    """
+    return shortfalls(read_csv_files(spark, source, "edit_files"))

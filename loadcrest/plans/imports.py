@@ -26,7 +26,7 @@ def publish_import(csv_files: DataFrame, store: Store, keep_empty_last: bool = F
     rows, tables, dropped = store.stage_split(
         imports.database_lines(csv_files, keep_empty_last),
         rows=(reason.isNull(), [*table, "row_no", "line_no", "record_text"]),
-        tables=(reason == "header", [*table, "columns", "line_count"]),
+        tables=((reason == "header") & F.col("columns").isNotNull(), [*table, "columns", "line_count"]),
         dropped=(reason != "header", ["folder", "file_name", "line_no", "reason", "record_text"]),
     )
     store.publish(
@@ -43,8 +43,9 @@ def import_csv_to_databases(
     """Gather edited files back into databases: one per folder and file-name prefix, with one table per file.
 
     The two standard tables get their fixed layout and key; other tables get types judged from line 2. A line that
-    ends in an empty field is dropped, as the solver's tools do, unless ``keep_empty_last`` is set.
-    Publishes ``databases``, ``dropped`` (files and lines) and the stored ``rows``, which it returns.
+    ends in an empty field is dropped, as the solver's tools do, unless ``keep_empty_last`` is set. A table whose name
+    differs from an earlier one only in case is appended to that, or refused if it has another width.
+    Publishes ``databases``, ``dropped`` (files and lines) and exactly the stored ``rows``, which it returns.
     """
     store = Store(spark, output)
     publish_import(read_csv_files(spark, source), store, keep_empty_last)

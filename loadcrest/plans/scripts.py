@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.functions.text import line_count
-from loadcrest.operators.scripts import decode_files, patch_files, status_counts
+from loadcrest.operators.scripts import decode_files, file_statuses, patch_files, status_counts, whole_files
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.named_files import write_text_files
-from loadcrest.sinks.store import Store, files, replace
-from loadcrest.sources.folders import fetch_files
+from loadcrest.sinks.store import Change, Store, files, replace
 from loadcrest.sources.tables import read_script_files
+from loadcrest.sources.text_pieces import fetch_in_pieces, has_pieces
 
 # The marker that script templates carry, and the "checked" comment that is stamped after it by default.
 MARKER = "### INSERT_AFTER_THIS_LINE ###"
 INSERT = "! проверено\n"
 
 
-def _as_files(rows: DataFrame, text: str) -> DataFrame:
-    return rows.where(f"{text} IS NOT NULL").selectExpr("folder", "file_name", f"{text} AS text")
+def _as_files(rows: DataFrame, text: str) -> Change:
+    texts = rows.where(f"{text} IS NOT NULL").withColumnRenamed(text, "text")
+    return files(partial(write_text_files, texts, order=["piece.lines_before"] if has_pieces(rows) else []))
 
 
 def patch_text_files(
@@ -33,11 +34,9 @@ def patch_text_files(
     Publishes the ``patched`` files in UTF-8 and the ``totals`` per status, and returns each file's outcome.
     """
     patched = checkpoint(patch_files(read_script_files(spark, source), marker, insert))
-    Store(spark, output).publish(
-        patched=files(partial(write_text_files, _as_files(patched, "patched_text"))),
-        totals=replace(status_counts(patched)),
-    )
-    return patched
+    totals = status_counts(file_statuses(patched))
+    Store(spark, output).publish(patched=_as_files(patched, "patched_text"), totals=replace(totals))
+    return whole_files(patched, "patched_text")
 
 
 def patch_status_counts(
@@ -49,9 +48,9 @@ def patch_status_counts(
     """
     store = Store(spark, output)
     first = patch_text_files(spark, source, store.root, marker=marker, insert=insert).select("folder", "status")
-    rewritten = fetch_files(store.read("patched"), store.folder("patched"))
+    rewritten = fetch_in_pieces(store.read("patched"), store.folder("patched"))
     unchanged = first.where("status != 'successful'")
-    second = patch_files(rewritten, marker, insert).select("folder", "status").union(unchanged)
+    second = file_statuses(patch_files(rewritten, marker, insert)).union(unchanged)
     runs = first.selectExpr("*", "1L AS run_no").union(second.selectExpr("*", "2L"))
     return status_counts(runs, "folder", "run_no")
 
@@ -63,8 +62,8 @@ def decode_text_files(spark: SparkSession, source: str, output: str | None = Non
     """
     decoded = checkpoint(decode_files(read_script_files(spark, source)))
     Store(spark, output).publish(
-        decoded=files(partial(write_text_files, _as_files(decoded, "file_text"))),
+        decoded=_as_files(decoded, "file_text"),
         failed=replace(decoded.where("encoding = 'failed'").select("folder", "file_name")),
     )
-    lines = line_count(F.col("file_text")).alias("line_count")
-    return decoded.select("folder", "file_name", "encoding", lines, "file_text")
+    counted = whole_files(decoded.withColumn("line_count", line_count(F.col("file_text"))), "file_text", "line_count")
+    return counted.select("folder", "file_name", "encoding", "line_count", "file_text")

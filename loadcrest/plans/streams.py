@@ -1,7 +1,7 @@
 """Jobs that run a dataset's tables through the streaming queries and stop once they have caught up.
 
-Run again with the same ``output``, a job resumes from its saved progress and takes in only new files. To keep
-a query running, use ``loadcrest.streaming`` directly.
+Run again with the same ``output``, a job resumes from its saved progress and takes in only what is new. The two jobs
+on files also take a real folder. To keep a query running, use ``loadcrest.streaming`` directly.
 """
 
 from pyspark.sql import DataFrame, SparkSession

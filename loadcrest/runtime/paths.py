@@ -1,7 +1,9 @@
 """Access to the file systems that Spark itself reads and writes."""
 
+import os
 import re
 import uuid
+from contextlib import suppress
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -32,6 +34,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(located)
 
 
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """A text that changes whenever the file does: its size and time. None for a folder."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No such file or folder: {path}")
+    filesystem, located = _locate(spark, path)
+    status = filesystem.getFileStatus(located)
+    return f"{status.getLen()}@{status.getModificationTime()}" if status.isFile() else None
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.getContentSummary(located).getLength()
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a small metadata file."""
     filesystem, located = _locate(spark, path)
@@ -43,7 +60,10 @@ def read_small_file(spark: SparkSession, path: str) -> str:
 
 
 def create_small_file(spark: SparkSession, path: str, text: str) -> bool:
-    """Make a small metadata file appear whole. Returns False, leaving it as it is, if it already exists."""
+    """Make a small metadata file appear whole. Returns False, leaving it as it is, if it already exists.
+
+    Of two writers, only one succeeds on HDFS and on mounted file systems. Object stores cannot promise that.
+    """
     filesystem, located = _locate(spark, path)
     draft = located.suffix(f".{uuid.uuid4().hex}.partial")
     stream = filesystem.create(draft)
@@ -51,6 +71,12 @@ def create_small_file(spark: SparkSession, path: str, text: str) -> bool:
         stream.write(text.encode())
     finally:
         stream.close()
+    if filesystem.getUri().getScheme() == "file":
+        # Here a rename would replace the other writer's file, whereas a link fails. Not every mount has links.
+        with suppress(OSError):
+            os.link(*(filesystem.makeQualified(file).toUri().getPath() for file in (draft, located)))
+            filesystem.delete(draft, False)
+            return True
     return not filesystem.exists(located) and filesystem.rename(draft, located)
 
 

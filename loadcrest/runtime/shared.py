@@ -8,7 +8,10 @@ import weakref
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcrest.errors import SharedFolderError
-from loadcrest.runtime.paths import as_pattern
+from loadcrest.runtime.paths import as_pattern, qualify
+
+# The session setting for a folder that all executors have mounted. It is needed where the shared folder is none.
+MOUNT_SETTING = "spark.loadcrest.mountDir"
 
 _CHOOSING = threading.Lock()
 _CHECKPOINTED = weakref.WeakSet()
@@ -29,6 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def mounted_folder(spark: SparkSession) -> str | None:
+    """A shared working folder in which SQLite can open files, if the session has one."""
+    scheme, _, location = qualify(spark, shared_folder(spark)).partition(":")
+    return spark.conf.get(MOUNT_SETTING, None) or (location if scheme == "file" else None)
+
+
 def new_shared_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

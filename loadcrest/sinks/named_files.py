@@ -20,6 +20,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +29,9 @@ from loadcrest.operators.skew import hot_keys, split_off
 from loadcrest.runtime import paths
 from loadcrest.runtime.session import shuffle_partitions
 
-LISTING_DDL = "folder string, file_name string, path string, size_bytes bigint, notes array<string>"
-_LISTING = pa.schema(
-    {"folder": "string", "file_name": "string", "path": "string", "size_bytes": "int64", "notes": pa.list_(pa.string())}
-)
+LISTING_DDL = "folder string, file_name string, path string, size_bytes bigint"
+_LISTING = pa.schema({"folder": "string", "file_name": "string", "path": "string", "size_bytes": "int64"})
+_CHUNK_BYTES = 8 << 20
 _LONGEST_NAME_BYTES = 255
 
 
@@ -47,17 +47,27 @@ def _relative_path(folder: str, file_name: str) -> str:
     return "/".join([*folders, _legal(file_name, "file")])
 
 
+def file_chunks(filesystem: arrow_fs.FileSystem, path: str) -> Iterator[bytes]:
+    """A file's bytes, a few megabytes at a time."""
+    with filesystem.open_input_file(path) as stream:
+        for offset in range(0, stream.size(), _CHUNK_BYTES):
+            yield stream.read(min(_CHUNK_BYTES, stream.size() - offset))
+
+
 class OutputFolder:
-    """One task's access to the output folder, and its record of what it wrote."""
+    """One task's access to the output folder, and its record of what it wrote.
+
+    ``drafts_inside`` hides drafts in the folder itself, for a folder whose parent is not the job's to write to.
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, drafts_inside: bool = False):
         self.filesystem, self._top = paths.open_in_task(root)
-        self._draft = f"{self._top}.{uuid.uuid4().hex}.partial"
+        self._draft = f"{self._top}{'/' if drafts_inside else ''}.{uuid.uuid4().hex}.partial"
         self._last_parent = None
         self._written = []
 
     @contextmanager
-    def new_file(self, folder: str, file_name: str, notes: Sequence[str] = ()) -> Iterator[str]:
+    def new_file(self, folder: str, file_name: str) -> Iterator[str]:
         """Give a draft path to write to, and put the file in its place once it is complete."""
         path = _relative_path(folder, file_name)
         target = f"{self._top}/{path}"
@@ -68,7 +78,7 @@ class OutputFolder:
         yield self._draft
         size = self.filesystem.get_file_info(self._draft).size
         self.filesystem.move(self._draft, target)
-        self._written.append(dict(zip(_LISTING.names, (folder, file_name, path, size, notes))))
+        self._written.append(dict(zip(_LISTING.names, (folder, file_name, path, size))))
 
     def fill(self, draft: str, chunks: Iterable[bytes]) -> None:
         """Write bytes to a draft path."""

@@ -7,18 +7,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest import layouts
+from loadcrest.functions.columns import literal
 from loadcrest.functions.delimited import quoted_record
+from loadcrest.functions.numbers import key_number
+from loadcrest.layouts import STANDARD_NAMES, Conventions
 from loadcrest.sinks.named_files import write_sorted_lines
 from loadcrest.sinks.sqlite import column_definitions, write_databases
+from loadcrest.sources.sqlite_blocks import quote_name
 
 
-def _standard_columns(table: Column) -> Column:
-    known = layouts.STANDARD_TABLES.items()
-    return F.coalesce(*(F.when(table == name, column_definitions(fields)) for name, fields in known))
+def _standard_columns(table: Column, names: Conventions = STANDARD_NAMES) -> Column:
+    known = {names.elements_table: layouts.ELEMENT_FIELDS, names.envelope_table: layouts.ENVELOPE_FIELDS}.items()
+    return F.coalesce(*(F.when(table == name, column_definitions(names.spelt(fields))) for name, fields in known))
 
 
-def _standard_constraints(table: Column) -> Column:
-    return F.coalesce(*(F.when(table == name, sql) for name, sql in layouts.STANDARD_CONSTRAINTS.items()))
+def _standard_constraints(table: Column, names: Conventions = STANDARD_NAMES) -> Column:
+    element = quote_name(names.element_column)
+    key = f"PRIMARY KEY ({element})"
+    reference = f"FOREIGN KEY ({element}) REFERENCES {quote_name(names.elements_table)} ({element})"
+    return F.when(table == names.elements_table, key).when(table == names.envelope_table, f"{key}, {reference}")
 
 
 def _struct_of(fields: tuple[layouts.Field, ...]) -> str:
@@ -26,7 +33,7 @@ def _struct_of(fields: tuple[layouts.Field, ...]) -> str:
 
 
 def write_envelope_databases(
-    folders: DataFrame, elements: DataFrame, envelopes: Mapping[str, DataFrame], root: str
+    folders: DataFrame, elements: DataFrame, envelopes: Mapping[str, DataFrame], root: str, names: Conventions
 ) -> DataFrame:
     """Write, for each folder, one database per entry of ``envelopes``, each with both standard tables.
 
@@ -36,12 +43,12 @@ def write_envelope_databases(
     """
     in_each_file = F.explode(F.lit(list(envelopes))).alias("file_name")
     table, keys = F.col("table_name"), len(layouts.RESULT_KEY_FIELDS)
-    is_metric = f"table_name = '{layouts.ENVELOPE_TABLE}' AND place >= {keys}"
+    is_metric = f"table_name = {literal(names.envelope_table)} AND place >= {keys}"
     kept = f"if({is_metric}, bit_get(metrics_found, place - {keys}) = 1, true)"
     tables = (
         folders.select("folder", "metrics_found", F.col("element_count").alias("count"), in_each_file)
-        .withColumn("table_name", F.explode(F.lit(list(layouts.STANDARD_TABLES))))
-        .withColumns({"columns": _standard_columns(table), "constraints": _standard_constraints(table)})
+        .withColumn("table_name", F.explode(F.lit([names.elements_table, names.envelope_table])))
+        .withColumns({"columns": _standard_columns(table, names), "constraints": _standard_constraints(table, names)})
         .withColumn("columns", F.expr(f"transform(columns, (column, place) -> if({kept}, column, NULL))"))
     )
     # Properties go in as text, so that one which is no number ('32,5') is kept rather than lost.
@@ -50,13 +57,13 @@ def write_envelope_databases(
         for place, field in enumerate(layouts.ELEMENT_FIELDS)
     )
     element_rows = elements.selectExpr(
-        "folder", f"'{layouts.ELEMENTS_TABLE}' AS table_name", "elem_id AS position", f"array({texts}) AS cells"
+        "folder", f"{literal(names.elements_table)} AS table_name", "elem_id AS position", f"array({texts}) AS cells"
     ).select("*", in_each_file)
     envelope_rows = (
         envelope.withColumn("file_name", F.lit(file_name)).selectExpr(
             "folder",
             "file_name",
-            f"'{layouts.ENVELOPE_TABLE}' AS table_name",
+            f"{literal(names.envelope_table)} AS table_name",
             "elem_id AS position",
             f"{_struct_of(layouts.ENVELOPE_FIELDS)} AS cells",
         )
@@ -65,11 +72,21 @@ def write_envelope_databases(
     return write_databases(tables, [element_rows, reduce(DataFrame.union, envelope_rows)], root)
 
 
-def write_report_files(report: DataFrame, root: str) -> DataFrame:
-    """Write each folder's source report as one semicolon file, sorted by element and type."""
-    named = F.lit(layouts.REPORT_CSV_FILE).alias("file_name")
+def _entry_counts(report: DataFrame, folders: DataFrame | None) -> DataFrame:
+    counts = report.groupBy("folder").count()
+    return counts if folders is None else counts.join(folders, "folder", "full")
+
+
+def write_report_files(
+    report: DataFrame, root: str, names: Conventions = STANDARD_NAMES, folders: DataFrame | None = None
+) -> DataFrame:
+    """Write each folder's source report as one semicolon file, sorted by element and type.
+
+    Folders without an entry get a file only if they are among ``folders``.
+    """
+    named = F.lit(names.report_csv_file).alias("file_name")
     header = ";".join(field.header for field in layouts.REPORT_FIELDS)
-    headers = report.select("folder").distinct().select("folder", named, F.lit(header + "\n").alias("text"))
+    headers = _entry_counts(report, folders).select("folder", named, F.lit(header + "\n").alias("text"))
     fields = F.expr(f"array({', '.join(f'string({name})' for name in layouts.REPORT_COLUMNS)})")
     text = F.concat(quoted_record(F.col("fields")), F.lit("\n")).alias("text")
     lines = report.withColumn("fields", fields).select("folder", named, *layouts.REPORT_KEYS, text)
@@ -83,14 +100,16 @@ def write_model_report(report: DataFrame, root: str) -> None:
     titled.write.csv(root, sep=";", header=True, **exact_text)
 
 
-def write_report_databases(report: DataFrame, root: str) -> DataFrame:
-    """Write each folder's source report as one database with one typed table, sorted by element and type."""
-    table = ["folder", f"'{layouts.REPORT_DATABASE_FILE}' AS file_name", f"'{layouts.REPORT_TABLE}' AS table_name"]
+def write_report_databases(
+    report: DataFrame, root: str, names: Conventions = STANDARD_NAMES, folders: DataFrame | None = None
+) -> DataFrame:
+    """Like ``write_report_files``, as one database with one typed table for each folder."""
+    table = ["folder", f"{literal(names.report_database_file)} file_name", f"{literal(names.report_table)} table_name"]
     definition = {"columns": column_definitions(layouts.REPORT_FIELDS), "constraints": F.lit("")}
     rows = report.selectExpr(
         *table, f"struct({', '.join(layouts.REPORT_KEYS)}) AS position", f"{_struct_of(layouts.REPORT_FIELDS)} AS cells"
     )
-    tables = report.groupBy("folder").count().selectExpr(*table, "count").withColumns(definition)
+    tables = _entry_counts(report, folders).selectExpr(*table, "count").withColumns(definition)
     return write_databases(tables, [rows], root)
 
 
@@ -104,5 +123,9 @@ def write_imported_databases(tables: DataFrame, rows: DataFrame, root: str) -> D
     defined = tables.selectExpr(*table, "columns", "line_count AS count").withColumns(
         {"columns": F.coalesce(_standard_columns(name), "columns"), "constraints": _standard_constraints(name)}
     )
+    # SQLite would read '9007199254740993.0' as a real and so as another key, hence keys go in as they were compared.
+    key_place = F.when(name == layouts.ELEMENTS_TABLE, 0).when(name == layouts.ENVELOPE_TABLE, 1)
+    keyed = F.transform("cells", lambda cell, place: F.coalesce(F.when(place == key_place, key_number(cell)), cell))
     cells = rows.selectExpr(*table, "row_no AS position", "split(record_text, ';') AS cells")
+    cells = cells.withColumn("cells", F.when(key_place.isNull(), F.col("cells")).otherwise(keyed))
     return write_databases(defined, [cells], root)

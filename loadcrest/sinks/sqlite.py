@@ -2,15 +2,17 @@
 
 Each database is filled by one task, which streams its sorted rows. A large one reaches that task as small
 ready-made databases, built by all tasks, which SQLite copies in without a row passing through Python again.
-On a mounted file system the database grows on disk. Object stores cannot be written in place, so there it is
-built in the task's memory and then uploaded.
+On a mounted file system the database grows on disk. Object stores cannot be written in place, so there it grows
+in the session's mounted folder and is then streamed to the store. A row or table that SQLite refuses fails the job;
+callers decide beforehand what can be stored.
 """
 
 import sqlite3
+import tempfile
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import partial
-from itertools import chain, count, groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -19,14 +21,18 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcrest.errors import SharedFolderError
 from loadcrest.functions.columns import literal
 from loadcrest.layouts import FILE_KEY, Field
 from loadcrest.operators.skew import hot_keys, split_off
 from loadcrest.runtime import paths
-from loadcrest.sinks.named_files import LISTING_DDL, OutputFolder, in_blocks, in_file_order
+from loadcrest.runtime.shared import MOUNT_SETTING, mounted_folder
+from loadcrest.sinks.named_files import LISTING_DDL, OutputFolder, file_chunks, in_blocks, in_file_order
 from loadcrest.sources.sqlite_blocks import quote_name
 
 _TABLE_KEY = (*FILE_KEY, "table_name")
+# Without any mounted folder, a database may take this many pages of 4 KB in memory.
+_MOST_PAGES_IN_MEMORY = 1 << 15
 
 
 def column_definitions(fields: Iterable[Field]) -> Column:
@@ -64,29 +70,12 @@ def _pack(cells: pa.Array) -> bytes:
         return piece.serialize()
 
 
-def _create_table(connection: sqlite3.Connection, wanted: str, definition: str, notes: list[str]) -> str | None:
-    """Create a table and return the name it got, or None if SQLite refuses its definition."""
-    taken = "SELECT 1 FROM main.sqlite_schema WHERE name = ? COLLATE NOCASE"
-    candidates = (wanted if n == 1 else f"{wanted} ({n})" for n in count(1))
-    name = next(name for name in candidates if not connection.execute(taken, [name]).fetchone())
-    if name != wanted:
-        notes.append(f"table {wanted!r} is stored as {name!r}, since SQLite ignores case in names")
-    try:
-        connection.execute(f"CREATE TABLE main.{quote_name(name)} ({definition})")
-    except sqlite3.Error as error:
-        if getattr(error, "sqlite_errorcode", sqlite3.SQLITE_ERROR) != sqlite3.SQLITE_ERROR:
-            raise
-        notes.append(f"table {wanted!r} could not be created: {error}")
-        return None
-    return name
-
-
 def _insert(connection: sqlite3.Connection, table: str, kept: Sequence[bool], contents: Iterator) -> None:
     """Add a table's contents, which are either all rows or all packed pieces. Missing last cells are null."""
 
     def copying(source: str, width: int) -> str:
         cells = (f"column{n}" if n <= width else "NULL" for n, keep in enumerate(kept, 1) if keep)
-        return f"INSERT OR IGNORE INTO main.{quote_name(table)} SELECT {', '.join(cells)} FROM {source}"
+        return f"INSERT INTO main.{quote_name(table)} SELECT {', '.join(cells)} FROM {source}"
 
     first = next(contents, None)
     if isinstance(first, bytes):
@@ -99,14 +88,14 @@ def _insert(connection: sqlite3.Connection, table: str, kept: Sequence[bool], co
         connection.executemany(copying(f"({_one_row(len(first))})", len(first)), chain([first], contents))
 
 
-def _fill(connection: sqlite3.Connection, rows: Iterator[tuple], notes: list[str]) -> None:
+def _fill(connection: sqlite3.Connection, rows: Iterator[tuple]) -> None:
     # A draft that fails is never used, so it needs no journal.
     connection.executescript("PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF; ATTACH ':memory:' AS piece; BEGIN")
-    for wanted, own in groupby(rows, itemgetter(2)):
+    for table, own in groupby(rows, itemgetter(2)):
         contents = map(itemgetter(3), own)
         definition, kept = next(contents)
-        if (table := _create_table(connection, wanted, definition, notes)) is not None:
-            _insert(connection, table, kept, contents)
+        connection.execute(f"CREATE TABLE main.{quote_name(table)} ({definition})")
+        _insert(connection, table, kept, contents)
     connection.commit()
 
 
@@ -118,18 +107,34 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(np.asarray(batch[key]) for key in _TABLE_KEY), map(next, map(cells.get, layouts)))
 
 
-def _write(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@contextmanager
+def _new_database(output: OutputFolder, draft: str, mount: str | None) -> Iterator[sqlite3.Connection]:
+    """An empty database that lies at ``draft`` once it is filled."""
+    if isinstance(output.filesystem, arrow_fs.LocalFileSystem):
+        with closing(sqlite3.connect(draft)) as connection:
+            yield connection
+    elif mount:
+        with tempfile.TemporaryDirectory(dir=mount) as workspace:
+            with closing(sqlite3.connect(f"{workspace}/draft")) as connection:
+                yield connection
+            output.fill(draft, file_chunks(arrow_fs.LocalFileSystem(), f"{workspace}/draft"))
+    else:
+        with closing(sqlite3.connect(":memory:")) as connection:
+            connection.execute(f"PRAGMA max_page_count = {_MOST_PAGES_IN_MEMORY}")
+            try:
+                yield connection
+            except sqlite3.OperationalError as error:
+                if error.sqlite_errorcode != sqlite3.SQLITE_FULL:
+                    raise
+                raise SharedFolderError(f"Set {MOUNT_SETTING}: a database is too large for memory.") from error
+            output.fill(draft, [connection.serialize()])
+
+
+def _write(root: str, mount: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     output = OutputFolder(root)
-    mounted = isinstance(output.filesystem, arrow_fs.LocalFileSystem)
     for (folder, file_name), rows in groupby(_rows(batches), itemgetter(0, 1)):
-        notes = []
-        with (
-            output.new_file(folder, file_name, notes) as draft,
-            closing(sqlite3.connect(draft if mounted else ":memory:")) as connection,
-        ):
-            _fill(connection, rows, notes)
-            if not mounted:
-                output.fill(draft, [connection.serialize()])
+        with output.new_file(folder, file_name) as draft, _new_database(output, draft, mount) as connection:
+            _fill(connection, rows)
     yield output.listing()
 
 
@@ -160,4 +165,5 @@ def write_databases(tables: DataFrame, rows: Sequence[DataFrame], root: str) ->
         numbered = frame.selectExpr(*_TABLE_KEY, "position", f"{layout} AS layout", f"cells AS cells_{layout}")
         everything = everything.unionByName(numbered, allowMissingColumns=True)
     in_order = in_file_order(everything, "table_name", "position").drop("position")
-    return in_order.mapInArrow(partial(_write, paths.qualify(tables.sparkSession, root)), LISTING_DDL)
+    spark = tables.sparkSession
+    return in_order.mapInArrow(partial(_write, paths.qualify(spark, root), mounted_folder(spark)), LISTING_DDL)

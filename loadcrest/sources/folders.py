@@ -7,6 +7,7 @@ So tasks list the folders, one level at a time, and other tasks fetch the files.
 from collections.abc import Callable, Iterator
 from datetime import timezone
 from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadcrest.functions.names import subfolder
 from loadcrest.runtime import paths
-from loadcrest.runtime.session import byte_setting, shuffle_partitions
+from loadcrest.runtime.session import shuffle_partitions
 from loadcrest.runtime.shared import checkpoint
 
 _ENTRY_DDL = "folder string, file_name string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
@@ -30,7 +31,11 @@ _ENTRY = pa.schema(
     }
 )
 _BATCH_BYTES = 32 << 20
-_LARGEST_VALUE_BYTES = 2_000_000_000
+_PEEK_BYTES = 1 << 16
+# The most that Spark holds in one value. Readers of large files cut them up or leave them on disk instead.
+LARGEST_VALUE_BYTES = 2_000_000_000
+# What makes a file unreadable. Any other failure fails the task, so that Spark tries again instead of losing the file.
+UNREACHABLE = (FileNotFoundError, PermissionError)
 
 
 class FileSource(NamedTuple):
@@ -58,51 +63,55 @@ def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield _describe(folder, filesystem.get_file_info(arrow_fs.FileSelector(f"{top}/{folder}")))
 
 
+def _line_start(stream: pa.NativeFile, offset: int, limit: int) -> int:
+    """Where the first line at or after ``offset`` begins, or ``limit`` if none does before it."""
+    for place in range(offset - 1, limit, _PEEK_BYTES) if offset else ():
+        if (found := stream.read_at(_PEEK_BYTES, place).find(b"\n")) >= 0:
+            return min(place + found + 1, limit)
+    return limit if offset else 0
+
+
+def _read(stream: pa.NativeFile, span: list[int] | None) -> bytes | None:
+    start, end = 0, stream.size()
+    if span:
+        start = _line_start(stream, span[0], min(span[1], end))
+        end = _line_start(stream, span[1], end) if start < span[1] else start
+    return stream.read_at(end - start, start) if end - start <= LARGEST_VALUE_BYTES else None
+
+
 def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, top = paths.open_in_task(root)
 
-    def content_of(path: str | None) -> bytes | None:
+    def content_of(path: str | None, span: list[int] | None) -> bytes | None:
         if path is None:
             return None
         try:
             with filesystem.open_input_file(f"{top}/{path}") as stream:
-                if stream.size() > _LARGEST_VALUE_BYTES:
-                    raise ValueError(f"{path} is over 2 GB, the most that Spark holds in one value.")
-                return stream.read()
-        except (FileNotFoundError, PermissionError):
+                return _read(stream, span)
+        except UNREACHABLE:
             return None
 
     for batch in batches:
         contents, size = [], 0
-        for done, path in enumerate(batch["path"].to_pylist(), 1):
-            contents.append(content_of(path))
-            size += len(contents[-1] or b"")
+        spans = batch["span"].to_pylist() if "span" in batch.schema.names else [None] * len(batch)
+        for done, content in enumerate(map(content_of, batch["path"].to_pylist(), spans), 1):
+            contents.append(content)
+            size += len(content or b"")
             if size >= _BATCH_BYTES or done == len(batch):
                 described = batch.slice(done - len(contents), len(contents)).drop_columns("path")
                 yield described.append_column("content", pa.array(contents, pa.binary()))
                 contents, size = [], 0
 
 
-def fetch_files(listing: DataFrame, root: str, leave_large: bool = False) -> DataFrame:
+def fetch_files(listing: DataFrame, root: str) -> DataFrame:
     """Replace a listing's ``path``, relative to ``root``, and ``size_bytes`` by the file's ``content``.
 
-    Content is null for a null path, and for a file that has vanished or may not be read. Any other failure
-    fails the task, so that Spark tries again instead of losing the file.
-
-    With ``leave_large``, mounted files over ``spark.sql.files.maxPartitionBytes`` are not fetched. They get an
-    ``on_disk`` struct of location and size_bytes instead, for a reader that can split them among tasks.
+    If the listing has a ``span`` of two byte offsets, content is the lines that begin from the first up to the second.
+    It is null for a null path, and where the file has vanished, may not be read or does not fit in one value.
     """
     spark, root = listing.sparkSession, paths.qualify(listing.sparkSession, root)
-    if leave_large and root.startswith("file:"):
-        is_large = F.expr(
-            f"path IS NOT NULL AND size_bytes > {byte_setting(spark, 'spark.sql.files.maxPartitionBytes')}"
-        )
-        if not listing.where(is_large).isEmpty():
-            location = F.concat(F.lit(f"{paths.open_in_task(root)[1]}/"), "path").alias("location")
-            large = listing.where(is_large).withColumn("on_disk", F.struct(location, "size_bytes"))
-            fetched = fetch_files(listing.where(~is_large), root)
-            return fetched.unionByName(large.drop("path", "size_bytes"), allowMissingColumns=True)
-    dealt = listing.drop("size_bytes").repartition(shuffle_partitions(spark), "folder", "file_name")
+    keys = [name for name in ("folder", "file_name", "span") if name in listing.columns]
+    dealt = listing.drop("size_bytes").repartition(shuffle_partitions(spark), *keys)
     schema = dealt.drop("path").withColumn("content", F.lit(None).cast("binary")).schema
     return dealt.mapInArrow(partial(_fetch, root), schema)
 
@@ -121,8 +130,13 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         folders = deeper.repartition(spark.sparkContext.defaultParallelism, "folder")
 
 
-def open_folder(spark: SparkSession, path: str, suffix: str = "", leave_large: bool = False) -> FileSource:
-    """List a folder tree or a single file, to be loaded by ``fetch_files``. Only names with ``suffix`` are opened."""
+def open_folder(
+    spark: SparkSession,
+    path: str,
+    *suffixes: str,
+    fetch: Callable[[DataFrame, str], DataFrame] = fetch_files,
+) -> FileSource:
+    """List a folder tree or a single file, to be loaded by ``fetch``. Any ``suffixes`` limit what is opened."""
     if not paths.exists(spark, path):
         raise FileNotFoundError(f"No such file or folder: {path}")
     root = paths.qualify(spark, path)
@@ -134,5 +148,5 @@ def open_folder(spark: SparkSession, path: str, suffix: str = "", leave_large: b
     else:
         listing = list_files(spark, root)
     name = F.col("file_name")
-    wanted = F.when(name.endswith(suffix), subfolder(F.col("folder"), name))
-    return FileSource(listing, lambda chosen: fetch_files(chosen.withColumn("path", wanted), root, leave_large))
+    wanted = F.when(reduce(or_, map(name.endswith, suffixes or [""])), subfolder(F.col("folder"), name))
+    return FileSource(listing, lambda chosen: fetch(chosen.withColumn("path", wanted), root))

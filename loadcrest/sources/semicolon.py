@@ -7,6 +7,7 @@ from loadcrest.functions.delimited import clean_record, field_count, split_field
 from loadcrest.functions.names import ascii_lower, database_part, table_part, without_suffix
 from loadcrest.functions.numbers import field_type
 from loadcrest.layouts import FILE_KEY, STANDARD_TABLES
+from loadcrest.sources.text_pieces import file_opening, lines_before
 
 LARGE_FILE_BYTES = 2 << 20
 _LINES_PER_DEAL = 2048
@@ -34,13 +35,14 @@ def route_files(files: DataFrame) -> DataFrame:
 
 def with_header(files: DataFrame, keep_empty_last: bool = False) -> DataFrame:
     """Add ``header``, the fields of line 1."""
-    first = files.withColumn("first_line", F.substring_index("content", "\n", 1))
+    first = files.withColumn("first_line", F.substring_index(file_opening(files), "\n", 1))
     return first.withColumn("header", split_fields(F.col("first_line"), keep_empty_last)).drop("first_line")
 
 
 def with_declared_types(files: DataFrame, keep_empty_last: bool = False) -> DataFrame:
     """Add ``declared_types`` to files with a ``header``: each column's type as line 2 alone suggests it."""
-    second = files.withColumn("second_line", F.expr(r"split_part(substring_index(content, '\n', 2), '\n', 2)"))
+    two_lines = F.substring_index(file_opening(files), "\n", 2)
+    second = files.withColumn("second_line", F.split_part(two_lines, F.lit("\n"), F.lit(2)))
     sample = F.slice(split_fields(F.col("second_line"), keep_empty_last), 1, F.array_size("header"))
     types = F.zip_with("header", sample, lambda _, field: field_type(field))
     return second.withColumn("declared_types", types).drop("second_line")
@@ -53,34 +55,36 @@ def repeats_a_name(header: Column) -> Column:
 
 
 def file_lines(files: DataFrame, *keep: str, keep_empty_last: bool = False, spread: bool = False) -> DataFrame:
-    """One row per line of files that have a ``header``: the ``keep`` columns and four more.
+    """One row per line of files that have a ``header``: the ``keep`` columns and five more.
 
-    ``line_no`` counts from 1, ``line_text`` is the line without its LF, and ``record`` its cleaned fields
-    joined by ';'. ``reason`` is null for a data line with the header's field count, and otherwise 'header',
-    'blank', 'lost_last_field' or 'field_count'. Every file gives a 'header' row, and nothing more if it has no
-    content or a reason in a kept ``skipped`` column.
+    ``line_no`` counts from 1, and ``lines_before`` tells which piece of the file a line came in. ``line_text`` is
+    the line without its LF, and ``record`` its cleaned fields joined by ';'. ``reason`` is null for a data line with
+    the header's field count, and otherwise 'header', 'blank', 'lost_last_field' or 'field_count'. Every file gives a
+    'header' row, and nothing more if it has no content or a reason in a kept ``skipped`` column.
 
     ``spread`` deals the lines of large files out to all tasks, for jobs that go on to convert every field. It
     costs a second scan, which is far cheaper than shuffling the small files too.
     """
-    content = F.expr("if(skipped IS NULL, content, NULL)" if "skipped" in keep else "content")
-    body = F.coalesce(without_suffix(content, "\n"), F.lit(""))
-    sized = files.selectExpr(
+    is_read = F.col("skipped").isNull() if "skipped" in keep else F.lit(True)
+    body = F.coalesce(without_suffix(F.when(is_read, F.col("content")), "\n"), F.lit(""))
+    parts = files.withColumn("lines_before", lines_before(files)).where(is_read | (F.col("lines_before") == 0))
+    keep = (*keep, "lines_before")
+    sized = parts.selectExpr(
         *keep, "content", "array_size(header) AS width", f"octet_length(content) > {LARGE_FILE_BYTES} AS is_large"
     )
     lines = sized.select(
         *keep, "width", "is_large", F.posexplode(F.split(body, "\n")).alias("line_offset", "line_text")
-    )
+    ).withColumn("line_no", F.expr("lines_before + line_offset + 1"))
     if spread:
-        dealt = lines.where("is_large").repartition(*FILE_KEY, F.expr(f"line_offset DIV {_LINES_PER_DEAL}"))
+        dealt = lines.where("is_large").repartition(*FILE_KEY, F.expr(f"line_no DIV {_LINES_PER_DEAL}"))
         lines = lines.where("is_large IS NOT TRUE").union(dealt)
     text = F.col("line_text")
     shortfall = F.col("width") - field_count(text, keep_empty_last)
     lost_last_field = F.lit(not keep_empty_last) & text.endswith(";") & (shortfall == 1)
     reason = (
-        F.when(F.col("line_offset") == 0, "header")
+        F.when(F.col("line_no") == 1, "header")
         .when(text == "", "blank")
         .when(shortfall != 0, F.when(lost_last_field, "lost_last_field").otherwise("field_count"))
     )
     record = clean_record(text, keep_empty_last).alias("record")
-    return lines.select(*keep, F.expr("line_offset + 1L AS line_no"), "line_text", record, reason.alias("reason"))
+    return lines.select(*keep, "line_no", "line_text", record, reason.alias("reason"))

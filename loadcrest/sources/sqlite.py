@@ -8,7 +8,7 @@ that share one list of column names:
 size_bytes     the length of the file
 table_name     null in the single block of a file that gave no table
 table_ord      the table's place in its file's catalog, from 1
-columns        the table's column names
+columns        the names of the table's columns that were asked for
 row_count      rows in the whole table
 first_row      the place of the block's first row in stored order, from 1; an empty table has one block
 rows           per row, three arrays in step with ``columns``: ``integers`` (integer cells), ``numbers``
@@ -18,7 +18,7 @@ error          SQLite's message for what is unreadable
 =============  ===========================================================================================
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from loadcrest.layouts import FILE_KEY, OUTPUT_DATABASES
 from loadcrest.runtime.session import shuffle_partitions
 from loadcrest.runtime.shared import checkpoint
-from loadcrest.sources.sqlite_blocks import BLOCK_DDL, Request, decode_files, fetch_rows
+from loadcrest.sources.sqlite_blocks import BLOCK_DDL, Depth, Request, decode_files, fetch_rows
 
 BLOCK_CELLS = 1 << 16
 
@@ -40,10 +40,9 @@ def fifteen_digits(value: float) -> str:
     return f"{digits}{'' if '.' in digits else '.0'}{mark}{exponent}"
 
 
-def ignored_because(file_name: Column, with_outputs: bool = False) -> Column:
-    """Why a file is not opened: 'other' unless it ends with .db, 'own_output' if an earlier run left it."""
-    reason = F.when(~file_name.endswith(".db"), "other")
-    return reason if with_outputs else reason.when(file_name.isin(*OUTPUT_DATABASES), "own_output")
+def ignored_because(file_name: Column, outputs: Sequence[str] = OUTPUT_DATABASES) -> Column:
+    """Why a file is not opened: 'other' unless it ends with .db, 'own_output' if it is one of the ``outputs``."""
+    return F.when(~file_name.endswith(".db"), "other").when(file_name.isin(list(outputs)), "own_output")
 
 
 def _fetched_by_all_tasks(blocks: DataFrame, request: Request) -> DataFrame:
@@ -57,33 +56,38 @@ def scan_databases(
     files: DataFrame,
     *,
     with_outputs: bool = False,
+    outputs: Sequence[str] = OUTPUT_DATABASES,
     table: str | None = None,
-    with_rows: bool = True,
+    depth: Depth = "rows",
+    is_wanted: Callable[[str], bool] | None = None,
     real_format: Callable[[float], str] | None = None,
     formatted_table: str | None = None,
     block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """Decode a batch or stream of files into blocks. Every file gives at least one, and none stops the scan.
 
-    :param files: folder, file_name and binary content; large files may instead be ``on_disk`` (see ``fetch_files``).
-    :param with_outputs: also open databases that earlier runs wrote.
+    :param files: folder, file_name and binary content, or what ``database_files`` gives in its place.
+    :param with_outputs: also open the databases that earlier runs wrote, whose names are ``outputs``.
     :param table: read only the table of this name.
-    :param with_rows: False checks and counts the rows without shipping them.
+    :param depth: 'counts' checks and counts the rows without shipping them; 'catalog' only names the tables.
+    :param is_wanted: if given, read only the columns whose name passes this test.
     :param real_format: if given, ``texts`` holds numeric cells too, reals being spelt by this function.
     :param formatted_table: spell numeric cells only in the table of this name.
     :param block_cells: the most cells in one block.
     """
-    request = Request(table, with_rows, real_format, formatted_table, block_cells)
-    ignored = ignored_because(F.col("file_name"), with_outputs)
+    request = Request(table, depth, is_wanted, real_format, formatted_table, block_cells)
+    ignored = ignored_because(F.col("file_name"), () if with_outputs else outputs)
+    problem = F.col("problem") if "problem" in files.columns else F.lit(None).cast("string")
 
     def decode(chosen: DataFrame, size: Column, location: Column) -> DataFrame:
         opened = chosen.select(
             *FILE_KEY,
             size.cast("bigint").alias("size_bytes"),
+            F.when(ignored.isNull(), problem).alias("problem"),
             F.when(ignored.isNull(), location.cast("string")).alias("location"),
             F.when(ignored.isNull(), F.col("content")).otherwise(b"").alias("content"),
         )
-        schema = f"folder string, file_name string, size_bytes bigint, location string, {BLOCK_DDL}"
+        schema = f"folder string, file_name string, size_bytes bigint, problem string, location string, {BLOCK_DDL}"
         return opened.mapInArrow(partial(decode_files, request), schema)
 
     has_large_files = "on_disk" in files.columns
@@ -92,7 +96,8 @@ def scan_databases(
         large = decode(files.where("on_disk IS NOT NULL"), F.col("on_disk.size_bytes"), F.col("on_disk.location"))
         blocks = blocks.union(_fetched_by_all_tasks(checkpoint(large), request))
     unreadable = F.expr("if(error IS NULL, NULL, nvl2(table_name, 'unreadable_table', 'unreadable_file'))")
-    return blocks.drop("location", "first_rowid").withColumn("skipped", F.coalesce(ignored, unreadable))
+    judged = blocks.withColumns({"skipped": F.coalesce(ignored, unreadable), "error": F.coalesce("problem", "error")})
+    return judged.drop("problem", "location", "first_rowid")
 
 
 def block_rows(blocks: DataFrame, *keep: str) -> DataFrame:

@@ -6,13 +6,17 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from itertools import chain
 from pathlib import Path
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Depth = Literal["catalog", "counts", "rows"]
+
 _BATCH_CELLS = 1 << 17
+# SQLite limits the results of one statement to as many as a table may have columns.
+_COUNTS_AT_ONCE = 1000
 _STORAGE_CLASSES = {type(None): 0, bytes: 0, int: 1, float: 2, str: 3}
 _READ_ERRORS = (sqlite3.DatabaseError, UnicodeDecodeError)
 
@@ -21,7 +25,8 @@ class Request(NamedTuple):
     """What to read; see ``scan_databases``."""
 
     table: str | None
-    with_rows: bool
+    depth: Depth
+    is_wanted: Callable[[str], bool] | None
     real_format: Callable[[float], str] | None
     formatted_table: str | None
     block_cells: int
@@ -65,13 +70,18 @@ def _connect(path: str | None) -> closing[sqlite3.Connection]:
     return closing(connection)
 
 
-def _damage(error: Exception) -> str:
+def damage(error: Exception) -> str:
     """The message of an error that the file is to blame for. A failing disk fails the task, to be tried again."""
     if getattr(error, "sqlite_errorname", "").startswith("SQLITE_IOERR"):
         raise error
     return str(error)
 
 
+def without_log_mode(content: bytes) -> bytes:
+    """A database, or its start, without the flag that makes SQLite look for a log. Its pages read the same."""
+    return content[:18] + b"\1\1" + content[20:] if content[18:20] == b"\2\2" else content
+
+
 def _catalog(connection: sqlite3.Connection, content: bytes | None, path: str | None) -> list[str]:
     """The table names in catalog order of the file at ``path`` or, without one, of ``content``, which is loaded."""
     if path is None:
@@ -79,8 +89,7 @@ def _catalog(connection: sqlite3.Connection, content: bytes | None, path: str |
             raise sqlite3.DatabaseError("file has no content")
         if not content:
             return []
-        # A file left in write-ahead mode cannot be opened from memory; its pages read the same without the flag.
-        connection.deserialize(content[:18] + b"\1\1" + content[20:] if content[18:20] == b"\2\2" else content)
+        connection.deserialize(without_log_mode(content))
     # SQLite notices missing pages by itself, but would pad a partial last page with zeros.
     pages, page_size = (connection.execute(f"PRAGMA {name}").fetchone()[0] for name in ("page_count", "page_size"))
     if not 0 < pages * page_size <= (os.path.getsize(path) if path else len(content)):
@@ -100,25 +109,39 @@ def _block_starts(connection: sqlite3.Connection, block: _Block, block_rows: int
     return starts
 
 
+def _selection(columns: Sequence[str]) -> str:
+    return ", ".join(map(quote_name, columns))
+
+
+def _checked_count(connection: sqlite3.Connection, columns: Sequence[str], source: str) -> int:
+    """Count a table's rows in a walk that visits every cell, and so fails if any is damaged."""
+    for first in range(0, len(columns), _COUNTS_AT_ONCE):
+        visits = ", ".join(f"count({quote_name(column)})" for column in columns[first : first + _COUNTS_AT_ONCE])
+        row_count, *_ = connection.execute(f"SELECT count(*), {visits} {source}").fetchone()
+    return row_count
+
+
 def _table_blocks(connection: sqlite3.Connection, table: _Block, request: Request, defer: bool) -> Iterator[_Block]:
+    if request.depth == "catalog":
+        yield table
+        return
     in_stored_order = f"FROM {quote_name(table.table_name)} NOT INDEXED"
     try:
-        cursor = connection.execute(f"SELECT * {in_stored_order}")
-        columns = [column[0] for column in cursor.description]
-        block_rows = max(1, request.block_cells // len(columns))
-        rows = cursor.fetchmany(block_rows)
-        row_count = len(rows)
-        if row_count == block_rows:
-            # A damaged table must give no rows at all, so SQLite visits every cell before a block leaves.
-            visits = ", ".join(f"count({quote_name(column)})" for column in columns)
-            connection.execute(f"SELECT {visits} {in_stored_order}").fetchall()
-            (row_count,) = connection.execute(f"SELECT count(*) {in_stored_order}").fetchone()
+        present = [column[0] for column in connection.execute(f"SELECT * {in_stored_order} LIMIT 0").description]
+        columns = list(filter(request.is_wanted, present)) if request.is_wanted else present
+        block_rows, rows = max(1, request.block_cells // max(len(columns), 1)), []
+        if with_rows := request.depth == "rows" and bool(columns):
+            cursor = connection.execute(f"SELECT {_selection(columns)} {in_stored_order}")
+            rows = cursor.fetchmany(block_rows)
+        # A damaged table must give no rows at all, so every cell is visited before a block leaves.
+        is_read_whole = with_rows and columns == present and len(rows) < block_rows
+        row_count = len(rows) if is_read_whole else _checked_count(connection, present, in_stored_order)
     except _READ_ERRORS as error:
-        yield table._replace(error=_damage(error))
+        yield table._replace(error=damage(error))
         return
     table = table._replace(columns=columns, row_count=row_count)
-    yield table._replace(rows=rows) if request.with_rows else table
-    later = range(1 + block_rows, row_count + 1, block_rows) if request.with_rows else ()
+    yield table._replace(rows=rows)
+    later = range(1 + block_rows, row_count + 1, block_rows) if with_rows else ()
     if later and defer and (starts := _block_starts(connection, table, block_rows)):
         yield from (
             table._replace(first_row=row, first_rowid=rowid) for row, rowid in zip(later, starts[1:], strict=True)
@@ -132,7 +155,7 @@ def _file_blocks(content: bytes | None, path: str | None, request: Request) -> I
         try:
             names = _catalog(connection, content, path)
         except _READ_ERRORS as error:
-            yield _Block(error=_damage(error))
+            yield _Block(error=damage(error))
             return
         tables = [_Block(name, place) for place, name in enumerate(names, 1) if request.table in (None, name)]
         for table in tables:
@@ -204,7 +227,8 @@ def fetch_rows(request: Request, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """Fill in the rows of blocks that ``decode_files`` marked out."""
     for batch in batches:
         for place, marked in enumerate(batch.to_pylist()):
-            query = f"SELECT * FROM {quote_name(marked['table_name'])} NOT INDEXED WHERE _rowid_ >= ? LIMIT ?"
+            source = f"FROM {quote_name(marked['table_name'])} NOT INDEXED WHERE _rowid_ >= ? LIMIT ?"
+            query = f"SELECT {_selection(marked['columns'])} {source}"
             block_rows = max(1, request.block_cells // len(marked["columns"]))
             with _connect(marked["location"]) as connection:
                 rows = connection.execute(query, [marked["first_rowid"], block_rows]).fetchall()

@@ -1,12 +1,14 @@
 """The Parquet tables of a dataset folder, each stored as ``<folder>/<name>.parquet``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadcrest.functions.text import decode_text, detect_encoding
 from loadcrest.layouts import BEAM_FIELDS, ELEMENT_FIELDS, ENVELOPE_FIELDS, Field
 from loadcrest.runtime import paths
+from loadcrest.sources.database_files import LOG_SUFFIX, fetch_databases, with_logs_applied
 from loadcrest.sources.folders import FileSource, open_folder
+from loadcrest.sources.text_pieces import as_text, fetch_in_pieces
 
 _SPARK_TYPES = {"INT": "bigint", "REAL": "double", "TEXT": "string"}
 _FILE = "folder string, file_name string, modified_at timestamp_ntz"
@@ -24,6 +26,8 @@ SCHEMAS = {
     "db_files": f"{_FILE}, content binary",
     "csv_files": f"{_FILE}, content string",
     "text_files": f"{_FILE}, content binary",
+    "issue_files": f"{_FILE}, content binary",
+    "edit_files": f"{_FILE}, content string",
 }
 
 
@@ -53,10 +57,10 @@ def read_beam_links(spark: SparkSession, dataset: str) -> DataFrame:
     return read_table(spark, dataset, "beam_links")
 
 
-def _open_files(spark: SparkSession, source: str, name: str, suffix: str, leave_large: bool = False) -> FileSource:
+def _open_files(spark: SparkSession, source: str, name: str, fetch: Callable, *suffixes: str) -> FileSource:
     """The dataset's file table if ``source`` has one, else the real files in it."""
     if not paths.exists(spark, table_path(source, name)):
-        return open_folder(spark, source, suffix, leave_large)
+        return open_folder(spark, source, *suffixes, fetch=fetch)
     files = read_table(spark, source, name)
     # Opening files costs far more than their packed size suggests, so a short table is dealt out to all cores.
     cores = spark.sparkContext.defaultParallelism
@@ -64,25 +68,32 @@ def _open_files(spark: SparkSession, source: str, name: str, suffix: str, leave_
     return FileSource(files, lambda chosen: chosen.repartition(cores, "folder", "file_name") if short else chosen)
 
 
-def open_database_files(spark: SparkSession, source: str) -> FileSource:
-    """Solver databases, for jobs that load only some of them."""
-    return _open_files(spark, source, "db_files", ".db", leave_large=True)
+def open_main_files(spark: SparkSession, source: str, table: str = "db_files") -> FileSource:
+    """Databases and their write-ahead logs as the separate files that they are."""
+    return _open_files(spark, source, table, fetch_databases, ".db", f".db{LOG_SUFFIX}")
+
+
+def open_database_files(spark: SparkSession, source: str, table: str = "db_files") -> FileSource:
+    """Solver databases in their committed state, for jobs that load only some of them."""
+    return with_logs_applied(open_main_files(spark, source, table))
 
 
 def read_database_files(spark: SparkSession, source: str) -> DataFrame:
-    """Solver databases: folder, file_name, modified_at and binary content."""
+    """Solver databases: folder, file_name, modified_at and binary content; see ``database_files``."""
     return open_database_files(spark, source).load_all()
 
 
 def read_script_files(spark: SparkSession, source: str) -> DataFrame:
-    """Solver input scripts: folder, file_name, modified_at and binary content."""
-    return _open_files(spark, source, "text_files", "").load_all()
+    """Solver input scripts: folder, file_name, modified_at and binary content; see ``text_pieces``."""
+    return _open_files(spark, source, "text_files", fetch_in_pieces).load_all()
+
+
+def open_csv_files(spark: SparkSession, source: str, table: str = "csv_files") -> FileSource:
+    """Semicolon files, for jobs that load only some of them."""
+    files = _open_files(spark, source, table, fetch_in_pieces, ".csv")
+    return FileSource(files.listing, lambda chosen: as_text(files.load(chosen)))
 
 
-def read_csv_files(spark: SparkSession, source: str) -> DataFrame:
+def read_csv_files(spark: SparkSession, source: str, table: str = "csv_files") -> DataFrame:
     """Semicolon files: folder, file_name, modified_at and content as text, null if it cannot be decoded."""
-    files = _open_files(spark, source, "csv_files", ".csv").load_all()
-    if dict(files.dtypes)["content"] == "string":
-        return files
-    content = F.col("content")
-    return files.withColumn("content", decode_text(content, detect_encoding(content)))
+    return open_csv_files(spark, source, table).load_all()

@@ -1,27 +1,43 @@
-"""Streams of whole files. A file is taken in once, even if it is delivered again."""
+"""Streams of whole files, as ``watch_table`` gives them. A file is taken in once, even if it is delivered again."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadcrest.functions.columns import each
 from loadcrest.layouts import FILE_KEY, METRICS
 from loadcrest.operators.database_rows import file_envelopes
+from loadcrest.operators.skew import lookup
 from loadcrest.operators.skips import skipped_items
+from loadcrest.runtime.paths import as_pattern
 from loadcrest.runtime.shared import checkpoint
-from loadcrest.sinks.store import Change, Store, append, upsert
+from loadcrest.sinks.store import Change, Store, append
 from loadcrest.sources.semicolon import file_lines, route_files, with_header
+from loadcrest.sources.text_pieces import lines_before
 from loadcrest.streaming.runner import start
+from loadcrest.streaming.stored import fold_in
 
+_PLACE = {"part": "_metadata.file_path", "row_index": "_metadata.row_index"}
 
-def _fold_in(store: Store, table: str, batch: DataFrame, keys: Sequence[str], merged: Sequence[Column]) -> Change:
-    """Aggregate a batch together with the stored rows of the same keys, as an upsert."""
-    if table in store.names():
-        touched = store.read(table).join(batch.select(*keys).distinct(), list(keys), "left_semi")
-        batch = batch.unionByName(touched)
-    return upsert(batch.groupBy(*keys).agg(*merged), keys)
+
+def _start_on_new_files(
+    files: DataFrame, store: Store, name: str, changes: Callable[[DataFrame], dict[str, Change]], every: str | None
+) -> list[StreamingQuery]:
+    """Only names and places are shuffled to drop repeats. Each batch then reads its files' contents where they lie."""
+    place = [f"{value} AS {column}" for column, value in _PLACE.items()]
+
+    def with_contents(batch: DataFrame) -> dict[str, Change]:
+        chosen = checkpoint(batch.select(*_PLACE))
+        # A batch is bounded in bytes, and Spark's driver has listed its Parquet files already.
+        parts = [as_pattern(unquote(part)) for (part,) in chosen.select("part").distinct().collect()]
+        arrived = batch.sparkSession.read.schema(files.schema).parquet(*parts).selectExpr("*", *place)
+        return changes(lookup(arrived, chosen, list(_PLACE), "left_semi").drop(*_PLACE))
+
+    names = files.select(*FILE_KEY, lines_before(files).alias("lines_before"), *map(F.expr, place))
+    return [start(names.dropDuplicates([*FILE_KEY, "lines_before"]), store, name, with_contents, every)]
 
 
 def track_database_files(files: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
@@ -32,11 +48,11 @@ def track_database_files(files: DataFrame, store: Store, every: str | None = Non
     def changes(new_files: DataFrame) -> dict[str, Change]:
         found = checkpoint(file_envelopes(new_files))
         return {
-            "envelope": _fold_in(store, "envelope", found.where("skip IS NULL").drop("skip"), keys, merged),
+            "envelope": fold_in(store, "envelope", found.where("skip IS NULL").drop("skip"), keys, merged),
             "skipped": append(skipped_items(found)),
         }
 
-    return [start(files.dropDuplicates(FILE_KEY), store, "envelope", changes, every)]
+    return _start_on_new_files(files, store, "envelope", changes, every)
 
 
 def track_csv_files(files: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
@@ -50,13 +66,12 @@ def track_csv_files(files: DataFrame, store: Store, every: str | None = None) ->
     }
 
     def changes(new_files: DataFrame) -> dict[str, Change]:
-        lines = file_lines(with_header(checkpoint(new_files)), *keys, "table_name")
+        lines = file_lines(with_header(route_files(new_files).where("db_name IS NOT NULL")), *keys, "table_name")
         totals = lines.groupBy(*keys).agg(*(F.expr(f"count_if({sql}) AS {name}") for name, sql in counts.items()))
         return {
             "staging": append(lines.where(counts["accepted_lines"]).select(*line, "record")),
             "quarantine": append(lines.where(counts["rejected_lines"]).select(*line, "reason", "line_text")),
-            "totals": _fold_in(store, "totals", totals, keys, each("sum({0})", counts)),
+            "totals": fold_in(store, "totals", checkpoint(totals), keys, each("sum({0})", counts)),
         }
 
-    named = route_files(files).where("db_name IS NOT NULL").select(*FILE_KEY, "db_name", "table_name", "content")
-    return [start(named.dropDuplicates(FILE_KEY), store, "totals", changes, every)]
+    return _start_on_new_files(files, store, "totals", changes, every)

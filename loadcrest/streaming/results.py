@@ -22,6 +22,7 @@ from loadcrest.operators.reports import source_report
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.store import Change, Store, append, upsert
 from loadcrest.streaming.runner import start
+from loadcrest.streaming.stored import touched_rows
 
 
 def _first_in_each_batch(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +71,7 @@ def track_source_report(results: DataFrame, store: Store, every: str | None = No
 
 
 def track_element_verification(element_rows: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Keep the table ``elements`` current, and add each element to ``alerts`` when its rows first disagree."""
+    """Keep the table ``elements`` current, and hold each element once in ``alerts`` from when its rows disagree."""
     # Each variant and each database of an element is its own state entry, so no entry grows.
     facts = identified(element_rows).withColumn("variant", F.unhex(F.sha2(F.to_json(definition()), 256))).selectExpr(
         "elem_id", "stack(2, variant, NULL, NULL, source_db) AS (variant, source_db)"
@@ -84,9 +85,7 @@ def track_element_verification(element_rows: DataFrame, store: Store, every: str
     def changes(batch: DataFrame) -> dict[str, Change]:
         staged = store.stage("elements", batch)
         conflicts = store.read(staged).where("status = 'conflict'").select("elem_id")
-        if "alerts" in store:
-            conflicts = conflicts.join(store.read("alerts"), "elem_id", "left_anti")
-        return {"elements": upsert(staged, ["elem_id"]), "alerts": append(conflicts)}
+        return {"elements": upsert(staged, ["elem_id"]), "alerts": upsert(conflicts, ["elem_id"])}
 
     return [start(verdicts, store, "elements", changes, every)]
 
@@ -114,9 +113,22 @@ def track_results_and_elements(
 
 
 def land_results(results: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Append each distinct result row once to the table ``landed``, however late its copies come."""
-    new_rows = drop_repeats(results, ROW_IDENTITY)
-    return [start(new_rows, store, "landed", lambda rows: {"landed": append(rows)}, every)]
+    """Append each distinct result row once to the table ``landed``, however late its copies come.
+
+    What has landed is remembered in the table ``seen`` as one bit per row, in blocks of 64 rows of one source table.
+    """
+    keys = ["source_db", "table_ord", "block"]
+    bit = {"block": F.expr("shiftright(row_ord, 6)"), "bit": F.expr("shiftleft(1L, int(row_ord & 63))")}
+
+    def changes(batch: DataFrame) -> dict[str, Change]:
+        rows = checkpoint(batch.dropDuplicates(ROW_IDENTITY)).withColumns(bit)
+        arrived = rows.groupBy(*keys).agg(F.bit_or("bit").alias("bits"))
+        known = checkpoint(touched_rows(store, "seen", arrived, keys))
+        new_rows = rows.join(known, keys, "left").where("nvl(bits, 0) & bit = 0").select(*batch.columns)
+        seen = arrived.unionByName(known).groupBy(*keys).agg(F.bit_or("bits").alias("bits"))
+        return {"landed": append(new_rows), "seen": upsert(seen, keys)}
+
+    return [start(results, store, "landed", changes, every)]
 
 
 def daily_intake(landed: DataFrame) -> DataFrame:

@@ -1,43 +1,69 @@
-"""Streams over folders of Parquet files, live or replayed from a finished table."""
+"""Streams over folders of Parquet files, live or replayed from a finished table or a real folder."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcrest.runtime.paths import as_pattern
-from loadcrest.sinks.store import Store, files
-from loadcrest.sources.tables import SCHEMAS, read_table, table_path
+from loadcrest.layouts import FILE_KEY
+from loadcrest.runtime import paths
+from loadcrest.runtime.session import byte_setting, shuffle_partitions
+from loadcrest.runtime.shared import checkpoint
+from loadcrest.sinks.store import Store
+from loadcrest.sources.database_files import ON_DISK_TYPE
+from loadcrest.sources.tables import SCHEMAS, open_csv_files, open_database_files, read_table, table_path
+from loadcrest.sources.text_pieces import PIECE_DDL
 
-_MOST_ROWS_PER_PIECE = 200_000
+_MOST_ROWS_PER_FILE = 200_000
+# For real folders: how to open them, and the columns that their large files bring.
+_REAL_FOLDERS = {
+    "db_files": (open_database_files, f"on_disk {ON_DISK_TYPE}, problem string"),
+    "csv_files": (open_csv_files, PIECE_DDL),
+}
 
 
-def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``, with the declared schema of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(as_pattern(folder))
+def _watch(spark: SparkSession, folder: str, schema: str, batch_bytes: float) -> DataFrame:
+    most = shuffle_partitions(spark) * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max(math.ceil(min(batch_bytes, most)), 1))
+    return reader.parquet(paths.as_pattern(folder))
+
+
+def watch_table(spark: SparkSession, folder: str, name: str, batch_bytes: float = math.inf) -> DataFrame:
+    """Stream the Parquet files that arrive in ``folder``, with the declared schema of the table ``name``.
+
+    A batch takes whole files up to ``batch_bytes``, and never more than one input split for each shuffle partition,
+    which bounds the work that a stop repeats.
+    """
+    return _watch(spark, folder, SCHEMAS[name], batch_bytes)
+
+
+def _add_arrivals(rows: DataFrame, folder: str, batches: int) -> None:
+    rows_per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
 
 
 def replay_table(
-    spark: SparkSession, dataset: str, name: str, store: Store, batches: int, columns: Sequence[str] = ("*",)
+    spark: SparkSession, source: str, name: str, store: Store, batches: int, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """Stream ``columns`` of a dataset's table in about ``batches`` batches, for a backfill.
+    """Stream ``columns`` of a dataset's table in ``batches`` batches or more, for a backfill.
 
-    A table that is a folder of files is read where it lies. A stream takes files whole, so a table that is a
-    single file is first cut into pieces, which the store keeps so that a restart finds the same ones.
+    A table that is a folder of files is read where it lies. A stream takes files whole and once, so a table that is
+    a single file goes through the store's ``arrivals``, to which every call adds the rows that are new. So do the
+    new files of a real folder that stands for db_files or csv_files.
     """
-    table = read_table(spark, dataset, name).select(*columns)
-    folder, parts = table_path(dataset, name), table.inputFiles()
-    if len(parts) == 1 and parts[0].endswith(f"/{name}.parquet"):
-
-        def cut(target: str) -> None:
-            piece_rows = min(math.ceil(table.count() / batches), _MOST_ROWS_PER_PIECE)
-            table.write.option("maxRecordsPerFile", piece_rows).parquet(target)
-
-        pieces = f"{name}_pieces"
-        store.publish(pieces, **{pieces: files(cut)})
-        folder = store.folder(pieces)
-        parts = spark.read.schema(table.schema).parquet(as_pattern(folder)).inputFiles()
-    return watch_table(spark, folder, name, math.ceil(len(parts) / batches)).select(*columns)
+    folder, schema, arrivals = table_path(source, name), SCHEMAS[name], f"{store.root}/arrivals/{name}"
+    arrived = spark.read.schema(schema).parquet(paths.as_pattern(arrivals)) if paths.exists(spark, arrivals) else None
+    if name in _REAL_FOLDERS and not paths.exists(spark, folder):
+        open_files, further_columns = _REAL_FOLDERS[name]
+        files = open_files(spark, source)
+        new = files.listing if arrived is None else files.listing.join(arrived, list(FILE_KEY), "left_anti")
+        _add_arrivals(checkpoint(files.load(new)), arrivals, batches)
+        folder, schema = arrivals, f"{schema}, {further_columns}"
+    elif version := paths.file_version(spark, folder):
+        if not store.done(step := f"{name} {version}"):
+            table = read_table(spark, source, name).select(*columns)
+            new = table if arrived is None else checkpoint(table.exceptAll(arrived.select(*columns)))
+            _add_arrivals(new, arrivals, batches)
+            store.publish(step)
+        folder = arrivals
+    return _watch(spark, folder, schema, paths.total_bytes(spark, folder) / batches).select(*columns)

@@ -145,12 +145,6 @@ def database_files(dice: random.Random) -> list[dict]:
             tables = {table: _result_table(dice, folder) for table in dice.sample(names, 4)}
             tables[dice.choice(["Elements"] * 5 + ["elements"])] = _elements_table(dice, folder)
             contents[name] = make_database(dict(dice.sample(list(tables.items()), 5)), dice.choice(["", extras]))
-        if folder in ("", "site", "tense"):
-            issued = [
-                ["elemId", "As1Ti", "Asw2i"],
-                *([n, dice.choice([None, 3.0, 1e30]), "n/a"] for n in [None, 1, *range(20)]),
-            ]
-            contents["Envelope.db"] = make_database({"Enveloped Reinforcement": issued})
         rows += [{"folder": folder, "file_name": name, "content": content} for name, content in contents.items()]
     rows.append({"folder": "notes only", "file_name": "read me.txt", "content": b"nothing here"})
     return [row | {"modified_at": _moment(dice)} for row in rows]

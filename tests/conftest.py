@@ -4,8 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyarrow import fs as arrow_fs
 
+from loadcrest.runtime import paths
 from loadcrest.runtime.session import build_session
+from loadcrest.sources import text_pieces
 from tests import awkward
 
 
@@ -29,14 +32,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample datasets sf0.001 and sf0.01.", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +56,16 @@ def awkward_data(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_data", "awkward_data"])
 def dataset(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def object_store(monkeypatch) -> None:
+    """Tasks reach all files through a file system that is not the local one, so SQLite cannot open them."""
+    bucket = arrow_fs.SubTreeFileSystem("/", arrow_fs.LocalFileSystem())
+    monkeypatch.setattr(paths, "open_in_task", lambda uri: (bucket, uri.partition(":")[2].lstrip("/")))
+
+
+@pytest.fixture
+def small_pieces(monkeypatch) -> None:
+    """Text files are read in ranges of a few bytes."""
+    monkeypatch.setattr(text_pieces, "_MOST_PIECE_BYTES", 40)

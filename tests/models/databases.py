@@ -136,18 +136,17 @@ def build_summed_envelope_database(dataset):
     return _envelopes(dataset, summed=True)
 
 
-def envelope_changes_since_issue(dataset):
-    issued = defaultdict(list)
-    for table in tables(dataset, outputs=True):
-        for row in table.rows if (table.file, table.name) == ("Envelope.db", "Enveloped Reinforcement") else ():
-            if isinstance(row.get("elemId"), int):
-                issued[table.folder, row["elemId"]].append([_values(row)])
-    current = {(row[0], row[2]): row[4:] for row in build_envelope_database(dataset)}
-    folders = {row[0] for row in verify_folder_elements(dataset) if row[1] == "ok"} & {key[0] for key in issued}
-    for key in (key for key in issued.keys() | current.keys() if key[0] in folders):
-        for (name, old), new in zip(_maxima(issued[key]).items(), current.get(key, [None] * len(METRIC_HEADERS))):
-            if old != new:
-                yield *key, name.lower(), old, new, old is None or new is not None and new > old
+def deliver_folder_outputs(dataset):
+    envelopes = ("Envelope.db", "Envelope_Summed.db")
+    reports = ("Enveloped_Reinforcement_Analysis.db", "Enveloped_Reinforcement_Analysis.csv")
+    for files, table, rows in (
+        (envelopes, "Elements", [row[:2] for row in build_verified_elements(dataset)]),
+        (envelopes, "Enveloped Reinforcement", [(row[0], row[2]) for row in build_envelope_database(dataset)]),
+        (reports, "EnvelopedReinforcement", [row[:2] for row in analyze_envelope_sources(dataset)]),
+    ):
+        elements = Counter(folder for folder, _ in set(rows))
+        for folder, count in Counter(folder for folder, _ in rows).items():
+            yield from ((folder, f"{folder}/{name}".lstrip("/"), table, count, elements[folder]) for name in files)
 
 
 def stream_database_drop_folder(dataset):
@@ -298,4 +297,5 @@ def export_import_round_trip(dataset):
         if "/" not in table.name:
             back = semicolon.parse(table.folder, _raw_name(table), "".join(f"{text}\n" for text in _raw_records(table)))
             names = table.folder, table.file, table.name, back.db, back.table
-            yield *names, back.table == table.name, len(table.rows), len(semicolon.stored_lines(back))
+            stored = semicolon.stored_lines(back) if semicolon.is_accepted(back) else ()
+            yield *names, back.table == table.name, len(table.rows), len(stored)

@@ -5,7 +5,7 @@ from functools import cache
 from itertools import zip_longest
 from typing import NamedTuple
 
-from loadcrest.layouts import AREA_HEADERS, ELEMENTS_TABLE, ENVELOPE_FIELDS, ENVELOPE_TABLE, STANDARD_TABLES
+from loadcrest.layouts import ELEMENTS_TABLE, ENVELOPE_FIELDS, ENVELOPE_TABLE, STANDARD_TABLES
 from tests.models import scalars
 from tests.models.scalars import at, fields_of, folded, whole
 from tests.support import read_rows
@@ -61,12 +61,22 @@ def stored_lines(file: File) -> dict[int, list[str]]:
     return {number: file.kept[number] for number in first.values()}
 
 
+def is_accepted(file: File) -> bool:
+    usable = 0 < len(file.header) <= 2000 and _names_differ(file) and "\0" not in "".join(file.header)
+    return bool(file.content) and (file.table in STANDARD_TABLES or usable)
+
+
 def import_csv_to_databases(dataset):
-    for file in _named(dataset):
-        if file.table in STANDARD_TABLES or _names_differ(file):
-            width = len(STANDARD_TABLES.get(file.table, file.header))
-            for place, (number, fields) in enumerate(stored_lines(file).items(), 1):
-                yield file.folder, file.db, file.table, place, number, ";".join(fields[:width])
+    tables = {}
+    for file in filter(is_accepted, _named(dataset)):
+        width = len(STANDARD_TABLES.get(file.table, file.header))
+        namesakes = file.folder, file.db, folded(file.table)
+        name, table_width, keys = tables.setdefault(namesakes, (file.table, width, set()))
+        for number, fields in file.kept.items() if width == table_width else ():
+            field = at(fields, KEY_PLACES.get(name))
+            if (key := (file.name, number) if field is None else scalars.key_of(field)) not in keys:
+                keys.add(key)
+                yield file.folder, file.db, name, len(keys), number, ";".join(fields[:width])
 
 
 def import_rejected_lines(dataset):
@@ -140,14 +150,6 @@ def analyze_csv_results(dataset):
     return [(*key, *max(own, key=lambda offer: offer[0])) for key, own in offers.items()]
 
 
-def edits_below_demand(dataset):
-    demands = {entry[:3]: entry[3:] for entry in analyze_csv_results(dataset)}
-    for folder, db, _, element, _, *values in import_envelope_csv(dataset):
-        for name, value in zip(AREA_HEADERS, values):
-            if (demand := demands.get((folder, element, name))) and (value or 0) < demand[0]:
-                yield folder, db, element, name, value, *demand
-
-
 def csv_header_position_audit(dataset):
     for file in _named(dataset):
         if file.table in STANDARD_TABLES and file.content:

@@ -4,12 +4,11 @@ import sqlite3
 from contextlib import closing
 
 import pytest
-from pyarrow import fs as arrow_fs
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from loadcrest.cli import all_jobs
 from loadcrest.operators.skew import HOT_KEY_SETTING
-from loadcrest.runtime import paths
 from loadcrest.sinks.named_files import write_sorted_lines, write_text_files
 from loadcrest.sinks.sqlite import write_databases
 from loadcrest.sources.folders import fetch_files, open_folder
@@ -171,21 +170,29 @@ def test_long_files_come_out_whole_and_in_order(spark, tmp_path, hot_rows):
         assert open_database((tmp_path / f"db/{file}").read_bytes()) == {"cells": [[*filter(None, columns)], *expected]}
 
 
-def test_databases_can_be_uploaded_where_files_cannot_be_written_in_place(spark, tmp_path, monkeypatch):
-    bucket = arrow_fs.SubTreeFileSystem(str(tmp_path), arrow_fs.LocalFileSystem())
-    monkeypatch.setattr(paths, "open_in_task", lambda _: (bucket, "out"))
+def test_databases_can_be_uploaded_where_files_cannot_be_written_in_place(spark, tmp_path, object_store, monkeypatch):
+    monkeypatch.setattr("loadcrest.sinks.sqlite._MOST_PAGES_IN_MEMORY", 1)
     tables = spark.createDataFrame([("", "a.db", "T", [("n", "INT")], None, 1)], TABLES)
-    write_databases(tables, [spark.createDataFrame([("", "a.db", "T", 1, ["07"])], TEXT_ROWS)], "out").collect()
+    rows = spark.createDataFrame([("", "a.db", "T", 1, ["07"])], TEXT_ROWS)
+    write_databases(tables, [rows], f"{tmp_path}/out").collect()
     assert open_database((tmp_path / "out/a.db").read_bytes()) == {"T": [[("n", "INT")], (7,)]}
 
 
-def test_tables_that_sqlite_cannot_hold_as_named_are_noted(spark, tmp_path):
-    columns = {"Beams": "a", "beams": "a", "Broken": "a\0b", "Empty": "a"}
-    tables = spark.createDataFrame(
-        [("", "a.db", name, [(column, "TEXT")], None, 1) for name, column in columns.items()], TABLES
-    )
-    rows = spark.createDataFrame([("", "a.db", name, 1, [name]) for name in columns if name != "Empty"], TEXT_ROWS)
-    (listed,) = write_databases(tables, [rows], f"{tmp_path}/out").collect()
-    stored = {name: table[1:] for name, table in open_database((tmp_path / "out/a.db").read_bytes()).items()}
-    assert stored == {"Beams": [("Beams",)], "Empty": [], "beams (2)": [("beams",)]}
-    assert len(listed.notes) == 2
+def test_a_row_that_sqlite_refuses_is_never_dropped_silently(spark, tmp_path):
+    tables = spark.createDataFrame([("", "a.db", "T", [("n", "INT")], "PRIMARY KEY (n)", 2)], TABLES)
+    rows = spark.createDataFrame([("", "a.db", "T", 1, ["7"]), ("", "a.db", "T", 2, ["07"])], TEXT_ROWS)
+    with pytest.raises(PythonException, match="UNIQUE constraint"):
+        write_databases(tables, [rows], f"{tmp_path}/out").collect()
+    assert not (tmp_path / "out/a.db").exists()
+
+
+def test_a_scan_ships_only_what_is_asked_for(spark):
+    content = make_database({"T": [["elemId", "Note", "As1"], [1, "long " * 600, 2.5]]})
+    wanted = {"is_wanted": lambda column: column != "Note"}
+    assert [row[:] for row in scan(spark, content, **wanted).select("columns", "rows.numbers").collect()] == [
+        (["elemId", "As1"], [[1, 2.5]])
+    ]
+    # The pages of the long note are overwritten on purpose.
+    damaged = content[:2048] + b"\xff" * (len(content) - 2048)
+    assert scan(spark, damaged, is_wanted=lambda column: column == "elemId").first().skipped == "unreadable_table"
+    assert_rows(scan(spark, damaged, depth="catalog").select("table_name", "skipped"), [("T", None)])

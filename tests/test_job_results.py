@@ -33,4 +33,7 @@ def test_jobs_that_look_at_their_data_before_planning_cope_with_empty_tables(spa
 
 def test_only_estimates_models_and_the_hand_over_are_tested_elsewhere():
     others = JOBS.keys() - STATEMENTS.keys() - MODELS.keys()
-    assert {job for job in others if not job.startswith(("approx_", "learn_"))} == {"build_export_import_cycle"}
+    assert {job for job in others if not job.startswith(("approx_", "learn_"))} == {
+        "build_export_import_cycle", "envelope_changes_since_issue", "edits_below_demand",
+        "consolidate_logged_databases",
+    }

@@ -1,16 +1,17 @@
 """The code paths that only large data would take, forced on small data."""
 
 import random
+import re
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from loadcrest.operators import beams, contraction, governing
+from loadcrest.operators import beams, contraction, folder_envelopes, governing
 from loadcrest.operators.skew import HOT_KEY_SETTING, lookup
 from loadcrest.plans import envelopes, imports, insights, reports
 from loadcrest.sources.semicolon import LARGE_FILE_BYTES
-from loadcrest.sources.tables import read_beam_links, read_results
+from loadcrest.sources.tables import read_beam_links, read_database_files, read_results
 from tests.expectations import check_result, running_checks
 from tests.models import structures
 from tests.support import assert_rows, make_dataset, settings
@@ -29,6 +30,12 @@ def skewed(spark):
     return rows, spark.range(0, 9000, 2).selectExpr("nullif(id, 0) AS key", "string(id) AS label")
 
 
+def test_result_rows_of_databases_are_reduced_by_hashing_before_any_sort(spark, small_data, capsys):
+    folder_envelopes.element_summaries(read_database_files(spark, small_data)).explain()
+    steps = re.findall(r"HashAggregate|SortAggregate|Sort |MapInArrow", capsys.readouterr().out)
+    assert steps[-3:] == ["HashAggregate", "HashAggregate", "MapInArrow"]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_and_broadcast_lookups_agree_with_a_plain_join(spark, skewed, how):
     rows, table = skewed

@@ -4,10 +4,10 @@ import pytest
 
 from loadcrest.layouts import ELEMENT_FIELDS
 from loadcrest.operators.skew import HOT_KEY_SETTING
-from loadcrest.plans import imports, scripts
+from loadcrest.plans import handover, imports, scripts
 from loadcrest.sinks.store import Store
 from tests.models import scripts as model
-from tests.support import assert_rows, make_folder, open_database, published_files, settings
+from tests.support import assert_rows, make_database, make_folder, open_database, published_files, settings
 
 EDITED = {
     "issue_Elements.csv": b"id;type;grade\n7;2;C30\n07;1;C35\n8;2 shell;\n9;x;C40\r\nabc;1;C20\n",
@@ -50,6 +50,39 @@ def test_every_returned_row_is_in_a_database_whether_or_not_tables_are_packed(sp
     assert written() == row_by_row
 
 
+def test_the_databases_hold_exactly_the_returned_rows(spark, tmp_path):
+    files = {
+        "a_Elements.csv": b"id\n9007199254740992\n9007199254740993.0\n7\n7.0000000000000001\n1e999\nInfinity\n",
+        "a_Wide.csv": 2 * (";".join(map(str, range(2001))) + "\n").encode(),
+        "a_Nul.csv": b"x\0y\n1\n",
+        "a_BEAMS.csv": b"n;N\n0;0\n",
+        "a_BEAms.csv": b"n;m\n1;2\n",
+        "a_Beams.csv": b"narrow\n3\n",
+        "a_beams.csv": b"x;y\n\n4;5\n",
+    }
+    store = Store(spark, tmp_path / "out")
+    rows = imports.import_csv_to_databases(spark, make_folder(tmp_path / "in", files), store.root)
+    assert_rows(
+        rows.select("table_name", "row_no", "line_no"),
+        [("BEAms", 1, 2), ("BEAms", 2, 3), *(("Elements", *place) for place in enumerate((2, 3, 4, 6, 7), 1))],
+    )
+    stored = open_database(published_files(store, "databases")["a.db"])
+    assert stored.keys() == {"BEAms", "Elements"} and stored["BEAms"][1:] == [(1, 2), (4, 5)]
+    assert [row[0] for row in stored["Elements"][1:]] == [2**53, 2**53 + 1, 7, float("inf"), "Infinity"]
+    dropped = [
+        ("a_Elements.csv", 5, "duplicate_key"), ("a_Wide.csv", 1, "too_many_columns"), ("a_Nul.csv", 1, "nul_in_name"),
+        ("a_BEAMS.csv", 1, "repeated_header"), ("a_Beams.csv", 1, "name_taken"), ("a_beams.csv", 2, "blank"),
+    ]
+    assert_rows(store.read("dropped").select("file_name", "line_no", "reason"), dropped)
+
+
+def test_the_round_trip_loses_what_a_real_import_loses(spark, tmp_path):
+    tables = {"Clash": [["x;y", "Y"], ["1;2", 3]], "Elements": [["id", "n"], ["k\r", 1], ["k", 2]], "A_B": [["n"], [1]]}
+    found = handover.export_import_round_trip(spark, make_folder(tmp_path, {"a.db": make_database(tables)}))
+    expected = [("a", "Clash", 1, 0), ("a", "Elements", 2, 1), ("a_A", "B", 1, 1)]
+    assert_rows(found.select("back_db", "back_table", "rows_out", "rows_back"), expected)
+
+
 def test_lines_with_an_empty_last_field_can_be_rescued(spark, tmp_path):
     rows = imports.import_csv_to_databases(spark, make_folder(tmp_path, EDITED), keep_empty_last=True)
     assert "8;2 shell;" in {row.record_text for row in rows.collect()}
