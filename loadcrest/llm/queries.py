@@ -26,9 +26,9 @@ PIECE_MODEL = "piece_bpe_32k.model"
 # What ``exact_neighbours`` returns, for DuckDB.
 EXACT_NEIGHBOURS_SQL = """
 WITH quantised AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(embedding) > 0 AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(embedding) > 0 AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
     FROM quantised q JOIN quantised c ON q.vec_id != c.vec_id AND len(q.vector) = len(c.vector)

@@ -39,7 +39,7 @@ class FeistelPermutation:
         first = self._encipher(number.cast("long"), direction)
         # A walk meets each spare number at most once. They are fewer than the square root of the size, and no more
         # rows than that walk at all, so all walks together take fewer steps than there are rows.
-        spare = F.array_repeat(F.lit(True), math.prod(self._bases) - self.size)
+        spare = F.array_repeat(number, math.prod(self._bases) - self.size)
         walked = F.aggregate(
             spare, first, lambda at, _: F.when(at < self.size, at).otherwise(self._encipher(at, direction))
         )
