@@ -1,5 +1,7 @@
 """Array helpers for code that runs inside tasks. A ragged array is its flat values plus one more offset than rows."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -21,6 +23,11 @@ def offsets_of(lengths) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def chained(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """From the offsets of several ragged arrays, those of all their rows end to end."""
+    return offsets_of(np.concatenate([np.diff(offsets) for offsets in parts]))
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """The row that each value of a ragged array belongs to."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))

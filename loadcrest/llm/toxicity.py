@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import identifier
-from loadcrest.llm.arrays import HashIndex, from_lists, owners, run_offsets, to_lists
+from loadcrest.llm.arrays import HashIndex, chained, from_lists, owners, run_offsets, to_lists
 from loadcrest.llm.linear import SparseRows, fit_linear, logistic, sigmoid
 from loadcrest.llm.sampling import balanced_sample, with_texts
-from loadcrest.llm.tasks import id_and_text, per_worker, text_function, with_fields
+from loadcrest.llm.tasks import id_and_text, per_worker, text_function, text_slices, with_fields
 from loadcrest.llm.words import Words
 from loadcrest.runtime.shared import checkpoint
 
@@ -106,8 +106,9 @@ def _telling_cues(cues: np.ndarray, offsets: np.ndarray, targets: np.ndarray) ->
 
 def _fit_link(earlier_links: list[dict[int, tuple]], examples: pa.Table) -> pa.Table:
     """Fit the next link without the fold ``left_out``, given every earlier link's model for each fold."""
-    cues, offsets = from_lists(examples["cues"])
-    cues, folds = cues.view(np.uint64), examples["fold"].to_numpy()
+    examples = examples.sort_by("doc_id")
+    cues, offsets = zip(*(_cues(rows["text"]) for rows in text_slices(examples.to_batches())))
+    cues, offsets, folds = np.concatenate(cues), chained(offsets), examples["fold"].to_numpy()
     earlier = np.zeros((len(earlier_links), len(examples)))
     for level, by_fold in enumerate(earlier_links):
         for fold in np.unique(folds):
@@ -117,8 +118,7 @@ def _fit_link(earlier_links: list[dict[int, tuple]], examples: pa.Table) -> pa.T
     labels = from_lists(examples["label"])[0].reshape(len(examples), -1)
     targets = np.where(folds == examples["left_out"][0].as_py(), _UNLABELLED, labels[:, len(earlier)])
     chosen, strengths = _telling_cues(cues, offsets, targets)
-    by_id = np.argsort(examples["doc_id"].to_numpy())
-    taught, stands_for = by_id[targets[by_id] != _UNLABELLED], examples["weight"].to_numpy()
+    taught, stands_for = np.flatnonzero(targets != _UNLABELLED), examples["weight"].to_numpy()
     inputs = _Link(chosen, strengths).inputs(cues, offsets, earlier).take(taught)
     costs = stands_for[taught] / stands_for.min()
     weights = fit_linear(inputs, len(earlier) + len(chosen), targets[taught] == 1, costs, logistic, tolerance=1e-6)
@@ -146,11 +146,6 @@ class ToxicityModel(NamedTuple):
         return text_function(text, "array<double>", predict)
 
 
-def _cue_lists(texts: pa.Array) -> pa.ListArray:
-    cues, offsets = _cues(texts)
-    return to_lists(cues.view(np.int64), offsets)
-
-
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -172,8 +167,7 @@ def train_toxicity_model(
     label = F.array(*(F.coalesce(mark, F.lit(_UNLABELLED)) for mark in marks))
     labelled = labels.groupBy(F.col(identifier(id_column)).cast("long").alias("doc_id")).agg(label.alias("label"))
     sample = with_texts(balanced_sample(labelled, sample_rows), id_and_text(docs, id_column, text_column), ["doc_id"])
-    fold, cues = F.pmod(F.hash("doc_id"), F.lit(folds)), text_function(F.col("text"), "array<long>", _cue_lists)
-    examples = checkpoint(sample).withColumns({"fold": fold, "cues": cues}).drop("text")
+    examples = checkpoint(sample).withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(folds)))
 
     # Every link's model for each fold left out, fitted side by side. Fold number ``folds`` has no rows.
     fitted: list[dict[int, tuple]] = []
@@ -183,7 +177,8 @@ def train_toxicity_model(
 
     for level in range(len(categories)):
         left_out = F.explode(F.sequence(F.lit(folds if level == len(categories) - 1 else 0), F.lit(folds)))
-        models = examples.withColumn("left_out", left_out).groupBy("left_out").applyInArrow(fit_next, _FITTED_LINK)
+        copies = examples.withColumn("left_out", left_out).repartitionById(folds + 1, "left_out")
+        models = copies.groupBy("left_out").applyInArrow(fit_next, _FITTED_LINK)
         by_fold = {folds: (np.empty(0, np.uint64), np.empty(0), np.zeros(level + 1))}
         for number, chosen, strengths, weights in models.collect():
             by_fold[number] = np.array(chosen, np.int64).view(np.uint64), np.array(strengths), np.array(weights)
