@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import identifier
-from loadcrest.llm.arrays import from_lists, run_offsets, to_lists
+from loadcrest.llm.arrays import chained, run_offsets
 from loadcrest.llm.linear import SparseRows, fit_linear, sigmoid, squared_hinge
 from loadcrest.llm.sampling import balanced_sample, with_texts
-from loadcrest.llm.tasks import id_and_text, per_worker, text_function, with_fields
+from loadcrest.llm.tasks import id_and_text, per_worker, text_function, text_slices, with_fields
 from loadcrest.llm.words import characters
 from loadcrest.runtime.shared import checkpoint
 
@@ -60,7 +60,7 @@ def _letter_sequences(texts: pa.Array) -> SparseRows:
     rows = np.searchsorted(cells[runs[:-1]], row_keys)
     shares = np.diff(runs) / np.repeat(np.diff(runs[rows]), np.diff(rows))
     columns = cells[runs[:-1]] % (1 << _FEATURE_BITS)
-    return SparseRows(rows, columns.astype(np.int32), np.sqrt(shares, dtype=np.float32))
+    return SparseRows(rows, columns.astype(np.int64), np.sqrt(shares, dtype=np.float32))
 
 
 class LanguageModel(NamedTuple):
@@ -113,18 +113,14 @@ class LanguageModel(NamedTuple):
         return text_function(text, fields, lambda texts: model()._predict(texts))
 
 
-def _as_lists(texts: pa.Array) -> pa.StructArray:
-    offsets, columns, values = _letter_sequences(texts)
-    return pa.StructArray.from_arrays([to_lists(columns, offsets), to_lists(values, offsets)], ["columns", "values"])
-
-
 def _fit_machine(examples: pa.Table) -> pa.Table:
     examples = examples.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    (columns, offsets), (values, _) = from_lists(examples["columns"]), from_lists(examples["values"])
+    parts = [_letter_sequences(rows["text"]) for rows in text_slices(examples.to_batches())]
+    offsets, columns, values = zip(*parts)
     is_positive = examples["is_positive"].to_numpy()
     # Both sides weigh the same, however many examples each has.
     costs = _MARGIN_COST * len(examples) / (2 * np.where(is_positive, is_positive.sum(), (~is_positive).sum()))
-    rows = SparseRows(offsets, columns.astype(np.int64), values)
+    rows = SparseRows(chained(offsets), np.concatenate(columns), np.concatenate(values))
     weights = fit_linear(rows, 1 << _FEATURE_BITS, is_positive, costs, squared_hinge, tolerance=1e-3)
     return pa.table({"machine": examples["machine"][:1], "weights": [weights.astype(np.float32).tobytes()]})
 
@@ -159,8 +155,7 @@ def train_language_model(
 
     roles = [(machine, *role) for machine, side in enumerate(sides.values()) for role in side.items()]
     roles = docs.sparkSession.createDataFrame(roles, "machine int, label string, is_positive boolean")
-    features = text_function(F.col("text"), "columns array<int>, values array<float>", _as_lists)
-    examples = with_fields(sample, features).drop("text").join(F.broadcast(roles), "label")
+    examples = sample.join(F.broadcast(roles), "label").repartitionById(max(len(sides), 1), "machine")
     fitted = dict(examples.groupBy("machine").applyInArrow(_fit_machine, "machine int, weights binary").collect())
     return LanguageModel(learned, {name: np.frombuffer(fitted[n], np.float32) for n, name in enumerate(sides)})
 
