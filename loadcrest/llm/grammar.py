@@ -13,6 +13,8 @@ _FREQUENCY_STEP = 16
 _LEAST_GAIN = 0.02
 _TABLE_BITS = 18
 _NARROW_SYMBOLS = 1 << 16
+# Steps that look only at their neighbourhood work on so many places at a time, which stay in the CPU's cache.
+_STRETCH = 1 << 15
 
 
 class Grammar(NamedTuple):
@@ -25,25 +27,32 @@ class Grammar(NamedTuple):
 
     def expand(self, start: int, stop: int) -> np.ndarray:
         """The ids from place ``start`` up to ``stop``. Only the rules that reach into that range are opened."""
-        terminals = len(self.alphabet)
-        lengths = np.concatenate([np.ones(terminals, np.int64), self.rule_lengths])
-        lefts, rights = self.rules.T.astype(np.int64)
-        places = offsets_of(lengths[self.symbols]) - start
-        first, last = np.searchsorted(places, 0, "right") - 1, np.searchsorted(places, stop - start)
-        symbols, places = self.symbols[first:last].astype(np.int64), places[first:last]
-
-        found = np.empty(stop - start, np.int64)
-        while len(symbols) and len(found):
-            # A rule marks its first place too, until the terminal that it begins with takes it.
-            found[places.clip(min=0)] = symbols
-            opened = np.flatnonzero(symbols >= terminals)
-            rules, places = symbols[opened] - terminals, places[opened]
-            left = lefts[rules]
-            middles = places + lengths[left]
-            reaches_in, begins_in = middles > 0, middles < len(found)
-            symbols = np.concatenate([left[reaches_in], rights[rules][begins_in]])
-            places = np.concatenate([places[reaches_in], middles[begins_in]])
-        return self.alphabet[found]
+        lengths = np.concatenate([np.ones(len(self.alphabet), np.int64), self.rule_lengths])
+        children, places = self.rules.T.astype(np.int64, order="C"), offsets_of(lengths[self.symbols])
+        ids = np.empty(stop - start, self.alphabet.dtype)
+        for low in range(start, stop, _STRETCH):
+            high = min(low + _STRETCH, stop)
+            touching = slice(np.searchsorted(places, low, "right") - 1, np.searchsorted(places, high))
+            found = _terminals(self.symbols[touching], places[touching] - low, high - low, children, lengths)
+            ids[low - start : high - start] = self.alphabet[found]
+        return ids
+
+
+def _terminals(symbols: np.ndarray, places: np.ndarray, size: int, children: np.ndarray, lengths: np.ndarray):
+    """The terminals at places 0 up to ``size``, opening the symbols at ``places`` level by level."""
+    (lefts, rights), first_rule = children, len(lengths) - children.shape[1]
+    symbols, found = symbols.astype(np.int64), np.empty(size, np.int64)
+    while len(symbols):
+        # A rule marks its first place too, until the terminal that it begins with takes it.
+        found[np.maximum(places, 0)] = symbols
+        opened = np.flatnonzero(symbols >= first_rule)
+        rules, places = symbols[opened] - first_rule, places[opened]
+        left = lefts[rules]
+        middles = places + lengths[left]
+        reaches_in, begins_in = middles > 0, middles < size
+        symbols = np.concatenate([left[reaches_in], rights[rules][begins_in]])
+        places = np.concatenate([places[reaches_in], middles[begins_in]])
+    return found
 
 
 def symbol_type(alphabet_size: int) -> np.dtype:
@@ -54,10 +63,10 @@ def symbol_type(alphabet_size: int) -> np.dtype:
 def _frequent_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that are worth a rule, and how often each occurs, rarest first."""
     ordered = np.sort(pairs)
-    begins = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-    repeats = ordered[: 1 - _LEAST_USES] == ordered[_LEAST_USES - 1 :]
-    firsts = np.flatnonzero(begins[: len(repeats)] & repeats)
-    counts = np.searchsorted(ordered, ordered[firsts], "right") - firsts
+    # A pair that occurs n times equals the one so many places on for a run of n - _LEAST_USES + 1 places.
+    repeats = np.pad(ordered[: 1 - _LEAST_USES] == ordered[_LEAST_USES - 1 :], 1)
+    firsts, ends = np.flatnonzero(repeats[1:] != repeats[:-1]).reshape(-1, 2).T
+    counts = ends - firsts + _LEAST_USES - 1
     by_count = np.argsort(counts, kind="stable")
     return ordered[firsts][by_count], counts[by_count]
 
@@ -69,16 +78,20 @@ def _occurrences(pairs: np.ndarray, chosen: np.ndarray, multiplier: int) -> tupl
     """
     bits = 8 * pairs.itemsize
     odd, shift = pairs.dtype.type(multiplier >> (64 - bits) | 1), bits - _TABLE_BITS
-    ranks = np.zeros(1 << _TABLE_BITS, np.int32)
+    ranks, held = np.zeros(1 << _TABLE_BITS, np.int32), np.pad(chosen, (1, 0))
     ranks[chosen * odd >> shift] = np.arange(1, len(chosen) + 1)
-    rank = ranks.take((pairs * odd >> shift).astype(np.int64))
-    rank *= chosen.take(rank - 1) == pairs
-
-    # Within a run of one symbol, neighbouring pairs are equal, and every second one gives way.
-    strength = np.pad(2 * rank, 1)
-    strength[::2] -= 1
-    places = np.flatnonzero((strength[1:-1] > strength[:-2]) & (strength[1:-1] > strength[2:]) & (rank > 0))
-    return places, rank[places] - 1
+    # Within a run of one symbol, neighbouring pairs are equal, so every second one is made weaker and gives way.
+    strength, winners = np.zeros(len(pairs) + 2, np.int32), []
+    for low in range(0, len(pairs), _STRETCH):
+        stretch = pairs[low : low + _STRETCH]
+        rank = ranks.take(stretch * odd >> shift, mode="wrap")
+        strength[low + 1 : low + 1 + len(stretch)] = 2 * rank * (held.take(rank, mode="wrap") == stretch)
+    strength[2:-1:2] -= 1
+    for low in range(0, len(pairs), _STRETCH):
+        near = strength[low : low + _STRETCH + 2]
+        winners.append(low + np.flatnonzero(near[1:-1] > np.maximum(np.maximum(near[:-2], near[2:]), 0)))
+    places = np.concatenate(winners)
+    return places, (strength[1:][places] - 1 >> 1).astype(np.int64)
 
 
 def compress(ids: np.ndarray) -> Grammar:
@@ -94,7 +107,9 @@ def compress(ids: np.ndarray) -> Grammar:
     multipliers = np.random.default_rng(0)
     least = len(ids)
     while (room := (1 << bits) - len(lengths)) and len(symbols) > _LEAST_USES:
-        pairs = symbols[:-1].astype(pair) << bits | symbols[1:]
+        pairs = symbols[:-1].astype(pair)
+        pairs <<= bits
+        pairs |= symbols[1:]
         frequent, counts = _frequent_pairs(pairs)
         if not len(frequent):
             break
@@ -102,11 +117,14 @@ def compress(ids: np.ndarray) -> Grammar:
         chosen = frequent[counts >= least][-room:]
         places, which = _occurrences(pairs, chosen, int(multipliers.integers(1 << 64, dtype=np.uint64)))
         pays = np.bincount(which, minlength=len(chosen)) >= _LEAST_USES
-        places, which = places[pays[which]], which[pays[which]]
+        paying = np.flatnonzero(pays[which])
+        places, which = places[paying], which[paying]
 
         added = np.column_stack([chosen[pays] >> bits, chosen[pays]]).astype(symbol)
-        symbols[places] = (len(lengths) + np.cumsum(pays) - 1)[which]
-        symbols = np.delete(symbols, places + 1)
+        symbols[places] = (len(lengths) + np.cumsum(pays) - 1).astype(symbol)[which]
+        stays = np.ones(len(symbols), bool)
+        stays[1:][places] = False
+        symbols = symbols.compress(stays)
         rules, lengths = np.concatenate([rules, added]), np.concatenate([lengths, lengths[added].sum(axis=1)])
         if least == _LEAST_USES and len(places) <= _LEAST_GAIN * len(symbols):
             break

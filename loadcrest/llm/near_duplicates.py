@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from loadcrest.functions.columns import identifier
 from loadcrest.llm.arrays import GOLDEN, from_lists, mix, owners, ranges, run_offsets, to_lists
 from loadcrest.llm.bag_minhash import band_keys, signatures
-from loadcrest.llm.tasks import text_function, text_slices, unused_name, valid_text
+from loadcrest.llm.tasks import text_function, text_or_empty, text_slices, unused_name
 from loadcrest.llm.words import Words
 from loadcrest.operators.contraction import connected_components, lowest_connected
 from loadcrest.runtime.shared import as_parquet
@@ -69,7 +69,7 @@ class _Bags:
 
 def _identity(id_column: str, text_column: str) -> Column:
     """What tells a document from the others, even where ids are null or repeated."""
-    doc_id, text = F.col(identifier(id_column)).cast("long"), valid_text(F.col(identifier(text_column)))
+    doc_id, text = F.col(identifier(id_column)).cast("long"), text_or_empty(F.col(identifier(text_column)))
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"))
 
 
@@ -197,7 +197,7 @@ def _links_in_tiles(tiles: DataFrame, shingles: DataFrame, similarity: Similarit
 
 def _classified(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
     """One row per input row: its ``document`` identity, and that of the ``first`` document of its class."""
-    text = valid_text(F.col(identifier(text_column)))
+    text = text_or_empty(F.col(identifier(text_column)))
     texts = docs.select(_identity(id_column, text_column).alias("document"), text.alias("text"))
     sketches = as_parquet(_sketch(texts, similarity))
     merged = sketches.groupBy("digest").agg(*(F.min(name).alias(name) for name in ("document", "weight", "buckets")))

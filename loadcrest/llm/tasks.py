@@ -20,15 +20,15 @@ SLICE_BYTES = 1 << 18
 _BYTES_PER_ROW = 64
 
 
-def valid_text(text: Column) -> Column:
-    """A text as every operator reads it: null is empty, and bytes that are no UTF-8 become U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
+def text_or_empty(text: Column) -> Column:
+    """A text as every operator reads it: null is empty."""
+    return F.coalesce(text.cast("string"), F.lit(""))
 
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str, **more: Column) -> DataFrame:
-    """Only ``doc_id``, the ``valid_text`` as ``text`` and ``more``, so that no other column can clash."""
+    """Only ``doc_id``, the ``text_or_empty`` as ``text`` and ``more``, so that no other column can clash."""
     doc_id, text = F.col(identifier(id_column)), F.col(identifier(text_column))
-    columns = {"doc_id": doc_id.cast("long"), "text": valid_text(text), **more}
+    columns = {"doc_id": doc_id.cast("long"), "text": text_or_empty(text), **more}
     return docs.select(*(column.alias(name) for name, column in columns.items()))
 
 
@@ -44,6 +44,15 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def _as_utf8(texts: pa.Array) -> pa.Array:
+    """Spark's strings may hold any bytes. Those that are no UTF-8 become U+FFFD."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()], texts.type)
+    return texts
+
+
 def _slice_bounds(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
     bounds = run_offsets(np.cumsum(sizes) // slice_bytes).tolist()
@@ -53,17 +62,18 @@ def _slice_bounds(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each part holds at most ``slice_bytes`` of ``text`` beside its first row."""
     for batch in batches:
+        batch = batch.set_column(batch.schema.get_field_index("text"), "text", _as_utf8(batch["text"]))
         yield from (batch[rows] for rows in _slice_bounds(batch["text"], slice_bytes))
 
 
 def text_function(text: Column, returns: str, kernel: Callable[[pa.Array], pa.Array]) -> Column:
-    """The column that ``kernel`` computes from slices of the ``valid_text``, one value for each row."""
+    """The column that ``kernel`` computes from slices of the ``text_or_empty``, one value for each row."""
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in columns:
+        for texts in map(_as_utf8, columns):
             yield from (kernel(texts[rows]) for rows in _slice_bounds(texts, SLICE_BYTES))
 
-    return F.arrow_udf(apply, returns)(valid_text(text))
+    return F.arrow_udf(apply, returns)(text_or_empty(text))
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:

@@ -3,7 +3,7 @@
 A store is a folder with two Parquet tables. ``shards`` has one row per shard:
 
 =============  ==========================================================================================
-part           the range of doc_ids that it belongs to, from 0; one task writes one part
+part           the number of the range of doc_ids that it belongs to; one task writes one part
 first, size    the ids of its part that come before it, and its own
 doc_ids        its documents in order, with their numbers of ids in ``doc_lengths``
 alphabet       the id that each of the first symbols stands for (32 bits each)
@@ -37,14 +37,22 @@ _SHARD = pa.schema(
     | dict.fromkeys(("doc_ids", "doc_lengths"), pa.list_(pa.int64()))
     | dict.fromkeys(Grammar._fields, pa.binary())
 )
-# Rows are megabytes large, so Parquet must weigh its pages after each one, and readers get few at a time.
+# Rows are compressed already and a megabyte each, so Parquet weighs its pages after every one and keeps groups small.
 _LARGE_ROWS = {
     "parquet.block.size": str(1 << 24),
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
+    "compression": "none",
 }
 
 
+def _follow_each_other(spans: DataFrame) -> bool:
+    """Whether the tasks' id ranges, ``low`` to ``high``, are enough to keep all cores busy and do not overlap."""
+    follows = F.expr("nvl(lag(high) OVER (ORDER BY low) < low, true) AND low IS NOT NULL AS follows")
+    enough = spans.sparkSession.sparkContext.defaultParallelism
+    return spans.select(follows).selectExpr(f"count(*) >= {enough} AND every(follows)").first()[0]
+
+
 def write_token_store(
     docs: DataFrame,
     path: str,
@@ -56,7 +64,8 @@ def write_token_store(
 ) -> None:
     """Encode every text, close it with ``end_id``, and store the ids in ascending order of doc_id at a new ``path``.
 
-    Texts are shuffled once. A task holds one shard at a time: the documents that begin within ``shard_tokens`` ids.
+    Texts are shuffled once, or not at all if their partitions already hold separate ranges of ids. A task holds one
+    shard at a time: the documents that begin within ``shard_tokens`` ids.
 
     A null or empty text is stored as the end id alone, and a very long one makes its shard that much longer. Every
     row is stored, repeated ones too: null ids come first, and rows of one id are ordered by a hash of their text.
@@ -75,15 +84,23 @@ def write_token_store(
             yield pa.record_batch([[value] for value in row], _SHARD)
             first += sum(lengths)
 
-    order = ("doc_id", F.xxhash64("text"))
-    ordered = id_and_text(docs, id_column, text_column).repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(to_shards, from_arrow_schema(_SHARD))
-    shards.write.options(**_LARGE_ROWS).parquet(f"{path}/shards")
-
-    # One row for each task that wrote, so this table may pass through one task and be broadcast.
-    sizes = _read_shards(spark, path).groupBy("part").agg(F.sum("size").alias("size"))
-    part_start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    sizes.select("part", part_start.alias("part_start")).write.parquet(f"{path}/parts")
+    def write(ranges: DataFrame, mode: str) -> DataFrame:
+        """Store each partition as a part. Returns one row for each, few enough for one task and for a broadcast."""
+        ordered = ranges.sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+        shards = ordered.mapInArrow(to_shards, from_arrow_schema(_SHARD))
+        shards.write.options(**_LARGE_ROWS).parquet(f"{path}/shards", mode)
+        ends = "min_by(doc_ids[0], first) AS low", "max_by(element_at(doc_ids, -1), first) AS high"
+        return _read_shards(spark, path).groupBy("part").agg(F.sum("size").alias("size"), *map(F.expr, ends))
+
+    texts, order = id_and_text(docs, id_column, text_column), ("doc_id", F.xxhash64("text"))
+    low = F.expr("if(count(doc_id) = count(*), min(doc_id), NULL) AS low")
+    if not _follow_each_other(texts.groupBy(F.spark_partition_id()).agg(low, F.max("doc_id").alias("high"))):
+        parts = write(texts.repartitionByRange(*order), "error")
+    elif not _follow_each_other(parts := write(texts, "error")):
+        # Behind a shuffle, whole rows may be partitioned otherwise than their ids alone were.
+        parts = write(texts.repartitionByRange(*order), "overwrite")
+    part_start = F.sum("size").over(Window.orderBy("low", "part")) - F.col("size")
+    parts.select("part", part_start.alias("part_start")).write.parquet(f"{path}/parts")
 
 
 def _read_shards(spark: SparkSession, path: str) -> DataFrame:

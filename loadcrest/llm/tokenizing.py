@@ -15,14 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from loadcrest.llm.arrays import mix, offsets_of, ranges
 from loadcrest.llm.tasks import per_worker, text_slices
 
 # Ids travel as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # Larger slices repeat more of their words, which saves lookups.
 ENCODING_SLICE_BYTES = 1 << 21
-_CACHE_BYTES = 1 << 27
-_BYTES_PER_ENTRY = 120
+# A cache that has grown beyond this starts afresh.
+_CACHE_BYTES = 1 << 26
+_SLOT_BITS = 23
 
 # The steps of a tokenizer that ignores case and white space and keeps letters, digits and punctuation apart.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -53,6 +55,29 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _as_strings(content, offsets) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+class _StringPool:
+    """Numbered byte strings in one buffer. Number 0 is the empty string."""
+
+    def __init__(self):
+        self.content, self._offsets = bytearray(), array.array("q", [0, 0])
+
+    def extend(self, strings: list[bytes]) -> np.ndarray:
+        """Add strings, and give their numbers."""
+        first = len(self._offsets) - 1
+        self._offsets.frombytes((len(self.content) + offsets_of(list(map(len, strings)))[1:]).tobytes())
+        self.content += b"".join(strings)
+        return np.arange(first, first + len(strings))
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        """The strings with these numbers."""
+        return _as_strings(self.content, self._offsets).take(numbers)
+
+
 class SegmentCache:
     """Cuts texts where no token can reach across, and encodes only the segments that it does not remember.
 
@@ -61,38 +86,34 @@ class SegmentCache:
     """
 
     def __init__(self, cuts: np.ndarray, encode_segment: Callable[[bytes], list[int]]):
-        self._cuts = cuts.ravel()
-        self._encode_segment = encode_segment
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def _learn(self, segment: bytes) -> bytes:
-        ids = array.array("I", self._encode_segment(segment)).tobytes()
-        self._known[segment] = ids
-        self._known_bytes += len(segment) + len(ids) + _BYTES_PER_ENTRY
-        return ids
-
-    def _make_room(self) -> None:
-        """Forget the latest segments; frequent ones tend to have come early."""
-        if self._known_bytes > _CACHE_BYTES:
-            while self._known_bytes > _CACHE_BYTES * 3 // 4:
-                segment, ids = self._known.popitem()
-                self._known_bytes -= len(segment) + len(ids) + _BYTES_PER_ENTRY
+        self._cuts, self._encode_segment = cuts.ravel(), encode_segment
+        self._forget()
+
+    def _forget(self) -> None:
+        self._segments, self._ids, self._slots = _StringPool(), _StringPool(), np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Each segment's ids as bytes. A hash only proposes a remembered segment, which is then compared in full."""
+        if len(self._segments.content) + len(self._ids.content) > _CACHE_BYTES:
+            self._forget()
+        content, offsets = joined_bytes(distinct)
+        placed_bytes = ranges(np.zeros(len(distinct), np.int64), np.diff(offsets)) << 8 | content
+        slots = np.add.reduceat(mix(placed_bytes.view(np.uint64)), offsets[:-1]) >> np.uint64(64 - _SLOT_BITS)
+        numbers = self._slots[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._segments.take(numbers), distinct))
+        segments = distinct.take(unknown).to_numpy(zero_copy_only=False).tolist()
+        self._ids.extend([array.array("I", self._encode_segment(segment)).tobytes() for segment in segments])
+        self._slots[slots[unknown]] = numbers[unknown] = self._segments.extend(segments)
+        return self._ids.take(numbers)
 
     def encode(self, content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the ragged bytes of some texts to their ragged ids."""
-        self._make_room()
         is_cut = np.ones(len(content) + 1, bool)
-        is_cut[1:-1] = self._cuts.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        is_cut[1:-1] = self._cuts[content[:-1].astype(np.uint16) << 8 | content[1:]]
         is_cut[offsets] = True
         bounds = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
-        segments = pc.dictionary_encode(pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers))
-
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        remembered = zip(distinct, map(self._known.get, distinct))
-        encoded = [self._learn(segment) if ids is None else ids for segment, ids in remembered]
-        ids, id_offsets = joined_bytes(pa.array(encoded, pa.large_binary()).take(segments.indices))
+        segments = pc.dictionary_encode(_as_strings(content, bounds))
+        ids, id_offsets = joined_bytes(self._ids_of(segments.dictionary).take(segments.indices))
         text_offsets = id_offsets[np.searchsorted(bounds, offsets)] // ID_TYPE.itemsize
         return ids.view(np.uint32).astype(ID_TYPE, copy=False), text_offsets
 
