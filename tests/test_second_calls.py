@@ -59,7 +59,7 @@ def test_a_stream_takes_in_rows_that_a_single_file_table_has_gained(spark, tmp_p
 
 
 def test_a_stream_takes_in_the_new_files_of_a_real_folder(spark, tmp_path):
-    for count, value in enumerate((5.0, 99.0), 1):
+    for count, value in ((1, 5.0), (2, 99.0), (2, 99.0)):
         source = make_folder(tmp_path / "in", {f"_run {count}.db": holding(value)})
         envelope = streams.stream_database_drop_folder(spark, source, tmp_path / "out [100%]")
         assert_rows(envelope.select("file_count", "as1ti"), [(count, value)])
