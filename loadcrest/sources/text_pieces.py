@@ -27,7 +27,7 @@ PIECE_DDL = "piece struct<lines_before: bigint, quotes_before: bigint, encoding:
 _MOST_PIECE_BYTES = 16 << 20
 
 
-def _surveyed(ranges: DataFrame, root: str) -> DataFrame:
+def _placed_ranges(ranges: DataFrame, root: str) -> DataFrame:
     """The ``span`` and ``piece`` of each range in which a line begins; of an unreadable file only the first."""
     content, raw = F.col("content"), F.col("content").cast("string")
     own = fetch_files(ranges, root).where("nvl(length(content), 1) > 0").select(
@@ -61,7 +61,8 @@ def fetch_in_pieces(listing: DataFrame, root: str) -> DataFrame:
         return fetch_files(listing, root)
     spans = f"transform(sequence(0L, size_bytes - 1, {step}), start -> array(start, start + {step}))"
     ranges = listing.where(is_large).withColumn("span", F.explode(F.expr(spans)))
-    pieces = fetch_files(checkpoint(ranges.join(_surveyed(ranges, root), [*FILE_KEY, "span"])), root).drop("span")
+    placed = checkpoint(ranges.join(_placed_ranges(ranges, root), [*FILE_KEY, "span"]))
+    pieces = fetch_files(placed, root).drop("span")
     return fetch_files(listing.where(~is_large), root).unionByName(pieces, allowMissingColumns=True)
 
 

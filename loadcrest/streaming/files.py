@@ -31,7 +31,7 @@ def _start_on_new_files(
 
     def with_contents(batch: DataFrame) -> dict[str, Change]:
         chosen = checkpoint(batch.select(*_PLACE))
-        # A batch is bounded in bytes, and Spark's driver has listed its Parquet files already.
+        # A batch is bounded in bytes, and the stream has listed its Parquet files already.
         parts = [as_pattern(unquote(part)) for (part,) in chosen.select("part").distinct().collect()]
         arrived = batch.sparkSession.read.schema(files.schema).parquet(*parts).selectExpr("*", *place)
         return changes(lookup(arrived, chosen, list(_PLACE), "left_semi").drop(*_PLACE))
