@@ -14,6 +14,9 @@ from loadcrest.llm.toxicity import drop_toxic
 from loadcrest.runtime.shared import as_parquet
 from loadcrest.sources.tables import read_table
 
+# A text may quote another script, as long as this share of its letters is known from the dataset's languages.
+LEAST_FAMILIAR_SHARE = 0.5
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier chain calls toxic. Only the text counts; null and empty ones stay."""
@@ -21,8 +24,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that get none of the dataset's languages, as texts do that are null or have no letter."""
-    return keep_languages(docs, train_language_model(read_table(spark, sf_dir, "documents")))
+    """Drop the documents in none of the dataset's languages: null, without letters or in a foreign script."""
+    model = train_language_model(read_table(spark, sf_dir, "documents"))
+    return keep_languages(docs, model, least_familiar_share=LEAST_FAMILIAR_SHARE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

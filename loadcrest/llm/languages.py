@@ -63,14 +63,30 @@ def _letter_sequences(texts: pa.Array) -> SparseRows:
     return SparseRows(rows, columns.astype(np.int64), np.sqrt(shares, dtype=np.float32))
 
 
+def _distinct_letters(texts: pa.Array) -> pa.ListArray:
+    """Each text's letters, in both cases."""
+    used = ("".join(sorted(set(text))) for text in texts.to_pylist())
+    letters = [list(filter(str.isalpha, {*own, *own.lower(), *own.upper()})) for own in used]
+    return pa.array(letters, pa.list_(pa.string()))
+
+
 class LanguageModel(NamedTuple):
-    """The learned languages by family, and the weights of the support vector machines.
+    """The learned languages by family, the weights of the support vector machines, and the letters they have seen.
 
     Machine ``(family,)`` sets a family against all others, and ``(first, second)`` two languages of one family.
     """
 
     families: dict[str, list[str]]
     machines: dict[tuple[str, ...], np.ndarray]
+    alphabet: str
+
+    def _familiar_share(self, texts: pa.Array) -> np.ndarray:
+        """How much of each text's letters is in the ``alphabet``. The machines' margins say nothing about the rest."""
+        foreign = pc.count_substring_regex(texts, rf"[^\PL{self.alphabet}]").to_numpy()
+        share, mixed = np.ones(len(texts)), np.flatnonzero(foreign)
+        if len(mixed):
+            share[mixed] -= foreign[mixed] / pc.count_substring_regex(texts.take(mixed), r"\pL").to_numpy()
+        return share
 
     def _family(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
         """Each row's family, by its place in ``families``, and how sure that is."""
@@ -94,22 +110,23 @@ class LanguageModel(NamedTuple):
 
     def _predict(self, texts: pa.Array) -> pa.StructArray:
         language, family = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), None)
-        score = np.zeros(len(texts))
+        score, familiar = np.zeros((2, len(texts)))
         lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL"))
         if self.families:
-            rows = _letter_sequences(texts.take(lettered))
+            judged = texts.take(lettered)
+            rows, familiar[lettered] = _letter_sequences(judged), self._familiar_share(judged)
             chosen, sureness = self._family(rows)
             for place, (name, languages) in enumerate(self.families.items()):
                 members = np.flatnonzero(chosen == place)
                 language[lettered[members]], within = self._language(rows.take(members), languages)
                 family[lettered[members]], score[lettered[members]] = name, sureness[members] * within
-        columns = [pa.array(language, pa.string()), pa.array(score), pa.array(family, pa.string())]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "family"])
+        columns = [pa.array(language, pa.string()), pa.array(score), pa.array(family, pa.string()), pa.array(familiar)]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "family", "familiar_share"])
 
     def prediction(self, spark: SparkSession, text: Column) -> Column:
-        """A struct of ``lang_pred``, its ``score`` from 0 to 1, and its ``family``, from the whole text alone."""
+        """A struct of ``lang_pred``, its ``score`` and ``family``, and ``familiar_share``, from the whole text."""
         model = per_worker(spark, LanguageModel, *self)
-        fields = "lang_pred string, score double, family string"
+        fields = "lang_pred string, score double, family string, familiar_share double"
         return text_function(text, fields, lambda texts: model()._predict(texts))
 
 
@@ -157,15 +174,21 @@ def train_language_model(
     roles = docs.sparkSession.createDataFrame(roles, "machine int, label string, is_positive boolean")
     examples = sample.join(F.broadcast(roles), "label").repartitionById(max(len(sides), 1), "machine")
     fitted = dict(examples.groupBy("machine").applyInArrow(_fit_machine, "machine int, weights binary").collect())
-    return LanguageModel(learned, {name: np.frombuffer(fitted[n], np.float32) for n, name in enumerate(sides)})
+    machines = {name: np.frombuffer(fitted[n], np.float32) for n, name in enumerate(sides)}
+    # Unicode bounds the number of distinct letters.
+    letters = sample.select(F.explode(text_function(F.col("text"), "array<string>", _distinct_letters))).distinct()
+    return LanguageModel(learned, machines, "".join(sorted(letter for (letter,) in letters.collect())))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``family`` to every row, with no shuffle.
+    """Add ``lang_pred``, its ``score`` from 0 to 1, its ``family`` and ``familiar_share`` to every row; no shuffle.
+
+    The score only compares the learned languages. That a text is in none of them shows in ``familiar_share``, the
+    part of its letters that occur in the training texts, which is 0 for a foreign script and for 'und'.
 
     A text that is null or has no letter is 'und' with score 0 and no family, as is every text if the model knows no
     language. Texts of any length are read whole. Ties go to the first language by code. Repeated rows stay, an empty
-    table stays empty, and input columns with the three names are replaced.
+    table stays empty, and input columns with the four names are replaced.
     """
     return with_fields(docs, model.prediction(docs.sparkSession, F.col(identifier(text_column))))
 
@@ -175,12 +198,14 @@ def keep_languages(
     model: LanguageModel,
     languages: Sequence[str] | None = None,
     least_score: float = 0.0,
+    least_familiar_share: float = 0.0,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of ``languages`` (by default any learned one) with at least that score.
+    """The rows, unchanged, that are in one of ``languages`` (by default any learned one) and reach both thresholds.
 
     Texts that are null or have no letter always go, and so does every text if the model knows no language.
     """
     wanted = [code for own in model.families.values() for code in own if languages is None or code in languages]
     predicted = model.prediction(docs.sparkSession, F.col(identifier(text_column)))
-    return docs.where(predicted["lang_pred"].isin(wanted) & (predicted["score"] >= least_score))
+    is_sure = (predicted["score"] >= least_score) & (predicted["familiar_share"] >= least_familiar_share)
+    return docs.where(predicted["lang_pred"].isin(wanted) & is_sure)

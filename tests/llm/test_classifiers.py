@@ -53,6 +53,14 @@ def test_duels_are_held_only_within_a_family(languages):
     assert all(row.lang_pred == row.lang and row.score > 0.5 for row in identify_languages(held_out, model).collect())
 
 
+def test_a_foreign_script_is_rejected_but_a_quotation_in_it_is_not(spark, languages):
+    model, _ = languages
+    docs = documents(spark, ["sten søren", "STEN SØREN!", "sten søren 12 α", "sø αβγδεζ", "αβγ δεζ", None])
+    identified = identify_languages(docs, model).select("doc_id", "familiar_share")
+    assert_rows(identified, enumerate([1, 1, 0.9, 0.25, 0, 0]))
+    assert_rows(keep_languages(docs, model, least_familiar_share=0.5).select("doc_id"), zip(range(3)))
+
+
 def test_held_out_languages_of_the_sample(spark, sample_data):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_data, "documents")}
     rows = document_languages(spark, sample_data).collect()

@@ -15,13 +15,14 @@ def test_every_stage_takes_effect(spark, sample_data, sample_texts, library_ids,
     labels = read_rows(sample_data, "labels")
     clean = [row["doc_id"] for row in labels if row["quality"] and not row["toxic"]]
     words = max((sample_texts[doc_id] for doc_id in clean), key=len).split()[::-1]
-    # Made up for this test: a new clean text, its copy and near copy, a text without letters, and insults.
+    # Made up for this test: a new clean text, its copy and near copy, a text without letters, insults and Georgian.
     added = {
         5000: " ".join(words),
         5001: " ".join(words),
         5002: " ".join(words[:-3]),
         5003: "12345 ???",
         5004: "You idiot, you stupid pathetic loser, you worthless clown, you moron, scum and trash.",
+        5005: "დღეს კარგი ამინდია და ბავშვები ეზოში თამაშობენ.",
     }
     table = pq.read_table(f"{sample_data}/documents.parquet")
     extra = pa.Table.from_pylist([{"doc_id": doc_id, "text": text} for doc_id, text in added.items()], table.schema)
@@ -48,4 +49,4 @@ def test_every_stage_copes_with_odd_rows_and_empty_tables(spark, small_data):
     stages = (lambda stage=stage: outcome(stage) for _, stage in corpus_pipeline.STAGES)
     columns, dropped = zip(*concurrently(spark, *stages))
     assert columns[:3] == (docs.columns,) * 3
-    assert dropped == (set(), {0, 1, 2, 3, 4, 5}, {1, 12}, set())
+    assert dropped == (set(), {0, 1, 2, 3, 4, 5, 9}, {1, 12}, set())
