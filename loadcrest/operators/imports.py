@@ -119,7 +119,6 @@ def _has_namesakes(files: DataFrame) -> bool:
 
 def _numbered_across_pieces(numbered: DataFrame) -> DataFrame:
     """Shift each piece's ``row_no`` by the rows that earlier pieces and files gave its table."""
-    numbered = checkpoint(numbered)
     pieces = numbered.groupBy(*_TABLE, "lines_before").agg(F.max("row_no").alias("rows"))
     so_far = F.sum("rows").over(Window.partitionBy(*_STORED_TABLE).orderBy("file_name", "lines_before"))
     shifted = lookup(numbered, pieces.select(*_PIECE, (so_far - F.col("rows")).alias("rows_before")), _PIECE)
@@ -153,9 +152,13 @@ def database_lines(files: DataFrame, keep_empty_last: bool = False, apart: bool
     row_no = F.expr("count_if(reason IS NULL)").over(
         Window.partitionBy(*_PIECE).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    if has_namesakes or has_pieces(files):
-        return _numbered_across_pieces(_mark_repeats(slim, _PIECE, _STORED_TABLE).withColumn("row_no", row_no))
-    return _mark_repeats(slim, _PIECE).withColumn("row_no", row_no)
+    numbered = _mark_repeats(slim, _PIECE).withColumn("row_no", row_no)
+    if not (has_namesakes or has_pieces(files)):
+        return numbered
+    # Only a table with a key can lose lines to another piece, so the lines of all others are never shuffled.
+    numbered, has_key = checkpoint(numbered), F.col("table_name").isin(*STANDARD_TABLES).eqNullSafe(True)
+    keyed = checkpoint(_mark_repeats(numbered.where(has_key), _STORED_TABLE).withColumn("row_no", row_no))
+    return _numbered_across_pieces(numbered.where(~has_key).unionByName(keyed))
 
 
 def _load_by_position(files: DataFrame, lines: DataFrame, layout: Sequence[Field], invalid: str) -> DataFrame:
