@@ -18,7 +18,7 @@ _DEFAULT_HOT_KEY_ROWS = "25000"
 _MOST_HOT_KEYS = 20_000
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of numbers and strings against the session's broadcast threshold."""
     limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     texts = [f"nvl(octet_length({identifier(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
@@ -74,7 +74,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     hot keys salted. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     table = checkpoint(table)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return _join_on(rows, F.broadcast(table), keys, how)
     return _salted_join(rows, table, keys, how)
 

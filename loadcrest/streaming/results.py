@@ -22,7 +22,7 @@ from loadcrest.operators.reports import source_report
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.store import Change, Store, append, upsert
 from loadcrest.streaming.runner import start
-from loadcrest.streaming.stored import touched_rows
+from loadcrest.streaming.stored import element_index, touched_rows
 
 
 def _first_in_each_batch(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,10 +40,11 @@ def track_envelope(
     results: DataFrame, element_rows: DataFrame, store: Store, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the table ``envelope`` current for the elements of a static table, conflicting or not."""
-    types = checkpoint(first_definitions(element_rows, "elem_type").select("elem_id", "elem_type"))
+    types_for = element_index(first_definitions(element_rows, "elem_type").select("elem_id", "elem_type"))
 
     def changes(maxima: DataFrame) -> dict[str, Change]:
-        defined = checkpoint(maxima).where(any_metric()).join(types, "elem_id")
+        solved = checkpoint(maxima).where(any_metric())
+        defined = solved.join(types_for(solved), "elem_id")
         return {"envelope": upsert(in_standard_layout(defined), ["elem_id"])}
 
     return [start(envelope(identified(results), ["elem_id"], METRICS), store, "envelope", changes, every)]
@@ -53,10 +54,11 @@ def track_shell_sums(
     results: DataFrame, element_rows: DataFrame, store: Store, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the table ``shell_sums`` current: each shell's greatest shear sum at both ends."""
-    shells = checkpoint(shell_ids(element_rows))
+    shells_for = element_index(shell_ids(element_rows))
 
     def changes(sums: DataFrame) -> dict[str, Change]:
-        return {"shell_sums": upsert(checkpoint(sums).join(shells, "elem_id"), ["elem_id"])}
+        changed = checkpoint(sums)
+        return {"shell_sums": upsert(changed.join(shells_for(changed), "elem_id"), ["elem_id"])}
 
     sums = envelope(with_shear_sums(identified(results)), ["elem_id"], SHEAR_SUMS)
     return [start(sums, store, "shell_sums", changes, every)]

@@ -1,14 +1,41 @@
-"""Folding a batch into a stored table at a cost that follows the batch, not the table."""
+"""Joining a batch to a stored table, or folding it in, at a cost that follows the batch, not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcrest.operators.skew import fits_broadcast
+from loadcrest.runtime.shared import as_parquet, checkpoint
 from loadcrest.sinks.store import Change, Store, upsert
 
 # Up to so many values of the first key become a filter on the scan. With more, the join alone finds the same rows.
 _MOST_PUSHED_VALUES = 1000
+# Ids that differ only in so many low bits form one range. The widest choice cannot exceed the most ranges.
+_RANGE_BITS = (14, 20, 26, 36, 57)
+_MOST_PUSHED_RANGES = 128
+
+
+def _in_ranges_of(table: DataFrame, batch: DataFrame) -> DataFrame:
+    """The table's rows within a few ranges of elem_id that together cover the batch."""
+    for bits in _RANGE_BITS:
+        ends = batch.groupBy(F.shiftright("elem_id", bits)).agg(F.min("elem_id"), F.max("elem_id"))
+        if len(ranges := ends.dropna().take(_MOST_PUSHED_RANGES + 1)) <= _MOST_PUSHED_RANGES:
+            break
+    return table.where(" OR ".join(f"elem_id >= {low} AND elem_id <= {high}" for _, low, high in ranges) or "false")
+
+
+def element_index(table: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Prepare a static table for many joins on elem_id. The result gives the side to join with a batch.
+
+    A table within the broadcast threshold is broadcast. A larger one is stored once in order of elem_id, so that a
+    batch reads only the row groups near its own elements.
+    """
+    table = checkpoint(table)
+    if fits_broadcast(table):
+        return lambda batch: F.broadcast(table)
+    return partial(_in_ranges_of, as_parquet(table.orderBy("elem_id")))
 
 
 def touched_rows(store: Store, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,10 +7,12 @@ from loadcrest.plans import streams
 from loadcrest.sinks.store import Store
 from loadcrest.streaming import results
 from loadcrest.streaming.sources import watch_table
+from loadcrest.streaming.stored import element_index
 from tests.models import databases
-from tests.support import assert_rows, read_rows, sql_result, write_rows
+from tests.support import assert_rows, read_rows, settings, sql_result, write_rows
 
 BOTH = ("result_rows", "element_rows")
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def deliver(dataset: str, inbox, name: str, part: int, rows: slice) -> None:
@@ -51,6 +53,22 @@ def test_interrupted_streams_end_like_their_sql(spark, monkeypatch, awkward_data
     assert_rows(final, sql_result(awkward_data, job.__name__)[1])
 
 
+def test_a_batch_reads_only_its_own_ranges_of_a_large_element_table(spark):
+    far_apart = spark.range(-300, 300).selectExpr("shiftleft(id, 54) AS elem_id")
+    with settings(spark, NO_BROADCAST):
+        side_for = element_index(spark.range(1, 100_000).toDF("elem_id").union(far_apart))
+    batch = spark.sql("SELECT explode(array(5L, 7L, NULL, 90000L)) AS elem_id")
+    assert_rows(side_for(batch), [(5,), (6,), (7,), (90_000,)])
+    assert far_apart.exceptAll(side_for(far_apart)).isEmpty()
+    assert side_for(batch.where("false")).isEmpty()
+
+
+def test_the_streamed_envelope_is_the_same_when_elements_are_too_many_to_broadcast(spark, awkward_data):
+    with settings(spark, NO_BROADCAST):
+        final = streams.stream_envelope_wide(spark, awkward_data)
+    assert_rows(final, sql_result(awkward_data, "stream_envelope_wide")[1])
+
+
 def test_the_streamed_report_sets_keyless_rows_aside(spark, monkeypatch, awkward_data, tmp_path):
     final, store = run_with_interruptions(
         spark, monkeypatch, awkward_data, tmp_path, streams.stream_source_report, BOTH[:1]
