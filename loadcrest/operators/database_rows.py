@@ -30,6 +30,11 @@ def require_columns(blocks: DataFrame, *names: str) -> DataFrame:
     return blocks.withColumn("skipped", F.expr(f"coalesce(skipped, if(NOT ({complete}), 'no_key', NULL))"))
 
 
+def require_tables(blocks: DataFrame) -> DataFrame:
+    """Mark the databases without any table as skipped with 'no_tables'."""
+    return blocks.withColumn("skipped", F.expr("coalesce(skipped, if(table_name IS NULL, 'no_tables', NULL))"))
+
+
 def columns_where(condition: str) -> Column:
     """A block's columns whose ``name`` meets a SQL condition, as structs of ``name`` and 0-based ``place``."""
     chosen = f"transform(columns, (name, place) -> if({condition}, named_struct('name', name, 'place', place), NULL))"
@@ -59,8 +64,7 @@ def standard_rows(blocks: DataFrame, *keep: str, names: Conventions = STANDARD_N
     return keyed_rows(placed, "places", *keep, names=names).selectExpr("*", *typed)
 
 
-def _result_rows(files: DataFrame) -> DataFrame:
-    blocks = scan_databases(files)
+def _result_rows(blocks: DataFrame) -> DataFrame:
     return standard_rows(blocks.where(~F.col("table_name").eqNullSafe(ELEMENTS_TABLE) | F.col("error").isNotNull()))
 
 
@@ -68,14 +72,14 @@ def landed_rows(files: DataFrame) -> DataFrame:
     """Every result row in ``LANDED_COLUMNS``, and, with a null row_ord, a ``skip`` for each file or table left out."""
     first_metric = len(RESULT_KEY_FIELDS)
     text_cells = " + ".join(f"nvl2(get(texts, places[{first_metric + n}]), 1L, 0L)" for n in range(len(METRICS)))
-    rows = _result_rows(files).withColumn("text_cells", F.expr(text_cells))
+    rows = _result_rows(scan_databases(files)).withColumn("text_cells", F.expr(text_cells))
     named = rows.withColumnsRenamed({"file_name": "source_db", "table_name": "source_table"})
     return named.selectExpr(*LANDED_COLUMNS, "if(row_ord IS NULL, skip, NULL) AS skip")
 
 
 def file_envelopes(files: DataFrame) -> DataFrame:
     """Per folder and element, defined or not: ``file_count`` and the 26 maxima. Skips come along."""
-    rows = _result_rows(files).where("elem_id IS NOT NULL OR skip IS NOT NULL")
+    rows = _result_rows(require_tables(scan_databases(files))).where("elem_id IS NOT NULL OR skip IS NOT NULL")
     return envelope(rows, ["folder", "elem_id", "skip"], METRICS, F.count_distinct("file_name").alias("file_count"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadcrest.functions.columns import literal, positions
 from loadcrest.functions.numbers import lenient_number, truncated_number
 from loadcrest.layouts import AREA_HEADERS, FILE_KEY, REPORT_COLUMNS, REPORT_KEYS, STANDARD_NAMES, Conventions
-from loadcrest.operators.database_rows import columns_where, keyed_rows, require_columns
+from loadcrest.operators.database_rows import columns_where, keyed_rows, require_columns, require_tables
 from loadcrest.operators.maxima import peak_rows
 from loadcrest.operators.skips import skip
 from loadcrest.sources.semicolon import file_lines, repeats_a_name, route_files, with_header
@@ -82,7 +82,7 @@ def analyze_databases(files: DataFrame, names: Conventions = STANDARD_NAMES, lis
     """
     blocks = _measured_blocks(files, names)
     if list_empty:
-        blocks = blocks.withColumn("skipped", F.expr("coalesce(skipped, nvl2(table_name, NULL, 'no_tables'))"))
+        blocks = require_tables(blocks)
     rows = keyed_rows(_with_bundles(blocks), "bundles", "key_places", names=names)
     origin = (
         "struct(file_name AS source_db, table_ord, row_ord, table_name AS source_table,"

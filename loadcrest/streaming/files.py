@@ -1,11 +1,11 @@
 """Streams of whole files, as ``watch_table`` gives them. A file is taken in once, even if it is delivered again."""
 
-from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from loadcrest.functions.columns import each
 from loadcrest.layouts import FILE_KEY, METRICS
@@ -14,45 +14,54 @@ from loadcrest.operators.skew import lookup
 from loadcrest.operators.skips import skipped_items
 from loadcrest.runtime.paths import as_pattern
 from loadcrest.runtime.shared import checkpoint
-from loadcrest.sinks.store import Change, Store, append
+from loadcrest.sinks.store import Change, Store, append, upsert
 from loadcrest.sources.semicolon import file_lines, route_files, with_header
 from loadcrest.sources.text_pieces import lines_before
 from loadcrest.streaming.runner import start
-from loadcrest.streaming.stored import fold_in
+from loadcrest.streaming.stored import fold_in, touched_rows
 
-_PLACE = {"part": "_metadata.file_path", "row_index": "_metadata.row_index"}
+_PLACE = ("part", "row_index")
+_OWN_PLACE = ("_metadata.file_path AS part", "_metadata.row_index AS row_index")
 
 
-def _start_on_new_files(
-    files: DataFrame, store: Store, name: str, changes: Callable[[DataFrame], dict[str, Change]], every: str | None
-) -> list[StreamingQuery]:
-    """Only names and places are shuffled to drop repeats. Each batch then reads its files' contents where they lie."""
-    place = [f"{value} AS {column}" for column, value in _PLACE.items()]
+def _arrivals(files: DataFrame, version: Column) -> DataFrame:
+    """The name and place of each file, once per ``version``. No content is shuffled to drop the repeats."""
+    names = files.select(*FILE_KEY, version.alias("version"), *map(F.expr, _OWN_PLACE))
+    return names.dropDuplicates([*FILE_KEY, "version"])
 
-    def with_contents(batch: DataFrame) -> dict[str, Change]:
-        chosen = checkpoint(batch.select(*_PLACE))
-        # A batch is bounded in bytes, and the stream has listed its Parquet files already.
-        parts = [as_pattern(unquote(part)) for (part,) in chosen.select("part").distinct().collect()]
-        arrived = batch.sparkSession.read.schema(files.schema).parquet(*parts).selectExpr("*", *place)
-        return changes(lookup(arrived, chosen, list(_PLACE), "left_semi").drop(*_PLACE))
 
-    names = files.select(*FILE_KEY, lines_before(files).alias("lines_before"), *map(F.expr, place))
-    return [start(names.dropDuplicates([*FILE_KEY, "lines_before"]), store, name, with_contents, every)]
+def _with_contents(chosen: DataFrame, schema: StructType) -> DataFrame:
+    """Read some ``_arrivals`` of one batch where they lie."""
+    places = checkpoint(chosen.select(*_PLACE))
+    # A batch is bounded in bytes, and the stream has listed its Parquet files already.
+    parts = [as_pattern(unquote(part)) for (part,) in places.select("part").distinct().collect()]
+    arrived = chosen.sparkSession.read.schema(schema).parquet(*parts).selectExpr("*", *_OWN_PLACE)
+    return lookup(arrived, places, _PLACE, "left_semi").drop(*_PLACE)
 
 
 def track_database_files(files: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Fold each arriving database into the table ``envelope``, and list what cannot be read in ``skipped``."""
-    keys = ["folder", "elem_id"]
+    """Fold each arriving database into the table ``envelope``, and list what cannot be read in ``skipped``.
+
+    A file that is unreadable or has no tables may still be on its way. It stays out of ``done_files``, so it is
+    tried again when it comes with another modified_at.
+    """
+    keys, name = ["folder", "elem_id"], list(FILE_KEY)
     merged = [*each("sum({0})", ["file_count"]), *each("max({0})", METRICS)]
 
-    def changes(new_files: DataFrame) -> dict[str, Change]:
-        found = checkpoint(file_envelopes(new_files))
+    def changes(batch: DataFrame) -> dict[str, Change]:
+        newest = F.max(F.struct("version", *_PLACE)).alias("newest")
+        arrived = checkpoint(batch.groupBy(*name).agg(newest).select(*name, "newest.*"))
+        pending = arrived.join(touched_rows(store, "done_files", arrived.select(*name), name), name, "left_anti")
+        found = checkpoint(file_envelopes(_with_contents(pending, files.schema)))
+        tried, skipped = pending.select(*name), skipped_items(found)
+        unfinished = skipped.where("reason IN ('unreadable_file', 'no_tables')")
         return {
             "envelope": fold_in(store, "envelope", found.where("skip IS NULL").drop("skip"), keys, merged),
-            "skipped": append(skipped_items(found)),
+            "done_files": upsert(tried.join(unfinished, name, "left_anti"), name),
+            "skipped": upsert(skipped, name, retired=tried),
         }
 
-    return _start_on_new_files(files, store, "envelope", changes, every)
+    return [start(_arrivals(files, F.col("modified_at")), store, "envelope", changes, every)]
 
 
 def track_csv_files(files: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
@@ -65,7 +74,8 @@ def track_csv_files(files: DataFrame, store: Store, every: str | None = None) ->
         "rejected_lines": "reason NOT IN ('header', 'blank')",
     }
 
-    def changes(new_files: DataFrame) -> dict[str, Change]:
+    def changes(batch: DataFrame) -> dict[str, Change]:
+        new_files = _with_contents(batch, files.schema)
         lines = file_lines(with_header(route_files(new_files).where("db_name IS NOT NULL")), *keys, "table_name")
         totals = lines.groupBy(*keys).agg(*(F.expr(f"count_if({sql}) AS {name}") for name, sql in counts.items()))
         return {
@@ -74,4 +84,4 @@ def track_csv_files(files: DataFrame, store: Store, every: str | None = None) ->
             "totals": fold_in(store, "totals", checkpoint(totals), keys, each("sum({0})", counts)),
         }
 
-    return _start_on_new_files(files, store, "totals", changes, every)
+    return [start(_arrivals(files, lines_before(files)), store, "totals", changes, every)]

@@ -15,10 +15,10 @@ from loadcrest.sources.tables import SCHEMAS, open_csv_files, open_database_file
 from loadcrest.sources.text_pieces import PIECE_DDL
 
 _MOST_ROWS_PER_FILE = 200_000
-# For real folders: how to open them, and the columns that their large files bring.
+# For real folders: how to open them, the columns that their large files bring, and what makes a file new.
 _REAL_FOLDERS = {
-    "db_files": (open_database_files, f"on_disk {ON_DISK_TYPE}, problem string"),
-    "csv_files": (open_csv_files, PIECE_DDL),
+    "db_files": (open_database_files, f"on_disk {ON_DISK_TYPE}, problem string", [*FILE_KEY, "modified_at"]),
+    "csv_files": (open_csv_files, PIECE_DDL, [*FILE_KEY]),
 }
 
 
@@ -54,9 +54,9 @@ def replay_table(
     folder, schema, arrivals = table_path(source, name), SCHEMAS[name], f"{store.root}/arrivals/{name}"
     arrived = spark.read.schema(schema).parquet(paths.as_pattern(arrivals)) if paths.exists(spark, arrivals) else None
     if name in _REAL_FOLDERS and not paths.exists(spark, folder):
-        open_files, further_columns = _REAL_FOLDERS[name]
+        open_files, further_columns, identity = _REAL_FOLDERS[name]
         files = open_files(spark, source)
-        new = files.listing if arrived is None else files.listing.join(arrived, list(FILE_KEY), "left_anti")
+        new = files.listing if arrived is None else files.listing.join(arrived, identity, "left_anti")
         _add_arrivals(checkpoint(files.load(new)), arrivals, batches)
         folder, schema = arrivals, f"{schema}, {further_columns}"
     elif version := paths.file_version(spark, folder):

@@ -1,5 +1,6 @@
 """Jobs that keep state, called again after their input has changed."""
 
+import os
 from datetime import datetime
 
 from loadcrest.plans import databases, elements, reports, streams
@@ -63,3 +64,15 @@ def test_a_stream_takes_in_the_new_files_of_a_real_folder(spark, tmp_path):
         source = make_folder(tmp_path / "in", {f"_run {count}.db": holding(value)})
         envelope = streams.stream_database_drop_folder(spark, source, tmp_path / "out [100%]")
         assert_rows(envelope.select("file_count", "as1ti"), [(count, value)])
+
+
+def test_a_stream_reads_a_half_copied_database_once_it_is_whole_and_then_no_more(spark, tmp_path):
+    whole, store = holding(99.0), Store(spark, tmp_path / "out")
+    # The first two are made-up states of a copy in progress.
+    states = [(b"", [], ["no_tables"]), (whole[:-9], [], ["unreadable_file"]), *[(whole, [(1, 99)], [])] * 2]
+    for second, (content, expected, reasons) in enumerate(states, 1):
+        source = make_folder(tmp_path / "in", {"a.db": content})
+        os.utime(f"{source}/a.db", (second, second))
+        envelope = streams.stream_database_drop_folder(spark, source, store.root)
+        assert_rows(envelope.select("file_count", "as1ti"), expected)
+        assert_rows(store.read("skipped").select("reason"), zip(reasons))
