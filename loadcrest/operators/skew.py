@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from loadcrest.functions.columns import identifier
 from loadcrest.runtime.session import byte_setting, shuffle_partitions
@@ -18,11 +19,19 @@ _DEFAULT_HOT_KEY_ROWS = "25000"
 _MOST_HOT_KEYS = 20_000
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about how many bytes a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.{identifier(part.name)}", part.dataType) for part in kind)])
+    if isinstance(kind, ArrayType):
+        return f"nvl(aggregate({value}, 16L, (total, item) -> total + {_bytes_of('item', kind.elementType)}), 8)"
+    return f"8L + nvl(octet_length({value}), 0)" if isinstance(kind, (StringType, BinaryType)) else "8L"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers and strings against the session's broadcast threshold."""
+    """Measure a table without maps against the session's broadcast threshold."""
     limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    texts = [f"nvl(octet_length({identifier(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{8 + 8 * len(table.columns)}L", *texts])
+    row_bytes = " + ".join(["8L", *(_bytes_of(identifier(column.name), column.dataType) for column in table.schema)])
     return limit > 0 and table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0] <= limit
 
 
@@ -67,7 +76,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a flat ``table`` that has at most one row per key. Null keys match each other.
+    """Join many rows to a ``table`` that has at most one row per key. Null keys match each other.
 
     The table is computed and measured first. If it is within the session's broadcast threshold, ``rows``
     are not shuffled at all. Otherwise they are counted by key in a pass of their own and joined with their
