@@ -11,6 +11,8 @@ from loadcrest.runtime.session import build_session
 JOBS = (
     queries.document_toxicity,
     queries.document_languages,
+    queries.document_quality,
+    queries.collapsed_documents,
     queries.license_notices,
     queries.near_duplicate_documents,
     queries.document_shards,
@@ -19,6 +21,7 @@ JOBS = (
     queries.sentencepiece_digests,
     queries.approximate_neighbours,
     queries.exact_neighbours,
+    queries.training_triplets,
 )
 
 

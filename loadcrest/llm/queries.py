@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.llm.columnar_search import exact_top_k
+from loadcrest.llm.hard_negatives import mine_hard_negatives
 from loadcrest.llm.languages import identify_languages, train_language_model
 from loadcrest.llm.licenses import scan_licenses
 from loadcrest.llm.near_duplicates import near_duplicate_classes
 from loadcrest.llm.packing import pack_documents
+from loadcrest.llm.periodic_runs import collapse_runs
 from loadcrest.llm.pieces import encode_pieces
+from loadcrest.llm.quality import judge_quality, language_references
 from loadcrest.llm.sharding import assign_shards
 from loadcrest.llm.token_store import read_token_documents, write_token_store
 from loadcrest.llm.tokenizing import tokenizer_file
@@ -123,3 +126,19 @@ def sentencepiece_digests(spark: SparkSession, dataset: str) -> DataFrame:
         "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def document_quality(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every document's counts, its distances from the documents of its language, and whether it is kept."""
+    docs = read_table(spark, dataset, "documents")
+    return judge_quality(docs, language_references(docs))
+
+
+def collapsed_documents(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every document's periodic runs, and its text without their repeats."""
+    return collapse_runs(read_table(spark, dataset, "documents"))
+
+
+def training_triplets(spark: SparkSession, dataset: str) -> DataFrame:
+    """For every hundredth embedding, its 5 nearest rows of the same label, each with up to 10 hard negatives."""
+    return mine_hard_negatives(read_table(spark, dataset, "embeddings"), F.expr("vec_id % 100 = 0"))
