@@ -49,6 +49,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(located).getLength()
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job has made, with all that it holds."""
+    filesystem, located = _locate(spark, path)
+    filesystem.delete(located, True)
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a small metadata file."""
     filesystem, located = _locate(spark, path)

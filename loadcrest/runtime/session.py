@@ -6,7 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
+from pyspark.sql.types import ArrayType, StructType
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,6 +44,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or unset)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, which Spark drops from every plan that uses it."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(fields.toNullable())))).where("false")
+
+
+def register_format(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a Python data source known to the session, and return its name."""
+    spark.dataSource.register(source)
+    return source.name()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one fills the cores that another leaves idle."""
     if len(actions) < 2:

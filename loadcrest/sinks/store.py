@@ -2,7 +2,7 @@
 
 Plain ``mode("overwrite")`` deletes the old output before the new one exists, so a stopped job leaves nothing.
 Here new data always goes to a new folder, and a small numbered manifest, written last, says which folders
-make up each table. Nothing is ever deleted; folders that the newest manifest does not name are free to expire.
+make up each table. Folders that the newest manifest does not name are earlier versions, and free to expire.
 
     store = Store(spark, "s3a://results/tower")
     store.publish(envelope=replace(envelope), rejects=append(rejects))
@@ -14,7 +14,7 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,9 @@ from pyspark.sql.types import StructType
 from loadcrest.errors import ConcurrentWriteError
 from loadcrest.functions.columns import each, literal
 from loadcrest.runtime import paths
-from loadcrest.runtime.session import concurrently
+from loadcrest.runtime.session import byte_setting, concurrently
 from loadcrest.runtime.shared import new_shared_path
+from loadcrest.sinks.key_ranges import KeyedTable, scan_folders
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ def upsert(rows: DataFrame | Staged, keys: Sequence[str], retired: DataFrame | N
     """Let ``rows`` supersede the stored rows with the same non-null keys. Only the change is written.
 
     ``retired`` lists the superseded keys explicitly, once each. Give it to delete keys that have no new row,
-    or when one key stands for many rows.
+    or when one key stands for many rows. Rows of a key that it leaves out are added to those stored.
     """
     return Change(rows, True, list(keys), retired)
 
@@ -76,6 +77,7 @@ class Store:
         self.spark = spark
         self.root = paths.qualify(spark, root or new_shared_path(spark, "output"))
         self._compact_after = compact_after
+        self._made = set()
         self._lock = threading.RLock()
         self._version = 0
         self._manifest = {"steps": {}, "tables": {}}
@@ -101,19 +103,14 @@ class Store:
         path = entry.get("folder") or entry["parts"][-1]["rows"]
         return path and f"{self.root}/{path}"
 
-    def read(self, table: str | Staged) -> DataFrame:
-        """A table as it stands now, or staged rows. Later publishing does not change the returned rows."""
+    def read(self, table: str | Staged, near: DataFrame | None = None) -> DataFrame:
+        """A table as it stands now, or staged rows. Later publishing does not change the returned rows.
+
+        Given some keys or their leading columns as ``near``, ranges without any of them are left out.
+        """
         if isinstance(table, Staged):
             return self._scan(table.schema, [table.path])
-        entry = self._entry(table)
-        schema, keys, parts = StructType.fromJson(entry["schema"]), entry["keys"], entry["parts"]
-        if not keys or len(parts) == 1:
-            return self._scan(schema, [part["rows"] for part in parts])
-        key_schema = StructType([schema[key] for key in keys])
-        rows = self._scan_numbered(schema, enumerate(part["rows"] for part in parts))
-        retired = self._scan_numbered(key_schema, enumerate((part["retired"] for part in parts[1:]), 1))
-        superseded = [rows[key] == retired[key] for key in keys] + [rows["_part"] < retired["_part"]]
-        return rows.join(retired, superseded, "left_anti").drop("_part")
+        return KeyedTable(self.spark, self.root, self._entry(table)).rows(near)
 
     def stage(self, name: str, rows: DataFrame) -> Staged:
         """Write rows for later publishing, so that the job can build on them without computing them twice."""
@@ -157,6 +154,15 @@ class Store:
                 raise ConcurrentWriteError(f"Another job is publishing to {self.root}.")
             self._version, self._manifest = version, manifest
 
+    def discard_superseded(self) -> None:
+        """Remove the folders that this very object wrote and no table uses any more. Nothing may be staged."""
+        tables = self._current()["tables"].values()
+        holders = (held for table in tables for held in (table, *table.get("parts", ()), *table.get("ranges", ())))
+        named = filter(None, (held.get(kind) for held in holders for kind in ("folder", "rows", "retired")))
+        for path in self._made - {"/".join(path.split("/")[:2]) for path in named}:
+            paths.remove_folder(self.spark, f"{self.root}/{path}")
+            self._made.remove(path)
+
     def _write(self, name: str, change: Change) -> dict:
         """Write one change and return the table's new manifest entry."""
         entry, rows = {}, change.content
@@ -166,19 +172,21 @@ class Store:
             if rows is None:
                 return entry
             name += ".listing"
-        parts = self._current()["tables"].get(name, {}).get("parts", []) if change.keeps_old_rows else []
-        staged = rows if isinstance(rows, Staged) else self.stage(name, rows)
+        if change.keeps_old_rows:
+            entry |= self._current()["tables"].get(name, {})
+        parts, staged = entry.get("parts", []), rows if isinstance(rows, Staged) else self.stage(name, rows)
+        entry |= {"schema": staged.schema.jsonValue(), "keys": list(change.keys)}
+        if not change.keys:
+            return entry | {"parts": self._appended(name, parts, staged)}
         retired = staged
-        if parts and change.retired is not None:
+        if "parts" in entry and change.retired is not None:
             retired = self.stage(f"{name}.retired", change.retired.select(*change.keys))
-        if not change.keys:
-            parts = self._appended(name, parts, staged)
-        elif len(parts) >= self._compact_after:
-            untouched = self.read(name).join(self.read(retired).select(*change.keys), change.keys, "left_anti")
-            parts = [{"rows": self.stage(name, self.read(staged).unionByName(untouched).orderBy(*change.keys)).path}]
-        else:
-            parts = [*parts, {"rows": staged.path, "retired": retired.path}]
-        return entry | {"schema": staged.schema.jsonValue(), "keys": list(change.keys), "parts": parts}
+        entry["parts"] = [*parts, {"rows": staged.path, "retired": retired.path}]
+        table = KeyedTable(self.spark, self.root, entry)
+        range_bytes = byte_setting(self.spark, "spark.sql.files.maxPartitionBytes")
+        if len(parts) >= self._compact_after or "ranges" not in entry and table.waiting_bytes() > range_bytes:
+            entry |= table.folded(partial(self._new_path, name), range_bytes)
+        return entry
 
     def _appended(self, name: str, parts: list[dict], staged: Staged, level: int = 0) -> list[dict]:
         """Add a part unless it is empty. Parts merge like the digits of a counter, so rows are seldom rewritten."""
@@ -191,17 +199,11 @@ class Store:
         return self._appended(name, parts[: -len(peers)], merged, level + 1)
 
     def _scan(self, schema: StructType, folders: Sequence[str | None]) -> DataFrame:
-        if existing := [paths.as_pattern(f"{self.root}/{folder}") for folder in folders if folder]:
-            return self.spark.read.schema(schema).parquet(*existing)
-        return self.spark.createDataFrame([], schema).where("false")
-
-    def _scan_numbered(self, schema: StructType, numbered_folders) -> DataFrame:
-        scans = (self._scan(schema, [folder]).withColumn("_part", F.lit(n)) for n, folder in numbered_folders)
-        return reduce(DataFrame.union, scans)
+        return scan_folders(self.spark, self.root, schema, folders)
 
-    @staticmethod
-    def _new_path(name: str) -> str:
-        return f"{name}/{uuid.uuid4().hex[:16]}"
+    def _new_path(self, name: str) -> str:
+        self._made.add(path := f"{name}/{uuid.uuid4().hex[:16]}")
+        return path
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"

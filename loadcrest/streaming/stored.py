@@ -38,17 +38,23 @@ def element_index(table: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return partial(_in_ranges_of, as_parquet(table.orderBy("elem_id")))
 
 
-def touched_rows(store: Store, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with the keys of a batch of the same columns.
+def nearby_rows(store: Store, table: str, keys: DataFrame) -> DataFrame:
+    """At least the stored rows that have one of these keys, or leading columns of keys.
 
-    Compaction sorts a table by its keys, so the scan skips the row groups of first keys that the batch lacks.
+    Ranges without any of them are not opened. The others are sorted, so their scan skips row groups by the first key.
     """
+    first = keys.columns[0]
+    stored, leading = store.read(table, near=keys), keys.select(first).distinct().take(_MOST_PUSHED_VALUES + 1)
+    if len(leading) <= _MOST_PUSHED_VALUES:
+        stored = stored.where(F.col(first).isin([value for (value,) in leading]))
+    return stored
+
+
+def touched_rows(store: Store, table: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with the keys of a batch; while the table is absent, no rows of the batch's columns."""
     if table not in store:
         return batch.where("false")
-    stored, leading = store.read(table), batch.select(keys[0]).distinct().take(_MOST_PUSHED_VALUES + 1)
-    if len(leading) <= _MOST_PUSHED_VALUES:
-        stored = stored.where(F.col(keys[0]).isin([value for (value,) in leading]))
-    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return nearby_rows(store, table, batch.select(*keys)).join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def fold_in(store: Store, table: str, batch: DataFrame, keys: Sequence[str], merged: Sequence[Column]) -> Change:
