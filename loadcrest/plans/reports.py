@@ -1,5 +1,6 @@
 """Jobs that make and maintain the source report of one large model from its landed result_rows."""
 
+import zlib
 from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from loadcrest.layouts import REPORT_COLUMNS, REPORT_KEYS
 from loadcrest.operators import reports
 from loadcrest.operators.maxima import NullRule, has_keys, written_before
-from loadcrest.runtime.session import concurrently
+from loadcrest.runtime.session import concurrently, shuffle_partitions
 from loadcrest.runtime.shared import checkpoint
+from loadcrest.sinks.report_table import ReportTable
 from loadcrest.sinks.solver_files import write_model_report
 from loadcrest.sinks.store import Store, append, files, replace, upsert
 from loadcrest.sources.tables import read_results, read_table
@@ -83,6 +85,27 @@ def merge_report_upsert(
     return merged
 
 
+def merge_report_table(
+    spark: SparkSession, source: str, output: str | None = None, *, table: str = "", cutoff: str = CUTOFF
+) -> DataFrame:
+    """Keep the source report as a ``table`` of the catalog, and merge the results written from ``cutoff`` on into it.
+
+    Older rows are read only for a new report, which gets as many buckets as the session has shuffle partitions. A merge
+    never shuffles the stored entries and writes only greater ones. Without a name, the table is named after a checksum
+    of the output's path. Returns the report.
+    """
+    store, results = Store(spark, output), read_results(spark, source)
+    if not store.done("buckets"):
+        store.publish("buckets", shuffle_partitions(spark))
+    name = table or f"source_report_{zlib.crc32(store.root.encode()):08x}"
+    report = ReportTable(spark, name, f"{store.root}/entries", store.steps()["buckets"])
+    if not store.done("older rows"):
+        report.merge(reports.source_report(results.where(written_before(cutoff))))
+        store.publish("older rows")
+    report.merge(reports.source_report(results.where(~written_before(cutoff))))
+    return report.read()
+
+
 def append_report_runs(
     spark: SparkSession, source: str, output: str | None = None, *, cutoffs: Sequence[str] = (CUTOFF,)
 ) -> DataFrame:
