@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcrest.functions.columns import each
 from loadcrest.functions.text import decode_text, insert_after_last, last_line_with, occurrences, unix_line_ends
 from loadcrest.layouts import FILE_KEY
 from loadcrest.operators.skew import lookup
-from loadcrest.sources.folders import LARGEST_VALUE_BYTES
+from loadcrest.sources.folders import fetch_texts
 from loadcrest.sources.text_pieces import file_encoding, has_pieces, lines_before
 
 STATUSES = ("successful", "skipped_duplicate", "skipped_no_target", "failed")
@@ -86,17 +87,18 @@ def patch_files(files: DataFrame, marker: str, insert: str) -> DataFrame:
     )
 
 
-def whole_files(rows: DataFrame, text: str, *summed: str) -> DataFrame:
-    """One row per file. The pieces' ``text`` is joined, or null if it would not fit in one Spark value."""
+def whole_files(rows: DataFrame, text: str, written: DataFrame, root: str, *summed: str) -> DataFrame:
+    """One row per file, ending with the ``summed`` columns and its ``text``.
+
+    Pieces are never joined again. Their text is read from the file that the listing ``written`` has for them below
+    ``root``, and is null if that would not fit in one Spark value.
+    """
+    facts = [name for name in rows.columns if name not in ("piece", text, *summed)]
     if not has_pieces(rows):
-        return rows
-    pieces, whole = rows.where("piece IS NOT NULL"), rows.where("piece IS NULL").drop("piece")
-    sizes = pieces.groupBy(*FILE_KEY).agg((F.sum(F.octet_length(text)) <= LARGEST_VALUE_BYTES).alias("fits"))
-    fits, facts = F.col("fits"), [name for name in whole.columns if name not in (text, *summed)]
-    joined = lookup(pieces, sizes, FILE_KEY).groupBy(*facts, fits).agg(
-        F.when(fits, _joined(F.when(fits, F.col(text)))).alias(text), *(F.sum(name).alias(name) for name in summed)
-    )
-    return whole.unionByName(joined.drop("fits"))
+        return rows.select(*facts, *summed, text)
+    totals = rows.where("piece IS NOT NULL").groupBy(*facts).agg(F.count("*"), *each("sum({0})", summed))
+    located = totals.join(written, list(FILE_KEY), "left").select(*facts, *summed, F.col("path").alias(text))
+    return fetch_texts(located, root).union(rows.where("piece IS NULL").select(*located.columns))
 
 
 def file_statuses(patched: DataFrame) -> DataFrame:

@@ -26,6 +26,12 @@ def _as_files(rows: DataFrame, text: str) -> Change:
     return files(partial(write_text_files, texts, order=["piece.lines_before"] if has_pieces(rows) else []))
 
 
+def _publish_patched(store: Store, source: str, marker: str, insert: str) -> DataFrame:
+    patched = checkpoint(patch_files(read_script_files(store.spark, source), marker, insert))
+    store.publish(patched=_as_files(patched, "patched_text"), totals=replace(status_counts(file_statuses(patched))))
+    return patched
+
+
 def patch_text_files(
     spark: SparkSession, source: str, output: str | None = None, *, marker: str = MARKER, insert: str = INSERT
 ) -> DataFrame:
@@ -33,10 +39,9 @@ def patch_text_files(
 
     Publishes the ``patched`` files in UTF-8 and the ``totals`` per status, and returns each file's outcome.
     """
-    patched = checkpoint(patch_files(read_script_files(spark, source), marker, insert))
-    totals = status_counts(file_statuses(patched))
-    Store(spark, output).publish(patched=_as_files(patched, "patched_text"), totals=replace(totals))
-    return whole_files(patched, "patched_text")
+    store = Store(spark, output)
+    patched = _publish_patched(store, source, marker, insert)
+    return whole_files(patched, "patched_text", store.read("patched"), store.folder("patched"))
 
 
 def patch_status_counts(
@@ -47,7 +52,7 @@ def patch_status_counts(
     Run 2 reads the files that run 1 wrote. Files that run 1 left alone are unchanged, so they keep their status.
     """
     store = Store(spark, output)
-    first = patch_text_files(spark, source, store.root, marker=marker, insert=insert).select("folder", "status")
+    first = file_statuses(_publish_patched(store, source, marker, insert))
     rewritten = fetch_in_pieces(store.read("patched"), store.folder("patched"))
     unchanged = first.where("status != 'successful'")
     second = file_statuses(patch_files(rewritten, marker, insert)).union(unchanged)
@@ -60,10 +65,10 @@ def decode_text_files(spark: SparkSession, source: str, output: str | None = Non
 
     Publishes the ``decoded`` files and the list of ``failed`` ones, and returns each file's encoding and text.
     """
-    decoded = checkpoint(decode_files(read_script_files(spark, source)))
-    Store(spark, output).publish(
+    store, decoded = Store(spark, output), checkpoint(decode_files(read_script_files(spark, source)))
+    store.publish(
         decoded=_as_files(decoded, "file_text"),
         failed=replace(decoded.where("encoding = 'failed'").select("folder", "file_name")),
     )
-    counted = whole_files(decoded.withColumn("line_count", line_count(F.col("file_text"))), "file_text", "line_count")
-    return counted.select("folder", "file_name", "encoding", "line_count", "file_text")
+    counted = decoded.withColumn("line_count", line_count(F.col("file_text")))
+    return whole_files(counted, "file_text", store.read("decoded"), store.folder("decoded"), "line_count")

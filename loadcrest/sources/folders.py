@@ -116,6 +116,32 @@ def fetch_files(listing: DataFrame, root: str) -> DataFrame:
     return dealt.mapInArrow(partial(_fetch, root), schema)
 
 
+def _fetch_texts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, top = paths.open_in_task(root)
+
+    def text_of(path: str | None) -> pa.Array:
+        if path is None or filesystem.get_file_info(f"{top}/{path}").size > LARGEST_VALUE_BYTES:
+            return pa.nulls(1, pa.string())
+        with filesystem.open_input_file(f"{top}/{path}") as stream:
+            data = stream.read_buffer()
+        return pa.StringArray.from_buffers(1, pa.array([0, data.size], pa.int32()).buffers()[1], data)
+
+    for batch in batches:
+        last = batch.num_columns - 1
+        for place, path in enumerate(batch[last].to_pylist()):
+            yield batch.slice(place, 1).set_column(last, batch.schema.names[last], text_of(path))
+
+
+def fetch_texts(rows: DataFrame, root: str) -> DataFrame:
+    """Replace the paths in the last column by the text of those UTF-8 files, which must exist below ``root``.
+
+    This is for texts so long that every copy counts: each is read into one buffer, and its row is finished as it comes.
+    A null path, or a file that does not fit in one value, gives null.
+    """
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), rows.columns[-1])
+    return dealt.mapInArrow(partial(_fetch_texts, paths.qualify(rows.sparkSession, root)), rows.schema)
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """All files below ``root``: folder (relative, '' for ``root`` itself), file_name and modified_at in UTC."""
     list_folders = partial(_list, paths.qualify(spark, root))
