@@ -10,7 +10,13 @@ class ElementMismatchError(LoadcrestError):
 
 
 class UnreadableSourceError(LoadcrestError):
-    """A source file is missing its content, is no database, or is cut short."""
+    """A source file is missing its content, is no database or is cut short, or one of its tables is damaged."""
+
+    @classmethod
+    def naming(cls, folder: str, file_name: str, table: str | None, error: str) -> "UnreadableSourceError":
+        """The error for a table or, without one, for a whole file."""
+        part = "" if table is None else f"table {table!r} of "
+        return cls(f"Cannot read {part}{file_name!r} in folder {folder!r}: {error}.")
 
 
 class MissingColumnError(LoadcrestError):

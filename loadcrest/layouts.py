@@ -108,7 +108,8 @@ class Conventions(NamedTuple):
     """The names that a solver uses in its databases and expects of what it is handed. The defaults are standard.
 
     Reports cover the columns whose name starts with ``area_prefix``. Each of the ``shear_pairs`` joins two of the 26
-    metrics by '+'; in the summed envelope a shell has their sum in the first and zero in the second.
+    metrics by '+'; in the summed envelope a shell has their sum in the first and zero in the second. An element is a
+    shell if the text of its type is exactly ``shell_type``.
     """
 
     element_column: str = "elemId"
@@ -123,6 +124,12 @@ class Conventions(NamedTuple):
     report_csv_file: str = REPORT_CSV_FILE
     area_prefix: str = AREA_PREFIX
     shear_pairs: tuple[str, ...] = ("Asw1i+Asw2i", "Asw1j+Asw2j")
+    shell_type: str = str(SHELL)
+
+    @property
+    def standard_tables(self) -> dict[str, tuple[Field, ...]]:
+        """The two tables with a fixed layout, under these names."""
+        return {self.elements_table: self.spelt(ELEMENT_FIELDS), self.envelope_table: self.spelt(ENVELOPE_FIELDS)}
 
     @property
     def output_databases(self) -> tuple[str, ...]:

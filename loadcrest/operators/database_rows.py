@@ -13,7 +13,6 @@ from loadcrest.layouts import (
     STANDARD_NAMES,
     Conventions,
 )
-from loadcrest.operators.maxima import envelope
 from loadcrest.operators.skips import skip
 from loadcrest.sources.sqlite import block_rows, scan_databases
 
@@ -64,23 +63,31 @@ def standard_rows(blocks: DataFrame, *keep: str, names: Conventions = STANDARD_N
     return keyed_rows(placed, "places", *keep, names=names).selectExpr("*", *typed)
 
 
-def _result_rows(blocks: DataFrame) -> DataFrame:
-    return standard_rows(blocks.where(~F.col("table_name").eqNullSafe(ELEMENTS_TABLE) | F.col("error").isNotNull()))
-
-
-def landed_rows(files: DataFrame) -> DataFrame:
+def landed_rows(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Every result row in ``LANDED_COLUMNS``, and, with a null row_ord, a ``skip`` for each file or table left out."""
     first_metric = len(RESULT_KEY_FIELDS)
     text_cells = " + ".join(f"nvl2(get(texts, places[{first_metric + n}]), 1L, 0L)" for n in range(len(METRICS)))
-    rows = _result_rows(scan_databases(files)).withColumn("text_cells", F.expr(text_cells))
+    blocks = scan_databases(files, outputs=names.output_databases)
+    results = blocks.where(~F.col("table_name").eqNullSafe(names.elements_table) | F.col("error").isNotNull())
+    rows = standard_rows(results, names=names).withColumn("text_cells", F.expr(text_cells))
     named = rows.withColumnsRenamed({"file_name": "source_db", "table_name": "source_table"})
     return named.selectExpr(*LANDED_COLUMNS, "if(row_ord IS NULL, skip, NULL) AS skip")
 
 
-def file_envelopes(files: DataFrame) -> DataFrame:
-    """Per folder and element, defined or not: ``file_count`` and the 26 maxima. Skips come along."""
-    rows = _result_rows(require_tables(scan_databases(files))).where("elem_id IS NOT NULL OR skip IS NOT NULL")
-    return envelope(rows, ["folder", "elem_id", "skip"], METRICS, F.count_distinct("file_name").alias("file_count"))
+def stored_cells(blocks: DataFrame) -> DataFrame:
+    """One row per cell: its origin and column, its ``storage`` class, and its value in the column of that class."""
+    cells = block_rows(blocks, *_ORIGIN, "columns").where("row_ord IS NOT NULL")
+    storage = "nvl2(integers[n], 'integer', nvl2(numbers[n], 'real', nvl2(texts[n], 'text', 'null')))"
+    return cells.selectExpr("*", "posexplode(columns) AS (n, column_name)").selectExpr(
+        *_ORIGIN[:-1],
+        "row_ord",
+        "n + 1L AS column_no",
+        "column_name",
+        f"{storage} AS storage",
+        "integers[n] AS integer_value",
+        "nvl2(integers[n], NULL, numbers[n]) AS real_value",
+        "texts[n] AS text_value",
+    )
 
 
 def any_column_envelope(files: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadcrest.errors import ElementMismatchError
 from loadcrest.functions.columns import bitmask, each, literal, positions
 from loadcrest.functions.numbers import leading_integer
-from loadcrest.layouts import ELEMENT_FIELDS, METRICS, PROPERTIES, RESULT_KEY_FIELDS, SHELL, STANDARD_NAMES, Conventions
+from loadcrest.layouts import ELEMENT_FIELDS, METRICS, PROPERTIES, RESULT_KEY_FIELDS, STANDARD_NAMES, Conventions
 from loadcrest.operators.database_rows import keyed_rows, standard_rows
 from loadcrest.operators.envelopes import any_metric, in_standard_layout, with_shear_sums, with_summed_shear
 from loadcrest.operators.skew import lookup
@@ -21,16 +21,14 @@ from loadcrest.sources.sqlite import fifteen_digits, scan_databases
 
 _SUMMARY_KEY = ("elem_id", "folder", "skip")
 VERDICT_COLUMNS = ("folder", "status", "element_count", "conflicting_elements", "first_elem_id", "first_file")
+# What a row of the Elements table says: its (column, text) pairs sorted by column, null read as ''.
+DEFINITION_SQL = "sort_array(zip_with(columns, texts, (n, t) -> named_struct('name', n, 'text', nvl(t, ''))))"
 
 
 def _summarize(rows: DataFrame, measures: Sequence[str], names: Conventions) -> DataFrame:
-    """Reduce rows to each element's first ``definition``, first ``mismatch`` and the maxima in ``results``.
-
-    A definition is the row's (column, text) pairs sorted by column, null read as ''.
-    """
+    """Reduce rows to each element's first ``definition``, first ``mismatch`` and the maxima in ``results``."""
     defines = f"table_name = {literal(names.elements_table)} AND elem_id IS NOT NULL"
-    pairs = "zip_with(columns, texts, (name, text) -> named_struct('name', name, 'text', nvl(text, '')))"
-    origin = {"definition": f"if({defines}, sort_array({pairs}), NULL)", "file_name": f"if({defines}, file_name, NULL)"}
+    origin = {"definition": f"if({defines}, {DEFINITION_SQL}, NULL)", "file_name": f"if({defines}, file_name, NULL)"}
     # With the file as a key, all aggregates are numbers, so Spark hashes the many result rows instead of sorting them.
     reduced = (
         rows.withColumns({name: F.expr(value) for name, value in origin.items()})
@@ -54,7 +52,7 @@ def _summarize(rows: DataFrame, measures: Sequence[str], names: Conventions) ->
 def definition_summaries(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Summaries from the Elements tables alone, for jobs that need no results."""
     outputs, table = names.output_databases, names.elements_table
-    blocks = scan_databases(files, outputs=outputs, table=table, real_format=fifteen_digits)
+    blocks = scan_databases(files, outputs=outputs, tables=[table], real_format=fifteen_digits)
     return _summarize(keyed_rows(blocks, "columns", names=names), [], names).drop("results")
 
 
@@ -118,11 +116,10 @@ def elements_table(accepted: DataFrame) -> DataFrame:
 def envelope_table(accepted: DataFrame, summed: bool = False, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """The envelope of every element with a value, and of every shell with a result.
 
-    Only an elemType whose text is exactly '2' makes a shell. A metric with no value anywhere in the folder
-    stays null, even where summing would fill it.
+    A metric with no value anywhere in the folder stays null, even where summing would fill it.
     """
     type_text = F.col("fields")[1 + PROPERTIES.index("elem_type")]
-    is_shell = type_text == str(SHELL)
+    is_shell = type_text == names.shell_type
     maxima = (
         accepted.where("results IS NOT NULL")
         .select("*", "results.*", leading_integer(type_text).alias("elem_type"))

@@ -50,7 +50,7 @@ def changes_since_issue(issued_files: DataFrame, summaries: DataFrame) -> DataFr
     could not be compared: 'unreadable_issue', 'no_issue', 'mismatch' (with element and file) and 'unreadable_source'.
     """
     keys = [*FILE_KEY, "elem_id"]
-    rows = standard_rows(scan_databases(issued_files, with_outputs=True, table=ENVELOPE_TABLE))
+    rows = standard_rows(scan_databases(issued_files, with_outputs=True, tables=[ENVELOPE_TABLE]))
     issued = checkpoint(rows.groupBy(*keys).agg(*each("min({0})", METRICS), F.count("error").alias("errors")))
     issues = checkpoint(issued.groupBy(*FILE_KEY).agg(F.expr("sum(errors) = 0 AS is_readable")))
     verdicts = checkpoint(folder_envelopes.folder_verdicts(summaries))
@@ -80,15 +80,19 @@ def changes_since_issue(issued_files: DataFrame, summaries: DataFrame) -> DataFr
     )
 
 
-def _demands(result_files: DataFrame) -> DataFrame:
-    """Per folder and element, each area column and shear sum as its greatest ``value`` and that line's ``origin``.
-
-    As when an envelope is built, only fields that are wholly a number count. Empty last fields lose no line.
-    """
+def _result_lines(result_files: DataFrame) -> DataFrame:
+    """The lines of result files with the ``places`` of their keys and area columns. Empty last fields lose no line."""
     names = F.transform("header", lambda name: F.regexp_replace(name, r"\A\ufeff", ""))
     headed = with_header(result_files, keep_empty_last=True).withColumn("header", names)
     placed = headed.withColumn("places", positions("header", ["elemId", "setN", *AREA_HEADERS]))
-    lines = file_lines(placed, *FILE_KEY, "places", keep_empty_last=True, spread=True).where("reason IS NULL")
+    return file_lines(placed, *FILE_KEY, "places", keep_empty_last=True, spread=True)
+
+
+def _demands(lines: DataFrame) -> DataFrame:
+    """Per folder and element, each area column and shear sum as its greatest ``value`` and that line's ``origin``.
+
+    As when an envelope is built, only fields that are wholly a number count.
+    """
     fields = lines.withColumn("written", F.split("record", ";")).selectExpr(
         "folder", "file_name AS source_file", "line_no AS source_line", "transform(places, n -> get(written, n)) fields"
     )
@@ -139,13 +143,15 @@ def shortfalls(files: DataFrame) -> DataFrame:
     ``finding`` is 'too_low' for a cell, which gives no steel if it is empty or no number. It is 'line_absent' or
     'line_lost' (the import would drop it) for a whole element, shown with its greatest demand. Shells in a file of
     the summed envelope must cover the row-wise shear sum in direction 1. Elements that the folder's Elements files do
-    not list demand nothing, unless it has none. What cannot be compared is 'unreadable_file' or 'no_results'.
+    not list demand nothing, unless it has none. What cannot be compared is 'unreadable_file', 'no_results', or
+    'unreadable_line' for a result whose fields do not match its header, so that its demand is unknown.
     """
     named = route_files(files).where("db_name IS NOT NULL")
     table, is_empty = F.col("table_name"), F.col("status").isin("unreadable", "empty")
     listed = checkpoint(named.select(*FILE_KEY, "db_name", table, is_empty.alias("is_empty")).distinct())
     envelopes = listed.where((table == ENVELOPE_TABLE) & ~F.col("is_empty")).select(*FILE_KEY, "db_name")
-    demands = checkpoint(_demands(named.where(~table.isin(*STANDARD_TABLES))))
+    results = _result_lines(named.where(~table.isin(*STANDARD_TABLES)))
+    demands = checkpoint(_demands(results.where("reason IS NULL")))
     defined = checkpoint(_defined_elements(named.where(table == ELEMENTS_TABLE)))
 
     with_elements = defined.selectExpr("folder", "true AS has_elements").distinct()
@@ -170,8 +176,10 @@ def shortfalls(files: DataFrame) -> DataFrame:
         "cell.required.origin.*",
     )
     unsolved = lookup(envelopes, demands.select("folder").distinct(), ["folder"], "left_anti")
+    unreadable = results.where("reason = 'field_count' AND places[0] >= 0")
     return _together(
         findings,
         listed.where("is_empty").selectExpr(*FILE_KEY, "'unreadable_file' AS finding"),
         unsolved.selectExpr(*FILE_KEY, "'no_results' AS finding"),
+        unreadable.selectExpr(*FILE_KEY, "line_no", "'unreadable_line' AS finding"),
     )

@@ -3,6 +3,7 @@
 ``source`` is a dataset with a db_files table, or a real folder; each folder in it is a run of its own.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from loadcrest.operators.skips import skipped_items
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.solver_files import write_envelope_databases, write_report_databases, write_report_files
 from loadcrest.sinks.store import Store, append, files, replace, upsert
-from loadcrest.sources.sqlite import ignored_because
-from loadcrest.sources.tables import open_database_files, read_database_files
+from loadcrest.sources.sqlite import ignored_because, scan_databases
+from loadcrest.sources.tables import open_database_files, open_main_files, read_database_files
 
 
 def publish_envelopes(
@@ -29,7 +30,7 @@ def publish_envelopes(
     if strict:
         folder_envelopes.require_agreement(verdicts)
     elements = checkpoint(folder_envelopes.accepted_elements(summaries, verdicts, names))
-    envelopes = {names.envelope_file: folder_envelopes.envelope_table(elements)}
+    envelopes = {names.envelope_file: folder_envelopes.envelope_table(elements, names=names)}
     if summed:
         envelopes[names.summed_envelope_file] = folder_envelopes.envelope_table(elements, summed=True, names=names)
     passed = verdicts.where("status = 'ok'")
@@ -79,14 +80,16 @@ def build_summed_envelope_database(
     return publish_envelopes(database_files, store, names, summed=True, strict=strict, all_metrics=all_metrics)
 
 
-def build_verified_elements(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def build_verified_elements(
+    spark: SparkSession, source: str, output: str | None = None, *, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Assemble one typed Elements table for each folder whose databases agree about all elements.
 
     Publishes ``elements``, which it returns, with ``verdicts`` and ``skipped``.
     """
-    summaries = checkpoint(folder_envelopes.definition_summaries(read_database_files(spark, source)))
+    summaries = checkpoint(folder_envelopes.definition_summaries(read_database_files(spark, source), names))
     verdicts = checkpoint(folder_envelopes.folder_verdicts(summaries))
-    elements = folder_envelopes.elements_table(folder_envelopes.accepted_elements(summaries, verdicts))
+    elements = folder_envelopes.elements_table(folder_envelopes.accepted_elements(summaries, verdicts, names))
     store = Store(spark, output)
     store.publish(elements=replace(elements), verdicts=replace(verdicts), skipped=replace(skipped_items(summaries)))
     return store.read("elements")
@@ -125,7 +128,12 @@ def analyze_envelope_sources(
 
 
 def analyze_sources_resumable(
-    spark: SparkSession, source: str, output: str | None = None, *, last_month: str = "9999-12"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    last_month: str = "9999-12",
+    names: Conventions = STANDARD_NAMES,
 ) -> DataFrame:
     """Bring a stored source report up to date, in one run per month of the files' last change, oldest first.
 
@@ -134,13 +142,13 @@ def analyze_sources_resumable(
     is not wholly readable or has no tables may still be on its way, so it is listed in ``skipped`` and tried again.
     """
     store, databases = Store(spark, output), open_database_files(spark, source)
-    pending = databases.listing.where(ignored_because(F.col("file_name")).isNull())
+    pending = databases.listing.where(ignored_because(F.col("file_name"), names.output_databases).isNull())
     if "done_files" in store:
         pending = pending.join(store.read("done_files"), list(FILE_KEY), "left_anti")
     months = pending.selectExpr("date_format(date(modified_at), 'yyyy-MM') AS month").distinct()
 
     def analyze(run_files: DataFrame, month: str) -> DataFrame:
-        analysis = folder_reports.analyze_databases(databases.load(run_files), list_empty=True)
+        analysis = folder_reports.analyze_databases(databases.load(run_files), names, list_empty=True)
         return analysis.withColumn("run_month", F.lit(month))
 
     # Only the list of calendar months leaves the cluster.
@@ -150,7 +158,8 @@ def analyze_sources_resumable(
         analysis = checkpoint(analyze(run_files, month))
         entries = folder_reports.report_entries(analysis)
         if "report" in store:
-            entries = greater_entries(store.read("report"), entries, folder_reports.FOLDER_REPORT_KEYS)
+            stored = store.read("report", near=entries.select(*folder_reports.FOLDER_REPORT_KEYS))
+            entries = greater_entries(stored, entries, folder_reports.FOLDER_REPORT_KEYS)
         tried, skipped = run_files.select(*FILE_KEY), skipped_items(analysis)
         unfinished = skipped.where("reason IN ('unreadable_file', 'unreadable_table', 'no_tables')")
         store.publish(
@@ -168,17 +177,20 @@ def discover_source_files(
 ) -> DataFrame:
     """Sort files into sources, earlier outputs, unreadable files and others before any job reads them.
 
+    Each file is judged as it lies there, without any write-ahead log.
     Publishes the unreadable ones with their errors as ``rejects``; ``strict`` then raises if there is one.
     """
-    classified = database_audits.classify_files(read_database_files(spark, source))
+    classified = database_audits.classify_files(open_main_files(spark, source).load_all())
     rejects = classified.where("status = 'unreadable'").select(*FILE_KEY, "error")
     Store(spark, output).publish(rejects=replace(rejects))
     if strict and (bad := rejects.orderBy(*FILE_KEY).first()):
-        raise UnreadableSourceError(f"Cannot read {bad.file_name!r} in folder {bad.folder!r}: {bad.error}.")
+        raise UnreadableSourceError.naming(bad.folder, bad.file_name, None, bad.error)
     return classified.drop("error")
 
 
-def land_database_rows(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def land_database_rows(
+    spark: SparkSession, source: str, output: str | None = None, *, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Land the result rows of all databases in one typed table that records where each came from.
 
     Upserts ``landed``, which it returns: a database that is landed again replaces all its earlier rows, and the
@@ -186,7 +198,7 @@ def land_database_rows(spark: SparkSession, source: str, output: str | None = No
     """
     store, databases = Store(spark, output), open_database_files(spark, source)
     landed, rejects = store.stage_split(
-        database_rows.landed_rows(databases.load_all()).select("*", "skip.reason", "skip.detail"),
+        database_rows.landed_rows(databases.load_all(), names).select("*", "skip.reason", "skip.detail"),
         landed=(F.col("row_ord").isNotNull(), database_rows.LANDED_COLUMNS),
         rejects=(F.col("reason").isNotNull(), ["folder", "source_db", "source_table", "reason", "detail"]),
     )
@@ -198,6 +210,31 @@ def land_database_rows(spark: SparkSession, source: str, output: str | None = No
     return store.read("landed")
 
 
+def query_database_tables(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    tables: Sequence[str] = ("Beams", "Run Info"),
+    all_tables: bool = False,
+    strict: bool = False,
+    names: Conventions = STANDARD_NAMES,
+) -> DataFrame:
+    """Give every cell of the named ``tables``, whatever their layout, exactly as stored and without landing any.
+
+    No row of another table is read. With ``all_tables`` the result is one table of all cells, for your own queries.
+    Publishes the unreadable files and tables with their errors as ``skipped``; ``strict`` then raises if there is one.
+    """
+    wanted = None if all_tables else frozenset(tables)
+    scan = partial(scan_databases, read_database_files(spark, source), outputs=names.output_databases, tables=wanted)
+    unreadable = scan(depth="counts").where("skipped IN ('unreadable_file', 'unreadable_table')")
+    store = Store(spark, output)
+    store.publish(skipped=replace(unreadable.selectExpr(*FILE_KEY, "table_name", "skipped AS reason", "error")))
+    if strict and (bad := store.read("skipped").orderBy(*FILE_KEY, "table_name").first()):
+        raise UnreadableSourceError.naming(bad.folder, bad.file_name, bad.table_name, bad.error)
+    return database_rows.stored_cells(scan())
+
+
 def list_database_tables(spark: SparkSession, source: str) -> DataFrame:
     """Catalog all tables of all databases, and tell which ones an envelope and a report would use or skip."""
     return database_audits.table_catalog(read_database_files(spark, source))

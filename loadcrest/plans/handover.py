@@ -90,6 +90,6 @@ def edits_below_demand(spark: SparkSession, source: str) -> DataFrame:
     """Find hand edits that leave an envelope with less steel than the result files of its folder require.
 
     ``source`` is a dataset with an edit_files table, or a real folder. Returns each lowered cell, each absent or
-    lost line, and each file that cannot be compared; an envelope without a row is safe to import.
+    lost line, and each file or result line that cannot be compared; a folder without a row is safe to import.
     """
     return shortfalls(read_csv_files(spark, source, "edit_files"))

@@ -1,17 +1,19 @@
 """Jobs that run a dataset's tables through the streaming queries and stop once they have caught up.
 
-Run again with the same ``output``, a job resumes from its saved progress and takes in only what is new. The two jobs
-on files also take a real folder. To keep a query running, use ``loadcrest.streaming`` directly.
+Run again with the same ``output``, a job resumes from its saved progress and takes in only what is new. The jobs on
+files also take a real folder, and with an interval such as '1 minute' as ``every`` they keep watching it. To keep any
+other query running, use ``loadcrest.streaming`` directly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadcrest.layouts import AREAS, METRICS, SHEAR
+from loadcrest.layouts import AREAS, FILE_KEY, METRICS, SHEAR, STANDARD_NAMES, Conventions
 from loadcrest.operators.reports import REPORT_INPUT
 from loadcrest.runtime.session import concurrently
 from loadcrest.sinks.store import Store
 from loadcrest.sources.tables import read_elements
-from loadcrest.streaming import files, results
+from loadcrest.streaming import databases, files, results
 from loadcrest.streaming.runner import wait_for
 from loadcrest.streaming.sources import replay_table
 
@@ -81,18 +83,78 @@ def stream_daily_intake(
 
 
 def stream_database_drop_folder(
-    spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    batches: int = BATCHES,
+    every: str = "",
+    names: Conventions = STANDARD_NAMES,
+) -> DataFrame:
+    """Fold database files into a running ``envelope`` per folder as they arrive, listing what is ``skipped``.
+
+    Elements need no definition. A file whose content or log changes is read again and still counts once; one that is
+    taken out of the folder keeps its share.
+    """
+    store = Store(spark, output)
+    feed = databases.watch_databases(store, source, "db_files", names, batches)
+    wait_for(databases.track_databases(feed, store, every, names, verified=False, keeps_vanished=True))
+    return store.read("envelope")
+
+
+def stream_live_databases(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    batches: int = BATCHES,
+    every: str = "",
+    names: Conventions = STANDARD_NAMES,
 ) -> DataFrame:
-    """Fold database files into a running ``envelope`` per folder as they arrive, listing what is ``skipped``."""
+    """Keep each folder's verified ``envelope`` true while databases change or vanish and their logs grow.
+
+    ``source`` is a real folder, or a dataset with an issue_files table. Maxima fall as well as rise, and a folder's
+    rows are withdrawn while it has ``mismatches``. Also publishes the ``changes`` seen and what is ``skipped``.
+    """
     store = Store(spark, output)
-    wait_for(files.track_database_files(replay_table(spark, source, "db_files", store, batches), store))
+    feed = databases.watch_databases(store, source, "issue_files", names, batches)
+    wait_for(databases.track_databases(feed, store, every, names))
     return store.read("envelope")
 
 
 def stream_csv_import(
-    spark: SparkSession, source: str, output: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    batches: int = BATCHES,
+    every: str = "",
+    keep_empty_last: bool = False,
 ) -> DataFrame:
-    """Sort the lines of arriving semicolon files into ``staging`` and ``quarantine``, with ``totals`` per database."""
+    """Sort the lines of arriving semicolon files into ``staging`` and ``quarantine``, with ``totals`` per database.
+
+    A file counts as finished when it arrives. If it grows all the same, the lines that it has gained are added.
+    """
     store = Store(spark, output)
-    wait_for(files.track_csv_files(replay_table(spark, source, "csv_files", store, batches), store))
+    feed = files.watch_csv_files(store, source, batches)
+    wait_for(files.track_csv_files(feed, store, every, waits=False, keep_empty_last=keep_empty_last))
     return store.read("totals")
+
+
+def follow_csv_files(
+    spark: SparkSession, source: str, output: str | None = None, *, every: str = "", keep_empty_last: bool = False
+) -> DataFrame:
+    """Follow semicolon files that are still being written, staging each line once and never half a line.
+
+    An unended last line waits until its file is declared finished, by a file NAME.csv.done beside it or by a true
+    is_finished in its row of a table. Publishes like ``stream_csv_import``, and lists in ``notices`` the files that
+    became shorter and were taken anew. Returns the lines of ``staging`` and ``quarantine``, each with the number of
+    the version of its file that completed it.
+    """
+    store = Store(spark, output)
+    wait_for(files.track_csv_files(files.watch_csv_files(store, source), store, every, keep_empty_last=keep_empty_last))
+    accepted, rejected = (
+        store.read(table).select(*FILE_KEY, "line_no", "line_text", F.lit(is_good).alias("accepted"), "stage_no")
+        for table, is_good in (("staging", True), ("quarantine", False))
+    )
+    return accepted.union(rejected)

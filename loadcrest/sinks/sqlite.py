@@ -28,7 +28,7 @@ from loadcrest.operators.skew import hot_keys, split_off
 from loadcrest.runtime import paths
 from loadcrest.runtime.shared import MOUNT_SETTING, mounted_folder
 from loadcrest.sinks.named_files import LISTING_DDL, OutputFolder, file_chunks, in_blocks, in_file_order
-from loadcrest.sources.sqlite_blocks import quote_name
+from loadcrest.sources.sqlite_ranges import quote_name
 
 _TABLE_KEY = (*FILE_KEY, "table_name")
 # Without any mounted folder, a database may take this many pages of 4 KB in memory.

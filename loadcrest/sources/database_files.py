@@ -15,7 +15,7 @@ import sqlite3
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -79,11 +79,46 @@ def with_on_disk(files: DataFrame) -> DataFrame:
     return files if "on_disk" in files.columns else files.withColumn("on_disk", F.lit(None).cast(ON_DISK_TYPE))
 
 
-def _committed_state(mount: str | None, database: dict, log: dict) -> dict:
-    """The ``content`` or ``on_disk`` of a database with its log folded in. SQLite decides which frames count."""
+def _fold_log(copy: Path) -> None:
+    """Fold the log beside a copy of a database into that copy. SQLite decides which frames count."""
+    size_alone = copy.stat().st_size
+    with closing(sqlite3.connect(copy)) as connection:
+        # An exclusive lock does without shared memory, which network mounts lack.
+        connection.executescript("PRAGMA locking_mode = EXCLUSIVE; PRAGMA synchronous = OFF")
+        if size_alone % connection.execute("PRAGMA page_size").fetchone()[0]:
+            raise sqlite3.DatabaseError("file is cut short")
+        connection.execute("PRAGMA journal_mode = DELETE").fetchall()
+
+
+def _workspace(mount: str | None) -> tempfile.TemporaryDirectory:
     if mount is None:
         raise sqlite3.DatabaseError(f"its write-ahead log cannot be applied without {MOUNT_SETTING}")
-    with tempfile.TemporaryDirectory(dir=mount) as workspace:
+    return tempfile.TemporaryDirectory(dir=mount)
+
+
+@contextmanager
+def committed_file(
+    filesystem: arrow_fs.FileSystem, path: str, has_log: bool, mount: str | None
+) -> Iterator[tuple[bytes | None, str | None]]:
+    """For one task, a database's committed state as its content or else as a location that SQLite can open."""
+    with filesystem.open_input_stream(path, compression=None) as stream:
+        if not has_log and isinstance(filesystem, arrow_fs.LocalFileSystem):
+            yield None, path
+        elif not (has_log or mount):
+            yield stream.read(), None
+        else:
+            with _workspace(mount) as workspace:
+                for suffix in ("", LOG_SUFFIX)[: 1 + has_log]:
+                    with filesystem.open_input_stream(path + suffix, None) as source:
+                        with open(f"{workspace}/copy{suffix}", "wb") as target:
+                            shutil.copyfileobj(source, target)
+                _fold_log(Path(workspace, "copy"))
+                yield None, f"{workspace}/copy"
+
+
+def _committed_state(mount: str | None, database: dict, log: dict) -> dict:
+    """The ``content`` or ``on_disk`` of a database with its log folded in."""
+    with _workspace(mount) as workspace:
         copy = Path(workspace, "copy")
         for name, file, target in (("file", database, copy), ("its write-ahead log", log, Path(f"{copy}{LOG_SUFFIX}"))):
             if file["on_disk"]:
@@ -92,13 +127,7 @@ def _committed_state(mount: str | None, database: dict, log: dict) -> dict:
                 raise sqlite3.DatabaseError(f"{name} has no content")
             else:
                 target.write_bytes(file["content"])
-        size_alone = copy.stat().st_size
-        with closing(sqlite3.connect(copy)) as connection:
-            # An exclusive lock does without shared memory, which network mounts lack.
-            connection.executescript("PRAGMA locking_mode = EXCLUSIVE; PRAGMA synchronous = OFF")
-            if size_alone % connection.execute("PRAGMA page_size").fetchone()[0]:
-                raise sqlite3.DatabaseError("file is cut short")
-            connection.execute("PRAGMA journal_mode = DELETE").fetchall()
+        _fold_log(copy)
         if not (database["on_disk"] or log["on_disk"]):
             return {"content": copy.read_bytes()}
         kept = copy.rename(Path(mount, f"database-{uuid.uuid4().hex}"))
@@ -111,7 +140,7 @@ def _fold_logs(mount: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator
             (file,) = batch.slice(place, 1).to_pylist()
             try:
                 state = _committed_state(mount, file, file["log"])
-            except (sqlite3.DatabaseError, UnicodeDecodeError) as error:
+            except (sqlite3.DatabaseError, UnicodeDecodeError, *UNREACHABLE) as error:
                 state = {"problem": damage(error)}
             folded = file | {"content": None, "on_disk": None} | state
             yield pa.RecordBatch.from_pylist([folded], batch.drop_columns("log").schema)

@@ -6,25 +6,27 @@ from pyspark.sql import functions as F
 from loadcrest.functions.delimited import clean_record, field_count, split_fields
 from loadcrest.functions.names import ascii_lower, database_part, table_part, without_suffix
 from loadcrest.functions.numbers import field_type
-from loadcrest.layouts import FILE_KEY, STANDARD_TABLES
+from loadcrest.layouts import FILE_KEY, STANDARD_NAMES, Conventions
 from loadcrest.sources.text_pieces import file_opening, lines_before
 
 LARGE_FILE_BYTES = 2 << 20
 _LINES_PER_DEAL = 2048
 
 
-def route_files(files: DataFrame) -> DataFrame:
+def route_files(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Add each file's ``db_name`` and ``table_name``, read from DB_TABLE.csv, and its ``status``.
 
     The status is 'not_csv' or 'no_prefix' (both without names), 'unreadable', 'empty', 'fixed' for the two
     standard tables, or 'inferred'.
     """
+    if any("_" in table for table in names.standard_tables):
+        raise ValueError(f"A file name can only tell a table without '_', unlike {list(names.standard_tables)}.")
     name, content = F.col("file_name"), F.col("content")
     misnamed = F.when(~name.endswith(".csv"), "not_csv").when(~name.contains("_"), "no_prefix")
     status = (
         misnamed.when(content.isNull(), "unreadable")
         .when(content == "", "empty")
-        .when(F.col("table_name").isin(*STANDARD_TABLES), "fixed")
+        .when(F.col("table_name").isin(*names.standard_tables), "fixed")
         .otherwise("inferred")
     )
     well_named = misnamed.isNull()
@@ -54,13 +56,23 @@ def repeats_a_name(header: Column) -> Column:
     return F.array_size(F.array_distinct(folded)) < F.array_size(header)
 
 
+def line_reason(line_no: Column, text: Column, width: Column, keep_empty_last: bool = False) -> Column:
+    """Null for a data line of ``width`` fields, and otherwise 'header', 'blank', 'lost_last_field' or 'field_count'."""
+    shortfall = width - field_count(text, keep_empty_last)
+    lost_last_field = F.lit(not keep_empty_last) & text.endswith(";") & (shortfall == 1)
+    return (
+        F.when(line_no == 1, "header")
+        .when(text == "", "blank")
+        .when(shortfall != 0, F.when(lost_last_field, "lost_last_field").otherwise("field_count"))
+    )
+
+
 def file_lines(files: DataFrame, *keep: str, keep_empty_last: bool = False, spread: bool = False) -> DataFrame:
     """One row per line of files that have a ``header``: the ``keep`` columns and five more.
 
     ``line_no`` counts from 1, and ``lines_before`` tells which piece of the file a line came in. ``line_text`` is
-    the line without its LF, and ``record`` its cleaned fields joined by ';'. ``reason`` is null for a data line with
-    the header's field count, and otherwise 'header', 'blank', 'lost_last_field' or 'field_count'. Every file gives a
-    'header' row, and nothing more if it has no content or a reason in a kept ``skipped`` column.
+    the line without its LF, and ``record`` its cleaned fields joined by ';'. ``reason`` is the ``line_reason``.
+    Every file gives a 'header' row, and nothing more if it has no content or a reason in a kept ``skipped`` column.
 
     ``spread`` deals the lines of large files out to all tasks, for jobs that go on to convert every field. It
     costs a second scan, which is far cheaper than shuffling the small files too.
@@ -79,12 +91,6 @@ def file_lines(files: DataFrame, *keep: str, keep_empty_last: bool = False, spre
         dealt = lines.where("is_large").repartition(*FILE_KEY, F.expr(f"line_no DIV {_LINES_PER_DEAL}"))
         lines = lines.where("is_large IS NOT TRUE").union(dealt)
     text = F.col("line_text")
-    shortfall = F.col("width") - field_count(text, keep_empty_last)
-    lost_last_field = F.lit(not keep_empty_last) & text.endswith(";") & (shortfall == 1)
-    reason = (
-        F.when(F.col("line_no") == 1, "header")
-        .when(text == "", "blank")
-        .when(shortfall != 0, F.when(lost_last_field, "lost_last_field").otherwise("field_count"))
-    )
+    reason = line_reason(F.col("line_no"), text, F.col("width"), keep_empty_last)
     record = clean_record(text, keep_empty_last).alias("record")
     return lines.select(*keep, "line_no", "line_text", record, reason.alias("reason"))

@@ -18,18 +18,20 @@ error          SQLite's message for what is unreadable
 =============  ===========================================================================================
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcrest.layouts import FILE_KEY, OUTPUT_DATABASES
-from loadcrest.runtime.session import shuffle_partitions
+from loadcrest.runtime.session import byte_setting, shuffle_partitions
 from loadcrest.runtime.shared import checkpoint
-from loadcrest.sources.sqlite_blocks import BLOCK_DDL, Depth, Request, decode_files, fetch_rows
+from loadcrest.sources.sqlite_blocks import BLOCK_DDL, Depth, Request, decode_files, measure_ranges, read_ranges
 
 BLOCK_CELLS = 1 << 16
+# About what a decoded cell takes, so that a key range is as much work as one of Spark's input splits.
+_BYTES_PER_CELL = 32
 
 
 def fifteen_digits(value: float) -> str:
@@ -45,11 +47,39 @@ def ignored_because(file_name: Column, outputs: Sequence[str] = OUTPUT_DATABASES
     return F.when(~file_name.endswith(".db"), "other").when(file_name.isin(list(outputs)), "own_output")
 
 
-def _fetched_by_all_tasks(blocks: DataFrame, request: Request) -> DataFrame:
-    """Deal out the blocks that were only marked out, so that many tasks read one large file side by side."""
-    marked = blocks.where("first_rowid IS NOT NULL")
-    dealt = marked.repartition(shuffle_partitions(blocks.sparkSession), "location", "table_ord", "first_row")
-    return blocks.where("first_rowid IS NULL").union(dealt.mapInArrow(partial(fetch_rows, request), blocks.schema))
+def _read_by_all_tasks(tables: DataFrame, request: Request) -> DataFrame:
+    """Turn the key ranges that stand for whole tables of large files into blocks, with no task walking far.
+
+    Ranges are cut until each is short enough for one task to check and count. The counts then tell where each range
+    begins and whether its table is sound, and only then are rows read.
+    """
+    spark, is_open = tables.sparkSession, F.expr("row_count IS NULL AND error IS NULL")
+    measure = partial(measure_ranges, byte_setting(spark, "spark.sql.files.maxPartitionBytes") // _BYTES_PER_CELL)
+
+    def dealt(ranges: DataFrame) -> DataFrame:
+        return ranges.repartition(shuffle_partitions(spark), "location", "table_ord", "key_range")
+
+    pending, passes = tables.where("key_range IS NOT NULL").drop("rows").withColumn("place", F.lit([0])), []
+    while not (passes and pending.isEmpty()):
+        passes.append(checkpoint(dealt(pending).mapInArrow(measure, pending.schema)))
+        pending = passes[-1].where(is_open)
+
+    whole = Window.partitionBy(*FILE_KEY, "table_ord")
+    error = F.min(F.when(F.col("error").isNotNull(), F.struct("place", "error"))).over(whole)["error"]
+    rows_before = F.sum("row_count").over(whole.orderBy("place")) - F.col("row_count")
+    placed = reduce(DataFrame.union, passes).where(~is_open).withColumns(
+        {
+            "is_first": F.row_number().over(whole.orderBy("place")) == 1,
+            "has_rows": F.lit(request.depth == "rows") & error.isNull() & F.expr("row_count * size(columns) > 0"),
+            "first_row": F.when(error.isNull(), rows_before).otherwise(0) + 1,
+            "row_count": F.when(error.isNull(), F.sum("row_count").over(whole)),
+            "columns": F.when(error.isNull(), F.col("columns")),
+            "error": error,
+        }
+    )
+    wanted = placed.where("is_first OR has_rows").drop("is_first", "has_rows", "place")
+    blocks = dealt(wanted).mapInArrow(partial(read_ranges, request), tables.schema)
+    return tables.where("key_range IS NULL").union(blocks)
 
 
 def scan_databases(
@@ -57,7 +87,7 @@ def scan_databases(
     *,
     with_outputs: bool = False,
     outputs: Sequence[str] = OUTPUT_DATABASES,
-    table: str | None = None,
+    tables: Collection[str] | None = None,
     depth: Depth = "rows",
     is_wanted: Callable[[str], bool] | None = None,
     real_format: Callable[[float], str] | None = None,
@@ -68,14 +98,16 @@ def scan_databases(
 
     :param files: folder, file_name and binary content, or what ``database_files`` gives in its place.
     :param with_outputs: also open the databases that earlier runs wrote, whose names are ``outputs``.
-    :param table: read only the table of this name.
+    :param tables: read only the tables of these names.
     :param depth: 'counts' checks and counts the rows without shipping them; 'catalog' only names the tables.
     :param is_wanted: if given, read only the columns whose name passes this test.
     :param real_format: if given, ``texts`` holds numeric cells too, reals being spelt by this function.
     :param formatted_table: spell numeric cells only in the table of this name.
     :param block_cells: the most cells in one block.
     """
-    request = Request(table, depth, is_wanted, real_format, formatted_table, block_cells)
+    request = Request(
+        lambda table: tables is None or table in tables, depth, is_wanted, block_cells, real_format, formatted_table
+    )
     ignored = ignored_because(F.col("file_name"), () if with_outputs else outputs)
     problem = F.col("problem") if "problem" in files.columns else F.lit(None).cast("string")
 
@@ -94,10 +126,10 @@ def scan_databases(
     blocks = decode(files.where("on_disk IS NULL") if has_large_files else files, F.length("content"), F.lit(None))
     if has_large_files:
         large = decode(files.where("on_disk IS NOT NULL"), F.col("on_disk.size_bytes"), F.col("on_disk.location"))
-        blocks = blocks.union(_fetched_by_all_tasks(checkpoint(large), request))
+        blocks = blocks.union(_read_by_all_tasks(checkpoint(large), request))
     unreadable = F.expr("if(error IS NULL, NULL, nvl2(table_name, 'unreadable_table', 'unreadable_file'))")
     judged = blocks.withColumns({"skipped": F.coalesce(ignored, unreadable), "error": F.coalesce("problem", "error")})
-    return judged.drop("problem", "location", "first_rowid")
+    return judged.drop("problem", "location", "key_range")
 
 
 def block_rows(blocks: DataFrame, *keep: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The part of the SQLite source that runs inside tasks: from a file to Arrow batches of blocks."""
 
 import os
+import pickle
 import sqlite3
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from itertools import chain
 from pathlib import Path
@@ -12,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from loadcrest.sources.sqlite_ranges import KeyRange, StoredTable, quote_name
+
 Depth = Literal["catalog", "counts", "rows"]
 
 _BATCH_CELLS = 1 << 17
@@ -24,16 +27,16 @@ _READ_ERRORS = (sqlite3.DatabaseError, UnicodeDecodeError)
 class Request(NamedTuple):
     """What to read; see ``scan_databases``."""
 
-    table: str | None
+    reads_table: Callable[[str], bool]
     depth: Depth
     is_wanted: Callable[[str], bool] | None
-    real_format: Callable[[float], str] | None
-    formatted_table: str | None
     block_cells: int
+    real_format: Callable[[float], str] | None = None
+    formatted_table: str | None = None
 
 
-class _Block(NamedTuple):
-    """A block with a ``first_rowid`` has no rows yet; ``fetch_rows`` reads them from that row on."""
+class Block(NamedTuple):
+    """A run of rows of one table. With a ``key_range`` it has no rows yet, but stands for those of that range."""
 
     table_name: str | None = None
     table_ord: int | None = None
@@ -42,21 +45,17 @@ class _Block(NamedTuple):
     first_row: int = 1
     rows: Sequence[tuple] = ()
     error: str | None = None
-    first_rowid: int | None = None
+    key_range: bytes | None = None
+    all_columns: Sequence[str] = ()
 
 
 BLOCK_DDL = (
     "table_name string, table_ord bigint, columns array<string>, row_count bigint, first_row bigint, "
     "rows array<struct<integers: array<bigint>, numbers: array<double>, texts: array<string>>>, "
-    "error string, first_rowid bigint"
+    "error string, key_range binary"
 )
 
 
-def quote_name(name: str) -> str:
-    """A table or column name as SQLite wants it in a statement."""
-    return '"' + name.replace('"', '""') + '"'
-
-
 def _decode_text(raw: bytes) -> str:
     try:
         return raw.decode()
@@ -84,101 +83,110 @@ def without_log_mode(content: bytes) -> bytes:
 
 def _catalog(connection: sqlite3.Connection, content: bytes | None, path: str | None) -> list[str]:
     """The table names in catalog order of the file at ``path`` or, without one, of ``content``, which is loaded."""
+    if path is None and content is None:
+        raise sqlite3.DatabaseError("file has no content")
+    if not (size := os.path.getsize(path) if path else len(content)):
+        return []
     if path is None:
-        if content is None:
-            raise sqlite3.DatabaseError("file has no content")
-        if not content:
-            return []
         connection.deserialize(without_log_mode(content))
     # SQLite notices missing pages by itself, but would pad a partial last page with zeros.
     pages, page_size = (connection.execute(f"PRAGMA {name}").fetchone()[0] for name in ("page_count", "page_size"))
-    if not 0 < pages * page_size <= (os.path.getsize(path) if path else len(content)):
+    if not 0 < pages * page_size <= size:
         raise sqlite3.DatabaseError("file is cut short")
     return [name for (name,) in connection.execute("SELECT name FROM sqlite_master WHERE type = 'table'")]
 
 
-def _block_starts(connection: sqlite3.Connection, block: _Block, block_rows: int) -> list[int]:
-    """The row id at which each block of a table starts; none if the table has no row ids to seek by."""
-    (without_ids,) = connection.execute("SELECT wr FROM pragma_table_list(?)", [block.table_name]).fetchone()
-    if without_ids or "_rowid_" in map(str.lower, block.columns):
-        return []
-    skip = f"SELECT _rowid_ FROM {quote_name(block.table_name)} NOT INDEXED WHERE _rowid_ >= ? LIMIT 1 OFFSET ?"
-    starts = [*connection.execute(skip, [-(2**63), 0]).fetchone()]
-    while found := connection.execute(skip, [starts[-1], block_rows]).fetchone():
-        starts += found
-    return starts
-
-
 def _selection(columns: Sequence[str]) -> str:
     return ", ".join(map(quote_name, columns))
 
 
-def _checked_count(connection: sqlite3.Connection, columns: Sequence[str], source: str) -> int:
-    """Count a table's rows in a walk that visits every cell, and so fails if any is damaged."""
+def _checked_count(select: Callable[[str], sqlite3.Cursor]) -> int:
+    """Count the rows that ``select`` runs over in a walk that visits every cell, and so fails if any is damaged."""
+    columns = [column[0] for column in select("*").description]
     for first in range(0, len(columns), _COUNTS_AT_ONCE):
         visits = ", ".join(f"count({quote_name(column)})" for column in columns[first : first + _COUNTS_AT_ONCE])
-        row_count, *_ = connection.execute(f"SELECT count(*), {visits} {source}").fetchone()
+        row_count, *_ = select(f"count(*), {visits}").fetchone()
     return row_count
 
 
-def _table_blocks(connection: sqlite3.Connection, table: _Block, request: Request, defer: bool) -> Iterator[_Block]:
+def _table_blocks(connection: sqlite3.Connection, table: Block, request: Request, defer: bool) -> Iterator[Block]:
     if request.depth == "catalog":
         yield table
         return
-    in_stored_order = f"FROM {quote_name(table.table_name)} NOT INDEXED"
+
+    def select(results: str, rest: str = "") -> sqlite3.Cursor:
+        return connection.execute(f"SELECT {results} FROM {quote_name(table.table_name)} NOT INDEXED {rest}")
+
     try:
-        present = [column[0] for column in connection.execute(f"SELECT * {in_stored_order} LIMIT 0").description]
+        present = [column[0] for column in select("*", "LIMIT 0").description]
         columns = list(filter(request.is_wanted, present)) if request.is_wanted else present
+        if defer:
+            yield table._replace(columns=columns, key_range=pickle.dumps(tuple(KeyRange())))
+            return
         block_rows, rows = max(1, request.block_cells // max(len(columns), 1)), []
         if with_rows := request.depth == "rows" and bool(columns):
-            cursor = connection.execute(f"SELECT {_selection(columns)} {in_stored_order}")
+            cursor = select(_selection(columns))
             rows = cursor.fetchmany(block_rows)
         # A damaged table must give no rows at all, so every cell is visited before a block leaves.
         is_read_whole = with_rows and columns == present and len(rows) < block_rows
-        row_count = len(rows) if is_read_whole else _checked_count(connection, present, in_stored_order)
+        row_count = len(rows) if is_read_whole else _checked_count(select)
     except _READ_ERRORS as error:
         yield table._replace(error=damage(error))
         return
-    table = table._replace(columns=columns, row_count=row_count)
+    table = table._replace(columns=columns, row_count=row_count, all_columns=present)
     yield table._replace(rows=rows)
-    later = range(1 + block_rows, row_count + 1, block_rows) if with_rows else ()
-    if later and defer and (starts := _block_starts(connection, table, block_rows)):
-        yield from (
-            table._replace(first_row=row, first_rowid=rowid) for row, rowid in zip(later, starts[1:], strict=True)
-        )
-    else:
-        yield from (table._replace(first_row=row, rows=cursor.fetchmany(block_rows)) for row in later)
+    for first_row in range(1 + block_rows, row_count + 1, block_rows) if with_rows else ():
+        yield table._replace(first_row=first_row, rows=cursor.fetchmany(block_rows))
 
 
-def _file_blocks(content: bytes | None, path: str | None, request: Request) -> Iterator[_Block]:
+def file_blocks(content: bytes | None, path: str | None, request: Request, defer: bool = False) -> Iterator[Block]:
+    """The blocks of the file at ``path`` or else of ``content``. ``defer`` gives one key range per table instead."""
     with _connect(path) as connection:
         try:
             names = _catalog(connection, content, path)
         except _READ_ERRORS as error:
-            yield _Block(error=damage(error))
+            yield Block(error=damage(error))
             return
-        tables = [_Block(name, place) for place, name in enumerate(names, 1) if request.table in (None, name)]
+        tables = [Block(name, place) for place, name in enumerate(names, 1) if request.reads_table(name)]
         for table in tables:
-            yield from _table_blocks(connection, table, request, defer=path is not None)
+            yield from _table_blocks(connection, table, request, defer)
         if not tables:
-            yield _Block()
+            yield Block()
 
 
 def _nested(lengths: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
-def _rows_to_arrow(blocks: Sequence[_Block], request: Request) -> pa.Array:
-    """Sort the cells of many blocks by storage class in one go."""
-    heights = np.array([len(block.rows) for block in blocks])
-    widths = np.array([len(block.columns or ()) for block in blocks])
-    flat = list(chain.from_iterable(chain.from_iterable(block.rows for block in blocks)))
+def _by_storage_class(rows: Iterable[tuple]) -> tuple[np.ndarray, pa.Array, pa.Array, pa.Array]:
+    """The cells of rows end to end: their storage classes, and then the integer, the real and the text ones."""
+    flat = list(chain.from_iterable(rows))
     classes = np.frombuffer(bytes(map(_STORAGE_CLASSES.__getitem__, map(type, flat))), np.uint8)
     cells = np.fromiter(flat, object, len(flat))
-    integers, reals, texts = (
+    return classes, *(
         pa.array(cells, arrow_type, mask=classes != _STORAGE_CLASSES[python_type])
         for python_type, arrow_type in ((int, pa.int64()), (float, pa.float64()), (str, pa.string()))
     )
+
+
+def block_cells(block: Block) -> dict[str, pa.Array]:
+    """A block as one row per cell: its place, its ``storage`` class and its value."""
+    classes, *values = _by_storage_class(block.rows)
+    rows, columns = np.divmod(np.arange(len(classes)), len(block.columns))
+    return {
+        "row_ord": pa.array(block.first_row + rows),
+        "column_no": pa.array([block.all_columns.index(name) + 1 for name in block.columns]).take(columns),
+        "column_name": pa.array(block.columns).take(columns),
+        "storage": pa.array(["null", "integer", "real", "text"]).take(classes),
+        **dict(zip(("integer_value", "real_value", "text_value"), values)),
+    }
+
+
+def _rows_to_arrow(blocks: Sequence[Block], request: Request) -> pa.Array:
+    """Sort the cells of many blocks by storage class in one go."""
+    heights = np.array([len(block.rows) for block in blocks])
+    widths = np.array([len(block.columns or ()) for block in blocks])
+    _, integers, reals, texts = _by_storage_class(chain.from_iterable(block.rows for block in blocks))
     numbers = pc.coalesce(reals, integers.cast(pa.float64(), safe=False))
     if request.real_format:
         chosen = np.repeat([request.formatted_table in (None, b.table_name) for b in blocks], heights * widths)
@@ -191,9 +199,9 @@ def _rows_to_arrow(blocks: Sequence[_Block], request: Request) -> pa.Array:
     return _nested(heights, pa.StructArray.from_arrays(arrays, ["integers", "numbers", "texts"]))
 
 
-def _to_arrow(files: pa.RecordBatch, found: list[tuple[int, _Block]], request: Request) -> pa.RecordBatch:
+def _to_arrow(files: pa.RecordBatch, found: list[tuple[int, Block]], request: Request) -> pa.RecordBatch:
     file_places, blocks = zip(*found)
-    fields = _Block(*zip(*blocks))
+    fields = Block(*zip(*blocks))
     described = [
         pa.array(fields.table_name, pa.string()),
         pa.array(fields.table_ord, pa.int64()),
@@ -202,35 +210,71 @@ def _to_arrow(files: pa.RecordBatch, found: list[tuple[int, _Block]], request: R
         pa.array(fields.first_row, pa.int64()),
         _rows_to_arrow(blocks, request),
         pa.array(fields.error, pa.string()),
-        pa.array(fields.first_rowid, pa.int64()),
+        pa.array(fields.key_range, pa.binary()),
     ]
-    carried = files.drop_columns("content").take(list(file_places))
-    return pa.record_batch(carried.columns + described, [*carried.schema.names, *_Block._fields])
+    carried = files.take(list(file_places))
+    return pa.record_batch(carried.columns + described, [*carried.schema.names, *Block._fields[: len(described)]])
+
+
+def _in_batches(
+    files: pa.RecordBatch, blocks_per_file: Iterable[Iterator[Block]], request: Request
+) -> Iterator[pa.RecordBatch]:
+    found, cells = [], 0
+    for file_place, blocks in enumerate(blocks_per_file):
+        for block in blocks:
+            found.append((file_place, block))
+            cells += (len(block.rows) + 1) * len(block.columns or ())
+            if cells >= _BATCH_CELLS:
+                yield _to_arrow(files, found, request)
+                found, cells = [], 0
+    if found:
+        yield _to_arrow(files, found, request)
 
 
 def decode_files(request: Request, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each file's ``content`` by blocks. Of a file with a ``location``, long tables are only marked out."""
+    """Replace each file's ``content`` by blocks. A file with a ``location`` gives one key range per table."""
     for files in batches:
-        found, cells = [], 0
-        for file_place, (content, path) in enumerate(zip(files["content"], files["location"].to_pylist())):
-            for block in _file_blocks(content.as_py(), path, request):
-                found.append((file_place, block))
-                cells += (len(block.rows) + 1) * len(block.columns or ())
-                if cells >= _BATCH_CELLS:
-                    yield _to_arrow(files, found, request)
-                    found, cells = [], 0
-        if found:
-            yield _to_arrow(files, found, request)
-
-
-def fetch_rows(request: Request, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fill in the rows of blocks that ``decode_files`` marked out."""
+        places = zip(files["content"], files["location"].to_pylist())
+        blocks = (file_blocks(content.as_py(), path, request, defer=path is not None) for content, path in places)
+        yield from _in_batches(files.drop_columns("content"), blocks, request)
+
+
+def _measured(marked: dict, range_cells: int) -> list[dict]:
+    with _connect(marked["location"]) as connection:
+        try:
+            table, rows = StoredTable(connection, marked["table_name"]), KeyRange(*pickle.loads(marked["key_range"]))
+            page_rows = max(range_cells // table.width(), 1)
+            smaller = [
+                marked | {"key_range": pickle.dumps(tuple(part)), "place": [*marked["place"], number]}
+                for number, part in enumerate(table.cut(rows, page_rows))
+            ]
+            return smaller or [marked | {"row_count": _checked_count(lambda results: table.select(results, rows))}]
+        except _READ_ERRORS as error:
+            return [marked | {"error": damage(error)}]
+
+
+def measure_ranges(range_cells: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each key range its ``row_count`` or its ``error``. One of over ``range_cells`` is cut up instead."""
+    for batch in batches:
+        for marked in batch.to_pylist():
+            yield pa.RecordBatch.from_pylist(_measured(marked, range_cells), batch.schema)
+
+
+def _range_blocks(marked: dict, request: Request) -> Iterator[Block]:
+    block = Block(*(marked[name] for name in ("table_name", "table_ord", "columns", "row_count", "first_row")))
+    if marked["error"] or not (request.depth == "rows" and block.columns and block.row_count):
+        yield block._replace(error=marked["error"])
+        return
+    with _connect(marked["location"]) as connection:
+        table, rows = StoredTable(connection, block.table_name), KeyRange(*pickle.loads(marked["key_range"]))
+        cursor = table.in_order(_selection(block.columns), rows)
+        while found := cursor.fetchmany(max(1, request.block_cells // len(block.columns))):
+            yield block._replace(rows=found)
+            block = block._replace(first_row=block.first_row + len(found))
+
+
+def read_ranges(request: Request, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each key range, which knows its ``first_row`` by now, by the blocks of its rows."""
     for batch in batches:
-        for place, marked in enumerate(batch.to_pylist()):
-            source = f"FROM {quote_name(marked['table_name'])} NOT INDEXED WHERE _rowid_ >= ? LIMIT ?"
-            query = f"SELECT {_selection(marked['columns'])} {source}"
-            block_rows = max(1, request.block_cells // len(marked["columns"]))
-            with _connect(marked["location"]) as connection:
-                rows = connection.execute(query, [marked["first_rowid"], block_rows]).fetchall()
-            cells = _rows_to_arrow([_Block(marked["table_name"], columns=marked["columns"], rows=rows)], request)
-            yield batch.slice(place, 1).set_column(batch.schema.get_field_index("rows"), "rows", cells)
+        files = batch.select([name for name in batch.schema.names if name not in Block._fields])
+        yield from _in_batches(files, (_range_blocks(marked, request) for marked in batch.to_pylist()), request)

@@ -57,15 +57,19 @@ def read_beam_links(spark: SparkSession, dataset: str) -> DataFrame:
     return read_table(spark, dataset, "beam_links")
 
 
+def as_file_source(files: DataFrame) -> FileSource:
+    """Rows that hold their content already."""
+    # Opening files costs far more than their packed size suggests, so a short table is dealt out to all cores.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    short = 2 * files.rdd.getNumPartitions() <= cores
+    return FileSource(files, lambda chosen: chosen.repartition(cores, "folder", "file_name") if short else chosen)
+
+
 def _open_files(spark: SparkSession, source: str, name: str, fetch: Callable, *suffixes: str) -> FileSource:
     """The dataset's file table if ``source`` has one, else the real files in it."""
     if not paths.exists(spark, table_path(source, name)):
         return open_folder(spark, source, *suffixes, fetch=fetch)
-    files = read_table(spark, source, name)
-    # Opening files costs far more than their packed size suggests, so a short table is dealt out to all cores.
-    cores = spark.sparkContext.defaultParallelism
-    short = 2 * files.rdd.getNumPartitions() <= cores
-    return FileSource(files, lambda chosen: chosen.repartition(cores, "folder", "file_name") if short else chosen)
+    return as_file_source(read_table(spark, source, name))
 
 
 def open_main_files(spark: SparkSession, source: str, table: str = "db_files") -> FileSource:

@@ -13,7 +13,7 @@ head           the file's first two lines
 ``piece`` is null for a file that comes whole, and the column is absent if all do, which lets jobs plan less work.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcrest.functions.text import decode_text, detect_encoding, occurrences
@@ -53,9 +53,14 @@ def _placed_ranges(ranges: DataFrame, root: str) -> DataFrame:
     return placed.where("piece.encoding != 'failed' OR span[0] = 0")
 
 
+def piece_bytes(spark: SparkSession) -> int:
+    """The length of the byte range of one piece."""
+    return min(byte_setting(spark, "spark.sql.files.maxPartitionBytes"), _MOST_PIECE_BYTES)
+
+
 def fetch_in_pieces(listing: DataFrame, root: str) -> DataFrame:
     """Like ``fetch_files``, but large files come in pieces. They are read twice, so that no text is shuffled."""
-    step = min(byte_setting(listing.sparkSession, "spark.sql.files.maxPartitionBytes"), _MOST_PIECE_BYTES)
+    step = piece_bytes(listing.sparkSession)
     is_large = F.expr(f"path IS NOT NULL AND size_bytes > {step}")
     if listing.where(is_large).isEmpty():
         return fetch_files(listing, root)

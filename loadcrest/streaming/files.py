@@ -1,87 +1,123 @@
-"""Streams of whole files, as ``watch_table`` gives them. A file is taken in once, even if it is delivered again."""
+"""Semicolon files that are still being written or copied: each line is staged once, as soon as it is complete.
 
-from urllib.parse import unquote
+A step reads only the bytes behind each changed file's saved position. The lines of a file that vanishes stay.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from loadcrest.functions.columns import each
-from loadcrest.layouts import FILE_KEY, METRICS
-from loadcrest.operators.database_rows import file_envelopes
-from loadcrest.operators.skew import lookup
-from loadcrest.operators.skips import skipped_items
-from loadcrest.runtime.paths import as_pattern
+from loadcrest.functions.names import database_part, table_part
+from loadcrest.layouts import FILE_KEY
+from loadcrest.operators.appended_lines import UNREAD_POSITION, advanced, landmark, measured_pieces, new_lines
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.store import Change, Store, append, upsert
-from loadcrest.sources.semicolon import file_lines, route_files, with_header
-from loadcrest.sources.text_pieces import lines_before
-from loadcrest.streaming.runner import start
+from loadcrest.streaming.feeds import Feed, follow, open_feed
 from loadcrest.streaming.stored import fold_in, touched_rows
 
-_PLACE = ("part", "row_index")
-_OWN_PLACE = ("_metadata.file_path AS part", "_metadata.row_index AS row_index")
-
-
-def _arrivals(files: DataFrame, version: Column) -> DataFrame:
-    """The name and place of each file, once per ``version``. No content is shuffled to drop the repeats."""
-    names = files.select(*FILE_KEY, version.alias("version"), *map(F.expr, _OWN_PLACE))
-    return names.dropDuplicates([*FILE_KEY, "version"])
-
-
-def _with_contents(chosen: DataFrame, schema: StructType) -> DataFrame:
-    """Read some ``_arrivals`` of one batch where they lie."""
-    places = checkpoint(chosen.select(*_PLACE))
-    # A batch is bounded in bytes, and the stream has listed its Parquet files already.
-    parts = [as_pattern(unquote(part)) for (part,) in places.select("part").distinct().collect()]
-    arrived = chosen.sparkSession.read.schema(schema).parquet(*parts).selectExpr("*", *_OWN_PLACE)
-    return lookup(arrived, places, _PLACE, "left_semi").drop(*_PLACE)
-
-
-def track_database_files(files: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Fold each arriving database into the table ``envelope``, and list what cannot be read in ``skipped``.
-
-    A file that is unreadable or has no tables may still be on its way. It stays out of ``done_files``, so it is
-    tried again when it comes with another modified_at.
+# A file named like a semicolon file plus this suffix declares it finished.
+FINISHED_SUFFIX = ".done"
+
+_NAME = list(FILE_KEY)
+_LINE_KEY = [*FILE_KEY, "is_ended"]
+_LINE = [*FILE_KEY, "db_name", "table_name", "line_no", "line_text", "is_ended", "stage_no"]
+# A file's tally: its accepted and its rejected lines, first all of them and then the ended ones alone.
+_NO_LINES = "named_struct('accepted', 0L, 'rejected', 0L, 'ended_accepted', 0L, 'ended_rejected', 0L)"
+
+
+def watch_csv_files(store: Store, source: str, batches: int = 1) -> Feed:
+    """The files named DB_TABLE.csv of a real folder, or of a dataset's csv_files table."""
+
+    def is_wanted(name: Column) -> Column:
+        return name.endswith(".csv") & name.contains("_")
+
+    return open_feed(store, source, "csv_files", ".csv", FINISHED_SUFFIX, is_wanted, batches)
+
+
+def _resumed(feed: Feed, store: Store, files: DataFrame) -> DataFrame:
+    """Add each file's saved ``tally``, the ``position`` to go on from, and the ``restart`` that voids a saved one."""
+    unread = F.expr(UNREAD_POSITION)
+    if "positions" not in store:
+        nothing = {"tally": F.expr(f"if(false, {_NO_LINES}, NULL)"), "restart": F.lit(None).cast("string")}
+        return files.withColumns({"position": unread, **nothing})
+    known = checkpoint(files.join(touched_rows(store, "positions", files, FILE_KEY), _NAME, "left"))
+    is_shorter = F.expr("size_bytes < greatest(position.size_bytes, position.taken_bytes)")
+    last_lines = known.where(F.expr("position.taken_bytes > 0") & ~is_shorter).withColumns(
+        {"start": F.expr("position.taken_bytes - position.last_line.length"), "stop": F.col("position.taken_bytes")}
+    )
+    found = feed.whole_lines(last_lines).where("content IS NOT NULL").select(*FILE_KEY, landmark(F.col("content")))
+    found = found.toDF(*FILE_KEY, "found").groupBy(*FILE_KEY).agg(F.max("found").alias("found"))
+    restart = F.when(is_shorter, "shorter").when(F.expr("found != position.last_line"), "rewritten")
+    anew = unread.withField("stage_no", F.expr("nvl(position.stage_no, 0)"))
+    position = F.coalesce(F.when(restart.isNull(), F.col("position")), anew)
+    compared = known.join(found, _NAME, "left").withColumns({"restart": restart, "position": position})
+    return checkpoint(compared.drop("found"))
+
+
+def _tallied(files: DataFrame, accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Count new lines into each file's ``tally``, which loses the lines that they replace. Keeps the ``old_tally``."""
+    lines = accepted.selectExpr(*_LINE_KEY, "true AS is_good").union(rejected.selectExpr(*_LINE_KEY, "false"))
+    counted = lines.groupBy(*FILE_KEY).agg(
+        F.expr("count_if(is_good) AS accepted"),
+        F.expr("count_if(NOT is_good) AS rejected"),
+        F.expr("count_if(is_ended AND is_good) AS ended_accepted"),
+        F.expr("count_if(is_ended AND NOT is_good) AS ended_rejected"),
+    )
+    sums = (
+        F.expr(f"nvl(if(restart IS NULL, tally.ended_{name.removeprefix('ended_')}, 0), 0) + nvl({name}, 0) AS {name}")
+        for name in counted.columns[len(FILE_KEY) :]
+    )
+    tallies = {"old_tally": F.col("tally"), "tally": F.struct(*sums)}
+    return files.join(counted, _NAME, "left").withColumns(tallies).select(*files.columns, "old_tally")
+
+
+def track_csv_files(
+    feed: Feed, store: Store, every: str | None = None, waits: bool = True, keep_empty_last: bool = False
+) -> list[StreamingQuery]:
+    """Sort new data lines into ``staging`` and ``quarantine``, and keep ``totals`` per database.
+
+    A file that became shorter, or whose last taken line has moved or changed, is taken anew in place of its earlier
+    lines. It is listed in ``notices`` as 'shorter' or 'rewritten', and a file that cannot be read as 'unreadable'.
+
+    :param waits: hold an unended last line back until its file is declared finished. If it is taken and the file
+        grows all the same, it is replaced by what it has become.
     """
-    keys, name = ["folder", "elem_id"], list(FILE_KEY)
-    merged = [*each("sum({0})", ["file_count"]), *each("max({0})", METRICS)]
-
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        newest = F.max(F.struct("version", *_PLACE)).alias("newest")
-        arrived = checkpoint(batch.groupBy(*name).agg(newest).select(*name, "newest.*"))
-        pending = arrived.join(touched_rows(store, "done_files", arrived.select(*name), name), name, "left_anti")
-        found = checkpoint(file_envelopes(_with_contents(pending, files.schema)))
-        tried, skipped = pending.select(*name), skipped_items(found)
-        unfinished = skipped.where("reason IN ('unreadable_file', 'no_tables')")
-        return {
-            "envelope": fold_in(store, "envelope", found.where("skip IS NULL").drop("skip"), keys, merged),
-            "done_files": upsert(tried.join(unfinished, name, "left_anti"), name),
-            "skipped": upsert(skipped, name, retired=tried),
-        }
-
-    return [start(_arrivals(files, F.col("modified_at")), store, "envelope", changes, every)]
-
-
-def track_csv_files(files: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Sort the lines of arriving files into ``staging`` and ``quarantine``, and keep ``totals`` per database."""
-    keys = ["folder", "db_name"]
-    line = [*keys, "table_name", "line_no"]
-    counts = {
-        "file_count": "line_no = 1",
-        "accepted_lines": "reason IS NULL",
-        "rejected_lines": "reason NOT IN ('header', 'blank')",
-    }
 
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        new_files = _with_contents(batch, files.schema)
-        lines = file_lines(with_header(route_files(new_files).where("db_name IS NOT NULL")), *keys, "table_name")
-        totals = lines.groupBy(*keys).agg(*(F.expr(f"count_if({sql}) AS {name}") for name, sql in counts.items()))
+    def take(changed: DataFrame) -> dict[str, Change]:
+        is_finished = F.expr(f"{not waits} OR companion IS NOT NULL OR own.version.is_finished IS TRUE AS is_finished")
+        present = changed.where("own IS NOT NULL").select(*FILE_KEY, "own", "own.version.size_bytes", is_finished)
+        files = _resumed(feed, store, present)
+        grown = files.withColumns({"start": F.col("position.taken_bytes"), "stop": F.col("size_bytes")})
+        pieces = checkpoint(feed.whole_lines(grown.where("start < stop")))
+        resumed_at = files.select(*FILE_KEY, "position", "is_finished")
+        measured = checkpoint(measured_pieces(pieces, resumed_at, keep_empty_last))
+
+        name, reason = F.col("file_name"), F.col("reason")
+        targets = {"db_name": database_part(name), "table_name": table_part(name)}
+        accepted, rejected = store.stage_split(
+            new_lines(pieces, measured, keep_empty_last).withColumns(targets),
+            staging=(reason.isNull(), _LINE),
+            quarantine=(~reason.isin("header", "blank"), [*_LINE, "reason"]),
+        )
+        done = checkpoint(_tallied(advanced(files, measured), store.read(accepted), store.read(rejected)))
+        had_unended = "old_tally.accepted + old_tally.rejected > old_tally.ended_accepted + old_tally.ended_rejected"
+        outdated = done.where(f"restart IS NOT NULL OR {had_unended}").selectExpr(
+            *FILE_KEY, "explode(if(restart IS NULL, array(false), array(false, true))) AS is_ended"
+        )
+        gains = done.withColumns(targets).selectExpr(
+            "folder",
+            "db_name",
+            "nvl2(old_tally, 0L, 1L) AS file_count",
+            *(f"tally.{kind} - nvl(old_tally.{kind}, 0) AS {kind}_lines" for kind in ("accepted", "rejected")),
+        )
+        notice = "explode(array_compact(array(restart, if(is_read, NULL, 'unreadable')))) AS reason"
         return {
-            "staging": append(lines.where(counts["accepted_lines"]).select(*line, "record")),
-            "quarantine": append(lines.where(counts["rejected_lines"]).select(*line, "reason", "line_text")),
-            "totals": fold_in(store, "totals", checkpoint(totals), keys, each("sum({0})", counts)),
+            "staging": upsert(accepted, _LINE_KEY, retired=outdated),
+            "quarantine": upsert(rejected, _LINE_KEY, retired=outdated),
+            "positions": upsert(done.select(*FILE_KEY, "position", "tally"), FILE_KEY),
+            "totals": fold_in(store, "totals", gains, gains.columns[:2], each("sum({0})", gains.columns[2:])),
+            "notices": append(done.selectExpr(*FILE_KEY, "position.stage_no", notice)),
         }
 
-    return [start(_arrivals(files, lines_before(files)), store, "totals", changes, every)]
+    return follow(feed, store, take, every)

@@ -34,6 +34,20 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def start_batches(
+    stream: DataFrame, store: Store, name: str, process: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    """Call ``process`` with each batch of new or updated rows and its number, saving the progress in the store.
+
+    ``every`` is a trigger interval such as '1 minute'; None works through what has arrived and then stops.
+    """
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/progress/{name}")
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    spark = stream.sparkSession
+    with _STARTING, _defaults(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
+        return writer.foreachBatch(process).trigger(**trigger).start()
+
+
 def start(
     stream: DataFrame, store: Store, name: str, changes: Callable[[DataFrame], dict[str, Change]], every: str | None
 ) -> StreamingQuery:
@@ -41,7 +55,6 @@ def start(
 
     Evaluating a batch is what updates Spark's state, so ``changes`` must do that once and in full: it should
     write or checkpoint the batch before it joins or reuses it.
-    ``every`` is a trigger interval such as '1 minute'; None works through what has arrived and then stops.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -51,11 +64,7 @@ def start(
         else:
             store.publish(name, number, **changes(batch))
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/progress/{name}")
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    spark = stream.sparkSession
-    with _STARTING, _defaults(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}):
-        return writer.foreachBatch(publish).trigger(**trigger).start()
+    return start_batches(stream, store, name, publish, every)
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:

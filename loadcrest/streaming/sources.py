@@ -1,40 +1,33 @@
-"""Streams over folders of Parquet files, live or replayed from a finished table or a real folder."""
+"""Streams over folders of Parquet files, live or replayed from a finished table."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcrest.layouts import FILE_KEY
 from loadcrest.runtime import paths
 from loadcrest.runtime.session import byte_setting, shuffle_partitions
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.store import Store
-from loadcrest.sources.database_files import ON_DISK_TYPE
-from loadcrest.sources.tables import SCHEMAS, open_csv_files, open_database_files, read_table, table_path
-from loadcrest.sources.text_pieces import PIECE_DDL
+from loadcrest.sources.tables import SCHEMAS, read_table, table_path
 
 _MOST_ROWS_PER_FILE = 200_000
-# For real folders: how to open them, the columns that their large files bring, and what makes a file new.
-_REAL_FOLDERS = {
-    "db_files": (open_database_files, f"on_disk {ON_DISK_TYPE}, problem string", [*FILE_KEY, "modified_at"]),
-    "csv_files": (open_csv_files, PIECE_DDL, [*FILE_KEY]),
-}
 
 
-def _watch(spark: SparkSession, folder: str, schema: str, batch_bytes: float) -> DataFrame:
-    most = shuffle_partitions(spark) * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max(math.ceil(min(batch_bytes, most)), 1))
-    return reader.parquet(paths.as_pattern(folder))
+def most_batch_bytes(spark: SparkSession) -> int:
+    """One input split for each shuffle partition, which bounds the work that a stop repeats."""
+    return shuffle_partitions(spark) * byte_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
-def watch_table(spark: SparkSession, folder: str, name: str, batch_bytes: float = math.inf) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``, with the declared schema of the table ``name``.
+def watch_parquet(spark: SparkSession, folder: str, schema: str, batch_bytes: float) -> DataFrame:
+    """Stream the Parquet files that arrive in ``folder``, up to ``batch_bytes`` and ``most_batch_bytes`` a batch."""
+    limit = max(math.ceil(min(batch_bytes, most_batch_bytes(spark))), 1)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(paths.as_pattern(folder))
 
-    A batch takes whole files up to ``batch_bytes``, and never more than one input split for each shuffle partition,
-    which bounds the work that a stop repeats.
-    """
-    return _watch(spark, folder, SCHEMAS[name], batch_bytes)
+
+def watch_table(spark: SparkSession, folder: str, name: str, batch_bytes: float = math.inf) -> DataFrame:
+    """``watch_parquet`` with the declared schema of the table ``name``."""
+    return watch_parquet(spark, folder, SCHEMAS[name], batch_bytes)
 
 
 def _add_arrivals(rows: DataFrame, folder: str, batches: int) -> None:
@@ -48,22 +41,15 @@ def replay_table(
     """Stream ``columns`` of a dataset's table in ``batches`` batches or more, for a backfill.
 
     A table that is a folder of files is read where it lies. A stream takes files whole and once, so a table that is
-    a single file goes through the store's ``arrivals``, to which every call adds the rows that are new. So do the
-    new files of a real folder that stands for db_files or csv_files.
+    a single file goes through the store's ``arrivals``, to which every call adds the rows that are new.
     """
     folder, schema, arrivals = table_path(source, name), SCHEMAS[name], f"{store.root}/arrivals/{name}"
     arrived = spark.read.schema(schema).parquet(paths.as_pattern(arrivals)) if paths.exists(spark, arrivals) else None
-    if name in _REAL_FOLDERS and not paths.exists(spark, folder):
-        open_files, further_columns, identity = _REAL_FOLDERS[name]
-        files = open_files(spark, source)
-        new = files.listing if arrived is None else files.listing.join(arrived, identity, "left_anti")
-        _add_arrivals(checkpoint(files.load(new)), arrivals, batches)
-        folder, schema = arrivals, f"{schema}, {further_columns}"
-    elif version := paths.file_version(spark, folder):
+    if version := paths.file_version(spark, folder):
         if not store.done(step := f"{name} {version}"):
             table = read_table(spark, source, name).select(*columns)
             new = table if arrived is None else checkpoint(table.exceptAll(arrived.select(*columns)))
             _add_arrivals(new, arrivals, batches)
             store.publish(step)
         folder = arrivals
-    return _watch(spark, folder, schema, paths.total_bytes(spark, folder) / batches).select(*columns)
+    return watch_parquet(spark, folder, schema, paths.total_bytes(spark, folder) / batches).select(*columns)

@@ -216,4 +216,5 @@ def write_dataset(folder: Path, seed: int) -> str:
         "l_linenumber": pa.array(dice.choices([None, 1, 2, 3], k=200), pa.int32()),
     }
     pq.write_table(pa.table(order_lines), folder / "lineitem.parquet")
+    write_rows(folder / "issue_files.parquet", "issue_files", database_files(dice))
     return str(folder)

@@ -4,14 +4,16 @@ import csv
 import io
 import re
 import sqlite3
+import tempfile
 from collections import Counter, defaultdict
 from contextlib import closing
 from functools import cache
+from pathlib import Path
 from typing import NamedTuple
 
 from loadcrest.layouts import METRIC_HEADERS, OUTPUT_DATABASES, PROPERTY_FIELDS
 from tests.models import scalars, semicolon
-from tests.support import quoted, read_rows
+from tests.support import make_dataset, quoted, read_rows
 
 KEYS = ("elemId", "setN", "elemType")
 
@@ -154,6 +156,50 @@ def stream_database_drop_folder(dataset):
         yield *key, len({file for file, *_ in rows}), *_maxima(rows).values()
 
 
+def _committed(main: bytes | None, log: bytes | None, folder: str) -> bytes | None:
+    """What SQLite itself makes of a database that lies beside its log."""
+    if main is None or log is None:
+        return None
+    path = Path(tempfile.mkdtemp(dir=folder), "a.db")
+    path.write_bytes(main)
+    path.with_name("a.db-wal").write_bytes(log)
+    with closing(sqlite3.connect(path)) as connection:
+        try:
+            connection.executescript("PRAGMA synchronous = OFF; PRAGMA journal_mode = DELETE")
+        except sqlite3.DatabaseError:
+            return None
+    return path.read_bytes()
+
+
+def stream_live_databases(dataset):
+    files = {(row["folder"], row["file_name"]): row for row in read_rows(dataset, "issue_files")}
+    with tempfile.TemporaryDirectory() as work:
+        for (folder, name), file in files.items():
+            if name.endswith(".db"):
+                log = files.get((folder, f"{name}-wal"), {"content": b""})
+                file["content"] = _committed(file["content"], log["content"], work)
+        committed = make_dataset(work, db_files=list(files.values()))
+        verified, results = _verified(committed), _rows_by_element(committed, False)
+    for key in verified.keys() & results.keys():
+        rows, is_shell = results[key], verified[key].get("elemType") == "2"
+        sums = (max(cells.get(f"Asw1{end}", 0) + cells.get(f"Asw2{end}", 0) for *_, cells in rows) for end in "ij")
+        yield *key, len({file for file, *_ in rows}), *_maxima(rows).values(), *(s if is_shell else None for s in sums)
+
+
+def all_cells(dataset):
+    classes = {int: "integer", float: "real", str: "text"}
+    for table in tables(dataset):
+        for place, row in enumerate(table.rows, 1):
+            for number, (column, cell) in enumerate(row.items(), 1):
+                values = (cell if isinstance(cell, kind) else None for kind in classes)
+                storage = classes.get(type(cell), "null")
+                yield table.folder, table.file, table.name, place, number, column, storage, *values
+
+
+def query_database_tables(dataset):
+    return (cell for cell in all_cells(dataset) if cell[2] in ("Beams", "Run Info"))
+
+
 def envelope_any_numeric_column(dataset):
     known = _rows_by_element(dataset, True)
     for key, rows in _rows_by_element(dataset, False).items():

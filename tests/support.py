@@ -68,6 +68,17 @@ def make_database(tables: dict[str, list], script: str = "") -> bytes:
         return connection.serialize()
 
 
+def logged_database(folder: Path, *transactions: str) -> dict[str, bytes]:
+    """A database whose main file gives element 1 the value 5, with a log of further transactions."""
+    folder.mkdir()
+    tables = {"Elements": [["elemId", "elemType"], [1, 1]], "T": [["elemId", "setN", "As1Ti"], [1, 1, 5.0]]}
+    (folder / "a.db").write_bytes(make_database(tables))
+    with closing(sqlite3.connect(folder / "a.db", isolation_level=None)) as connection:
+        for statement in ("PRAGMA journal_mode = WAL", *transactions):
+            connection.execute(statement)
+        return {name: (folder / name).read_bytes() for name in ("a.db", "a.db-wal")}
+
+
 def open_database(content: bytes) -> dict[str, list]:
     """A SQLite file's tables, each as its (name, declared type) pairs followed by its rows."""
     with closing(sqlite3.connect(":memory:")) as connection:

@@ -112,7 +112,8 @@ def test_large_databases_are_read_in_place_by_several_tasks(spark, tmp_path):
         return scan_databases(read_database_files(spark, source), real_format=repr, block_cells=50)
 
     def as_json(found):
-        return found.select(F.to_json(F.struct("*")))
+        described = (name for name in found.columns if name not in ("first_row", "rows"))
+        return block_rows(found, *described).select(F.to_json(F.struct("*")))
 
     fetched = as_json(blocks()).collect()
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4kb"}):

@@ -39,6 +39,7 @@ def test_unsafe_edits_are_found_and_safe_ones_are_not(spark, tmp_path):
         "lowered sum": {summed: edited(BAR, [1, 2, 2, None, 8.0, 0.0])},
         "emptied": {plain: ""},
         "unsolved": {"run_T.csv": as_text(COLUMNS)},
+        "noted": {"run_U.csv": as_text(["elemId", "Note", "As1Ti"], [1, "see;there", 80.0]), "run_Info.csv": "a\n;;"},
     }
     source = make_dataset(tmp_path, edit_files=as_rows({name: correct | case for name, case in cases.items()}))
     bar_demand, nothing = (50.0, "run_T.csv", 2, 1), [None] * 8
@@ -49,6 +50,7 @@ def test_unsafe_edits_are_found_and_safe_ones_are_not(spark, tmp_path):
         ("comma", plain, "too_low", 1, 2, "As1Ti", None, *bar_demand),
         ("lowered sum", summed, "too_low", 2, 3, "Asw1i", 8.0, 10.0, "run_T.csv", 4, 2),
         ("emptied", plain, "unreadable_file", *nothing),
+        ("noted", "run_U.csv", "unreadable_line", None, 2, *nothing[2:]),
         *(("unsolved", name, "no_results", *nothing) for name in (plain, summed)),
     ]
     assert_rows(edits_below_demand(spark, source), expected)

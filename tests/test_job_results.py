@@ -25,6 +25,7 @@ def test_jobs_that_look_at_their_data_before_planning_cope_with_empty_tables(spa
     jobs = [
         "build_envelope_database", "analyze_sources_resumable", "import_csv_to_databases", "metric_presence",
         "load_set_gaps", "covering_load_sets", "beam_frames", "beam_member_diagram", "stream_envelope_wide",
+        "stream_live_databases", "stream_csv_import", "merge_report_table",
     ]
     with running_checks(spark, ((empty, job) for job in jobs)) as running:
         assert all(check.result() == 0 for check in running.values())
@@ -35,5 +36,5 @@ def test_only_estimates_models_and_the_hand_over_are_tested_elsewhere():
     others = JOBS.keys() - STATEMENTS.keys() - MODELS.keys()
     assert {job for job in others if not job.startswith(("approx_", "learn_"))} == {
         "build_export_import_cycle", "envelope_changes_since_issue", "edits_below_demand",
-        "consolidate_logged_databases",
+        "consolidate_logged_databases", "follow_csv_files",
     }

@@ -1,7 +1,5 @@
 """Files larger than a byte range, and file systems on which SQLite cannot open files."""
 
-import sqlite3
-from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -18,7 +16,7 @@ from tests.expectations import JOBS, check_result
 from tests.models import scripts as script_model
 from tests.support import (
     assert_rows,
-    make_database,
+    logged_database,
     make_dataset,
     make_folder,
     open_database,
@@ -27,18 +25,6 @@ from tests.support import (
     settings,
 )
 
-TABLES = {"Elements": [["elemId", "elemType"], [1, 1]], "T": [["elemId", "setN", "As1Ti"], [1, 1, 5.0]]}
-
-
-def logged_database(folder: Path, *transactions: str) -> dict[str, bytes]:
-    """A database whose main file gives element 1 the value 5, with a log of further transactions."""
-    folder.mkdir()
-    (folder / "a.db").write_bytes(make_database(TABLES))
-    with closing(sqlite3.connect(folder / "a.db", isolation_level=None)) as connection:
-        for statement in ("PRAGMA journal_mode = WAL", *transactions):
-            connection.execute(statement)
-        return {name: (folder / name).read_bytes() for name in ("a.db", "a.db-wal")}
-
 
 def test_jobs_give_the_same_rows_when_files_come_in_pieces(spark, awkward_data, tmp_path, object_store, small_pieces):
     jobs = {
@@ -133,3 +119,17 @@ def test_logs_are_folded_into_copies_and_their_effect_is_shown(spark, tmp_path):
         Store(spark, tmp_path / "out").read("skipped").select("folder", "reason"),
         [("unfetched", "unreadable_file"), ("cut", "unreadable_file"), ("site", "log_without_database")],
     )
+
+
+def test_the_pieces_of_a_script_are_not_gathered_again(spark, tmp_path, small_pieces):
+    patched = scripts.patch_text_files(spark, make_folder(tmp_path, {"_a": b"x\r\n" * 99 + b"MARK\n"}), marker="MARK")
+    assert "collect_list" not in patched._jdf.queryExecution().executedPlan().toString()
+    assert_rows(patched, [("", "_a", "successful", 100, "x\n" * 99 + "MARK\n" + scripts.INSERT)])
+
+
+def test_discovery_describes_a_main_file_as_it_lies_beside_its_log(spark, tmp_path):
+    main, log = logged_database(tmp_path / "live", "CREATE TABLE Later AS SELECT zeroblob(9000) AS a").values()
+    files = {"a.db": main, "a.db-wal": log, "b.db": main, "b.db-wal": None}
+    source = make_dataset(tmp_path, db_files=[{"file_name": name, "content": c} for name, c in files.items()])
+    found = databases.discover_source_files(spark, source).where("status != 'other'")
+    assert_rows(found.select("status", "size_bytes", "table_count"), [("source", len(main), 2)] * 2)
