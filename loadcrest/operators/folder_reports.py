@@ -94,15 +94,15 @@ def analyze_databases(files: DataFrame, names: Conventions = STANDARD_NAMES, lis
     )
 
 
-def analyze_csv_files(files: DataFrame) -> DataFrame:
+def analyze_csv_files(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Report on result files named DB_TABLE.csv, as if imported first. Ties go to the first file name, then line."""
     unusable = (
         F.when(F.col("status") == "fixed", "standard_table")
         .when(F.col("status") != "inferred", F.col("status"))
         .when(repeats_a_name(F.col("header")), "repeated_header")
     )
-    tables = with_header(route_files(files)).withColumns({"columns": F.col("header"), "skipped": unusable})
-    usable = _with_bundles(_measured_tables(tables))
+    tables = with_header(route_files(files, names)).withColumns({"columns": F.col("header"), "skipped": unusable})
+    usable = _with_bundles(_measured_tables(tables, names))
     lines = (
         file_lines(usable, *FILE_KEY, "db_name", "table_name", "skipped", "bundles", "key_places", spread=True)
         .withColumn("texts", F.expr("if(reason IS NULL, split(record, ';'), NULL)"))

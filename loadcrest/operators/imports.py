@@ -10,21 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcrest.functions.columns import positions
+from loadcrest.functions.columns import literal, positions
 from loadcrest.functions.delimited import clean_record
 from loadcrest.functions.names import ascii_lower
 from loadcrest.functions.numbers import comparison_key, strict_number, whole_number
 from loadcrest.functions.text import line_count
-from loadcrest.layouts import (
-    BEAM_FIELDS,
-    BEAM_FILE,
-    ELEMENTS_TABLE,
-    ENVELOPE_FIELDS,
-    ENVELOPE_TABLE,
-    FILE_KEY,
-    STANDARD_TABLES,
-    Field,
-)
+from loadcrest.layouts import BEAM_FIELDS, BEAM_FILE, ENVELOPE_FIELDS, FILE_KEY, STANDARD_NAMES, Conventions, Field
 from loadcrest.operators.skew import lookup
 from loadcrest.operators.typed_fields import with_typed_fields
 from loadcrest.runtime.shared import checkpoint
@@ -38,11 +29,12 @@ _STORED_TABLE = ("folder", "db_name", "table_name")
 _MOST_COLUMNS = 2000
 
 
-def key_field() -> Column:
+def key_field(names: Conventions = STANDARD_NAMES) -> Column:
     """The elemId field of a line of a standard table: first in Elements, second in the envelope; else null."""
     table, record = F.col("table_name"), F.col("record")
     second = F.when(record.contains(";"), F.substring_index(F.substring_index(record, ";", 2), ";", -1))
-    return F.when(table == ELEMENTS_TABLE, F.substring_index(record, ";", 1)).when(table == ENVELOPE_TABLE, second)
+    first = F.substring_index(record, ";", 1)
+    return F.when(table == names.elements_table, first).when(table == names.envelope_table, second)
 
 
 def _mark_repeats(lines: DataFrame, *scopes: Sequence[str]) -> DataFrame:
@@ -60,20 +52,20 @@ def _file_scopes(files: DataFrame) -> list[Sequence[str]]:
     return [_PIECE, FILE_KEY] if has_pieces(files) else [FILE_KEY]
 
 
-def _with_table_key(lines: DataFrame) -> DataFrame:
-    keyed = lines.withColumn("key", F.when(F.col("reason").isNull(), key_field()))
+def _with_table_key(lines: DataFrame, names: Conventions) -> DataFrame:
+    keyed = lines.withColumn("key", F.when(F.col("reason").isNull(), key_field(names)))
     return keyed.withColumn("key", comparison_key(F.col("key")))
 
 
-def rejected_lines(files: DataFrame) -> DataFrame:
+def rejected_lines(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """The data lines that an import drops: 'blank', 'lost_last_field', 'field_count' or 'duplicate_key'."""
-    lines = file_lines(with_header(route_files(files).where("db_name IS NOT NULL")), *_TABLE)
-    in_doubt = F.col("table_name").isin(*STANDARD_TABLES) | F.col("reason").isNotNull()
-    marked = _mark_repeats(_with_table_key(lines.where("line_no > 1").where(in_doubt)), *_file_scopes(files))
+    lines = file_lines(with_header(route_files(files, names).where("db_name IS NOT NULL")), *_TABLE)
+    in_doubt = F.col("table_name").isin(*names.standard_tables) | F.col("reason").isNotNull()
+    marked = _mark_repeats(_with_table_key(lines.where("line_no > 1").where(in_doubt), names), *_file_scopes(files))
     return marked.where("reason IS NOT NULL").select(*FILE_KEY, "line_no", "reason", "line_text")
 
 
-def _described_tables(files: DataFrame, keep_empty_last: bool) -> DataFrame:
+def _described_tables(files: DataFrame, keep_empty_last: bool, names: Conventions) -> DataFrame:
     """Add to each file the ``columns`` that it suggests, its ``line_count``, and why it is ``skipped``, if it is."""
     header, status = F.col("header"), F.col("status")
     unusable = (
@@ -82,7 +74,7 @@ def _described_tables(files: DataFrame, keep_empty_last: bool) -> DataFrame:
         .when(F.concat_ws("", "table_name", header).contains("\0"), "nul_in_name")
         .when(repeats_a_name(header), "repeated_header")
     )
-    return with_declared_types(with_header(route_files(files), keep_empty_last), keep_empty_last).withColumns(
+    return with_declared_types(with_header(route_files(files, names), keep_empty_last), keep_empty_last).withColumns(
         {
             "skipped": F.when(status == "inferred", unusable).when(status != "fixed", status),
             "columns": F.arrays_zip(header.alias("name"), F.col("declared_types").alias("type")),
@@ -91,9 +83,10 @@ def _described_tables(files: DataFrame, keep_empty_last: bool) -> DataFrame:
     )
 
 
-def _joining_namesakes(tables: DataFrame) -> DataFrame:
+def _joining_namesakes(tables: DataFrame, names: Conventions) -> DataFrame:
     """SQLite ignores ASCII case in names, so a database's tables of one name go into the first, if equally wide."""
-    standard_widths = (F.when(F.col("table_name") == table, len(layout)) for table, layout in STANDARD_TABLES.items())
+    layouts = names.standard_tables.items()
+    standard_widths = (F.when(F.col("table_name") == table, len(layout)) for table, layout in layouts)
     own = F.struct("table_name", F.coalesce(*standard_widths, F.array_size("header")).alias("width"))
     namesakes = Window.partitionBy("folder", "db_name", ascii_lower(F.col("table_name")))
     followers = (
@@ -125,21 +118,23 @@ def _numbered_across_pieces(numbered: DataFrame) -> DataFrame:
     return shifted.withColumn("row_no", F.expr("rows_before + row_no")).drop("rows_before")
 
 
-def database_lines(files: DataFrame, keep_empty_last: bool = False, apart: bool = False) -> DataFrame:
+def database_lines(
+    files: DataFrame, keep_empty_last: bool = False, apart: bool = False, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Every line of every file, as the import into databases treats it; with ``apart``, as if each came alone.
 
     Stored lines have a null reason, their ``row_no`` and their ``record_text``, cut to the table's width. Line 1 has
     the reason why the whole file is skipped, or else 'header' and, if the file starts a table, its ``columns``.
     """
-    tables = _described_tables(files, keep_empty_last)
+    tables = _described_tables(files, keep_empty_last, names)
     if has_namesakes := not apart and _has_namesakes(files):
-        tables = _joining_namesakes(tables)
+        tables = _joining_namesakes(tables, names)
     # Pieces are shuffled before they are cut up, and the windows over one piece then find their lines in place.
     dealt = tables.repartition(*FILE_KEY, *([lines_before(files)] if has_pieces(files) else []))
     lines = file_lines(dealt, *_TABLE, "skipped", "columns", "line_count", keep_empty_last=keep_empty_last)
-    widths = " ".join(f"WHEN '{table}' THEN {len(layout)}" for table, layout in STANDARD_TABLES.items())
+    widths = " ".join(f"WHEN {literal(table)} THEN {len(layout)}" for table, layout in names.standard_tables.items())
     stored_fields = f"coalesce(substring_index(record, ';', CASE table_name {widths} END), record)"
-    slim = _with_table_key(lines).selectExpr(
+    slim = _with_table_key(lines, names).selectExpr(
         *_TABLE,
         "lines_before",
         "line_no",
@@ -156,7 +151,7 @@ def database_lines(files: DataFrame, keep_empty_last: bool = False, apart: bool
     if not (has_namesakes or has_pieces(files)):
         return numbered
     # Only a table with a key can lose lines to another piece, so the lines of all others are never shuffled.
-    numbered, has_key = checkpoint(numbered), F.col("table_name").isin(*STANDARD_TABLES).eqNullSafe(True)
+    numbered, has_key = checkpoint(numbered), F.col("table_name").isin(*names.standard_tables).eqNullSafe(True)
     keyed = checkpoint(_mark_repeats(numbered.where(has_key), _STORED_TABLE).withColumn("row_no", row_no))
     return _numbered_across_pieces(numbered.where(~has_key).unionByName(keyed))
 
@@ -169,15 +164,16 @@ def _load_by_position(files: DataFrame, lines: DataFrame, layout: Sequence[Field
     return with_typed_fields(judged.withColumn("fields", fields), layout).drop("fields")
 
 
-def standard_table_lines(files: DataFrame, table: str) -> DataFrame:
+def standard_table_lines(files: DataFrame, table: str, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Lines of the files of one standard table, typed by position whatever their header says.
 
     A line whose id is no whole number is a 'bad_key'; ``bad_fields`` names the fields that did not convert.
     """
-    chosen = route_files(files.where(F.col("file_name").endswith(f"_{table}.csv")))
-    lines = file_lines(with_header(chosen), *_TABLE).withColumn("key", F.when(F.col("reason").isNull(), key_field()))
+    chosen = route_files(files.where(F.col("file_name").endswith(f"_{table}.csv")), names)
+    key = F.when(F.col("reason").isNull(), key_field(names))
+    lines = file_lines(with_header(chosen), *_TABLE).withColumn("key", key)
     keyed = lines.withColumn("key", whole_number(F.col("key")))
-    return _load_by_position(files, keyed, STANDARD_TABLES[table], "bad_key")
+    return _load_by_position(files, keyed, names.standard_tables[table], "bad_key")
 
 
 def beam_lines(files: DataFrame) -> DataFrame:
@@ -190,17 +186,18 @@ def beam_lines(files: DataFrame) -> DataFrame:
     return _load_by_position(files, keyed, BEAM_FIELDS, "not_whole_numbers")
 
 
-def repaired_result_lines(files: DataFrame) -> DataFrame:
+def repaired_result_lines(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Lines of result files typed by header name, forgiving what spreadsheets and hand edits do to them.
 
     That is: a byte-order mark, padding, the case of names, decimal commas and an empty last field.
     """
-    chosen = route_files(files).where(F.col("table_name") != ELEMENTS_TABLE)
+    chosen = route_files(files, names).where(F.col("table_name") != names.elements_table)
     # The mark is no part of a data line, so it only has to leave the header.
     first_line = F.substring_index(file_opening(files), "\n", 1)
-    names = F.split(F.regexp_replace(ascii_lower(first_line), r"\A\ufeff", ""), ";")
-    headed = chosen.withColumn("header", F.transform(names, lambda name: F.btrim(name, F.lit(string.whitespace))))
-    placed = headed.withColumn("places", positions("header", (field.header.lower() for field in ENVELOPE_FIELDS)))
+    header = F.split(F.regexp_replace(ascii_lower(first_line), r"\A\ufeff", ""), ";")
+    headed = chosen.withColumn("header", F.transform(header, lambda name: F.btrim(name, F.lit(string.whitespace))))
+    wanted = (field.header.encode().lower().decode() for field in names.spelt(ENVELOPE_FIELDS))
+    placed = headed.withColumn("places", positions("header", wanted))
     by_name = ", ".join(f"get(written, places[{index}])" for index in range(len(ENVELOPE_FIELDS)))
     lines = (
         file_lines(placed, *FILE_KEY, "places", keep_empty_last=True, spread=True)
@@ -212,14 +209,15 @@ def repaired_result_lines(files: DataFrame) -> DataFrame:
     return typed.withColumn("reason", F.expr("coalesce(reason, if(elem_id IS NULL, 'bad_key', NULL))"))
 
 
-def inferred_files(files: DataFrame) -> DataFrame:
+def inferred_files(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """The files of tables that have no standard layout, with their ``header`` and ``declared_types``."""
-    return with_declared_types(with_header(route_files(files).where("status = 'inferred'")))
+    return with_declared_types(with_header(route_files(files, names).where("status = 'inferred'")))
 
 
-def inferred_cells(files: DataFrame) -> DataFrame:
+def inferred_cells(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """One row per field of the inferred tables: a number where column type and field allow it, else its text."""
-    tables = inferred_files(files).withColumn("skipped", F.when(repeats_a_name(F.col("header")), "repeated_header"))
+    skipped = F.when(repeats_a_name(F.col("header")), "repeated_header")
+    tables = inferred_files(files, names).withColumn("skipped", skipped)
     cells = (
         file_lines(tables, *FILE_KEY, "skipped", "header", "declared_types", spread=True)
         .selectExpr("*", "posexplode(if(reason IS NULL, split(record, ';'), NULL)) AS (place, field)")

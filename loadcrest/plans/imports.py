@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcrest import layouts
+from loadcrest.layouts import PROPERTIES, STANDARD_NAMES, Conventions
 from loadcrest.operators import csv_audits, folder_reports, imports
 from loadcrest.operators.envelopes import ENVELOPE_COLUMNS
 from loadcrest.operators.skips import skipped_items
@@ -19,18 +19,20 @@ from loadcrest.sinks.store import Store, files, replace
 from loadcrest.sources.tables import read_csv_files
 
 
-def publish_import(csv_files: DataFrame, store: Store, keep_empty_last: bool = False) -> None:
+def publish_import(
+    csv_files: DataFrame, store: Store, keep_empty_last: bool = False, names: Conventions = STANDARD_NAMES
+) -> None:
     """Publish files as the ``databases`` they describe, with their ``tables`` and ``rows`` and what was ``dropped``."""
     table = ["folder", "db_name", "table_name"]
     reason = F.col("reason")
     rows, tables, dropped = store.stage_split(
-        imports.database_lines(csv_files, keep_empty_last),
+        imports.database_lines(csv_files, keep_empty_last, names=names),
         rows=(reason.isNull(), [*table, "row_no", "line_no", "record_text"]),
         tables=((reason == "header") & F.col("columns").isNotNull(), [*table, "columns", "line_count"]),
         dropped=(reason != "header", ["folder", "file_name", "line_no", "reason", "record_text"]),
     )
     store.publish(
-        databases=files(partial(write_imported_databases, store.read(tables), store.read(rows))),
+        databases=files(partial(write_imported_databases, store.read(tables), store.read(rows), names=names)),
         tables=replace(tables),
         rows=replace(rows),
         dropped=replace(dropped),
@@ -38,7 +40,12 @@ def publish_import(csv_files: DataFrame, store: Store, keep_empty_last: bool = F
 
 
 def import_csv_to_databases(
-    spark: SparkSession, source: str, output: str | None = None, *, keep_empty_last: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    keep_empty_last: bool = False,
+    names: Conventions = STANDARD_NAMES,
 ) -> DataFrame:
     """Gather edited files back into databases: one per folder and file-name prefix, with one table per file.
 
@@ -48,7 +55,7 @@ def import_csv_to_databases(
     Publishes ``databases``, ``dropped`` (files and lines) and exactly the stored ``rows``, which it returns.
     """
     store = Store(spark, output)
-    publish_import(read_csv_files(spark, source), store, keep_empty_last)
+    publish_import(read_csv_files(spark, source), store, keep_empty_last, names)
     return store.read("rows")
 
 
@@ -66,30 +73,36 @@ def _load(lines: DataFrame, output: str | None, name: str, columns: Sequence[str
     return store.read(name)
 
 
-def import_elements_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def import_elements_csv(
+    spark: SparkSession, source: str, output: str | None = None, *, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Load edited Elements files by position into typed columns, keeping each element's first line.
 
     Publishes ``elements``, which it returns, and ``quarantine``.
     """
-    lines = imports.standard_table_lines(read_csv_files(spark, source), layouts.ELEMENTS_TABLE)
-    return _load(lines, output, "elements", ["folder", "db_name", "elem_id", *layouts.PROPERTIES, "line_no"])
+    lines = imports.standard_table_lines(read_csv_files(spark, source), names.elements_table, names)
+    return _load(lines, output, "elements", ["folder", "db_name", "elem_id", *PROPERTIES, "line_no"])
 
 
-def import_envelope_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def import_envelope_csv(
+    spark: SparkSession, source: str, output: str | None = None, *, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Load edited Enveloped Reinforcement files by position into typed columns, keeping each element's first line.
 
     Publishes ``envelope``, which it returns, and ``quarantine``.
     """
-    lines = imports.standard_table_lines(read_csv_files(spark, source), layouts.ENVELOPE_TABLE)
+    lines = imports.standard_table_lines(read_csv_files(spark, source), names.envelope_table, names)
     return _load(lines, output, "envelope", ["folder", "db_name", *ENVELOPE_COLUMNS, "line_no"])
 
 
-def import_results_repaired(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def import_results_repaired(
+    spark: SparkSession, source: str, output: str | None = None, *, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Load hand-edited result files by column name, rescuing decimal commas, empty last fields and byte-order marks.
 
     Publishes ``results``, which it returns, and ``quarantine``.
     """
-    lines = imports.repaired_result_lines(read_csv_files(spark, source))
+    lines = imports.repaired_result_lines(read_csv_files(spark, source), names)
     return _load(lines, output, "results", ["folder", "file_name", "line_no", *ENVELOPE_COLUMNS])
 
 
@@ -102,27 +115,31 @@ def load_beam_connectivity(spark: SparkSession, source: str, output: str | None
     return _load(lines, output, "links", ["folder", "elem_id", "node_i", "node_j", "line_no"])
 
 
-def import_inferred_tables(spark: SparkSession, source: str) -> DataFrame:
+def import_inferred_tables(spark: SparkSession, source: str, *, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Import files of unknown layout as cells: types come from line 2, and every field that fits is converted."""
-    return imports.inferred_cells(read_csv_files(spark, source))
+    return imports.inferred_cells(read_csv_files(spark, source), names)
 
 
-def import_rejected_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def import_rejected_lines(
+    spark: SparkSession, source: str, output: str | None = None, *, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Publish and return ``quarantine``: every line that an import would lose, with its reason."""
     store = Store(spark, output)
-    store.publish(quarantine=replace(imports.rejected_lines(read_csv_files(spark, source))))
+    store.publish(quarantine=replace(imports.rejected_lines(read_csv_files(spark, source), names)))
     return store.read("quarantine")
 
 
-def analyze_csv_results(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def analyze_csv_results(
+    spark: SparkSession, source: str, output: str | None = None, *, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Make the source report straight from edited result files, without building databases first.
 
     Publishes each folder's report as a file in ``reports``, and ``skipped``.
     """
-    analysis = checkpoint(folder_reports.analyze_csv_files(read_csv_files(spark, source)))
+    analysis = checkpoint(folder_reports.analyze_csv_files(read_csv_files(spark, source), names))
     report = folder_reports.report_entries(analysis)
     Store(spark, output).publish(
-        reports=files(partial(write_report_files, report)), skipped=replace(skipped_items(analysis))
+        reports=files(partial(write_report_files, report, names=names)), skipped=replace(skipped_items(analysis))
     )
     return report
 

@@ -13,7 +13,7 @@ from loadcrest.functions.numbers import key_number
 from loadcrest.layouts import STANDARD_NAMES, Conventions
 from loadcrest.sinks.named_files import write_sorted_lines
 from loadcrest.sinks.sqlite import column_definitions, write_databases
-from loadcrest.sources.sqlite_blocks import quote_name
+from loadcrest.sources.sqlite_ranges import quote_name
 
 
 def _standard_columns(table: Column, names: Conventions = STANDARD_NAMES) -> Column:
@@ -113,18 +113,19 @@ def write_report_databases(
     return write_databases(tables, [rows], root)
 
 
-def write_imported_databases(tables: DataFrame, rows: DataFrame, root: str) -> DataFrame:
+def write_imported_databases(tables: DataFrame, rows: DataFrame, root: str, names: Conventions) -> DataFrame:
     """Write one database per folder and ``db_name``. Standard tables get their fixed layout and key.
 
     :param tables: folder, db_name, table_name, line_count and the ``columns`` that the table's own file suggests.
     :param rows: folder, db_name, table_name, row_no and ``record_text``, the fields joined by ';'.
     """
     table, name = ["folder", "db_name || '.db' AS file_name", "table_name"], F.col("table_name")
+    columns, constraints = F.coalesce(_standard_columns(name, names), "columns"), _standard_constraints(name, names)
     defined = tables.selectExpr(*table, "columns", "line_count AS count").withColumns(
-        {"columns": F.coalesce(_standard_columns(name), "columns"), "constraints": _standard_constraints(name)}
+        {"columns": columns, "constraints": constraints}
     )
     # SQLite would read '9007199254740993.0' as a real and so as another key, hence keys go in as they were compared.
-    key_place = F.when(name == layouts.ELEMENTS_TABLE, 0).when(name == layouts.ENVELOPE_TABLE, 1)
+    key_place = F.when(name == names.elements_table, 0).when(name == names.envelope_table, 1)
     keyed = F.transform("cells", lambda cell, place: F.coalesce(F.when(place == key_place, key_number(cell)), cell))
     cells = rows.selectExpr(*table, "row_no AS position", "split(record_text, ';') AS cells")
     cells = cells.withColumn("cells", F.when(key_place.isNull(), F.col("cells")).otherwise(keyed))
