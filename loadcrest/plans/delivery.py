@@ -1,10 +1,10 @@
 """Jobs that put finished files at fixed paths, where a solver or an archive can be pointed at them.
 
-``target`` defaults to the folder ``delivered`` in the output. Each file there appears whole and is replaced by a
-rerun. Nothing else in the target is touched, so a file that a later run withholds stays as it was.
+``target`` defaults to the folder ``delivered`` in the output. Files appear there whole, and only once all have been
+copied; a rerun replaces them. Nothing else in the target is touched, so a file that a later run withholds stays.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,15 +60,18 @@ def deliver_folder_outputs(
         lambda: _publish_reports(database_files, folders, store, names),
     )
 
-    def deliver(built: str) -> DataFrame:
-        # Folders without a source, such as those of an earlier delivery inside the input, get nothing.
-        listing = lookup(store.read(built), folders, ["folder"], "left_semi")
-        return checkpoint(deliver_files(listing, store.folder(built), target))
-
-    kinds = ("databases", "report_databases", "report_files")
-    envelopes, reports, texts = concurrently(spark, *(partial(deliver, built) for built in kinds))
-    in_databases = delivered_files.database_contents(fetch_databases(envelopes.union(reports), target), names)
-    in_texts = delivered_files.report_file_contents(as_text(fetch_in_pieces(texts, target)), names)
+    built = reduce(
+        DataFrame.union,
+        (
+            store.read(kind).withColumn("origin", F.concat(F.lit(f"{store.folder(kind)}/"), "path"))
+            for kind in ("databases", "report_databases", "report_files")
+        ),
+    )
+    # Folders without a source, such as those of an earlier delivery inside the input, get nothing.
+    delivered = deliver_files(lookup(built, folders, ["folder"], "left_semi"), target)
+    is_text = F.col("file_name") == names.report_csv_file
+    in_databases = delivered_files.database_contents(fetch_databases(delivered.where(~is_text), target), names)
+    in_texts = delivered_files.report_file_contents(as_text(fetch_in_pieces(delivered.where(is_text), target)), names)
     store.publish(contents=replace(in_databases.union(in_texts)))
     return store.read("contents")
 

@@ -1,47 +1,109 @@
-"""Copying finished files to fixed paths. Like the other writers, these write when their listing is evaluated."""
+"""Delivering finished files to fixed paths, through the data source ``delivery``.
 
+Tasks copy the files into a hidden folder that the job makes inside the target. Only when all have succeeded are the
+files moved into place. Either way that folder is removed, so a failed job leaves the target's files as they were.
+"""
+
+import uuid
 from collections.abc import Iterator
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from posixpath import dirname
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.types import StructType
 
 from loadcrest.layouts import FILE_KEY
 from loadcrest.runtime import paths
-from loadcrest.runtime.session import shuffle_partitions
-from loadcrest.sinks.named_files import LISTING_DDL, OutputFolder, file_chunks
+from loadcrest.runtime.session import register_format, shuffle_partitions
+from loadcrest.runtime.shared import new_shared_path
+from loadcrest.sinks.named_files import LISTING, LISTING_DDL, file_chunks, relative_path
 from loadcrest.sources.database_files import with_on_disk
 from loadcrest.sources.sqlite_blocks import without_log_mode
 
+_TASKS_COMMITTED_AT_ONCE = 16
+
+
+@dataclass
+class _Drafts(WriterCommitMessage):
+    """Names a task's listing in the hidden folder; its n-th file is the draft ``<name>-<n>``."""
+
+    name: str
+
+
+class _Writer(DataSourceArrowWriter):
+    def __init__(self, target: str, listing: str):
+        (self._filesystem, self._top), self._listing = paths.open_in_task(target), listing
+        self._hidden = f"{self._top}/.{uuid.uuid4().hex}.partial"
+        # Tasks never make this folder, so one that outlives an abort cannot bring it back.
+        self._filesystem.create_dir(self._hidden)
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
+        name, written = uuid.uuid4().hex, []
+        rows = ([cell.as_py() for cell in row] for batch in iterator for row in zip(*batch.columns))
+        for folder, file_name, content, origin, is_database in rows:
+            chunks = file_chunks(*paths.open_in_task(origin)) if origin else [content]
+            with self._filesystem.open_output_stream(f"{self._hidden}/{name}-{len(written)}", None) as stream:
+                for place, chunk in enumerate(chunks):
+                    stream.write(without_log_mode(chunk) if is_database and not place else chunk)
+                entry = folder, file_name, relative_path(folder, file_name), stream.tell()
+            written.append(dict(zip(LISTING.names, entry)))
+        pq.write_table(pa.Table.from_pylist(written, LISTING), f"{self._hidden}/{name}", filesystem=self._filesystem)
+        return _Drafts(name)
+
+    def commit(self, messages: list[_Drafts | None]) -> None:
+        listings, listed = paths.open_in_task(self._listing)
+        listings.create_dir(listed)
+
+        def put_in_place(drafts: _Drafts) -> None:
+            with self._filesystem.open_input_file(f"{self._hidden}/{drafts.name}") as stream:
+                written = pq.ParquetFile(stream).read()
+            for number, path in enumerate(written["path"].to_pylist()):
+                self._filesystem.create_dir(dirname(f"{self._top}/{path}"))
+                self._filesystem.move(f"{self._hidden}/{drafts.name}-{number}", f"{self._top}/{path}")
+            pq.write_table(written, f"{listed}/{drafts.name}.parquet", filesystem=listings)
+
+        with ThreadPoolExecutor(_TASKS_COMMITTED_AT_ONCE) as pool:
+            list(pool.map(put_in_place, messages))
+        self._filesystem.delete_dir(self._hidden)
+
+    def abort(self, messages: list[_Drafts | None]) -> None:
+        self._filesystem.delete_dir(self._hidden)
+
+
+class Delivery(DataSource):
+    """Writes rows of folder, file_name, ``content`` or the URI of its ``origin``, and ``is_database``.
+
+    Options: the qualified ``path`` of the target, and a new folder for the ``listing`` of what was delivered.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "delivery"
 
-def _copy_files(root: str, target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    (filesystem, top), output = paths.open_in_task(root), OutputFolder(target, drafts_inside=True)
-    for batch in batches:
-        for file in batch.to_pylist():
-            with output.new_file(file["folder"], file["file_name"]) as draft:
-                output.fill(draft, file_chunks(filesystem, f"{top}/{file['path']}"))
-    yield output.listing()
+    def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
+        return _Writer(self.options["path"], self.options["listing"])
 
 
-def deliver_files(listing: DataFrame, root: str, target: str) -> DataFrame:
-    """Copy the listed files from below ``root`` to ``target/folder/file_name``, and return their listing there."""
-    spark = listing.sparkSession
-    copy = partial(_copy_files, paths.qualify(spark, root), paths.qualify(spark, target))
-    return listing.repartition(shuffle_partitions(spark), *FILE_KEY).mapInArrow(copy, LISTING_DDL)
+def _deliver(files: DataFrame, target: str) -> DataFrame:
+    spark = files.sparkSession
+    listing = paths.qualify(spark, new_shared_path(spark, "delivered"))
+    writer = files.toDF(*FILE_KEY, "content", "origin", "is_database").write.format(register_format(spark, Delivery))
+    writer.option("listing", listing).mode("append").save(paths.qualify(spark, target))
+    return spark.read.schema(LISTING_DDL).parquet(paths.as_pattern(listing))
 
 
-def _copy_databases(target: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    output = OutputFolder(target, drafts_inside=True)
-    for batch in batches:
-        for folder, file_name, content, location in ((cell.as_py() for cell in row) for row in zip(*batch.columns)):
-            chunks = enumerate(file_chunks(arrow_fs.LocalFileSystem(), location) if location else [content])
-            with output.new_file(folder, file_name) as draft:
-                output.fill(draft, (chunk if place else without_log_mode(chunk) for place, chunk in chunks))
-    yield output.listing()
+def deliver_files(listing: DataFrame, target: str) -> DataFrame:
+    """Copy files from the URI of their ``origin`` to ``target/folder/file_name``, and return their listing there."""
+    dealt = listing.repartition(shuffle_partitions(listing.sparkSession), *FILE_KEY)
+    return _deliver(dealt.select(*FILE_KEY, F.lit(None).cast("binary"), "origin", F.lit(False)), target)
 
 
 def deliver_databases(files: DataFrame, target: str) -> DataFrame:
     """Write loaded databases to ``target/folder/file_name`` as files that need no log, and return the listing."""
-    chosen = with_on_disk(files).select(*FILE_KEY, "content", "on_disk.location")
-    return chosen.mapInArrow(partial(_copy_databases, paths.qualify(files.sparkSession, target)), LISTING_DDL)
+    origin = F.concat(F.lit("file:"), "on_disk.location")
+    return _deliver(with_on_disk(files).select(*FILE_KEY, "content", origin, F.lit(True)), target)

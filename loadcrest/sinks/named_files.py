@@ -30,7 +30,7 @@ from loadcrest.runtime import paths
 from loadcrest.runtime.session import shuffle_partitions
 
 LISTING_DDL = "folder string, file_name string, path string, size_bytes bigint"
-_LISTING = pa.schema({"folder": "string", "file_name": "string", "path": "string", "size_bytes": "int64"})
+LISTING = pa.schema({"folder": "string", "file_name": "string", "path": "string", "size_bytes": "int64"})
 _CHUNK_BYTES = 8 << 20
 _LONGEST_NAME_BYTES = 255
 
@@ -41,7 +41,7 @@ def _legal(name: str, kind: str) -> str:
     return name
 
 
-def _relative_path(folder: str, file_name: str) -> str:
+def relative_path(folder: str, file_name: str) -> str:
     """Where a file goes. Names that no file system takes, or that would leave the output, get a stand-in."""
     folders = [_legal(name, "folder") for name in folder.split("/")] if folder else []
     return "/".join([*folders, _legal(file_name, "file")])
@@ -55,21 +55,18 @@ def file_chunks(filesystem: arrow_fs.FileSystem, path: str) -> Iterator[bytes]:
 
 
 class OutputFolder:
-    """One task's access to the output folder, and its record of what it wrote.
+    """One task's access to the output folder, and its record of what it wrote."""
 
-    ``drafts_inside`` hides drafts in the folder itself, for a folder whose parent is not the job's to write to.
-    """
-
-    def __init__(self, root: str, drafts_inside: bool = False):
+    def __init__(self, root: str):
         self.filesystem, self._top = paths.open_in_task(root)
-        self._draft = f"{self._top}{'/' if drafts_inside else ''}.{uuid.uuid4().hex}.partial"
+        self._draft = f"{self._top}.{uuid.uuid4().hex}.partial"
         self._last_parent = None
         self._written = []
 
     @contextmanager
     def new_file(self, folder: str, file_name: str) -> Iterator[str]:
         """Give a draft path to write to, and put the file in its place once it is complete."""
-        path = _relative_path(folder, file_name)
+        path = relative_path(folder, file_name)
         target = f"{self._top}/{path}"
         parent = target.rpartition("/")[0]
         if parent != self._last_parent:
@@ -78,7 +75,7 @@ class OutputFolder:
         yield self._draft
         size = self.filesystem.get_file_info(self._draft).size
         self.filesystem.move(self._draft, target)
-        self._written.append(dict(zip(_LISTING.names, (folder, file_name, path, size))))
+        self._written.append(dict(zip(LISTING.names, (folder, file_name, path, size))))
 
     def fill(self, draft: str, chunks: Iterable[bytes]) -> None:
         """Write bytes to a draft path."""
@@ -88,7 +85,7 @@ class OutputFolder:
 
     def listing(self) -> pa.RecordBatch:
         """The files written so far."""
-        return pa.RecordBatch.from_pylist(self._written, schema=_LISTING)
+        return pa.RecordBatch.from_pylist(self._written, schema=LISTING)
 
 
 def _pack_runs(

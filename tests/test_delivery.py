@@ -4,8 +4,11 @@ import pytest
 
 from loadcrest.cli import main
 from loadcrest.layouts import Conventions
+from loadcrest.plans import databases, imports
 from loadcrest.plans.delivery import deliver_folder_outputs
-from tests.support import assert_rows, make_database, make_folder, open_database
+from loadcrest.sinks.copies import deliver_files
+from loadcrest.sinks.store import Store
+from tests.support import assert_rows, make_database, make_folder, open_database, published_files
 
 REPORT = "Enveloped_Reinforcement_Analysis"
 
@@ -55,3 +58,35 @@ def test_unusable_conventions_are_refused(spark, small_data):
     for names in (Conventions(envelope_file="Envelope.sqlite"), Conventions(shear_pairs=("Asw1i+Other",))):
         with pytest.raises(ValueError, match="unlike"):
             deliver_folder_outputs(spark, small_data, names=names)
+
+
+def test_a_failed_delivery_leaves_neither_a_draft_nor_a_changed_file(spark, tmp_path):
+    source = make_folder(tmp_path / "built", {f"{number}.csv": b"new" for number in range(20)})
+    target = make_folder(tmp_path / "to", {"site/0.csv": b"old"})
+    origin = f"'file:{source}/' || file_name AS origin"
+    listing = spark.range(21).selectExpr("'site' AS folder", "id || '.csv' AS file_name", origin)
+    with pytest.raises(Exception, match="20.csv"):
+        deliver_files(listing, target)
+    assert [path.name for path in (tmp_path / "to").rglob("*")] == ["site", "0.csv"]
+    assert (tmp_path / "to/site/0.csv").read_bytes() == b"old"
+
+
+def test_landing_resuming_and_importing_take_another_solvers_names(spark, tmp_path):
+    names = Conventions("bar", "case", "kind", "Parts", "Peaks", envelope_file="max.db", shell_type="7")
+    run = make_database({"Parts": [["bar", "kind"], [1, 7]], "T": [["bar", "case", "Asw1i", "Asw2i"], [1, 4, 8, 1]]})
+    edits = {"a_Parts.csv": b"bar;kind\n1;7\n01;8\n", "a_Loads.csv": b"bar;case;As1Ti\n1;4;2.5\n"}
+    source, store = make_folder(tmp_path / "in", {"run.db": run, "max.db": run} | edits), Store(spark, tmp_path / "out")
+    checks = [
+        (databases.land_database_rows, ["elem_id", "set_n", "asw1i"], [(1, 4, 8)]),
+        (databases.analyze_sources_resumable, ["max_value", "source_db"], [(8, "run.db"), (1, "run.db")]),
+        (databases.build_summed_envelope_database, ["elem_type", "asw1i", "asw2i"], [(7, 9, 0)]),
+        (imports.import_elements_csv, ["elem_id", "elem_type"], [(1, 7)]),
+        (imports.import_rejected_lines, ["line_no", "reason"], [(3, "duplicate_key")]),
+        (imports.import_results_repaired, ["elem_id", "set_n", "as1ti"], [(1, 4, 2.5)]),
+        (imports.analyze_csv_results, ["element_id", "max_value", "source_set_n"], [(1, 2.5, 4)]),
+    ]
+    for job, columns, expected in checks:
+        assert_rows(job(spark, source, names=names).select(*columns), expected)
+    imports.import_csv_to_databases(spark, source, store.root, names=names)
+    header, *rows = open_database(published_files(store, "databases")["a.db"])["Parts"]
+    assert header[:2] == [("bar", "INT"), ("kind", "INT")] and [row[:2] for row in rows] == [(1, 7)]
