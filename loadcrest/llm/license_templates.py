@@ -1,14 +1,15 @@
 """The licence notices that a scan looks for by default."""
 
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice's wording. A match must hold all ``key_words``, which tell it from the notices of similar licences."""
+    """A notice's wording. A match must hold each of its ``names`` word for word, as one word may be a restriction."""
 
     license: str
     text: str
-    key_words: str = ""
+    names: tuple[str, ...] = ()
 
 
 # One-line notices are one of these openings followed by a licence's name.
@@ -16,26 +17,49 @@ _OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available
 
 # SPDX identifiers, without a version where the name gives none, with their usual names.
 _NAMES = (
-    Template("0BSD", "the Zero-Clause BSD License", "zero bsd"),
-    Template("Apache", "the Apache License", "apache"),
-    Template("Apache-2.0", "the Apache License, Version 2.0", "apache 2"),
-    Template("BSD", "the BSD License", "bsd"),
-    Template("BSD-2-Clause", "the BSD 2-Clause License", "bsd 2"),
-    Template("BSD-3-Clause", "the BSD 3-Clause License", "bsd 3"),
-    Template("BSL-1.0", "the Boost Software License, Version 1.0", "boost"),
-    Template("CC0-1.0", "CC0 1.0", "cc0"),
-    Template("ISC", "the ISC License", "isc"),
-    Template("MIT", "the MIT License", "mit"),
-    Template("MPL-2.0", "the Mozilla Public License, Version 2.0", "mozilla 2"),
+    ("0BSD", "the Zero-Clause BSD License"),
+    ("Apache", "the Apache License"),
+    ("Apache-2.0", "the Apache License 2.0"),
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("Apache-2.0", "the Apache 2.0 License"),
+    ("BSD", "the BSD License"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("BSD-4-Clause", "the BSD 4-Clause License"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0"),
+    ("CC0-1.0", "CC0 1.0"),
+    ("ISC", "the ISC License"),
+    ("MIT", "the MIT License"),
+    ("MIT-0", "the MIT No Attribution License"),
+    ("MPL-2.0", "the Mozilla Public License 2.0"),
+    ("MPL-2.0", "the Mozilla Public License, Version 2.0"),
+    ("Unlicense", "the Unlicense"),
 )
+# The GNU licences, with the date that follows each version in the title of its full text.
 _GNU_LICENSES = (
-    ("AGPL", "Affero General", ("3",)),
-    ("GPL", "General", ("2", "3")),
-    ("LGPL", "Lesser General", ("2.1", "3")),
+    ("AGPL", "Affero General", {"3": "19 November 2007"}),
+    ("GPL", "General", {"1": "February 1989", "2": "June 1991", "3": "29 June 2007"}),
+    ("LGPL", "Library General", {"2": "June 1991"}),
+    ("LGPL", "Lesser General", {"2.1": "February 1999", "3": "29 June 2007"}),
 )
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+# The Creative Commons terms in their official and their common spellings.
+_COMMONS_TERMS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "SA": ("ShareAlike", "Share Alike"),
+}
 _COMMONS_LICENSES = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
-_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# How the full texts of other licences begin.
+_TITLES = (
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+)
 
 # The paragraphs that the licences themselves prescribe for the top of a file.
 _GNU_HEADER = (
@@ -56,14 +80,14 @@ _HEADERS = (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
-        "apache",
+        ("Apache License, Version 2.0",),
     ),
     Template("BSD-2-Clause", _BSD_CLAUSES),
     Template(
         "BSD-3-Clause",
         f"{_BSD_CLAUSES} 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
         "endorse or promote products derived from this software without specific prior written permission.",
-        "endorse",
+        ("endorse",),
     ),
     Template(
         "ISC",
@@ -82,26 +106,36 @@ _HEADERS = (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at",
-        "mozilla",
+        ("Mozilla Public License",),
     ),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
 
 def _standard_templates() -> tuple[Template, ...]:
-    names, headers = list(_NAMES), list(_HEADERS)
+    names, titles, headers = list(_NAMES), list(_TITLES), list(_HEADERS)
+    tags = [code for code, _ in _NAMES if code not in ("Apache", "BSD")]
     for code, kind, versions in _GNU_LICENSES:
-        names.append(Template(code, f"the GNU {kind} Public License", f"GNU {kind}"))
-        for version in versions:
-            versioned, key_words = f"{code}-{float(version)}", f"GNU {kind} {version}"
-            names.append(Template(versioned, f"the GNU {kind} Public License, version {version}", key_words))
-            headers.append(Template(versioned, _GNU_HEADER.format(kind=kind, version=version), key_words))
-    for terms in _COMMONS_LICENSES:
-        spelled = "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
-        for version in _COMMONS_VERSIONS:
-            for name in (f"CC {terms} {version}", f"Creative Commons {spelled} {version}"):
-                names.append(Template(f"CC-{terms}-{version}", name, name))
-    return (*headers, *(name._replace(text=f"{opening} {name.text}") for name in names for opening in _OPENINGS))
+        name = f"GNU {kind} Public License"
+        names.append((code, f"the {name}"))
+        for version, date in versions.items():
+            versioned, header = f"{code}-{float(version)}", _GNU_HEADER.format(kind=kind, version=version)
+            names += [(versioned, f"the {name}, version {version}"), (versioned, f"the {name} v{version}")]
+            titles.append((versioned, f"{name} Version {version}, {date}"))
+            headers.append(Template(versioned, header, (name, f"version {version}")))
+            tags += [versioned, f"{versioned}-only", f"{versioned}-or-later"]
+    for terms, version in product(_COMMONS_LICENSES, _COMMONS_VERSIONS):
+        code, spellings = f"CC-{terms}-{version}", product(*map(_COMMONS_TERMS.get, terms.split("-")))
+        names.append((code, f"CC {terms} {version}"))
+        titles += [(code, f"Creative Commons {'-'.join(spelt)} {version}") for spelt in spellings]
+        tags.append(code)
+    titles += [(code, f"SPDX-License-Identifier: {code}") for code in dict.fromkeys(tags)]
+    lines = product(names, _OPENINGS)
+    return (
+        *headers,
+        *(Template(code, f"{opening} {name}", (name.removeprefix("the "),)) for (code, name), opening in lines),
+        *(Template(code, title, (title,)) for code, title in titles),
+    )
 
 
 TEMPLATES = _standard_templates()

@@ -1,5 +1,6 @@
 """Finding licence notices: winnowed fingerprints propose templates, and a banded alignment measures each proposal."""
 
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from loadcrest.llm.words import Words
 GRAM_WORDS = 3
 WINDOW = 3
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+# What follows a name that is only the start of a longer one, such as BSD-3-Clause-No-Nuclear-License.
+_NAME_GOES_ON = re.compile(r"-\w")
 _FINDING = pa.schema(
     {"doc_id": pa.int64(), "license": pa.string(), "coverage": pa.float64()}
     | {"start": pa.int64(), "end": pa.int64(), "notice": pa.string()}
@@ -32,6 +35,10 @@ class Alignment(NamedTuple):
     start: int
     stop: int
 
+    def coverage(self, template_words: int) -> float:
+        """The matched share of the template or, if inserted words make that longer, of the text's stretch."""
+        return self.matched / max(template_words, self.stop - self.start)
+
 
 def winnow(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """The places of the fingerprints: the least of every ``window`` neighbouring hashes, the rightmost of equals."""
@@ -57,13 +64,17 @@ def align(template: Sequence[int], words: Sequence[int], diagonal: int, band: in
     return best
 
 
+def _holds(words: list[int], name: list[int]) -> bool:
+    return any(words[place : place + len(name)] == name for place, word in enumerate(words) if word == name[0])
+
+
 class _Scanner:
     """The templates' words, and an inverted index from each fingerprint to its templates and places in them."""
 
     def __init__(self, templates: Sequence[tuple], least_coverage: float, band: int):
         self._templates = [Template(*template) for template in templates]
         self._least_coverage, self._band = least_coverage, band
-        self._key_words = [set(Words([template.key_words]).hashes.tolist()) for template in self._templates]
+        self._names = [[Words([name]).hashes.tolist() for name in template.names] for template in self._templates]
         self._words: list[list[int]] = []
         self._postings: dict[int, list[tuple[int, int]]] = {}
         for number, template in enumerate(self._templates):
@@ -75,16 +86,17 @@ class _Scanner:
         self._index = HashIndex(np.array(list(self._postings), np.uint64))
 
     def _confirmed(self, words: np.ndarray, number: int, diagonal: int) -> Alignment | None:
-        template, key_words = self._words[number], self._key_words[number]
+        template, names = self._words[number], self._names[number]
         # Within half a template's length, the band cannot reach the same notice standing next to this one.
         band = min(self._band, len(template) // 2)
         low = max(diagonal - band, 0)
         nearby = words[low : diagonal + len(template) + band].tolist()
         present, needed = set(nearby), self._least_coverage * len(template)
-        if not key_words <= present or sum(word in present for word in template) < needed:
+        if sum(word in present for word in template) < needed or not all(_holds(nearby, name) for name in names):
             return None
         found = align(template, nearby, diagonal - low, band)
-        if found.matched < needed or not key_words.issubset(nearby[found.start : found.stop]):
+        is_named = all(_holds(nearby[found.start : found.stop], name) for name in names)
+        if not is_named or found.coverage(len(template)) < self._least_coverage:
             return None
         return found._replace(start=low + found.start, stop=low + found.stop)
 
@@ -112,14 +124,14 @@ class _Scanner:
         findings = []
         for row, doc_id in enumerate(rows["doc_id"].to_pylist()):
             own = slice(words.offsets[row], words.offsets[row + 1])
-            notices = list(self._notices(words.hashes[own], proposals[row]))
-            for number, found in notices:
+            notices = []
+            for number, found in self._notices(words.hashes[own], proposals[row]):
                 start = words.starts[own][found.start] - words.text_starts[row]
                 end = words.ends[own][found.stop - 1] - words.text_starts[row]
-                coverage = found.matched / len(self._words[number])
-                findings.append((doc_id, self._templates[number].license, coverage, start, end, texts[row][start:end]))
-            if not notices:
-                findings.append((doc_id, None, None, None, None, None))
+                code, coverage = self._templates[number].license, found.coverage(len(self._words[number]))
+                if not (self._names[number] and _NAME_GOES_ON.match(texts[row], end)):
+                    notices.append((doc_id, code, coverage, start, end, texts[row][start:end]))
+            findings += notices or [(doc_id, None, None, None, None, None)]
         return pa.record_batch([list(column) for column in zip(*findings)], _FINDING)
 
 
@@ -138,7 +150,8 @@ def scan_licenses(
     template. Rows with a null or repeated id are scanned like any other. An empty table stays empty. Other columns
     are ignored.
 
-    :param least_coverage: the share of a template's words that a notice must have, in their order.
+    :param least_coverage: the share of a template's words that a notice must have, in their order, and of a
+        notice's words that must be the template's. A licence's name tolerates no edit at all.
     :param band: by how many words insertions and deletions may shift a notice against its template.
     :returns: ``doc_id``, ``license``, ``coverage``, and the ``notice`` with its span in characters from 0,
         ``start`` up to ``end``.

@@ -59,6 +59,40 @@ def test_edits_lower_the_coverage_and_spans_count_characters(spark):
     )
 
 
+def test_a_restriction_in_a_name_is_never_skipped(spark):
+    notices = {
+        "Licensed under Creative Commons Attribution-NoDerivs 3.0": "CC-BY-ND-3.0",
+        "This work is licensed under a Creative Commons Attribution Non-Commercial 4.0 License": "CC-BY-NC-4.0",
+        "Creative Commons Attribution-Share Alike 3.0": "CC-BY-SA-3.0",
+        "Released under Creative Commons Attribution-NonCommercial-NoDerivs 3.0": "CC-BY-NC-ND-3.0",
+        "Licensed under the GNU Library General Public License, version 2": "LGPL-2.0",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0-or-later",
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n": "CC0-1.0",
+        "  GNU LESSER GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n": "LGPL-3.0",
+        # These two restrictions are made up, so no template knows them.
+        "Licensed under Creative Commons Attribution-NoTraining 4.0": None,
+        "SPDX-License-Identifier: BSD-3-Clause-No-Training": None,
+    }
+    assert_rows(scan_licenses(documents(spark, notices)).select("doc_id", "license"), enumerate(notices.values()))
+
+
+def test_edited_notices_get_the_licence_that_aligning_all_templates_gives(spark):
+    def words_of(text: str) -> list[str]:
+        return re.findall(r"[^\W_]+", text.lower())
+
+    chance, texts, expected = random.Random(5), [], []
+    for number, template in enumerate(t for t in TEMPLATES if len(words_of(t.text)) > 25):
+        words, named = words_of(template.text), words_of(" ".join(template.names))
+        changed, extended = chance.sample([n for n, word in enumerate(words[:-3]) if n > 2 and word not in named], 2)
+        words[changed], words[extended] = "changed", f"{words[extended]} inserted"
+        texts.append(text := " ".join([*made_up_words(number, 9), *words, *made_up_words(-number, 9)]))
+        possible = [t for t in TEMPLATES if all(f" {' '.join(words_of(name))} " in text for name in t.names)]
+        best = max(possible, key=lambda t: (full_alignment_score(words_of(t.text), text.split()), -len(t.text)))
+        expected.append((number, best.license, (len(words) - 1) / (len(words) + 1)))
+    assert_rows(scan_licenses(documents(spark, texts)).select("doc_id", "license", "coverage"), expected)
+
+
 def test_neighbouring_notices_are_each_found_and_lookalikes_are_not(spark):
     texts = ["All rights reserved. " * 3 + "// released under\n// the MIT license", "Released under the Foo License."]
     assert_rows(
