@@ -3,9 +3,9 @@
 import heapq
 import math
 from collections.abc import Iterator, Sequence
-from operator import itemgetter
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from loadcrest.llm.tokenizing import load_tokenizer, token_runs
 from loadcrest.runtime.session import shuffle_partitions
 
 PART_DOCUMENTS = 1024
+MOST_PADDING = 0.03
 # The most windows that are balanced against each other at once, which bounds a task's memory.
 _RUN_WINDOWS = 1024
 _PIECE = pa.schema(
@@ -24,6 +25,12 @@ _PIECE = pa.schema(
 )
 
 
+class _Piece(NamedTuple):
+    doc: int
+    start: int
+    length: int
+
+
 def difference(sizes: Sequence[int], windows: int) -> list[tuple[int, list[int]]]:
     """Deal items into at most ``windows`` windows of near-equal load: each load with its items, lightest first.
 
@@ -54,13 +61,38 @@ def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
         windows += math.ceil(overflow / capacity)
 
 
-def _windows_of_pieces(token_ids: Sequence[np.ndarray], capacity: int) -> list[list[tuple[int, int]]]:
-    """Each window's pieces as (document, start). A piece that fills a window needs no company."""
-    pieces = [(doc, start) for doc, ids in enumerate(token_ids) for start in range(0, len(ids), capacity)]
-    full = [[(doc, start)] for doc, start in pieces if len(token_ids[doc]) - start >= capacity]
-    rests = [(doc, start) for doc, start in pieces if len(token_ids[doc]) - start < capacity]
-    shared = fill_windows([len(token_ids[doc]) - start for doc, start in rests], capacity)
-    return full + [[rests[item] for item in sorted(items)] for items in shared]
+def _cut(piece: _Piece, size: int) -> list[_Piece]:
+    end = piece.start + piece.length
+    return [_Piece(piece.doc, start, min(size, end - start)) for start in range(piece.start, end, size)]
+
+
+def _cut_to_fit(windows: list[list[_Piece]], count: int, least_gap: int) -> list[_Piece]:
+    """All pieces of ``windows``, which end with the fullest ``count``. The others' are cut to the gaps of these."""
+    loads = [sum(piece.length for piece in window) for window in windows]
+    gap = max(math.ceil(sum(loads) / count) - loads[-1 - count // 2], least_gap)
+    spare, kept = ([piece for window in part for piece in window] for part in (windows[:-count], windows[-count:]))
+    if all(piece.length <= gap for piece in spare):
+        *others, longest = sorted(spare + kept, key=attrgetter("length"))
+        return others + _cut(longest, math.ceil(longest.length / 2))
+    return kept + [part for piece in spare for part in _cut(piece, gap)]
+
+
+def pack_lengths(lengths: Sequence[int], capacity: int, most_padding: float = MOST_PADDING) -> list[list[_Piece]]:
+    """Each window's pieces, for documents of these lengths. A piece that fills a window needs no company.
+
+    Where whole pieces would leave more than ``most_padding``, some are cut further and all are differenced again.
+    """
+    pieces = [piece for doc, length in enumerate(lengths) for piece in _cut(_Piece(doc, 0, length), capacity)]
+    full, rests = [[p] for p in pieces if p.length == capacity], [p for p in pieces if p.length < capacity]
+
+    def windows_at(padding: float) -> int:
+        return math.ceil(sum(lengths) / capacity / (1 - padding)) - len(full)
+
+    while True:
+        shared = [[rests[item] for item in sorted(own)] for own in fill_windows([p.length for p in rests], capacity)]
+        if len(shared) <= windows_at(most_padding):
+            return full + shared
+        rests = sorted(_cut_to_fit(shared, windows_at(most_padding / 2), math.ceil(capacity * most_padding / 2)))
 
 
 def pack_documents(
@@ -69,12 +101,14 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     part_documents: int = PART_DOCUMENTS,
+    most_padding: float = MOST_PADDING,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Encode every text, close it with ``end_id``, and pack all ids into sequences of at most ``capacity``.
 
-    A document is cut only if it is longer than a sequence, and then at multiples of ``capacity``. Documents are
+    A document that is longer than a sequence is cut at multiples of ``capacity``. Others are cut only as far as it
+    takes to keep a part's padding to the share ``most_padding``, rounded up to whole sequences. Documents are
     dealt by hash into parts of about ``part_documents``, which are packed independently after one shuffle. So
     sources and copies are mixed, and the result does not depend on how the input is partitioned.
 
@@ -84,8 +118,8 @@ def pack_documents(
     :returns: one row per piece: ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens`` ids,
         ``sequence_id`` (unique, not consecutive), ``offset`` there, and the ``ids`` as 32-bit little-endian binary.
     """
-    if capacity < 1:
-        raise ValueError("capacity must be at least 1")
+    if capacity < 1 or not 0 < most_padding < 1:
+        raise ValueError("capacity must be at least 1, and most_padding between 0 and 1")
     spark = docs.sparkSession
     tokenizer = load_tokenizer(spark, tokenizer_path)
     texts = id_and_text(docs, id_column, text_column)
@@ -97,10 +131,10 @@ def pack_documents(
             if part != current:
                 current = sequence_id = part
             rows = []
-            for window in _windows_of_pieces(token_ids, capacity):
+            for window in pack_lengths(list(map(len, token_ids)), capacity, most_padding):
                 offset = 0
-                for doc, start in window:
-                    ids, piece = token_ids[doc], token_ids[doc][start : start + capacity]
+                for doc, start, length in window:
+                    ids, piece = token_ids[doc], token_ids[doc][start : start + length]
                     rows.append((doc_ids[doc], start, len(piece), len(ids), sequence_id, offset, piece.tobytes()))
                     offset += len(piece)
                 sequence_id += parts
@@ -112,7 +146,11 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
-    """The pieces of ``pack_documents`` as whole sequences: ``sequence_id``, ``piece_lengths`` and padded ``ids``."""
+    """The pieces of ``pack_documents`` as whole sequences: ``sequence_id``, ``piece_lengths`` and padded ``ids``.
+
+    A sequence gathers at most ``capacity`` ids, however long or often repeated a document is. No pieces give no
+    sequences, and other columns are ignored.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, piece: F.concat(ids, piece))
     padded = F.rpad(joined, 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))

@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from loadcrest.llm.packing import difference, fill_windows, pack_documents, padded_sequences
+from loadcrest.llm.packing import difference, fill_windows, pack_documents, pack_lengths, padded_sequences
 from loadcrest.llm.queries import packed_piece_digests
 from loadcrest.llm.tokenizing import ID_TYPE
 from tests.llm.corpus import ODD_TEXTS, documents, frame, made_up_words, with_clashing_columns
@@ -52,6 +54,30 @@ def test_the_window_count_rises_only_when_capacity_is_exceeded():
     assert fill_windows([], 10) == []
 
 
+def assert_cut_whole(windows: list[list[tuple]], lengths: list[int], capacity: int) -> None:
+    reached = [0] * len(lengths)
+    for doc, start, length in sorted(piece for window in windows for piece in window):
+        assert start == reached[doc] and length > 0
+        reached[doc] += length
+    assert reached == lengths and all(sum(length for *_, length in window) <= capacity for window in windows)
+
+
+@pytest.mark.parametrize("spread", [0, 100])
+@pytest.mark.parametrize("length", [900, 1400, 2100, 3000, 3800, 6200])
+def test_padding_does_not_depend_on_the_mix_of_lengths(length, spread):
+    lengths = [length + random.Random(n).randint(-spread, spread) for n in range(200)]
+    windows = pack_lengths(lengths, 4096)
+    assert_cut_whole(windows, lengths, 4096)
+    assert sum(lengths) > 0.95 * 4096 * len(windows) and sum(map(len, windows)) < 3 * len(lengths)
+
+
+@given(st.lists(st.integers(1, 70), max_size=40), st.integers(1, 50))
+def test_any_lengths_are_packed_whole_within_the_padding(lengths, capacity):
+    windows = pack_lengths(lengths, capacity)
+    assert_cut_whole(windows, lengths, capacity)
+    assert (len(windows) - 1) * capacity * 0.97 <= sum(lengths)
+
+
 def test_the_sample_is_packed_whole_with_little_padding(spark, sample_data, sample_texts, library_ids):
     pieces = packed_piece_digests(spark, sample_data).collect()
     expected = set()
@@ -65,20 +91,21 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, sample_data, samp
 
 
 def test_odd_rows_come_back_from_padded_sequences(spark, word_tokenizer, library_ids):
-    given = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "a " * 31), (51, "a " * 32), (60, "again"), (60, "again")]
-    docs = with_clashing_columns(frame(spark, given, "doc_id long, text string"))
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "a " * 31), (51, "a " * 32), (60, "again"), (60, "again")]
+    docs = with_clashing_columns(frame(spark, rows, "doc_id long, text string"))
     packed = pack_documents(docs, word_tokenizer, end_id=2, capacity=32, part_documents=8)
     pieces, sequences = packed.collect(), {row[0]: row.ids for row in padded_sequences(packed, 9, 32).collect()}
     for sequence_id, length in sequence_lengths(pieces, 32).items():
         assert np.frombuffer(sequences[sequence_id], ID_TYPE)[length:].tolist() == [9] * (32 - length)
 
     expected = Counter()
-    for doc_id, text in given:
+    for doc_id, text in rows:
         ids = np.array([*library_ids(text), 2], ID_TYPE)
         expected.update((doc_id, start, ids[start : start + 32].tobytes()) for start in range(0, len(ids), 32))
     found = ((p.doc_id, p.start, sequences[p.sequence_id][4 * p.offset : 4 * (p.offset + p.length)]) for p in pieces)
     assert Counter(found) == expected
-    assert pack_documents(documents(spark, []), word_tokenizer, end_id=2).isEmpty()
+    nothing = pack_documents(documents(spark, []), word_tokenizer, end_id=2)
+    assert nothing.isEmpty() and padded_sequences(nothing, 9).isEmpty()
 
 
 def test_partitions_and_batches_do_not_change_the_result(spark, word_tokenizer):
