@@ -24,6 +24,7 @@ from loadcrest.runtime.shared import checkpoint
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 4000
+LEAST_ROWS = 20
 # ISO 639-1 codes by language family. A language that is not listed is a family of its own.
 FAMILIES = {
     "baltic": ("lt", "lv"),
@@ -146,6 +147,7 @@ def train_language_model(
     docs: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
     families: Mapping[str, Sequence[str]] = FAMILIES,
+    least_rows: int = LEAST_ROWS,
     id_column: str = "doc_id",
     text_column: str = "text",
     language_column: str = "lang",
@@ -153,11 +155,12 @@ def train_language_model(
     """Fit all machines side by side, one task each, on at most ``sample_rows`` texts, equally many per language.
 
     Allow some hundred rows for each language. Rows with a null id or language and texts without a letter teach
-    nothing, and repeated rows count once. If no row is left, the model knows no language.
+    nothing, and repeated rows count once. If no row is left, the model knows no language. Any number of stray codes
+    may occur: one with fewer than ``least_rows`` rows is not learned if another language has that many times more.
     """
     language = F.col(identifier(language_column)).cast("string")
     labelled = id_and_text(docs, id_column, text_column, label=language)
-    sample = with_texts(balanced_sample(labelled, sample_rows), labelled, ["doc_id", "label"])
+    sample = with_texts(balanced_sample(labelled, sample_rows, least_rows), labelled, ["doc_id", "label"])
     sample = checkpoint(sample.where(F.col("text").rlike(r"\p{L}")))
 
     family_of = {code: family for family, codes in families.items() for code in codes}

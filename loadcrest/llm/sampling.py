@@ -1,30 +1,40 @@
 """Bounded training samples that do not depend on how the rows are partitioned."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most label values that a classifier may have. It bounds the tables that are broadcast here.
-MOST_LABELS = 1000
+
+def fair_shares(totals: Sequence[int], budget: int) -> list[int]:
+    """Equal shares of a budget for descending ``totals``, with what the small ones leave handed to the others."""
+    shares = []
+    for waiting, total in zip(range(len(totals), 0, -1), reversed(totals)):
+        shares.append(min(total, budget // waiting))
+        budget -= shares[-1]
+    return shares[::-1]
 
 
-def balanced_sample(rows: DataFrame, sample_rows: int) -> DataFrame:
-    """At most ``sample_rows`` distinct rows of (doc_id, label): an equal number per label, those of lowest hash.
+def balanced_sample(rows: DataFrame, sample_rows: int, least_rows: int = 1) -> DataFrame:
+    """At most ``sample_rows`` distinct rows of (doc_id, label): each label's ``fair_shares``, those of lowest hash.
 
-    Each gets a ``weight``, the number of rows of its label that it stands for. Rows with a null are left out.
+    Each gets a ``weight``, the number of rows of its label that it stands for. Rows with a null are left out. So are
+    stray labels, which have fewer than ``least_rows`` rows and are outnumbered more than that many times by the most
+    frequent one. If the sample cannot hold ``least_rows`` of every other label, it takes the most frequent ones.
     """
     rows = rows.select("doc_id", "label").dropna()
     counts = rows.groupBy("label").agg(F.count_distinct("doc_id").alias("total"))
-    totals = counts.take(MOST_LABELS + 1)
-    if len(totals) > min(MOST_LABELS, sample_rows):
-        raise ValueError(f"There are more than {min(MOST_LABELS, sample_rows)} different labels.")
-    each = sample_rows // max(len(totals), 1)
+    leading = counts.orderBy(F.desc("total"), "label").take(math.ceil(sample_rows / least_rows))
+    totals = [row for row in leading if row.total >= min(least_rows, leading[0].total / least_rows)]
+    shares = [(*row, share) for row, share in zip(totals, fair_shares([row.total for row in totals], sample_rows))]
+    shares = rows.sparkSession.createDataFrame(shares, counts.withColumn("share", F.lit(0)).schema)
 
     # A generous share passes the scan, so that the exact choice sorts few rows however frequent a label is.
     drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53)
-    drawn = drawn.join(F.broadcast(rows.sparkSession.createDataFrame(totals, counts.schema)), "label")
-    likely = drawn.where(F.col("draw") * F.col("total") < 1.5 * each + 100)
-    lowest = F.slice(F.sort_array(F.collect_set(F.struct("draw", "doc_id"))), 1, each)
-    chosen = likely.groupBy("label", "total").agg(lowest.alias("lowest"))
+    likely = drawn.join(F.broadcast(shares), "label").where("draw * total < 1.5 * share + 100")
+    lowest = F.slice(F.sort_array(F.collect_set(F.struct("draw", "doc_id"))), 1, F.col("share"))
+    chosen = likely.groupBy("label", "total", "share").agg(lowest.alias("lowest"))
     return chosen.selectExpr("explode(lowest.doc_id) AS doc_id", "label", "total / size(lowest) AS weight")
 
 

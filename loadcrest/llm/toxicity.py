@@ -32,7 +32,6 @@ _UNLABELLED = -1
 # A link uses the cues that are so many times as frequent in its category, with a G statistic that chance rarely gives.
 _LEAST_LIFT = 5.0
 _LEAST_EVIDENCE = 15.0
-_MOST_CUES = 20_000
 # An earlier probability counts like a strong cue, so that the penalty treats both alike.
 _PROBABILITY_STRENGTH = 4.0
 _FITTED_LINK = "left_out int, cues array<long>, strengths array<double>, weights array<double>"
@@ -100,8 +99,7 @@ def _telling_cues(cues: np.ndarray, offsets: np.ndarray, targets: np.ndarray) ->
     evidence = 2 * (apart - log_likelihood(inside + outside, positives + negatives))
     lift = (inside + 0.5) / (positives + 1) / ((outside + 0.5) / (negatives + 1))
     telling = np.flatnonzero((lift >= _LEAST_LIFT) & (evidence >= _LEAST_EVIDENCE))
-    chosen = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:_MOST_CUES]])
-    return candidates[chosen], np.log(lift[chosen])
+    return candidates[telling], np.log(lift[telling])
 
 
 def _fit_link(earlier_links: list[dict[int, tuple]], examples: pa.Table) -> pa.Table:

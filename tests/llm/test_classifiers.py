@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from loadcrest.llm import languages as language_id
 from loadcrest.llm import toxicity
 from loadcrest.llm.languages import identify_languages, keep_languages, train_language_model
 from loadcrest.llm.linear import SparseRows, fit_linear, logistic, sigmoid
@@ -25,7 +26,7 @@ LETTERS = {"da": "aeinrstø", "nb": "aeinrstå", "sv": "aeinrstö", "ru": "ае
 def test_a_sample_is_bounded_balanced_and_reproducible(spark):
     rows = spark.range(5000).selectExpr("id AS doc_id", "CASE WHEN id < 7 THEN 'rare' WHEN id > 9 THEN 'hot' END label")
     sample = balanced_sample(rows, 100)
-    assert_rows(sample.groupBy("label", "weight").count(), [("rare", 1.0, 7), ("hot", 4990 / 50, 50)])
+    assert_rows(sample.groupBy("label", "weight").count(), [("rare", 1.0, 7), ("hot", 4990 / 93, 93)])
     assert_rows(balanced_sample(rows.union(rows).repartition(5), 100), sample.collect())
 
 
@@ -53,6 +54,25 @@ def test_duels_are_held_only_within_a_family(languages):
     assert all(row.lang_pred == row.lang and row.score > 0.5 for row in identify_languages(held_out, model).collect())
 
 
+def test_predictions_equal_a_plain_walk_down_the_hierarchy(languages):
+    model, held_out = languages
+    for row in identify_languages(held_out.limit(40), model).collect():
+        _, columns, values = language_id._letter_sequences(pa.array([row.text]))
+        margins = {name: w[-1] + sum(w[c] * v for c, v in zip(columns, values)) for name, w in model.machines.items()}
+        family = max(model.families, key=lambda name: margins[name,])
+        winners = [duel[int(margins[duel] < 0)] for duel in margins if len(duel) == 2]
+        assert (row.family, row.lang_pred) == (family, max(model.families[family], key=winners.count))
+
+
+def test_stray_language_codes_cost_no_accuracy(spark, languages):
+    _, labelled = languages
+    strays = [(5000 + n, " ".join(made_up_words(n, 9, LETTERS["da"])), f"stray{n}") for n in range(1500)]
+    dirty = labelled.where("doc_id < 350").union(frame(spark, strays, "doc_id long, text string, lang string"))
+    model = train_language_model(dirty)
+    assert sorted(code for own in model.families.values() for code in own) == sorted(LETTERS)
+    assert identify_languages(labelled.where("doc_id >= 350"), model).where("lang_pred != lang").isEmpty()
+
+
 def test_a_foreign_script_is_rejected_but_a_quotation_in_it_is_not(spark, languages):
     model, _ = languages
     docs = documents(spark, ["sten søren", "STEN SØREN!", "sten søren 12 α", "sø αβγδεζ", "αβγ δεζ", None])
@@ -114,6 +134,16 @@ def test_every_category_is_predicted_for_held_out_texts(spark, chain):
     assert weights[0] > 0.1 and weights[1] > 0.1, "the verdict leans on both earlier probabilities"
 
 
+def test_scores_equal_a_plain_walk_along_the_chain(spark, chain):
+    for row in score_toxicity(frame(spark, list(map(rated_text, range(400, 440))), RATED), chain).collect():
+        present, earlier = set(toxicity._cues(pa.array([row.text]))[0].tolist()), []
+        for cues, strengths, weights in chain.links:
+            inputs = [toxicity._PROBABILITY_STRENGTH * chance for chance in earlier]
+            inputs += [strength * (cue in present) for cue, strength in zip(cues.tolist(), strengths)]
+            earlier.append(1 / (1 + np.exp(-np.dot([*inputs, 1], weights))))
+        assert [row.insult_score, row.threat_score, row.toxic_score] == pytest.approx(earlier)
+
+
 def test_a_link_learns_from_the_models_that_left_out_each_rows_fold():
     # Only the model without fold 0 says yes, and only rows of fold 0 are toxic.
     none, folds = np.empty(0, np.uint64), [0, 1] * 50
