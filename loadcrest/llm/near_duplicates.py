@@ -7,8 +7,8 @@
    other component provably have none; that is how documents with a common passage drop out, at linear cost.
 5. What remains is verified in tiles of bounded size, which report only links that join components.
 
-So every link is exact, and no bucket is capped. Only banding is left to chance: with the default bands a pair of
-similarity 0.8 is missed three times in a million, and one of 0.85 less than once in a hundred million.
+So every link is exact, and no bucket is capped. Only banding is left to chance, and the bands follow the threshold:
+by default a pair of similarity 0.8 is missed three times in a million, and one of 0.85 once in a hundred million.
 """
 
 import itertools
@@ -41,11 +41,27 @@ class Similarity:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
-    band_rows: int = 5
+    signature_size: int = 160
+    # The greatest chance that banding misses a pair right on the threshold.
+    miss_chance: float = 1e-5
     # About how many shingles each side of a tile holds. It never changes a result.
     tile_shingles: int = 1 << 18
 
+    @classmethod
+    def for_edits(cls, changed_share: float, shingle_words: int = 5, least_words: int = 50) -> "Similarity":
+        """The threshold that a text of ``least_words`` still reaches with this share of any of its words replaced."""
+        spoilt = changed_share * shingle_words * least_words / (least_words - shingle_words + 1)
+        return cls((1 - spoilt) / (1 + spoilt), shingle_words)
+
+    @property
+    def banding(self) -> tuple[int, int]:
+        """How many bands there are, and their rows: as many as ``miss_chance`` allows, for the fewest candidates."""
+        for rows in range(self.signature_size, 0, -1):
+            bands = self.signature_size // rows
+            if 0 < self.threshold <= 1 and (1 - self.threshold**rows) ** bands <= self.miss_chance:
+                return bands, rows
+        raise ValueError("The threshold must lie in (0, 1], and a low one needs a larger signature_size.")
+
     def is_reached(self, overlap, weight, other_weight):
         """Whether two bags with that overlap are similar enough; for columns and arrays alike."""
         return overlap >= self.threshold * (weight + other_weight - overlap) - _SLACK
@@ -75,19 +91,20 @@ def _identity(id_column: str, text_column: str) -> Column:
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``weight``, the 128-bit ``digest`` of its bag, and its ``buckets``."""
+    bands, band_rows = similarity.banding
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             bags = _Bags(rows["text"], similarity.shingle_words)
-            signed = signatures(bags.elements, bags.counts, bags.offsets, similarity.bands * similarity.band_rows)
-            keys = band_keys(signed, similarity.bands).view(np.int64)
+            signed = signatures(bags.elements, bags.counts, bags.offsets, bands * band_rows)
+            keys = band_keys(signed, bands).view(np.int64)
             halves = np.column_stack([bags.elements, mix(bags.elements)]) * bags.counts.view(np.uint64)[:, None]
             yield pa.record_batch(
                 {
                     "document": rows["document"],
                     "digest": [digest.tobytes() for digest in np.add.reduceat(halves, bags.offsets[:-1])],
                     "weight": np.diff(bags.weight_offsets),
-                    "buckets": to_lists(keys.ravel(), np.arange(len(rows) + 1) * similarity.bands),
+                    "buckets": to_lists(keys.ravel(), np.arange(len(rows) + 1) * bands),
                 }
             )
 

@@ -103,5 +103,19 @@ def test_odd_rows_keep_one_of_each_class(spark):
     assert_rows(kept.select("doc_id", "text"), [row for row in numbered if row[0] not in (1, 12)] + distinct)
 
 
+def test_the_classes_of_odd_rows(spark):
+    rows = [(3, None), (4, ""), (None, "no id"), (5, "No id."), (6, "same"), (6, "same"), (7, "one id"), (7, "two")]
+    expected = [(3, 3), (4, 3), (None, None), (5, None), (6, 6), (6, 6), (7, 7), (7, 7)]
+    assert_rows(near_duplicate_classes(frame(spark, rows, "doc_id long, text string")).drop("is_first"), expected)
+
+
+def test_the_bands_follow_a_threshold_that_is_chosen_for_an_edit_rate(spark):
+    assert Similarity().banding == (32, 5) and Similarity(threshold=0.5).banding == (80, 2)
+    originals = [made_up_words(n, 200) for n in range(100)]
+    edited = [[f"edit{place}" if place % 20 == 10 else word for place, word in enumerate(words)] for words in originals]
+    docs = documents(spark, [" ".join(words) for words in originals + edited])
+    assert_rows(near_duplicate_classes(docs, Similarity.for_edits(0.05)), [(n, n % 100, n < 100) for n in range(200)])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
