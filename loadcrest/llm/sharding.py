@@ -99,7 +99,8 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write the rows of ``assign_shards`` to a new ``path``, one Parquet folder per shard.
 
-    A shard's files, taken by name, hold its rows in order of slot. Many tasks share the work on each shard.
+    A shard's files, taken by name, hold its rows in order of slot. Many tasks share the work on each shard. All
+    columns are written as they are, nulls too. A shard without rows has no folder, so an empty table writes none.
     """
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

@@ -1,10 +1,12 @@
 """The Feistel permutation, and the shards and slots that follow from it."""
 
+import math
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from loadcrest.llm.queries import document_shards
@@ -26,6 +28,30 @@ def test_the_permutation_is_one_to_one_and_can_be_undone(spark, size):
     assert all(row.back == row.id for row in rows)
 
 
+def plain_position(number: int, size: int, seed: int) -> int:
+    bases = (high := math.isqrt(size - 1) + 1), math.ceil(size / high)
+    digits = list(divmod(number, bases[1]))
+    for step in range(6):
+        key = 42
+        for value, width in ((seed, 8), (step, 4), (digits[1 - step % 2], 8)):
+            key = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), key)
+        digits[step % 2] = (digits[step % 2] + key - (key >> 63 << 64)) % bases[step % 2]
+    position = digits[0] * bases[1] + digits[1]
+    return position if position < size else plain_position(position, size, seed)
+
+
+def test_shards_and_slots_equal_those_of_a_plain_feistel_network(spark):
+    assigned = assign_shards(documents(spark, ["text"] * 211), 8, seed=3).select("doc_id", "slot", "shard")
+    assert_rows(assigned, [(n, *divmod(plain_position(n, 211, 3), 8)) for n in range(211)])
+
+
+def test_a_null_text_has_size_one_and_an_empty_table_writes_no_shard(spark, tmp_path):
+    documents(spark, [None, "é"]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(document_shards(spark, str(tmp_path)).select("doc_id", "size"), [(0, 1), (1, 3)])
+    write_shards(assign_shards(documents(spark, []), 2), str(tmp_path / "out"))
+    assert not list(tmp_path.glob("out/shard=*"))
+
+
 def test_a_trillion_rows_are_scattered_without_overflow(spark):
     size = 10**12 + 1
     permutation = FeistelPermutation(size)
