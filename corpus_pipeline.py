@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the dataset folder, from whose
 labelled documents the two classifiers learn. The filtering stages return their rows unchanged, with all columns.
-Any stage accepts an empty table and returns one.
+Any stage accepts an empty table and returns one, reads a text of any length whole, and lets no other column, whatever
+its name, affect a decision. Repeated rows are judged alike and each is kept, until deduplication leaves one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
