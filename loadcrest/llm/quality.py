@@ -73,13 +73,14 @@ def language_references(
     classes = classes.groupBy("lang").agg(_summed_classes("classes").alias("reference_classes"))
 
     words = texts.select("lang", F.explode(text_counts.words_of(F.col("text"))).alias("word"))
-    counted = words.groupBy("lang", "word").count()
+    # The null word counts all words of its language and so ranks first, which saves counting them in another pass.
+    counted = words.groupingSets([["lang", "word"], ["lang"]], "lang", "word").count()
     # Spark cuts each task's rows down to this rank before the shuffle, so a language never gathers its vocabulary.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    leading = counted.withColumn("rank", rank).where(F.col("rank") <= common_words)
-    facts = leading.select("lang", F.struct("rank", "word", "count").alias("common"))
-    for more in (counted.groupBy("lang").agg(F.sum("count").alias("words")), classes):
-        facts = facts.unionByName(more, allowMissingColumns=True)
+    leading = counted.withColumn("rank", rank).where(F.col("rank") <= common_words + 1)
+    facts = leading.selectExpr(
+        "lang", "nvl2(word, struct(rank, word, count), NULL) AS common", "nvl2(word, NULL, count) AS words"
+    ).unionByName(classes, allowMissingColumns=True)
     gathered = facts.groupBy("lang").agg(
         F.sort_array(F.collect_list("common")).alias("common"),
         F.max("words").alias("words"),

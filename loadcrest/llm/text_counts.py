@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHITE_SPACE = r"\x20\x09-\x0D"
+_CONTROL_SPACE = r"\x09-\x0D"
+_WHITE_SPACE = rf"\x20{_CONTROL_SPACE}"
 _SYMBOLS = "#*$%&|<>"
 # Each character counts for the first class that holds it; the most frequent come first, to leave little for the rest.
 CHARACTER_CLASSES = {
@@ -28,7 +29,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(f"[^{_WHITE_SPACE}]+"), 0)
+    # Splitting at one plain character needs no regular expression, and most white space is that already.
+    return F.array_remove(F.split(F.regexp_replace(text, f"[{_CONTROL_SPACE}]", " "), " "), "")
 
 
 def class_counts(text: Column) -> Column:
@@ -57,7 +59,13 @@ def total(counts: Column) -> Column:
 
 def word_counts(words: Column, listed: Column) -> Column:
     """How often each ``listed`` word occurs, followed by the number of all other words."""
-    places = F.array_remove(F.transform(words, lambda word: F.array_position(listed, word)), 0)
+
+    def places_up_to(longest: Column) -> Column:
+        return F.transform(
+            words, lambda word: F.when(F.octet_length(word) > longest, 0).otherwise(F.array_position(listed, word))
+        )
+
+    places = F.array_remove(let(F.array_max(F.transform(listed, F.octet_length)), places_up_to), 0)
 
     def counts(found: Column) -> Column:
         each = F.transform(listed, lambda _, n: F.size(found) - F.size(F.array_remove(found, (n + 1).cast("long"))))
@@ -72,13 +80,16 @@ def repeated_lines(text: Column) -> Column:
     return let(lines, lambda held: F.size(held) - F.size(F.array_distinct(held))).cast("long")
 
 
-def _alike_neighbours(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The values whose ``key``, which must lead their order, occurs more than once."""
+def _sharing_upper_half(ordered: Column) -> Column:
+    """Of two or more sorted numbers, those whose upper 32 bits another one has too."""
+    pairs = F.sequence(F.lit(1), F.size(ordered) - 1)
+    alike = F.filter(pairs, lambda n: F.shiftright(F.get(ordered, n).bitwiseXOR(F.element_at(ordered, n)), 32) == 0)
+    return F.array_distinct(F.flatten(F.transform(alike, lambda n: F.array(ordered[n - 1], ordered[n]))))
 
-    def repeated(ordered: Column) -> Column:
-        return F.filter(ordered, lambda own, n: key(own).isin(key(F.get(ordered, n - 1)), key(F.get(ordered, n + 1))))
 
-    return let(F.sort_array(values), repeated)
+def _sharing_phrase(ordered: Column) -> Column:
+    """Of entries sorted by ``phrase``, those whose phrase another one has too."""
+    return F.filter(ordered, lambda own, n: own["phrase"].isin(*(F.get(ordered, n + by)["phrase"] for by in (-1, 1))))
 
 
 def repeated_phrase_words(words: Column) -> Column:
@@ -97,7 +108,7 @@ def repeated_phrase_words(words: Column) -> Column:
 
     starts = F.sequence(F.lit(0), F.size(words) - PHRASE_WORDS)
     numbers = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*phrase(start)), 32).bitwiseOR(start))
-    suspects = _alike_neighbours(numbers, lambda number: F.shiftright(number, 32))
-    repeats = _alike_neighbours(F.transform(suspects, spelt_out), lambda entry: entry["phrase"])
+    suspects = F.transform(let(F.sort_array(numbers), _sharing_upper_half), spelt_out)
+    repeats = let(F.sort_array(suspects), _sharing_phrase)
     places = F.flatten(F.transform(repeats["start"], lambda start: F.array(*(start + n for n in range(PHRASE_WORDS)))))
     return F.when(F.size(words) > PHRASE_WORDS, F.size(F.array_distinct(places))).otherwise(0).cast("long")
