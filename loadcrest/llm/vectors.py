@@ -7,8 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loadcrest.functions.columns import identifier
+from loadcrest.llm.sweeps import Candidates
 from loadcrest.runtime.shared import checkpoint
 
 # A task holds one shard and one block at a time. Lower these for vectors of thousands of components.
@@ -72,6 +75,11 @@ class Leaders:
         best = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(k)]
         self._ids[touched], self._scores[touched] = ids[best], scores[best]
 
+    def absorb(self, other: "Leaders") -> None:
+        """Enter what the same queries have found elsewhere."""
+        filled = np.nonzero(other._scores > other._lowest)
+        self.offer(filled[0], other._ids[filled], other._scores[filled])
+
     def to_batch(self) -> pa.RecordBatch:
         """The entries as rows of ``query_id``, ``vec_id`` and ``score``."""
         filled = np.nonzero(self._scores > self._lowest)
@@ -84,24 +92,25 @@ def search_shards(
 ) -> DataFrame:
     """Run ``search`` on every shard with every block of queries of its dimension, and rank each query's k best.
 
-    ``search`` gets the shard's columns together with ``query_ids`` and ``query_components``. Neither side is
-    broadcast, so both may grow without bound.
+    ``search`` gets the shard's columns together with ``query_ids`` and ``query_components``. The shards are written
+    once, and each task streams a share of them past one block; neither side is broadcast, and no shard is shuffled.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    shards, blocks = checkpoint(shards), checkpoint(blocks)
-    last_shard, last_block = (side.selectExpr("nvl(max(pack), 0)").first()[0] for side in (shards, blocks))
-    asked = blocks.selectExpr(
-        "dimension",
-        f"explode(sequence(0, {last_shard})) AS pack",
-        "pack AS block",
-        "ids AS query_ids",
-        "components AS query_components",
-    )
-    offered = shards.selectExpr("*", f"explode(sequence(0, {last_block})) AS block")
-    found = offered.join(asked.hint("merge"), ["dimension", "pack", "block"]).mapInArrow(
-        lambda batches: (search(cell).to_batch() for cell in array_rows(batches)),
-        f"query_id long, vec_id long, score {score_type}",
-    )
+    schema = f"query_id long, vec_id long, score {score_type}"
+    entries = to_arrow_schema(StructType.fromDDL(schema))
+
+    def meet(block: pa.Table, batches: Iterator[pa.RecordBatch]) -> pa.Table:
+        asked, best = {queries["dimension"]: queries for queries in array_rows(block.to_batches())}, {}
+        for shard in array_rows(batches):
+            if (dimension := shard["dimension"]) in asked:
+                leaders = search(shard | asked[dimension])
+                if best.setdefault(dimension, leaders) is not leaders:
+                    best[dimension].absorb(leaders)
+        return pa.Table.from_batches([leaders.to_batch() for leaders in best.values()], entries)
+
+    blocks = checkpoint(blocks.toDF("dimension", "block", "query_ids", "query_components"))
+    block_count = blocks.selectExpr("nvl(max(block), 0) + 1").first()[0]
+    found = Candidates(shards, batch_rows=1).sweep(blocks, block_count, meet, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
