@@ -7,6 +7,7 @@ any more are dropped, and later blocks are read only for the rest.
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadcrest.llm.vectors import BLOCK_ROWS, SHARD_ROWS, Leaders, finite_vectors, packed, search_shards
 
@@ -16,6 +17,11 @@ _QUERIES_AT_ONCE = 32
 # Survivors are listed one by one once they are this rare; until then a matrix product is cheaper.
 _SPARSE_SHARE = 1 / 16
 _LOWEST = -np.iinfo(np.int64).max
+# A score beyond 64 bits is ranked as this number or its negative.
+_SATURATED = np.iinfo(np.int64).max - 1
+_EXACT_IN_DOUBLES = 2.0**52
+# Up to here, the bounds of components stay finite.
+_GREATEST_COMPONENT = 1e70
 
 
 def _remaining_lengths(columns: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -34,11 +40,9 @@ class ColumnarSearch:
         offered, asked, starts = vectors.T[order], queries.T[order], np.arange(0, len(order), step)
         self._offered_left, self._asked_left = _remaining_lengths(offered, starts), _remaining_lengths(asked, starts)
         greatest = max(self._offered_left[0].max(), 1) * np.maximum(self._asked_left[0], 1)
-        if not greatest.max() < 2.0**62:
-            raise OverflowError("These vectors are too long for scores of 64 bits; lower the scale.")
-        # Doubles are exact below 2 ** 53, and far faster to multiply.
-        exact_type = np.float64 if greatest.max() < 2.0**52 else np.int64
-        self._offered, self._asked = offered.astype(exact_type), asked.astype(exact_type)
+        # Doubles are exact below 2 ** 53, and far faster to multiply. Beyond 64 bits they still give sound bounds.
+        number_type = np.int64 if _EXACT_IN_DOUBLES <= greatest.max() < 2.0**62 else np.float64
+        self._offered, self._asked = offered.astype(number_type), asked.astype(number_type)
         self._slack = 1e-9 * greatest
         self._blocks = [slice(start, start + step) for start in starts]
         self._ids, self._k, self._leaders = ids, k, Leaders(query_ids, k, _LOWEST)
@@ -74,7 +78,17 @@ class ColumnarSearch:
             self.products += len(partial)
             is_alive = partial + asked_left[rows] * offered_left[columns] >= floors[rows]
             rows, columns, partial = rows[is_alive], columns[is_alive], partial[is_alive]
-        self._leaders.offer(queries[rows], self._ids[columns], partial.astype(np.int64))
+        self._leaders.offer(queries[rows], self._ids[columns], self._exact(queries[rows], columns, partial))
+
+    def _exact(self, queries: np.ndarray, columns: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The survivors' scores. Where a pair is so long that its sum may be rounded, it is taken again in integers."""
+        lengths = self._asked_left[0, queries] * self._offered_left[0, columns]
+        in_doubt = (lengths >= _EXACT_IN_DOUBLES) & (sums.dtype == np.float64)
+        scores = np.where(in_doubt, 0, sums).astype(np.int64)
+        for pair in np.flatnonzero(in_doubt):
+            components = zip(self._asked[:, queries[pair]], self._offered[:, columns[pair]])
+            scores[pair] = min(max(sum(int(x) * int(y) for x, y in components), -_SATURATED), _SATURATED)
+        return scores
 
     def run(self) -> Leaders:
         """The k best of the shard for every query."""
@@ -100,16 +114,20 @@ def exact_top_k(
     On both sides, null ids and vectors that are null or empty or hold a null or non-finite component take no part;
     zero vectors do. Of rows with one id, the least vector counts. A query meets the vectors of its own length but
     the one with its own id, and gets them all if there are fewer than k. Ties go to the smaller id. An empty side
-    gives no rows. Other columns are ignored. Vectors so long that a score might overflow end the job with an error.
+    gives no rows. Other columns are ignored. Only a returned score that does not fit in 64 bits ends the job with an
+    error; scaled components beyond 1e70 count as that much.
 
     :returns: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
 
     def search(cell: dict) -> Leaders:
         sides = (cell["components"], cell["query_components"])
-        offered, asked = (np.floor(scale * side).reshape(-1, cell["dimension"]) for side in sides)
+        scaled = (np.clip(scale * side, -_GREATEST_COMPONENT, _GREATEST_COMPONENT) for side in sides)
+        offered, asked = (np.floor(side).reshape(-1, cell["dimension"]) for side in scaled)
         return ColumnarSearch(cell["ids"], offered, cell["query_ids"], asked, k, block_dimensions).run()
 
     shards = packed(finite_vectors(rows, id_column, vector_column), shard_rows)
     blocks = packed(finite_vectors(queries, id_column, vector_column), block_rows)
-    return search_shards(shards, blocks, search, k, "long")
+    refusal = "raise_error('A score of query ' || query_id || ' is beyond 64 bits; lower the scale.')"
+    checked = F.expr(f"if(abs(score) < {_SATURATED}, score, {refusal})")
+    return search_shards(shards, blocks, search, k, "long").withColumn("score", checked)

@@ -5,6 +5,7 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from loadcrest.llm.columnar_search import ColumnarSearch, exact_top_k
 from loadcrest.llm.queries import EXACT_NEIGHBOURS_SQL, approximate_neighbours, exact_neighbours
@@ -92,9 +93,23 @@ def test_bounds_save_work_and_lose_nothing_even_beyond_double_precision(scale):
     assert search.products < 40 * 2000 * 8 / 2
 
 
-def test_scores_that_might_overflow_are_refused():
-    with pytest.raises(OverflowError):
-        ColumnarSearch(np.arange(2), np.full((2, 2), 1e10), np.arange(1), np.full((1, 2), 1e10), 1, 8)
+def test_huge_components_are_exact_and_only_a_returned_overflow_is_refused(spark):
+    ordinary = {n: vector for n, vector in awkward_vectors().items() if len(vector) == 3}
+    vectors = ordinary | {800: [1e7, 0.5, 1.0], 801: [0.0, 1e13, -5e12], 802: [-1e30, 0.0, 0.0]}
+    quantised = {n: [math.floor(256 * x) for x in vector] for n, vector in vectors.items()}
+    ranked = sorted((-sum(x * y for x, y in zip(quantised[800], v)), n) for n, v in quantised.items() if n != 800)
+    table = frame(spark, list(vectors.items()), SCHEMA)
+    found = exact_top_k(table, table.where("vec_id = 800"), len(ranked) - 1, shard_rows=100)
+    assert_rows(found, [(800, rank, n, -score) for rank, (score, n) in enumerate(ranked[:-1], 1)])
+    with pytest.raises(SparkRuntimeException, match="beyond 64 bits"):
+        exact_top_k(table, table.where("vec_id = 800"), len(ranked)).collect()
+
+
+def test_the_index_takes_no_part_in_the_shuffles_of_a_search(spark):
+    table = frame(spark, list(awkward_vectors().items()), SCHEMA)
+    found = search_vantage_index(build_vantage_index(table, shard_rows=50), table, 3, block_rows=50)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "vantages" not in plan
 
 
 @pytest.mark.parametrize("rows", [[], UNUSABLE, [(1, [1.0])]])
