@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -162,6 +163,16 @@ def test_held_out_toxicity_of_the_sample(spark, sample_data):
     assert np.mean([row.is_toxic for row in rows if not row.toxic]) <= 0.02
 
 
+def test_the_production_chain_catches_nine_in_ten_held_out_toxic_documents(spark, sample_data, tmp_path):
+    larger = Path(sample_data).with_name("sf0.1")
+    labels = read_table(spark, str(larger), "labels")
+    labels.where("doc_id % 4 != 0").write.parquet(str(tmp_path / "labels.parquet"))
+    (tmp_path / "documents.parquet").symlink_to(larger / "documents.parquet")
+    rows = document_toxicity(spark, str(tmp_path)).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
+    assert np.mean([row.is_toxic for row in rows if row.toxic]) >= 0.9
+    assert np.mean([row.is_toxic for row in rows if not row.toxic]) <= 0.01
+
+
 def test_every_document_of_the_sample_gets_a_verdict(spark, sample_data, sample_texts):
     verdicts = {row.doc_id: row.is_toxic for row in document_toxicity(spark, sample_data).collect()}
     assert verdicts.keys() == sample_texts.keys()
