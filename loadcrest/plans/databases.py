@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.errors import UnreadableSourceError
+from loadcrest.functions.names import without_suffix
 from loadcrest.layouts import FILE_KEY, METRICS, STANDARD_NAMES, Conventions
 from loadcrest.operators import database_audits, database_rows, folder_envelopes, folder_reports
 from loadcrest.operators.reports import greater_entries
@@ -17,6 +18,7 @@ from loadcrest.operators.skips import skipped_items
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.solver_files import write_envelope_databases, write_report_databases, write_report_files
 from loadcrest.sinks.store import Store, append, files, replace, upsert
+from loadcrest.sources.database_files import LOG_SUFFIX
 from loadcrest.sources.sqlite import ignored_because, scan_databases
 from loadcrest.sources.tables import open_database_files, open_main_files, read_database_files
 
@@ -140,11 +142,16 @@ def analyze_sources_resumable(
     Each run upserts its strictly greater maxima into ``report`` and records its files in ``done_files`` in the
     same step, so a stopped job resumes with the files that are left. Files after ``last_month`` wait. A file that
     is not wholly readable or has no tables may still be on its way, so it is listed in ``skipped`` and tried again.
+    A done file is never read again; if it or its log has changed since, a later call lists it in ``changed``.
     """
     store, databases = Store(spark, output), open_database_files(spark, source)
     pending = databases.listing.where(ignored_because(F.col("file_name"), names.output_databases).isNull())
+    owner = without_suffix(F.col("file_name"), LOG_SUFFIX).alias("file_name")
+    last_changes = databases.listing.groupBy("folder", owner).agg(F.max("modified_at").alias("changed_at"))
     if "done_files" in store:
-        pending = pending.join(store.read("done_files"), list(FILE_KEY), "left_anti")
+        done = store.read("done_files")
+        pending = pending.join(done, list(FILE_KEY), "left_anti")
+        store.publish(changed=replace(last_changes.join(done, list(FILE_KEY), "left_semi").subtract(done)))
     months = pending.selectExpr("date_format(date(modified_at), 'yyyy-MM') AS month").distinct()
 
     def analyze(run_files: DataFrame, month: str) -> DataFrame:
@@ -162,9 +169,10 @@ def analyze_sources_resumable(
             entries = greater_entries(stored, entries, folder_reports.FOLDER_REPORT_KEYS)
         tried, skipped = run_files.select(*FILE_KEY), skipped_items(analysis)
         unfinished = skipped.where("reason IN ('unreadable_file', 'unreadable_table', 'no_tables')")
+        finished = tried.join(unfinished, list(FILE_KEY), "left_anti")
         store.publish(
             report=upsert(entries, folder_reports.FOLDER_REPORT_KEYS),
-            done_files=append(tried.join(unfinished, list(FILE_KEY), "left_anti")),
+            done_files=append(last_changes.join(finished, list(FILE_KEY), "left_semi")),
             skipped=upsert(skipped, FILE_KEY, retired=tried),
         )
     if "report" not in store:

@@ -52,6 +52,13 @@ def test_a_file_seen_half_copied_is_read_once_it_is_whole(spark, tmp_path):
         assert_rows(store.read("skipped").select("reason"), zip(reasons))
 
 
+def test_a_done_file_whose_log_has_grown_is_listed(spark, tmp_path):
+    files = [{"file_name": name, "content": holding(5.0)} for name in ("a.db", "b.db")]
+    for rows in (files, [*files, {"file_name": "a.db-wal", "content": b"", "modified_at": MARCH}]):
+        databases.analyze_sources_resumable(spark, make_dataset(tmp_path / "in", db_files=rows), tmp_path / "out")
+    assert_rows(Store(spark, tmp_path / "out").read("changed"), [("site", "a.db", MARCH)])
+
+
 def test_a_stream_takes_in_rows_that_a_single_file_table_has_gained(spark, tmp_path):
     for values in ([5.0], [5.0, 99.0]):
         rows = [{"elem_id": 1, "as1ti": value} for value in values]
