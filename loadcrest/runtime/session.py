@@ -52,6 +52,8 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def register_format(spark: SparkSession, source: type[DataSource]) -> str:
     """Make a Python data source known to the session, and return its name."""
+    # Spark looks these formats up in the calling thread's active session, and a new thread has none.
+    getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession").setActiveSession(spark._jsparkSession)
     spark.dataSource.register(source)
     return source.name()
 

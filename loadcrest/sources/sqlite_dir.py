@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 from loadcrest.errors import UnreadableSourceError
 from loadcrest.layouts import OUTPUT_DATABASES
 from loadcrest.runtime import paths
-from loadcrest.runtime.session import byte_setting
+from loadcrest.runtime.session import byte_setting, register_format
 from loadcrest.runtime.shared import mounted_folder
 from loadcrest.sources.database_files import LOG_SUFFIX, committed_file
 from loadcrest.sources.folder_tree import FolderTree
@@ -135,7 +135,7 @@ def register(spark: SparkSession) -> None:
             return _Reader(settings | dict(self.options))
 
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(SqliteDir)
+    register_format(spark, SqliteDir)
 
 
 def read_cells(spark: SparkSession, path: str, where: Column | str = "true", **options: str) -> DataFrame:
