@@ -1,9 +1,13 @@
 """The working folder that all executors share, named by ``spark.checkpoint.dir``."""
 
+import os
+import shutil
 import tempfile
 import threading
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +42,20 @@ def mounted_folder(spark: SparkSession) -> str | None:
     return spark.conf.get(MOUNT_SETTING, None) or (location if scheme == "file" else None)
 
 
+@contextmanager
+def scratch_mount(spark: SparkSession) -> Iterator[str | None]:
+    """A new folder inside the ``mounted_folder``, removed afterwards. Only tasks need to have the mount."""
+    if (mount := mounted_folder(spark)) is None:
+        yield None
+        return
+    folder, one_task = f"{mount}/scratch-{uuid.uuid4().hex}", spark.range(1, numPartitions=1)
+    one_task.foreach(lambda _: os.makedirs(folder, exist_ok=True))
+    try:
+        yield folder
+    finally:
+        one_task.foreach(lambda _: shutil.rmtree(folder, ignore_errors=True))
+
+
 def new_shared_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -55,16 +55,19 @@ def _copy_to_mount(root: str, mount: str, batches: Iterator[pa.RecordBatch]) ->
         yield batch.set_column(batch.schema.get_field_index("path"), "path", locations)
 
 
-def fetch_databases(listing: DataFrame, root: str) -> DataFrame:
-    """Like ``fetch_files``, but files over ``spark.sql.files.maxPartitionBytes`` stay ``on_disk`` for all tasks."""
+def fetch_databases(listing: DataFrame, root: str, scratch: str | None = None) -> DataFrame:
+    """Like ``fetch_files``, but files over ``spark.sql.files.maxPartitionBytes`` stay ``on_disk`` for all tasks.
+
+    With a mounted ``scratch`` folder they are always copied there, so that all tasks see one state of a changing file.
+    """
     spark, root = listing.sparkSession, paths.qualify(listing.sparkSession, root)
-    (filesystem, top), mount = paths.open_in_task(root), mounted_folder(spark)
-    is_mounted = isinstance(filesystem, arrow_fs.LocalFileSystem)
+    (filesystem, top), mount = paths.open_in_task(root), scratch or mounted_folder(spark)
+    in_place = isinstance(filesystem, arrow_fs.LocalFileSystem) and not scratch
     is_large = F.expr(f"path IS NOT NULL AND size_bytes > {byte_setting(spark, 'spark.sql.files.maxPartitionBytes')}")
     large = listing.where(is_large)
-    if not (is_mounted or mount) or large.isEmpty():
+    if not (in_place or mount) or large.isEmpty():
         return fetch_files(listing, root)
-    if is_mounted:
+    if in_place:
         large = large.withColumn("path", F.concat(F.lit(f"{top}/"), "path"))
     else:
         dealt = large.repartition(shuffle_partitions(spark), *FILE_KEY)
@@ -153,7 +156,7 @@ def log_owners(listing: DataFrame) -> DataFrame:
     return logs.select("folder", without_suffix(name, LOG_SUFFIX).alias("file_name"), name.alias("log_name"))
 
 
-def with_logs_applied(files: FileSource) -> FileSource:
+def with_logs_applied(files: FileSource, scratch: str | None = None) -> FileSource:
     """The same files, of which each database is loaded together with the committed transactions of its log."""
 
     def load(chosen: DataFrame) -> DataFrame:
@@ -169,7 +172,8 @@ def with_logs_applied(files: FileSource) -> FileSource:
         )
         logged = with_on_disk(files.load(lookup(chosen, owners, FILE_KEY, "left_semi")))
         pairs = logged.withColumn("problem", F.lit(None).cast("string")).join(logs.hint("merge"), list(FILE_KEY))
-        folded = pairs.mapInArrow(partial(_fold_logs, mounted_folder(chosen.sparkSession)), pairs.drop("log").schema)
+        fold = partial(_fold_logs, scratch or mounted_folder(chosen.sparkSession))
+        folded = pairs.mapInArrow(fold, pairs.drop("log").schema)
         others = files.load(lookup(chosen, owners, FILE_KEY, "left_anti"))
         return others.unionByName(checkpoint(folded), allowMissingColumns=True)
 

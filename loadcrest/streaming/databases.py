@@ -14,11 +14,11 @@ from loadcrest.operators import source_shares
 from loadcrest.operators.skew import lookup
 from loadcrest.operators.skips import skipped_items
 from loadcrest.operators.source_shares import ELEMENT_KEY, combined, envelope_rows
-from loadcrest.runtime.shared import checkpoint
+from loadcrest.runtime.shared import checkpoint, scratch_mount
 from loadcrest.sinks.store import Change, Store, upsert
 from loadcrest.sources.database_files import LOG_SUFFIX, with_logs_applied
 from loadcrest.sources.sqlite import ignored_because
-from loadcrest.streaming.feeds import Feed, follow, open_feed
+from loadcrest.streaming.feeds import Feed, FileKind, follow, open_feed
 from loadcrest.streaming.stored import nearby_rows, touched_rows
 
 
@@ -26,8 +26,8 @@ def watch_databases(
     store: Store, source: str, table: str = "db_files", names: Conventions = STANDARD_NAMES, batches: int = 1
 ) -> Feed:
     """The source databases and logs of a real folder, or of a dataset's ``table`` of files."""
-    outputs = names.output_databases
-    return open_feed(store, source, table, ".db", LOG_SUFFIX, lambda n: ignored_because(n, outputs).isNull(), batches)
+    kind = FileKind(table, ".db", LOG_SUFFIX, lambda name: ignored_because(name, names.output_databases).isNull())
+    return open_feed(store, source, kind, batches)
 
 
 def _updated_elements(store: Store, replaced: DataFrame, shares: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -35,13 +35,13 @@ def _updated_elements(store: Store, replaced: DataFrame, shares: DataFrame) -> t
     if "shares" not in store:
         elements = checkpoint(combined(shares))
         return elements.select(*ELEMENT_KEY), elements
-    folders = replaced.select("folder")
-    stored = lookup(nearby_rows(store, "shares", folders), replaced.withColumn("is_old", F.lit(True)), FILE_KEY, "left")
-    changes = checkpoint(source_shares.share_changes(stored.where("is_old"), shares))
+    old = lookup(nearby_rows(store, "shares", replaced), replaced, FILE_KEY, "left_semi")
+    changes = checkpoint(source_shares.share_changes(old, shares))
     risen, fallen = changes.where("NOT has_fallen").drop("has_fallen"), changes.where("has_fallen")
     facts = risen.unionByName(touched_rows(store, "elements", risen, ELEMENT_KEY))
     if not fallen.isEmpty():
-        present = stored.where("is_old IS NULL").drop("is_old").unionByName(shares)
+        stored = nearby_rows(store, "shares", fallen.select("folder"))
+        present = lookup(stored, replaced, FILE_KEY, "left_anti").unionByName(shares)
         facts = facts.unionByName(present.join(fallen, ELEMENT_KEY, "left_semi").drop("file_name"))
     return changes.select(*ELEMENT_KEY), checkpoint(combined(facts))
 
@@ -84,9 +84,10 @@ def track_databases(
     def take(changed: DataFrame) -> dict[str, Change]:
         present = changed.where("own IS NOT NULL")
         replaced = (present if keeps_vanished else changed).select(*FILE_KEY)
-        files = with_logs_applied(feed.whole_files(present))
-        databases = files.load(files.listing.where(~F.col("file_name").endswith(LOG_SUFFIX)))
-        found = checkpoint(source_shares.source_shares(databases, names))
+        with scratch_mount(store.spark) as scratch:
+            files = with_logs_applied(feed.whole_files(present, scratch), scratch)
+            databases = files.load(files.listing.where(~F.col("file_name").endswith(LOG_SUFFIX)))
+            found = checkpoint(source_shares.source_shares(databases, names))
         shares = found.where("skip IS NULL").drop("skip")
         touched, elements = _updated_elements(store, replaced, shares)
         changes = {

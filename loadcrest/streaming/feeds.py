@@ -16,6 +16,7 @@ change       'new', 'changed' or 'vanished'; null where only a companion has bee
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,28 +42,38 @@ from loadcrest.streaming.sources import most_batch_bytes, watch_parquet
 _NAME = list(FILE_KEY)
 _VERSION = "struct<modified_at: timestamp_ntz, size_bytes: bigint, is_finished: boolean, checksum: bigint>"
 _STATE = f"struct<delivery: int, version: {_VERSION}, part: string>"
+_ARRIVAL_DDL = f"folder string, file_name string, state {_STATE}"
 _FILES_DDL = f"folder string, file_name string, own {_STATE}, companion {_STATE}"
 _ROLES = ("own", "companion")
 _ROW_VERSION = f"cast(struct(modified_at, octet_length(content), is_finished, crc32(content)) AS {_VERSION})"
 
 
+class FileKind(NamedTuple):
+    """Which files to follow: their table in a dataset, their ending, their companions' suffix, and a test of names."""
+
+    table: str
+    suffix: str
+    companion: str
+    is_wanted: Callable[[Column], Column]
+
+
 class Feed(ABC):
-    """A ``stream`` that tells of the files whose name is wanted and of their companions, and ways to read them."""
+    """A ``stream`` that tells of the files of one kind and of their companions, and ways to read them."""
 
     stream: DataFrame
     # Into how many steps the first batch is cut at least.
     first_steps = 1
 
-    def __init__(self, is_wanted: Callable[[Column], Column], companion: str):
-        self._is_wanted, self._companion = is_wanted, companion
+    def __init__(self, kind: FileKind):
+        self._is_wanted, self._companion = kind.is_wanted, kind.companion
 
     @abstractmethod
     def _compared(self, batch: DataFrame, known: DataFrame) -> DataFrame:
         """The ``known`` files that a batch concerns and its new ones, with their present states."""
 
     @abstractmethod
-    def whole_files(self, changed: DataFrame) -> FileSource:
-        """Changed databases and their companions."""
+    def whole_files(self, changed: DataFrame, scratch: str | None) -> FileSource:
+        """Changed databases and their companions. Large ones are copied to the mounted folder ``scratch``."""
 
     @abstractmethod
     def whole_lines(self, wanted: DataFrame) -> DataFrame:
@@ -95,11 +106,11 @@ class Feed(ABC):
 
 
 class FolderFeed(Feed):
-    """The files of a real folder tree that end with ``suffix``. The folder is only ever read."""
+    """The files of a real folder tree, which is only ever read."""
 
-    def __init__(self, spark: SparkSession, path: str, suffix: str, steps: int, *wanted):
-        super().__init__(*wanted)
-        uri, suffixes = paths.qualify(spark, path), (suffix, suffix + self._companion)
+    def __init__(self, spark: SparkSession, path: str, kind: FileKind, steps: int):
+        super().__init__(kind)
+        uri, suffixes = paths.qualify(spark, path), (kind.suffix, kind.suffix + kind.companion)
         self._root = FolderTree(uri, suffixes).root
         self.stream, self.first_steps = watch_folder(spark, uri, suffixes), steps
 
@@ -115,8 +126,9 @@ class FolderFeed(Feed):
         path = subfolder(F.col("folder"), F.col("file_name")).alias("path")
         return files.select(*FILE_KEY, "own.version.size_bytes", path, *more)
 
-    def whole_files(self, changed: DataFrame) -> FileSource:
-        return FileSource(self._located(self._unpaired(changed)), lambda chosen: fetch_databases(chosen, self._root))
+    def whole_files(self, changed: DataFrame, scratch: str | None) -> FileSource:
+        listing = self._located(self._unpaired(changed))
+        return FileSource(listing, lambda chosen: fetch_databases(chosen, self._root, scratch))
 
     def whole_lines(self, wanted: DataFrame) -> DataFrame:
         step = piece_bytes(wanted.sparkSession)
@@ -133,21 +145,16 @@ class TableFeed(Feed):
     of those that differ are delivered through the store's ``arrivals``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: str, store: Store, batches: int, *wanted):
-        super().__init__(*wanted)
-        self._schema = f"{SCHEMAS[table]}, is_finished boolean"
+    def __init__(self, store: Store, path: str, kind: FileKind, batches: int):
+        super().__init__(kind)
+        spark, self._schema = store.spark, f"{SCHEMAS[kind.table]}, is_finished boolean"
         if version := paths.file_version(spark, path):
-            arrivals, step = f"{store.root}/arrivals/{table}.names", f"{table} {version}"
-            schema = f"folder string, file_name string, state {_STATE}"
-            deliveries = {name: number for name, number in store.steps().items() if name.startswith(f"{table} ")}
-            if max(deliveries, key=deliveries.get, default=None) != step:
-                earlier = no_rows(spark, schema)
-                if paths.exists(spark, arrivals):
-                    earlier = spark.read.schema(schema).parquet(paths.as_pattern(arrivals))
-                number = earlier.selectExpr("nvl(max(state.delivery), 0) + 1").first()[0]
-                self._deliver(self._states(self._read(spark, [path]), number), earlier, number, arrivals, batches)
-                store.publish(step, max(deliveries.values(), default=0) + 1)
-            reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+            arrivals, step = f"{store.root}/arrivals/{kind.table}.names", f"{kind.table} {version}"
+            seen = {name: number for name, number in store.steps().items() if name.startswith(f"{kind.table} ")}
+            if max(seen, key=seen.get, default=None) != step:
+                self._deliver(self._read(spark, [path]), arrivals, batches)
+                store.publish(step, max(seen.values(), default=0) + 1)
+            reader = spark.readStream.schema(_ARRIVAL_DDL).option("maxFilesPerTrigger", 1)
             self.stream = reader.parquet(paths.as_pattern(arrivals))
         else:
             batch_bytes = paths.total_bytes(spark, path) / batches
@@ -161,10 +168,13 @@ class TableFeed(Feed):
         state = f"cast(struct({delivery}, {_ROW_VERSION}, _metadata.file_path) AS {_STATE})"
         return rows.selectExpr(*FILE_KEY, f"{state} AS state")
 
-    @staticmethod
-    def _deliver(present: DataFrame, earlier: DataFrame, number: int, arrivals: str, batches: int) -> None:
+    def _deliver(self, rows: DataFrame, arrivals: str, batches: int) -> None:
         """Add the states that differ from the last delivered ones, one file per batch. A lost file has no version."""
-        latest = earlier.groupBy(*FILE_KEY).agg(F.max("state").alias("latest"))
+        spark, earlier = rows.sparkSession, no_rows(rows.sparkSession, _ARRIVAL_DDL)
+        if paths.exists(spark, arrivals):
+            earlier = spark.read.schema(_ARRIVAL_DDL).parquet(paths.as_pattern(arrivals))
+        number = earlier.selectExpr("nvl(max(state.delivery), 0) + 1").first()[0]
+        present, latest = self._states(rows, number), earlier.groupBy(*FILE_KEY).agg(F.max("state").alias("latest"))
         differing = present.groupBy(*FILE_KEY).agg(F.max("state").alias("state")).join(latest, _NAME, "full")
         news = checkpoint(
             differing.where("NOT state.version <=> latest.version").selectExpr(
@@ -172,7 +182,7 @@ class TableFeed(Feed):
             )
         )
         size = news.selectExpr("nvl(sum(state.version.size_bytes), 0)").first()[0]
-        batches = max(batches, math.ceil(size / most_batch_bytes(news.sparkSession)))
+        batches = max(batches, math.ceil(size / most_batch_bytes(spark)))
         news.repartition(batches, *FILE_KEY).write.parquet(arrivals, mode="append")
 
     def _compared(self, batch: DataFrame, known: DataFrame) -> DataFrame:
@@ -194,7 +204,7 @@ class TableFeed(Feed):
         contents = rows.select(*place, F.col("content").cast("binary"))
         return lookup(contents, places, list(place)).drop(*place)
 
-    def whole_files(self, changed: DataFrame) -> FileSource:
+    def whole_files(self, changed: DataFrame, scratch: str | None) -> FileSource:
         return as_file_source(self._with_content(self._unpaired(changed)).drop("own"))
 
     def whole_lines(self, wanted: DataFrame) -> DataFrame:
@@ -203,13 +213,11 @@ class TableFeed(Feed):
         return files.selectExpr(*FILE_KEY, "start AS place", piece)
 
 
-def open_feed(
-    store: Store, source: str, table: str, suffix: str, companion: str, is_wanted: Callable, batches: int = 1
-) -> Feed:
-    """Watch the dataset's ``table`` of files if ``source`` has one, else the real files in it."""
-    if paths.exists(store.spark, path := table_path(source, table)):
-        return TableFeed(store.spark, path, table, store, batches, is_wanted, companion)
-    return FolderFeed(store.spark, source, suffix, batches, is_wanted, companion)
+def open_feed(store: Store, source: str, kind: FileKind, batches: int = 1) -> Feed:
+    """Watch the dataset's table of such files if ``source`` has one, else the real files in it."""
+    if paths.exists(store.spark, path := table_path(source, kind.table)):
+        return TableFeed(store, path, kind, batches)
+    return FolderFeed(store.spark, source, kind, batches)
 
 
 def follow(

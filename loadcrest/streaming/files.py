@@ -3,7 +3,7 @@
 A step reads only the bytes behind each changed file's saved position. The lines of a file that vanishes stay.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from loadcrest.layouts import FILE_KEY
 from loadcrest.operators.appended_lines import UNREAD_POSITION, advanced, landmark, measured_pieces, new_lines
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.store import Change, Store, append, upsert
-from loadcrest.streaming.feeds import Feed, follow, open_feed
+from loadcrest.streaming.feeds import Feed, FileKind, follow, open_feed
 from loadcrest.streaming.stored import fold_in, touched_rows
 
 # A file named like a semicolon file plus this suffix declares it finished.
@@ -28,11 +28,8 @@ _NO_LINES = "named_struct('accepted', 0L, 'rejected', 0L, 'ended_accepted', 0L,
 
 def watch_csv_files(store: Store, source: str, batches: int = 1) -> Feed:
     """The files named DB_TABLE.csv of a real folder, or of a dataset's csv_files table."""
-
-    def is_wanted(name: Column) -> Column:
-        return name.endswith(".csv") & name.contains("_")
-
-    return open_feed(store, source, "csv_files", ".csv", FINISHED_SUFFIX, is_wanted, batches)
+    kind = FileKind("csv_files", ".csv", FINISHED_SUFFIX, lambda name: name.endswith(".csv") & name.contains("_"))
+    return open_feed(store, source, kind, batches)
 
 
 def _resumed(feed: Feed, store: Store, files: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from loadcrest.layouts import Conventions
 from loadcrest.plans.streams import stream_database_drop_folder, stream_live_databases
+from loadcrest.runtime.shared import MOUNT_SETTING
 from loadcrest.sinks.store import Store
 from loadcrest.streaming.databases import track_databases, watch_databases
 from tests.models import databases as model
-from tests.support import assert_rows, logged_database, make_database, make_dataset, make_folder, write_rows
+from tests.support import assert_rows, logged_database, make_database, make_dataset, make_folder, settings, write_rows
 
 
 def solved(values: dict[int, float], kind: int = 1) -> bytes:
@@ -123,6 +124,16 @@ def test_another_solvers_names_and_an_object_store(spark, tmp_path, object_store
     assert_rows(envelope.select("elem_id", "file_count", "sw1i", "shear_sum_sw1i"), [(7, 1, 8, 10)])
 
 
+def test_large_sources_and_tables_in_many_ranges_leave_no_copy_on_the_mount(spark, tmp_path):
+    mount, values = tmp_path / "mount", {element: element / 7 for element in range(1, 900)}
+    pair = logged_database(tmp_path / "live", "UPDATE T SET As1Ti = 4", "CREATE TABLE Long AS SELECT zeroblob(20000)")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16kb", MOUNT_SETTING: str(mount)}):
+        for files in (pair | {"b.db": solved(values | {1: 99.0})}, {"b.db": solved(values)}):
+            envelope = stream_live_databases(spark, make_folder(tmp_path / "in", files), tmp_path / "out", batches=1)
+    assert_rows(envelope.select("elem_id", "as1ti"), (values | {1: 4.0}).items())
+    assert not any(mount.iterdir())
+
+
 def test_an_empty_folder_gives_no_rows_and_a_missing_one_is_an_error(spark, tmp_path):
     assert stream_live_databases(spark, tmp_path).isEmpty()
     with pytest.raises(FileNotFoundError):
