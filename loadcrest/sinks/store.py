@@ -97,10 +97,14 @@ class Store:
         """The latest number of every published step."""
         return dict(self._current()["steps"])
 
+    def has_ranges(self, name: str) -> bool:
+        """Whether a keyed table has been laid out in ranges, which it is once it outgrows one input split."""
+        return "ranges" in self._entry(name)
+
     def folder(self, name: str) -> str | None:
         """Where a folder of files lies now or, for a table, the Parquet files of its latest change, if any."""
         entry = self._entry(name)
-        path = entry.get("folder") or entry["parts"][-1]["rows"]
+        path = entry.get("folder") or (entry["parts"] or entry["ranges"])[-1]["rows"]
         return path and f"{self.root}/{path}"
 
     def read(self, table: str | Staged, near: DataFrame | None = None) -> DataFrame:

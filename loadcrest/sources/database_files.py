@@ -156,7 +156,21 @@ def log_owners(listing: DataFrame) -> DataFrame:
     return logs.select("folder", without_suffix(name, LOG_SUFFIX).alias("file_name"), name.alias("log_name"))
 
 
-def with_logs_applied(files: FileSource, scratch: str | None = None) -> FileSource:
+def folded_databases(databases: DataFrame, logs: DataFrame, scratch: str | None = None) -> DataFrame:
+    """Loaded databases, of which each has one of the loaded ``logs``, with its committed transactions applied."""
+    named = with_on_disk(logs).select(
+        "folder",
+        without_suffix(F.col("file_name"), LOG_SUFFIX).alias("file_name"),
+        F.struct("content", "on_disk").alias("log"),
+    )
+    logged = with_on_disk(databases).withColumn("problem", F.lit(None).cast("string"))
+    pairs = logged.join(named.hint("merge"), list(FILE_KEY))
+    fold = partial(_fold_logs, scratch or mounted_folder(databases.sparkSession))
+    folded = checkpoint(pairs.mapInArrow(fold, pairs.drop("log").schema))
+    return folded if "on_disk" in databases.columns + logs.columns else folded.drop("on_disk")
+
+
+def with_logs_applied(files: FileSource) -> FileSource:
     """The same files, of which each database is loaded together with the committed transactions of its log."""
 
     def load(chosen: DataFrame) -> DataFrame:
@@ -165,16 +179,9 @@ def with_logs_applied(files: FileSource, scratch: str | None = None) -> FileSour
             return files.load(chosen)
         owners = checkpoint(owners.join(chosen, list(FILE_KEY), "left_semi"))
         log_names = owners.selectExpr("folder", "log_name AS file_name")
-        logs = with_on_disk(files.load(lookup(files.listing, log_names, FILE_KEY, "left_semi"))).select(
-            "folder",
-            without_suffix(F.col("file_name"), LOG_SUFFIX).alias("file_name"),
-            F.struct("content", "on_disk").alias("log"),
-        )
-        logged = with_on_disk(files.load(lookup(chosen, owners, FILE_KEY, "left_semi")))
-        pairs = logged.withColumn("problem", F.lit(None).cast("string")).join(logs.hint("merge"), list(FILE_KEY))
-        fold = partial(_fold_logs, scratch or mounted_folder(chosen.sparkSession))
-        folded = pairs.mapInArrow(fold, pairs.drop("log").schema)
+        logs = files.load(lookup(files.listing, log_names, FILE_KEY, "left_semi"))
+        folded = folded_databases(files.load(lookup(chosen, owners, FILE_KEY, "left_semi")), logs)
         others = files.load(lookup(chosen, owners, FILE_KEY, "left_anti"))
-        return others.unionByName(checkpoint(folded), allowMissingColumns=True)
+        return others.unionByName(with_on_disk(folded), allowMissingColumns=True)
 
     return FileSource(files.listing, load)

@@ -57,12 +57,14 @@ def _read_by_all_tasks(tables: DataFrame, request: Request) -> DataFrame:
     measure = partial(measure_ranges, byte_setting(spark, "spark.sql.files.maxPartitionBytes") // _BYTES_PER_CELL)
 
     def dealt(ranges: DataFrame) -> DataFrame:
-        return ranges.repartition(shuffle_partitions(spark), "location", "table_ord", "key_range")
+        return ranges.repartition(shuffle_partitions(spark))
 
     pending, passes = tables.where("key_range IS NOT NULL").drop("rows").withColumn("place", F.lit([0])), []
-    while not (passes and pending.isEmpty()):
+    while not pending.isEmpty():
         passes.append(checkpoint(dealt(pending).mapInArrow(measure, pending.schema)))
         pending = passes[-1].where(is_open)
+    if not passes:
+        return tables
 
     whole = Window.partitionBy(*FILE_KEY, "table_ord")
     error = F.min(F.when(F.col("error").isNotNull(), F.struct("place", "error"))).over(whole)["error"]

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep a store's tables current while results and files arrive.
 
 A maximum never expires, so no row is too late and nothing here uses a watermark. Each function takes streaming
-DataFrames and a store, keeps its progress inside that store, and returns the started queries. Calling it again
-with the same store carries on where it stopped.
+DataFrames, or a feed of changing files, and a store. It keeps its progress inside that store and returns the started
+queries. Calling it again with the same store carries on where it stopped.
 """

@@ -16,7 +16,7 @@ from loadcrest.operators.skips import skipped_items
 from loadcrest.operators.source_shares import ELEMENT_KEY, combined, envelope_rows
 from loadcrest.runtime.shared import checkpoint, scratch_mount
 from loadcrest.sinks.store import Change, Store, upsert
-from loadcrest.sources.database_files import LOG_SUFFIX, with_logs_applied
+from loadcrest.sources.database_files import LOG_SUFFIX, folded_databases
 from loadcrest.sources.sqlite import ignored_because
 from loadcrest.streaming.feeds import Feed, FileKind, follow, open_feed
 from loadcrest.streaming.stored import nearby_rows, touched_rows
@@ -30,6 +30,15 @@ def watch_databases(
     return open_feed(store, source, kind, batches)
 
 
+def _committed_states(feed: Feed, changed: DataFrame, scratch: str | None) -> DataFrame:
+    listing, load = feed.whole_files(changed, scratch)
+    if changed.where("companion IS NOT NULL").isEmpty():
+        return load(listing)
+    paired, is_log = listing.where("is_paired"), F.col("file_name").endswith(LOG_SUFFIX)
+    folded = folded_databases(load(paired.where(~is_log)), load(paired.where(is_log)), scratch)
+    return load(listing.where("NOT is_paired")).unionByName(folded, allowMissingColumns=True)
+
+
 def _updated_elements(store: Store, replaced: DataFrame, shares: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The keys of the elements that new ``shares`` of the ``replaced`` sources change, and what remains of them."""
     if "shares" not in store:
@@ -48,22 +57,21 @@ def _updated_elements(store: Store, replaced: DataFrame, shares: DataFrame) -> t
 
 def _verified(store: Store, touched: DataFrame, elements: DataFrame) -> dict[str, Change]:
     """Keep ``mismatches``, withdraw the envelope of a folder with its first, and restore it when the last is gone."""
-    found, earlier = source_shares.mismatches(elements), None
+    found, is_first = source_shares.mismatches(elements), "mismatches" not in store
+    earlier = found.where("false") if is_first else nearby_rows(store, "mismatches", touched.select("folder"))
+    earlier = earlier.join(touched.withColumn("is_touched", F.lit(True)), ELEMENT_KEY, "left")
     flags = found.selectExpr("folder", "false AS failed", "true AS fails")
-    if "mismatches" in store:
-        earlier = nearby_rows(store, "mismatches", touched.select("folder"))
-        judged_again = earlier.join(touched.withColumn("is_touched", F.lit(True)), ELEMENT_KEY, "left")
-        flags = flags.union(judged_again.selectExpr("folder", "true", "is_touched IS NULL"))
+    flags = flags.union(earlier.selectExpr("folder", "true", "is_touched IS NULL"))
     verdicts = checkpoint(flags.groupBy("folder").agg(F.max("failed").alias("failed"), F.max("fails").alias("fails")))
     turned = verdicts.where("failed != fails").select("folder")
-    if earlier is not None and not turned.isEmpty():
+    if not is_first and not turned.isEmpty():
         others = lookup(nearby_rows(store, "elements", turned), turned, ["folder"], "left_semi")
         others = checkpoint(others.join(touched, ELEMENT_KEY, "left_anti"))
         touched, elements = touched.union(others.select(*ELEMENT_KEY)), elements.unionByName(others)
     shown = lookup(elements, verdicts, ["folder"], "left").where("fails IS NOT TRUE")
     return {
         "envelope": upsert(envelope_rows(shown, verified=True), ELEMENT_KEY, retired=touched),
-        "mismatches": upsert(found, ELEMENT_KEY, retired=None if earlier is None else judged_again.where("is_touched")),
+        "mismatches": upsert(found, ELEMENT_KEY, retired=earlier.where("is_touched")),
     }
 
 
@@ -85,9 +93,7 @@ def track_databases(
         present = changed.where("own IS NOT NULL")
         replaced = (present if keeps_vanished else changed).select(*FILE_KEY)
         with scratch_mount(store.spark) as scratch:
-            files = with_logs_applied(feed.whole_files(present, scratch), scratch)
-            databases = files.load(files.listing.where(~F.col("file_name").endswith(LOG_SUFFIX)))
-            found = checkpoint(source_shares.source_shares(databases, names))
+            found = checkpoint(source_shares.source_shares(_committed_states(feed, present, scratch), names))
         shares = found.where("skip IS NULL").drop("skip")
         touched, elements = _updated_elements(store, replaced, shares)
         changes = {

@@ -73,7 +73,10 @@ class Feed(ABC):
 
     @abstractmethod
     def whole_files(self, changed: DataFrame, scratch: str | None) -> FileSource:
-        """Changed databases and their companions. Large ones are copied to the mounted folder ``scratch``."""
+        """Changed databases and their companions, listed with whether each ``is_paired``.
+
+        Large ones are copied to the mounted folder ``scratch``.
+        """
 
     @abstractmethod
     def whole_lines(self, wanted: DataFrame) -> DataFrame:
@@ -102,7 +105,7 @@ class Feed(ABC):
     def _unpaired(self, changed: DataFrame) -> DataFrame:
         companion_name = F.concat("file_name", F.lit(self._companion))
         each = F.stack(F.lit(2), "file_name", "own", companion_name, "companion").alias("file_name", "own")
-        return changed.select("folder", each).where("own IS NOT NULL")
+        return changed.select("folder", each, F.expr("companion IS NOT NULL AS is_paired")).where("own IS NOT NULL")
 
 
 class FolderFeed(Feed):
@@ -127,7 +130,7 @@ class FolderFeed(Feed):
         return files.select(*FILE_KEY, "own.version.size_bytes", path, *more)
 
     def whole_files(self, changed: DataFrame, scratch: str | None) -> FileSource:
-        listing = self._located(self._unpaired(changed))
+        listing = self._located(self._unpaired(changed), F.col("is_paired"))
         return FileSource(listing, lambda chosen: fetch_databases(chosen, self._root, scratch))
 
     def whole_lines(self, wanted: DataFrame) -> DataFrame:

@@ -43,6 +43,8 @@ def nearby_rows(store: Store, table: str, keys: DataFrame) -> DataFrame:
 
     Ranges without any of them are not opened. The others are sorted, so their scan skips row groups by the first key.
     """
+    if not store.has_ranges(table):
+        return store.read(table)
     first = keys.columns[0]
     stored, leading = store.read(table, near=keys), keys.select(first).distinct().take(_MOST_PUSHED_VALUES + 1)
     if len(leading) <= _MOST_PUSHED_VALUES:
