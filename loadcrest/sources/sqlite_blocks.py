@@ -125,7 +125,9 @@ def _table_blocks(connection: sqlite3.Connection, table: Block, request: Request
             return
         block_rows, rows = max(1, request.block_cells // max(len(columns), 1)), []
         if with_rows := request.depth == "rows" and bool(columns):
-            cursor = select(_selection(columns))
+            # Left to itself, SQLite may read some columns of a table without row ids in the order of another index.
+            stored = None if columns == present else StoredTable(connection, table.table_name)
+            cursor = stored.in_order(_selection(columns), KeyRange()) if stored else select(_selection(columns))
             rows = cursor.fetchmany(block_rows)
         # A damaged table must give no rows at all, so every cell is visited before a block leaves.
         is_read_whole = with_rows and columns == present and len(rows) < block_rows

@@ -9,7 +9,9 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from loadcrest.sources.sqlite_blocks import Request, file_blocks
 from loadcrest.sources.sqlite_ranges import KeyRange, StoredTable
+from tests.support import make_database
 
 ROWS, PAGE = 20_000, 200
 DICE = random.Random(1)
@@ -85,3 +87,32 @@ def test_keys_that_are_no_utf8_are_sought_by_their_bytes():
         table = StoredTable(connection, "T")
         pages = [table.in_order("b", part).fetchall() for part, _ in cut_down(table, 4)]
         assert sum(pages, []) == [(n,) for _, n in sorted(rows)] and max(map(len, pages)) <= 4
+
+
+INDEXED = make_database(
+    {"T": [["a", "b", "note"], *([n, n / 2, "x" * (2000 if n % 97 == 0 else 9)] for n in range(400))]},
+    "CREATE TABLE K (a, b, note, PRIMARY KEY (b DESC)) WITHOUT ROWID; INSERT INTO K SELECT * FROM T;"
+    "CREATE INDEX covering ON K (a)",
+)
+
+
+def test_some_columns_come_in_stored_order_though_an_index_covers_them():
+    (block,) = file_blocks(INDEXED, None, Request("K".__eq__, "rows", "a".__eq__, 1000))
+    assert block.rows == [(n,) for n in reversed(range(400))]
+
+
+def test_the_ranges_of_a_table_fail_exactly_when_a_walk_over_all_of_it_does():
+    def read_in_ranges(content: bytes, name: str) -> list[tuple] | None:
+        with closing(sqlite3.connect(":memory:")) as connection:
+            connection.deserialize(content)
+            table = StoredTable(connection, name)
+            try:
+                return [row for part, _ in cut_down(table, 30) for row in table.in_order("*", part)]
+            except sqlite3.DatabaseError:
+                return None
+
+    # Each page in turn is wiped on purpose.
+    for start in range(1024, len(INDEXED), 1024):
+        damaged = INDEXED[:start] + bytes(1024) + INDEXED[start + 1024 :]
+        for block in file_blocks(damaged, None, Request(bool, "rows", None, 9999)):
+            assert read_in_ranges(damaged, block.table_name) == (None if block.error else block.rows)
