@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from loadcrest.plans.streams import follow_csv_files, stream_csv_import
 from loadcrest.sinks.store import Store
+from loadcrest.streaming.files import track_csv_files, watch_csv_files
+from loadcrest.streaming.runner import wait_for
 from tests.models.semicolon import parse
 from tests.support import assert_rows, make_folder, read_rows
 
@@ -71,6 +73,16 @@ def test_an_import_takes_the_rest_of_a_half_copied_file_even_after_a_crash(spark
     assert store.read("quarantine").isEmpty()
 
 
+def test_lines_stay_right_while_their_tables_are_folded_into_ranges(spark, tmp_path):
+    store, whole = Store(spark, tmp_path / "out", compact_after=1), b"x;y\n1;2\nbad\n30;40\n5;6"
+    for length in (9, 16, len(whole)):
+        source = make_folder(tmp_path / "in", {"a_T.csv": whole[:length]})
+        wait_for(track_csv_files(watch_csv_files(store, source), store, waits=False))
+    assert_rows(store.read("staging").select("line_no", "line_text"), [(2, "1;2"), (4, "30;40"), (5, "5;6")])
+    assert_rows(store.read("quarantine").select("line_no", "line_text"), [(3, "bad")])
+    assert_rows(store.read("totals"), [("", "a", 1, 3, 1)])
+
+
 def test_an_empty_folder_gives_no_lines_and_a_missing_one_is_an_error(spark, tmp_path):
     assert follow_csv_files(spark, tmp_path).isEmpty()
     with pytest.raises(FileNotFoundError):

@@ -14,6 +14,7 @@ from loadcrest.plans.streams import stream_database_drop_folder, stream_live_dat
 from loadcrest.runtime.shared import MOUNT_SETTING
 from loadcrest.sinks.store import Store
 from loadcrest.streaming.databases import track_databases, watch_databases
+from loadcrest.streaming.runner import wait_for
 from tests.models import databases as model
 from tests.support import assert_rows, logged_database, make_database, make_dataset, make_folder, settings, write_rows
 
@@ -134,6 +135,16 @@ def test_large_sources_and_tables_in_many_ranges_leave_no_copy_on_the_mount(spar
     assert not any(mount.iterdir())
 
 
+def test_a_long_run_keeps_no_superseded_share_on_disk(spark, tmp_path):
+    store = Store(spark, tmp_path / "out", compact_after=1)
+    for values in ({1: 9.0, 2: 9.0}, {1: 2.0}):
+        source = make_folder(tmp_path / "in", {"a.db": solved(values)})
+        wait_for(track_databases(watch_databases(store, source), store))
+    assert_rows(store.read("envelope").select("elem_id", "as1ti"), [(1, 2)])
+    on_disk = spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/shares")
+    assert_rows(on_disk.select("elem_id", "as1ti"), [(1, 2)])
+
+
 def test_an_empty_folder_gives_no_rows_and_a_missing_one_is_an_error(spark, tmp_path):
     assert stream_live_databases(spark, tmp_path).isEmpty()
     with pytest.raises(FileNotFoundError):
