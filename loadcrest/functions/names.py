@@ -10,9 +10,9 @@ _FORBIDDEN_IN_FILE_NAMES = '\\/*?:"<>|'
 _DATABASE_AND_TABLE = r"(?s)\A(.*)_([^_]*)\.csv\z"
 
 
-def without_suffix(text: Column, suffix: str) -> Column:
-    """``text`` without one closing ``suffix``."""
-    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
+def without_suffix(text: Column, *suffixes: str) -> Column:
+    """``text`` without the first of the ``suffixes`` that closes it."""
+    return F.coalesce(*(F.when(text.endswith(end), F.left(text, F.length(text) - len(end))) for end in suffixes), text)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.errors import UnreadableSourceError
-from loadcrest.functions.names import without_suffix
 from loadcrest.layouts import FILE_KEY, METRICS, STANDARD_NAMES, Conventions
 from loadcrest.operators import database_audits, database_rows, folder_envelopes, folder_reports
 from loadcrest.operators.reports import greater_entries
@@ -18,7 +17,7 @@ from loadcrest.operators.skips import skipped_items
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.solver_files import write_envelope_databases, write_report_databases, write_report_files
 from loadcrest.sinks.store import Store, append, files, replace, upsert
-from loadcrest.sources.database_files import LOG_SUFFIX
+from loadcrest.sources.database_files import owner_name
 from loadcrest.sources.sqlite import ignored_because, scan_databases
 from loadcrest.sources.tables import open_database_files, open_main_files, read_database_files
 
@@ -146,7 +145,7 @@ def analyze_sources_resumable(
     """
     store, databases = Store(spark, output), open_database_files(spark, source)
     pending = databases.listing.where(ignored_because(F.col("file_name"), names.output_databases).isNull())
-    owner = without_suffix(F.col("file_name"), LOG_SUFFIX).alias("file_name")
+    owner = owner_name(F.col("file_name")).alias("file_name")
     last_changes = databases.listing.groupBy("folder", owner).agg(F.max("modified_at").alias("changed_at"))
     if "done_files" in store:
         done = store.read("done_files")
@@ -185,7 +184,7 @@ def discover_source_files(
 ) -> DataFrame:
     """Sort files into sources, earlier outputs, unreadable files and others before any job reads them.
 
-    Each file is judged as it lies there, without any write-ahead log.
+    Each file is judged as it lies there, without any write-ahead log or rollback journal.
     Publishes the unreadable ones with their errors as ``rejects``; ``strict`` then raises if there is one.
     """
     classified = database_audits.classify_files(open_main_files(spark, source).load_all())

@@ -79,7 +79,7 @@ def deliver_folder_outputs(
 def consolidate_logged_databases(
     spark: SparkSession, source: str, output: str | None = None, *, target: str = ""
 ) -> DataFrame:
-    """Copy every database to TARGET/FOLDER as one file, with its write-ahead log folded in, and show what the log adds.
+    """Copy every database to TARGET/FOLDER as one file, with its log or journal applied, and show what that changes.
 
     ``source`` is a dataset with an issue_files table, or a real folder. Publishes the listing of ``copies``, and as
     ``skipped`` what is unreadable with or without its log, and logs without a database. Publishes and returns

@@ -1,8 +1,10 @@
 """Database files of any size, on any file system, in their committed state.
 
 SQLite opens only files on a mounted file system. A large database that lies elsewhere is therefore copied to the
-``mounted_folder``, and so is any database with a write-ahead log, which SQLite then folds into the copy. The inputs
-are never touched. Two columns are added where some file needs them:
+``mounted_folder``, and so is any database with one of the two kinds of ``LOGS``, which SQLite then applies to the copy.
+A write-ahead log holds committed changes that the main file still lacks. A rollback journal undoes those that the main
+file holds already, though a running or crashed solver has not committed them. The inputs are never touched.
+Two columns are added where some file needs them:
 
 =========  =================================================================================
 on_disk    the ``location`` and ``size_bytes`` of a large file, whose content is then null
@@ -14,14 +16,14 @@ import shutil
 import sqlite3
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest.functions.names import without_suffix
@@ -33,9 +35,15 @@ from loadcrest.runtime.shared import MOUNT_SETTING, checkpoint, mounted_folder
 from loadcrest.sources.folders import UNREACHABLE, FileSource, fetch_files
 from loadcrest.sources.sqlite_blocks import damage
 
-LOG_SUFFIX = "-wal"
+# What SQLite appends to a database's name for each kind of log.
+LOGS = {"wal": "-wal", "journal": "-journal"}
+DATABASE_SUFFIXES = (".db", *(f".db{suffix}" for suffix in LOGS.values()))
 ON_DISK_TYPE = "struct<location: string, size_bytes: bigint>"
 
+_PART_NAMES = {"": "file", LOGS["wal"]: "its write-ahead log", LOGS["journal"]: "its rollback journal"}
+# SQLite's mark at the start of a journal that has something to undo, and at the end of one that names a super-journal.
+_JOURNAL_MARK = bytes.fromhex("d9d505f920a163d7")
+
 
 def _copy_to_mount(root: str, mount: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, top = paths.open_in_task(root)
@@ -82,9 +90,18 @@ def with_on_disk(files: DataFrame) -> DataFrame:
     return files if "on_disk" in files.columns else files.withColumn("on_disk", F.lit(None).cast(ON_DISK_TYPE))
 
 
+def _names_super_journal(journal: Path) -> bool:
+    with open(journal, "rb") as stream:
+        stream.seek(max(journal.stat().st_size - len(_JOURNAL_MARK), 0))
+        return stream.read() == _JOURNAL_MARK
+
+
 def _fold_log(copy: Path) -> None:
-    """Fold the log beside a copy of a database into that copy. SQLite decides which frames count."""
-    size_alone = copy.stat().st_size
+    """Apply the logs beside a copy of a database to that copy. SQLite decides which of their pages count."""
+    size_alone, journal = copy.stat().st_size, Path(f"{copy}{LOGS['journal']}")
+    # Whether such a transaction counts depends on a file of the solver's machine, which SQLite would also delete.
+    if journal.exists() and _names_super_journal(journal):
+        raise sqlite3.DatabaseError("its rollback journal belongs to a transaction over several databases")
     with closing(sqlite3.connect(copy)) as connection:
         # An exclusive lock does without shared memory, which network mounts lack.
         connection.executescript("PRAGMA locking_mode = EXCLUSIVE; PRAGMA synchronous = OFF")
@@ -93,25 +110,36 @@ def _fold_log(copy: Path) -> None:
         connection.execute("PRAGMA journal_mode = DELETE").fetchall()
 
 
+def _is_idle(suffix: str, start: bytes | None) -> bool:
+    """Whether a log that begins so is a journal that SQLite has only kept, emptied or blanked, to use it again."""
+    return suffix == LOGS["journal"] and start is not None and not start.startswith(_JOURNAL_MARK)
+
+
 def _workspace(mount: str | None) -> tempfile.TemporaryDirectory:
     if mount is None:
-        raise sqlite3.DatabaseError(f"its write-ahead log cannot be applied without {MOUNT_SETTING}")
+        raise sqlite3.DatabaseError(f"its write-ahead log or journal cannot be applied without {MOUNT_SETTING}")
     return tempfile.TemporaryDirectory(dir=mount)
 
 
 @contextmanager
 def committed_file(
-    filesystem: arrow_fs.FileSystem, path: str, has_log: bool, mount: str | None
+    filesystem: arrow_fs.FileSystem, path: str, log_suffixes: Sequence[str], mount: str | None
 ) -> Iterator[tuple[bytes | None, str | None]]:
     """For one task, a database's committed state as its content or else as a location that SQLite can open."""
+
+    def matters(suffix: str) -> bool:
+        with filesystem.open_input_stream(path + suffix, compression=None) as log:
+            return not _is_idle(suffix, log.read(len(_JOURNAL_MARK)))
+
+    logs = list(filter(matters, log_suffixes))
     with filesystem.open_input_stream(path, compression=None) as stream:
-        if not has_log and isinstance(filesystem, arrow_fs.LocalFileSystem):
+        if not logs and isinstance(filesystem, arrow_fs.LocalFileSystem):
             yield None, path
-        elif not (has_log or mount):
+        elif not (logs or mount):
             yield stream.read(), None
         else:
             with _workspace(mount) as workspace:
-                for suffix in ("", LOG_SUFFIX)[: 1 + has_log]:
+                for suffix in ("", *logs):
                     with filesystem.open_input_stream(path + suffix, None) as source:
                         with open(f"{workspace}/copy{suffix}", "wb") as target:
                             shutil.copyfileobj(source, target)
@@ -119,19 +147,23 @@ def committed_file(
                 yield None, f"{workspace}/copy"
 
 
-def _committed_state(mount: str | None, database: dict, log: dict) -> dict:
-    """The ``content`` or ``on_disk`` of a database with its log folded in."""
+def _committed_state(mount: str | None, database: dict) -> dict:
+    """The ``content`` or ``on_disk`` of a database once the logs that come with it are applied."""
+    logs = {suffix: database[kind] for kind, suffix in LOGS.items() if database[kind]}
+    parts = {"": database} | {suffix: log for suffix, log in logs.items() if not _is_idle(suffix, log["content"])}
+    if len(parts) == 1:
+        return database
     with _workspace(mount) as workspace:
         copy = Path(workspace, "copy")
-        for name, file, target in (("file", database, copy), ("its write-ahead log", log, Path(f"{copy}{LOG_SUFFIX}"))):
+        for suffix, file in parts.items():
             if file["on_disk"]:
-                shutil.copyfile(file["on_disk"]["location"], target)
+                shutil.copyfile(file["on_disk"]["location"], f"{copy}{suffix}")
             elif file["content"] is None:
-                raise sqlite3.DatabaseError(f"{name} has no content")
+                raise sqlite3.DatabaseError(f"{_PART_NAMES[suffix]} has no content")
             else:
-                target.write_bytes(file["content"])
+                Path(f"{copy}{suffix}").write_bytes(file["content"])
         _fold_log(copy)
-        if not (database["on_disk"] or log["on_disk"]):
+        if not any(file["on_disk"] for file in parts.values()):
             return {"content": copy.read_bytes()}
         kept = copy.rename(Path(mount, f"database-{uuid.uuid4().hex}"))
         return {"on_disk": {"location": str(kept), "size_bytes": kept.stat().st_size}}
@@ -142,36 +174,39 @@ def _fold_logs(mount: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator
         for place in range(len(batch)):
             (file,) = batch.slice(place, 1).to_pylist()
             try:
-                state = _committed_state(mount, file, file["log"])
+                state = _committed_state(mount, file)
             except (sqlite3.DatabaseError, UnicodeDecodeError, *UNREACHABLE) as error:
                 state = {"problem": damage(error)}
             folded = file | {"content": None, "on_disk": None} | state
-            yield pa.RecordBatch.from_pylist([folded], batch.drop_columns("log").schema)
+            yield pa.RecordBatch.from_pylist([folded], batch.drop_columns(list(LOGS)).schema)
+
+
+def owner_name(file_name: Column) -> Column:
+    """For a log, the name of its database; any other name stays."""
+    return without_suffix(file_name, *LOGS.values())
 
 
 def log_owners(listing: DataFrame) -> DataFrame:
     """For each log in a listing, its ``log_name`` and the folder and file_name of the database that it belongs to."""
     name = F.col("file_name")
-    logs = listing.where(name.endswith(f".db{LOG_SUFFIX}"))
-    return logs.select("folder", without_suffix(name, LOG_SUFFIX).alias("file_name"), name.alias("log_name"))
+    logs = listing.where((owner_name(name) != name) & owner_name(name).endswith(".db"))
+    return logs.select("folder", owner_name(name).alias("file_name"), name.alias("log_name"))
 
 
 def folded_databases(databases: DataFrame, logs: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Loaded databases, of which each has one of the loaded ``logs``, with its committed transactions applied."""
-    named = with_on_disk(logs).select(
-        "folder",
-        without_suffix(F.col("file_name"), LOG_SUFFIX).alias("file_name"),
-        F.struct("content", "on_disk").alias("log"),
-    )
+    """Loaded databases, of which each has some of the loaded ``logs``, with exactly their committed transactions."""
+    name, log = F.col("file_name"), F.struct("content", "on_disk")
+    kinds = (F.first(F.when(name.endswith(suffix), log), ignorenulls=True).alias(kind) for kind, suffix in LOGS.items())
+    named = with_on_disk(logs).groupBy("folder", owner_name(name).alias("file_name")).agg(*kinds)
     logged = with_on_disk(databases).withColumn("problem", F.lit(None).cast("string"))
     pairs = logged.join(named.hint("merge"), list(FILE_KEY))
     fold = partial(_fold_logs, scratch or mounted_folder(databases.sparkSession))
-    folded = checkpoint(pairs.mapInArrow(fold, pairs.drop("log").schema))
+    folded = checkpoint(pairs.mapInArrow(fold, pairs.drop(*LOGS).schema))
     return folded if "on_disk" in databases.columns + logs.columns else folded.drop("on_disk")
 
 
 def with_logs_applied(files: FileSource) -> FileSource:
-    """The same files, of which each database is loaded together with the committed transactions of its log."""
+    """The same files, of which each database is loaded in the committed state that its logs tell."""
 
     def load(chosen: DataFrame) -> DataFrame:
         owners = log_owners(files.listing)

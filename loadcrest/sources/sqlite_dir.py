@@ -35,7 +35,7 @@ from loadcrest.layouts import OUTPUT_DATABASES
 from loadcrest.runtime import paths
 from loadcrest.runtime.session import byte_setting, register_format
 from loadcrest.runtime.shared import mounted_folder
-from loadcrest.sources.database_files import LOG_SUFFIX, committed_file
+from loadcrest.sources.database_files import DATABASE_SUFFIXES, LOGS, committed_file
 from loadcrest.sources.folder_tree import FolderTree
 from loadcrest.sources.folders import UNREACHABLE
 from loadcrest.sources.sqlite import BLOCK_CELLS
@@ -61,7 +61,7 @@ class _Reader(source.DataSourceReader):
         if (errors := options.get("errors", "skip")) not in ("skip", "fail"):
             raise ValueError(f"errors must be 'skip' or 'fail', not {errors!r}")
         path = options["path"]
-        self._tree = FolderTree(path if ":/" in path else f"file:{os.path.abspath(path)}", (".db", f".db{LOG_SUFFIX}"))
+        self._tree = FolderTree(path if ":/" in path else f"file:{os.path.abspath(path)}", DATABASE_SUFFIXES)
         self._outputs = json.loads(options["outputs"]) if "outputs" in options else OUTPUT_DATABASES
         self._fails, self._mount = errors == "fail", options["mountdir"]
         self._tasks, self._task_bytes = options["tasks"], options["task_bytes"]
@@ -86,13 +86,13 @@ class _Reader(source.DataSourceReader):
             sizes = {file.base_name: file.size for file in files} if self._passes("folder", folder) else {}
             for name, size in sizes.items():
                 if name.endswith(".db") and name not in self._outputs and self._passes("file_name", name):
-                    chosen.append((size, folder, name, name + LOG_SUFFIX in sizes))
+                    chosen.append((size, folder, name, [suffix for suffix in LOGS.values() if name + suffix in sizes]))
         # Dealing the files out by size gives each task about the same load.
         chosen.sort(reverse=True)
         tasks = min(max(sum(size for size, *_ in chosen) // self._task_bytes, self._tasks), max(len(chosen), 1))
         return [source.InputPartition(chosen[task::tasks]) for task in range(tasks)]
 
-    def _blocks(self, path: str, has_log: bool) -> Iterator[Block]:
+    def _blocks(self, path: str, logs: Sequence[str]) -> Iterator[Block]:
         request = Request(
             lambda table: self._passes("table_name", table),
             "rows",
@@ -100,14 +100,14 @@ class _Reader(source.DataSourceReader):
             block_cells=BLOCK_CELLS,
         )
         try:
-            with committed_file(self._tree.filesystem, path, has_log, self._mount) as (content, location):
+            with committed_file(self._tree.filesystem, path, logs, self._mount) as (content, location):
                 yield from file_blocks(content, location, request)
         except (sqlite3.DatabaseError, UnicodeDecodeError, *UNREACHABLE) as error:
             yield Block(error=damage(error))
 
     def read(self, partition: source.InputPartition) -> Iterator[pa.RecordBatch]:
-        for _, folder, name, has_log in partition.value:
-            for block in self._blocks(join(self._tree.top, folder, name), has_log):
+        for _, folder, name, logs in partition.value:
+            for block in self._blocks(join(self._tree.top, folder, name), logs):
                 if block.error and self._fails:
                     raise UnreadableSourceError.naming(folder, name, block.table_name, block.error)
                 if block.rows:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcrest.layouts import BEAM_FIELDS, ELEMENT_FIELDS, ENVELOPE_FIELDS, Field
 from loadcrest.runtime import paths
-from loadcrest.sources.database_files import LOG_SUFFIX, fetch_databases, with_logs_applied
+from loadcrest.sources.database_files import DATABASE_SUFFIXES, fetch_databases, with_logs_applied
 from loadcrest.sources.folders import FileSource, open_folder
 from loadcrest.sources.text_pieces import as_text, fetch_in_pieces
 
@@ -73,8 +73,8 @@ def _open_files(spark: SparkSession, source: str, name: str, fetch: Callable, *s
 
 
 def open_main_files(spark: SparkSession, source: str, table: str = "db_files") -> FileSource:
-    """Databases and their write-ahead logs as the separate files that they are."""
-    return _open_files(spark, source, table, fetch_databases, ".db", f".db{LOG_SUFFIX}")
+    """Databases and their write-ahead logs and rollback journals as the separate files that they are."""
+    return _open_files(spark, source, table, fetch_databases, *DATABASE_SUFFIXES)
 
 
 def open_database_files(spark: SparkSession, source: str, table: str = "db_files") -> FileSource:

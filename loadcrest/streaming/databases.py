@@ -16,7 +16,7 @@ from loadcrest.operators.skips import skipped_items
 from loadcrest.operators.source_shares import ELEMENT_KEY, combined, envelope_rows
 from loadcrest.runtime.shared import checkpoint, scratch_mount
 from loadcrest.sinks.store import Change, Store, upsert
-from loadcrest.sources.database_files import LOG_SUFFIX, folded_databases
+from loadcrest.sources.database_files import LOGS, folded_databases
 from loadcrest.sources.sqlite import ignored_because
 from loadcrest.streaming.feeds import Feed, FileKind, follow, open_feed
 from loadcrest.streaming.stored import nearby_rows, touched_rows
@@ -26,15 +26,15 @@ def watch_databases(
     store: Store, source: str, table: str = "db_files", names: Conventions = STANDARD_NAMES, batches: int = 1
 ) -> Feed:
     """The source databases and logs of a real folder, or of a dataset's ``table`` of files."""
-    kind = FileKind(table, ".db", LOG_SUFFIX, lambda name: ignored_because(name, names.output_databases).isNull())
+    kind = FileKind(table, ".db", LOGS, lambda name: ignored_because(name, names.output_databases).isNull())
     return open_feed(store, source, kind, batches)
 
 
 def _committed_states(feed: Feed, changed: DataFrame, scratch: str | None) -> DataFrame:
     listing, load = feed.whole_files(changed, scratch)
-    if changed.where("companion IS NOT NULL").isEmpty():
+    if changed.where(feed.is_paired).isEmpty():
         return load(listing)
-    paired, is_log = listing.where("is_paired"), F.col("file_name").endswith(LOG_SUFFIX)
+    paired, is_log = listing.where("is_paired"), ~F.col("file_name").endswith(".db")
     folded = folded_databases(load(paired.where(~is_log)), load(paired.where(is_log)), scratch)
     return load(listing.where("NOT is_paired")).unionByName(folded, allowMissingColumns=True)
 

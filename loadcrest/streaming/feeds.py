@@ -4,18 +4,18 @@ Only names and versions travel through the stream. Each batch is compared with t
 files that differ are read, where they lie. Their versions are published together with all that was made of them, so a
 batch that is repeated after a stop finds nothing left to do.
 
-A file may have a *companion*, named like it plus a suffix, such as a database's log. The two change as one:
+A file may have *companions*, named like it plus a suffix, such as a database's logs. They all change as one:
 
 ===========  ===========================================================================================
 own          the file's ``version`` and, in a table, the Parquet ``part`` that holds it; null if absent
-companion    the same for its companion
+<role>       the same for its companion in each role
 change       'new', 'changed' or 'vanished'; null where only a companion has been seen
 ===========  ===========================================================================================
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -43,17 +43,15 @@ _NAME = list(FILE_KEY)
 _VERSION = "struct<modified_at: timestamp_ntz, size_bytes: bigint, is_finished: boolean, checksum: bigint>"
 _STATE = f"struct<delivery: int, version: {_VERSION}, part: string>"
 _ARRIVAL_DDL = f"folder string, file_name string, state {_STATE}"
-_FILES_DDL = f"folder string, file_name string, own {_STATE}, companion {_STATE}"
-_ROLES = ("own", "companion")
 _ROW_VERSION = f"cast(struct(modified_at, octet_length(content), is_finished, crc32(content)) AS {_VERSION})"
 
 
 class FileKind(NamedTuple):
-    """Which files to follow: their table in a dataset, their ending, their companions' suffix, and a test of names."""
+    """Which files to follow: their table in a dataset, their ending, companions' suffixes by role, and a name test."""
 
     table: str
     suffix: str
-    companion: str
+    companions: Mapping[str, str]
     is_wanted: Callable[[Column], Column]
 
 
@@ -65,7 +63,8 @@ class Feed(ABC):
     first_steps = 1
 
     def __init__(self, kind: FileKind):
-        self._is_wanted, self._companion = kind.is_wanted, kind.companion
+        self._is_wanted, self._companions = kind.is_wanted, kind.companions
+        self.roles, self.is_paired = ("own", *kind.companions), F.coalesce(*kind.companions).isNotNull()
 
     @abstractmethod
     def _compared(self, batch: DataFrame, known: DataFrame) -> DataFrame:
@@ -87,25 +86,28 @@ class Feed(ABC):
 
     def changes(self, batch: DataFrame, known: DataFrame) -> DataFrame:
         """The files whose own or companion's version is not the known one."""
-        earlier = known.withColumnsRenamed({role: f"{role}_before" for role in _ROLES})
-        differs = " OR ".join(f"NOT {role}.version <=> {role}_before.version" for role in _ROLES)
+        earlier = known.withColumnsRenamed({role: f"{role}_before" for role in self.roles})
+        differs = " OR ".join(f"NOT {role}.version <=> {role}_before.version" for role in self.roles)
         change = "nvl2(own, nvl2(own_before, 'changed', 'new'), nvl2(own_before, 'vanished', NULL)) AS change"
-        return self._compared(batch, earlier).where(differs).selectExpr(*FILE_KEY, *_ROLES, change)
+        return self._compared(batch, earlier).where(differs).selectExpr(*FILE_KEY, *self.roles, change)
 
     def _paired(self, states: DataFrame) -> DataFrame:
-        """From the ``state`` of single files, the latest of each wanted file beside that of its companion."""
-        name = F.col("file_name")
-        is_companion = name.endswith(self._companion)
-        pairs = states.groupBy("folder", without_suffix(name, self._companion).alias("file_name")).agg(
-            F.max(F.when(~is_companion, F.col("state"))).alias("own"),
-            F.max(F.when(is_companion, F.col("state"))).alias("companion"),
+        """From the ``state`` of single files, the latest of each wanted file beside those of its companions."""
+        name, state = F.col("file_name"), F.col("state")
+        owner = without_suffix(name, *self._companions.values())
+        pairs = states.groupBy("folder", owner.alias("file_name")).agg(
+            F.max(F.when(name == owner, state)).alias("own"),
+            *(F.max(F.when(name.endswith(suffix), state)).alias(role) for role, suffix in self._companions.items()),
         )
         return pairs.where(self._is_wanted(name))
 
     def _unpaired(self, changed: DataFrame) -> DataFrame:
-        companion_name = F.concat("file_name", F.lit(self._companion))
-        each = F.stack(F.lit(2), "file_name", "own", companion_name, "companion").alias("file_name", "own")
-        return changed.select("folder", each, F.expr("companion IS NOT NULL AS is_paired")).where("own IS NOT NULL")
+        each = (
+            F.struct(F.concat("file_name", F.lit(suffix)).alias("file_name"), F.col(role).alias("own"))
+            for role, suffix in {"own": "", **self._companions}.items()
+        )
+        single = changed.select("folder", F.inline(F.array(*each)), self.is_paired.alias("is_paired"))
+        return single.where("own IS NOT NULL")
 
 
 class FolderFeed(Feed):
@@ -113,7 +115,7 @@ class FolderFeed(Feed):
 
     def __init__(self, spark: SparkSession, path: str, kind: FileKind, steps: int):
         super().__init__(kind)
-        uri, suffixes = paths.qualify(spark, path), (kind.suffix, kind.suffix + kind.companion)
+        uri, suffixes = paths.qualify(spark, path), [kind.suffix + more for more in ("", *kind.companions.values())]
         self._root = FolderTree(uri, suffixes).root
         self.stream, self.first_steps = watch_folder(spark, uri, suffixes), steps
 
@@ -230,11 +232,12 @@ def follow(
 
     Keeps the table ``files``, and lists what was seen in ``changes``, numbered by ``step_no``.
     """
+    files_ddl = ", ".join(["folder string, file_name string", *(f"{role} {_STATE}" for role in feed.roles)])
 
     def catch_up(batch: DataFrame, _: int) -> None:
         is_first = "files" not in store
-        changed = checkpoint(feed.changes(batch, no_rows(store.spark, _FILES_DDL) if is_first else store.read("files")))
-        sizes = " + ".join(f"nvl(sum({role}.version.size_bytes), 0)" for role in _ROLES)
+        changed = checkpoint(feed.changes(batch, no_rows(store.spark, files_ddl) if is_first else store.read("files")))
+        sizes = " + ".join(f"nvl(sum({role}.version.size_bytes), 0)" for role in feed.roles)
         count, size = changed.selectExpr("count(*)", sizes).first()
         steps = max(math.ceil(size / most_batch_bytes(store.spark)), feed.first_steps if is_first else 1)
         # The first batch makes the tables, even of no files.
@@ -242,7 +245,7 @@ def follow(
         for step in range(steps):
             own, number = changed.where(F.pmod(F.hash(*FILE_KEY), steps) == step), store.steps().get("step", 0) + 1
             listed = own.where("change IS NOT NULL").selectExpr(f"{number}L AS step_no", *FILE_KEY, "change")
-            files = upsert(own.where("nvl(own, companion) IS NOT NULL").drop("change"), FILE_KEY, retired=own)
+            files = upsert(own.where(F.coalesce(*feed.roles).isNotNull()).drop("change"), FILE_KEY, retired=own)
             store.discard_superseded()
             store.publish("step", number, **take(own), files=files, changes=append(listed))
         # While the query runs on, readers get until its next step to finish with the version that they have begun.

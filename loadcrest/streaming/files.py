@@ -28,7 +28,8 @@ _NO_LINES = "named_struct('accepted', 0L, 'rejected', 0L, 'ended_accepted', 0L,
 
 def watch_csv_files(store: Store, source: str, batches: int = 1) -> Feed:
     """The files named DB_TABLE.csv of a real folder, or of a dataset's csv_files table."""
-    kind = FileKind("csv_files", ".csv", FINISHED_SUFFIX, lambda name: name.endswith(".csv") & name.contains("_"))
+    companions = {"marker": FINISHED_SUFFIX}
+    kind = FileKind("csv_files", ".csv", companions, lambda name: name.endswith(".csv") & name.contains("_"))
     return open_feed(store, source, kind, batches)
 
 
@@ -82,7 +83,7 @@ def track_csv_files(
     """
 
     def take(changed: DataFrame) -> dict[str, Change]:
-        is_finished = F.expr(f"{not waits} OR companion IS NOT NULL OR own.version.is_finished IS TRUE AS is_finished")
+        is_finished = F.expr(f"{not waits} OR marker IS NOT NULL OR own.version.is_finished IS TRUE AS is_finished")
         present = changed.where("own IS NOT NULL").select(*FILE_KEY, "own", "own.version.size_bytes", is_finished)
         files = _resumed(feed, store, present)
         grown = files.withColumns({"start": F.col("position.taken_bytes"), "stop": F.col("size_bytes")})
