@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from loadcrest.functions.columns import identifier
 from loadcrest.llm.arrays import GOLDEN, from_lists, mix, owners, ranges, run_offsets, to_lists
 from loadcrest.llm.bag_minhash import band_keys, signatures
+from loadcrest.llm.joins import as_buckets, dealt_by, sieved
 from loadcrest.llm.tasks import text_function, text_or_empty, text_slices, unused_name
 from loadcrest.llm.words import Words
 from loadcrest.operators.contraction import connected_components, lowest_connected
@@ -115,6 +116,9 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of every bucket with several, beside its ``size``, its lightest node and that node's weight."""
     members = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
+    # Nearly all buckets have a single member, and their bare keys are enough to find that out.
+    crowded = as_parquet(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = as_parquet(sieved(members, crowded, "bucket").join(crowded, "bucket", "left_semi"))
     # Equal weights are ordered alike in all buckets, so that a group tends to have the same leader in every band.
     heaviness = F.col("weight") + F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20)
     buckets = members.groupBy("bucket").agg(
@@ -129,22 +133,25 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _shingles_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The bag of each given node, as an array of ``shingles`` without repeats."""
+    """The bag of each given node, as an array of ``shingles`` without repeats, stored in buckets by ``node``."""
 
     def occurrences(texts: pa.Array) -> pa.ListArray:
         bags = _Bags(texts, similarity.shingle_words)
         return to_lists(bags.occurrences().view(np.int64), bags.weight_offsets)
 
-    own_texts = texts.join(nodes.select("document", "node"), "document").dropDuplicates(["node"])
-    return own_texts.select("node", text_function(F.col("text"), "array<long>", occurrences).alias("shingles"))
+    wanted = as_parquet(nodes.select("document", "node"))
+    own_texts = dealt_by(sieved(texts, wanted, "document").join(wanted, "document"), "node").dropDuplicates(["node"])
+    shingles = text_function(F.col("text"), "array<long>", occurrences).alias("shingles")
+    return as_buckets(own_texts.select("node", shingles), "node")
 
 
 def _links_to_leaders(members: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
     weights = F.col("weight"), F.col("leader_weight")
     pairs = members.where((F.col("node") != F.col("leader")) & similarity.is_reached(F.col("leader_weight"), *weights))
-    pairs = pairs.select("node", "leader", *weights).distinct()
-    # The hot side is joined last, when rows are wide enough for Spark to see the skew and split it.
-    paired = pairs.join(shingles, "node").join(shingles.toDF("leader", "leader_shingles"), "leader")
+    leading = shingles.join(pairs.selectExpr("leader AS node").distinct(), "node", "left_semi")
+    leading = as_parquet(leading.toDF("leader", "leader_shingles"))
+    # The hot side is joined last and unbucketed, when rows are wide enough for Spark to see the skew and split it.
+    paired = pairs.select("node", "leader", *weights).distinct().join(shingles, "node").join(leading, "leader")
     overlap = F.size(F.array_intersect("shingles", "leader_shingles"))
     return paired.where(similarity.is_reached(overlap, *weights)).select("node", F.col("leader").alias("other"))
 
@@ -222,7 +229,7 @@ def _classified(docs: DataFrame, similarity: Similarity, id_column: str, text_co
     nodes = as_parquet(merged.withColumn("node", F.monotonically_increasing_id()))
 
     members = as_parquet(_shared_buckets(nodes))
-    shingles = as_parquet(_shingles_of(nodes.join(members, "node", "left_semi"), texts, similarity))
+    shingles = _shingles_of(nodes.join(members, "node", "left_semi"), texts, similarity)
     links = as_parquet(_links_to_leaders(members, shingles, similarity))
     unsettled = as_parquet(_unsettled(members, connected_components(links, "node", "other"), shingles, similarity))
     further = as_parquet(_links_in_tiles(_tiles(unsettled, similarity.tile_shingles), shingles, similarity))
