@@ -191,7 +191,7 @@ class TableFeed(Feed):
         news.repartition(batches, *FILE_KEY).write.parquet(arrivals, mode="append")
 
     def _compared(self, batch: DataFrame, known: DataFrame) -> DataFrame:
-        latest = {role: F.greatest(role, f"{role}_before") for role in _ROLES}
+        latest = {role: F.greatest(role, f"{role}_before") for role in self.roles}
         present = {role: F.when(state["version"].isNotNull(), state) for role, state in latest.items()}
         return known.join(self._paired(batch), _NAME, "right").withColumns(present)
 
