@@ -5,6 +5,7 @@ A *run* is a stretch of words with smallest period q that no neighbouring word e
 handled where it lies, so nothing is shuffled.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -12,14 +13,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from loadcrest.functions.columns import identifier
 from loadcrest.llm.arrays import GOLDEN, mix, offsets_of, owners, run_offsets
 from loadcrest.llm.suffix_automaton import find_runs
-from loadcrest.llm.tasks import id_and_text, text_slices
+from loadcrest.llm.tasks import id_and_text, text_function, text_slices
 
 LEAST_LENGTH = 24
 LEAST_EXPONENT = 3
 
+_WORD = re.compile(r"([^\x20\x09-\x0D]+)")
 _RUN_FIELDS = ("start", "length", "period")
 _SCHEMA = "doc_id long, n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
 
@@ -55,17 +59,27 @@ def repetitive_stretches(ids: np.ndarray, offsets: np.ndarray, least_length: int
     return np.column_stack([bounds[:-1], bounds[1:]])[is_covered[bounds[:-1]] & (np.diff(bounds) >= least_length)]
 
 
+def _runs(words: pa.Array, offsets: np.ndarray, least_length: int, least_exponent: int) -> np.ndarray:
+    """The starts among all words, the lengths and the periods of the texts' runs."""
+    ids = words.dictionary_encode().indices.to_numpy()
+    found = [
+        (first + start, length, period)
+        for first, end in repetitive_stretches(ids, offsets, least_length, least_exponent).tolist()
+        for start, length, period in find_runs(ids[first:end].tolist(), least_length, least_exponent)
+    ]
+    return np.array(found, np.int64).reshape(-1, 3).T
+
+
+def _require_repeats(least_exponent: int) -> None:
+    if least_exponent < 2:
+        raise ValueError("A run holds its period at least twice.")
+
+
 def _collapse(least_length: int, least_exponent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words, offsets = _split(batch["text"])
-        ids = words.dictionary_encode().indices.to_numpy()
-        found = [
-            (first + start, length, period)
-            for first, end in repetitive_stretches(ids, offsets, least_length, least_exponent).tolist()
-            for start, length, period in find_runs(ids[first:end].tolist(), least_length, least_exponent)
-        ]
-        starts, lengths, periods = np.array(found, np.int64).reshape(-1, 3).T
-        is_kept = ~_covered(starts + periods, starts + lengths, len(ids))
+        starts, lengths, periods = _runs(words, offsets, least_length, least_exponent)
+        is_kept = ~_covered(starts + periods, starts + lengths, len(words))
         kept = pa.ListArray.from_arrays(offsets_of(is_kept)[offsets], words.filter(is_kept))
         per_text = np.searchsorted(starts, offsets)
         runs = pa.StructArray.from_arrays([starts - offsets[owners(per_text)], lengths, periods], _RUN_FIELDS)
@@ -97,7 +111,32 @@ def collapse_runs(
     :returns: ``doc_id``, ``n_words``, ``runs`` of (start word from 0, length, period) by start and then period, and
         ``collapsed``, the kept words joined by single spaces.
     """
-    if least_exponent < 2:
-        raise ValueError("A run holds its period at least twice.")
+    _require_repeats(least_exponent)
     collapse = partial(_collapse, least_length, least_exponent)
     return id_and_text(docs, id_column, text_column).mapInArrow(collapse, _SCHEMA)
+
+
+def _shortened(least_length: int, least_exponent: int, texts: pa.Array) -> pa.Array:
+    """Each text without the repeats of its runs, or null if it has none, so that it need not travel back."""
+    words, offsets = _split(texts)
+    starts, lengths, periods = _runs(words, offsets, least_length, least_exponent)
+    is_dropped, shortened = _covered(starts + periods, starts + lengths, len(words)), [None] * len(texts)
+    for row in np.unique(owners(offsets)[starts]).tolist():
+        *pieces, ending = _WORD.split(texts[row].as_py())
+        kept = np.flatnonzero(~is_dropped[offsets[row] : offsets[row + 1]]).tolist()
+        shortened[row] = "".join(pieces[2 * word] + pieces[2 * word + 1] for word in kept) + ending
+    return pa.array(shortened, pa.string())
+
+
+def cut_repeats(
+    docs: DataFrame, least_length: int = LEAST_LENGTH, least_exponent: int = LEAST_EXPONENT, text_column: str = "text"
+) -> DataFrame:
+    """All rows and columns, with the words that ``collapse_runs`` drops cut out of the text and its layout kept.
+
+    A word goes together with the white space before it. A text without a run, null and empty ones too, stays exactly
+    as it is. Texts of any length are read whole, repeated rows each stay, and an empty table stays empty.
+    """
+    _require_repeats(least_exponent)
+    text = F.col(identifier(text_column))
+    shortened = text_function(text, "string", partial(_shortened, least_length, least_exponent))
+    return docs.withColumn(text_column, F.coalesce(shortened, text))

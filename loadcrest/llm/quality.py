@@ -40,8 +40,8 @@ class QualityRules(NamedTuple):
     least_reference_words: int = 2000
 
 
-def _labelled(docs: DataFrame, id_column: str, text_column: str, language_column: str) -> DataFrame:
-    return id_and_text(docs, id_column, text_column, lang=F.col(identifier(language_column)).cast("string"))
+def _labelled(docs: DataFrame, id_column: str, text_column: str, language_column: str, **more: Column) -> DataFrame:
+    return id_and_text(docs, id_column, text_column, lang=F.col(identifier(language_column)).cast("string"), **more)
 
 
 def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -143,10 +143,30 @@ def judge_quality(
         ``base_failed``, ``kept``, ``class_distance``, ``word_distance`` and the ``reason`` of a rejection: 'too_short',
         'repetitive', 'character_classes' or 'common_words'.
     """
+    return _judged(_labelled(docs, id_column, text_column, language_column), references, rules)
+
+
+def drop_low_quality(
+    docs: DataFrame,
+    references: DataFrame,
+    rules: QualityRules = QualityRules(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    language_column: str = "lang",
+) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, unchanged and with all their columns, whatever those are named.
+
+    Each row carries its own verdict, so null or repeated ids mix nothing up and no join on ids is needed. Null and
+    empty texts go, texts of any length are read whole, repeated rows each stay, and an empty table stays empty.
+    """
+    texts = _labelled(docs, id_column, text_column, language_column, original=F.struct("*"))
+    return _judged(texts, references, rules, "original").where("kept").select("original.*")
+
+
+def _judged(texts: DataFrame, references: DataFrame, rules: QualityRules, *carried: str) -> DataFrame:
     text, words, classes = F.col("text"), F.col("words"), F.col("classes")
-    texts = _with_references(_labelled(docs, id_column, text_column, language_column), references, rules)
     split = _with_once(
-        texts,
+        _with_references(texts, references, rules),
         words=text_counts.words_of(text),
         classes=text_counts.class_counts(text),
         n_dup_lines=text_counts.repeated_lines(text),
@@ -182,4 +202,5 @@ def judge_quality(
         "class_distance",
         "word_distance",
         reason.alias("reason"),
+        *carried,
     )
