@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcrest.functions.columns import literal
+from loadcrest.layouts import STANDARD_NAMES, Conventions
 from loadcrest.sources.sqlite import block_rows, scan_databases
 
 _TABLE = ("folder", "file_name", "table_name")
@@ -11,11 +13,11 @@ _ELEMENT = (*_TABLE, "elem_id")
 _ROW = (*_ELEMENT, "keyless_place")
 
 
-def _cell_maps(files: DataFrame, name: str) -> DataFrame:
+def _cell_maps(files: DataFrame, name: str, element_column: str) -> DataFrame:
     """Each row's key, and a map from column name to its cell's exact text and, if it has one, its number."""
     rows = block_rows(scan_databases(files, with_outputs=True, real_format=repr), *_TABLE, "columns")
     cells = "zip_with(texts, numbers, (text, number) -> named_struct('text', text, 'number', number))"
-    elem_id = "get(integers, int(array_position(columns, 'elemId')) - 1)"
+    elem_id = f"get(integers, int(array_position(columns, {literal(element_column)})) - 1)"
     return rows.where("row_ord IS NOT NULL").selectExpr(
         *_TABLE,
         f"{elem_id} AS elem_id",
@@ -24,13 +26,14 @@ def _cell_maps(files: DataFrame, name: str) -> DataFrame:
     )
 
 
-def changed_cells(before: DataFrame, after: DataFrame) -> DataFrame:
+def changed_cells(before: DataFrame, after: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Every cell that differs between two tables of database files whose tables hold one row per elemId.
 
     Rows are matched by folder, file, table and elemId, cells by column name, numbers by value. ``change`` is
     'row_lost', 'row_added', 'null_became_empty', 'digits_lost' (equal to 14 digits) or 'value_changed'.
     """
-    old, new = _cell_maps(before, "old_cells").alias("before"), _cell_maps(after, "new_cells").alias("after")
+    old = _cell_maps(before, "old_cells", names.element_column).alias("before")
+    new = _cell_maps(after, "new_cells", names.element_column).alias("after")
     rows = old.join(new, F.expr(" AND ".join(f"before.{key} <=> after.{key}" for key in _ROW)), "full")
     paired = "map_zip_with(nvl(old_cells, map()), nvl(new_cells, map()), (_, a, b) -> named_struct('old', a, 'new', b))"
     same = "nvl(cell.old.number = cell.new.number, cell.old.text <=> cell.new.text)"

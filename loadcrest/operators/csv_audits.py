@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcrest.functions.columns import literal
 from loadcrest.functions.numbers import field_type, whole_number
-from loadcrest.layouts import ELEMENTS_TABLE, FILE_KEY, STANDARD_TABLES
+from loadcrest.layouts import FILE_KEY, STANDARD_NAMES, Conventions
 from loadcrest.operators.imports import inferred_files, key_field
 from loadcrest.operators.skew import lookup
 from loadcrest.sources.semicolon import file_lines, route_files, with_header
@@ -13,19 +14,20 @@ from loadcrest.sources.text_pieces import lines_before
 _DATABASE = ("folder", "db_name")
 
 
-def import_plan(files: DataFrame) -> DataFrame:
+def import_plan(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Per file: its status, its database and table, and how many files go into that database."""
-    routed = route_files(files).where(lines_before(files) == 0).select(*FILE_KEY, "status", "db_name", "table_name")
+    routed = route_files(files, names).where(lines_before(files) == 0)
+    routed = routed.select(*FILE_KEY, "status", "db_name", "table_name")
     groups = routed.where("db_name IS NOT NULL").groupBy(*_DATABASE).agg(F.count("*").alias("group_files"))
     return lookup(routed, groups, _DATABASE, "left")
 
 
-def type_inference_audit(files: DataFrame) -> DataFrame:
+def type_inference_audit(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Per column of the inferred tables: the type that line 2 gives it, and the type that all its fields need."""
     # The header line stands in with empty fields, so that columns without data are listed too.
     fields = "CASE WHEN reason IS NULL THEN split(record, ';') WHEN line_no = 1 THEN array_repeat('', size(header)) END"
     cells = (
-        file_lines(inferred_files(files), *FILE_KEY, "header", "declared_types", spread=True)
+        file_lines(inferred_files(files, names), *FILE_KEY, "header", "declared_types", spread=True)
         .selectExpr("*", f"posexplode({fields}) AS (place, field)")
         .withColumn("type", F.when(F.col("field") != "", field_type(F.col("field"))))
     )
@@ -40,11 +42,13 @@ def type_inference_audit(files: DataFrame) -> DataFrame:
     )
 
 
-def header_position_audit(files: DataFrame) -> DataFrame:
+def header_position_audit(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Each place where a standard table's header departs from the layout, and where the expected name went."""
-    headers = {table: tuple(field.header for field in layout) for table, layout in STANDARD_TABLES.items()}
-    layouts = " ".join(f"WHEN '{table}' THEN array{names}" for table, names in headers.items())
-    fixed = with_header(route_files(files).where("status = 'fixed'").where(lines_before(files) == 0)).selectExpr(
+    layouts = " ".join(
+        f"WHEN {literal(table)} THEN array({', '.join(literal(field.header) for field in layout)})"
+        for table, layout in names.standard_tables.items()
+    )
+    fixed = with_header(route_files(files, names).where("status = 'fixed'").where(lines_before(files) == 0)).selectExpr(
         *FILE_KEY, "header", f"CASE table_name {layouts} END AS layout"
     )
     return (
@@ -60,12 +64,12 @@ def header_position_audit(files: DataFrame) -> DataFrame:
     )
 
 
-def envelope_orphans(files: DataFrame) -> DataFrame:
+def envelope_orphans(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Elements in a database's envelope file that its Elements file lacks, with their first line."""
-    standard = route_files(files).where(F.col("table_name").isin(*STANDARD_TABLES))
-    defines = F.col("table_name") == ELEMENTS_TABLE
+    standard = route_files(files, names).where(F.col("table_name").isin(*names.standard_tables))
+    defines = F.col("table_name") == names.elements_table
     lines = file_lines(with_header(standard), *_DATABASE, "table_name")
-    keyed = lines.withColumn("key", F.when(F.col("reason").isNull(), key_field()))
+    keyed = lines.withColumn("key", F.when(F.col("reason").isNull(), key_field(names)))
     # Both tables are grouped together, so the files are read once and no join of lines is needed.
     ids = keyed.groupBy(*_DATABASE, whole_number(F.col("key")).alias("elem_id")).agg(
         F.min("line_no").alias("line_no"), F.bool_or(defines).alias("defined")

@@ -1,16 +1,19 @@
 """What a collection of database files really holds, to be looked at before any job relies on it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcrest.functions.columns import literal
 from loadcrest.functions.names import export_name, safe_file_name, safe_header
-from loadcrest.layouts import AREA_PREFIX, ELEMENTS_TABLE, FILE_KEY
+from loadcrest.layouts import FILE_KEY, STANDARD_NAMES, Conventions
 from loadcrest.operators.skew import lookup
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sources.sqlite import scan_databases
 
 
-def classify_files(files: DataFrame) -> DataFrame:
+def classify_files(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Per file: 'other', 'own_output', 'unreadable' (with its ``error``) or 'source', and its size and tables."""
     status = """CASE
         WHEN skipped IN ('other', 'own_output') THEN skipped
@@ -18,7 +21,7 @@ def classify_files(files: DataFrame) -> DataFrame:
         ELSE 'source'
     END AS status"""
     classified = checkpoint(
-        scan_databases(files, depth="catalog")
+        scan_databases(files, outputs=names.output_databases, depth="catalog")
         .groupBy(*FILE_KEY, F.expr(status), "size_bytes", F.expr("if(table_name IS NULL, error, NULL) AS error"))
         .agg(F.count("table_name").alias("tables"))
     )
@@ -28,18 +31,17 @@ def classify_files(files: DataFrame) -> DataFrame:
     return counted.selectExpr(*FILE_KEY, "status", "size_bytes", table_count, "folder_sources", "error")
 
 
-def _tables(files: DataFrame, with_outputs: bool) -> DataFrame:
-    return scan_databases(files, with_outputs=with_outputs, depth="counts").where("table_name IS NOT NULL")
+def _tables(files: DataFrame, outputs: Sequence[str] = ()) -> DataFrame:
+    return scan_databases(files, outputs=outputs, depth="counts").where("table_name IS NOT NULL")
 
 
-def table_catalog(files: DataFrame) -> DataFrame:
+def table_catalog(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Every table of every readable database, with its size and its role for the envelope and for the report."""
-    tables = _tables(files, with_outputs=True).withColumn(
-        "as_columns", F.expr(f"bigint(array_size(filter(columns, name -> startswith(name, '{AREA_PREFIX}'))))")
-    )
+    areas = f"filter(columns, name -> startswith(name, {literal(names.area_prefix)}))"
+    tables = _tables(files).withColumn("as_columns", F.expr(f"bigint(array_size({areas}))"))
     unreadable = F.when(F.col("skipped").isNotNull(), "unreadable")
-    has_element, has_set = F.array_contains("columns", "elemId"), F.array_contains("columns", "setN")
-    builder = unreadable.when(~has_element, "no_key").when(F.col("table_name") == ELEMENTS_TABLE, "elements")
+    has_element, has_set = (F.array_contains("columns", key) for key in (names.element_column, names.set_column))
+    builder = unreadable.when(~has_element, "no_key").when(F.col("table_name") == names.elements_table, "elements")
     analyzer = unreadable.when(~(has_element & has_set), "no_key").when(F.col("as_columns") == 0, "no_measures")
     return tables.select(
         *FILE_KEY,
@@ -73,7 +75,7 @@ def storage_profile(files: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift(files: DataFrame) -> DataFrame:
+def schema_drift(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Columns that some of a folder's same-named tables have and others lack.
 
     Files are first reduced to their distinct layouts, ordered by first file. The first layout that lacks a
@@ -82,7 +84,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     table = ["folder", "table_name"]
     in_order = Window.partitionBy(*table).orderBy("file_name")
     layouts = (
-        _tables(files, with_outputs=False)
+        _tables(files, names.output_databases)
         .where("skipped IS NULL")
         .groupBy(*table, F.sort_array("columns").alias("columns"))
         .agg(F.count("*").alias("files"), F.min("file_name").alias("file_name"))
@@ -107,7 +109,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
 def export_names(files: DataFrame) -> DataFrame:
     """The file names and header that each table would be exported under, and whether a name is taken twice."""
     table = F.col("table_name")
-    named = _tables(files, with_outputs=True).where("skipped IS NULL").select(
+    named = _tables(files).where("skipped IS NULL").select(
         *FILE_KEY,
         table,
         export_name(F.col("file_name"), table).alias("raw_name"),

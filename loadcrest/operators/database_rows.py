@@ -4,15 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcrest.functions.columns import literal, positions
-from loadcrest.layouts import (
-    ELEMENTS_TABLE,
-    ENVELOPE_FIELDS,
-    METRIC_HEADERS,
-    METRICS,
-    RESULT_KEY_FIELDS,
-    STANDARD_NAMES,
-    Conventions,
-)
+from loadcrest.layouts import ENVELOPE_FIELDS, METRIC_HEADERS, METRICS, RESULT_KEY_FIELDS, STANDARD_NAMES, Conventions
 from loadcrest.operators.skips import skip
 from loadcrest.sources.sqlite import block_rows, scan_databases
 
@@ -90,20 +82,20 @@ def stored_cells(blocks: DataFrame) -> DataFrame:
     )
 
 
-def any_column_envelope(files: DataFrame) -> DataFrame:
+def any_column_envelope(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Per folder, known element and numeric column found at run time, the maximum and the number of values.
 
     Key columns, and helper columns whose name starts with two underscores, are left out.
     """
-    keys = tuple(field.header for field in RESULT_KEY_FIELDS)
-    measured = columns_where(f"name NOT IN {keys} AND NOT startswith(name, '__')")
-    is_definition = F.col("table_name") == ELEMENTS_TABLE
-    blocks = scan_databases(files).withColumn("measured", F.when(~is_definition, measured))
+    keys = ", ".join(literal(field.header) for field in names.spelt(RESULT_KEY_FIELDS))
+    measured = columns_where(f"name NOT IN ({keys}) AND NOT startswith(name, '__')")
+    defines = F.col("table_name") == names.elements_table
+    blocks = scan_databases(files, outputs=names.output_databases).withColumn("measured", F.when(~defines, measured))
     # A definition becomes a cell without a name, so that one scan serves both sides.
     cells = (
-        keyed_rows(blocks, "measured")
+        keyed_rows(blocks, "measured", names=names)
         .where("elem_id IS NOT NULL")
-        .select("folder", "elem_id", "numbers", is_definition.alias("defines"), F.inline_outer("measured"))
+        .select("folder", "elem_id", "numbers", defines.alias("defines"), F.inline_outer("measured"))
         .selectExpr("folder", "elem_id", "defines", "name AS column_name", "numbers[place] AS value")
         .where("defines OR value IS NOT NULL")
     )

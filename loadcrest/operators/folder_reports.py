@@ -122,9 +122,9 @@ def analyze_csv_files(files: DataFrame, names: Conventions = STANDARD_NAMES) ->
     return _governing(lines.select("*", left_out, F.expr(origin)), lambda place: lenient_number(F.get("texts", place)))
 
 
-def text_readings(files: DataFrame) -> DataFrame:
+def text_readings(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Per folder, each text found in a reinforcement column, and the number that a report makes of it."""
-    rows = block_rows(_measured_blocks(files), "folder", "file_name", "measured")
+    rows = block_rows(_measured_blocks(files, names), "folder", "file_name", "measured")
     cells = rows.selectExpr("*", "inline(measured)").selectExpr("folder", "file_name", "texts[place] AS cell_text")
     return cells.where("cell_text IS NOT NULL").groupBy("folder", "cell_text").agg(
         lenient_number(F.col("cell_text")).alias("read_as"),

@@ -8,22 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcrest.functions.columns import each, positions, stacked
+from loadcrest.functions.columns import each, literal, positions, stacked
 from loadcrest.functions.numbers import strict_number, whole_number
-from loadcrest.layouts import (
-    AREA_HEADERS,
-    AREAS,
-    ELEMENTS_TABLE,
-    ENVELOPE_FILE,
-    ENVELOPE_TABLE,
-    FILE_KEY,
-    METRICS,
-    SHEAR_PAIRS,
-    SHEAR_SUMS,
-    SHELL,
-    STANDARD_TABLES,
-    SUMMED_ENVELOPE_FILE,
-)
+from loadcrest.layouts import AREA_HEADERS, AREAS, FILE_KEY, METRICS, STANDARD_NAMES, Conventions
 from loadcrest.operators import folder_envelopes, imports
 from loadcrest.operators.database_rows import standard_rows
 from loadcrest.operators.envelopes import with_shear_sums
@@ -42,7 +29,9 @@ def _together(*findings: DataFrame) -> DataFrame:
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), findings)
 
 
-def changes_since_issue(issued_files: DataFrame, summaries: DataFrame) -> DataFrame:
+def changes_since_issue(
+    issued_files: DataFrame, summaries: DataFrame, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Compare each issued envelope database, plain or summed, with the one that its folder's summaries give now.
 
     A row of ``status`` 'changed' is a cell that differs; ``is_raised`` if it is now higher or was not issued at all,
@@ -50,14 +39,14 @@ def changes_since_issue(issued_files: DataFrame, summaries: DataFrame) -> DataFr
     could not be compared: 'unreadable_issue', 'no_issue', 'mismatch' (with element and file) and 'unreadable_source'.
     """
     keys = [*FILE_KEY, "elem_id"]
-    rows = standard_rows(scan_databases(issued_files, with_outputs=True, tables=[ENVELOPE_TABLE]))
+    rows = standard_rows(scan_databases(issued_files, with_outputs=True, tables=[names.envelope_table]), names=names)
     issued = checkpoint(rows.groupBy(*keys).agg(*each("min({0})", METRICS), F.count("error").alias("errors")))
     issues = checkpoint(issued.groupBy(*FILE_KEY).agg(F.expr("sum(errors) = 0 AS is_readable")))
     verdicts = checkpoint(folder_envelopes.folder_verdicts(summaries))
-    accepted = folder_envelopes.accepted_elements(summaries, verdicts)
+    accepted = folder_envelopes.accepted_elements(summaries, verdicts, names)
     plain, summed = (
-        folder_envelopes.envelope_table(accepted, name == SUMMED_ENVELOPE_FILE).withColumn("file_name", F.lit(name))
-        for name in (ENVELOPE_FILE, SUMMED_ENVELOPE_FILE)
+        folder_envelopes.envelope_table(accepted, is_summed, names).withColumn("file_name", F.lit(name))
+        for name, is_summed in ((names.envelope_file, False), (names.summed_envelope_file, True))
     )
 
     comparable = issues.where("is_readable").join(verdicts.where("status = 'ok'"), "folder", "left_semi")
@@ -80,15 +69,20 @@ def changes_since_issue(issued_files: DataFrame, summaries: DataFrame) -> DataFr
     )
 
 
-def _result_lines(result_files: DataFrame) -> DataFrame:
+def _area_pairs(names: Conventions) -> dict[str, tuple[str, ...]]:
+    """The shear pairs that are areas of steel; no other metric can fall short."""
+    return {key: pair for key, pair in names.summed_metrics.items() if set(pair) <= set(AREAS)}
+
+
+def _result_lines(result_files: DataFrame, names: Conventions) -> DataFrame:
     """The lines of result files with the ``places`` of their keys and area columns. Empty last fields lose no line."""
-    names = F.transform("header", lambda name: F.regexp_replace(name, r"\A\ufeff", ""))
-    headed = with_header(result_files, keep_empty_last=True).withColumn("header", names)
-    placed = headed.withColumn("places", positions("header", ["elemId", "setN", *AREA_HEADERS]))
+    header = F.transform("header", lambda name: F.regexp_replace(name, r"\A\ufeff", ""))
+    headed = with_header(result_files, keep_empty_last=True).withColumn("header", header)
+    placed = headed.withColumn("places", positions("header", [names.element_column, names.set_column, *AREA_HEADERS]))
     return file_lines(placed, *FILE_KEY, "places", keep_empty_last=True, spread=True)
 
 
-def _demands(lines: DataFrame) -> DataFrame:
+def _demands(lines: DataFrame, names: Conventions) -> DataFrame:
     """Per folder and element, each area column and shear sum as its greatest ``value`` and that line's ``origin``.
 
     As when an envelope is built, only fields that are wholly a number count.
@@ -105,30 +99,31 @@ def _demands(lines: DataFrame) -> DataFrame:
     areas = (f"areas[{place}] AS {name}" for place, name in enumerate(AREAS))
     typed = converted.selectExpr("*", "keys[0] AS elem_id", "keys[1] AS source_set_n", *areas)
     origin = ["source_file", "source_line", "source_set_n"]
-    return identified(peaks(with_shear_sums(typed), ["folder", "elem_id"], AREAS + SHEAR_SUMS, origin))
+    sums = tuple(f"shear_sum_{key}" for key in _area_pairs(names))
+    return identified(peaks(with_shear_sums(typed, _area_pairs(names)), ["folder", "elem_id"], AREAS + sums, origin))
 
 
-def _defined_elements(element_files: DataFrame) -> DataFrame:
+def _defined_elements(element_files: DataFrame, names: Conventions) -> DataFrame:
     """Per folder, the elements that any Elements file lists, and whether one makes it a shell."""
     lines = file_lines(with_header(element_files), "folder").where("line_no > 1")
     fields = lines.select("folder", F.split("record", ";", 3).alias("fields"))
     keyed = fields.groupBy("folder", whole_number(F.col("fields")[0]).alias("elem_id"))
-    return identified(keyed.agg(F.expr(f"bool_or(get(fields, 1) <=> '{SHELL}') AS is_shell")))
+    return identified(keyed.agg(F.expr(f"bool_or(get(fields, 1) <=> {literal(names.shell_type)}) AS is_shell")))
 
 
-def _edited_lines(envelope_files: DataFrame) -> DataFrame:
+def _edited_lines(envelope_files: DataFrame, names: Conventions) -> DataFrame:
     """Per envelope file and element, the ``line`` that an import would store, or else the first that it would lose."""
-    lines = imports.standard_table_lines(envelope_files, ENVELOPE_TABLE)
+    lines = imports.standard_table_lines(envelope_files, names.envelope_table, names)
     meant = F.coalesce("elem_id", whole_number(F.split_part("line_text", F.lit(";"), F.lit(2))))
     line = F.struct(F.expr("reason IS NOT NULL AS is_lost"), "line_no", "elem_type", *AREAS)
     return identified(lines.groupBy(*FILE_KEY, meant.alias("elem_id")).agg(F.min(line).alias("line")))
 
 
-def _short_cells() -> Column:
+def _short_cells(names: Conventions) -> Column:
     """For a row of demands and an edited ``line``, the area cells that give too little."""
     required = {name: name for name in AREAS}
-    for end, (first, second) in SHEAR_PAIRS.items():
-        required |= {first: f"if(is_summed, shear_sum_{end}, {first})", second: f"if(is_summed, NULL, {second})"}
+    for key, (first, second) in _area_pairs(names).items():
+        required |= {first: f"if(is_summed, shear_sum_{key}, {first})", second: f"if(is_summed, NULL, {second})"}
     cells = (
         f"named_struct('required', {required[name]}, 'type', '{header}', 'given', line.{name})"
         for name, header in zip(AREAS, AREA_HEADERS)
@@ -137,7 +132,7 @@ def _short_cells() -> Column:
     return F.expr(f"filter(array({', '.join(cells)}), cell -> {falls_short})")
 
 
-def shortfalls(files: DataFrame) -> DataFrame:
+def shortfalls(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Where edited envelope files, once imported, would give less steel than their folder's result files demand.
 
     ``finding`` is 'too_low' for a cell, which gives no steel if it is empty or no number. It is 'line_absent' or
@@ -146,23 +141,23 @@ def shortfalls(files: DataFrame) -> DataFrame:
     not list demand nothing, unless it has none. What cannot be compared is 'unreadable_file', 'no_results', or
     'unreadable_line' for a result whose fields do not match its header, so that its demand is unknown.
     """
-    named = route_files(files).where("db_name IS NOT NULL")
+    named = route_files(files, names).where("db_name IS NOT NULL")
     table, is_empty = F.col("table_name"), F.col("status").isin("unreadable", "empty")
     listed = checkpoint(named.select(*FILE_KEY, "db_name", table, is_empty.alias("is_empty")).distinct())
-    envelopes = listed.where((table == ENVELOPE_TABLE) & ~F.col("is_empty")).select(*FILE_KEY, "db_name")
-    results = _result_lines(named.where(~table.isin(*STANDARD_TABLES)))
-    demands = checkpoint(_demands(results.where("reason IS NULL")))
-    defined = checkpoint(_defined_elements(named.where(table == ELEMENTS_TABLE)))
+    envelopes = listed.where((table == names.envelope_table) & ~F.col("is_empty")).select(*FILE_KEY, "db_name")
+    results = _result_lines(named.where(~table.isin(*names.standard_tables)), names)
+    demands = checkpoint(_demands(results.where("reason IS NULL"), names))
+    defined = checkpoint(_defined_elements(named.where(table == names.elements_table), names))
 
     with_elements = defined.selectExpr("folder", "true AS has_elements").distinct()
     needed = lookup(demands.join(defined, ["folder", "elem_id"], "left"), with_elements, ["folder"], "left")
-    summed_name = SUMMED_ENVELOPE_FILE.removesuffix(".db")
+    is_shell = F.expr(f"nvl(is_shell, string(line.elem_type) <=> {literal(names.shell_type)})")
     compared = (
         needed.where("is_shell IS NOT NULL OR has_elements IS NULL")
         .join(envelopes, "folder")
-        .join(_edited_lines(files), [*FILE_KEY, "elem_id"], "left")
-        .withColumn("is_summed", F.expr(f"db_name = '{summed_name}' AND nvl(is_shell, line.elem_type <=> {SHELL})"))
-        .withColumn("cells", _short_cells())
+        .join(_edited_lines(files, names), [*FILE_KEY, "elem_id"], "left")
+        .withColumn("is_summed", (F.col("db_name") == names.summed_envelope_file.removesuffix(".db")) & is_shell)
+        .withColumn("cells", _short_cells(names))
     )
     short = compared.selectExpr("*", "explode(if(NOT line.is_lost, cells, slice(sort_array(cells, false), 1, 1))) cell")
     findings = short.selectExpr(

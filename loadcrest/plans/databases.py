@@ -180,14 +180,19 @@ def analyze_sources_resumable(
 
 
 def discover_source_files(
-    spark: SparkSession, source: str, output: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    strict: bool = False,
+    names: Conventions = STANDARD_NAMES,
 ) -> DataFrame:
     """Sort files into sources, earlier outputs, unreadable files and others before any job reads them.
 
     Each file is judged as it lies there, without any write-ahead log or rollback journal.
     Publishes the unreadable ones with their errors as ``rejects``; ``strict`` then raises if there is one.
     """
-    classified = database_audits.classify_files(open_main_files(spark, source).load_all())
+    classified = database_audits.classify_files(open_main_files(spark, source).load_all(), names)
     rejects = classified.where("status = 'unreadable'").select(*FILE_KEY, "error")
     Store(spark, output).publish(rejects=replace(rejects))
     if strict and (bad := rejects.orderBy(*FILE_KEY).first()):
@@ -242,14 +247,14 @@ def query_database_tables(
     return database_rows.stored_cells(scan())
 
 
-def list_database_tables(spark: SparkSession, source: str) -> DataFrame:
+def list_database_tables(spark: SparkSession, source: str, *, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Catalog all tables of all databases, and tell which ones an envelope and a report would use or skip."""
-    return database_audits.table_catalog(read_database_files(spark, source))
+    return database_audits.table_catalog(read_database_files(spark, source), names)
 
 
-def envelope_any_numeric_column(spark: SparkSession, source: str) -> DataFrame:
+def envelope_any_numeric_column(spark: SparkSession, source: str, *, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Envelope every numeric column found at run time, including those that the standard layout drops."""
-    return database_rows.any_column_envelope(read_database_files(spark, source))
+    return database_rows.any_column_envelope(read_database_files(spark, source), names)
 
 
 def storage_class_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -257,11 +262,13 @@ def storage_class_profile(spark: SparkSession, source: str) -> DataFrame:
     return database_audits.storage_profile(read_database_files(spark, source))
 
 
-def text_cells_read_as_numbers(spark: SparkSession, source: str) -> DataFrame:
+def text_cells_read_as_numbers(spark: SparkSession, source: str, *, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """List the texts in reinforcement columns, and the numbers that a source report silently makes of them."""
-    return folder_reports.text_readings(read_database_files(spark, source))
+    return folder_reports.text_readings(read_database_files(spark, source), names)
 
 
-def schema_drift_across_databases(spark: SparkSession, source: str) -> DataFrame:
+def schema_drift_across_databases(
+    spark: SparkSession, source: str, *, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Find the columns that only some of a folder's same-named tables have."""
-    return database_audits.schema_drift(read_database_files(spark, source))
+    return database_audits.schema_drift(read_database_files(spark, source), names)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcrest.functions.names import database_part, table_part
-from loadcrest.layouts import ENVELOPE_FILE, SUMMED_ENVELOPE_FILE
+from loadcrest.layouts import STANDARD_NAMES, Conventions
 from loadcrest.operators import exports, folder_envelopes, imports
 from loadcrest.operators.cell_changes import changed_cells
 from loadcrest.operators.issued_envelopes import changes_since_issue, shortfalls
@@ -26,7 +26,9 @@ def _written_csv(store: Store) -> DataFrame:
     return as_text(fetch_in_pieces(store.read("csv"), store.folder("csv")))
 
 
-def export_import_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def export_import_round_trip(
+    spark: SparkSession, source: str, output: str | None = None, *, names: Conventions = STANDARD_NAMES
+) -> DataFrame:
     """Export every table, import the written files, and show whether its name and how many of its rows survive.
 
     A name with an underscore splits in the wrong place; rows are lost to empty last fields, to ';' and line breaks
@@ -35,7 +37,7 @@ def export_import_round_trip(spark: SparkSession, source: str, output: str | Non
     """
     store = Store(spark, output)
     exported = publish_export(exports.plain_export(read_database_files(spark, source), per_database=True), store)
-    stored = imports.database_lines(_written_csv(store), apart=True).where("reason IS NULL")
+    stored = imports.database_lines(_written_csv(store), apart=True, names=names).where("reason IS NULL")
     back = stored.groupBy(F.expr("folder AS target"), F.expr("file_name AS csv_name")).count()
     back_table = table_part(F.col("csv_name"))
     return exported.where("first_record = 0").join(back, ["target", "csv_name"], "left").select(
@@ -51,7 +53,13 @@ def export_import_round_trip(spark: SparkSession, source: str, output: str | Non
 
 
 def build_export_import_cycle(
-    spark: SparkSession, source: str, output: str | None = None, *, edited: str = "", keep_empty_last: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    edited: str = "",
+    keep_empty_last: bool = False,
+    names: Conventions = STANDARD_NAMES,
 ) -> DataFrame:
     """Run the whole hand-over: build both envelope databases, export them, import the files, report changed cells.
 
@@ -62,34 +70,34 @@ def build_export_import_cycle(
     store = Store(spark, output)
     built, exported, imported = (Store(spark, f"{store.root}/{stage}") for stage in ("build", "export", "import"))
     if not built.names():
-        build_summed_envelope_database(spark, source, built.root)
+        build_summed_envelope_database(spark, source, built.root, names=names)
     originals = _written_databases(built)
     if not exported.names():
         publish_export(exports.plain_export(originals), exported)
     if edited or not imported.names():
         csv_files = read_csv_files(spark, edited) if edited else _written_csv(exported)
         by_origin = csv_files.withColumn("folder", exports.exported_from(F.col("folder")))
-        publish_import(by_origin, imported, keep_empty_last)
-    store.publish(changes=replace(changed_cells(originals, _written_databases(imported))))
+        publish_import(by_origin, imported, keep_empty_last, names)
+    store.publish(changes=replace(changed_cells(originals, _written_databases(imported), names)))
     return store.read("changes")
 
 
-def envelope_changes_since_issue(spark: SparkSession, source: str) -> DataFrame:
+def envelope_changes_since_issue(spark: SparkSession, source: str, *, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Compare the envelope databases lying in each folder with what its results give now, before a rebuild.
 
     ``source`` is a dataset with an issue_files table, or a real folder. Returns each changed cell, and a status row
     for whatever cannot be compared; a folder without a row is unchanged.
     """
     databases = open_database_files(spark, source, "issue_files")
-    is_issue = F.col("file_name").isin(ENVELOPE_FILE, SUMMED_ENVELOPE_FILE)
-    summaries = checkpoint(folder_envelopes.element_summaries(databases.load_all()))
-    return changes_since_issue(databases.load(databases.listing.where(is_issue)), summaries)
+    is_issue = F.col("file_name").isin(names.envelope_file, names.summed_envelope_file)
+    summaries = checkpoint(folder_envelopes.element_summaries(databases.load_all(), names))
+    return changes_since_issue(databases.load(databases.listing.where(is_issue)), summaries, names)
 
 
-def edits_below_demand(spark: SparkSession, source: str) -> DataFrame:
+def edits_below_demand(spark: SparkSession, source: str, *, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Find hand edits that leave an envelope with less steel than the result files of its folder require.
 
     ``source`` is a dataset with an edit_files table, or a real folder. Returns each lowered cell, each absent or
     lost line, and each file or result line that cannot be compared; a folder without a row is safe to import.
     """
-    return shortfalls(read_csv_files(spark, source, "edit_files"))
+    return shortfalls(read_csv_files(spark, source, "edit_files"), names)

@@ -144,21 +144,21 @@ def analyze_csv_results(
     return report
 
 
-def group_csv_files(spark: SparkSession, source: str) -> DataFrame:
+def group_csv_files(spark: SparkSession, source: str, *, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Plan an import: each file's database and table, and which files would be skipped."""
-    return csv_audits.import_plan(read_csv_files(spark, source))
+    return csv_audits.import_plan(read_csv_files(spark, source), names)
 
 
-def csv_type_inference_audit(spark: SparkSession, source: str) -> DataFrame:
+def csv_type_inference_audit(spark: SparkSession, source: str, *, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Compare each column's type, as judged from line 2 alone, with the type that all its values need."""
-    return csv_audits.type_inference_audit(read_csv_files(spark, source))
+    return csv_audits.type_inference_audit(read_csv_files(spark, source), names)
 
 
-def csv_header_position_audit(spark: SparkSession, source: str) -> DataFrame:
+def csv_header_position_audit(spark: SparkSession, source: str, *, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Find standard tables whose header was changed, so that loading by position would fill the wrong columns."""
-    return csv_audits.header_position_audit(read_csv_files(spark, source))
+    return csv_audits.header_position_audit(read_csv_files(spark, source), names)
 
 
-def imported_foreign_key_orphans(spark: SparkSession, source: str) -> DataFrame:
+def imported_foreign_key_orphans(spark: SparkSession, source: str, *, names: Conventions = STANDARD_NAMES) -> DataFrame:
     """Find envelope rows whose element their database's Elements file lacks; SQLite itself does not check this."""
-    return csv_audits.envelope_orphans(read_csv_files(spark, source))
+    return csv_audits.envelope_orphans(read_csv_files(spark, source), names)
