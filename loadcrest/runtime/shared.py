@@ -6,19 +6,21 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcrest.errors import SharedFolderError
-from loadcrest.runtime.paths import as_pattern, qualify
+from loadcrest.runtime.paths import as_pattern, qualify, remove_folder
 
 # The session setting for a folder that all executors have mounted. It is needed where the shared folder is none.
 MOUNT_SETTING = "spark.loadcrest.mountDir"
 
 _CHOOSING = threading.Lock()
 _CHECKPOINTED = weakref.WeakSet()
+_STEPS_FOLDER: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,8 +59,8 @@ def scratch_mount(spark: SparkSession) -> Iterator[str | None]:
 
 
 def new_shared_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder. One that the steps of ``distilled`` ask for lasts only as they do."""
+    return f"{_STEPS_FOLDER.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -70,8 +72,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def as_parquet(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for large rows of which later steps often need only a few columns."""
-    path = new_shared_path(rows.sparkSession, "table")
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(path))
+
+
+def as_parquet(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for large rows of which later steps often need only a few columns."""
+    return _written(rows, new_shared_path(rows.sparkSession, "table"))
+
+
+def distilled(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``steps`` as a written table, without the working tables that led to it.
+
+    Those go to a new folder of their own, which is removed once the result is written or the steps have failed.
+    """
+    result, working = new_shared_path(spark, "table"), new_shared_path(spark, "steps")
+    outer = _STEPS_FOLDER.set(working)
+    try:
+        return _written(steps(), result)
+    finally:
+        _STEPS_FOLDER.reset(outer)
+        remove_folder(spark, working)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyarrow import fs as arrow_fs
 
-from loadcrest.runtime import paths
+from loadcrest.runtime import paths, shared
 from loadcrest.runtime.session import build_session
 from loadcrest.sources import text_pieces
 from tests import awkward
@@ -58,6 +58,15 @@ def dataset(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def empty_shared_folder(spark, tmp_path_factory, monkeypatch) -> Path:
+    """Working tables go to a folder of this test alone. Checkpoints stay where the session keeps them."""
+    shared.shared_folder(spark)
+    folder = tmp_path_factory.mktemp("working")
+    monkeypatch.setattr(shared, "shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture
 def object_store(monkeypatch) -> None:
     """Tasks reach all files through a file system that is not the local one, so SQLite cannot open them."""
