@@ -20,7 +20,7 @@ from loadcrest.functions.columns import identifier
 from loadcrest.llm.arrays import from_lists, owners
 from loadcrest.llm.strassen import LEAF_SIDE, SATURATED, inner_products
 from loadcrest.llm.sweeps import Candidates
-from loadcrest.runtime.shared import checkpoint
+from loadcrest.runtime.shared import checkpoint, distilled
 
 
 class Tiling(NamedTuple):
@@ -135,6 +135,24 @@ def _quantised(rows: DataFrame, scale: float) -> DataFrame:
     return least.select("vec_id", "least.*").withColumn("vector", F.expr(whole))
 
 
+def _mined(rows: DataFrame, positives: int, negatives: int, percents: tuple[int, int], tiling: Tiling) -> DataFrame:
+    candidates = Candidates(rows, tiling.tile_candidates)
+    anchors = candidates.rows.where("is_anchor")
+    # A block with few labels has to multiply few candidates to find its positives.
+    by_label = anchors.repartitionByRange(max(math.ceil(anchors.count() / tiling.block_rows), 1), "label", "vec_id")
+    anchors = checkpoint(by_label.withColumn("block", F.spark_partition_id()))
+    blocks = anchors.selectExpr("nvl(max(block), 0) + 1").first()[0]
+
+    entry = "vec_id long, score long"
+    near = candidates.sweep(anchors, blocks, partial(_find_positives, positives, tiling), f"anchor_id long, {entry}")
+    asking = anchors.join(_windows(_merged(near, positives, "anchor_id"), percents), "vec_id")
+    schema = f"anchor_id long, positive_id long, positive_score long, {entry}"
+    within = candidates.sweep(asking, blocks, partial(_fill_windows, negatives, tiling), schema)
+    return _merged(within, negatives, "anchor_id", "positive_id").selectExpr(
+        "anchor_id", "positive_id", "rank", "vec_id AS negative_id", "positive_score", "score AS negative_score"
+    )
+
+
 def mine_hard_negatives(
     rows: DataFrame,
     is_anchor: Column,
@@ -168,18 +186,5 @@ def mine_hard_negatives(
         F.col(identifier(vector_column)).cast("array<double>").alias("vector"),
         is_anchor.alias("is_anchor"),
     )
-    candidates = Candidates(_quantised(named, scale), tiling.tile_candidates)
-    anchors = candidates.rows.where("is_anchor")
-    # A block with few labels has to multiply few candidates to find its positives.
-    by_label = anchors.repartitionByRange(max(math.ceil(anchors.count() / tiling.block_rows), 1), "label", "vec_id")
-    anchors = checkpoint(by_label.withColumn("block", F.spark_partition_id()))
-    blocks = anchors.selectExpr("nvl(max(block), 0) + 1").first()[0]
-
-    entry = "vec_id long, score long"
-    near = candidates.sweep(anchors, blocks, partial(_find_positives, positives, tiling), f"anchor_id long, {entry}")
-    asking = anchors.join(_windows(_merged(near, positives, "anchor_id"), window_percent), "vec_id")
-    schema = f"anchor_id long, positive_id long, positive_score long, {entry}"
-    within = candidates.sweep(asking, blocks, partial(_fill_windows, negatives, tiling), schema)
-    return _merged(within, negatives, "anchor_id", "positive_id").selectExpr(
-        "anchor_id", "positive_id", "rank", "vec_id AS negative_id", "positive_score", "score AS negative_score"
-    )
+    mine = partial(_mined, _quantised(named, scale), positives, negatives, window_percent, tiling)
+    return distilled(rows.sparkSession, mine)

@@ -14,6 +14,7 @@ by default a pair of similarity 0.8 is missed three times in a million, and one
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from loadcrest.llm.joins import as_buckets, dealt_by, sieved
 from loadcrest.llm.tasks import text_function, text_or_empty, text_slices, unused_name
 from loadcrest.llm.words import Words
 from loadcrest.operators.contraction import connected_components, lowest_connected
-from loadcrest.runtime.shared import as_parquet
+from loadcrest.runtime.shared import as_parquet, distilled
 
 # In a tile every node counts as this many shingles more, which bounds the number of short ones.
 _NODE_LOAD = 512
@@ -253,7 +254,7 @@ def near_duplicate_classes(
     A null id counts as the lowest. Rows of one id and different texts are different documents, ordered by a hash of
     the text; repeated rows each give the same result row. An empty table stays empty. Other columns are ignored.
     """
-    classified = _classified(docs, similarity, id_column, text_column)
+    classified = distilled(docs.sparkSession, partial(_classified, docs, similarity, id_column, text_column))
     return classified.selectExpr("document.doc_id", "first.doc_id AS class_id", "document = first AS is_first")
 
 
@@ -261,7 +262,8 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The first row of each of the ``near_duplicate_classes``, unchanged, and only once if it is repeated."""
-    counted = as_parquet(_classified(docs, similarity, id_column, text_column).groupBy("document", "first").count())
+    classify = partial(_classified, docs, similarity, id_column, text_column)
+    counted = distilled(docs.sparkSession, lambda: classify().groupBy("document", "first").count())
     key = unused_name()
     later = counted.where("document != first").select(F.col("document").alias(key))
     kept = docs.withColumn(key, _identity(id_column, text_column)).join(later, key, "left_anti")

@@ -119,3 +119,10 @@ def test_the_bands_follow_a_threshold_that_is_chosen_for_an_edit_rate(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_only_the_classes_stay_in_the_shared_folder(spark, empty_shared_folder):
+    words = made_up_words(1, 100)
+    classes = near_duplicate_classes(documents(spark, [" ".join(words), " ".join(words[1:]), "another text"]))
+    assert len(list(empty_shared_folder.iterdir())) == 1
+    assert_rows(classes, [(0, 0, True), (1, 0, False), (2, 2, True)])
