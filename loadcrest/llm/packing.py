@@ -13,7 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadcrest.llm.tasks import id_and_text
 from loadcrest.llm.tokenizing import load_tokenizer, token_runs
+from loadcrest.operators.skew import lookup
 from loadcrest.runtime.session import shuffle_partitions
+from loadcrest.runtime.shared import checkpoint
 
 PART_DOCUMENTS = 1024
 MOST_PADDING = 0.03
@@ -95,6 +97,28 @@ def pack_lengths(lengths: Sequence[int], capacity: int, most_padding: float = MO
         rests = sorted(_cut_to_fit(shared, windows_at(most_padding / 2), math.ceil(capacity * most_padding / 2)))
 
 
+def deal_into_parts(texts: DataFrame, part_documents: int) -> tuple[DataFrame, int]:
+    """The rows gathered by their ``part``, and the number of parts.
+
+    Equal rows have one hash. Where there are more of them than a part holds, they are counted instead, and travel
+    to neighbouring parts in bundles of one row each. Finding out whether there are such rows reads only the ids.
+    """
+    ids = texts.groupBy("doc_id").count()
+    rows, most_repeats = ids.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    parts = max(math.ceil(rows / part_documents), 1)
+    tasks, home = min(parts, shuffle_partitions(texts.sparkSession)), F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
+    if most_repeats <= part_documents:
+        return texts.withColumn("part", home.cast("int")).repartitionById(tasks, "part"), parts
+
+    crowded = checkpoint(ids.where(F.col("count") > part_documents).select("doc_id"))
+    counted = lookup(texts, crowded, ["doc_id"], "left_semi").groupBy("doc_id", "text").count()
+    single = lookup(texts, crowded, ["doc_id"], "left_anti").withColumn("count", F.lit(1))
+    bundles = counted.union(single).selectExpr("*", f"posexplode(sequence(count, 1, -{part_documents})) AS (n, rest)")
+    gathered = bundles.withColumn("part", ((home + F.col("n")) % parts).cast("int")).repartitionById(tasks, "part")
+    copies = f"explode(sequence(1, least(rest, {part_documents}))) AS copy"
+    return gathered.selectExpr("doc_id", "text", "part", copies).drop("copy"), parts
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -112,18 +136,17 @@ def pack_documents(
     dealt by hash into parts of about ``part_documents``, which are packed independently after one shuffle. So
     sources and copies are mixed, and the result does not depend on how the input is partitioned.
 
-    A null or empty text is the end id alone. Every row is packed, also with a null or repeated id; ties between
-    equal lengths go to the lower id. An empty table gives no pieces. Other columns are ignored.
+    A null or empty text is the end id alone. Every row is packed, also with a null or repeated id, and a row that
+    is repeated very often is spread over many parts. Ties between equal lengths go to the lower id. An empty table
+    gives no pieces. Other columns are ignored.
 
     :returns: one row per piece: ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens`` ids,
         ``sequence_id`` (unique, not consecutive), ``offset`` there, and the ``ids`` as 32-bit little-endian binary.
     """
     if capacity < 1 or not 0 < most_padding < 1:
         raise ValueError("capacity must be at least 1, and most_padding between 0 and 1")
-    spark = docs.sparkSession
-    tokenizer = load_tokenizer(spark, tokenizer_path)
-    texts = id_and_text(docs, id_column, text_column)
-    parts = max(math.ceil(texts.count() / part_documents), 1)
+    tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
+    gathered, parts = deal_into_parts(id_and_text(docs, id_column, text_column), part_documents)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sequence_id = None, 0
@@ -140,8 +163,6 @@ def pack_documents(
                 sequence_id += parts
             yield pa.record_batch([list(column) for column in zip(*rows)], _PIECE)
 
-    dealt = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
-    gathered = dealt.repartitionById(min(parts, shuffle_partitions(spark)), "part")
     return gathered.sortWithinPartitions("part", "doc_id", "text").mapInArrow(pack, from_arrow_schema(_PIECE))
 
 

@@ -9,7 +9,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loadcrest.llm.packing import difference, fill_windows, pack_documents, pack_lengths, padded_sequences
+from loadcrest.llm.packing import (
+    deal_into_parts,
+    difference,
+    fill_windows,
+    pack_documents,
+    pack_lengths,
+    padded_sequences,
+)
 from loadcrest.llm.queries import packed_piece_digests
 from loadcrest.llm.tokenizing import ID_TYPE
 from tests.llm.corpus import ODD_TEXTS, documents, frame, made_up_words, with_clashing_columns
@@ -113,3 +120,13 @@ def test_partitions_and_batches_do_not_change_the_result(spark, word_tokenizer):
     expected = pack_documents(docs, word_tokenizer, 2, capacity=64, part_documents=50).collect()
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_rows(pack_documents(docs.repartition(5), word_tokenizer, 2, capacity=64, part_documents=50), expected)
+
+
+def test_a_row_that_makes_a_third_of_the_table_is_spread_over_parts(spark, word_tokenizer, library_ids):
+    rows = [(n, f"text {n}") for n in range(900)] + [(7, "again")] * 605 + [(None, "")] * 40 + [(8, "text 8")] * 3
+    docs = frame(spark, rows, "doc_id long, text string")
+    dealt, parts = deal_into_parts(docs, part_documents=20)
+    assert_rows(dealt.drop("part"), rows)
+    assert parts == 78 and max(size for _, size in dealt.groupBy("part").count().collect()) < 80
+    pieces = pack_documents(docs, word_tokenizer, end_id=2, capacity=32, part_documents=20).collect()
+    assert sum(sequence_lengths(pieces, 32).values()) == sum(len(library_ids(text)) + 1 for _, text in rows)
