@@ -12,7 +12,7 @@ from loadcrest.llm.languages import keep_languages, train_language_model
 from loadcrest.llm.near_duplicates import drop_near_duplicates
 from loadcrest.llm.queries import dataset_toxicity_model, training_pieces
 from loadcrest.llm.toxicity import drop_toxic
-from loadcrest.runtime.shared import as_parquet
+from loadcrest.runtime.shared import distilled
 from loadcrest.sources.tables import read_table
 
 # A text may quote another script, as long as this share of its letters is known from the dataset's languages.
@@ -49,8 +49,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's documents, writing each result to the shared folder and reading it again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = as_parquet(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the dataset's documents, writing each result to the shared folder and reading it again.
+
+    A stage's result is removed once the next one is written, so at most two copies of the corpus lie there at a time.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return distilled(spark, lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
