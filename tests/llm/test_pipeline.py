@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, frame, with_clashing_columns
 from tests.support import read_rows
 
 
-def test_every_stage_takes_effect(spark, sample_data, sample_texts, library_ids, tmp_path):
+def test_every_stage_takes_effect(spark, sample_data, sample_texts, library_ids, tmp_path, empty_shared_folder):
     labels = read_rows(sample_data, "labels")
     clean = [row["doc_id"] for row in labels if row["quality"] and not row["toxic"]]
     words = max((sample_texts[doc_id] for doc_id in clean), key=len).split()[::-1]
@@ -30,6 +30,7 @@ def test_every_stage_takes_effect(spark, sample_data, sample_texts, library_ids,
     shutil.copy(f"{sample_data}/labels.parquet", tmp_path)
 
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(list(empty_shared_folder.iterdir())) == 1
     texts = {piece.doc_id: (sample_texts | added)[piece.doc_id] for piece in pieces}
     assert texts.keys() & added.keys() == {5000}
     assert len(set(texts.values())) == len(texts)
