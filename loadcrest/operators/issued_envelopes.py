@@ -153,8 +153,7 @@ def shortfalls(files: DataFrame, names: Conventions = STANDARD_NAMES) -> DataFra
     needed = lookup(demands.join(defined, ["folder", "elem_id"], "left"), with_elements, ["folder"], "left")
     is_shell = F.expr(f"nvl(is_shell, string(line.elem_type) <=> {literal(names.shell_type)})")
     compared = (
-        needed.where("is_shell IS NOT NULL OR has_elements IS NULL")
-        .join(envelopes, "folder")
+        lookup(needed.where("is_shell IS NOT NULL OR has_elements IS NULL"), envelopes, ["folder"])
         .join(_edited_lines(files, names), [*FILE_KEY, "elem_id"], "left")
         .withColumn("is_summed", (F.col("db_name") == names.summed_envelope_file.removesuffix(".db")) & is_shell)
         .withColumn("cells", _short_cells(names))

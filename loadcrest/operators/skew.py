@@ -76,7 +76,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a ``table`` that has at most one row per key. Null keys match each other.
+    """Join many rows to a ``table`` that has one or a few rows per key. Null keys match each other.
 
     The table is computed and measured first. If it is within the session's broadcast threshold, ``rows``
     are not shuffled at all. Otherwise they are counted by key in a pass of their own and joined with their

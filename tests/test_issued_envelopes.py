@@ -1,8 +1,11 @@
 """Worked cases for the two checks that an envelope still covers its results. Each folder is one case."""
 
+import pytest
+
 from loadcrest.layouts import ENVELOPE_FIELDS
+from loadcrest.operators.skew import HOT_KEY_SETTING
 from loadcrest.plans.handover import edits_below_demand, envelope_changes_since_issue
-from tests.support import assert_rows, make_database, make_dataset
+from tests.support import assert_rows, make_database, make_dataset, settings
 
 # Bar 1 needs 50 of As1Ti. Shell 2 has the shear rows (8, 1) and (3, 7): maxima 8 and 7, and the greatest sum 10.
 COLUMNS = ["setN", "elemId", "elemType", "As1Ti", "Asw1i", "Asw2i"]
@@ -24,7 +27,8 @@ def edited(*rows: list, last: str = "1") -> str:
     return as_text(header, *([*(dict(zip(COLUMNS, row)).get(name) for name in header[:-1]), last] for row in rows))
 
 
-def test_unsafe_edits_are_found_and_safe_ones_are_not(spark, tmp_path):
+@pytest.mark.parametrize("threshold", ["10mb", "-1"], ids=["broadcast", "salted"])
+def test_unsafe_edits_are_found_and_safe_ones_are_not(spark, tmp_path, threshold):
     plain, summed = "Envelope_Enveloped Reinforcement.csv", "Envelope_Summed_Enveloped Reinforcement.csv"
     correct = {"run_T.csv": as_text(COLUMNS, *RESULTS, [3, 1, 1, "61,5", 0, 0])}
     correct |= {"Envelope_Elements.csv": as_text(*ELEMENTS)}
@@ -53,7 +57,8 @@ def test_unsafe_edits_are_found_and_safe_ones_are_not(spark, tmp_path):
         ("noted", "run_U.csv", "unreadable_line", None, 2, *nothing[2:]),
         *(("unsolved", name, "no_results", *nothing) for name in (plain, summed)),
     ]
-    assert_rows(edits_below_demand(spark, source), expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold, HOT_KEY_SETTING: "1"}):
+        assert_rows(edits_below_demand(spark, source), expected)
 
 
 def test_changes_and_issues_that_cannot_be_compared_are_reported(spark, tmp_path):
