@@ -19,7 +19,7 @@ from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.copies import deliver_databases, deliver_files
 from loadcrest.sinks.solver_files import write_report_databases, write_report_files
 from loadcrest.sinks.store import Store, files, replace
-from loadcrest.sources.database_files import fetch_databases, log_owners, with_logs_applied
+from loadcrest.sources.database_files import fetch_databases, log_owners
 from loadcrest.sources.sqlite import ignored_because
 from loadcrest.sources.tables import open_database_files, open_main_files
 from loadcrest.sources.text_pieces import as_text, fetch_in_pieces
@@ -88,7 +88,7 @@ def consolidate_logged_databases(
     store, alone = Store(spark, output), open_main_files(spark, source, "issue_files")
     databases = alone.listing.where(F.col("file_name").endswith(".db"))
     owners = checkpoint(log_owners(alone.listing))
-    committed = with_logs_applied(alone).load(databases)
+    committed = open_database_files(spark, source, "issue_files").load(databases)
     before = alone.load(lookup(databases, owners, FILE_KEY, "left_semi"))
     unreadable = checkpoint(logged_databases.unreadable_items(before, committed))
 

@@ -2,9 +2,7 @@
 
 SQLite opens only files on a mounted file system. A large database that lies elsewhere is therefore copied to the
 ``mounted_folder``, and so is any database with one of the two kinds of ``LOGS``, which SQLite then applies to the copy.
-A write-ahead log holds committed changes that the main file still lacks. A rollback journal undoes those that the main
-file holds already, though a running or crashed solver has not committed them. The inputs are never touched.
-Two columns are added where some file needs them:
+The inputs are never touched. Two columns are added where some file needs them:
 
 =========  =================================================================================
 on_disk    the ``location`` and ``size_bytes`` of a large file, whose content is then null
@@ -14,10 +12,8 @@ problem    why a database's committed state cannot be read
 
 import shutil
 import sqlite3
-import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -25,24 +21,24 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from loadcrest.functions.names import without_suffix
 from loadcrest.layouts import FILE_KEY
 from loadcrest.operators.skew import lookup
 from loadcrest.runtime import paths
 from loadcrest.runtime.session import byte_setting, shuffle_partitions
-from loadcrest.runtime.shared import MOUNT_SETTING, checkpoint, mounted_folder
-from loadcrest.sources.folders import UNREACHABLE, FileSource, fetch_files
+from loadcrest.runtime.shared import checkpoint, mounted_folder
+from loadcrest.sources.folders import BATCH_BYTES, UNREACHABLE, FileSource, fetch_files
+from loadcrest.sources.snapshots import LOGS, committed_file, fold_logs, is_idle, workspace
 from loadcrest.sources.sqlite_blocks import damage
 
-# What SQLite appends to a database's name for each kind of log.
-LOGS = {"wal": "-wal", "journal": "-journal"}
 DATABASE_SUFFIXES = (".db", *(f".db{suffix}" for suffix in LOGS.values()))
 ON_DISK_TYPE = "struct<location: string, size_bytes: bigint>"
 
 _PART_NAMES = {"": "file", LOGS["wal"]: "its write-ahead log", LOGS["journal"]: "its rollback journal"}
-# SQLite's mark at the start of a journal that has something to undo, and at the end of one that names a super-journal.
-_JOURNAL_MARK = bytes.fromhex("d9d505f920a163d7")
+_FILE_ERRORS = (sqlite3.DatabaseError, UnicodeDecodeError, *UNREACHABLE)
+_BYTES_PER_FILE = 1024
 
 
 def _copy_to_mount(root: str, mount: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,95 +86,92 @@ def with_on_disk(files: DataFrame) -> DataFrame:
     return files if "on_disk" in files.columns else files.withColumn("on_disk", F.lit(None).cast(ON_DISK_TYPE))
 
 
-def _names_super_journal(journal: Path) -> bool:
-    with open(journal, "rb") as stream:
-        stream.seek(max(journal.stat().st_size - len(_JOURNAL_MARK), 0))
-        return stream.read() == _JOURNAL_MARK
-
-
-def _fold_log(copy: Path) -> None:
-    """Apply the logs beside a copy of a database to that copy. SQLite decides which of their pages count."""
-    size_alone, journal = copy.stat().st_size, Path(f"{copy}{LOGS['journal']}")
-    # Whether such a transaction counts depends on a file of the solver's machine, which SQLite would also delete.
-    if journal.exists() and _names_super_journal(journal):
-        raise sqlite3.DatabaseError("its rollback journal belongs to a transaction over several databases")
-    with closing(sqlite3.connect(copy)) as connection:
-        # An exclusive lock does without shared memory, which network mounts lack.
-        connection.executescript("PRAGMA locking_mode = EXCLUSIVE; PRAGMA synchronous = OFF")
-        if size_alone % connection.execute("PRAGMA page_size").fetchone()[0]:
-            raise sqlite3.DatabaseError("file is cut short")
-        connection.execute("PRAGMA journal_mode = DELETE").fetchall()
-
-
-def _is_idle(suffix: str, start: bytes | None) -> bool:
-    """Whether a log that begins so is a journal that SQLite has only kept, emptied or blanked, to use it again."""
-    return suffix == LOGS["journal"] and start is not None and not start.startswith(_JOURNAL_MARK)
-
-
-def _workspace(mount: str | None) -> tempfile.TemporaryDirectory:
-    if mount is None:
-        raise sqlite3.DatabaseError(f"its write-ahead log or journal cannot be applied without {MOUNT_SETTING}")
-    return tempfile.TemporaryDirectory(dir=mount)
-
-
-@contextmanager
-def committed_file(
-    filesystem: arrow_fs.FileSystem, path: str, log_suffixes: Sequence[str], mount: str | None
-) -> Iterator[tuple[bytes | None, str | None]]:
-    """For one task, a database's committed state as its content or else as a location that SQLite can open."""
-
-    def matters(suffix: str) -> bool:
-        with filesystem.open_input_stream(path + suffix, compression=None) as log:
-            return not _is_idle(suffix, log.read(len(_JOURNAL_MARK)))
-
-    logs = list(filter(matters, log_suffixes))
-    with filesystem.open_input_stream(path, compression=None) as stream:
-        if not logs and isinstance(filesystem, arrow_fs.LocalFileSystem):
-            yield None, path
-        elif not (logs or mount):
-            yield stream.read(), None
-        else:
-            with _workspace(mount) as workspace:
-                for suffix in ("", *logs):
-                    with filesystem.open_input_stream(path + suffix, None) as source:
-                        with open(f"{workspace}/copy{suffix}", "wb") as target:
-                            shutil.copyfileobj(source, target)
-                _fold_log(Path(workspace, "copy"))
-                yield None, f"{workspace}/copy"
-
-
-def _committed_state(mount: str | None, database: dict) -> dict:
-    """The ``content`` or ``on_disk`` of a database once the logs that come with it are applied."""
-    logs = {suffix: database[kind] for kind, suffix in LOGS.items() if database[kind]}
-    parts = {"": database} | {suffix: log for suffix, log in logs.items() if not _is_idle(suffix, log["content"])}
+def _kept(copy: Path, mount: str, is_large: bool) -> dict:
+    """Save a copy from the end of its workspace: as ``content``, or ``on_disk`` under a name of its own."""
+    if not is_large:
+        return {"content": copy.read_bytes()}
+    kept = copy.rename(Path(mount, f"database-{uuid.uuid4().hex}"))
+    return {"on_disk": {"location": str(kept), "size_bytes": kept.stat().st_size}}
+
+
+def _snapshot_columns(filesystem: arrow_fs.FileSystem, top: str, mount: str | None, in_place: bool, file: dict) -> dict:
+    """The ``content``, the ``on_disk`` or the ``problem`` of one listed database."""
+    path, is_logged = f"{top}/{file['path']}", file["log_bytes"] is not None
+    try:
+        with committed_file(filesystem, path, mount, file["is_large"], is_logged, in_place) as (content, location):
+            if location is None:
+                return {"content": content}
+            if location == path:
+                return {"on_disk": {"location": path, "size_bytes": file["size_bytes"]}}
+            return _kept(Path(location), mount, file["is_large"])
+    except _FILE_ERRORS as error:
+        return {"problem": damage(error)}
+
+
+def _take_snapshots(
+    root: str, mount: str | None, in_place: bool, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    columns_of, taken, size = partial(_snapshot_columns, *paths.open_in_task(root), mount, in_place), [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        taken.append(file | columns_of(file) if file["path"] else file)
+        size += _BYTES_PER_FILE + len(taken[-1].get("content", b""))
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(taken, schema)
+            taken, size = [], 0
+    if taken:
+        yield pa.RecordBatch.from_pylist(taken, schema)
+
+
+def fetch_committed(listing: DataFrame, root: str, scratch: str | None = None) -> DataFrame:
+    """Like ``fetch_databases``, but each in a committed state, even while its solver writes; see ``snapshots``.
+
+    The listing also gives the ``log_bytes`` of each database, null if it has no log. One task reads a database
+    together with its logs, so no content is shuffled.
+    """
+    spark, root = listing.sparkSession, paths.qualify(listing.sparkSession, root)
+    split_bytes = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    marked = listing.selectExpr("*", f"path IS NOT NULL AND size_bytes + nvl(log_bytes, 0) > {split_bytes} AS is_large")
+    added = "binary(NULL) AS content", f"cast(NULL AS {ON_DISK_TYPE}) AS on_disk", "string(NULL) AS problem"
+    schema = listing.drop("path", "size_bytes", "log_bytes").selectExpr("*", *added).schema
+    take = partial(_take_snapshots, root, scratch or mounted_folder(spark), not scratch, to_arrow_schema(schema))
+
+    def fetched(chosen: str) -> DataFrame:
+        return marked.where(chosen).repartition(shuffle_partitions(spark), *FILE_KEY).mapInArrow(take, schema)
+
+    # Copies on the mount are made only once, however often the files are scanned.
+    is_copied = "is_large OR log_bytes IS NOT NULL"
+    has_large, has_copies = marked.selectExpr("bool_or(is_large)", f"bool_or({is_copied})").first()
+    files = fetched(f"NOT ({is_copied})")
+    if has_copies:
+        files = files.union(checkpoint(fetched(is_copied)))
+    return files if has_large else files.drop("on_disk")
+
+
+def _committed_content(mount: str | None, database: dict) -> bytes | None:
+    """The content of a database once the logs in its row are applied."""
+    logs = {suffix: database[kind]["content"] for kind, suffix in LOGS.items() if database[kind]}
+    parts = {"": database["content"]} | {suffix: log for suffix, log in logs.items() if not is_idle(suffix, log)}
     if len(parts) == 1:
-        return database
-    with _workspace(mount) as workspace:
-        copy = Path(workspace, "copy")
-        for suffix, file in parts.items():
-            if file["on_disk"]:
-                shutil.copyfile(file["on_disk"]["location"], f"{copy}{suffix}")
-            elif file["content"] is None:
+        return database["content"]
+    with workspace(mount) as folder:
+        copy = Path(folder, "copy")
+        for suffix, content in parts.items():
+            if content is None:
                 raise sqlite3.DatabaseError(f"{_PART_NAMES[suffix]} has no content")
-            else:
-                Path(f"{copy}{suffix}").write_bytes(file["content"])
-        _fold_log(copy)
-        if not any(file["on_disk"] for file in parts.values()):
-            return {"content": copy.read_bytes()}
-        kept = copy.rename(Path(mount, f"database-{uuid.uuid4().hex}"))
-        return {"on_disk": {"location": str(kept), "size_bytes": kept.stat().st_size}}
+            Path(f"{copy}{suffix}").write_bytes(content)
+        fold_logs(copy)
+        return copy.read_bytes()
 
 
-def _fold_logs(mount: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold_pairs(mount: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for place in range(len(batch)):
             (file,) = batch.slice(place, 1).to_pylist()
             try:
-                state = _committed_state(mount, file)
-            except (sqlite3.DatabaseError, UnicodeDecodeError, *UNREACHABLE) as error:
-                state = {"problem": damage(error)}
-            folded = file | {"content": None, "on_disk": None} | state
-            yield pa.RecordBatch.from_pylist([folded], batch.drop_columns(list(LOGS)).schema)
+                state = {"content": _committed_content(mount, file)}
+            except _FILE_ERRORS as error:
+                state = {"content": None, "problem": damage(error)}
+            yield pa.RecordBatch.from_pylist([file | state], batch.drop_columns(list(LOGS)).schema)
 
 
 def owner_name(file_name: Column) -> Column:
@@ -186,27 +179,37 @@ def owner_name(file_name: Column) -> Column:
     return without_suffix(file_name, *LOGS.values())
 
 
+def _logs_among(listing: DataFrame) -> DataFrame:
+    name = F.col("file_name")
+    return listing.where((owner_name(name) != name) & owner_name(name).endswith(".db"))
+
+
 def log_owners(listing: DataFrame) -> DataFrame:
     """For each log in a listing, its ``log_name`` and the folder and file_name of the database that it belongs to."""
     name = F.col("file_name")
-    logs = listing.where((owner_name(name) != name) & owner_name(name).endswith(".db"))
-    return logs.select("folder", owner_name(name).alias("file_name"), name.alias("log_name"))
+    return _logs_among(listing).select("folder", owner_name(name).alias("file_name"), name.alias("log_name"))
+
+
+def with_log_bytes(chosen: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add to some files of a real folder's listing the ``log_bytes`` that ``fetch_committed`` needs."""
+    logs, owner = _logs_among(listing), owner_name(F.col("file_name")).alias("file_name")
+    if logs.isEmpty():
+        return chosen.withColumn("log_bytes", F.lit(None).cast("bigint"))
+    return lookup(chosen, logs.groupBy("folder", owner).agg(F.sum("size_bytes").alias("log_bytes")), FILE_KEY, "left")
 
 
 def folded_databases(databases: DataFrame, logs: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Loaded databases, of which each has some of the loaded ``logs``, with exactly their committed transactions."""
-    name, log = F.col("file_name"), F.struct("content", "on_disk")
+    """Rows of a table of files, of which each has some of the ``logs``, with exactly their committed transactions."""
+    name, log = F.col("file_name"), F.struct("content")
     kinds = (F.first(F.when(name.endswith(suffix), log), ignorenulls=True).alias(kind) for kind, suffix in LOGS.items())
-    named = with_on_disk(logs).groupBy("folder", owner_name(name).alias("file_name")).agg(*kinds)
-    logged = with_on_disk(databases).withColumn("problem", F.lit(None).cast("string"))
-    pairs = logged.join(named.hint("merge"), list(FILE_KEY))
-    fold = partial(_fold_logs, scratch or mounted_folder(databases.sparkSession))
-    folded = checkpoint(pairs.mapInArrow(fold, pairs.drop(*LOGS).schema))
-    return folded if "on_disk" in databases.columns + logs.columns else folded.drop("on_disk")
+    named = logs.groupBy("folder", owner_name(name).alias("file_name")).agg(*kinds)
+    pairs = databases.withColumn("problem", F.lit(None).cast("string")).join(named.hint("merge"), list(FILE_KEY))
+    fold = partial(_fold_pairs, scratch or mounted_folder(databases.sparkSession))
+    return checkpoint(pairs.mapInArrow(fold, pairs.drop(*LOGS).schema))
 
 
 def with_logs_applied(files: FileSource) -> FileSource:
-    """The same files, of which each database is loaded in the committed state that its logs tell."""
+    """The same table of files, of which each database is loaded in the committed state that its logs tell."""
 
     def load(chosen: DataFrame) -> DataFrame:
         owners = log_owners(files.listing)
@@ -217,6 +220,6 @@ def with_logs_applied(files: FileSource) -> FileSource:
         logs = files.load(lookup(files.listing, log_names, FILE_KEY, "left_semi"))
         folded = folded_databases(files.load(lookup(chosen, owners, FILE_KEY, "left_semi")), logs)
         others = files.load(lookup(chosen, owners, FILE_KEY, "left_anti"))
-        return others.unionByName(with_on_disk(folded), allowMissingColumns=True)
+        return others.unionByName(folded, allowMissingColumns=True)
 
     return FileSource(files.listing, load)

@@ -30,7 +30,7 @@ _ENTRY = pa.schema(
         "is_folder": "bool",
     }
 )
-_BATCH_BYTES = 32 << 20
+BATCH_BYTES = 32 << 20
 _PEEK_BYTES = 1 << 16
 # The most that Spark holds in one value. Readers of large files cut them up or leave them on disk instead.
 LARGEST_VALUE_BYTES = 2_000_000_000
@@ -97,7 +97,7 @@ def _fetch(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for done, content in enumerate(map(content_of, batch["path"].to_pylist(), spans), 1):
             contents.append(content)
             size += len(content or b"")
-            if size >= _BATCH_BYTES or done == len(batch):
+            if size >= BATCH_BYTES or done == len(batch):
                 described = batch.slice(done - len(contents), len(contents)).drop_columns("path")
                 yield described.append_column("content", pa.array(contents, pa.binary()))
                 contents, size = [], 0

@@ -35,9 +35,10 @@ from loadcrest.layouts import OUTPUT_DATABASES
 from loadcrest.runtime import paths
 from loadcrest.runtime.session import byte_setting, register_format
 from loadcrest.runtime.shared import mounted_folder
-from loadcrest.sources.database_files import DATABASE_SUFFIXES, LOGS, committed_file
+from loadcrest.sources.database_files import DATABASE_SUFFIXES
 from loadcrest.sources.folder_tree import FolderTree
 from loadcrest.sources.folders import UNREACHABLE
+from loadcrest.sources.snapshots import LOGS, committed_file
 from loadcrest.sources.sqlite import BLOCK_CELLS
 from loadcrest.sources.sqlite_blocks import Block, Request, block_cells, damage, file_blocks
 
@@ -86,13 +87,13 @@ class _Reader(source.DataSourceReader):
             sizes = {file.base_name: file.size for file in files} if self._passes("folder", folder) else {}
             for name, size in sizes.items():
                 if name.endswith(".db") and name not in self._outputs and self._passes("file_name", name):
-                    chosen.append((size, folder, name, [suffix for suffix in LOGS.values() if name + suffix in sizes]))
+                    chosen.append((size, folder, name, any(name + suffix in sizes for suffix in LOGS.values())))
         # Dealing the files out by size gives each task about the same load.
         chosen.sort(reverse=True)
         tasks = min(max(sum(size for size, *_ in chosen) // self._task_bytes, self._tasks), max(len(chosen), 1))
         return [source.InputPartition(chosen[task::tasks]) for task in range(tasks)]
 
-    def _blocks(self, path: str, logs: Sequence[str]) -> Iterator[Block]:
+    def _blocks(self, path: str, is_large: bool, is_logged: bool) -> Iterator[Block]:
         request = Request(
             lambda table: self._passes("table_name", table),
             "rows",
@@ -100,14 +101,14 @@ class _Reader(source.DataSourceReader):
             block_cells=BLOCK_CELLS,
         )
         try:
-            with committed_file(self._tree.filesystem, path, logs, self._mount) as (content, location):
-                yield from file_blocks(content, location, request)
+            with committed_file(self._tree.filesystem, path, self._mount, is_large, is_logged) as snapshot:
+                yield from file_blocks(*snapshot, request)
         except (sqlite3.DatabaseError, UnicodeDecodeError, *UNREACHABLE) as error:
             yield Block(error=damage(error))
 
     def read(self, partition: source.InputPartition) -> Iterator[pa.RecordBatch]:
-        for _, folder, name, logs in partition.value:
-            for block in self._blocks(join(self._tree.top, folder, name), logs):
+        for size, folder, name, is_logged in partition.value:
+            for block in self._blocks(join(self._tree.top, folder, name), size > self._task_bytes, is_logged):
                 if block.error and self._fails:
                     raise UnreadableSourceError.naming(folder, name, block.table_name, block.error)
                 if block.rows:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcrest.layouts import BEAM_FIELDS, ELEMENT_FIELDS, ENVELOPE_FIELDS, Field
 from loadcrest.runtime import paths
-from loadcrest.sources.database_files import DATABASE_SUFFIXES, fetch_databases, with_logs_applied
+from loadcrest.sources.database_files import (
+    DATABASE_SUFFIXES,
+    fetch_committed,
+    fetch_databases,
+    with_log_bytes,
+    with_logs_applied,
+)
 from loadcrest.sources.folders import FileSource, open_folder
 from loadcrest.sources.text_pieces import as_text, fetch_in_pieces
 
@@ -79,7 +85,10 @@ def open_main_files(spark: SparkSession, source: str, table: str = "db_files") -
 
 def open_database_files(spark: SparkSession, source: str, table: str = "db_files") -> FileSource:
     """Solver databases in their committed state, for jobs that load only some of them."""
-    return with_logs_applied(open_main_files(spark, source, table))
+    if paths.exists(spark, table_path(source, table)):
+        return with_logs_applied(as_file_source(read_table(spark, source, table)))
+    listing, load = open_folder(spark, source, ".db", fetch=fetch_committed)
+    return FileSource(listing, lambda chosen: load(with_log_bytes(chosen, listing)))
 
 
 def read_database_files(spark: SparkSession, source: str) -> DataFrame:

@@ -16,7 +16,7 @@ from loadcrest.operators.skips import skipped_items
 from loadcrest.operators.source_shares import ELEMENT_KEY, combined, envelope_rows
 from loadcrest.runtime.shared import checkpoint, scratch_mount
 from loadcrest.sinks.store import Change, Store, upsert
-from loadcrest.sources.database_files import LOGS, folded_databases
+from loadcrest.sources.snapshots import LOGS
 from loadcrest.sources.sqlite import ignored_because
 from loadcrest.streaming.feeds import Feed, FileKind, follow, open_feed
 from loadcrest.streaming.stored import nearby_rows, touched_rows
@@ -30,15 +30,6 @@ def watch_databases(
     return open_feed(store, source, kind, batches)
 
 
-def _committed_states(feed: Feed, changed: DataFrame, scratch: str | None) -> DataFrame:
-    listing, load = feed.whole_files(changed, scratch)
-    if changed.where(feed.is_paired).isEmpty():
-        return load(listing)
-    paired, is_log = listing.where("is_paired"), ~F.col("file_name").endswith(".db")
-    folded = folded_databases(load(paired.where(~is_log)), load(paired.where(is_log)), scratch)
-    return load(listing.where("NOT is_paired")).unionByName(folded, allowMissingColumns=True)
-
-
 def _updated_elements(store: Store, replaced: DataFrame, shares: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The keys of the elements that new ``shares`` of the ``replaced`` sources change, and what remains of them."""
     if "shares" not in store:
@@ -93,7 +84,7 @@ def track_databases(
         present = changed.where("own IS NOT NULL")
         replaced = (present if keeps_vanished else changed).select(*FILE_KEY)
         with scratch_mount(store.spark) as scratch:
-            found = checkpoint(source_shares.source_shares(_committed_states(feed, present, scratch), names))
+            found = checkpoint(source_shares.source_shares(feed.committed_files(present, scratch), names))
         shares = found.where("skip IS NULL").drop("skip")
         touched, elements = _updated_elements(store, replaced, shares)
         changes = {

@@ -30,9 +30,9 @@ from loadcrest.runtime import paths
 from loadcrest.runtime.session import no_rows
 from loadcrest.runtime.shared import checkpoint
 from loadcrest.sinks.store import Change, Store, append, upsert
-from loadcrest.sources.database_files import fetch_databases
+from loadcrest.sources.database_files import fetch_committed, folded_databases
 from loadcrest.sources.folder_tree import FolderTree
-from loadcrest.sources.folders import FileSource, fetch_files
+from loadcrest.sources.folders import fetch_files
 from loadcrest.sources.live_folder import shard_of, watch_folder
 from loadcrest.sources.tables import SCHEMAS, as_file_source, table_path
 from loadcrest.sources.text_pieces import piece_bytes
@@ -71,8 +71,8 @@ class Feed(ABC):
         """The ``known`` files that a batch concerns and its new ones, with their present states."""
 
     @abstractmethod
-    def whole_files(self, changed: DataFrame, scratch: str | None) -> FileSource:
-        """Changed databases and their companions, listed with whether each ``is_paired``.
+    def committed_files(self, changed: DataFrame, scratch: str | None) -> DataFrame:
+        """Changed databases, whose companions are their logs, each in a committed state.
 
         Large ones are copied to the mounted folder ``scratch``.
         """
@@ -101,14 +101,6 @@ class Feed(ABC):
         )
         return pairs.where(self._is_wanted(name))
 
-    def _unpaired(self, changed: DataFrame) -> DataFrame:
-        each = (
-            F.struct(F.concat("file_name", F.lit(suffix)).alias("file_name"), F.col(role).alias("own"))
-            for role, suffix in {"own": "", **self._companions}.items()
-        )
-        single = changed.select("folder", F.inline(F.array(*each)), self.is_paired.alias("is_paired"))
-        return single.where("own IS NOT NULL")
-
 
 class FolderFeed(Feed):
     """The files of a real folder tree, which is only ever read."""
@@ -131,9 +123,10 @@ class FolderFeed(Feed):
         path = subfolder(F.col("folder"), F.col("file_name")).alias("path")
         return files.select(*FILE_KEY, "own.version.size_bytes", path, *more)
 
-    def whole_files(self, changed: DataFrame, scratch: str | None) -> FileSource:
-        listing = self._located(self._unpaired(changed), F.col("is_paired"))
-        return FileSource(listing, lambda chosen: fetch_databases(chosen, self._root, scratch))
+    def committed_files(self, changed: DataFrame, scratch: str | None) -> DataFrame:
+        sizes = F.expr(" + ".join(f"nvl({role}.version.size_bytes, 0)" for role in self._companions))
+        listing = self._located(changed, F.when(self.is_paired, sizes).alias("log_bytes"))
+        return fetch_committed(listing, self._root, scratch)
 
     def whole_lines(self, wanted: DataFrame) -> DataFrame:
         step = piece_bytes(wanted.sparkSession)
@@ -209,8 +202,21 @@ class TableFeed(Feed):
         contents = rows.select(*place, F.col("content").cast("binary"))
         return lookup(contents, places, list(place)).drop(*place)
 
-    def whole_files(self, changed: DataFrame, scratch: str | None) -> FileSource:
-        return as_file_source(self._with_content(self._unpaired(changed)).drop("own"))
+    def _unpaired(self, changed: DataFrame) -> DataFrame:
+        each = (
+            F.struct(F.concat("file_name", F.lit(suffix)).alias("file_name"), F.col(role).alias("own"))
+            for role, suffix in {"own": "", **self._companions}.items()
+        )
+        single = changed.select("folder", F.inline(F.array(*each)), self.is_paired.alias("is_paired"))
+        return single.where("own IS NOT NULL")
+
+    def committed_files(self, changed: DataFrame, scratch: str | None) -> DataFrame:
+        listing, load = as_file_source(self._with_content(self._unpaired(changed)).drop("own"))
+        if changed.where(self.is_paired).isEmpty():
+            return load(listing)
+        paired, is_log = listing.where("is_paired"), ~F.col("file_name").endswith(".db")
+        folded = folded_databases(load(paired.where(~is_log)), load(paired.where(is_log)), scratch)
+        return load(listing.where("NOT is_paired")).unionByName(folded, allowMissingColumns=True)
 
     def whole_lines(self, wanted: DataFrame) -> DataFrame:
         files = self._with_content(wanted.select(*FILE_KEY, "own", "start", "stop"))

@@ -77,7 +77,7 @@ def test_committed_rows_in_a_log_count_and_the_input_stays_untouched(spark, tmp_
     pair = logged_database(tmp_path / "live", "INSERT INTO T VALUES (1, 2, 99.0)")
     source, output = make_folder(tmp_path / "in", pair), tmp_path / "out"
     with settings(spark, {"spark.sql.files.maxPartitionBytes": range_size}):
-        files = read_database_files(spark, source)
+        files = database_files.with_on_disk(read_database_files(spark, source))
     assert files.where("file_name = 'a.db' AND on_disk IS NOT NULL").count() == (range_size == "2kb")
     databases.publish_envelopes(files, Store(spark, output), databases.STANDARD_NAMES, summed=False)
     written = open_database(published_files(Store(spark, output), "databases")["Envelope.db"])
